@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import holds
 
-# HTTP statuses that signal a passing condition: timeout, too early, rate limit, closed
-# connection, and every server error.
-RETRYABLE_STATUSES = [408, 425, 429, 499, *range(500, 600)]
+# Client errors that signal a passing condition, as all server errors do: timeout, too early,
+# rate limit and closed connection.
+PASSING_CLIENT_ERRORS = [408, 425, 429, 499]
+RETRYABLE_STATUSES = frozenset([*PASSING_CLIENT_ERRORS, *range(500, 600)])
 
 # Texts by which network failures are recognized, in any case.
 NETWORK_ERRORS = [
@@ -31,6 +32,7 @@ CLIENT_STATUS_RULE = 2
 REFUSAL_RULE = 3
 NETWORK_RULE = 4
 UNKNOWN_RULE = 5
+RETRY_RULES = [PASSING_STATUS_RULE, NETWORK_RULE]
 
 
 def is_success(status_code: Column) -> Column:
@@ -40,7 +42,7 @@ def is_success(status_code: Column) -> Column:
 
 def is_passing(status_code: Column) -> Column:
     """Whether a request with this status, or with none, may succeed if it is sent again."""
-    return status_code.isNull() | status_code.isin(RETRYABLE_STATUSES)
+    return status_code.isNull() | _is_retryable_status(status_code)
 
 
 def error_rule(status_code: Column, message: Column) -> Column:
@@ -51,7 +53,7 @@ def error_rule(status_code: Column, message: Column) -> Column:
     quoted = F.regexp_extract(message, r"(?i)status (\d+)", 1).try_cast("int")
     code = F.coalesce(F.nullif(status_code, F.lit(0)), quoted)
     return (
-        F.when(code.isin(RETRYABLE_STATUSES), PASSING_STATUS_RULE)
+        F.when(_is_retryable_status(code), PASSING_STATUS_RULE)
         .when(code.between(400, 499), CLIENT_STATUS_RULE)
         .when(message.rlike(f"(?i){REFUSAL_PATTERN}"), REFUSAL_RULE)
         .when(message.rlike(f"(?i){'|'.join(NETWORK_ERRORS)}"), NETWORK_RULE)
@@ -61,4 +63,8 @@ def error_rule(status_code: Column, message: Column) -> Column:
 
 def is_retryable(status_code: Column, message: Column) -> Column:
     """Whether an error deserves a retry. Errors that no rule knows do not."""
-    return error_rule(status_code, message).isin(PASSING_STATUS_RULE, NETWORK_RULE)
+    return error_rule(status_code, message).isin(RETRY_RULES)
+
+
+def _is_retryable_status(code: Column) -> Column:
+    return code.isin(PASSING_CLIENT_ERRORS) | code.between(500, 599)

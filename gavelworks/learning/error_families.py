@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.domain import ERROR, FAILED, FATAL
-from gavelworks.functions.errors import UNKNOWN_RULE, error_rule, is_retryable
+from gavelworks.functions.errors import RETRY_RULES, UNKNOWN_RULE, error_rule
 from gavelworks.functions.text import null_to_empty, terms
-from gavelworks.operators.skew import with_group_totals
+from gavelworks.operators.skew import lookup, with_group_totals
 from gavelworks.sources.folders import materialize
 
 # A token with a digit, or with a dot or slash inside it, is a value: an id, count, host or path.
@@ -33,34 +33,48 @@ def error_messages(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     return reported.unionByName(logged, allowMissingColumns=True)
 
 
-def templates_with_family(messages: DataFrame, min_support: int = 3) -> DataFrame:
-    """One row per `template`, a message's words without its values, with its `family` word.
+def templates(messages: DataFrame) -> DataFrame:
+    """One row per `template`, a message's words without its values, with counts of its messages."""
+    wording = F.regexp_replace("message", _VALUE, "")
+    rule = error_rule(F.col("status_code"), F.col("message"))
+    n_messages = F.col("n_messages")
+    return (
+        messages.groupBy(wording.alias("wording"), rule.alias("rule"))
+        .agg(F.count("*").alias("n_messages"), F.count("outcome_id").alias("n_outcomes"))
+        .groupBy(F.array_join(terms(F.col("wording")), " ").alias("template"))
+        .agg(
+            F.sum(n_messages).alias("n_messages"),
+            F.sum("n_outcomes").alias("n_outcomes"),
+            F.sum(n_messages * (F.col("rule") != UNKNOWN_RULE).cast("int")).alias("n_recognized"),
+            F.sum(n_messages * F.col("rule").isin(RETRY_RULES).cast("int")).alias("n_retryable"),
+        )
+        .withColumn("template_id", F.md5("template"))
+    )
 
-    Words in fewer than `min_support` messages name a family only if the template has no other.
+
+def family_words(counted: DataFrame, min_support: int = 3) -> DataFrame:
+    """The `family` word of each `template_id`.
+
+    Words in fewer than `min_support` messages are accidental. Templates that differ only in those
+    are one kind of message, and an accidental word names a family only if there is no other.
     """
-    error = F.col("status_code"), F.col("message")
-    template = F.array_join(terms(F.regexp_replace("message", _VALUE, "")), " ")
-    templates = materialize(
-        messages.groupBy(template.alias("template")).agg(
-            F.count("*").alias("n_messages"),
-            F.count("outcome_id").alias("n_outcomes"),
-            F.count_if(error_rule(*error) != UNKNOWN_RULE).alias("n_recognized"),
-            F.count_if(is_retryable(*error)).alias("n_retryable"),
-            F.min(F.struct(F.length("message"), "message")).alias("shortest"),
-        ),
-        "templates",
-    )
     word = F.explode(F.array_distinct(F.split("template", " "))).alias("word")
-    words = with_group_totals(
-        templates.select(F.md5("template").alias("template_id"), "n_messages", word),
+    supported = with_group_totals(
+        counted.select("template_id", "n_messages", word),
         ["word"],
         ["template_id"],
-        spread=(F.sum, F.lit(1)),
         support=(F.sum, F.col("n_messages")),
     )
-    telling = F.struct(F.col("support") < min_support, "spread", -F.length("word"), "word")
-    families = words.groupBy("template_id").agg(F.min(telling)["word"].alias("family"))
-    return templates.join(families, F.md5("template") == F.col("template_id")).drop("template_id")
+    attested = F.sort_array(F.collect_list(F.when(F.col("support") >= min_support, F.col("word"))))
+    kind = F.when(F.size(attested) > 0, attested).otherwise(F.array(F.min("word")))
+    kinds = materialize(supported.groupBy("template_id").agg(kind.alias("words")), "message-kinds")
+
+    kind_id = F.md5(F.array_join("words", " ")).alias("kind_id")
+    uses = kinds.select("template_id", kind_id, F.explode("words").alias("word"))
+    spreads = uses.groupBy("word").agg(F.count_distinct("kind_id").alias("spread"))
+    most_telling = F.min(F.struct("spread", -F.length("word"), "word"))["word"]
+    spread = lookup(uses, spreads, ["word"], spread_by=["template_id"])
+    return spread.groupBy("template_id").agg(most_telling.alias("family"))
 
 
 def error_families(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -69,12 +83,12 @@ def error_families(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     `is_unknown` marks families in which no rule recognizes any message. Those are given up at
     their first occurrence, so the large ones are where a new rule pays off.
     """
+    counted = materialize(templates(error_messages(logs, outcomes)), "templates")
     return (
-        templates_with_family(error_messages(logs, outcomes))
+        counted.join(family_words(counted), "template_id")
         .groupBy("family")
         .agg(
             F.min(F.struct(F.length("template"), "template"))["template"].alias("wording"),
-            F.min("shortest")["message"].alias("example"),
             F.count("*").alias("n_templates"),
             *(F.sum(name).alias(name) for name in _COUNTS),
         )

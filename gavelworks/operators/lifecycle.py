@@ -191,6 +191,12 @@ def claim_downloads(
     return claimed.withColumn("route", route)
 
 
+def successes(rows: DataFrame) -> DataFrame:
+    """Rows with a `video_id` as results of a stage that went well."""
+    no_error = {"status_code": F.lit(None).cast("int"), "error_message": F.lit(None).cast("string")}
+    return rows.withColumns({"succeeded": F.lit(True), **no_error})
+
+
 def finish_downloads(
     videos: DataFrame, results: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import LANE, MAX_RETRIES, STUCK_HOURS
+from gavelworks.domain import DOWNLOADING, LANE, MAX_RETRIES, MIN_MEDIA_BYTES, STUCK_HOURS
 from gavelworks.operators import lifecycle, media, replay
 from gavelworks.operators.skew import matching
 from gavelworks.sources.catalog import Tables
-from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS
+from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Table
 
 
 def update_videos(tables: Tables, operator: Callable[..., DataFrame], *args) -> DataFrame:
@@ -41,6 +41,14 @@ def replay_commands(
     return tables.upsert(VIDEOS, replay.replayed_videos(videos, audit, as_of))
 
 
+def finish_arrived_downloads(tables: Tables, objects: DataFrame, as_of: datetime) -> DataFrame:
+    """Finish the downloads whose worker stored a valid file but never said so, and return them."""
+    in_flight = media.media_of(tables.read(VIDEOS).where(F.col("status") == DOWNLOADING))
+    arrived = media.skip_stored_media(in_flight, objects).where(F.col("n_bytes") >= MIN_MEDIA_BYTES)
+    results = lifecycle.successes(arrived.selectExpr("id AS video_id", "object_key"))
+    return update_videos(tables, lifecycle.finish_downloads, results, as_of)
+
+
 def settle_downloads(
     tables: Tables, replies: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:
@@ -55,3 +63,9 @@ def delete_videos(tables: Tables, requests: DataFrame) -> None:
     is_doomed = F.col("id") == F.col("video_id")
     tables.replace(VIDEOS, tables.read(VIDEOS).join(doomed, is_doomed, "left_anti"))
     tables.replace(TRANSCRIPTS, tables.read(TRANSCRIPTS).join(doomed, "video_id", "left_anti"))
+
+
+def compact(tables: Tables, *chosen: Table) -> None:
+    """Rewrite tables whole, so that reading them no longer has to merge in their changes."""
+    for table in chosen:
+        tables.replace(table, tables.read(table))

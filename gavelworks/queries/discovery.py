@@ -63,6 +63,18 @@ def discover_senate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return _discover(Archive(spark, data_dir), SENATE, discovery.extract_senate)
 
 
+def discover_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every kind of archive in one schema, as the catalog receives them."""
+    archive = Archive(spark, data_dir)
+    return discovery.discover(archive.read(LISTING_PAGES), archive.read(LANES))
+
+
+def listing_page_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved pages that yield nothing: failed, empty, invalid or of an unknown lane."""
+    archive = Archive(spark, data_dir)
+    return listings.page_problems(archive.read(LISTING_PAGES), archive.read(LANES))
+
+
 def missed_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill list of the hearings that were listed but never taken."""
     archive = Archive(spark, data_dir)

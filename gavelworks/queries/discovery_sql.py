@@ -2,7 +2,7 @@
 
 from gavelworks.queries.shared_sql import FETCHED, SLUG, SPACE, json_string, trimmed
 
-_HREF = r"""(?i)^<a(?:[^>"]|"[^"]*")*?\shref=["'']?([^"''\s>]*)"""
+_HREF = r"""(?i)^<a(?:[^>"]|"[^"]*")*?\shref\s*=\s*["'']?([^"''\s>]*)"""
 _TAG = r"""<(?:[^>"]|"[^"]*")*>"""
 _DECODED = """replace(replace(replace(
     regexp_replace(anchor, '{}', '', 'g'), '&nbsp;', chr(160)), '&#44;', ','), '&amp;', '&')"""
@@ -108,6 +108,17 @@ FROM (SELECT DISTINCT * FROM listing_pages) LEFT JOIN lanes USING (state, source
 GROUP BY crawl_id, state, source, crawled_at
 """
 
+LISTING_PAGE_PROBLEMS = f"""
+SELECT DISTINCT crawl_id, page_no, state, source,
+    CASE WHEN lane IS NULL THEN 'unknown_lane' WHEN NOT {FETCHED} THEN 'fetch_failed'
+        WHEN coalesce(body, '') = '' THEN 'empty_page' WHEN NOT is_good THEN 'invalid_json' END
+        AS problem,
+    status_code, error_message
+FROM listing_pages LEFT JOIN lanes USING (state, source)
+    LEFT JOIN ({_JSON_PAGES}) USING (crawl_id, page_no)
+WHERE problem IS NOT NULL
+"""
+
 
 def _sightings(listed: str) -> str:
     return f"""

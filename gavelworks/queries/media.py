@@ -48,6 +48,16 @@ def validate_media(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("reply_id", "url", "verdict", "size_mib").distinct()
 
 
+def finish_downloads(
+    spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_TIME
+) -> DataFrame:
+    """Move on the videos still marked as downloading whose valid file is already in the store."""
+    archive = Archive(spark, data_dir)
+    catalog, objects = archive.working_catalog(VIDEOS), archive.read(MEDIA_OBJECTS)
+    finished = catalog.commit(maintenance.finish_arrived_downloads, objects, as_of)
+    return finished.select("id", "applied", "status", "s3_key", "last_error")
+
+
 def retry_until_settled(
     spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_TIME
 ) -> DataFrame:

@@ -45,6 +45,13 @@ SELECT DISTINCT reply_id, url, {TRANSFER_VERDICT} AS verdict,
 FROM media_replies WHERE http_method = 'GET'
 """
 
+FINISH_DOWNLOADS = f"""
+SELECT id, coalesce(retry_count < 5, false) AS applied, if(applied, 'downloaded', status) AS status,
+    if(applied, object_key, s3_key) AS s3_key, if(applied, NULL, last_error) AS last_error
+FROM videos JOIN media_objects ON object_key = {OBJECT_KEY}
+WHERE status = 'downloading' AND n_bytes >= 5242880
+"""
+
 RETRY_UNTIL_SETTLED = f"""
 WITH RECURSIVE transfers AS MATERIALIZED (
     SELECT url, try_no, n_bytes,

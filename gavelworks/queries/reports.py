@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavelworks.domain import LANE
 from gavelworks.operators import quality, reports
 from gavelworks.plans import integrity
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
@@ -36,6 +37,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_summary(Archive(spark, data_dir).read(JOB_RUNS))
 
 
+def abandoned_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos that used up their retries, with titles and errors in full."""
+    abandoned = reports.abandoned_videos(Archive(spark, data_dir).read(VIDEOS))
+    details = ["title", "slug", "retry_count", "last_error", "hearing_date"]
+    return abandoned.select("id", *LANE, "row_no", *details)
+
+
 def abandoned_report(
     spark: SparkSession, data_dir: str, state: str | None = None, source: str | None = None
 ) -> DataFrame:

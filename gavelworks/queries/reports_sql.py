@@ -44,14 +44,19 @@ FROM job_runs
 
 _ONE_LINE = trimmed(r"regexp_replace(coalesce(last_error, 'No error logged'), '[\r\n]+', ' ', 'g')")
 
-ABANDONED_REPORT = f"""
+ABANDONED_VIDEOS = """
 SELECT id, state, source, row_number() OVER (
         PARTITION BY state, source ORDER BY hearing_date DESC NULLS FIRST, id)::INT AS row_no,
-    count(*) OVER (PARTITION BY state, source) AS lane_total, left(id, 8) AS short_id, slug,
-    strftime(hearing_date, '%Y-%m-%d') AS hearing_day, retry_count,
+    title, slug, retry_count, last_error, hearing_date
+FROM videos WHERE status = 'failed' AND retry_count >= 5
+"""
+
+ABANDONED_REPORT = f"""
+SELECT id, state, source, row_no, count(*) OVER (PARTITION BY state, source) AS lane_total,
+    left(id, 8) AS short_id, slug, strftime(hearing_date, '%Y-%m-%d') AS hearing_day, retry_count,
     if(length(title) > 50, left(title, 47) || '...', title) AS short_title,
     if(length(one_line) > 40, left(one_line, 37) || '...', one_line) AS short_error
-FROM (SELECT *, {_ONE_LINE} AS one_line FROM videos) WHERE status = 'failed' AND retry_count >= 5
+FROM (SELECT *, {_ONE_LINE} AS one_line FROM ({ABANDONED_VIDEOS}))
 """
 
 LANE_BACKLOG = f"""

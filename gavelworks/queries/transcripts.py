@@ -87,6 +87,18 @@ def upsert_transcripts(
     )
 
 
+def finish_transcriptions(
+    spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_TIME
+) -> DataFrame:
+    """Complete the videos still marked as transcribing whose answer has arrived, saving it."""
+    archive = Archive(spark, data_dir)
+    catalog = archive.working_catalog(VIDEOS, TRANSCRIPTS)
+    responses = archive.read(SPEECH_RESPONSES)
+    finished = catalog.commit(transcription.finish_answered_transcriptions, responses, as_of)
+    texts = catalog.read(TRANSCRIPTS).selectExpr("video_id AS id", "language", "text")
+    return finished.select("id", "applied", "status", "last_error").join(texts, "id")
+
+
 def transcript_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lane and month, how many hearings have text and how long that took."""
     archive = Archive(spark, data_dir)

@@ -77,6 +77,12 @@ SELECT video_id, id, provider, language, text, raw_json, created_at, 'unchanged'
 FROM transcripts ANTI JOIN winners USING (video_id)
 """
 
+FINISH_TRANSCRIPTIONS = f"""
+SELECT id, coalesce(retry_count < 5, false) AS applied, if(applied, 'completed', status) AS status,
+    if(applied, NULL, last_error) AS last_error, language, text
+FROM videos JOIN ({LATEST_USABLE_RESPONSES}) ON video_id = id WHERE status = 'transcribing'
+"""
+
 _HEARING_MONTH = "coalesce(strftime(hearing_date, '%Y-%m'), 'unknown') AS hearing_month"
 
 TRANSCRIPT_TURNAROUND = f"""

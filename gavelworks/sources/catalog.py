@@ -62,10 +62,11 @@ class Tables:
         kept = base.join(changed_keys, list(table.key), "left_anti")
         return self._latest_changes(table).unionByName(kept)
 
-    def create(self, *tables: Table) -> None:
+    def create(self, *tables: Table) -> "Tables":
         """Make sure that tables exist, empty if they are new."""
         for table in tables:
             self._folders.setdefault(table.name, {"base": [], "changes": []})
+        return self
 
     def attach(self, table: Table, path: str) -> None:
         """Let a table start from existing Parquet, which is neither copied nor ever changed."""

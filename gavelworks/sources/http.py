@@ -114,7 +114,7 @@ class LiveTransport:
                 except Exception as error:
                     reply = Reply(**describe_error(error))
                 tries.append(reply._asdict())
-                if reply.status_code not in (None, *RETRYABLE_STATUSES):
+                if reply.status_code is not None and reply.status_code not in RETRYABLE_STATUSES:
                     break
             return {"tries": tries}
 

@@ -15,7 +15,10 @@ from gavelworks.sources.catalog import Catalog, Tables
 from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Table
 from gavelworks.streaming.batches import save_each_batch
 
-SLUG_OWNERS = Table("slug_owners", "slug string, state string, source string, external_id string")
+MERGED_CRAWLS = Table("merged_crawls", "crawl_id bigint")
+RETIRED_SLUGS = Table(
+    "retired_slugs", "slug string, state string, source string, external_id string"
+)
 TRANSCRIPT_ORIGINS = Table(
     "transcript_origins", "video_id string, response_id bigint", key=("video_id",)
 )
@@ -32,25 +35,28 @@ def ingest_listings(
 ) -> DataStreamWriter:
     """Merge listing pages into the videos as they land. Each crawl must land whole.
 
-    A slug stays with its first owner even after that video is renamed. Otherwise the result would
-    depend on whether the rename and a rival's claim fell into one batch.
+    A crawl that lands again is ignored, since it would undo what later crawls changed. A slug
+    stays with its first owner even after that video is renamed; otherwise the result would depend
+    on whether the rename and a rival's claim fell into one batch.
     """
     catalog.require(VIDEOS)
+    holding = RETIRED_SLUGS.columns
+
+    def discover_new(batch: DataFrame) -> DataFrame:
+        merged = catalog.current().create(MERGED_CRAWLS).read(MERGED_CRAWLS)
+        return discovery.discover(batch, lanes).join(merged, "crawl_id", "left_anti")
 
     def merge(tables: Tables, records: DataFrame) -> None:
-        tables.create(SLUG_OWNERS)
-        remembered, videos = tables.read(SLUG_OWNERS), tables.read(VIDEOS)
-        holders = videos.select(SLUG_OWNERS.columns).union(remembered)
+        retired, videos = tables.create(RETIRED_SLUGS).read(RETIRED_SLUGS), tables.read(VIDEOS)
+        holders = videos.select(holding).union(retired)
         accepted = sync.accept_records(tables, records, holders, LISTING_ORDER)
         changes = merging.video_changes(videos, accepted, LISTING_ORDER, clock())
         changed = tables.upsert(VIDEOS, changes)
-        held_before = matching(videos, changed, ["id"]).select(SLUG_OWNERS.columns)
-        borne = accepted.select(SLUG_OWNERS.columns).union(held_before).distinct()
-        tables.append(SLUG_OWNERS, borne.join(changed, "slug", "left_anti").subtract(remembered))
+        borne = accepted.select(holding).union(matching(videos, changed, ["id"]).select(holding))
+        tables.append(RETIRED_SLUGS, borne.join(changed, "slug", "left_anti").distinct())
+        tables.append(MERGED_CRAWLS, records.select("crawl_id").distinct())
 
-    return save_each_batch(
-        pages, catalog, "listings", merge, lambda batch: discovery.discover(batch, lanes)
-    )
+    return save_each_batch(pages, catalog, "listings", merge, discover_new)
 
 
 def upsert_transcripts(
