@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import holds, let
 
+# JSON options under which timestamps survive to the microsecond.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 _END = "end of document"
 
 

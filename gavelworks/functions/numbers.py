@@ -12,7 +12,7 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """`part` as a decimal percentage of `whole`, rounded half up to one place; null for no whole.
 
-    Binary floats would round 23 of 80 down to 28.7.
+    In binary floats, 23 of 80 would come out as 28.7.
     """
     share = F.try_divide(part.cast("decimal(19,0)") * 100, whole.cast("decimal(19,0)"))
     return F.round(share, 1)

@@ -21,7 +21,7 @@ from gavelworks.operators.ordered import with_running_max, with_slices
 
 
 def error_windows(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Lines, warnings and errors per lane and UTC hour. Lines of no known run have an empty lane."""
+    """Lines, warnings and errors per lane and UTC hour; the lane is empty without a known run."""
     level = F.col("level")
     per_run = lines.groupBy("run_id", F.window("created_at", "1 hour")).agg(
         F.count("*").alias("n_lines"),

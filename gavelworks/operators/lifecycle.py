@@ -34,7 +34,8 @@ from gavelworks.functions.binding import holds, record
 from gavelworks.functions.dates import instant
 from gavelworks.functions.errors import error_rule, is_retryable
 from gavelworks.functions.text import is_filled, null_to_empty
-from gavelworks.operators.skew import matching, top_k
+from gavelworks.operators.skew import top_k
+from gavelworks.sources.tables import VIDEOS
 
 # Texts that end up in `last_error`: the steps that can fail, and the fixed messages.
 DOWNLOAD_CONTEXT = "Upload failed"
@@ -145,8 +146,7 @@ def apply_move(
 
 def lookup_videos(requests: DataFrame, videos: DataFrame) -> DataFrame:
     """Add the catalog row, or nulls, to requests with distinct `video_id`s."""
-    keyed = videos.withColumn("video_id", F.col("id"))
-    return requests.join(matching(keyed, requests, ["video_id"]), "video_id", "left")
+    return requests.join(videos, F.col("video_id") == F.col("id"), "left")
 
 
 def transition(
@@ -157,8 +157,12 @@ def transition(
 
 
 def changes(addressed: DataFrame) -> DataFrame:
-    """The rows of an operator's result that have to be saved."""
-    return addressed.where("applied")
+    """The videos of an operator's result that have to be saved.
+
+    Asking for an `id` turns the lookup into an inner join, so that a few requests are broadcast
+    instead of the catalog being shuffled.
+    """
+    return addressed.where("id IS NOT NULL AND applied").select(VIDEOS.columns)
 
 
 def first_moves(commands: DataFrame) -> DataFrame:
@@ -229,6 +233,12 @@ def claim_transcriptions(
     return checked.withColumn("applied", F.col("applied") | (F.col("route") == "claimed"))
 
 
+def claim_stored(videos: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """Claim for transcription the videos that are ready for it at their own stored location."""
+    ready = videos.where(is_transcribable(max_retries))
+    return _overwrite(ready, status=TRANSCRIBING, last_error=None, updated_at=instant(as_of))
+
+
 def finish_transcriptions(
     videos: DataFrame, results: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:
@@ -309,7 +319,7 @@ def _update(videos: DataFrame, condition: Column, **values: Column | str) -> Dat
     )
 
 
-def _overwrite(videos: DataFrame, **values: Column | str | int) -> DataFrame:
+def _overwrite(videos: DataFrame, **values: Column | str | int | None) -> DataFrame:
     return videos.withColumns(
         {name: F.lit(value) for name, value in {**values, "applied": True}.items()}
     )

@@ -1,11 +1,10 @@
 """Catalog entries that are one recording, because they share a URL or their stored content."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.domain import COMPLETED
+from gavelworks.functions.binding import record
 from gavelworks.operators.media import with_object_key
 from gavelworks.operators.skew import with_group_totals
 from gavelworks.sources.folders import materialize
@@ -52,30 +51,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step every node merges into the neighbor with the lowest hash, or stays if that is
     itself (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A fresh
     hash per step shrinks any graph by a constant factor, so even a long chain takes only a
-    logarithmic number of ever smaller steps. All joins are between written tables, where adaptive
-    execution can split a crowded node.
+    logarithmic number of ever smaller steps. Each step starts from written tables, which keeps
+    plans short and lets adaptive execution split a crowded node.
     """
     edges = materialize(links.where("a != b"), "links")
     merges = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        lowest = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("n")) for end in "ab"))
-        merge = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["n"].alias("component")),
-            "merges",
-        )
+    while not edges.isEmpty():
+        merge = materialize(_lowest_neighbors(edges, seed=len(merges)), "merges")
         merges.append(merge)
-        contracted = _relabel(_relabel(edges, "a", merge), "b", merge).where("a != b")
-        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        remaining = _relabel(_relabel(edges, "a", merge), "b", merge).where("a != b")
+        undirected = remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges = materialize(undirected, "links")
 
     labels = edges.selectExpr("a AS node", "b AS component")
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels), "components")
-    return labels
+        labels = _relabel(merge, "component", labels)
+    return materialize(labels, "components")
+
+
+def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (record(rank=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in ("a", "b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
+    return offers.groupBy("node").agg(F.min("end")["node"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -57,11 +57,12 @@ def collapse_repeats(logs: DataFrame) -> DataFrame:
         ["run_id"],
         ["id"],
         ["level", "message"],
+        mark=F.col("id"),
         first_at=(F.min, F.col("created_at")),
         last_at=(F.max, F.col("created_at")),
     ).select(
-        F.col("first.id").alias("first_id"),
-        F.col("last.id").alias("last_id"),
+        F.col("first").alias("first_id"),
+        F.col("last").alias("last_id"),
         "run_id",
         "level",
         "message",

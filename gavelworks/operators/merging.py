@@ -85,7 +85,8 @@ def metadata_history(feed: DataFrame) -> DataFrame:
     """
     seen = feed.dropna(subset=NATURAL_KEY).select("seq", *NATURAL_KEY, *DETAILS, "seen_at")
     sliced = with_slices(seen, F.col("seq")).distinct()
-    return fold_stretches(sliced, NATURAL_KEY, ["seq"], DETAILS, carry=("seen_at",)).select(
+    versions = fold_stretches(sliced, NATURAL_KEY, ["seq"], DETAILS, F.struct("seq", "seen_at"))
+    return versions.select(
         *NATURAL_KEY,
         F.col("stretch_no").cast("int").alias("version_no"),
         *DETAILS,

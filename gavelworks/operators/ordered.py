@@ -74,22 +74,22 @@ def fold_stretches(
     keys: list[str],
     order: list[str],
     same: list[str],
-    carry: tuple[str, ...] = (),
+    mark: Column,
     **extremes: tuple[Callable[[Column], Column], Column],
 ) -> DataFrame:
     """One row per longest stretch of consecutive rows that agree in the `same` columns.
 
     Besides `keys` and `same`, a stretch has `stretch_no` (from 1 in its group), `n_rows`, and the
-    structs `first`, `last` and `next`: the `order` and `carry` columns of its first row, its last
-    row and the row after it. Each extreme is a pair of `F.min` or `F.max` and a value.
+    `mark` of its `first` row, its `last` row and the `next` row after it. Marks must be non-null
+    and sort like `order`. Each extreme is a pair of `F.min` or `F.max` and a value.
     """
-    row, value = F.struct(*order, *carry), F.struct(*same)
-    extremes = {"first": (F.min, row), "last": (F.max, row), **extremes}
+    value = F.struct(*same)
+    extremes = {"first": (F.min, mark), "last": (F.max, mark), **extremes}
 
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
     starts = ~value.eqNullSafe(F.lag(value).over(inside))
     pieces = (
-        sliced.withColumns({"_starts": starts, "next": F.lead(row).over(inside)})
+        sliced.withColumns({"_starts": starts, "next": F.lead(mark).over(inside)})
         .withColumn("_piece", F.count_if("_starts").over(_up_to(inside, 0)))
         .groupBy(*keys, SLICE, "_piece", *same)
         .agg(

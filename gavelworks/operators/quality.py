@@ -12,7 +12,6 @@ from gavelworks.functions.naming import media_url
 from gavelworks.functions.text import is_filled
 from gavelworks.operators.discovery import with_slug
 from gavelworks.operators.lifecycle import is_abandoned, is_waiting
-from gavelworks.operators.skew import lookup
 from gavelworks.operators.transcripts import with_text
 from gavelworks.sources.tables import VIDEOS, Table
 
@@ -77,26 +76,19 @@ def duplicate_keys(feed: DataFrame, responses: DataFrame) -> DataFrame:
     return unique_violations(keyed, ["key_name", *LANE, "key_value"], *span)
 
 
-def orphans(children: DataFrame, parents: DataFrame) -> DataFrame:
-    """The distinct `row_id`s whose non-null `parent_id` is no `id` of the parents."""
-    pointing = children.where(F.col("parent_id").isNotNull())
-    missing = (
-        pointing.select("parent_id")
-        .distinct()
-        .join(parents, F.col("parent_id") == F.col("id"), "left_anti")
-        .withColumn("is_orphan", F.lit(True))
-    )
-    flagged = lookup(pointing, missing, ["parent_id"], spread_by=["row_id"])
-    return flagged.where("is_orphan").select("row_id", "parent_id").distinct()
+def missing_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The distinct, non-null `parent_id`s of children that are no `id` of the parents."""
+    named = children.select("parent_id").dropna().distinct()
+    return named.join(parents, F.col("parent_id") == F.col("id"), "left_anti")
 
 
-def orphan_counts(children: DataFrame, orphaned: DataFrame) -> DataFrame:
-    """One row that counts distinct child rows, their null parents and their `orphans`."""
+def orphan_counts(children: DataFrame, orphans: DataFrame) -> DataFrame:
+    """One row that counts distinct child rows, those without a parent id, and the orphans."""
     parent_id = F.col("parent_id")
     of_rows = children.agg(
         F.count("*").alias("n_rows"), F.count_if(parent_id.isNull()).alias("n_nulls")
     )
-    of_orphans = orphaned.agg(
+    of_orphans = orphans.agg(
         F.count("*").alias("n_orphans"),
         F.count_distinct(parent_id).alias("n_missing_ids"),
         F.min(parent_id).alias("first_missing_id"),

@@ -20,12 +20,16 @@ from gavelworks.functions.dates import instant
 from gavelworks.functions.numbers import quotient
 from gavelworks.operators.lifecycle import MOVE_FIELDS, give_up_error, move_verdict
 from gavelworks.operators.ordered import with_running_sums, with_slices
+from gavelworks.operators.skew import lookup
 from gavelworks.sources.folders import materialize
 
 TRANSITION, RESET_RETRIES, GIVE_UP, DELETE = "transition", "reset_retries", "give_up", "delete"
 
-# The most commands that are ever gathered in one row.
-BLOCK_SIZE = 1024
+# Commands per block. Splitting only pays once some video has several blocks' worth.
+BLOCK_SIZE = 128
+_BLOCKS_WORTH_SPLITTING = 8
+
+_Advance = Callable[[Column, Column], Column]
 
 
 def audit_commands(
@@ -46,17 +50,16 @@ def audit_commands(
         .distinct()
     )
     longest = steps.groupBy("video_id").count().agg(F.max("count")).first()[0] or 0
-    if longest > block_size:
-        sliced = with_slices(steps, F.col("place"))
-        counted = with_running_sums(sliced, ["video_id"], ["place"], number=F.lit(1))
-        blocks = _gather(counted, quotient(F.col("number") - 1, block_size), "video_id")
+    starts = videos.selectExpr("id AS video_id", "struct(status, retry_count) AS start")
+    most_blocks = ceil(longest / block_size)
+    if most_blocks > _BLOCKS_WORTH_SPLITTING:
+        blocks = lookup(_split(steps, block_size), starts, ["video_id"], ["block_no"], "inner")
     else:
-        blocks = _gather(steps, F.lit(0), "video_id")
+        blocks, most_blocks = _gather(steps, F.lit(0), "video_id").join(starts, "video_id"), 1
 
-    start = F.struct("status", "retry_count").alias("start")
-    started = blocks.join(videos.select(F.col("id").alias("video_id"), start), "video_id")
     advance = partial(_advance, max_retries=max_retries)
-    traced = _trace(started, advance, ceil(longest / block_size), block_size, max_retries)
+    states = _reachable_states(F.col("start"), max_retries)
+    traced = _trace(blocks, advance, states, most_blocks, block_size)
     before, step = F.col("before"), F.col("step")
     return traced.select(
         "video_id",
@@ -71,7 +74,8 @@ def audit_commands(
 def replayed_videos(videos: DataFrame, audit: DataFrame, as_of: datetime) -> DataFrame:
     """The audited videos as their commands leave them, with `n_applied` and `n_rejected`."""
     command, applied = F.col("command"), F.col("applied")
-    error = F.when(command == GIVE_UP, give_up_error(F.col("reason"))).otherwise(F.col("last_error"))
+    reason, reported = F.col("reason"), F.col("last_error")
+    error = F.when(command == GIVE_UP, give_up_error(reason)).otherwise(reported)
 
     def latest(condition: Column, value: Column) -> Column:
         return F.max(F.when(applied & condition, record(seq=F.col("seq"), value=value)))
@@ -126,70 +130,66 @@ def _reachable_states(start: Column, max_retries: int) -> Column:
     return F.flatten(F.transform(statuses, lambda s: F.transform(counts, lambda n: _state(s, n))))
 
 
+def _split(steps: DataFrame, block_size: int) -> DataFrame:
+    """Cut each video's steps into blocks. `span` says how many blocks the video has."""
+    sliced = with_slices(steps, F.col("place"))
+    counted = with_running_sums(sliced, ["video_id"], ["place"], number=F.lit(1))
+    sized = counted.withColumn("span", F.ceil(F.col("number_total") / block_size))
+    blocks = _gather(sized, quotient(F.col("number") - 1, block_size), "video_id", "span")
+    return materialize(blocks, "command-blocks")
+
+
 def _gather(steps: DataFrame, block_no: Column, *keys: str) -> DataFrame:
     """One row per block, with its `steps` in order. Callers bound the size of a block."""
     in_order = F.array_sort(
         F.collect_list(F.struct("place", "step")),
         lambda a, b: F.when(a["place"] < b["place"], -1).otherwise(1),
     )
-    return steps.withColumn("block_no", block_no).groupBy(*keys, "block_no").agg(
-        in_order.alias("steps")
-    )
+    numbered = steps.withColumn("block_no", block_no)
+    return numbered.groupBy(*keys, "block_no").agg(in_order.alias("steps"))
 
 
 def _trace(
-    blocks: DataFrame,
-    advance: Callable[[Column, Column], Column],
-    most_blocks: int,
-    block_size: int,
-    max_retries: int,
+    blocks: DataFrame, advance: _Advance, states: Column, most_blocks: int, block_size: int
 ) -> DataFrame:
     """One row per step of the blocks, with its `place` and the state `before` and `after` it."""
-    steps, entry = F.col("steps.step"), F.col("start")
+    entry = F.col("start")
     if most_blocks > 1:
-        blocks = materialize(blocks, "command-blocks")
-        entries = _block_entries(blocks, advance, most_blocks, block_size, max_retries)
+        entries = _block_entries(blocks, advance, states, most_blocks, block_size)
         blocks = blocks.join(entries, ["video_id", "block_no"], "left")
         entry = F.coalesce("entry", "start")
-    trail = F.aggregate(
-        steps,
+    visited = F.aggregate(
+        "steps.step",
         F.array(entry).cast("array<struct<status: string, retry_count: int>>"),
-        lambda states, step: F.array_append(states, advance(F.element_at(states, -1), step)),
+        lambda so_far, step: F.array_append(so_far, advance(F.element_at(so_far, -1), step)),
     )
+    trail = F.col("trail")
     around = F.transform(
-        "steps",
-        lambda item, i: item.withField("before", F.col("trail")[i]).withField(
-            "after", F.col("trail")[i + 1]
-        ),
+        "steps", lambda item, i: item.withField("before", trail[i]).withField("after", trail[i + 1])
     )
-    return blocks.withColumn("trail", trail).select("video_id", F.inline(around))
+    return blocks.withColumn("trail", visited).select("video_id", F.inline(around))
 
 
 def _block_entries(
-    blocks: DataFrame,
-    advance: Callable[[Column, Column], Column],
-    most_blocks: int,
-    block_size: int,
-    max_retries: int,
+    blocks: DataFrame, advance: _Advance, states: Column, most_blocks: int, block_size: int
 ) -> DataFrame:
     """The state in which each block is entered, for the videos that have several blocks."""
-    split_videos = blocks.where(F.col("block_no") == 1).select("video_id")
-    states = _reachable_states(F.col("start"), max_retries)
     exits = F.transform(
         states, lambda state: F.aggregate("steps.step", state, lambda s, step: advance(s, step))
     )
-    effects = blocks.join(split_videos, "video_id", "left_semi").select(
+    effects = blocks.where(F.col("span") > 1).select(
         "video_id",
         "start",
+        F.ceil(F.col("span") / block_size).alias("span"),
         F.col("block_no").alias("place"),
         F.map_from_arrays(states, exits).alias("step"),
     )
-    upper = _gather(effects, quotient(F.col("place"), block_size), "video_id", "start")
+    upper = _gather(effects, quotient(F.col("place"), block_size), "video_id", "start", "span")
     chained = _trace(
-        upper,
+        materialize(upper, "command-blocks"),
         lambda state, effect: F.try_element_at(effect, state),
+        states,
         ceil(most_blocks / block_size),
         block_size,
-        max_retries,
     )
     return chained.selectExpr("video_id", "place AS block_no", "before AS entry")

@@ -40,9 +40,11 @@ def distinct_failing_videos(logs: DataFrame, runs: DataFrame, week_days: int = 7
     )
     week = Window.partitionBy(LANE).orderBy(F.unix_date("log_date")).rangeBetween(1 - week_days, 0)
     return (
-        failures.join(lanes_of(runs), "run_id")
+        failures.groupBy("run_id", "log_date")
+        .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("video").alias("videos"))
+        .join(lanes_of(runs), "run_id")
         .groupBy(*LANE, "log_date")
-        .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("video", 13).alias("videos"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.hll_union_agg("videos").alias("videos"))
         .select(
             *LANE,
             "log_date",

@@ -5,31 +5,38 @@ aggregated side does not, and it never splits a window. These operators salt the
 """
 
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelworks.session import task_count
 
+_SHORT_LIST = 16
+
 
 def matching(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of `table` whose key occurs in `rows`.
+    """The rows of `table` whose key occurs in `rows`, however often.
 
     An outer join cannot broadcast its preserved side. Narrowing a large table this way first
-    spares it the shuffle whenever `rows` is small.
+    spares it the shuffle whenever `rows` is small. Otherwise `coalesce` gives the keys a shuffle
+    of their own, which lets adaptive execution split a hot key of the table.
     """
-    return table.join(rows.select(on), on, "left_semi")
+    keys = rows.select(on).distinct().coalesce(task_count(rows.sparkSession))
+    return table.join(keys, on, "left_semi").select(table.columns)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: list[str], spread_by: list[str]) -> DataFrame:
-    """Left join for `rows` that may share a key in any number.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: list[str], how: str = "left"
+) -> DataFrame:
+    """Left or inner join for `rows` that may share a key in any number.
 
     Rows are salted by the `spread_by` columns, and a row of `table` is copied only to the salts
     that ask for it, so rare keys are not copied at all.
     """
     salted = rows.withColumn("_salt", _salt(rows, spread_by))
     answers = salted.select(*on, "_salt").distinct().join(table, on)
-    return salted.join(answers, [*on, "_salt"], "left").drop("_salt")
+    return salted.join(answers, [*on, "_salt"], how).drop("_salt")
 
 
 def with_group_totals(
@@ -56,17 +63,18 @@ def with_group_totals(
 def top_k(rows: DataFrame, keys: list[str], order: list[Column], k: int, rank: str) -> DataFrame:
     """The first `k` rows of each group in a total order, numbered from 1 in column `rank`.
 
-    Every task keeps only its own first `k`. Those are merged in two steps, so that no reducer
-    receives a share from every task of a very large scan.
+    Every task keeps only its own first `k`. Long lists are merged in two steps, so that no reducer
+    receives one from every task of a very large scan.
     """
-    fan_in = round(task_count(rows.sparkSession) ** 0.5)
 
     def keep_first(candidates: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= k)
 
-    branched = rows.withColumn("_branch", F.spark_partition_id() % fan_in)
-    return keep_first(keep_first(branched, *keys, "_branch").drop("_branch"), *keys)
+    if k > _SHORT_LIST:
+        branch = F.spark_partition_id() % isqrt(4 * task_count(rows.sparkSession))
+        rows = keep_first(rows.withColumn("_branch", branch), *keys, "_branch").drop("_branch")
+    return keep_first(rows, *keys)
 
 
 def _salt(rows: DataFrame, spread_by: list[str]) -> Column:

@@ -56,7 +56,8 @@ def failure_streaks(runs: DataFrame, min_runs: int = 2) -> DataFrame:
     """Stretches in which every closed run of a lane crashed, and when the lane recovered."""
     closed = runs.where(F.col("status") != RUNNING).withColumn("crashed", F.col("status") == FAILED)
     sliced = with_slices(closed, F.unix_micros("start_time"), tie_break=F.col("id"))
-    stretches = fold_stretches(sliced, LANE, ["start_time", "id"], ["crashed"], ("error_summary",))
+    order = ["start_time", "id"]
+    stretches = fold_stretches(sliced, LANE, order, ["crashed"], F.struct(*order, "error_summary"))
     return stretches.where(F.col("crashed") & (F.col("n_rows") >= min_runs)).select(
         F.col("first.id").alias("first_run_id"),
         *LANE,

@@ -17,7 +17,7 @@ from gavelworks.functions.numbers import quotient
 from gavelworks.functions.text import has_text, null_to_empty
 from gavelworks.operators.lifecycle import apply_move, has_retries, move
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
-from gavelworks.operators.skew import matching, with_group_totals
+from gavelworks.operators.skew import with_group_totals
 from gavelworks.sources.speech import SpeechOptions, SpeechProvider
 from gavelworks.sources.tables import TRANSCRIPTS
 
@@ -138,20 +138,28 @@ def lookup_transcripts(requests: DataFrame, transcripts: DataFrame) -> DataFrame
     content = transcripts.select(
         "video_id", F.lit(True).alias("transcript_found"), "provider", "language", "text"
     )
-    found = requests.join(matching(content, requests, ["video_id"]), "video_id", "left")
+    found = requests.join(content.join(requests, "video_id", "left_semi"), "video_id", "left")
     return found.fillna({"transcript_found": False})
 
 
-def screen_responses(responses: DataFrame, videos: DataFrame) -> DataFrame:
-    """Add text and language to responses, and the `reason` for those that cannot be saved."""
-    known = videos.select(F.col("id").alias("video_id"), F.lit(True).alias("is_known"))
+def unknown_videos(responses: DataFrame, videos: DataFrame) -> DataFrame:
+    """The distinct `video_id`s that responses name but the catalog lacks."""
+    named = responses.select("video_id").dropna().distinct()
+    return named.join(videos, F.col("video_id") == F.col("id"), "left_anti")
+
+
+def screen_responses(responses: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Add text and language to responses, and the `reason` for those that cannot be saved.
+
+    Joining the few `unknown` videos instead of the many known ones leaves the texts unshuffled.
+    """
+    flagged = responses.join(unknown.withColumn("is_unknown", F.lit(True)), "video_id", "left")
     reason = (
         F.when(~holds(F.col("status_code") == 200), "provider_error")
         .when(~F.col("is_good"), INVALID_JSON)
-        .when(F.col("is_known").isNull(), "unknown_video")
+        .when(F.col("is_unknown") | F.col("video_id").isNull(), "unknown_video")
     )
-    parsed = extract_transcripts(responses.join(known, "video_id", "left"))
-    return parsed.withColumn("reason", reason).drop("is_good", "is_known")
+    return extract_transcripts(flagged).withColumn("reason", reason).drop("is_good", "is_unknown")
 
 
 def latest_results(results: DataFrame) -> DataFrame:
@@ -166,7 +174,7 @@ def transcript_changes(transcripts: DataFrame, results: DataFrame, as_of: dateti
 
     A replaced transcript keeps its id and nothing else, even if the new text is empty.
     """
-    earlier = matching(transcripts.select("video_id", "id"), results, ["video_id"])
+    earlier = transcripts.select("video_id", "id").join(results, "video_id", "left_semi")
     merged = {
         "change": F.nvl2("id", F.lit("replaced"), F.lit("inserted")),
         "id": F.coalesce("id", stable_id("transcript", F.col("video_id"))),

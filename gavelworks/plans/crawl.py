@@ -26,7 +26,9 @@ def new_crawls(lanes: DataFrame, as_of: datetime, days_back: int = 1) -> DataFra
     )
 
 
-def crawl_listings(crawls: DataFrame, transport: Transport, backoff: Backoff = Backoff()) -> DataFrame:
+def crawl_listings(
+    crawls: DataFrame, transport: Transport, backoff: Backoff = Backoff()
+) -> DataFrame:
     """Fetch the pages of all crawls, failed ones included, in the schema that discovery reads.
 
     A house listing is one GET. A senate listing is paged by POST until it reaches the lookback,

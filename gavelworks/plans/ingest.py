@@ -12,7 +12,6 @@ from gavelworks.functions.text import null_to_empty
 from gavelworks.operators import discovery, listings, logs
 from gavelworks.operators.reports import in_lane
 from gavelworks.operators.runs import COUNTERS, outcome_counters
-from gavelworks.operators.skew import matching
 from gavelworks.plans import bookkeeping, maintenance, sync
 from gavelworks.plans.processing import Worker
 from gavelworks.sources.catalog import Tables
@@ -76,7 +75,7 @@ def _prepare(
 
     discovery_start = clock()
     judged = materialize(lanes.join(listings.failed_lanes(pages, lanes), LANE, "left"), "lanes")
-    healthy = matching(lanes, judged.where(F.col("error_message").isNull()), LANE)
+    healthy = lanes.join(judged.where(F.col("error_message").isNull()), LANE, "left_semi")
     records = materialize(discovery.discover(pages, healthy), "records")
 
     def merge(tables: Tables) -> None:
@@ -88,7 +87,8 @@ def _prepare(
 
     queue = worker.take_queue(healthy)
     progress = runs.selectExpr("id AS run_id", *LANE, "start_time").join(judged, LANE)
-    for name, rows in {"stuck_reset": released, "items_discovered": records, "queued": queue}.items():
+    counted = {"stuck_reset": released, "items_discovered": records, "queued": queue}
+    for name, rows in counted.items():
         counts = rows.groupBy(LANE).agg(F.count("*").alias(name))
         progress = progress.join(counts, LANE, "left").fillna({name: 0})
     progress = materialize(progress, "progress")
@@ -106,7 +106,8 @@ def _close(
     tallies = progress.join(counted, LANE, "left").select("run_id", *COUNTERS, fatal.alias("fatal"))
 
     cause = F.concat(F.lit("["), "failed_stage", F.lit("] "), null_to_empty(F.col("error_message")))
-    failures = outcomes.where(F.col("outcome") == FAILED).join(progress.select("run_id", *LANE), LANE)
+    failed = outcomes.where(F.col("outcome") == FAILED)
+    failures = failed.join(progress.select("run_id", *LANE), LANE)
     line = _line(ERROR, F.format_string(logs.VIDEO_FAILED, "id", cause), instant(as_of))
     bookkeeping.append_logs(tables, _lines(failures, line), _LINE_ORDER)
     return bookkeeping.close_runs(tables, runs, tallies, as_of)

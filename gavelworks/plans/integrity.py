@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.operators import quality
 from gavelworks.sources.catalog import Tables
+from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import (
     CORE_TABLES,
     JOB_LOGS,
@@ -36,6 +37,11 @@ class ForeignKey(NamedTuple):
         name, column = F.lit(self.table.name), F.lit(self.column)
         return rows.select(name.alias("table_name"), column.alias("column_name"), "*")
 
+    def own(self, labeled: DataFrame) -> DataFrame:
+        """The rows that bear this key's label."""
+        is_own = (F.col("table_name") == self.table.name) & (F.col("column_name") == self.column)
+        return labeled.where(is_own)
+
 
 FOREIGN_KEYS = [
     ForeignKey(TRANSCRIPTS, "video_id", VIDEOS),
@@ -48,20 +54,26 @@ FOREIGN_KEYS = [
 
 
 def check_foreign_keys(tables: Tables, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Save the rows that point nowhere, and return one line of counts per foreign key."""
+    """Save the rows that point nowhere, and return one line of counts per foreign key.
+
+    The missing ids are found first. As long as they are few, picking their rows needs no shuffle.
+    """
+
+    def for_each_key(rows_of: Callable[[ForeignKey], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, (key.label(rows_of(key)) for key in FOREIGN_KEYS))
 
     def children(key: ForeignKey) -> DataFrame:
-        rows = read(key.table).select(*key.table.key, key.column).toDF("row_id", "parent_id")
-        return rows if key.table in CORE_TABLES else rows.distinct()
+        return read(key.table).select(*key.table.key, key.column).toDF("row_id", "parent_id")
 
     def orphans(key: ForeignKey) -> DataFrame:
-        found = quality.orphans(children(key), read(key.parent))
-        return key.label(found).selectExpr(*ORPHANS.casts)
-
-    saved = tables.replace(ORPHANS, reduce(DataFrame.union, map(orphans, FOREIGN_KEYS)))
+        lost = children(key).join(key.own(missing), "parent_id", "left_semi")
+        return lost.select(F.col("row_id").cast("string"), "parent_id")
 
     def counts(key: ForeignKey) -> DataFrame:
-        is_own = (F.col("table_name") == key.table.name) & (F.col("column_name") == key.column)
-        return key.label(quality.orphan_counts(children(key), saved.where(is_own)))
+        rows = children(key) if key.table in CORE_TABLES else children(key).distinct()
+        return quality.orphan_counts(rows, key.own(saved))
 
-    return reduce(DataFrame.union, map(counts, FOREIGN_KEYS))
+    absent = for_each_key(lambda key: quality.missing_parents(children(key), read(key.parent)))
+    missing = materialize(absent, "missing")
+    saved = tables.replace(ORPHANS, for_each_key(orphans).distinct())
+    return for_each_key(counts)

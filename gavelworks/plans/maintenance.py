@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from gavelworks.domain import DOWNLOADING, LANE, MAX_RETRIES, MIN_MEDIA_BYTES, STUCK_HOURS
 from gavelworks.operators import lifecycle, media, replay
-from gavelworks.operators.skew import matching
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Table
 
@@ -19,7 +18,7 @@ def update_videos(tables: Tables, operator: Callable[..., DataFrame], *args) ->
     Returns all of the operator's decisions, including those that changed nothing.
     """
     decisions = operator(tables.read(VIDEOS), *args)
-    tables.upsert(VIDEOS, lifecycle.changes(decisions).select(VIDEOS.columns))
+    tables.upsert(VIDEOS, lifecycle.changes(decisions))
     return decisions
 
 
@@ -28,7 +27,7 @@ def reset_stuck_videos(
 ) -> DataFrame:
     """Release the stuck videos of some or all lanes, and return them."""
     videos = tables.read(VIDEOS)
-    in_scope = videos if lanes is None else matching(videos, lanes, LANE)
+    in_scope = videos if lanes is None else videos.join(lanes, LANE, "left_semi")
     return tables.upsert(VIDEOS, lifecycle.reset_stuck(in_scope, as_of, hours))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gavelworks.domain import COMPLETED, FAILED, LANE, SKIPPED, Limits
 from gavelworks.functions.dates import instant
 from gavelworks.operators import lifecycle, media, transcripts
-from gavelworks.operators.skew import matching
 from gavelworks.plans.transcription import upsert_transcripts
 from gavelworks.sources.archive import Archive
 from gavelworks.sources.catalog import Catalog, Tables
@@ -78,7 +77,7 @@ class Worker:
     def take_queue(self, lanes: DataFrame | None = None) -> DataFrame:
         """The next work of some or all lanes, as the catalog stands now."""
         videos = self.catalog.read(VIDEOS)
-        in_scope = videos if lanes is None else matching(videos, lanes, LANE)
+        in_scope = videos if lanes is None else videos.join(lanes, LANE, "left_semi")
         queue = lifecycle.work_queue(in_scope, self.limits.queue_limit, self.limits.max_retries)
         return materialize(queue.select("id", *LANE), "queue")
 
@@ -91,9 +90,9 @@ class Worker:
         """Claim those of the wanted `id`s that can be transcribed, and return the videos won."""
 
         def claim(tables: Tables) -> DataFrame:
-            ready = tables.read(VIDEOS).where(lifecycle.is_transcribable(self.limits.max_retries))
-            requests = transcripts.stored_media(matching(ready, wanted, ["id"]))
-            return self._save(tables, lifecycle.claim_transcriptions, requests)
+            videos = tables.read(VIDEOS).join(wanted, "id", "left_semi")
+            claimed = lifecycle.claim_stored(videos, self.clock(), self.limits.max_retries)
+            return tables.upsert(VIDEOS, lifecycle.changes(claimed))
 
         return self.catalog.commit(claim)
 
@@ -110,8 +109,8 @@ class Worker:
         Transcripts are saved in the same commit that completes their videos.
         """
         claimed = transcripts.stored_media(self.claim_transcriptions(wanted))
-        texts = transcripts.with_text(self.catalog.read(TRANSCRIPTS))
-        silent = claimed.join(matching(texts, claimed, ["video_id"]), "video_id", "left_anti")
+        saved = self.catalog.read(TRANSCRIPTS).join(claimed, "video_id", "left_semi")
+        silent = claimed.join(transcripts.with_text(saved), "video_id", "left_anti")
         asked = transcripts.transcribe(silent, self.services.provider, self.services.speech_options)
         responses = materialize(asked, "responses")
         results = transcripts.transcription_results(claimed, responses)
@@ -141,9 +140,11 @@ class Worker:
 
     def _save(self, tables: Tables, operator: Callable, requests: DataFrame) -> DataFrame:
         moved = operator(tables.read(VIDEOS), requests, self.clock(), self.limits.max_retries)
-        return tables.upsert(VIDEOS, lifecycle.changes(moved).select(VIDEOS.columns))
+        return tables.upsert(VIDEOS, lifecycle.changes(moved))
 
-    def _settle(self, tables: Tables, stage: str, finish: Callable, results: DataFrame) -> DataFrame:
+    def _settle(
+        self, tables: Tables, stage: str, finish: Callable, results: DataFrame
+    ) -> DataFrame:
         stamped = results.withColumns({"stage": F.lit(stage), "finished_at": instant(self.clock())})
         saved = tables.append(STAGE_RESULTS, stamped)
         self._save(tables, finish, saved)

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import record
@@ -35,23 +35,26 @@ def set_up(tables: Tables, data: dict[Table, DataFrame], as_of: datetime) -> Non
 
 def profile_columns(tables: Tables) -> DataFrame:
     """Per column of the core tables: rows, nulls, characters and latest time, to verify a load."""
+    profiles = (
+        tables.read(table)
+        .agg(F.array(*(_column_profile(table, name) for name in table.columns)).alias("columns"))
+        .select(F.inline("columns"))
+        for table in CORE_TABLES
+    )
+    return reduce(DataFrame.union, profiles)
+
 
-    def profile(table: Table) -> DataFrame:
-        columns = (
-            record(
-                table_name=F.lit(table.name),
-                column_name=F.lit(name),
-                data_type=F.lit(kind),
-                n_rows=F.count("*"),
-                n_nulls=F.count("*") - F.count(name),
-                total_chars=F.lit(F.zeroifnull(F.sum(F.length(name))) if kind == "string" else None),
-                latest=F.lit(F.max(name) if kind == "timestamp" else None),
-            )
-            for name, kind in tables.read(table).dtypes
-        )
-        return tables.read(table).agg(F.array(*columns).alias("all")).select(F.inline("all"))
-
-    return reduce(DataFrame.union, map(profile, CORE_TABLES))
+def _column_profile(table: Table, name: str) -> Column:
+    kind, nothing = table.types[name], F.lit(None)
+    return record(
+        table_name=F.lit(table.name),
+        column_name=F.lit(name),
+        data_type=F.lit(kind),
+        n_rows=F.count("*"),
+        n_nulls=F.count_if(F.isnull(name)),
+        total_chars=F.zeroifnull(F.sum(F.length(name))) if kind == "string" else nothing,
+        latest=F.max(name) if kind == "timestamp" else nothing,
+    )
 
 
 def _broken_rules(table: Table, rows: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def merge_feed(tables: Tables, feed: DataFrame, as_of: datetime) -> DataFrame:
     return merge_records(tables, feed_records(feed), ["seq"], as_of)
 
 
-def merge_listings(tables: Tables, pages: DataFrame, lanes: DataFrame, as_of: datetime) -> DataFrame:
+def merge_listings(
+    tables: Tables, pages: DataFrame, lanes: DataFrame, as_of: datetime
+) -> DataFrame:
     """Merge what listing pages show, report the unusable ones, and return the changed videos."""
     report_pages(tables, pages, lanes)
     records = materialize(discovery.discover(pages, lanes), "records")

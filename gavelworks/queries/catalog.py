@@ -75,8 +75,9 @@ def lookup_videos_and_transcripts(spark: SparkSession, data_dir: str) -> DataFra
     """The catalog row and the transcript of every video that an outcome names."""
     archive = Archive(spark, data_dir)
     ids = archive.read(RUN_OUTCOMES).select("video_id").dropna().distinct()
+    found = F.isnotnull("id").alias("video_found")
     videos = lifecycle.lookup_videos(ids, archive.read(VIDEOS)).select(
-        "video_id", F.isnotnull("id").alias("video_found"), "slug", "title", "hearing_date", "status"
+        "video_id", found, "slug", "title", "hearing_date", "status"
     )
     return videos.join(transcripts.lookup_transcripts(ids, archive.read(TRANSCRIPTS)), "video_id")
 

@@ -122,7 +122,8 @@ def transcription_stage(
     """Claim and transcribe every downloaded video, reusing saved text, and record how it went."""
     archive = Archive(spark, data_dir)
     catalog = archive.working_catalog(VIDEOS, TRANSCRIPTS)
-    wanted = archive.read(VIDEOS).where((F.col("status") == DOWNLOADED) & has_retries()).select("id")
+    is_due = (F.col("status") == DOWNLOADED) & has_retries()
+    wanted = archive.read(VIDEOS).where(is_due).select("id")
     results = _worker(archive, catalog, as_of).transcribe(wanted)
     texts = catalog.read(TRANSCRIPTS).selectExpr("video_id AS id", "text", "language")
     return (

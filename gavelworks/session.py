@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 _REQUIRED = {
     # A JSON object that repeats a member is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A hot key in a join is split even where that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every outcome id, which would not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,7 +17,7 @@ _REQUIRED = {
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -8,7 +8,6 @@ the last complete tables readable, and only one of two racing jobs can take the
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -99,21 +98,20 @@ class Tables:
     def _write(self, table: Table, rows: DataFrame, layer: str) -> DataFrame:
         self.create(table)
         extras = [name for name in rows.columns if name not in table.types]
-        path = f"{self._root.path}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        written = write_once(rows.selectExpr(*table.casts, *extras), path)
-        self._folders[table.name][layer].append(path)
-        return written
+        paths = self._folders[table.name][layer]
+        name = f"{self.version + 1:08d}-{len(paths):02d}-{uuid.uuid4().hex}"
+        paths.append(f"{self._root.path}/{table.name}/{name}")
+        return write_once(rows.selectExpr(*table.casts, *extras), paths[-1])
 
     def _latest_changes(self, table: Table) -> DataFrame:
+        """Each changed key's rows from the last folder that has any. Folder names sort by age."""
         paths = self._folders[table.name]["changes"]
+        rows = table.read(self._root.spark, *paths)
         if len(paths) == 1:
-            return table.read(self._root.spark, *paths)
-        layers = (
-            table.read(self._root.spark, path).withColumn("_age", F.lit(age))
-            for age, path in enumerate(reversed(paths))
-        )
-        newest_first = Window.partitionBy(*table.key).orderBy("_age")
-        ranked = reduce(DataFrame.union, layers).withColumn("_rank", F.rank().over(newest_first))
+            return rows
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_folder"))
+        ranked = rows.withColumn("_folder", folder).withColumn("_rank", F.rank().over(newest_first))
         return ranked.where("_rank = 1").select(table.columns)
 
 

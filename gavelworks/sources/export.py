@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelworks.functions.documents import EXACT_TIMES
 from gavelworks.session import task_count
 from gavelworks.sources.folders import Folder, Manifests, materialize
 
@@ -14,7 +15,6 @@ DOCUMENT_SCHEMA = """video_id string, state string, source string, hearing_month
 
 # Folders are named from copies of these fields, so every line is a complete document.
 _FOLDERS = {"by_state": "state", "by_source": "source", "by_month": "hearing_month"}
-_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def export_documents(documents: DataFrame, root: str) -> str:
@@ -29,7 +29,7 @@ def export_documents(documents: DataFrame, root: str) -> str:
         .withColumns({folder: F.col(name) for folder, name in _FOLDERS.items()})
         .repartitionByRange(task_count(spark), *_FOLDERS, "video_id")
         .write.partitionBy(*_FOLDERS)
-        .options(ignoreNullFields=False, **_FORMAT)
+        .options(ignoreNullFields=False, **EXACT_TIMES)
         .json(f"{root}/{edition}")
     )
     manifests = Manifests(Folder(spark, root))
@@ -43,5 +43,5 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     version, manifest = Manifests(Folder(spark, root)).newest()
     if not version:
         raise FileNotFoundError(f"Nothing has been exported to {root}")
-    reader = spark.read.schema(DOCUMENT_SCHEMA).options(recursiveFileLookup=True, **_FORMAT)
+    reader = spark.read.schema(DOCUMENT_SCHEMA).options(recursiveFileLookup=True, **EXACT_TIMES)
     return reader.json(f"{root}/{manifest['edition']}", mode="FAILFAST")

@@ -47,9 +47,8 @@ class RecordedProvider:
     def transcribe(self, media: DataFrame, options: SpeechOptions) -> DataFrame:
         """Add the recorded answer, which no option can change any more."""
         answer = F.struct("response_id", "provider", "status_code", "error_message", "raw_json")
-        asked_for = self.responses.join(media.select("media_url"), "media_url", "left_semi")
-        first = asked_for.groupBy("media_url").agg(F.min_by(answer, "response_id").alias("answer"))
-        answers = first.select("media_url", "answer.*")
+        first = F.min_by(answer, "response_id").alias("first")
+        answers = self.responses.groupBy("media_url").agg(first).select("media_url", "first.*")
         return lookup(media, answers, ["media_url"], spread_by=["video_id"])
 
 

@@ -43,7 +43,8 @@ def test_scratch_lies_in_the_configured_folder(spark):
 
 
 def test_defaults_fill_omitted_columns_only(catalog, frame):
-    schema = "id string, state string, source string, external_id string, slug string, retry_count int"
+    schema = """id string, state string, source string, external_id string, slug string,
+        retry_count int"""
     runs = frame("id string, state string, source string, executor string", [("r", "XA", "", "w")])
     data = {VIDEOS: frame(schema, [("a", "", "house", "e", "s", None)]), JOB_RUNS: runs}
     catalog.commit(setup.set_up, data, NOW)
@@ -132,7 +133,8 @@ def test_merging_a_feed(catalog, frame, load):
     ]
     feed = frame(VIDEO_FEED, sightings * 2)
     changed = catalog.commit(sync.merge_feed, feed, NOW)
-    assert mapping(changed, "external_id", "change") == {"known.mp4": "updated", "new.mp4": "inserted"}
+    changes = mapping(changed, "external_id", "change")
+    assert changes == {"known.mp4": "updated", "new.mp4": "inserted"}
     columns = ["title", "hearing_date", "status", "s3_key", "video_page_url", "updated_at"]
     assert mapping(catalog.read(VIDEOS), "external_id", *columns) == {
         "known.mp4": ("Renamed", known["hearing_date"], "completed", "k", None, NOW),
@@ -176,7 +178,8 @@ def test_recordings_are_linked_through_long_chains_and_crowded_values(frame):
         for n in range(300)
     ]
     crowd = [video(f"h{n:03}", video_page_url="home") for n in range(200)]
-    apart = [video("x", original_video_url="", video_page_url="m1"), video("y", original_video_url="")]
+    apart = [video(name, original_video_url="") for name in "xy"]
+    apart[0]["video_page_url"] = "m1"
     crowd[7]["status"] = "completed"
     objects = [(f"videos/XA/house/2026/02/slug-{name}.mp4", 1, "same") for name in ("h199", "a")]
     videos = frame(VIDEOS, [*chain, *crowd, *apart, video("a")])

@@ -54,7 +54,8 @@ def test_both_kinds_of_listing_give_one_schema(frame, lanes):
     html += link("", "March 1, 2026") + link("undated", "To be announced") + link("blank", " ")
     listing = files(file("000000abcdef", NEW, ""), file("", NEW), file("edge", AT_CUTOFF))
     pages = [page(1, 1, "house", html), page(2, 1, "senate", listing)]
-    pages += [pages[0], page(3, 1, "house", html, state="ZZ"), page(4, 1, "house", html, status_code=503)]
+    pages += [pages[0], page(3, 1, "house", html, state="ZZ")]
+    pages.append(page(4, 1, "house", html, status_code=503))
     records = discovery.discover(frame(LISTING_PAGES, pages), lanes)
     assert tuples(records, "external_id", "slug", *discovery.DETAILS) == [
         (
@@ -101,7 +102,8 @@ def test_late_postings_are_listed_for_backfill(frame, lanes):
     pages.append(page(3, 1, "house", link("taken", "February 20, 2026"), days_back=30))
     videos = frame(VIDEOS, [video("known")])
     missed = discovery.missed_by_lookback(frame(LISTING_PAGES, pages), lanes, videos)
-    assert tuples(missed, "external_id", "first_listed_at", "n_crawls") == [("late", ago(days=1), 2)]
+    backfill = mapping(missed, "external_id", "first_listed_at", "n_crawls")
+    assert backfill == {"late": (ago(days=1), 2)}
 
 
 def test_a_crawl_pages_until_one_of_its_three_ends(frame, tmp_path):

@@ -7,6 +7,7 @@ import sys
 import unicodedata
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 from html.entities import html5
 from html.parser import HTMLParser
 
@@ -53,7 +54,7 @@ def test_slug_examples(evaluate):
     titles = {
         "Agriculture & Forestry!": "agriculture-forestry",
         "Comité  Économique": "comite-economique",
-        "Comité Eau": "comite-eau",
+        "Comite\u0301\u00a0Eau": "comite-eau",
         "Straße_1": "strae1",
         "- a -": "-a-",
         "İkinci": "ikinci",
@@ -83,7 +84,7 @@ def test_object_key_uses_the_utc_month(evaluate):
 
 def test_stable_ids_are_uuids_that_keep_key_parts_apart(evaluate):
     keys = [("ab", "c"), ("a", "bc"), ("ab", "c")]
-    first, second, again = evaluate(lambda a, b: naming.stable_id("k", a, b), keys, "a string, b string")
+    first, second, again = evaluate(partial(naming.stable_id, "k"), keys, "a string, b string")
     assert first == again != second
     assert re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", first)
 
@@ -104,7 +105,7 @@ def test_written_dates(evaluate):
         "MARCH 5, 2025": date(2025, 3, 5),
         "February 30, 2025": date(2025, 3, 2),
         "March 0, 2025": date(2025, 2, 28),
-        "Mayday 1,\n20255": date(2025, 5, 1),
+        "Mayday\u00a01,\n20255": date(2025, 5, 1),
         "June 1, 2025 moved to July 2, 2025": date(2025, 6, 1),
         "Nov 13, 2025": None,
         "November 13 2025": None,
@@ -175,7 +176,8 @@ def test_json_members_keep_their_type(evaluate):
 
 
 def test_text_helpers(evaluate):
-    check(evaluate, text.has_text, {" \t \ufeff": False, "": False, None: False, "\u200b": True})
+    blanks = dict.fromkeys([" \t\u00a0\ufeff", "", None], False)
+    check(evaluate, text.has_text, blanks | {"\u200b": True})
     check(evaluate, lambda a: text.shorten(a, 5), {"👏" * 5: "👏" * 5, "👏" * 6: "👏👏..."})
     check(evaluate, text.terms, {"L'Été 2-B_c": ["l", "été", "2", "b", "c"]})
 
@@ -191,7 +193,7 @@ def test_links_in_untidy_markup(evaluate):
         "<A class=x HREF='/v?a=1&amp;t=2'><b>May</b>&nbsp;2&#44; 2025</A>": [
             ["/v?a=1&t=2", "May\u00a02, 2025"]
         ],
-        '<a title="a > b href=no" data-href="/no" href = "/yes" href="/late">t</a>': [["/yes", "t"]],
+        '<a title="a > b href=no" data-href="no" href = "yes" href="late">t</a>': [["yes", "t"]],
         "<a href=/v?a=1&copy=2&amp;b=it's>&copy 1 < 2</a>": [["/v?a=1&copy=2&b=it's", "© 1 < 2"]],
         "<!-- <a href=1>x</a> --><script>'<a href=2>x</a>'</script><a href=3>y<!--z--></a>": [
             ["3", "y"]

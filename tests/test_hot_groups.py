@@ -42,14 +42,13 @@ def test_running_sums_and_totals(frame):
 def test_stretches_across_slices(frame, seed):
     rows = skewed_rows(seed)
     sliced = ordered.with_slices(frame(SCHEMA, rows), F.col("n"))
-    result = ordered.fold_stretches(sliced, ["key"], ["n"], ["value"])
+    result = ordered.fold_stretches(sliced, ["key"], ["n"], ["value"], F.col("n"))
     expected = {}
     for group in by_key(rows).values():
         stretches = [[row[1] for row in same] for _, same in groupby(group, lambda row: row[2])]
         for number, (ns, after) in enumerate(zip(stretches, [*stretches[1:], [None]]), 1):
             expected[ns[0]] = (number, len(ns), ns[-1], after[0])
-    flat = result.selectExpr("first.n AS a", "stretch_no", "n_rows", "last.n AS b", "next.n AS c")
-    assert mapping(flat, *flat.columns) == expected
+    assert mapping(result, "first", "stretch_no", "n_rows", "last", "next") == expected
 
 
 def test_rows_tied_in_position_are_still_cut_and_stay_in_order(frame):
@@ -64,7 +63,7 @@ def test_rows_tied_in_position_are_still_cut_and_stay_in_order(frame):
 
 def test_no_rows(frame):
     sliced = ordered.with_slices(frame(SCHEMA, []), F.col("n"))
-    assert dicts(ordered.fold_stretches(sliced, ["key"], ["n"], ["value"])) == []
+    assert dicts(ordered.fold_stretches(sliced, ["key"], ["n"], ["value"], F.col("n"))) == []
 
 
 def test_exact_percentiles(frame):

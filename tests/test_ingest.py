@@ -128,7 +128,7 @@ def test_a_crash_fails_the_runs_and_leaves_the_claims_saved(worker, catalog, fra
     assert tuples(catalog.read(VIDEOS), "status") == [("downloading",)] * 2
 
 
-def test_one_lane_fails_on_a_lost_listing_and_touches_no_other(worker, catalog, frame, lanes, pages):
+def test_a_lane_fails_on_a_lost_listing_and_touches_no_other(worker, catalog, frame, lanes, pages):
     other = video("other", status="downloading", updated_at=ago(days=1))
     catalog.commit(setup.set_up, {VIDEOS: frame(VIDEOS, [other])}, NOW)
     with pytest.raises(ingest.RunFailedError, match="fetch_failed"):

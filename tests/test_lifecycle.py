@@ -13,6 +13,7 @@ from tests.support import NOW, ago, dicts, mapping, tuples, video
 
 STATES = list(product(VIDEO_STATUSES, [0, 4, 5, None]))
 UNDER_WAY = ["pending", "downloading", "downloaded", "transcribing"]
+TRANSCRIBABLE = ["downloaded", "failed"]
 REQUESTS = """video_id string, location string, object_key string, succeeded boolean,
     status_code int, error_message string"""
 
@@ -29,7 +30,7 @@ def every_state(frame):
         (lifecycle.claim_downloads, {}, ["pending", "failed"], "downloading", 0),
         (lifecycle.finish_downloads, {"succeeded": True}, ["downloading"], "downloaded", 0),
         (lifecycle.finish_downloads, {"status_code": 503}, UNDER_WAY, "failed", 1),
-        (lifecycle.claim_transcriptions, {"location": "k"}, ["downloaded", "failed"], "transcribing", 0),
+        (lifecycle.claim_transcriptions, {"location": "k"}, TRANSCRIBABLE, "transcribing", 0),
         (lifecycle.claim_transcriptions, {}, [*UNDER_WAY, "failed"], "permanent_failure", 0),
         (lifecycle.finish_transcriptions, {"succeeded": True}, ["transcribing"], "completed", 0),
         (lifecycle.finish_transcriptions, {"status_code": 404}, UNDER_WAY, "permanent_failure", 0),
@@ -73,9 +74,10 @@ def test_the_context_is_prefixed_once_and_a_repeated_error_costs_one_retry(frame
 
 
 def test_only_videos_in_flight_for_over_the_limit_are_stuck(frame):
+    just_over = ago(hours=10, microseconds=1)
     videos = [
         video("exact", status="downloading", updated_at=ago(hours=10)),
-        video("over", status="transcribing", updated_at=ago(hours=10, microseconds=1), retry_count=7),
+        video("over", status="transcribing", updated_at=just_over, retry_count=7),
         video("resting", status="downloaded", updated_at=ago(hours=20)),
         video("untimed", status="downloading", updated_at=None),
     ]
@@ -98,13 +100,13 @@ def test_each_lane_queues_its_oldest_waiting_videos(frame):
 
 
 def test_manual_changes_ignore_the_guards(every_state):
-    requests = every_state.select(F.col("id").alias("video_id"), F.lit(1).alias("seq"))
+    requests = every_state.selectExpr("id AS video_id", "1 AS seq", "'x' AS reason")
     reset = lifecycle.reset_retries(every_state, requests, NOW)
     revived = [f"{s}/{n}" for s, n in STATES if s in [*UNDER_WAY, "failed"] and n in (5, None)]
     assert tuples(reset.where("revived"), "id") == [(name,) for name in sorted(revived)]
     assert set(tuples(reset, "retry_count", "last_error")) == {(0, "old")}
 
-    marked = lifecycle.mark_permanent_failure(every_state, requests.withColumn("reason", F.lit("x")))
+    marked = lifecycle.mark_permanent_failure(every_state, requests)
     after = tuples(marked, "status", "last_error", "updated_at")
     assert after == [("permanent_failure", "Manual Review: x", ago(hours=1))] * len(STATES)
 
@@ -132,7 +134,8 @@ def obey(row, command):
     if command["command"] == "reset_retries":
         row.update(retry_count=0, updated_at=NOW)
     elif command["command"] == "give_up":
-        row.update(status="permanent_failure", last_error=f"Manual Review: {command['reason'] or ''}")
+        reason = command["reason"] or ""
+        row.update(status="permanent_failure", last_error=f"Manual Review: {reason}")
     elif (
         row["retry_count"] is not None
         and row["retry_count"] < 5
@@ -147,7 +150,7 @@ def obey(row, command):
     return True
 
 
-@pytest.mark.parametrize("block_size", [1024, 64, 9])
+@pytest.mark.parametrize("block_size", [1024, 64, 32, 9])
 def test_replay_equals_a_loop_for_any_block_size(frame, block_size):
     counts = {"hot": -2, "fresh": 0, "uncounted": None, "spent": 9}
     rows = {n: video(n, retry_count=c, s3_key="old", last_error="old") for n, c in counts.items()}

@@ -141,7 +141,8 @@ def test_only_complete_valid_files_are_kept_and_never_fetched_twice(frame, tmp_p
         None: ("transfer_failed", None),
     }
     assert copy_from(unreachable)["good"] == kept
-    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [root / "videos/2026/good.mp4"]
+    on_disk = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert on_disk == [root / "videos/2026/good.mp4"]
 
 
 def test_passes_repeat_until_a_video_is_settled(frame):

@@ -17,7 +17,7 @@ def outcome(outcome_id, run_id, kind, message=None):
 
 def test_health_bands_use_the_exact_rate(frame):
     counts = {"A": (0, 0), "B": (4, 1), "C": (23, 57), "D": (9999, 1), "E": (None, 2)}
-    runs = [run(s, state=s, items_processed=ok, items_failed=bad) for s, (ok, bad) in counts.items()]
+    runs = [run(s, state=s, items_processed=a, items_failed=b) for s, (a, b) in counts.items()]
     runs.append(run("too-old", state="F", start_time=ago(days=7)))
     stats = reports.daily_run_stats(frame(JOB_RUNS, runs), 7, NOW)
     assert list(mapping(stats, "state", "success_rate_pct").values()) == [None, 80, 28.8, 100, None]
@@ -95,7 +95,8 @@ def test_errors_continue_the_log_of_their_run(catalog, frame, load):
     outcomes = [outcome(n * 10**17, name, "failed", "x") for n, name in enumerate("abaz", 1)]
     lines = catalog.commit(bookkeeping.log_errors, frame(RUN_OUTCOMES, outcomes * 2), NOW)
     assert tuples(lines, "id", "run_id", "line_no") == [(42, "a", 2), (43, "b", 1), (44, "a", 3)]
-    assert list(mapping(catalog.read(JOB_LOGS), "id", "message").values()) == ["start", "loose", *"xxx"]
+    saved = mapping(catalog.read(JOB_LOGS), "id", "message")
+    assert list(saved.values()) == ["start", "loose", *"xxx"]
 
 
 def test_repeats_are_folded_within_a_run_only(frame):
@@ -106,7 +107,8 @@ def test_repeats_are_folded_within_a_run_only(frame):
 
 
 def test_only_whole_progress_lines_are_reconciled(frame):
-    messages = [f"Discovered {n} videos.{end}" for n, end in [(1, ""), (2, ""), (3, "\n"), (10**9, "")]]
+    endings = [(1, ""), (2, ""), (3, "\n"), (10**9, "")]
+    messages = [f"Discovered {n} videos.{end}" for n, end in endings]
     lines = frame(JOB_LOGS, [(n, "a", "INFO", message) for n, message in enumerate(messages)])
     checked = logs.reconcile_counters(frame(JOB_RUNS, [run("a", items_discovered=2)]), lines)
     assert tuples(checked) == [("a", 2, None, 0, True, False, False)]

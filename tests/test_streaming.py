@@ -1,5 +1,6 @@
 """Streams across stops, replays, redeliveries and late rows."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -52,7 +53,8 @@ def test_a_slug_stays_with_its_first_owner_across_batches(deliver, catalog, fram
     lanes = frame(LANES, [lane("XA", "senate")])
     first = [crawl(1, k="Renamed", n="Draft"), crawl(2, n="Final")]
     second = [crawl(3, r="Old", s="Draft", n="Draft")]
-    deliver(LISTING_PAGES, lambda p: streams.ingest_listings(p, lanes, catalog), first, second, first)
+    job = partial(streams.ingest_listings, lanes=lanes, catalog=catalog)
+    deliver(LISTING_PAGES, job, first, second, first)
     assert mapping(catalog.read(VIDEOS), "external_id", "title") == {"k": "Renamed", "n": "Draft"}
     assert mapping(catalog.read(VIDEOS), "external_id", "hearing_date")["n"] == ago(hours=-1)
     owners = mapping(catalog.read(sync.QUARANTINE), "external_id", "owner_external_id")

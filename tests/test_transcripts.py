@@ -16,7 +16,8 @@ from tests.support import NOW, ago, dicts, mapping, response, speech, tuples, vi
 
 
 def test_text_and_language_have_defaults(frame):
-    documents = [speech(" Hola\n", "es"), speech(5, 7), speech("x", ""), {"results": {"channels": []}}]
+    silent = {"results": {"channels": []}}
+    documents = [speech(" Hola\n", "es"), speech(5, 7), speech("x", ""), silent]
     bodies = [*map(json.dumps, documents), json.dumps(speech("cut"))[:-1], None]
     responses = [response(n, "v", "", raw_json=body) for n, body in enumerate(bodies)]
     extracted = transcripts.extract_transcripts(frame(SPEECH_RESPONSES, responses))
