@@ -15,6 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column, name: str) -> Column:
+    """A column for a `select` that later filters use as it is, instead of computing it again."""
+    return F.explode(F.array(value)).alias(name)
+
+
 def unpack(value: Column, fields: Callable[[Column], dict[str, Column]]) -> Column:
     """Several named columns derived from `value`, for use in a `select`."""
     return F.inline(F.transform(F.array(value), lambda bound: record(**fields(bound))))

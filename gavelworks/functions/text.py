@@ -59,4 +59,4 @@ def signature(message: Column) -> Column:
     """A message without its ids, numbers and layout, so that recurrences compare equal."""
     without_ids = F.regexp_replace(message, _UUID, "<id>")
     without_numbers = F.regexp_replace(without_ids, "[0-9]+", "#")
-    return F.trim(F.regexp_replace(without_numbers, r"[ \t\r\n]+", " "))
+    return F.trim(F.regexp_replace(without_numbers, r"[ \t\r\n]{2,}|[\t\r\n]", " "))

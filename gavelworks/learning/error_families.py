@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from gavelworks.domain import ERROR, FAILED, FATAL
 from gavelworks.functions.errors import RETRY_RULES, UNKNOWN_RULE, error_rule
 from gavelworks.functions.text import null_to_empty, terms
-from gavelworks.operators.skew import lookup, with_group_totals
+from gavelworks.operators.skew import lookup, spread, with_group_totals
 from gavelworks.sources.folders import materialize
 
 # A token with a digit, or with a dot or slash inside it, is a value: an id, count, host or path.
-_VALUE = r"(?<!\S)(?=\S*?(?:\d|\w[./]\w))\S++"
+_VALUE = r"(?<!\S)[^\s\d./]*+(?:\d|[./]++\w)\S*+"
 
 _COUNTS = ["n_messages", "n_outcomes", "n_recognized", "n_retryable"]
 
@@ -29,18 +29,23 @@ def error_messages(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
         .select("outcome_id", null_to_empty(F.col("error_message")).alias("message"), "status_code")
         .distinct()
     )
-    logged = logs.where(F.col("level") == ERROR).select("message")
+    logged = spread(logs).where(F.col("level") == ERROR).select("message")
     return reported.unionByName(logged, allowMissingColumns=True)
 
 
 def templates(messages: DataFrame) -> DataFrame:
-    """One row per `template`, a message's words without its values, with counts of its messages."""
+    """One row per `template`, a message's words without its values, with counts of its messages.
+
+    Outcomes meet the retry rules as they were reported. Log lines have no status and are far more
+    numerous, so only their distinct wordings do.
+    """
     wording = F.regexp_replace("message", _VALUE, "")
-    rule = error_rule(F.col("status_code"), F.col("message"))
+    rule = F.when(F.isnotnull("outcome_id"), error_rule(F.col("status_code"), F.col("message")))
     n_messages = F.col("n_messages")
     return (
         messages.groupBy(wording.alias("wording"), rule.alias("rule"))
         .agg(F.count("*").alias("n_messages"), F.count("outcome_id").alias("n_outcomes"))
+        .withColumn("rule", F.coalesce("rule", error_rule(F.lit(0), F.col("wording"))))
         .groupBy(F.array_join(terms(F.col("wording")), " ").alias("template"))
         .agg(
             F.sum(n_messages).alias("n_messages"),
@@ -52,11 +57,11 @@ def templates(messages: DataFrame) -> DataFrame:
     )
 
 
-def family_words(counted: DataFrame, min_support: int = 3) -> DataFrame:
-    """The `family` word of each `template_id`.
+def marker_words(counted: DataFrame, min_support: int = 3) -> DataFrame:
+    """The `marker` of each `template_id`: the word that tells its family.
 
     Words in fewer than `min_support` messages are accidental. Templates that differ only in those
-    are one kind of message, and an accidental word names a family only if there is no other.
+    are one kind of message, and an accidental word marks a family only if there is no other.
     """
     word = F.explode(F.array_distinct(F.split("template", " "))).alias("word")
     supported = with_group_totals(
@@ -71,26 +76,27 @@ def family_words(counted: DataFrame, min_support: int = 3) -> DataFrame:
 
     kind_id = F.md5(F.array_join("words", " ")).alias("kind_id")
     uses = kinds.select("template_id", kind_id, F.explode("words").alias("word"))
-    spreads = uses.groupBy("word").agg(F.count_distinct("kind_id").alias("spread"))
-    most_telling = F.min(F.struct("spread", -F.length("word"), "word"))["word"]
-    spread = lookup(uses, spreads, ["word"], spread_by=["template_id"])
-    return spread.groupBy("template_id").agg(most_telling.alias("family"))
+    reach = uses.groupBy("word").agg(F.count_distinct("kind_id").alias("n_kinds"))
+    most_telling = F.min(F.struct("n_kinds", -F.length("word"), "word"))["word"]
+    judged = lookup(uses, reach, ["word"], spread_by=["template_id"])
+    return judged.groupBy("template_id").agg(most_telling.alias("marker"))
 
 
 def error_families(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per family: its barest wording, its size, and how the retry rules treat it.
+    """One row per `family`, named by its barest wording: its size and how retry rules treat it.
 
     `is_unknown` marks families in which no rule recognizes any message. Those are given up at
     their first occurrence, so the large ones are where a new rule pays off.
     """
     counted = materialize(templates(error_messages(logs, outcomes)), "templates")
     return (
-        counted.join(family_words(counted), "template_id")
-        .groupBy("family")
+        counted.join(marker_words(counted), "template_id")
+        .groupBy("marker")
         .agg(
-            F.min(F.struct(F.length("template"), "template"))["template"].alias("wording"),
+            F.min(F.struct(F.length("template"), "template"))["template"].alias("family"),
             F.count("*").alias("n_templates"),
             *(F.sum(name).alias(name) for name in _COUNTS),
         )
         .withColumn("is_unknown", F.col("n_recognized") == 0)
+        .drop("marker")
     )

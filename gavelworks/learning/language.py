@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.functions.text import empty_to_null, has_text, terms
+from gavelworks.operators.skew import spread
 from gavelworks.operators.transcripts import DEFAULT_LANGUAGE, with_response_fields, with_text
 
 _WORD_BUCKETS = 1 << 16
@@ -16,7 +17,7 @@ def with_predicted_language(texts: DataFrame, transcripts: DataFrame) -> DataFra
 
     A word counts once per text, so a long transcript with a wrong label cannot outvote the rest.
     """
-    labeled = with_text(transcripts).where(F.col("language") != "")
+    labeled = with_text(spread(transcripts)).where(F.col("language") != "")
     languages = sorted(labeled.agg(F.collect_set("language")).first()[0])
     if len(languages) < 2:
         return texts.withColumn("predicted_language", F.lit([*languages, DEFAULT_LANGUAGE][0]))
@@ -31,7 +32,7 @@ def fill_missing_languages(responses: DataFrame, transcripts: DataFrame) -> Data
     """Each response with text: the language reported, the one predicted, and the one to use."""
     reported = empty_to_null(F.col("detected_language")).alias("reported_language")
     texts = (
-        with_response_fields(responses, "text", "detected_language")
+        with_response_fields(spread(responses), "text", "detected_language")
         .where(has_text(F.col("text")))
         .select("response_id", reported, "text")
     )

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.domain import COMPLETED, LANE, MAX_RETRIES, PERMANENT_FAILURE
@@ -14,6 +15,7 @@ from gavelworks.functions.dates import instant
 from gavelworks.functions.naming import media_url, url_host
 from gavelworks.functions.text import is_filled, null_to_empty
 from gavelworks.operators.lifecycle import is_abandoned
+from gavelworks.sources.folders import materialize
 
 _FEATURE_BUCKETS = 1 << 14
 
@@ -32,32 +34,35 @@ def score_failure_risk(
     status = F.col("status")
     is_lost = (status == PERMANENT_FAILURE) | is_abandoned(max_retries)
     label = F.when(status == COMPLETED, 0).when(is_lost, 1)
-    examples = _with_features(videos).withColumn("label", label)
+    traits = _traits()
+    examples = videos.withColumns({**traits, "label": label})
     is_history = F.col("created_at") < instant(train_before)
-    history = examples.where(is_history & F.col("label").isNotNull())
-
-    n_settled, n_lost = history.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     recent = examples.where(~holds(is_history))
-    if n_lost in (0, n_settled):
+
+    # Videos with equal traits are one weighted example, so training does not grow with the catalog.
+    settled = examples.where(is_history & F.col("label").isNotNull())
+    history = materialize(settled.groupBy(*traits, "label").count(), "risk-examples")
+    counts = dict(history.groupBy("label").sum("count").collect())
+    n_settled, n_lost = sum(counts.values()), counts.get(1, 0)
+    if len(counts) < 2:
         return recent.select("id", "label", F.lit((n_lost + 1) / (n_settled + 2)).alias("risk"))
-    model = LogisticRegression(
-        regParam=_PRIOR_STRENGTH / n_settled, standardization=False, maxIter=50, tol=1e-4
-    ).fit(history)
-    risk = vector_to_array("probability")[1]
-    return model.transform(recent).select("id", "label", risk.alias("risk"))
 
+    hasher = FeatureHasher(inputCols=[*traits], outputCol="features", numFeatures=_FEATURE_BUCKETS)
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PRIOR_STRENGTH / n_settled, standardization=False, tol=1e-3
+    )
+    scored = Pipeline(stages=[hasher, regression]).fit(history).transform(recent)
+    return scored.select("id", "label", vector_to_array("probability")[1].alias("risk"))
 
-def _with_features(videos: DataFrame) -> DataFrame:
+
+def _traits() -> dict[str, Column]:
     url = null_to_empty(media_url())
-    traits = {
+    return {
         "host": url_host(url),
         "media_type": F.regexp_extract(url, r"\.(\w{2,4})(?:\?|\z)", 1),
+        "chamber": F.col("source"),
         "lane": F.concat_ws("/", *LANE),
         "has_media_url": is_filled(F.col("original_video_url")),
         "has_date": F.col("hearing_date").isNotNull(),
         "title_size": F.floor(F.log2(F.length(null_to_empty(F.col("title"))) + 1)).cast("string"),
     }
-    hasher = FeatureHasher(
-        inputCols=[*traits, "source"], outputCol="features", numFeatures=_FEATURE_BUCKETS
-    )
-    return hasher.transform(videos.withColumns(traits))

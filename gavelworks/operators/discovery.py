@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.domain import LANE, NATURAL_KEY
-from gavelworks.functions.binding import holds, unpack
+from gavelworks.functions.binding import holds, once
 from gavelworks.functions.dates import midnight, written_date
 from gavelworks.functions.naming import slug
 from gavelworks.functions.text import WHITESPACE, empty_to_null
@@ -30,8 +30,7 @@ def with_slug(records: DataFrame) -> DataFrame:
 
 def with_hearing_date(rows: DataFrame, text: str, zone: str = "UTC") -> DataFrame:
     """Add `hearing_date`: midnight in `zone` of the date written in a text column, or null."""
-    dated = unpack(written_date(F.col(text)), lambda date: {"hearing_date": midnight(date, zone)})
-    return rows.select("*", dated)
+    return rows.select("*", once(midnight(written_date(F.col(text)), zone), "hearing_date"))
 
 
 def normalize_house(links: DataFrame, zone: str = "UTC") -> DataFrame:

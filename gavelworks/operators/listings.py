@@ -1,19 +1,20 @@
 """Saved listing pages: what they list, and which of them count.
 
-Pages may be saved more than once. They are parsed first and made distinct afterwards, so that
-their bodies are never shuffled.
+Pages may be saved more than once. They are parsed first and made distinct afterwards, which
+shuffles the few fields of interest instead of whole bodies.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelworks.domain import HOUSE, LANE, MAX_PAGE_FAILURES, MAX_PAGES, SENATE
-from gavelworks.functions.binding import record, unpack
+from gavelworks.functions.binding import once, record, unpack
 from gavelworks.functions.dates import days_before, iso_instant, written_date
 from gavelworks.functions.documents import is_object, parse_document, string_at
 from gavelworks.functions.errors import is_success
 from gavelworks.functions.markup import anchor_href, anchor_text, anchors
 from gavelworks.functions.text import empty_to_null, is_filled
+from gavelworks.operators.skew import spread
 
 # The part of an href that marks a link to a recording.
 VIDEO_LINK_MARKER = "/VideoArchivePlayer?video="
@@ -34,7 +35,8 @@ def scan_html_listing(pages: DataFrame, href_contains: str = VIDEO_LINK_MARKER)
     )
     wanted = F.filter(links, lambda a: a["href"].contains(href_contains) & (a["link_text"] != ""))
     return (
-        pages.where((F.col("source") == HOUSE) & F.col("status_code").between(200, 299))
+        spread(pages)
+        .where((F.col("source") == HOUSE) & F.col("status_code").between(200, 299))
         .select(*_PAGE_FACTS, F.posexplode(wanted).alias("pos", "link"))
         .select(*_PAGE_FACTS, "pos", "link.*")
         .distinct()
@@ -67,7 +69,7 @@ def parse_json_pages(pages: DataFrame, with_items: bool = True) -> DataFrame:
         return fields
 
     fetched_body = F.when(is_success(F.col("status_code")), F.col("body"))
-    senate = pages.where(F.col("source") == SENATE)
+    senate = spread(pages).where(F.col("source") == SENATE)
     return senate.select(*_PAGE_FACTS, unpack(parse_document(fetched_body), content)).distinct()
 
 
@@ -190,5 +192,5 @@ def page_problems(pages: DataFrame, lanes: DataFrame | None = None) -> DataFrame
     if lanes is not None:
         pages = pages.join(lanes.select("lane", *LANE), LANE, "left")
         problem = F.when(F.col("lane").isNull(), "unknown_lane").otherwise(problem)
-    judged = pages.select(*PAGE, *LANE, problem.alias("problem"), "status_code", "error_message")
+    judged = pages.select(*PAGE, *LANE, once(problem, "problem"), "status_code", "error_message")
     return judged.where(F.col("problem").isNotNull()).distinct()

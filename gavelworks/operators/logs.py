@@ -13,6 +13,7 @@ from gavelworks.functions.dates import MILLISECOND, micros_between
 from gavelworks.functions.numbers import quotient
 from gavelworks.functions.text import signature
 from gavelworks.operators.ordered import fold_stretches, with_slices
+from gavelworks.operators.skew import spread
 
 # The progress lines of a run, which the ingest cycle writes and the reports below read.
 DISCOVERY_STARTED = "Starting Discovery Phase..."
@@ -24,7 +25,8 @@ VIDEO_FAILED = "Video %s failed: %s"
 def unique_error_digest(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per distinct error once ids and numbers are masked, with its reach and an example."""
     per_run = (
-        logs.where(F.col("level") == ERROR)
+        spread(logs)
+        .where(F.col("level") == ERROR)
         .groupBy(signature(F.col("message")).alias("signature"), "run_id")
         .agg(
             F.count("*").alias("n_lines"),

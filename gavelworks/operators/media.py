@@ -12,7 +12,8 @@ from gavelworks.functions.errors import NO_ANSWER, is_passing, is_retryable, is_
 from gavelworks.functions.naming import media_url, object_key, url_host
 from gavelworks.operators.lifecycle import DOWNLOAD_CONTEXT, failure_move, is_claimable
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
-from gavelworks.sources.http import Backoff, RecordedTransport, Transport
+from gavelworks.operators.skew import lookup
+from gavelworks.sources.http import Backoff, Transport, first_replies
 from gavelworks.sources.stores import MediaStore
 from gavelworks.sources.tables import VIDEOS
 
@@ -57,10 +58,18 @@ def media_of(videos: DataFrame) -> DataFrame:
 
 
 def probe_media(media: DataFrame, transport: Transport, backoff: Backoff = Backoff()) -> DataFrame:
-    """Check each `url` with a HEAD request, adding `reachable` and how the check went."""
-    probed = fetch_pages(media.withColumn("http_method", F.lit("HEAD")), transport, backoff)
+    """Add `reachable`, and how the check went. Each distinct `url` gets one HEAD request."""
+    requests = media.select("url", F.lit("HEAD").alias("http_method")).dropna().distinct()
     reachable = (F.col("outcome") == "ok").alias("reachable")
-    return probed.select(*media.columns, reachable, "attempts", "status_code", "error_message")
+    answers = fetch_pages(requests, transport, backoff).select(
+        "url", reachable, "attempts", "status_code", "error_message"
+    )
+    return (
+        lookup(media, answers, ["url"], spread_by=["id"])
+        .withColumn("error_message", F.nvl2("url", "error_message", F.lit(NO_ANSWER)))
+        .fillna({"reachable": False, "attempts": 0})
+        .select(*media.columns, *answers.columns[1:])
+    )
 
 
 def skip_stored_media(media: DataFrame, objects: DataFrame) -> DataFrame:
@@ -133,9 +142,8 @@ def retry_until_settled(
     """
     claimable = with_object_key(videos.where(is_claimable(max_retries)))
     fewest_used = claimable.agg(F.least(F.min("retry_count"), F.lit(0))).first()[0]
-    requests = claimable.withColumns({"url": media_url(), "http_method": F.lit("GET")})
-    most_passes = Backoff(max_attempts=max_retries - fewest_used)
-    answered = RecordedTransport(replies).send(requests, most_passes)
+    transfers = first_replies(replies.where("http_method = 'GET'"), max_retries - fewest_used)
+    answered = lookup(claimable.withColumn("url", media_url()), transfers, ["url"], ["id"])
 
     def settles(reply: Column) -> Column:
         retry = is_retryable(reply["status_code"], reply["error_message"])

@@ -10,7 +10,7 @@ from gavelworks.functions.dates import instant
 from gavelworks.functions.naming import stable_id
 from gavelworks.operators.discovery import DETAILS
 from gavelworks.operators.ordered import fold_stretches, with_slices
-from gavelworks.operators.skew import lookup, matching
+from gavelworks.operators.skew import matching, with_group_totals
 from gavelworks.sources.tables import VIDEOS
 
 # What a new sighting may change on a known video. Its date and its progress stay.
@@ -23,21 +23,18 @@ def with_slug_owner(records: DataFrame, holders: DataFrame, order: list[str]) ->
     `holders` has the slugs already given out, with their natural keys. A free slug goes to the
     first record that bears it.
     """
-    key = F.struct(*NATURAL_KEY).alias("key")
-    held = matching(holders, records, ["slug"]).select("slug", F.lit(False).alias("is_new"), key)
-    wanted = records.select("slug", F.lit(True).alias("is_new"), *order, key)
-    owners = (
-        wanted.unionByName(held, allowMissingColumns=True)
-        .groupBy("slug")
-        .agg(F.min(F.struct("is_new", *order, "key")).alias("claim"))
-        .select(
-            "slug",
-            *(F.col(f"claim.key.{name}").alias(f"owner_{name}") for name in NATURAL_KEY),
-            (~F.col("claim.is_new")).alias("owner_in_catalog"),
-        )
+    held = matching(holders.select("slug", *NATURAL_KEY), records, ["slug"])
+    bearers = records.withColumn("is_new", F.lit(True)).unionByName(
+        held.withColumn("is_new", F.lit(False)), allowMissingColumns=True
     )
-    collides = F.array(*NATURAL_KEY) != F.array(*(f"owner_{name}" for name in NATURAL_KEY))
-    return lookup(records, owners, ["slug"], spread_by=order).withColumn("collides", collides)
+    first = (F.min, F.struct("is_new", *order, *NATURAL_KEY))
+    owner = {f"owner_{name}": F.col(f"first.{name}") for name in NATURAL_KEY}
+    verdict = {
+        "owner_in_catalog": ~F.col("first.is_new"),
+        "collides": F.array(NATURAL_KEY) != F.array(*owner.values()),
+    }
+    claimed = with_group_totals(bearers, ["slug"], order, first=first).where("is_new")
+    return claimed.withColumns(owner | verdict).drop("is_new", "first")
 
 
 def video_changes(

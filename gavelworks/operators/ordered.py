@@ -11,13 +11,14 @@ from collections import Counter
 from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gavelworks.session import task_count
 
 SLICE = "_slice"
 
+_MAX_SLICES = 8192
 _TIE_PREFIX = 3
 _VALUES_PER_SLICE_BITS = 12
 
@@ -29,7 +30,7 @@ def with_slices(rows: DataFrame, position: Column, tie_break: Column | None = No
     several slices, its rows are cut further along the string `tie_break`.
     """
     placed = rows.withColumn("_position", position.cast("double"))
-    count = 4 * task_count(rows.sparkSession)
+    count = min(4 * task_count(rows.sparkSession), _MAX_SLICES)
     cuts = placed.approxQuantile("_position", [n / count for n in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     cut = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(placed)
@@ -155,5 +156,5 @@ def _with_running(
     return carried.withColumns(running).drop(SLICE, *(f"_before_{name}" for name in values))
 
 
-def _up_to(window, offset: int):
+def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)

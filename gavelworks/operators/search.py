@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gavelworks.domain import COMPLETED, LANE
 from gavelworks.functions.binding import record, unpack
 from gavelworks.functions.text import terms
-from gavelworks.operators.skew import top_k, with_group_totals
+from gavelworks.operators.skew import spread, top_k, with_group_totals
 from gavelworks.operators.transcripts import hearing_month, with_text
 from gavelworks.sources.folders import materialize
 
@@ -22,7 +22,8 @@ LENGTH_WEIGHT = 0.75
 def search_index(transcripts: DataFrame) -> DataFrame:
     """One posting per term and video: its count, first place, and the videos that have the term."""
     postings = (
-        transcripts.select("video_id", F.posexplode(terms(F.col("text"))).alias("pos", "term"))
+        spread(transcripts)
+        .select("video_id", F.posexplode(terms(F.col("text"))).alias("pos", "term"))
         .groupBy("term", "video_id")
         .agg(
             F.count("*").cast("int").alias("occurrences"),
@@ -58,7 +59,7 @@ def rank_transcripts(transcripts: DataFrame, searches: list[str], limit: int = 1
     def profile(all_terms: Column) -> dict[str, Column]:
         return {"length": F.size(all_terms), "hits": F.filter(all_terms, lambda t: t.isin(words))}
 
-    profiles = transcripts.select("video_id", unpack(terms(F.col("text")), profile))
+    profiles = spread(transcripts).select("video_id", unpack(terms(F.col("text")), profile))
     documents = materialize(profiles.where("length > 0"), "search-documents")
     n_documents, mean_length, *counts = documents.agg(
         F.count("*"), F.avg("length"), *(F.count_if(F.array_contains("hits", w)) for w in words)

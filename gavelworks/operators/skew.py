@@ -15,6 +15,15 @@ from gavelworks.session import task_count
 _SHORT_LIST = 16
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows before costly work on their text, if they lie in too few files for the cores.
+
+    A table of any real size has enough files, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores / 2 else rows
+
+
 def matching(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
     """The rows of `table` whose key occurs in `rows`, however often.
 
@@ -47,7 +56,8 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each row's whole group. Null keys form a group like any other.
 
-    Each total is a pair of `F.sum`, `F.min` or `F.max` and the value to aggregate.
+    Each total is a pair of `F.sum`, `F.min` or `F.max` and the value to aggregate. Like
+    `lookup`, this reads `rows` twice, so costly rows should be materialized first.
     """
     salted = rows.withColumns({"_group": F.struct(*keys), "_salt": _salt(rows, spread_by)})
     partial = salted.groupBy("_group", "_salt").agg(
@@ -78,4 +88,5 @@ def top_k(rows: DataFrame, keys: list[str], order: list[Column], k: int, rank: s
 
 
 def _salt(rows: DataFrame, spread_by: list[str]) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(4 * task_count(rows.sparkSession)))
+    bits = (2 * task_count(rows.sparkSession)).bit_length()
+    return F.shiftrightunsigned(F.xxhash64(*spread_by), 64 - bits)

@@ -17,7 +17,8 @@ from gavelworks.functions.numbers import quotient
 from gavelworks.functions.text import has_text, null_to_empty
 from gavelworks.operators.lifecycle import apply_move, has_retries, move
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
-from gavelworks.operators.skew import with_group_totals
+from gavelworks.operators.skew import spread, with_group_totals
+from gavelworks.sources.folders import materialize
 from gavelworks.sources.speech import SpeechOptions, SpeechProvider
 from gavelworks.sources.tables import TRANSCRIPTS
 
@@ -153,7 +154,8 @@ def screen_responses(responses: DataFrame, unknown: DataFrame) -> DataFrame:
 
     Joining the few `unknown` videos instead of the many known ones leaves the texts unshuffled.
     """
-    flagged = responses.join(unknown.withColumn("is_unknown", F.lit(True)), "video_id", "left")
+    flags = unknown.withColumn("is_unknown", F.lit(True))
+    flagged = spread(responses).join(flags, "video_id", "left")
     reason = (
         F.when(~holds(F.col("status_code") == 200), "provider_error")
         .when(~F.col("is_good"), INVALID_JSON)
@@ -217,11 +219,12 @@ def speech_usage(responses: DataFrame) -> DataFrame:
     """Per provider and day: calls, errors, audio time, and what was paid for more than once."""
     usage_day = utc_label(F.col("received_at"), "yyyy-MM-dd", missing="unknown")
     billed_url = F.when(F.col("is_good"), F.col("media_url"))
-    calls = (
-        with_response_fields(responses, "duration", "confidence")
+    calls = materialize(
+        with_response_fields(spread(responses), "duration", "confidence")
         .withColumns({"usage_day": usage_day, "url": billed_url})
         .select("response_id", "provider", "usage_day", "is_good", "url", "duration", "confidence")
-        .distinct()
+        .distinct(),
+        "speech-calls",
     )
     is_repeat = F.col("url").isNotNull() & (F.col("response_id") > F.col("first_id"))
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import record
 from gavelworks.operators.quality import check_constraints, unique_violations
+from gavelworks.session import side_by_side
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.tables import CORE_TABLES, Table
 
@@ -29,8 +30,7 @@ def set_up(tables: Tables, data: dict[Table, DataFrame], as_of: datetime) -> Non
     counts = broken.groupBy("rule").count().collect()
     if counts:
         raise ConstraintError("; ".join(f"{rule} ({n} times)" for rule, n in sorted(counts)))
-    for table, rows in complete.items():
-        tables.replace(table, rows)
+    side_by_side(broken.sparkSession, lambda t: tables.replace(t, complete[t]), complete)
 
 
 def profile_columns(tables: Tables) -> DataFrame:

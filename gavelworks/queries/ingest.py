@@ -1,9 +1,7 @@
 """The ingest job, whole and stage by stage."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from gavelworks.operators.reports import in_lane
 from gavelworks.operators.runs import COUNTERS
 from gavelworks.plans import ingest, maintenance
 from gavelworks.plans.processing import Worker, recorded_services
+from gavelworks.session import side_by_side
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
 from gavelworks.sources.catalog import Catalog
 from gavelworks.sources.tables import CORE_TABLES, LANES, LISTING_PAGES, TRANSCRIPTS, VIDEOS
@@ -79,12 +78,10 @@ def concurrent_worker_claims(
     workers = {name: _worker(archive, Catalog(spark, catalog.root.path), as_of) for name in "ab"}
     queues = {name: worker.take_queue() for name, worker in workers.items()}
 
-    @inheritable_thread_target(spark)
     def claim(name: str) -> DataFrame:
         return workers[name].claim_downloads(queues[name]).select("id", F.lit(name).alias("worker"))
 
-    with ThreadPoolExecutor(len(workers)) as pool:
-        won = DataFrame.union(*pool.map(claim, workers))
+    won = DataFrame.union(*side_by_side(spark, claim, workers))
     claims = won.groupBy("id").agg(
         F.count("*").cast("int").alias("successful_claims"), F.min("worker").alias("worker")
     )

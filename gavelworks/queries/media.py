@@ -9,7 +9,7 @@ from gavelworks.operators import media, storage
 from gavelworks.operators.lifecycle import is_claimable
 from gavelworks.plans import maintenance
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
-from gavelworks.sources.http import RecordedTransport, Transport
+from gavelworks.sources.http import REQUEST, RecordedTransport, Transport
 from gavelworks.sources.tables import MEDIA_OBJECTS, MEDIA_REPLIES, VIDEOS
 
 
@@ -17,10 +17,10 @@ def fetch_with_backoff(
     spark: SparkSession, data_dir: str, transport: Transport | None = None
 ) -> DataFrame:
     """Run every recorded request with capped exponential backoff; a failure is a row."""
-    replies, request = Archive(spark, data_dir).read(MEDIA_REPLIES), ["url", "http_method"]
-    requests = replies.select(request).distinct()
+    replies = Archive(spark, data_dir).read(MEDIA_REPLIES)
+    requests = replies.select(REQUEST).distinct()
     return media.fetch_pages(requests, transport or RecordedTransport(replies)).select(
-        *request, "outcome", "attempts", "status_code", "error_message", "backoff_ms"
+        *REQUEST, "outcome", "attempts", "status_code", "error_message", "backoff_ms"
     )
 
 

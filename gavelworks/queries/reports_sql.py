@@ -35,7 +35,7 @@ FROM rated
 RUN_SUMMARY = """
 SELECT id, state, source, status, items_discovered AS found, items_processed AS ok,
     items_failed AS fail, coalesce(ok, 0)::BIGINT + coalesce(fail, 0) AS need_work,
-    trunc((epoch_us(end_time) - epoch_us(start_time)) / 1e6)::BIGINT AS duration_seconds,
+    (epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS duration_seconds,
     if(duration_seconds >= 60, duration_seconds // 60 || 'm ' || duration_seconds % 60 || 's',
         coalesce(duration_seconds, 0) || 's') AS duration_label,
     error_summary

@@ -89,10 +89,8 @@ WITH milestones AS (
         epoch_us(min(created_at) FILTER (starts_with(message, 'Discovered '))) AS b,
         epoch_us(min(created_at) FILTER (starts_with(message, 'Found '))) AS c
     FROM job_logs GROUP BY run_id)
-SELECT id AS run_id, state, source,
-    trunc((a - epoch_us(start_time)) / 1000)::BIGINT AS maintenance_ms,
-    trunc((b - a) / 1000)::BIGINT AS discovery_ms,
-    trunc((epoch_us(end_time) - c) / 1000)::BIGINT AS processing_ms
+SELECT id AS run_id, state, source, (a - epoch_us(start_time)) // 1000 AS maintenance_ms,
+    (b - a) // 1000 AS discovery_ms, (epoch_us(end_time) - c) // 1000 AS processing_ms
 FROM job_runs LEFT JOIN milestones ON milestones.run_id = id
 """
 

@@ -67,12 +67,8 @@ def speech_to_text(
 def extract_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text and language of every good response. Those with invalid JSON are reported."""
     archive = Archive(spark, data_dir)
-    responses = archive.read(SPEECH_RESPONSES).where(F.col("status_code") == 200)
-    reason = F.when(~F.col("is_good"), transcripts.INVALID_JSON)
-    checked = transcripts.with_response_fields(responses).withColumn("reason", reason)
-    archive.working_catalog().commit(transcription.reject_responses, checked)
-    extracted = transcripts.extract_transcripts(responses).where("is_good")
-    return extracted.select("response_id", "video_id", "text", "language").distinct()
+    responses = archive.read(SPEECH_RESPONSES)
+    return archive.working_catalog().commit(transcription.extract_texts, responses)
 
 
 def upsert_transcripts(

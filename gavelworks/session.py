@@ -1,5 +1,9 @@
-"""Session settings that the jobs rely on."""
+"""Session settings that the jobs rely on, and ways to keep a cluster busy."""
 
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _REQUIRED = {
@@ -40,3 +44,10 @@ def task_count(spark: SparkSession) -> int:
     """How many pieces work should be cut into to occupy the whole cluster."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, job: Callable, inputs: Collection) -> list:
+    """The results of running an independent Spark job for each input, all at the same time."""
+    with ThreadPoolExecutor(max(len(inputs), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
+    return [run.result() for run in started]

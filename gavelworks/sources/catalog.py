@@ -43,7 +43,7 @@ class Tables:
     def __init__(self, root: Folder, version: int, manifest: dict):
         self.version = version
         self.last_batches: dict[str, int] = manifest.get("last_batches", {})
-        self._folders: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
+        self._folders: dict[str, dict] = manifest.get("tables", {})
         self._root = root
 
     def __contains__(self, table: Table) -> bool:
@@ -91,6 +91,10 @@ class Tables:
             self._write(table, earlier, "changes")
         return self._write(table, rows, "changes")
 
+    def notes(self, table: Table) -> dict:
+        """Facts about a table that are costly to find again. Any write to the table clears them."""
+        return self._folders[table.name].setdefault("notes", {})
+
     def manifest(self) -> dict:
         """What has to be published to make these tables visible."""
         return {"tables": self._folders, "last_batches": self.last_batches}

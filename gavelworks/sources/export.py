@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.documents import EXACT_TIMES
 from gavelworks.session import task_count
-from gavelworks.sources.folders import Folder, Manifests, materialize
+from gavelworks.sources.folders import Folder, Manifests
 
 DOCUMENT_SCHEMA = """video_id string, state string, source string, hearing_month string,
     slug string, title string, hearing_date timestamp, video_page_url string, language string,
@@ -25,8 +25,7 @@ def export_documents(documents: DataFrame, root: str) -> str:
     """
     spark, edition = documents.sparkSession, f"edition-{uuid.uuid4().hex}"
     (
-        materialize(documents, "documents")
-        .withColumns({folder: F.col(name) for folder, name in _FOLDERS.items()})
+        documents.withColumns({folder: F.col(name) for folder, name in _FOLDERS.items()})
         .repartitionByRange(task_count(spark), *_FOLDERS, "video_id")
         .write.partitionBy(*_FOLDERS)
         .options(ignoreNullFields=False, **EXACT_TIMES)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.functions.errors import NO_ANSWER, RETRYABLE_STATUSES
-from gavelworks.operators.skew import lookup, top_k
+from gavelworks.operators.skew import top_k
 from gavelworks.sources.calls import call_per_row, describe_error
 
+REQUEST = ["url", "http_method"]
+
 _TRIES = "tries array<struct<status_code: int, error_message: string, body: string>>"
 
 
@@ -59,13 +61,16 @@ class RecordedTransport:
 
     def send(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
         """Add the recorded `tries`; null for a request that was never answered."""
-        request = ["url", "http_method"]
-        fields = ["reply_id", "status_code", "error_message", "n_bytes"]
-        distinct = self.replies.select(*request, *fields).distinct()
-        earliest = top_k(distinct, request, [F.asc("reply_id")], backoff.max_attempts, "try_no")
-        in_order = F.sort_array(F.collect_list(F.struct(*fields)))
-        tries = earliest.groupBy(request).agg(in_order.alias("tries"))
-        return lookup(requests, tries, request, spread_by=requests.columns[:1])
+        return requests.join(first_replies(self.replies, backoff.max_attempts), REQUEST, "left")
+
+
+def first_replies(replies: DataFrame, count: int) -> DataFrame:
+    """Per request of a feed of replies, its first `count` distinct replies in order, as `tries`."""
+    fields = ["reply_id", "status_code", "error_message", "n_bytes"]
+    distinct = replies.select(*REQUEST, *fields).distinct()
+    earliest = top_k(distinct, REQUEST, [F.asc("reply_id")], count, "try_no")
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    return earliest.groupBy(REQUEST).agg(in_order.alias("tries"))
 
 
 def urllib_request(request: dict, timeout_seconds: float = 30) -> Reply:

@@ -97,8 +97,8 @@ def command_source(*command: str) -> MediaSource:
 class FolderStore:
     """Streams recordings into a shared folder or bucket, a chunk at a time.
 
-    A file gets its name only once it is complete and large enough, so lost executors leave no
-    damaged media, and files that are already there are not fetched again.
+    Files grow in a folder of drafts and get their names only once they are complete and large
+    enough, so lost executors leave no damaged media. Files already there are not fetched again.
     """
 
     objects: DataFrame
@@ -109,39 +109,50 @@ class FolderStore:
 
     def copy(self, media: DataFrame) -> DataFrame:
         """Add the `transfer`, with the `sha256` of the file as read back if one was kept."""
-        root = Folder(media.sparkSession, self.root).uri
         source, min_bytes = self.source, self.min_bytes
+        uri = Folder(media.sparkSession, self.root).uri
+        files, root = fs.FileSystem.from_uri(uri)
+        drafts = f"{root}/_incoming-{uuid.uuid4().hex}"
 
         def connect() -> Callable[[dict], dict]:
-            copy = partial(_copy_file, *fs.FileSystem.from_uri(root), source, min_bytes)
-            return lambda row: {"transfer": copy(row) if row["url"] else None}
-
-        return call_per_row(media, connect, _TRANSFER, self.parallelism)
-
-
-def _copy_file(
-    files: fs.FileSystem, root: str, source: MediaSource, min_bytes: int, row: dict
-) -> dict:
-    target, draft = f"{root}/{row['object_key']}", f"{root}/.{uuid.uuid4().hex}.partial"
-    received = 0
-    try:
-        if ".." in row["object_key"].split("/"):
-            raise ValueError(f"Key leaves the media folder: {row['object_key']}")
-        if not files.get_file_info(target).is_file:
-            files.create_dir(root)
-            with files.open_output_stream(draft) as sink:
-                for chunk in source(row):
-                    received += sink.write(chunk)
-            if received < min_bytes:
-                return {"status_code": 200, "n_bytes": received}
-            files.create_dir(posixpath.dirname(target))
-            files.move(draft, target)
-        return {"status_code": 200, **_fingerprint(files, target)}
-    except Exception as error:
-        return {**describe_error(error), "n_bytes": received}
-    finally:
-        if files.get_file_info(draft).is_file:
-            files.delete_file(draft)
+            copier = _Copier(fs.FileSystem.from_uri(uri)[0], root, drafts, source, min_bytes)
+            return lambda row: {"transfer": copier.copy(row) if row["url"] else None}
+
+        files.create_dir(drafts)
+        try:
+            return call_per_row(media, connect, _TRANSFER, self.parallelism)
+        finally:
+            files.delete_dir(drafts)
+
+
+@dataclass(frozen=True)
+class _Copier:
+    files: fs.FileSystem
+    root: str
+    drafts: str
+    source: MediaSource
+    min_bytes: int
+
+    def copy(self, row: dict) -> dict:
+        files, received = self.files, 0
+        target, draft = f"{self.root}/{row['object_key']}", f"{self.drafts}/{uuid.uuid4().hex}"
+        try:
+            if ".." in row["object_key"].split("/"):
+                raise ValueError(f"Key leaves the media folder: {row['object_key']}")
+            if not files.get_file_info(target).is_file:
+                with files.open_output_stream(draft) as sink:
+                    for chunk in self.source(row):
+                        received += sink.write(chunk)
+                if received < self.min_bytes:
+                    return {"status_code": 200, "n_bytes": received}
+                files.create_dir(posixpath.dirname(target))
+                files.move(draft, target)
+            return {"status_code": 200, **_fingerprint(files, target)}
+        except Exception as error:
+            return {**describe_error(error), "n_bytes": received}
+        finally:
+            if files.get_file_info(draft).is_file:
+                files.delete_file(draft)
 
 
 def _fingerprint(files: fs.FileSystem, path: str) -> dict:

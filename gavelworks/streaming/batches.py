@@ -35,12 +35,12 @@ def save_each_batch(
         reduced.write.parquet(path)
         rows = catalog.spark.read.schema(reduced.schema).parquet(path)
 
-        def once(tables: Tables) -> None:
+        def save_unless_done(tables: Tables) -> None:
             if batch_id > tables.last_batches.get(name, -1):
                 step(tables, rows)
                 tables.last_batches[name] = batch_id
 
-        catalog.commit(once)
+        catalog.commit(save_unless_done)
 
     checkpoint = f"{catalog.root.path}/_streams/{name}"
     return stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)

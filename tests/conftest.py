@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Detroit",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -4,7 +4,6 @@ import random
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from gavelworks.domain import VIDEO_STATUSES
 from gavelworks.operators import lifecycle, replay
