@@ -16,6 +16,8 @@ from gavelworks.sources.archive import Archive
 from gavelworks.sources.catalog import Catalog, MissingTableError
 from gavelworks.sources.tables import CORE_TABLES, JOB_RUNS, LANES, LISTING_PAGES, VIDEOS
 
+_DAYS_HELP = "lookback of live crawls; for one lane it also replaces that of saved crawls"
+
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 after a fatal error, but not after failed videos."""
@@ -114,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         abandoned.add_argument(f"--{name}")
     for job in (one_lane, all_lanes):
         job.add_argument("--data", required=True, help="folder of the lanes and recorded replies")
-        job.add_argument("--days", type=int, default=1, help="lookback")
+        job.add_argument("--days", type=int, default=1, help=_DAYS_HELP)
         job.add_argument("--max-retries", type=int, default=Limits.max_retries)
         job.add_argument("--stuck-hours", type=float, default=Limits.stuck_hours)
         job.add_argument("--queue-limit", type=int, default=Limits.queue_limit)

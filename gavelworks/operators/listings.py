@@ -28,6 +28,11 @@ def crawl_cutoff() -> Column:
     return days_before(F.col("crawled_at"), F.col("days_back"))
 
 
+def item_time(item: Column) -> Column:
+    """When a listed file was recorded. Only a missing date falls back, not an unreadable one."""
+    return iso_instant(F.coalesce(empty_to_null(item["date_text"]), item["original_date_text"]))
+
+
 def scan_html_listing(pages: DataFrame, href_contains: str = VIDEO_LINK_MARKER) -> DataFrame:
     """One row per marked link with text on the fetched house pages, numbered from 0 in `pos`."""
     links = F.transform(
@@ -124,9 +129,8 @@ def stop_at_cutoff(items: DataFrame) -> DataFrame:
         .when(time == cutoff, "at_cutoff")
         .otherwise("kept")
     )
-    written = F.coalesce(empty_to_null(F.col("date_text")), F.col("original_date_text"))
     return (
-        items.withColumn("item_time", iso_instant(written))
+        items.withColumn("item_time", item_time(F.struct("date_text", "original_date_text")))
         .withColumn("_stop", F.min(F.when(was_read & (time < cutoff), place)).over(crawl))
         .withColumn("verdict", F.when(was_read, verdict))
         .drop("_stop")

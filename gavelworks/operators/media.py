@@ -53,8 +53,8 @@ def with_object_key(videos: DataFrame) -> DataFrame:
 
 
 def media_of(videos: DataFrame) -> DataFrame:
-    """Where each video's media comes from and where it goes: `id`, `url` and `object_key`."""
-    return with_object_key(videos).select("id", media_url().alias("url"), "object_key")
+    """Where each video's media comes from and goes. The lane lets a source adapt its requests."""
+    return with_object_key(videos).select("id", *LANE, media_url().alias("url"), "object_key")
 
 
 def probe_media(media: DataFrame, transport: Transport, backoff: Backoff = Backoff()) -> DataFrame:
@@ -110,7 +110,7 @@ def copy_media(media: DataFrame, store: MediaStore) -> DataFrame:
 
 def store_media(probed: DataFrame, store: MediaStore) -> DataFrame:
     """Bring probed media into the store, with one `result` each and the error of any failure."""
-    reachable = probed.where("reachable").select("id", "url", "object_key")
+    reachable = probed.where("reachable").select("id", *LANE, "url", "object_key")
     manifest = copy_media(reachable, store).select("id", "transfer", "verdict")
     is_reachable, verdict, transfer = F.col("reachable"), F.col("verdict"), F.col("transfer")
     result = (

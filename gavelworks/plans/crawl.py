@@ -12,10 +12,12 @@ from gavelworks.operators import listings
 from gavelworks.operators.media import fetch_pages
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.http import Backoff, Transport
-from gavelworks.sources.tables import LISTING_PAGES
+from gavelworks.sources.tables import LISTING_PAGES, Table
 
 ITEMS_PER_PAGE = 50
 
+_ENDS = Table("crawl_ends", "crawl_id bigint, last_page int")
+
 
 def new_crawls(lanes: DataFrame, as_of: datetime, days_back: int = 1) -> DataFrame:
     """One crawl per lane, starting now."""
@@ -38,17 +40,16 @@ def crawl_listings(
 
     A lane's optional `headers` map and `archive_id` go into its requests.
     """
-    pages = LISTING_PAGES.read(crawls.sparkSession)
+    pages, ends = LISTING_PAGES.read(crawls.sparkSession), _ENDS.read(crawls.sparkSession)
     unfinished, first = crawls, 1
-    while True:
-        last = min(2 * first - 1, MAX_PAGES)
-        replies = fetch_pages(_page_requests(unfinished, first, last), transport, backoff)
+    while first <= MAX_PAGES and not unfinished.isEmpty():
+        requests = _page_requests(unfinished, first, min(2 * first - 1, MAX_PAGES))
+        replies = fetch_pages(requests, transport, backoff)
         pages = pages.union(materialize(replies.select(LISTING_PAGES.columns), "pages"))
-        ends = materialize(_last_pages(pages), "crawl-ends")
+        undecided = pages.join(ends, "crawl_id", "left_anti")
+        ends = ends.union(materialize(_last_pages(undecided), "crawl-ends"))
         unfinished = crawls.where(F.col("source") == SENATE).join(ends, "crawl_id", "left_anti")
-        if last == MAX_PAGES or unfinished.isEmpty():
-            break
-        first = last + 1
+        first *= 2
     is_needed = F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page"))
     return pages.join(ends, "crawl_id", "left").where(is_needed).select(LISTING_PAGES.columns)
 
@@ -75,6 +76,6 @@ def _page_requests(crawls: DataFrame, first: int, last: int) -> DataFrame:
 def _last_pages(pages: DataFrame) -> DataFrame:
     """The `last_page` of each paged crawl that the pages so far have brought to an end."""
     judged = listings.page_failure_breaker(listings.parse_json_pages(pages))
-    stops = listings.stop_at_cutoff(listings.explode_items(judged)).where("verdict = 'stop'")
-    ending = judged.where("ends_crawl").select(listings.PAGE).union(stops.select(listings.PAGE))
+    is_old = F.exists("items", lambda item: listings.item_time(item) < listings.crawl_cutoff())
+    ending = judged.where(F.col("ends_crawl") | is_old)
     return ending.groupBy("crawl_id").agg(F.min("page_no").alias("last_page"))

@@ -29,7 +29,7 @@ def probe_media(
 ) -> DataFrame:
     """Whether the media of each claimable video can be reached."""
     archive = Archive(spark, data_dir)
-    wanted = media.media_of(archive.read(VIDEOS).where(is_claimable())).drop("object_key")
+    wanted = media.media_of(archive.read(VIDEOS).where(is_claimable())).select("id", "url")
     return media.probe_media(wanted, transport or RecordedTransport(archive.read(MEDIA_REPLIES)))
 
 

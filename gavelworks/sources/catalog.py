@@ -100,7 +100,7 @@ class Tables:
         return {"tables": self._folders, "last_batches": self.last_batches}
 
     def _write(self, table: Table, rows: DataFrame, layer: str) -> DataFrame:
-        self.create(table)
+        self.create(table).notes(table).clear()
         extras = [name for name in rows.columns if name not in table.types]
         paths = self._folders[table.name][layer]
         name = f"{self.version + 1:08d}-{len(paths):02d}-{uuid.uuid4().hex}"

@@ -12,10 +12,10 @@ from tests import support
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's time zone is far from UTC, to show that no result depends on it."""
+    """Failed tasks are tried again. The time zone is not UTC, as no result may depend on it."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Detroit",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -54,12 +54,12 @@ def duckdb_over(folder):
     return connection
 
 
-def assert_matches_sql(rows, connection, sql):
-    """The same columns and the same rows in any order, floats to ten digits."""
+def assert_matches_sql(table, connection, sql):
+    """An Arrow table has the same columns and rows in any order, floats to ten digits."""
     result = connection.execute(sql)
-    assert rows.columns == [column[0] for column in result.description]
+    assert table.column_names == [column[0] for column in result.description]
     expected = Counter(tuple(map(_comparable, row)) for row in result.fetchall())
-    actual = Counter(tuple(map(_comparable, row.values())) for row in dicts(rows))
+    actual = Counter(tuple(map(_comparable, row.values())) for row in table.to_pylist())
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
 
 

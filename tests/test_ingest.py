@@ -153,7 +153,7 @@ def test_racing_workers_claim_each_video_once(spark, data_dir, duck):
         SELECT id, (status IN ('pending', 'failed'))::INT AS successful_claims,
             if(successful_claims = 1, 'downloading', status) AS status, retry_count
         FROM ({WORK_QUEUE})"""
-    assert_matches_sql(claims.drop("worker"), duck, expected)
+    assert_matches_sql(claims.drop("worker").toArrow(), duck, expected)
     assert set(tuples(claims, "successful_claims", "worker")) <= {(0, None), (1, "a"), (1, "b")}
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import os
 import sys
 import urllib.error
 from email.message import Message
@@ -145,6 +146,22 @@ def test_only_complete_valid_files_are_kept_and_never_fetched_twice(frame, tmp_p
     assert on_disk == [root / "videos/2026/good.mp4"]
 
 
+def test_a_worker_that_dies_midway_leaves_no_partial_file(frame, tmp_path):
+    died, root = tmp_path / "died", tmp_path / "media"
+
+    def source(row):
+        yield b"first half, "
+        if not died.exists():
+            died.touch()
+            os._exit(1)
+        yield b"second half"
+
+    store = stores.FolderStore(frame(MEDIA_OBJECTS, []), str(root), source, 1, parallelism=1)
+    manifest = media.copy_media(frame("url string, object_key string", [("u", "a.mp4")]), store)
+    assert tuples(manifest, "verdict") == [("valid",)] and died.exists()
+    assert [path.read_bytes() for path in root.iterdir()] == [b"first half, second half"]
+
+
 def test_passes_repeat_until_a_video_is_settled(frame):
     endings = {
         "third": [(503, 0), (None, 9), (200, MIN_MEDIA_BYTES)],

@@ -1,14 +1,19 @@
-"""Every query with a fixed result gives the rows of its SQL statement on the sample tables."""
+"""Every query with a fixed result, on the sample tables: its rows and the shape of its plan."""
 
 import inspect
 import pkgutil
+import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from gavelworks import queries
+from gavelworks.queries import lifecycle, reports
 from tests.support import assert_matches_sql
 
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython"
+
 
 def stated_queries():
     for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
@@ -20,6 +25,47 @@ def stated_queries():
                     yield pytest.param(query, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """Runs the selected queries a few at a time, as one alone leaves most cores idle."""
+
+    def run(query):
+        rows = query(spark, data_dir)
+        return rows, rows.toArrow()
+
+    selected = (item for item in request.session.items if "started" in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        chosen = (item.callspec.params["query"] for item in selected)
+        yield {query: pool.submit(run, query) for query in chosen}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, duck, query, sql):
-    assert_matches_sql(query(spark, data_dir), duck, sql)
+def test_query_matches_its_sql(started, duck, plan_of, query, sql):
+    rows, result = started[query].result()
+    assert_matches_sql(result, duck, sql)
+    assert not re.search(UNSCALABLE, plan_of(rows))
+
+
+def test_the_lookback_and_the_columns_reach_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(reports.daily_run_stats(spark, data_dir))
+    assert re.search(r"PushedFilters: .*GreaterThan\(start_time", plan)
+    assert "error_summary" not in plan
+
+
+def test_a_lane_reaches_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(reports.abandoned_report(spark, data_dir, "XA", "senate"))
+    assert re.search(r"PushedFilters: .*EqualTo\(state,XA\), EqualTo\(source,senate\)", plan)
+
+
+def test_the_queue_is_cut_before_it_is_shuffled(spark, data_dir, plan_of):
+    assert "row_number(), 1000, Partial" in plan_of(lifecycle.work_queue(spark, data_dir))
