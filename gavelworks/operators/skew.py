@@ -10,29 +10,30 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavelworks.session import task_count
+from gavelworks.domain import MIB
+from gavelworks.session import estimated_bytes, fits_broadcast, task_count
 
 _SHORT_LIST = 16
+_SPREAD_BYTES_PER_CORE = 32 * MIB
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows before costly work on their text, if they lie in too few files for the cores.
+    """Deal out a few small files before costly work on their text, so that all cores share it.
 
-    A table of any real size has enough files, and is not shuffled.
+    Anything larger is split by its scan already, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores / 2 else rows
+    is_small = estimated_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and 0 < len(rows.inputFiles()) < cores / 2 else rows
 
 
 def matching(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
     """The rows of `table` whose key occurs in `rows`, however often.
 
     An outer join cannot broadcast its preserved side. Narrowing a large table this way first
-    spares it the shuffle whenever `rows` is small. Otherwise `coalesce` gives the keys a shuffle
-    of their own, which lets adaptive execution split a hot key of the table.
+    spares it the shuffle whenever `rows` is small.
     """
-    keys = rows.select(on).distinct().coalesce(task_count(rows.sparkSession))
-    return table.join(keys, on, "left_semi").select(table.columns)
+    return table.join(rows.select(on).distinct(), on, "left_semi").select(table.columns)
 
 
 def lookup(
@@ -40,9 +41,12 @@ def lookup(
 ) -> DataFrame:
     """Left or inner join for `rows` that may share a key in any number.
 
-    Rows are salted by the `spread_by` columns, and a row of `table` is copied only to the salts
-    that ask for it, so rare keys are not copied at all.
+    A table under the session's broadcast threshold is joined as it is. Otherwise rows are salted
+    by the `spread_by` columns, and a row of the table is copied only to the salts that ask for it,
+    so rare keys are not copied at all.
     """
+    if fits_broadcast(table):
+        return rows.join(table, on, how)
     salted = rows.withColumn("_salt", _salt(rows, spread_by))
     answers = salted.select(*on, "_salt").distinct().join(table, on)
     return salted.join(answers, [*on, "_salt"], how).drop("_salt")

@@ -17,7 +17,7 @@ from gavelworks.functions.numbers import quotient
 from gavelworks.functions.text import has_text, null_to_empty
 from gavelworks.operators.lifecycle import apply_move, has_retries, move
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
-from gavelworks.operators.skew import spread, with_group_totals
+from gavelworks.operators.skew import lookup, spread, with_group_totals
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.speech import SpeechOptions, SpeechProvider
 from gavelworks.sources.tables import TRANSCRIPTS
@@ -155,7 +155,7 @@ def screen_responses(responses: DataFrame, unknown: DataFrame) -> DataFrame:
     Joining the few `unknown` videos instead of the many known ones leaves the texts unshuffled.
     """
     flags = unknown.withColumn("is_unknown", F.lit(True))
-    flagged = spread(responses).join(flags, "video_id", "left")
+    flagged = lookup(spread(responses), flags, ["video_id"], spread_by=["response_id"])
     reason = (
         F.when(~holds(F.col("status_code") == 200), "provider_error")
         .when(~F.col("is_good"), INVALID_JSON)

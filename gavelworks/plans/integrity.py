@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.operators import quality
+from gavelworks.operators.skew import lookup
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import (
@@ -66,7 +67,7 @@ def check_foreign_keys(tables: Tables, read: Callable[[Table], DataFrame]) -> Da
         return read(key.table).select(*key.table.key, key.column).toDF("row_id", "parent_id")
 
     def orphans(key: ForeignKey) -> DataFrame:
-        lost = children(key).join(key.own(missing), "parent_id", "left_semi")
+        lost = lookup(children(key), key.own(missing), ["parent_id"], ["row_id"], "inner")
         return lost.select(F.col("row_id").cast("string"), "parent_id")
 
     def counts(key: ForeignKey) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _REQUIRED = {
     # A JSON object that repeats a member is valid, and its last value counts.
@@ -46,6 +46,16 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, known without running anything."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows in a join, going by its size threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, job: Callable, inputs: Collection) -> list:
     """The results of running an independent Spark job for each input, all at the same time."""
     with ThreadPoolExecutor(max(len(inputs), 1)) as pool:

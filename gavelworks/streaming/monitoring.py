@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gavelworks.domain import STUCK_HOURS
 from gavelworks.operators import activity
 from gavelworks.operators.runs import outcome_counters
-from gavelworks.operators.skew import matching
+from gavelworks.operators.skew import lookup, matching
 from gavelworks.sources.catalog import Catalog, Tables
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import JOB_RUNS, Table
@@ -96,8 +96,9 @@ def match_discoveries(
 
     def rematch(tables: Tables, arrived: DataFrame) -> None:
         tables.append(VIDEO_EVENTS, arrived)
-        touched = matching(tables.read(VIDEO_EVENTS), arrived, ["run_id", "video_id"]).distinct()
-        matches = activity.discovery_results(materialize(touched, "events"), within_hours)
-        tables.upsert(DISCOVERY_RESULTS, matches)
+        pairs = arrived.select("run_id", "video_id").distinct()
+        touched = lookup(tables.read(VIDEO_EVENTS), pairs, pairs.columns, ["outcome_id"], "inner")
+        events = materialize(touched.distinct(), "events")
+        tables.upsert(DISCOVERY_RESULTS, activity.discovery_results(events, within_hours))
 
     return save_each_batch(outcomes, catalog, "discoveries", rematch, activity.video_events)

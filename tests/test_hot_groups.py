@@ -78,12 +78,47 @@ def test_exact_percentiles(frame):
     assert mapping(result, "key", "p60") == expected
 
 
-def test_lookup_is_a_left_join(frame):
+@pytest.fixture
+def large_tables(spark):
+    """Makes Spark treat the test's rows as too large to broadcast or to coalesce."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def largest_task_share(rows):
+    sizes = Counter(task for task, _ in tuples(rows, F.spark_partition_id(), F.hash("*")))
+    return max(sizes.values()) / sizes.total()
+
+
+def check_lookup(frame):
     rows = [*skewed_rows(6), (None, -1, 0)]
     table = {"hot": "H", "k3": "three", "unused": "U"}
     names = frame("key string, name string", table.items())
     result = skew.lookup(frame(SCHEMA, rows), names, ["key"], spread_by=["n"])
     assert mapping(result, "n", "name") == {n: table.get(key) for key, n, _ in rows}
+    return result
+
+
+def test_lookup_in_a_small_table_is_a_left_join(frame):
+    check_lookup(frame)
+
+
+def test_lookup_in_a_large_table_splits_the_hot_key(frame, large_tables):
+    assert largest_task_share(check_lookup(frame)) < 0.3
+
+
+def test_totals_and_running_sums_split_the_hot_key(frame, large_tables):
+    rows, one = frame(SCHEMA, skewed_rows(9)), F.lit(1)
+    assert largest_task_share(skew.with_group_totals(rows, ["key"], ["n"], size=(F.sum, one))) < 0.3
+    sliced = ordered.with_slices(rows, F.col("n"))
+    assert largest_task_share(ordered.with_running_sums(sliced, ["key"], ["n"], place=one)) < 0.3
 
 
 def test_group_totals_include_the_null_group(frame):
