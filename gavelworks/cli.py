@@ -3,85 +3,105 @@
 import argparse
 import pkgutil
 import sys
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavelworks import queries
 from gavelworks.domain import FAILED, LANE, Limits
 from gavelworks.operators import reports
 from gavelworks.plans import crawl, ingest, maintenance, setup
-from gavelworks.plans.processing import Worker, recorded_services, system_clock
+from gavelworks.plans.processing import Clock, Worker, recorded_services, system_clock
 from gavelworks.session import build_session
 from gavelworks.sources.archive import Archive
 from gavelworks.sources.catalog import Catalog, MissingTableError
+from gavelworks.sources.folders import scratch_scope
 from gavelworks.sources.tables import CORE_TABLES, JOB_RUNS, LANES, LISTING_PAGES, VIDEOS
 
-_DAYS_HELP = "lookback of live crawls; for one lane it also replaces that of saved crawls"
-
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 after a fatal error, but not after failed videos."""
     options = _parser().parse_args(argv)
-    options.clock = (lambda: options.as_of) if options.as_of else system_clock
+    spark = spark or build_session()
     try:
-        options.run(Catalog(spark or build_session(), options.catalog), options)
+        with scratch_scope(spark):
+            result = options.run(spark, options)
+            if result is not None:
+                result.show(options.rows, truncate=False)
     except (MissingTableError, ValueError, ingest.RunFailedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _setup(catalog: Catalog, options: argparse.Namespace) -> None:
-    """create the tables, loading them from --data if given"""
-    archive = options.data and Archive(catalog.spark, options.data)
-    data = {table: archive.read(table) for table in CORE_TABLES} if archive else {}
+def _setup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Create the tables, and load existing rows into them."""
+    catalog = Catalog(spark, options.catalog)
+    loaded = CORE_TABLES if options.data else ()
+    data = {table: Archive(spark, options.data).read(table) for table in loaded}
     catalog.commit(setup.set_up, data, options.clock())
-    _show(setup.profile_columns(catalog.current()), options)
+    return setup.profile_columns(catalog.current())
 
 
-def _ingest(catalog: Catalog, options: argparse.Namespace) -> None:
-    """one pass over one lane"""
-    worker, lanes, pages = _inputs(catalog, options, options.state, options.source)
-    closed = ingest.ingest_lane(worker, lanes, pages, options.state, options.source, options.days)
-    _show(reports.run_summary(closed), options)
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Discover, store and transcribe the hearings of one lane."""
+    lane = options.state, options.source
+    closed = ingest.ingest_lane(*_job_inputs(spark, options, *lane), *lane, options.days)
+    return reports.run_summary(closed)
 
 
-def _cycle(catalog: Catalog, options: argparse.Namespace) -> None:
-    """one pass over all lanes"""
-    closed = ingest.ingest_cycle(*_inputs(catalog, options))
-    _show(reports.run_summary(closed).orderBy(LANE), options)
+def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Discover, store and transcribe the hearings of all lanes."""
+    closed = ingest.ingest_cycle(*_job_inputs(spark, options))
+    reports.run_summary(closed).orderBy(LANE).show(options.rows, truncate=False)
     if n_failed := closed.where(closed.status == FAILED).count():
-        raise ingest.RunFailedError(f"{n_failed} lanes failed")
+        raise ingest.RunFailedError(f"Lanes with a failed run: {n_failed}")
+
+
+def _health(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show each lane's work and success per day."""
+    runs = Catalog(spark, options.catalog).read(JOB_RUNS)
+    stats = reports.daily_run_stats(runs, options.days, options.clock())
+    return reports.health_report(stats).orderBy("row_no")
+
+
+def _abandoned(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the videos that used up their retries."""
+    videos = Catalog(spark, options.catalog).read(VIDEOS)
+    abandoned = reports.abandoned_videos(reports.in_lane(videos, options.state, options.source))
+    return reports.abandoned_report(abandoned).drop("id").orderBy(*LANE, "row_no")
 
 
-def _health(catalog: Catalog, options: argparse.Namespace) -> None:
-    """each lane's work and success per day"""
-    stats = reports.daily_run_stats(catalog.read(JOB_RUNS), options.days, options.clock())
-    _show(reports.health_report(stats).orderBy("row_no"), options)
+def _backlog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the videos that are done, waiting, stuck and given up."""
+    videos = Catalog(spark, options.catalog).read(VIDEOS)
+    return reports.lane_backlog(videos, options.clock()).orderBy(LANE)
 
 
-def _abandoned(catalog: Catalog, options: argparse.Namespace) -> None:
-    """videos that used up their retries"""
-    videos = reports.in_lane(catalog.read(VIDEOS), options.state, options.source)
-    report = reports.abandoned_report(reports.abandoned_videos(videos))
-    _show(report.drop("id").orderBy(*LANE, "row_no"), options)
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite tables with their changes merged in."""
+    chosen = (table for table in CORE_TABLES if table.name in options.tables)
+    Catalog(spark, options.catalog).commit(maintenance.compact, *chosen)
 
 
-def _backlog(catalog: Catalog, options: argparse.Namespace) -> None:
-    """videos done, waiting, stuck and given up"""
-    _show(reports.lane_backlog(catalog.read(VIDEOS), options.clock()).orderBy(LANE), options)
+def _list(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Describe the ready-made queries."""
+    for name, query in sorted(queries.available().items()):
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
-def _compact(catalog: Catalog, options: argparse.Namespace) -> None:
-    """rewrite tables with their changes merged in"""
-    catalog.commit(maintenance.compact, *(t for t in CORE_TABLES if t.name in options.tables))
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Rehearse a ready-made query on a folder of tables, keeping only its result."""
+    result = queries.available()[options.name](spark, options.data)
+    return result.write.parquet(options.output) if options.output else result
 
 
-def _inputs(
-    catalog: Catalog, options: argparse.Namespace, *lane: str
+def _job_inputs(
+    spark: SparkSession, options: argparse.Namespace, *lane: str
 ) -> tuple[Worker, DataFrame, DataFrame]:
+    catalog, archive = Catalog(spark, options.catalog), Archive(spark, options.data)
     catalog.require(*CORE_TABLES)
-    archive = Archive(catalog.spark, options.data)
     lanes = reports.in_lane(archive.read(LANES), *lane)
     if options.live:
         services = options.live(archive)
@@ -93,20 +113,22 @@ def _inputs(
     return Worker(catalog, services, options.clock, limits), lanes, pages
 
 
-def _show(rows: DataFrame, options: argparse.Namespace) -> None:
-    rows.show(options.rows, truncate=False)
+def _fixed_clock(text: str) -> Clock:
+    moment = datetime.fromisoformat(text)
+    return lambda: moment
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gavelworks", description=__doc__)
-    parser.add_argument("--catalog", required=True, help="root folder of the saved tables")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to take as now")
-    parser.add_argument("--rows", type=int, default=1000, help="most rows to print")
     commands = parser.add_subparsers(required=True)
 
-    def command(run) -> argparse.ArgumentParser:
+    def command(run: Callable, on_catalog: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        added.set_defaults(run=run)
+        added.add_argument("--rows", type=int, default=1000, help="most rows to print")
+        if on_catalog:
+            added.add_argument("--catalog", required=True, help="root folder of the saved tables")
+            added.add_argument("--as-of", dest="clock", type=_fixed_clock, help="take this as now")
+        added.set_defaults(run=run, clock=system_clock)
         return added
 
     command(_setup).add_argument("--data", help="folder of existing tables")
@@ -114,9 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     for name in LANE:
         one_lane.add_argument(f"--{name}", required=True)
         abandoned.add_argument(f"--{name}")
+    one_lane.add_argument("--days", type=int, default=1, help="lookback")
+    all_lanes.add_argument("--days", type=int, default=1, help="lookback of live crawls")
     for job in (one_lane, all_lanes):
         job.add_argument("--data", required=True, help="folder of the lanes and recorded replies")
-        job.add_argument("--days", type=int, default=1, help=_DAYS_HELP)
         job.add_argument("--max-retries", type=int, default=Limits.max_retries)
         job.add_argument("--stuck-hours", type=float, default=Limits.stuck_hours)
         job.add_argument("--queue-limit", type=int, default=Limits.queue_limit)
@@ -129,4 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_health).add_argument("days", type=int, nargs="?", default=7)
     command(_backlog)
     command(_compact).add_argument("tables", nargs="+", choices=[t.name for t in CORE_TABLES])
+    command(_list, on_catalog=False)
+    query = command(_query, on_catalog=False)
+    query.add_argument("name", choices=queries.available(), metavar="NAME")
+    query.add_argument("--data", required=True, help="folder of tables")
+    query.add_argument("--output", help="new folder for the result, instead of printing it")
     return parser

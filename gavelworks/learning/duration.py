@@ -19,9 +19,9 @@ _OUTLIER_FACTOR = 4
 def predict_run_durations(runs: DataFrame, train_before: datetime) -> DataFrame:
     """Actual and predicted seconds of the successful runs from `train_before` on.
 
-    A regression over all lanes prices each kind of item; it is fitted again without the runs that
-    hung or ended absurdly fast. Each lane then scales that price by its own median pace. Only runs
-    that started earlier are learned from.
+    A regression over all lanes prices each kind of item, leaving out the runs that hung or ended
+    absurdly fast. Each lane then scales that price by its own median pace. Only runs that started
+    earlier are learned from.
     """
     actual = F.col("actual_seconds")
     seconds = micros_between(F.col("start_time"), F.col("end_time")) / SECOND
@@ -32,10 +32,7 @@ def predict_run_durations(runs: DataFrame, train_before: datetime) -> DataFrame:
     )
     is_history = F.col("start_time") < instant(train_before)
     history = timed.where(is_history)
-
-    rough = _fit_workload(history)
-    typical = history.where(actual.between(rough / _OUTLIER_FACTOR, rough * _OUTLIER_FACTOR))
-    expected = _fit_workload(typical)
+    expected = _fit_workload(_typical(history))
 
     trust = F.count("*") / (F.count("*") + _PRIOR_RUNS)
     own_pace = F.percentile_approx(actual / expected, 0.5)
@@ -45,12 +42,25 @@ def predict_run_durations(runs: DataFrame, train_before: datetime) -> DataFrame:
     return upcoming.select("id", "actual_seconds", predicted.alias("predicted_seconds"))
 
 
+def _typical(runs: DataFrame) -> DataFrame:
+    """The runs that took about as long as the median pace suggests, which no outlier can move."""
+    actual = F.col("actual_seconds")
+    work = F.col("items_processed").cast("long") + F.col("items_failed")
+    idle, per_item = runs.agg(
+        F.percentile_approx(F.when(work == 0, actual), 0.5),
+        F.percentile_approx(F.when(work > 0, F.try_divide(actual, work)), 0.5),
+    ).first()
+    rough = (idle or 0.0) + (per_item or 0.0) * work
+    return runs.where(actual.between(rough / _OUTLIER_FACTOR, rough * _OUTLIER_FACTOR))
+
+
 def _fit_workload(runs: DataFrame) -> Column:
-    """Seconds as a linear function of the counters, at least one.
+    """Seconds as a linear function of the counters: at least one, and not far beyond any seen.
 
     Large runs vary more, so they are weighted down to keep small runs accurate too.
     """
-    if runs.isEmpty():
+    longest = runs.agg(F.max("actual_seconds")).first()[0]
+    if longest is None:
         return F.lit(1.0)
     counts = [F.greatest(name, F.lit(0)).cast("double") for name in COUNTERS]
     examples = runs.select(
@@ -60,4 +70,5 @@ def _fit_workload(runs: DataFrame) -> Column:
     )
     model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6).fit(examples)
     costs = (float(price) * n for price, n in zip(model.coefficients, counts, strict=True))
-    return F.greatest(sum(costs, model.intercept), F.lit(1.0))
+    seconds = F.least(sum(costs, model.intercept), F.lit(longest * _OUTLIER_FACTOR))
+    return F.greatest(seconds, F.lit(1.0))

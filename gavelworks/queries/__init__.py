@@ -4,3 +4,22 @@ Each takes `(spark, data_dir)` and returns a DataFrame. The folder is never chan
 tables do so in a new catalog under `spark.checkpoint.dir`, and outside services answer from their
 recorded replies. The `*_sql` modules state the same results in plain SQL for DuckDB.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def available() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of this package by name."""
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    modules = (import_module(name) for name in names if not name.endswith("_sql"))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -8,11 +8,13 @@ the last complete tables readable, and only one of two racing jobs can take the
 
 import uuid
 from collections.abc import Callable
+from copy import deepcopy
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gavelworks.session import configure
 from gavelworks.sources.folders import Folder, Manifests, write_once
 from gavelworks.sources.tables import Table
 
@@ -27,7 +29,7 @@ class MissingTableError(LookupError):
 
 
 class CommitConflictError(RuntimeError):
-    """Other writers kept changing the catalog while a job tried to save."""
+    """Other writers kept changing the tables that a job tried to save."""
 
 
 def existing_path(spark: SparkSession, table: Table, path: str) -> str:
@@ -38,78 +40,92 @@ def existing_path(spark: SparkSession, table: Table, path: str) -> str:
 
 
 class Tables:
-    """One version of all tables. Writes are seen by this object only, until it is committed."""
+    """One version of all tables. Writes are seen by this object only, until it is committed.
+
+    Every write returns the rows as they read back, including any columns that the table lacks.
+    """
 
     def __init__(self, root: Folder, version: int, manifest: dict):
         self.version = version
-        self.last_batches: dict[str, int] = manifest.get("last_batches", {})
-        self._folders: dict[str, dict] = manifest.get("tables", {})
         self._root = root
+        self._manifest = manifest
+        self._used: dict[str, dict] = {}
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._folders
+        return bool(self.entry(table.name))
+
+    def entry(self, name: str) -> dict:
+        """What the manifest says under a name. Changes to it are saved by the commit."""
+        if name not in self._used:
+            self._used[name] = deepcopy(self._manifest.get(name, {}))
+        return self._used[name]
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows: its base, with changed rows in place of their older selves."""
         if table not in self:
             raise MissingTableError(f"Table {table.name} is missing from {self._root.path}")
-        folders = self._folders[table.name]
+        folders = self.entry(table.name)
         base = table.read(self._root.spark, *folders["base"])
         if not folders["changes"]:
             return base
-        changed_keys = table.read(self._root.spark, *folders["changes"]).select(*table.key)
-        kept = base.join(changed_keys, list(table.key), "left_anti")
+        changed = table.read(self._root.spark, *folders["changes"])
+        kept = base.join(changed, list(table.key), "left_anti")
         return self._latest_changes(table).unionByName(kept)
 
     def create(self, *tables: Table) -> "Tables":
         """Make sure that tables exist, empty if they are new."""
         for table in tables:
-            self._folders.setdefault(table.name, {"base": [], "changes": []})
+            if table not in self:
+                self._start_from(table)
         return self
 
     def attach(self, table: Table, path: str) -> None:
         """Let a table start from existing Parquet, which is neither copied nor ever changed."""
-        base = existing_path(self._root.spark, table, path)
-        self._folders[table.name] = {"base": [base], "changes": []}
+        self._start_from(table, existing_path(self._root.spark, table, path))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Save rows as the whole table. Like all writes, returns them with any extra columns."""
-        self._folders.pop(table.name, None)
+        """Save rows as the whole table."""
+        self._start_from(table)
         return self.append(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with new keys, sorted so that filters can skip row groups."""
         ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-        return self._write(table, ordered, "base")
+        return self.create(table)._write(table, ordered, "base")
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Save whole rows in place of all rows that have their keys."""
-        self.create(table)
-        if len(self._folders[table.name]["changes"]) >= _MAX_CHANGE_FOLDERS:
+        changes = self.create(table).entry(table.name)["changes"]
+        if len(changes) >= _MAX_CHANGE_FOLDERS:
             earlier = self._latest_changes(table)
-            self._folders[table.name]["changes"] = []
+            changes.clear()
             self._write(table, earlier, "changes")
         return self._write(table, rows, "changes")
 
     def notes(self, table: Table) -> dict:
         """Facts about a table that are costly to find again. Any write to the table clears them."""
-        return self._folders[table.name].setdefault("notes", {})
+        return self.entry(table.name)["notes"]
+
+    def applied_to(self, manifest: dict) -> dict | None:
+        """The newest manifest with these writes; None if anything used here has changed since."""
+        if any(manifest.get(name) != self._manifest.get(name) for name in self._used):
+            return None
+        return manifest | {name: entry for name, entry in self._used.items() if entry}
 
-    def manifest(self) -> dict:
-        """What has to be published to make these tables visible."""
-        return {"tables": self._folders, "last_batches": self.last_batches}
+    def _start_from(self, table: Table, *paths: str) -> None:
+        self.entry(table.name).update(base=list(paths), changes=[], notes={})
 
     def _write(self, table: Table, rows: DataFrame, layer: str) -> DataFrame:
-        self.create(table).notes(table).clear()
+        self.notes(table).clear()
+        paths = self.entry(table.name)[layer]
+        folder = f"{self.version + 1:08d}-{len(paths):02d}-{uuid.uuid4().hex}"
+        paths.append(f"{self._root.path}/{table.name}/{folder}")
         extras = [name for name in rows.columns if name not in table.types]
-        paths = self._folders[table.name][layer]
-        name = f"{self.version + 1:08d}-{len(paths):02d}-{uuid.uuid4().hex}"
-        paths.append(f"{self._root.path}/{table.name}/{name}")
         return write_once(rows.selectExpr(*table.casts, *extras), paths[-1])
 
     def _latest_changes(self, table: Table) -> DataFrame:
         """Each changed key's rows from the last folder that has any. Folder names sort by age."""
-        paths = self._folders[table.name]["changes"]
+        paths = self.entry(table.name)["changes"]
         rows = table.read(self._root.spark, *paths)
         if len(paths) == 1:
             return rows
@@ -123,7 +139,7 @@ class Catalog:
     """The tables saved under one root folder, on a file system that renames atomically."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = Folder(spark, root)
         self._manifests = Manifests(self.root)
 
@@ -145,12 +161,13 @@ class Catalog:
     def commit(self, step: Callable[..., _Result], *args, **kwargs) -> _Result:
         """Run `step(tables, ...)` and save all of its writes at once; returns its result.
 
-        If another writer commits first, the step runs again on the newer tables, so its
-        decisions never rest on outdated rows. A step must have no other side effects.
+        If another writer has meanwhile changed a table that the step used, the step runs again on
+        the newer tables, so its decisions never rest on outdated rows. It must therefore have no
+        other side effects.
         """
         for _ in range(_MAX_COMMIT_ATTEMPTS):
             tables = self.current()
             result = step(tables, *args, **kwargs)
-            if self._manifests.publish(tables.version + 1, tables.manifest()):
+            if self._manifests.advance(tables.applied_to):
                 return result
         raise CommitConflictError(f"Too many competing writers in {self.root.path}")

@@ -31,9 +31,7 @@ def export_documents(documents: DataFrame, root: str) -> str:
         .options(ignoreNullFields=False, **EXACT_TIMES)
         .json(f"{root}/{edition}")
     )
-    manifests = Manifests(Folder(spark, root))
-    while not manifests.publish(manifests.newest()[0] + 1, {"edition": edition}):
-        continue
+    Manifests(Folder(spark, root)).advance(lambda earlier: {"edition": edition})
     return f"{root}/{edition}"
 
 

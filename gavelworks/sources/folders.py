@@ -4,11 +4,16 @@ import json
 import tempfile
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MANIFEST = "manifest.json"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch paths")
+
 
 class Folder:
     """A folder reached through Hadoop, so with the same settings as Spark's own readers."""
@@ -70,18 +75,26 @@ class Manifests:
         unseen = range(version + 1, version + reach)
         version += bisect_left(unseen, True, key=lambda n: not self._folder(n).exists())
         self._known = version
-        return version, json.loads(self._folder(version).read_text(_MANIFEST)) if version else {}
-
-    def publish(self, version: int, content: dict) -> bool:
-        """Make content visible as a version; false if another writer has taken that number.
-
-        Of several racing renames, exactly one puts its manifest directly in the version's folder.
-        """
+        if not version:
+            return 0, {}
+        return version, json.loads(self._folder(version).read_text(_MANIFEST))["content"]
+
+    def advance(self, change: Callable[[dict], dict | None]) -> bool:
+        """Publish what `change` makes of the newest content; false if it declines with None."""
+        while True:
+            version, content = self.newest()
+            changed = change(content)
+            if changed is None or self._publish(version + 1, changed):
+                return changed is not None
+
+    def _publish(self, version: int, content: dict) -> bool:
+        """Of several racing renames, exactly one puts its manifest in the version's own folder."""
         writer = uuid.uuid4().hex
-        signed = json.dumps({"writer": writer, **content}, indent=1)
+        signed = json.dumps({"writer": writer, "content": content}, indent=1)
         draft, target = self._root / f"_versions/_{writer}", self._folder(version)
         draft.write_text(_MANIFEST, signed)
-        return draft.move_to(target) and target.read_text(_MANIFEST) == signed
+        draft.move_to(target)
+        return target.read_text(_MANIFEST) == signed
 
     def _folder(self, version: int) -> Folder:
         return self._root / f"_versions/{version:08d}"
@@ -89,7 +102,22 @@ class Manifests:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir`, which outlives any executor."""
-    return f"{_scratch_root(spark).rstrip('/')}/gavelworks/{label}-{uuid.uuid4().hex}"
+    path = f"{_scratch_root(spark).rstrip('/')}/gavelworks/{label}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block at its end, for jobs that run on and on."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in (Folder(spark, path) for path in made):
+            folder._files.delete(folder._location, True)
 
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:

@@ -6,12 +6,13 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.functions.errors import NO_ANSWER, RETRYABLE_STATUSES
+from gavelworks.functions.errors import RETRYABLE_STATUSES
 from gavelworks.operators.skew import top_k
 from gavelworks.sources.calls import call_per_row, describe_error
 
@@ -108,19 +109,25 @@ class LiveTransport:
 
     def send(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
         """Add the `tries` that were made. An exception is a try without a status."""
-
-        def tries_of(request: dict) -> dict:
-            tries = []
-            for wait_ms in backoff.waits_ms if request["url"] else ():
-                if wait_ms:
-                    self.sleep((wait_ms + random.uniform(0, backoff.jitter_ms)) / 1000)
-                try:
-                    reply = self.request_once(request) or Reply(None, NO_ANSWER)
-                except Exception as error:
-                    reply = Reply(**describe_error(error))
-                tries.append(reply._asdict())
-                if reply.status_code is not None and reply.status_code not in RETRYABLE_STATUSES:
-                    break
-            return {"tries": tries}
-
-        return call_per_row(requests, lambda: tries_of, _TRIES, self.parallelism)
+        send_one = partial(_try_until_decided, self.request_once, self.sleep, backoff)
+        return call_per_row(requests, lambda: send_one, _TRIES, self.parallelism)
+
+
+def _try_until_decided(
+    request_once: Callable[[dict], Reply],
+    sleep: Callable[[float], None],
+    backoff: Backoff,
+    request: dict,
+) -> dict:
+    tries = []
+    for wait_ms in backoff.waits_ms if request["url"] else ():
+        if wait_ms:
+            sleep((wait_ms + random.uniform(0, backoff.jitter_ms)) / 1000)
+        try:
+            reply = request_once(request)
+        except Exception as error:
+            reply = Reply(**describe_error(error))
+        tries.append(reply._asdict())
+        if reply.status_code is not None and reply.status_code not in RETRYABLE_STATUSES:
+            break
+    return {"tries": tries}

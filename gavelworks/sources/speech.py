@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -67,17 +68,15 @@ class LiveProvider:
 
     def transcribe(self, media: DataFrame, options: SpeechOptions) -> DataFrame:
         """Add each recording's response, or the error that it raised."""
-
-        def connect() -> Callable[[dict], dict]:
-            recognize = self.connect(options)
-
-            def answer(row: dict) -> dict:
-                try:
-                    raw_json = json.dumps(recognize(row["location"]), ensure_ascii=False)
-                except Exception as error:
-                    return {"provider": self.name, **describe_error(error)}
-                return {"provider": self.name, "status_code": 200, "raw_json": raw_json}
-
-            return answer
-
-        return call_per_row(media, connect, _ANSWER, self.parallelism)
+        name, connect = self.name, self.connect
+        return call_per_row(
+            media, lambda: partial(_answer, name, connect(options)), _ANSWER, self.parallelism
+        )
+
+
+def _answer(provider: str, recognize: Callable[[str], dict], row: dict) -> dict:
+    try:
+        raw_json = json.dumps(recognize(row["location"]), ensure_ascii=False)
+    except Exception as error:
+        return {"provider": provider, **describe_error(error)}
+    return {"provider": provider, "status_code": 200, "raw_json": raw_json}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gavelworks.sources.catalog import Catalog, Tables
-from gavelworks.sources.folders import scratch_path
+from gavelworks.sources.folders import scratch_path, scratch_scope
 from gavelworks.sources.tables import Table
 
 
@@ -29,18 +29,19 @@ def save_each_batch(
     a crash changes nothing. The stream's checkpoint lies in the catalog, beside that number.
     """
 
+    def save_unless_done(tables: Tables, rows: DataFrame, batch_id: int) -> None:
+        progress = tables.entry(f"stream {name}")
+        if batch_id > progress.get("last_batch", -1):
+            step(tables, rows)
+            progress["last_batch"] = batch_id
+
     def save(batch: DataFrame, batch_id: int) -> None:
         # A written batch is computed once however often the step uses it, and has a known size.
-        reduced, path = reduce_batch(batch), scratch_path(catalog.spark, name)
-        reduced.write.parquet(path)
-        rows = catalog.spark.read.schema(reduced.schema).parquet(path)
-
-        def save_unless_done(tables: Tables) -> None:
-            if batch_id > tables.last_batches.get(name, -1):
-                step(tables, rows)
-                tables.last_batches[name] = batch_id
-
-        catalog.commit(save_unless_done)
+        with scratch_scope(catalog.spark):
+            reduced, path = reduce_batch(batch), scratch_path(catalog.spark, name)
+            reduced.write.parquet(path)
+            rows = catalog.spark.read.schema(reduced.schema).parquet(path)
+            catalog.commit(save_unless_done, rows, batch_id)
 
     checkpoint = f"{catalog.root.path}/_streams/{name}"
     return stream.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)

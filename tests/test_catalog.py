@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gavelworks.operators import lifecycle, linking, merging
 from gavelworks.plans import maintenance, setup, sync
 from gavelworks.sources.catalog import Catalog, MissingTableError
-from gavelworks.sources.folders import Folder, Manifests, scratch_path
+from gavelworks.sources.folders import Folder, Manifests, materialize, scratch_scope
 from gavelworks.sources.tables import (
     CORE_TABLES,
     JOB_LOGS,
@@ -38,8 +38,12 @@ def test_missing_tables_are_named(catalog, load, tmp_path):
         catalog.current().attach(JOB_LOGS, str(tmp_path / "nowhere"))
 
 
-def test_scratch_lies_in_the_configured_folder(spark):
-    assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_lies_in_the_configured_folder_and_a_scope_removes_only_its_own(spark):
+    kept = materialize(spark.range(1), "kept").inputFiles()[0]
+    with scratch_scope(spark):
+        passing = materialize(spark.range(1), "passing").inputFiles()[0]
+    assert spark.conf.get("spark.checkpoint.dir") in kept
+    assert Folder(spark, kept).exists() and not Folder(spark, passing).exists()
 
 
 def test_defaults_fill_omitted_columns_only(catalog, frame):
@@ -91,14 +95,25 @@ def test_an_interrupted_commit_leaves_the_last_tables_readable(catalog, frame, l
     assert COUNTS not in catalog.current()
 
 
-def test_exactly_one_racing_writer_gets_a_version(spark, tmp_path):
-    manifests = Manifests(Folder(spark, str(tmp_path)))
+def test_racing_writers_never_lose_an_update(spark, tmp_path):
+    def count_up(_):
+        manifests = Manifests(Folder(spark, str(tmp_path)))
+        return manifests.advance(lambda content: {"n": content.get("n", 0) + 1})
+
     with ThreadPoolExecutor(8) as pool:
-        for version in range(1, 12):
-            won = list(pool.map(lambda n, v=version: manifests.publish(v, {"n": n}), range(8)))
-            assert won.count(True) == 1
-            newest, content = Manifests(Folder(spark, str(tmp_path))).newest()
-            assert (newest, content["n"]) == (version, won.index(True))
+        assert all(pool.map(count_up, range(37)))
+    assert Manifests(Folder(spark, str(tmp_path))).newest() == (37, {"n": 37})
+
+
+def test_a_write_to_another_table_does_not_repeat_a_step(catalog, frame, load):
+    attempts = []
+
+    def overtaken(tables):
+        attempts.append(tables.upsert(COUNTS, frame(COUNTS, [("a", 1)])))
+        load(VIDEOS, [video("a")])
+
+    catalog.commit(overtaken)
+    assert len(attempts) == catalog.read(COUNTS).count() == catalog.read(VIDEOS).count() == 1
 
 
 def test_a_claim_on_an_outdated_status_is_decided_again(catalog, frame, load):

@@ -1,6 +1,8 @@
 """The whole job against made-up hosts, media and speech, and the command line around it."""
 
+import sys
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -157,20 +159,52 @@ def test_racing_workers_claim_each_video_once(spark, data_dir, duck):
     assert set(tuples(claims, "successful_claims", "worker")) <= {(0, None), (1, "a"), (1, "b")}
 
 
-def test_the_command_line(spark, data_dir, tmp_path, capsys):
-    def command(*words):
-        code = cli.main(["--catalog", str(tmp_path), "--as-of", "2026-03-01", *words], spark)
+@pytest.fixture
+def command(spark, capsys):
+    def run(*words):
+        code = cli.main(list(words), spark)
         printed = capsys.readouterr()
         return code, printed.out + printed.err
 
-    assert command("health") == (1, f"error: Table job_runs is missing from {tmp_path}\n")
-    assert command("setup", "--data", data_dir)[0] == 0
-    code, summary = command("ingest", "--data", data_dir, "--state=XA", "--source=senate")
+    return run
+
+
+def test_commands_on_a_catalog(command, data_dir, tmp_path):
+    def on_catalog(*words):
+        return command(*words, "--catalog", str(tmp_path), "--as-of", "2026-03-01")
+
+    assert on_catalog("health") == (1, f"error: Table job_runs is missing from {tmp_path}\n")
+    assert on_catalog("setup", "--data", data_dir)[0] == 0
+    code, summary = on_catalog("ingest", "--data", data_dir, "--state=XA", "--source=senate")
     assert code == 0 and "completed_with_errors" in summary
-    assert command("compact", "videos")[0] == 0
-    assert "|XA   |senate|2026-03-01|" in command("health", "30")[1]
-    assert "|XB " not in command("abandoned", "--state", "XA")[1]
-    assert "|all  |*" in command("backlog")[1]
+    assert on_catalog("compact", "videos")[0] == 0
+    assert "|XA   |senate|2026-03-01|" in on_catalog("health", "30")[1]
+    assert "|XB " not in on_catalog("abandoned", "--state", "XA")[1]
+    assert "|all  |*" in on_catalog("backlog")[1]
     for wrong in (["health", "soon"], ["ingest", "--data", data_dir, "--state=XA"]):
         with pytest.raises(SystemExit):
-            command(*wrong)
+            on_catalog(*wrong)
+
+
+def test_a_live_cycle_crawls_and_reports_failures(command, worker, lanes, tmp_path, monkeypatch):
+    listing = link("new.mp4", "March 1, 2026")
+
+    def web(request):
+        return Reply(404) if request.get("state") in ("XB", "XC") else Reply(200, body=listing)
+
+    services = replace(worker.services, transport=LiveTransport(web, parallelism=2))
+    monkeypatch.setitem(sys.modules, "site_services", SimpleNamespace(build=lambda _: services))
+    lanes.write.parquet(str(tmp_path / "lanes.parquet"))
+    worker.catalog.commit(setup.set_up, {}, NOW)
+
+    places = ["--catalog", worker.catalog.root.path, "--data", str(tmp_path)]
+    code, printed = command("cycle", *places, "--as-of=2026-03-01", "--live=site_services:build")
+    assert code == 1 and "Lanes with a failed run: 1" in printed
+    assert tuples(worker.catalog.read(VIDEOS), "title", "status") == [("new", "completed")]
+
+
+def test_any_query_can_be_listed_and_run(command, spark, data_dir, tmp_path):
+    assert "run_summary: The closing summary of every run." in command("list")[1]
+    output = str(tmp_path / "result")
+    assert command("query", "run_summary", "--data", data_dir, "--output", output)[0] == 0
+    assert "duration_label" in spark.read.parquet(output).columns

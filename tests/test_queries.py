@@ -1,7 +1,5 @@
 """Every query with a fixed result, on the sample tables: its rows and the shape of its plan."""
 
-import inspect
-import pkgutil
 import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -9,20 +7,18 @@ from importlib import import_module
 import pytest
 
 from gavelworks import queries
-from gavelworks.queries import lifecycle, reports
+from gavelworks.queries import estimates, lifecycle, reports
 from tests.support import assert_matches_sql
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython"
 
 
 def stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            statements = vars(import_module(found.name))
-            module = import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if name.upper() in statements:
-                    yield pytest.param(query, statements[name.upper()], id=name)
+    """All queries but the estimates and the race, whose results are open and tested elsewhere."""
+    for name, query in queries.available().items():
+        if query.__module__ != estimates.__name__ and name != "concurrent_worker_claims":
+            sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.fixture(scope="module")
