@@ -57,6 +57,21 @@ def with_running_max(
     return _with_running(sliced, keys, order, values, F.max, F.greatest)
 
 
+def with_row_numbers(sliced: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number all rows from 1, across groups. Only the sizes of the slices meet in one place."""
+
+    def rows_before(size: Column, place: Column) -> Column:
+        earlier = F.slice("sizes.count", 1, place)
+        total = F.aggregate(earlier, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+        return F.struct(size[SLICE].alias(SLICE), total.alias("_before"))
+
+    sizes = F.sort_array(F.collect_list(F.struct(SLICE, "count"))).alias("sizes")
+    counted = sliced.groupBy(SLICE).count().agg(sizes)
+    offsets = counted.select(F.inline(F.transform("sizes", rows_before)))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    return sliced.join(offsets, SLICE).withColumn(name, number).drop(SLICE, "_before")
+
+
 def with_value_ranks(histogram: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
     """Prepare one row per group and whole-number value for `exact_percentile`."""
     block = F.zeroifnull(F.shiftright(F.col(value).cast("long"), _VALUES_PER_SLICE_BITS))

@@ -10,7 +10,7 @@ from gavelworks.functions.dates import SECOND, instant, micros_between, utc_date
 from gavelworks.functions.numbers import percent, quotient
 from gavelworks.functions.text import shorten, trim
 from gavelworks.operators.lifecycle import is_abandoned, is_stuck, is_waiting
-from gavelworks.operators.ordered import SLICE, with_running_sums, with_slices
+from gavelworks.operators.ordered import SLICE, with_row_numbers, with_running_sums, with_slices
 
 _BEFORE_ALL_DATES = -(2**62)
 
@@ -64,7 +64,7 @@ def health_report(daily_stats: DataFrame) -> DataFrame:
         .otherwise("red")
     )
     by_day = daily_stats.withColumn(SLICE, -F.unix_date("run_date"))
-    return with_running_sums(by_day, [], LANE, row_no=F.lit(1)).select(
+    return with_row_numbers(by_day, LANE, "row_no").select(
         *LANE,
         "run_date",
         F.col("row_no").cast("int"),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelworks.functions.documents import EXACT_TIMES
 from gavelworks.operators import discovery, listings, merging, quality
 from gavelworks.operators.discovery import LISTING_ORDER
 from gavelworks.sources.catalog import Tables
@@ -16,6 +17,7 @@ QUARANTINE = Table(
     """reason string, origin string, state string, source string, external_id string, slug string,
     title string, hearing_date timestamp, video_page_url string, original_video_url string,
     owner_state string, owner_source string, owner_external_id string, owner_in_catalog boolean""",
+    key=("origin",),
 )
 PAGE_PROBLEMS = Table(
     "page_problems",
@@ -49,8 +51,9 @@ def screen_records(records: DataFrame, holders: DataFrame, order: list[str]) ->
 
 
 def quarantine(tables: Tables, refused: DataFrame, order: list[str]) -> DataFrame:
-    """Set screened records aside, noting where each came from."""
-    return tables.append(QUARANTINE, refused.withColumn("origin", F.to_json(F.struct(*order))))
+    """Set screened records aside under their `origin`, so that a rerun adds none twice."""
+    origin = F.to_json(F.struct(*order), EXACT_TIMES)
+    return tables.upsert(QUARANTINE, refused.withColumn("origin", origin))
 
 
 def accept_records(
@@ -72,7 +75,7 @@ def merge_records(
 
 
 def feed_records(feed: DataFrame) -> DataFrame:
-    """The sightings of outside scrapers as distinct records with slugs, in `seq` order."""
+    """The sightings of outside scrapers as distinct records with slugs; `seq` is their order."""
     return materialize(discovery.with_slug(feed.drop("seen_at").distinct()), "records")
 
 

@@ -58,7 +58,9 @@ def test_rows_tied_in_position_are_still_cut_and_stay_in_order(frame):
     assert sliced.groupBy(ordered.SLICE).count().agg(F.max("count")).first()[0] < 100
     numbered = ordered.with_running_sums(sliced, ["value"], ["n", "key"], place=F.lit(1))
     in_order = sorted(rows, key=lambda row: (row[1], row[0]))
-    assert mapping(numbered, "key", "place") == {row[0]: n for n, row in enumerate(in_order, 1)}
+    places = {row[0]: n for n, row in enumerate(in_order, 1)}
+    assert mapping(numbered, "key", "place") == places
+    assert mapping(ordered.with_row_numbers(sliced, ["n", "key"], "no"), "key", "no") == places
 
 
 def test_no_rows(frame):
