@@ -10,7 +10,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gavelworks.functions.binding import let
+from gavelworks.functions.binding import let, record
 from gavelworks.functions.text import trim
 
 # Elements whose content is text, not markup.
@@ -47,48 +47,50 @@ _OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len,
 _ENTITIES = {f"&{name};": html5[name] for name in _OLD_NAMES} | {
     f"&{name}": character for name, character in html5.items()
 }
+_ENTITY_FORMS = [
+    r"\A&[a-zA-Z0-9]+;",
+    r"\A&#(?:\d+|[xX]\p{XDigit}+);?",
+    rf"\A&(?:{'|'.join(_OLD_NAMES)})",
+]
 
 
-def anchors(page: Column) -> Column:
-    """The source of every `a` element of a page, from its start tag to its end, in order."""
+def links(page: Column) -> Column:
+    """The decoded `href` and trimmed `link_text` of every `a` element of a page, in order."""
     found = F.regexp_extract_all(page, F.lit(f"(?is)(?=<)(?:({_ANCHOR})|{_MARKUP})"), 1)
-    return F.array_remove(found, "")
 
+    def link(anchor: Column) -> Column:
+        href = F.regexp_extract(anchor, _HREF, 1)
+        text = F.regexp_replace(F.regexp_replace(anchor, f"(?is){_MARKUP}", ""), "\r\n?", "\n")
+        return let(
+            F.transform(F.array(_keep_parameters(href), text), _decode_entities),
+            lambda decoded: record(href=decoded[0], link_text=trim(decoded[1])),
+        )
 
-def anchor_href(anchor: Column) -> Column:
-    """The decoded `href` of an anchor; empty if it has none."""
-    return _decode_entities(F.regexp_extract(anchor, _HREF, 1), in_attribute=True)
+    return F.transform(F.array_remove(found, ""), link)
 
 
-def anchor_text(anchor: Column) -> Column:
-    """The decoded, trimmed text inside an anchor, without nested tags."""
-    content = F.regexp_replace(F.regexp_replace(anchor, f"(?is){_MARKUP}", ""), "\r\n?", "\n")
-    return trim(_decode_entities(content, in_attribute=False))
+def _keep_parameters(href: Column) -> Column:
+    """In an attribute, '&copy=1' and '&notes' are URL parameters and no entities."""
+    is_entity = f"[a-zA-Z0-9]+;|(?:{'|'.join(_OLD_NAMES)})(?![=a-zA-Z0-9])|#"
+    return F.regexp_replace(href, f"&(?!{is_entity})", "&amp;")
 
 
-def _decode_entities(text: Column, in_attribute: bool) -> Column:
-    """Replace character entities. In an attribute '&copy=1' is a URL parameter and stays."""
+def _decode_entities(text: Column) -> Column:
     known = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string,string>")
-    old_name = rf"\A&(?:{'|'.join(_OLD_NAMES)})" + ("(?![=a-zA-Z0-9])" if in_attribute else "")
 
     def decode_start(piece: Column) -> Column:
-        def replaced(pattern: str, meaning) -> Column:
-            return let(
-                F.regexp_extract(piece, pattern, 0),
-                lambda entity: F.when(
-                    entity != "", F.concat(meaning(entity), F.substr(piece, F.length(entity) + 1))
-                ),
+        def replaced(entity: Column) -> Column:
+            meaning = F.when(entity.startswith("&#"), _numbered_character(entity)).when(
+                entity != "", F.try_element_at(known, entity)
             )
+            return F.concat(meaning, F.substr(piece, F.length(entity) + 1))
 
-        return F.coalesce(
-            F.when(~piece.startswith("&"), piece),
-            replaced(r"\A&[a-zA-Z0-9]+;", lambda entity: F.try_element_at(known, entity)),
-            replaced(r"\A&#(?:\d+|[xX]\p{XDigit}+);?", _numbered_character),
-            replaced(old_name, lambda entity: F.try_element_at(known, entity)),
-            piece,
-        )
+        candidates = F.array(*(F.regexp_extract(piece, form, 0) for form in _ENTITY_FORMS))
+        decoded = F.get(F.array_compact(F.transform(candidates, replaced)), 0)
+        return F.coalesce(F.when(piece.startswith("&"), decoded), piece)
 
-    return F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")
+    rejoined = F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")
+    return F.when(text.contains("&"), rejoined).otherwise(text)
 
 
 def _numbered_character(entity: Column) -> Column:

@@ -12,7 +12,7 @@ from gavelworks.functions.binding import once, record, unpack
 from gavelworks.functions.dates import days_before, iso_instant, written_date
 from gavelworks.functions.documents import is_object, parse_document, string_at
 from gavelworks.functions.errors import is_success
-from gavelworks.functions.markup import anchor_href, anchor_text, anchors
+from gavelworks.functions.markup import links
 from gavelworks.functions.text import empty_to_null, is_filled
 from gavelworks.operators.skew import spread
 
@@ -35,10 +35,9 @@ def item_time(item: Column) -> Column:
 
 def scan_html_listing(pages: DataFrame, href_contains: str = VIDEO_LINK_MARKER) -> DataFrame:
     """One row per marked link with text on the fetched house pages, numbered from 0 in `pos`."""
-    links = F.transform(
-        anchors(F.col("body")), lambda a: record(href=anchor_href(a), link_text=anchor_text(a))
+    wanted = F.filter(
+        links(F.col("body")), lambda a: a["href"].contains(href_contains) & (a["link_text"] != "")
     )
-    wanted = F.filter(links, lambda a: a["href"].contains(href_contains) & (a["link_text"] != ""))
     return (
         spread(pages)
         .where((F.col("source") == HOUSE) & F.col("status_code").between(200, 299))
@@ -48,9 +47,9 @@ def scan_html_listing(pages: DataFrame, href_contains: str = VIDEO_LINK_MARKER)
     )
 
 
-def link_dates(links: DataFrame) -> DataFrame:
+def link_dates(scanned: DataFrame) -> DataFrame:
     """Each distinct link text with its number of links and the hearing date it gives, if any."""
-    texts = links.groupBy("link_text").agg(F.count("*").alias("n_links"))
+    texts = scanned.groupBy("link_text").agg(F.count("*").alias("n_links"))
     return texts.withColumn("hearing_date", written_date(F.col("link_text")))
 
 

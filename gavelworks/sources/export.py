@@ -40,5 +40,5 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     version, manifest = Manifests(Folder(spark, root)).newest()
     if not version:
         raise FileNotFoundError(f"Nothing has been exported to {root}")
-    reader = spark.read.schema(DOCUMENT_SCHEMA).options(recursiveFileLookup=True, **EXACT_TIMES)
-    return reader.json(f"{root}/{manifest['edition']}", mode="FAILFAST")
+    reader = spark.read.options(recursiveFileLookup=True, maxStringLen=2**31 - 1, **EXACT_TIMES)
+    return reader.json(f"{root}/{manifest['edition']}", DOCUMENT_SCHEMA, mode="FAILFAST")

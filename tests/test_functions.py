@@ -183,9 +183,7 @@ def test_text_helpers(evaluate):
 
 
 def links_of(page):
-    return F.transform(
-        markup.anchors(page), lambda a: F.array(markup.anchor_href(a), markup.anchor_text(a))
-    )
+    return F.transform(markup.links(page), lambda a: F.array(a["href"], a["link_text"]))
 
 
 def test_links_in_untidy_markup(evaluate):
@@ -205,6 +203,7 @@ def test_links_in_untidy_markup(evaluate):
             ["3", "three"],
         ],
         "<a href=1>&amp;lt; &bogus; &#x1F600;&#150;&#0;": [["1", "&lt; &bogus; 😀–\ufffd"]],
+        "<a href='?a&notes&not;&#38;&reg'>t</a>": [["?a&notes¬&®", "t"]],
         "<!-- never closed <a href=1>x</a>": [],
     }
     check(evaluate, links_of, cases)
