@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gavelworks.domain import LANE, SUCCESSFUL_RUN
 from gavelworks.functions.dates import SECOND, instant, micros_between
 from gavelworks.operators.runs import COUNTERS
+from gavelworks.operators.skew import lookup
 
 # A lane's own pace weighs as much as the common one once it has this many runs.
 _PRIOR_RUNS = 2
@@ -38,7 +39,7 @@ def predict_run_durations(runs: DataFrame, train_before: datetime) -> DataFrame:
     own_pace = F.percentile_approx(actual / expected, 0.5)
     paces = history.groupBy(LANE).agg(F.pow(own_pace, trust).alias("pace"))
     predicted = expected * F.coalesce("pace", F.lit(1.0))
-    upcoming = timed.where(~is_history).join(paces, LANE, "left")
+    upcoming = lookup(timed.where(~is_history), paces, LANE, spread_by=["id"])
     return upcoming.select("id", "actual_seconds", predicted.alias("predicted_seconds"))
 
 

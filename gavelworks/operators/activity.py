@@ -94,7 +94,7 @@ def discovery_results(events: DataFrame, within_hours: float = STUCK_HOURS) -> D
     placed = events.withColumns(
         {"age": -F.unix_micros("happened_at"), "is_discovery": F.col("kind") == DISCOVERED}
     )
-    results_first = F.concat(is_discovery.cast("int").cast("string"), F.md5(F.hex("outcome_id")))
+    results_first = F.concat(is_discovery.cast("int").cast("string"), F.hex("outcome_id"))
     result = record(age=age, rank=F.bitwise_not("outcome_id"), kind=F.col("kind"))
     swept = with_running_max(
         with_slices(placed, age, tie_break=results_first),

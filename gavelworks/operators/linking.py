@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gavelworks.domain import COMPLETED
 from gavelworks.functions.binding import record
 from gavelworks.operators.media import with_object_key
-from gavelworks.operators.skew import with_group_totals
+from gavelworks.operators.skew import lookup, with_group_totals
 from gavelworks.sources.folders import materialize
 
 _LINKING_FIELDS = ["original_video_url", "video_page_url", "checksum"]
@@ -51,8 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each step every node merges into the neighbor with the lowest hash, or stays if that is
     itself (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A fresh
     hash per step shrinks any graph by a constant factor, so even a long chain takes only a
-    logarithmic number of ever smaller steps. Each step starts from written tables, which keeps
-    plans short and lets adaptive execution split a crowded node.
+    logarithmic number of ever smaller steps. Each starts from written tables, to keep plans short.
     """
     edges = materialize(links.where("a != b"), "links")
     merges = []
@@ -63,10 +62,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         undirected = remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges = materialize(undirected, "links")
 
-    labels = edges.selectExpr("a AS node", "b AS component")
+    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merge in reversed(merges):
-        labels = _relabel(merge, "component", labels)
-    return materialize(labels, "components")
+        labels = materialize(_relabel(merge, "component", labels), "components")
+    return labels
 
 
 def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
@@ -78,5 +77,5 @@ def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labeled = rows.join(renamed, column, "left")
+    labeled = lookup(rows, renamed, [column], spread_by=rows.columns)
     return labeled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -19,7 +19,7 @@ from gavelworks.session import task_count
 SLICE = "_slice"
 
 _MAX_SLICES = 8192
-_TIE_PREFIX = 3
+_MAX_TIE_CUTS = 1024
 _VALUES_PER_SLICE_BITS = 12
 
 
@@ -27,7 +27,7 @@ def with_slices(rows: DataFrame, position: Column, tie_break: Column | None = No
     """Cut rows into slices of about equal size along a numeric, non-null `position`.
 
     The cuts are quantiles, found in one pass over that column. Where a single position fills
-    several slices, its rows are cut further along the string `tie_break`.
+    several slices, its rows are cut further at some of their own `tie_break` strings.
     """
     placed = rows.withColumn("_position", position.cast("double"))
     count = min(4 * task_count(rows.sparkSession), _MAX_SLICES)
@@ -38,8 +38,10 @@ def with_slices(rows: DataFrame, position: Column, tie_break: Column | None = No
     crowded = [value for value, times in Counter(cuts).items() if times > 1]
     if crowded and tie_break is not None:
         tied = F.col("_position").isin(crowded)
-        part = F.when(tied, F.substring(tie_break, 1, _TIE_PREFIX)).otherwise("")
-        label = F.struct(label, ~tied, part)
+        shuffled = placed.where(tied).select(tie_break.alias("tie")).orderBy(F.xxhash64("tie"))
+        tie_cuts = F.lit([row.tie for row in shuffled.take(min(count, _MAX_TIE_CUTS))])
+        part = F.size(F.filter(tie_cuts, lambda tie_cut: tie_cut <= tie_break))
+        label = F.struct(label, ~tied, F.when(tied, part).otherwise(0))
     return cut.withColumn(SLICE, label).drop("_position", "_bucket")
 
 

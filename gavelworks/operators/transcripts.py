@@ -117,6 +117,15 @@ def with_text(transcripts: DataFrame) -> DataFrame:
     return transcripts.where(has_text(F.col("text")))
 
 
+def without_text(media: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """The rows whose `video_id` has no transcript that says something.
+
+    Normally none has a transcript at all. The ids alone show that, and spare reading every text.
+    """
+    own = transcripts.join(media, "video_id", "left_semi")
+    return media if own.isEmpty() else media.join(with_text(own), "video_id", "left_anti")
+
+
 def skip_transcribed(
     videos: DataFrame, transcripts: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:

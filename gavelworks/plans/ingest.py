@@ -18,7 +18,7 @@ from gavelworks.sources.catalog import Tables
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import CORE_TABLES
 
-_LINE_ORDER = ["line_no", "run_id", "message"]
+_LINE_ORDER = ["run_hash", "line_no", "message"]
 
 
 class RunFailedError(RuntimeError):
@@ -157,4 +157,5 @@ def _line(level: str, message: Column | str, time: Column) -> Column:
 def _lines(rows: DataFrame, *lines: Column) -> DataFrame:
     """The non-null lines of each row, for the log of its `run_id`."""
     written = F.posexplode(F.array_compact(F.array(*lines))).alias("line_no", "line")
-    return rows.select("run_id", written).select("run_id", "line_no", "line.*")
+    run_hash = F.xxhash64("run_id").alias("run_hash")
+    return rows.select("run_id", written).select("run_id", run_hash, "line_no", "line.*")

@@ -109,8 +109,7 @@ class Worker:
         Transcripts are saved in the same commit that completes their videos.
         """
         claimed = transcripts.stored_media(self.claim_transcriptions(wanted))
-        saved = self.catalog.read(TRANSCRIPTS).join(claimed, "video_id", "left_semi")
-        silent = claimed.join(transcripts.with_text(saved), "video_id", "left_anti")
+        silent = transcripts.without_text(claimed, self.catalog.read(TRANSCRIPTS))
         asked = transcripts.transcribe(silent, self.services.provider, self.services.speech_options)
         responses = materialize(asked, "responses")
         results = transcripts.transcription_results(claimed, responses)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavelworks.domain import DOWNLOADING, FAILED, LANE, TRANSCRIBING
 from gavelworks.operators import lifecycle
 from gavelworks.operators.replay import DELETE, GIVE_UP, RESET_RETRIES, TRANSITION
+from gavelworks.operators.skew import lookup
 from gavelworks.plans import maintenance
 from gavelworks.plans.maintenance import update_videos
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
@@ -81,10 +82,10 @@ def reset_stuck_videos(
     """The catalog after releasing the videos left in flight for over ten hours."""
     catalog = Archive(spark, data_dir).working_catalog(VIDEOS)
     released = catalog.commit(maintenance.reset_stuck_videos, as_of)
+    per_lane = released.groupBy(LANE).agg(F.count("*").alias("lane_resets"))
     return (
-        catalog.read(VIDEOS)
+        lookup(catalog.read(VIDEOS), per_lane, LANE, spread_by=["id"])
         .join(released.selectExpr("id", "applied AS was_reset"), "id", "left")
-        .join(released.groupBy(LANE).agg(F.count("*").alias("lane_resets")), LANE, "left")
         .fillna({"was_reset": False, "lane_resets": 0})
         .select("id", *LANE, "was_reset", "lane_resets", *_PROGRESS)
     )

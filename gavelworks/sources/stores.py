@@ -95,7 +95,7 @@ def command_source(*command: str) -> MediaSource:
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Streams recordings into a shared folder or bucket, a chunk at a time.
+    """Streams recordings a chunk at a time into a shared folder, or a bucket that Arrow reaches.
 
     Files grow in a folder of drafts and get their names only once they are complete and large
     enough, so lost executors leave no damaged media. Files already there are not fetched again.
@@ -110,7 +110,7 @@ class FolderStore:
     def copy(self, media: DataFrame) -> DataFrame:
         """Add the `transfer`, with the `sha256` of the file as read back if one was kept."""
         source, min_bytes = self.source, self.min_bytes
-        uri = Folder(media.sparkSession, self.root).uri
+        uri = self.root if "://" in self.root else Folder(media.sparkSession, self.root).uri
         files, root = fs.FileSystem.from_uri(uri)
         drafts = f"{root}/_incoming-{uuid.uuid4().hex}"
 

@@ -53,7 +53,7 @@ def test_stretches_across_slices(frame, seed):
 
 def test_rows_tied_in_position_are_still_cut_and_stay_in_order(frame):
     chance = random.Random(4)
-    rows = [(f"{chance.getrandbits(64):016x}", chance.choice([500, n]), 0) for n in range(1000)]
+    rows = [(f"video-{chance.getrandbits(64)}", chance.choice([500, n]), 0) for n in range(1000)]
     sliced = ordered.with_slices(frame(SCHEMA, rows), F.col("n"), tie_break=F.col("key"))
     assert sliced.groupBy(ordered.SLICE).count().agg(F.max("count")).first()[0] < 100
     numbered = ordered.with_running_sums(sliced, ["value"], ["n", "key"], place=F.lit(1))
