@@ -58,7 +58,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merge = materialize(_lowest_neighbors(edges, seed=len(merges)), "merges")
         merges.append(merge)
-        remaining = _relabel(_relabel(edges, "a", merge), "b", merge).where("a != b")
+        named = edges.withColumn("edge", F.xxhash64("a", "b"))
+        remaining = _relabel(_relabel(named, "a", merge), "b", merge).where("a != b")
         undirected = remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges = materialize(undirected, "links")
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelworks.domain import LANE, MIN_MEDIA_BYTES, STORED
+from gavelworks.functions.binding import record
 from gavelworks.functions.naming import is_signed_url, key_in_signed_url
 from gavelworks.functions.text import is_filled
 from gavelworks.operators.media import with_object_key
+from gavelworks.operators.skew import lookup
 
 _REGULAR_KEY = r"\Avideos/([^/]+)/([^/]+)/(\d{4}/\d\d)/[^/]+\.mp4\z"
 
@@ -46,26 +48,21 @@ def repair_locations(videos: DataFrame, objects: DataFrame) -> DataFrame:
     location = F.col("s3_key")
     lacks_location = F.col("status").isin(STORED) & ~is_filled(location)
     broken = with_object_key(videos.where(is_signed_url(location) | lacks_location))
-    from_url, from_slug = F.col("from_url"), F.col("from_slug")
-    repair = (
-        F.when(from_url.isNotNull(), "from_url")
-        .when(from_slug.isNotNull(), "from_slug")
-        .otherwise("unresolved")
-    )
-    keys = objects.select("object_key")
-    return (
-        broken.join(keys.toDF("from_url"), key_in_signed_url(location) == from_url, "left")
-        .join(keys.toDF("from_slug"), F.col("object_key") == from_slug, "left")
-        .withColumns(
-            {
-                "repair": repair,
-                "applied": repair != "unresolved",
-                "old_s3_key": location,
-                "s3_key": F.coalesce(from_url, from_slug, location),
-            }
-        )
-        .drop("object_key", "from_url", "from_slug")
+    candidates = {"from_url": key_in_signed_url(location), "from_slug": F.col("object_key")}
+    options = F.array(*(record(repair=F.lit(n), object_key=key) for n, key in candidates.items()))
+    tried = broken.select("id", F.posexplode(options)).select("id", "pos", "col.*").dropna()
+    best = (
+        lookup(tried, objects.select("object_key"), ["object_key"], ["id"], "inner")
+        .groupBy("id")
+        .agg(F.min_by(F.struct("repair", "object_key"), "pos").alias("found"))
     )
+    repaired = {
+        "repair": F.coalesce("found.repair", F.lit("unresolved")),
+        "applied": F.isnotnull("found"),
+        "old_s3_key": location,
+        "s3_key": F.coalesce("found.object_key", location),
+    }
+    return broken.join(best, "id", "left").withColumns(repaired).drop("object_key", "found")
 
 
 def usage_by_month(objects: DataFrame) -> DataFrame:

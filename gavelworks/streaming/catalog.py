@@ -102,4 +102,4 @@ def apply_commands(
         moved = tables.upsert(VIDEOS, replay.replayed_videos(videos, audit, clock()))
         tables.upsert(LAST_COMMANDS, moved.selectExpr("id AS video_id", "last_seq"))
 
-    return save_each_batch(commands, catalog, "commands", advance)
+    return save_each_batch(commands, catalog, "commands", advance, lambda batch: batch.distinct())
