@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavelworks import queries
 from gavelworks.domain import FAILED, LANE, Limits
 from gavelworks.operators import reports
-from gavelworks.plans import crawl, ingest, maintenance, setup
+from gavelworks.plans import crawl, ingest, maintenance, setup, transcription
 from gavelworks.plans.processing import Clock, Worker, recorded_services, system_clock
 from gavelworks.session import build_session
 from gavelworks.sources.archive import Archive
@@ -79,6 +79,18 @@ def _backlog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reports.lane_backlog(videos, options.clock()).orderBy(LANE)
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index the transcripts by word."""
+    Catalog(spark, options.catalog).commit(transcription.build_search_index)
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find hearings in the index."""
+    tables = Catalog(spark, options.catalog).current()
+    found = transcription.search_saved_index(tables, options.searches)
+    return found.orderBy("search_text", "result_no")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite tables with their changes merged in."""
     chosen = (table for table in CORE_TABLES if table.name in options.tables)
@@ -151,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
         )
     command(_health).add_argument("days", type=int, nargs="?", default=7)
     command(_backlog)
+    command(_index)
+    command(_search).add_argument("searches", nargs="+")
     command(_compact).add_argument("tables", nargs="+", choices=[t.name for t in CORE_TABLES])
     command(_list, on_catalog=False)
     query = command(_query, on_catalog=False)

@@ -1,10 +1,8 @@
 """Finding hearings by what was said in them."""
 
 import math
-import operator
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.domain import COMPLETED, LANE
@@ -35,53 +33,40 @@ def search_index(transcripts: DataFrame) -> DataFrame:
     )
 
 
-def search_hearings(
-    videos: DataFrame, transcripts: DataFrame, searches: list[str], limit: int = 10
-) -> DataFrame:
-    """The best hearings for each search, with their slugs and titles."""
-    hits = rank_transcripts(transcripts, searches, limit)
-    found = hits.join(videos, F.col("video_id") == F.col("id"))
-    return found.select("search_text", "result_no", "video_id", "score", "slug", "title")
+def document_lengths(index: DataFrame) -> DataFrame:
+    """The number of terms in each indexed transcript."""
+    return index.groupBy("video_id").agg(F.sum("occurrences").alias("length"))
 
 
 def rank_transcripts(transcripts: DataFrame, searches: list[str], limit: int = 10) -> DataFrame:
     """The videos whose transcripts match each search best by BM25, numbered in `result_no`.
 
-    Texts are read once for all searches and shrink to their length and the searched words.
+    No index is needed: texts are read once for all searches, and shrink to their length and the
+    searched words before anything is shuffled.
     """
-    searches = list(dict.fromkeys(searches))
-    if not searches:
-        raise ValueError("Give at least one search")
-    split = F.transform(F.lit(searches), lambda text: F.array_distinct(terms(text)))
-    words_of = transcripts.sparkSession.range(1).select(split).first()[0]
-    words = sorted({word for found in words_of for word in found})
+    words_of, words = _searched_words(transcripts.sparkSession, searches)
 
     def profile(all_terms: Column) -> dict[str, Column]:
         return {"length": F.size(all_terms), "hits": F.filter(all_terms, lambda t: t.isin(words))}
 
     profiles = spread(transcripts).select("video_id", unpack(terms(F.col("text")), profile))
-    documents = materialize(profiles.where("length > 0"), "search-documents")
-    n_documents, mean_length, *counts = documents.agg(
-        F.count("*"), F.avg("length"), *(F.count_if(F.array_contains("hits", w)) for w in words)
-    ).first()
-    rarity = {
-        word: math.log(1 + (n_documents - n + 0.5) / (n + 0.5))
-        for word, n in zip(words, counts, strict=True)
-    }
-    relative_length = F.col("length") / (mean_length or 1)
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+    return _rank(materialize(profiles.where("length > 0"), "search"), words_of, words, limit)
 
-    def score(word: str) -> Column:
-        frequency = F.size("hits") - F.size(F.array_remove("hits", word))
-        return rarity[word] * (SATURATION + 1) * frequency / (frequency + damping)
 
-    scores = (
-        record(search_text=F.lit(text), score=reduce(operator.add, map(score, found), F.lit(0.0)))
-        for text, found in zip(searches, words_of, strict=True)
-    )
-    scored = documents.select("video_id", F.inline(F.array(*scores))).where("score > 0")
-    best_first = [F.round("score", 9).desc(), F.asc("video_id")]
-    return top_k(scored, ["search_text"], best_first, limit, "result_no")
+def rank_indexed(
+    index: DataFrame, lengths: DataFrame, searches: list[str], limit: int = 10
+) -> DataFrame:
+    """The same ranking from an index, of which only the searched words' postings are read."""
+    words_of, words = _searched_words(index.sparkSession, searches)
+    hits = F.flatten(F.collect_list(F.array_repeat("term", F.col("occurrences")))).alias("hits")
+    found = index.where(F.col("term").isin(words)).groupBy("video_id").agg(hits)
+    return _rank(lengths.join(found, "video_id", "left"), words_of, words, limit)
+
+
+def with_hearings(ranked: DataFrame, videos: DataFrame) -> DataFrame:
+    """Search results with the slugs and titles of their hearings."""
+    found = ranked.join(videos, F.col("video_id") == F.col("id"))
+    return found.select("search_text", "result_no", "video_id", "score", "slug", "title")
 
 
 def search_documents(videos: DataFrame, transcripts: DataFrame) -> DataFrame:
@@ -99,3 +84,37 @@ def search_documents(videos: DataFrame, transcripts: DataFrame) -> DataFrame:
         "language",
         "text",
     )
+
+
+def _searched_words(spark: SparkSession, searches: list[str]) -> tuple[dict, list[str]]:
+    """The distinct words of each search and of all, split exactly as transcripts are."""
+    if not searches:
+        raise ValueError("Give at least one search")
+    split = F.transform(F.lit(searches), lambda text: F.array_distinct(terms(text)))
+    words_of = dict(zip(searches, spark.range(1).select(split).first()[0], strict=True))
+    return words_of, sorted({word for words in words_of.values() for word in words})
+
+
+def _rank(documents: DataFrame, words_of: dict, words: list[str], limit: int) -> DataFrame:
+    """Score all documents, given the `length` of each and its `hits` of the searched words."""
+    n_documents, mean_length, *counts = documents.agg(
+        F.count("*"), F.avg("length"), *(F.count_if(F.array_contains("hits", w)) for w in words)
+    ).first()
+    rarity = {
+        word: math.log(1 + (n_documents - n + 0.5) / (n + 0.5))
+        for word, n in zip(words, counts, strict=True)
+    }
+    relative_length = F.col("length") / (mean_length or 1)
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+
+    def score(word: str) -> Column:
+        frequency = F.array_size("hits") - F.array_size(F.array_remove("hits", word))
+        return rarity[word] * (SATURATION + 1) * frequency / (frequency + damping)
+
+    scores = (
+        record(search_text=F.lit(text), score=sum(map(score, searched), F.lit(0.0)))
+        for text, searched in words_of.items()
+    )
+    scored = documents.select("video_id", F.inline(F.array(*scores))).where("score > 0")
+    best_first = [F.round("score", 9).desc(), F.asc("video_id")]
+    return top_k(scored, ["search_text"], best_first, limit, "result_no")

@@ -117,7 +117,8 @@ def transcript_search(
 ) -> DataFrame:
     """The ten hearings whose transcripts best match each search."""
     archive = Archive(spark, data_dir)
-    return search.search_hearings(archive.read(VIDEOS), archive.read(TRANSCRIPTS), list(searches))
+    ranked = search.rank_transcripts(archive.read(TRANSCRIPTS), list(searches))
+    return search.with_hearings(ranked, archive.read(VIDEOS))
 
 
 def transcript_export(

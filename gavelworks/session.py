@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 _REQUIRED = {
     # A JSON object that repeats a member is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # A hot key in a join is split even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every outcome id, which would not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +19,7 @@ _REQUIRED = {
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -28,9 +27,10 @@ _RECOMMENDED = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that jobs depend on to a session that someone else built."""
+    """Give a session the settings that jobs depend on, except where it has chosen its own."""
     for name, value in _REQUIRED.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gavelworks.domain import STUCK_HOURS
 from gavelworks.operators import activity
-from gavelworks.operators.runs import outcome_counters
+from gavelworks.operators.runs import outcome_counters, run_counters
 from gavelworks.operators.skew import lookup, matching
 from gavelworks.sources.catalog import Catalog, Tables
 from gavelworks.sources.folders import materialize
@@ -44,7 +44,10 @@ DISCOVERY_RESULTS = Table(
 
 
 def count_outcomes(outcomes: DataFrame, catalog: Catalog) -> DataStreamWriter:
-    """Keep absolute counters per run. An outcome counts once, however late it is redelivered."""
+    """Keep absolute counters per run. An outcome counts once, however late it is redelivered.
+
+    If the catalog has runs, the open ones get their counters too, so that reports show progress.
+    """
     counters = (
         outcomes.where(F.col("run_id").isNotNull())
         .dropDuplicates(["outcome_id"])
@@ -54,6 +57,9 @@ def count_outcomes(outcomes: DataFrame, catalog: Catalog) -> DataStreamWriter:
 
     def save(tables: Tables, changed: DataFrame) -> None:
         tables.upsert(LIVE_COUNTERS, changed)
+        if JOB_RUNS in tables:
+            touched = tables.read(JOB_RUNS).join(changed, F.expr("id = run_id"), "left_semi")
+            tables.upsert(JOB_RUNS, run_counters(touched, changed).select(JOB_RUNS.columns))
 
     return save_each_batch(counters, catalog, "counters", save).outputMode("update")
 

@@ -181,6 +181,8 @@ def test_commands_on_a_catalog(command, data_dir, tmp_path):
     assert "|XA   |senate|2026-03-01|" in on_catalog("health", "30")[1]
     assert "|XB " not in on_catalog("abandoned", "--state", "XA")[1]
     assert "|all  |*" in on_catalog("backlog")[1]
+    assert on_catalog("index")[0] == 0
+    assert on_catalog("search", "water budget")[1].count("|water budget|") == 10
     for wrong in (["health", "soon"], ["ingest", "--data", data_dir, "--state=XA"]):
         with pytest.raises(SystemExit):
             on_catalog(*wrong)

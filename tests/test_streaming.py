@@ -99,11 +99,13 @@ def outcome(outcome_id, kind, time=None, video_id="v"):
     return key | {"kind": kind, "happened_at": time}
 
 
-def test_a_redelivered_outcome_counts_once(deliver, catalog):
+def test_a_redelivered_outcome_counts_once(deliver, catalog, load):
+    load(JOB_RUNS, [run(name, status="running", items_failed=9) for name in ("r", "quiet")])
     first = [outcome(1, "discovered", NOW), outcome(2, "skipped")]
     second = [*first, outcome(3, "failed", ago(days=30)), outcome(4, None)]
     deliver(RUN_OUTCOMES, lambda rows: monitoring.count_outcomes(rows, catalog), first, second)
     assert tuples(catalog.read(monitoring.LIVE_COUNTERS)) == [("r", 1, 1, 1, NOW)]
+    assert mapping(catalog.read(JOB_RUNS), "id", "items_failed") == {"r": 1, "quiet": 9}
 
 
 def test_discoveries_and_results_may_arrive_in_either_order(deliver, catalog):

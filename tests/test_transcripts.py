@@ -103,16 +103,21 @@ def test_the_index_covers_whole_texts(frame):
     ]
 
 
-def test_search_scores_by_bm25(frame):
+def test_search_scores_by_bm25_with_or_without_an_index(frame):
     texts = {"a": "water water", "b": "Water tax", "c": "tax law", "blank": " "}
     saved = frame(TRANSCRIPTS, [(name, name, text) for name, text in texts.items()])
-    ranked = search.rank_transcripts(saved, ["WATER!", "absent", "?"])
+    searches, index = ["WATER!", "absent", "?"], search.search_index(saved)
     rarity = math.log(1 + 1.5 / 2.5)
-    assert tuples(ranked, "search_text", "result_no", "video_id", "score") == [
-        ("WATER!", 1, "a", pytest.approx(rarity * 4.4 / 3.2)),
-        ("WATER!", 2, "b", pytest.approx(rarity)),
-    ]
+    for ranked in (
+        search.rank_transcripts(saved, searches),
+        search.rank_indexed(index, search.document_lengths(index), searches),
+    ):
+        assert tuples(ranked, "search_text", "result_no", "video_id", "score") == [
+            ("WATER!", 1, "a", pytest.approx(rarity * 4.4 / 3.2)),
+            ("WATER!", 2, "b", pytest.approx(rarity)),
+        ]
     assert dicts(search.rank_transcripts(frame(TRANSCRIPTS, []), ["water"])) == []
+    assert dicts(search.rank_transcripts(saved, ["?"])) == []
 
 
 def test_an_export_reads_back_exactly_and_replaces_the_one_before(spark, frame, tmp_path):
