@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelworks import queries
 from gavelworks.domain import FAILED, LANE, Limits
-from gavelworks.operators import reports
+from gavelworks.operators import reports, search
 from gavelworks.plans import crawl, ingest, maintenance, setup, transcription
 from gavelworks.plans.processing import Clock, Worker, recorded_services, system_clock
 from gavelworks.session import build_session
 from gavelworks.sources.archive import Archive
 from gavelworks.sources.catalog import Catalog, MissingTableError
+from gavelworks.sources.export import export_documents
 from gavelworks.sources.folders import scratch_scope
-from gavelworks.sources.tables import CORE_TABLES, JOB_RUNS, LANES, LISTING_PAGES, VIDEOS
+from gavelworks.sources.tables import (
+    CORE_TABLES,
+    JOB_RUNS,
+    LANES,
+    LISTING_PAGES,
+    TRANSCRIPTS,
+    VIDEOS,
+)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -91,6 +99,13 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return found.orderBy("search_text", "result_no")
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the finished transcripts as JSON lines."""
+    tables = Catalog(spark, options.catalog).current()
+    documents = search.search_documents(tables.read(VIDEOS), tables.read(TRANSCRIPTS))
+    print(export_documents(documents, options.output))
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite tables with their changes merged in."""
     chosen = (table for table in CORE_TABLES if table.name in options.tables)
@@ -165,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backlog)
     command(_index)
     command(_search).add_argument("searches", nargs="+")
+    command(_export).add_argument("--output", required=True, help="root folder of the editions")
     command(_compact).add_argument("tables", nargs="+", choices=[t.name for t in CORE_TABLES])
     command(_list, on_catalog=False)
     query = command(_query, on_catalog=False)

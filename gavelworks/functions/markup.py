@@ -47,6 +47,8 @@ _OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len,
 _ENTITIES = {f"&{name};": html5[name] for name in _OLD_NAMES} | {
     f"&{name}": character for name, character in html5.items()
 }
+
+# The first form that gives a character counts: a full name, a number, an old name.
 _ENTITY_FORMS = [
     r"\A&[a-zA-Z0-9]+;",
     r"\A&#(?:\d+|[xX]\p{XDigit}+);?",

@@ -37,8 +37,6 @@ def crawl_listings(
     fails twice in a row or hits the page limit. All crawls advance together in waves that double
     in length, so a short lookback costs one request and the longest crawl five waves. Pages that
     a wave fetched beyond the end of their crawl are left out.
-
-    A lane's optional `headers` map and `archive_id` go into its requests.
     """
     pages, ends = LISTING_PAGES.read(crawls.sparkSession), _ENDS.read(crawls.sparkSession)
     unfinished, first = crawls, 1
@@ -61,14 +59,13 @@ def land_pages(pages: DataFrame, folder: str) -> None:
 
 def _page_requests(crawls: DataFrame, first: int, last: int) -> DataFrame:
     is_paged = F.col("source") == SENATE
-    archive = {"_id": F.col("archive_id")} if "archive_id" in crawls.columns else {}
-    payload = F.to_json(record(**archive, page=F.col("page_no"), results=F.lit(ITEMS_PER_PAGE)))
+    asked = record(_id=F.col("archive_id"), page=F.col("page_no"), results=F.lit(ITEMS_PER_PAGE))
     numbered = crawls.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
     return numbered.withColumns(
         {
             "url": F.col("listing_url"),
             "http_method": F.when(is_paged, "POST").otherwise("GET"),
-            "payload": F.when(is_paged, payload),
+            "payload": F.when(is_paged, F.to_json(asked)),
         }
     )
 

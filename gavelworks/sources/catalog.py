@@ -34,9 +34,10 @@ class CommitConflictError(RuntimeError):
 
 def existing_path(spark: SparkSession, table: Table, path: str) -> str:
     """The path where a table is expected, or an error that names the missing table."""
-    if not Folder(spark, path).exists():
+    folder = Folder(spark, path)
+    if not folder.exists():
         raise MissingTableError(f"Table {table.name} is missing: nothing at {path}")
-    return path
+    return folder.path
 
 
 class Tables:

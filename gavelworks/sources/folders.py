@@ -23,6 +23,9 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not self._location.isAbsolute():
+            self._location = self._files.makeQualified(self._location)
+            self.path = self._location.toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

@@ -1,5 +1,6 @@
 """The declared tables: their columns, keys, defaults and rules."""
 
+import re
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -28,7 +29,7 @@ class Table:
     @property
     def types(self) -> dict[str, str]:
         """Column names with their Spark types, in order."""
-        return dict(column.split() for column in self.schema.split(","))
+        return dict(column.split() for column in re.split(r",\s", self.schema))
 
     @property
     def columns(self) -> list[str]:
@@ -101,10 +102,11 @@ JOB_LOGS = Table(
 )
 CORE_TABLES = (VIDEOS, TRANSCRIPTS, JOB_RUNS, JOB_LOGS)
 
+# The last two columns may be absent. They go into the listing requests of archives that need them.
 LANES = Table(
     "lanes",
     """lane string, state string, source string, listing_url string, page_prefix string,
-    media_prefix string, media_suffix string""",
+    media_prefix string, media_suffix string, archive_id string, headers map<string,string>""",
     key=("lane",),
 )
 MEDIA_OBJECTS = Table(

@@ -110,13 +110,17 @@ def test_a_crawl_pages_until_one_of_its_three_ends(frame, tmp_path):
     def archive(request):
         if request["http_method"] == "GET":
             return Reply(200, body="<html>")
-        number = json.loads(request["payload"])["page"]
+        asked = json.loads(request["payload"])
+        number = asked.pop("page")
+        assert (asked, request["headers"]) == ({"_id": "a1", "results": 50}, [("Referer", "r")])
         if request["state"] == "XB" and number in (2, 4, 5):
             return Reply(503, "busy")
         date = OLD if request["state"] == "XA" and number >= 2 else NEW
         return Reply(200, body=json.dumps({"allFiles": [{"_id": f"v{number}", "date": date}]}))
 
-    lanes = frame(LANES, [lane("XD", "house"), *(lane(s, "senate") for s in ("XA", "XB", "XC"))])
+    settings = {"archive_id": "a1", "headers": {"Referer": "r"}}
+    paged = (lane(state, "senate") | settings for state in ("XA", "XB", "XC"))
+    lanes = frame(LANES, [lane("XD", "house"), *paged])
     transport = LiveTransport(archive, sleep=lambda seconds: None, parallelism=2)
     crawl.land_pages(crawl.crawl_listings(crawl.new_crawls(lanes, NOW), transport), str(tmp_path))
 

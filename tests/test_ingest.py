@@ -183,6 +183,7 @@ def test_commands_on_a_catalog(command, data_dir, tmp_path):
     assert "|all  |*" in on_catalog("backlog")[1]
     assert on_catalog("index")[0] == 0
     assert on_catalog("search", "water budget")[1].count("|water budget|") == 10
+    assert "edition-" in on_catalog("export", "--output", str(tmp_path / "published"))[1]
     for wrong in (["health", "soon"], ["ingest", "--data", data_dir, "--state=XA"]):
         with pytest.raises(SystemExit):
             on_catalog(*wrong)

@@ -30,6 +30,12 @@ def test_health_bands_use_the_exact_rate(frame):
     ]
 
 
+def test_a_row_exactly_at_the_cutoff_is_kept_only_if_asked_for(frame):
+    runs = frame(JOB_RUNS, [run("edge", start_time=ago(days=1)), run("new", start_time=NOW)])
+    for inclusive, kept in ((False, [("new",)]), (True, [("edge",), ("new",)])):
+        assert tuples(reports.lookback_filter(runs, "start_time", 1, NOW, inclusive), "id") == kept
+
+
 @pytest.mark.parametrize("days", ["7", None, float("nan"), True, -1])
 def test_a_day_count_must_be_a_number(frame, days):
     with pytest.raises(ValueError, match="number of days"):
