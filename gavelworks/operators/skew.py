@@ -52,6 +52,16 @@ def lookup(
     return salted.join(answers, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_for_feed(
+    feed: DataFrame, table: DataFrame, on: list[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """A `lookup` for rows that come in copies, of which the result keeps one or more.
+
+    No salt tells copies apart, so they are dropped first if the join needs a shuffle.
+    """
+    return lookup(feed if fits_broadcast(table) else feed.distinct(), table, on, [row_id], how)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: list[str],

@@ -17,8 +17,7 @@ from gavelworks.functions.numbers import quotient
 from gavelworks.functions.text import has_text, null_to_empty
 from gavelworks.operators.lifecycle import apply_move, has_retries, move
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
-from gavelworks.operators.skew import lookup, spread, with_group_totals
-from gavelworks.session import fits_broadcast
+from gavelworks.operators.skew import lookup_for_feed, spread, with_group_totals
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.speech import SpeechOptions, SpeechProvider
 from gavelworks.sources.tables import TRANSCRIPTS
@@ -153,15 +152,6 @@ def lookup_transcripts(requests: DataFrame, transcripts: DataFrame) -> DataFrame
     return found.fillna({"transcript_found": False})
 
 
-def join_by_video(responses: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Join a feed of responses to one row per `video_id`.
-
-    No salt tells the copies of a response apart, so they are dropped first if a shuffle is needed.
-    """
-    rows = spread(responses) if fits_broadcast(table) else responses.distinct()
-    return lookup(rows, table, ["video_id"], ["response_id"], how)
-
-
 def unknown_videos(responses: DataFrame, videos: DataFrame) -> DataFrame:
     """The distinct `video_id`s that responses name but the catalog lacks."""
     named = responses.select("video_id").dropna().distinct()
@@ -173,7 +163,8 @@ def screen_responses(responses: DataFrame, unknown: DataFrame) -> DataFrame:
 
     Joining the few `unknown` videos instead of the many known ones leaves the texts unshuffled.
     """
-    flagged = join_by_video(responses, unknown.withColumn("is_unknown", F.lit(True)), "left")
+    flags = unknown.withColumn("is_unknown", F.lit(True))
+    flagged = lookup_for_feed(spread(responses), flags, ["video_id"], "response_id")
     reason = (
         F.when(~holds(F.col("status_code") == 200), "provider_error")
         .when(~F.col("is_good"), INVALID_JSON)

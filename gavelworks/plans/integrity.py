@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.operators import quality
-from gavelworks.operators.skew import lookup
+from gavelworks.operators.skew import lookup_for_feed
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import (
@@ -64,15 +64,15 @@ def check_foreign_keys(tables: Tables, read: Callable[[Table], DataFrame]) -> Da
         return reduce(DataFrame.union, (key.label(rows_of(key)) for key in FOREIGN_KEYS))
 
     def children(key: ForeignKey) -> DataFrame:
-        rows = read(key.table).select(*key.table.key, key.column).toDF("row_id", "parent_id")
-        return rows if key.table in CORE_TABLES else rows.distinct()
+        return read(key.table).select(*key.table.key, key.column).toDF("row_id", "parent_id")
 
     def orphans(key: ForeignKey) -> DataFrame:
-        lost = lookup(children(key), key.own(missing), ["parent_id"], ["row_id"], "inner")
+        lost = lookup_for_feed(children(key), key.own(missing), ["parent_id"], "row_id", "inner")
         return lost.select(F.col("row_id").cast("string"), "parent_id")
 
     def counts(key: ForeignKey) -> DataFrame:
-        return quality.orphan_counts(children(key), key.own(saved))
+        rows = children(key) if key.table in CORE_TABLES else children(key).distinct()
+        return quality.orphan_counts(rows, key.own(saved))
 
     absent = for_each_key(lambda key: quality.missing_parents(children(key), read(key.parent)))
     missing = materialize(absent, "missing")

@@ -8,7 +8,7 @@ from gavelworks.domain import MAX_RETRIES
 from gavelworks.functions.binding import holds
 from gavelworks.operators import discovery, merging, replay
 from gavelworks.operators.discovery import LISTING_ORDER
-from gavelworks.operators.skew import lookup, matching
+from gavelworks.operators.skew import lookup_for_feed, matching
 from gavelworks.plans import sync, transcription
 from gavelworks.plans.processing import Clock, system_clock
 from gavelworks.sources.catalog import Catalog, Tables
@@ -96,10 +96,10 @@ def apply_commands(
     def advance(tables: Tables, batch: DataFrame) -> None:
         tables.create(LAST_COMMANDS)
         videos = tables.read(VIDEOS)
-        marked = lookup(batch, tables.read(LAST_COMMANDS), ["video_id"], spread_by=["seq"])
+        marked = lookup_for_feed(batch, tables.read(LAST_COMMANDS), ["video_id"], "seq")
         fresh = marked.where(~holds(F.col("seq") <= F.col("last_seq")))
         audit = tables.append(COMMAND_AUDIT, replay.audit_commands(videos, fresh, max_retries))
         moved = tables.upsert(VIDEOS, replay.replayed_videos(videos, audit, clock()))
         tables.upsert(LAST_COMMANDS, moved.selectExpr("id AS video_id", "last_seq"))
 
-    return save_each_batch(commands, catalog, "commands", advance, lambda batch: batch.distinct())
+    return save_each_batch(commands, catalog, "commands", advance)
