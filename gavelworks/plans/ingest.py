@@ -14,6 +14,7 @@ from gavelworks.operators.reports import in_lane
 from gavelworks.operators.runs import COUNTERS, outcome_counters
 from gavelworks.plans import bookkeeping, maintenance, sync
 from gavelworks.plans.processing import Worker
+from gavelworks.session import side_by_side
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import CORE_TABLES
@@ -74,18 +75,19 @@ def _prepare(
     released = catalog.commit(maintenance.reset_stuck_videos, clock(), hours, lanes)
 
     discovery_start = clock()
-    judged = materialize(lanes.join(listings.failed_lanes(pages, lanes), LANE, "left"), "lanes")
-    healthy = lanes.join(judged.where(F.col("error_message").isNull()), LANE, "left_semi")
-    records = materialize(discovery.discover(pages, healthy), "records")
-
-    def merge(tables: Tables) -> None:
-        sync.report_pages(tables, pages, lanes)
-        sync.merge_records(tables, records, discovery.LISTING_ORDER, clock())
-
-    catalog.commit(merge)
+    problems = lanes.join(listings.failed_lanes(pages, lanes), LANE, "left")
+    judged, listed, _ = side_by_side(
+        catalog.spark,
+        lambda: materialize(problems.select(*LANE, "error_message"), "lanes"),
+        lambda: materialize(discovery.discover(pages, lanes), "records"),
+        lambda: catalog.commit(sync.report_pages, pages, lanes),
+    )
+    healthy = judged.where(F.col("error_message").isNull())
+    records = listed.join(healthy, LANE, "left_semi")
+    catalog.commit(sync.merge_records, records, discovery.LISTING_ORDER, clock())
     discovery_end = clock()
 
-    queue = worker.take_queue(healthy)
+    queue = worker.take_queue(lanes.join(healthy, LANE, "left_semi"))
     progress = runs.selectExpr("id AS run_id", *LANE, "start_time").join(judged, LANE)
     counted = {"stuck_reset": released, "items_discovered": records, "queued": queue}
     for name, rows in counted.items():

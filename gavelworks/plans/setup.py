@@ -1,7 +1,7 @@
 """Creating the catalog and loading existing data into it."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ def set_up(tables: Tables, data: dict[Table, DataFrame], as_of: datetime) -> Non
     counts = broken.groupBy("rule").count().collect()
     if counts:
         raise ConstraintError("; ".join(f"{rule} ({n} times)" for rule, n in sorted(counts)))
-    side_by_side(broken.sparkSession, lambda t: tables.replace(t, complete[t]), complete)
+    loads = (partial(tables.replace, table, rows) for table, rows in complete.items())
+    side_by_side(broken.sparkSession, *loads)
 
 
 def profile_columns(tables: Tables) -> DataFrame:

@@ -81,7 +81,7 @@ def concurrent_worker_claims(
     def claim(name: str) -> DataFrame:
         return workers[name].claim_downloads(queues[name]).select("id", F.lit(name).alias("worker"))
 
-    won = DataFrame.union(*side_by_side(spark, claim, workers))
+    won = DataFrame.union(*side_by_side(spark, lambda: claim("a"), lambda: claim("b")))
     claims = won.groupBy("id").agg(
         F.count("*").cast("int").alias("successful_claims"), F.min("worker").alias("worker")
     )

@@ -1,7 +1,8 @@
 """Session settings that the jobs rely on, and ways to keep a cluster busy."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +57,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def side_by_side(spark: SparkSession, job: Callable, inputs: Collection) -> list:
-    """The results of running an independent Spark job for each input, all at the same time."""
-    with ThreadPoolExecutor(max(len(inputs), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
-    return [run.result() for run in started]
+def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
+    """The results of independent Spark jobs, run at the same time in the caller's context."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        started = [pool.submit(copy_context().run, job) for job in inheriting]
+    return [job.result() for job in started]
