@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.domain import COMPLETED
-from gavelworks.functions.binding import record
+from gavelworks.operators.graphs import connected_components
 from gavelworks.operators.media import with_object_key
-from gavelworks.operators.skew import lookup, with_group_totals
-from gavelworks.sources.folders import materialize
+from gavelworks.operators.skew import with_group_totals
 
 _LINKING_FIELDS = ["original_video_url", "video_page_url", "checksum"]
 
@@ -43,40 +42,3 @@ def linked_recordings(videos: DataFrame, objects: DataFrame) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce("any_completed", "is_completed").alias("group_has_completed"),
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """A `component` label for every `node` that a link from `a` to another node `b` touches.
-
-    In each step every node merges into the neighbor with the lowest hash, or stays if that is
-    itself (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A fresh
-    hash per step shrinks any graph by a constant factor, so even a long chain takes only a
-    logarithmic number of ever smaller steps. Each starts from written tables, to keep plans short.
-    """
-    edges = materialize(links.where("a != b"), "links")
-    merges = []
-    while not edges.isEmpty():
-        merge = materialize(_lowest_neighbors(edges, seed=len(merges)), "merges")
-        merges.append(merge)
-        named = edges.withColumn("edge", F.xxhash64("a", "b"))
-        remaining = _relabel(_relabel(named, "a", merge), "b", merge).where("a != b")
-        undirected = remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges = materialize(undirected, "links")
-
-    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
-    for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels), "components")
-    return labels
-
-
-def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (record(rank=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in ("a", "b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
-    return offers.groupBy("node").agg(F.min("end")["node"].alias("component"))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labeled = lookup(rows, renamed, [column], spread_by=rows.columns)
-    return labeled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -123,9 +123,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             folder._files.delete(folder._location, True)
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
+def write_once(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write rows to a path that does not exist yet, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
