@@ -1,6 +1,6 @@
 """Texts as flat arrays, for the steps that work on bytes and words inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise, repeat
 
@@ -27,23 +27,41 @@ class Texts:
         bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * self.values.offset)
         self.data = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
         self.offsets = bounds - bounds[0]
+        self._is_null = texts.is_null()
+
+    def grams(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        return np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=1)
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The bytes between each start and its end."""
         data = self.data.tobytes()
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+        """What is left of each text when ascending, disjoint spans go. A null stays null."""
+        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(self.data)]])
+        stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+        offsets = self.offsets - offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        left = _binary(offsets, self.data[stays]).cast(pa.binary())
+        return pc.if_else(self._is_null, None, left)
+
 
 class Words:
-    """The words of some texts: those of text `i` are numbers `offsets[i]` to `offsets[i + 1]`."""
+    """The words of some texts: those of text `i` are numbers `offsets[i]` to `offsets[i + 1]`.
 
-    def __init__(self, texts: pa.Array):
+    `breaks` may name further positions in the bytes at which a new word begins.
+    """
+
+    def __init__(self, texts: pa.Array, breaks: Callable[[np.ndarray], np.ndarray] | None = None):
         self.texts = Texts(texts)
         data = self.texts.data
         self._inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         edge = np.ones(len(data) + 1, bool)
         edge[1:-1] = self._inside[1:] != self._inside[:-1]
         edge[self.texts.offsets] = True
+        if breaks:
+            edge[breaks(data)] = True
         self.starts = np.flatnonzero(edge[:-1] & self._inside)
         self.ends = np.flatnonzero(edge[1:] & self._inside) + 1
         self.offsets = np.searchsorted(self.starts, self.texts.offsets)
@@ -52,9 +70,7 @@ class Words:
     @cached_property
     def values(self) -> pa.Array:
         """Every word's bytes."""
-        parts = offsets_of(self.ends - self.starts), self.texts.data[self._inside]
-        buffers = [None, *map(pa.py_buffer, parts)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+        return _binary(offsets_of(self.ends - self.starts), self.texts.data[self._inside])
 
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """Every word's place in a list of the distinct words, and that list."""
@@ -142,3 +158,8 @@ def winnow(
     whole = cuts[:-1] < stops[text]
     starts, ends = cuts[:-1][whole], cuts[1:][whole] - 1 + window
     return text[whole], (lowest[starts] & _LOW_HALF).astype(np.int64), starts, ends
+
+
+def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

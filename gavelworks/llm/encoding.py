@@ -1,7 +1,8 @@
 """Texts to token ids, with a tokenizer file of the `tokenizers` library."""
 
+import re
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,8 @@ from tokenizers import Tokenizer
 
 from gavelworks.llm.arrays import Words, offsets_of, runs
 
-_WORDS_PER_CALL = 2048
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SAMPLE_TEXT = "The café's  STRASSE, Straße.\nÉté and 12 unbelievably\tlong words (so-so)..."
 
 
 class Encoder:
@@ -41,26 +43,28 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """For tokenizers that split at white space and drop it: each word is encoded only once.
+    """For tokenizers that split off runs of letters and drop white space: encodes each word once.
 
-    The ids equal those of `Encoder`, at a fraction of the work. A worker forgets its words and
-    starts anew when it holds more than `remembered_words`.
+    The ids equal those of `Encoder`, at a fraction of the work; a tokenizer of another kind is
+    refused. A worker forgets its words and starts anew when it holds over `remembered_words`.
     """
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = 750_000):
+    def __init__(self, tokenizer_file: str, remembered_words: int = 1_000_000):
         super().__init__(tokenizer_file)
         self._remembered_words = remembered_words
         self._forget()
+        sample = pa.array([_SAMPLE_TEXT])
+        if not np.array_equal(self.encode(sample)[0], Encoder.encode(self, sample)[0]):
+            raise ValueError(f"{tokenizer_file} does not encode words independently")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. No special token is added."""
         if max(len(self._entries), len(self._ids) // 8) > self._remembered_words:
             self._forget()
-        words = Words(texts)
+        words = Words(texts, _stops_after_letters)
         numbers, distinct = words.numbered()
-        entry = self._look_up(distinct.to_numpy(zero_copy_only=False))[numbers]
-        firsts = self._offsets[entry]
-        counts = self._offsets[entry + 1] - firsts
+        entry = self._look_up(distinct.to_numpy(zero_copy_only=False))
+        firsts, counts = self._offsets[entry][numbers], np.diff(self._offsets)[entry][numbers]
         return self._ids[runs(firsts, counts)], np.diff(offsets_of(counts)[words.offsets])
 
     def _forget(self) -> None:
@@ -72,10 +76,32 @@ class WordEncoder(Encoder):
         """The entries of some distinct words, made now for those that have none."""
         entries, n_known = self._entries, len(self._entries)
         found = np.array([entries.setdefault(word, len(entries)) for word in words], np.int64)
-        ids, counts = [self._ids], [np.diff(self._offsets)]
-        for new in batched(map(bytes.decode, words[found >= n_known]), _WORDS_PER_CALL):
-            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.int32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
+        ids, ends = [], []
+        for word in words[found >= n_known]:
+            ids += self._encode_word(word.decode(errors="replace"))
+            ends.append(len(ids))
+        self._offsets = np.append(self._offsets, len(self._ids) + np.array(ends, np.int64))
+        self._ids = np.append(self._ids, np.array(ids, np.int32))
         return found
+
+    def _encode_word(self, word: str) -> list[int]:
+        """A word of plain letters needs no splitting, and goes straight to the model."""
+        if _PLAIN_WORD.fullmatch(word):
+            spelled = word.translate(self._spellings)
+            return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer's first steps make of each plain letter."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normalize = normalizer.normalize_str if normalizer else str
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        return {ord(one): splitter.pre_tokenize_str(normalize(one))[0][0] for one in letters}
+
+
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    """Full stops and commas that follow an ASCII letter, and so never join its token."""
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[stops - 1] | 0x20
+    return stops[(before >= ord("a")) & (before <= ord("z"))]
