@@ -2,16 +2,28 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.llm import repetition, sharding, simhash, token_files
+from gavelworks.llm import (
+    byte_repeats,
+    decontamination,
+    licenses,
+    mixing,
+    pii,
+    repetition,
+    sharding,
+    simhash,
+    substrings,
+    token_files,
+)
 from gavelworks.llm.encoding import WordEncoder
 from gavelworks.operators.skew import spread
 from gavelworks.sources.folders import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +43,85 @@ def tokenize(
     return token_files.read_token_files(spark, output, with_ids=False)
 
 
+def benchmark_leaks(documents: DataFrame, data_dir: str) -> DataFrame:
+    """The matches between some documents and the folder's `benchmark.parquet`."""
+    benchmark = documents.sparkSession.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontamination.find_leaks(documents, benchmark)
+
+
+def weighted_mix(documents: DataFrame) -> mixing.Mix:
+    """A mix of as many words as the documents have, with `SOURCE_WEIGHTS` dealt out in turn."""
+    return mixing.plan_mix(documents, mixing.rotating_weights(documents, SOURCE_WEIGHTS))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, which ones and how nearly."""
+    documents = read_documents(spark, data_dir)
+    report = decontamination.contamination_report(documents, benchmark_leaks(documents, data_dir))
+    return report.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+
+
 def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum as read back from freshly written token files."""
     return tokenize(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span["is_certain"])
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the first document of its near-duplicate group."""
     groups = simhash.near_duplicates(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-word windows of earlier ones, and a digest of its rest."""
+    cleaned = substrings.remove_repeated_passages(read_documents(spark, data_dir))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
+    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 400-byte strings that occur twice, and a digest of its rest."""
+    cleaned = byte_repeats.remove_repeated_bytes(read_documents(spark, data_dir))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, the least free of their categories, and the sentences found."""
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumns({x: F.array_join(x, ",") for x in ("licenses", "sentence_ids")})
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the `weighted_mix` takes from each document, beside its source's target."""
+    return weighted_mix(spark.read.parquet(f"{data_dir}/documents.parquet")).usage()
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether the quality rules keep it."""
     return repetition.measure_documents(read_documents(spark, data_dir))
