@@ -54,8 +54,8 @@ def remove_indexed_repeats(documents: DataFrame, index: SuffixIndex) -> DataFram
     back as `doc_id`, the `kept` bytes, `n_bytes`, `n_removed` and the `removed` spans. A span may
     end inside a character, which is why the rest is binary.
 
-    Null, empty and short texts stay as they are. Repeated rows are copies of each other. A row
-    without a `doc_id` neither loses bytes nor takes any from others.
+    Null, empty and short texts stay as they are. Rows alike in id and text are one document,
+    not copies. A row without a `doc_id` neither loses bytes nor takes any from others.
     """
     return _remove_matched(documents, index.long_matches(), index.min_length)
 
@@ -79,7 +79,7 @@ def _remove_matched(documents: DataFrame, matches: DataFrame, min_length: int) -
 
 def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
     start, end = F.col("start"), F.col("end")
-    places = F.collect_list(F.struct("prefix_hash", "start", "end")).alias("places")
+    places = F.collect_set(F.struct("prefix_hash", "start", "end")).alias("places")
     contexts = save(
         texts.join(matches.groupBy(*_DOCUMENT).agg(places), _DOCUMENT)
         .select(*_DOCUMENT, "text", F.inline("places"))
