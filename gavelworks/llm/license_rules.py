@@ -24,7 +24,7 @@ KEYWORDS = [
     *"available distribut domain permission published released reserved software".split(),
 ]
 
-_OFFERED = "(?:licensed|released|distributed|published|available)"
+_OFFERED = "(?<!not )(?:licensed|released|distributed|published|available)"
 _UNDER = f"{_OFFERED} under (?:the terms of )?(?:the |an? )?"
 _FREE_SOFTWARE = "you can redistribute it and or modify it under the terms of the "
 _GRANTED = f"(?:{_UNDER}|{_FREE_SOFTWARE}|spdx license identifier )"
