@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavelworks.llm.arrays import blocks, offsets_of, owners, runs, scramble, window_hashes
-from gavelworks.llm.staging import identity, save, unused_name
+from gavelworks.llm.staging import broadcast, identity, save, unused_name
 
 _GRAM = 4
 _SLOTS_PER_GRAM_BITS = 4
@@ -147,7 +147,7 @@ def find_leaks(
     leaks = texts.select("document", *(F.lit(0).cast("long").alias(x) for x in shape.names[1:]))
     leaks = leaks.limit(0)
     for item_ids, items in _benchmark_blocks(benchmark, block_chars):
-        shared = spark.sparkContext.broadcast((item_ids, Matcher(items, error_rate)))
+        shared = broadcast(spark, (item_ids, Matcher(items, error_rate)))
         leaks = leaks.union(save(texts.mapInArrow(partial(_search, shared), shape), "leaks"))
         shared.unpersist()
     return leaks

@@ -1,8 +1,10 @@
 """Intermediate tables, row identities and running sums that the corpus operators share."""
 
+import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def save(rows: DataFrame, label: str) -> DataFrame:
     return save_at(rows, scratch_path(rows.sparkSession, label))
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object to each worker once, with its class, so that none needs this package."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
+
+
 def identity(*content: str) -> Column:
     """A join key that is never null and tells apart rows that share a `doc_id` but no content."""
     hashes = {f"{name}_hash": F.xxhash64(name) for name in content}
@@ -68,3 +75,10 @@ def running_sums(rows: DataFrame, keys: list[str], order: list[str], **values: C
     ranges = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
     summed = with_running_sums(save(ranges, "ranges"), keys, order, **values)
     return summed.select(*rows.columns, *values)
+
+
+class _WithCode(bytes):
+    """A cloudpickle that a broadcast's plain unpickling turns back into its object."""
+
+    def __reduce__(self):
+        return pickle.loads, (bytes(self),)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.llm.arrays import blocks, offsets_of, owners
 from gavelworks.llm.encoding import Encoder
-from gavelworks.llm.staging import save_at
+from gavelworks.llm.staging import broadcast, save_at
 from gavelworks.session import task_count
 from gavelworks.sources.folders import Folder
 
@@ -62,7 +62,7 @@ def write_token_files(
         .sortWithinPartitions("place", "tie", "doc_id")
         .select("doc_id", "text")
     )
-    write = partial(_write_file, folder.uri, spark.sparkContext.broadcast(encoder), layout)
+    write = partial(_write_file, folder.uri, broadcast(spark, encoder), layout)
     earlier_files = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier_files), F.lit(0))
     files = ordered.mapInArrow(write, _FILES).withColumn("start", start)
