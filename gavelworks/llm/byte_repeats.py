@@ -108,7 +108,7 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> Da
 
 
 def _compare(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per context, the `first` and `last` string known to repeat; then those still to be counted."""
+    """Per context, the `first` and `last` string known to repeat; then those left to count."""
     for block in blocks(batches):
         contexts, prefix = Texts(block["text"]), block["prefix_hash"].to_numpy()
         n_strings = np.diff(contexts.offsets) - min_length + 1

@@ -117,7 +117,7 @@ class Matcher:
         return table
 
     def _share_enough_grams(self, joined: str, regions: np.ndarray) -> np.ndarray:
-        """Spares chance hits the verification: an edit spoils at most `_GRAM` of an item's grams."""
+        """Spares chance hits the verification: one edit spoils at most `_GRAM` grams."""
         _, item, start, end = regions.T
         grams, table, shared = _gram_hashes(joined), self._gram_table, np.zeros(len(item), np.int64)
         step = offsets_of(end - start)[:-1] // _CHARS_PER_FILTER_STEP

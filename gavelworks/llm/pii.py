@@ -149,6 +149,6 @@ def _running_totals(numbers: Column, count: Column) -> Column:
 
     def add_earlier(sums: Column, bit: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), bit)
-        return F.transform(sums, lambda one, at: one + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
 
     return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(count)) - 1), numbers, add_earlier)

@@ -95,7 +95,8 @@ KINDS = {
         certain=True,
     ),
     "local_phone": Kind(
-        r"[(0-9](?<![(+0-9].)(?<![0-9][ .-].)[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
+        r"[(0-9](?<![(+0-9].)(?<![0-9][ .-].)"
+        r"[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
         lambda value: value.rlike(r"^(?:\([2-9][0-9]{2}\) |[2-9][0-9]{2}[.-])[2-9]"),
         "call fax mobile phone tel telefon teléfono téléphone",
     ),

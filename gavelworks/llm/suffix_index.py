@@ -172,10 +172,11 @@ def _suffix_array(suffixes: DataFrame) -> DataFrame:
 def _sample_suffixes(
     min_length: int, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    reach = min_length - depth + 1
     for block in blocks(batches, 1 << 17):
         texts = Texts(block["text"])
         hashes = texts.grams() * GOLDEN
-        row, chosen, starts, ends = winnow(hashes, texts.offsets, min_length, min_length - depth + 1)
+        row, chosen, starts, ends = winnow(hashes, texts.offsets, min_length, reach)
         first, run_ends = _periodic_runs(texts, hashes[chosen], starts, ends)
         row, chosen = row[first], chosen[first]
         bounds = {"start": starts[first], "end": ends[first], "run_end": run_ends}

@@ -15,7 +15,7 @@ BSD_SOURCE = """ * 1. Redistributions of source code must retain the above copyr
 BSD_BINARY = """ * 2. Redistributions in binary form must reproduce the above copyright notice,
  *    this list of conditions and the following disclaimer in the documentation.
 """
-BSD_ENDORSEMENT = """ * 3. Neither the name of Example Works nor the names of its contributors may be
+BSD_ENDORSEMENT = """ * 3. Neither the name of Example Works nor those of its authors may be
  *    used to endorse or promote products derived from this software without permission.
 """
 MIT = """# Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -30,7 +30,7 @@ the License, or (at your option) any later version."""
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "junk### RELEASED!! UNDER!! THE!! MIT!! LICENCE.!!": (["MIT"], "permissive"),
-    "no stop before\nLicensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
+    "no stop\nLicensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
     "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC"], "restricted"),
     "Licensed under CC BY 4.0.": (["CC-BY"], "permissive"),

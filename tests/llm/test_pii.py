@@ -76,7 +76,8 @@ def examples(seed, count):
 
 def test_certain_spans_are_those_of_the_plain_patterns(corpus):
     draw = random.Random(1)
-    parts = [*"0019 .-@+()a_%😀\n", "4111 1111 1111 1111", "a@b.co", "1.2.3.4", "255", "256", "+49 30"]
+    parts = [*"0019 .-@+()a_%😀\n", "4111 1111 1111 1111", "a@b.co", "1.2.3.4"]
+    parts += ["255", "256", "+49 30"]
     texts = [None, "", "a@b.c_d@e.f+g@h.i", "1.2.3.4.5.6.7.8", "000000000000000000000255.1.1.1"]
     texts += ["".join(draw.choices(parts, k=40)) for _ in range(300)]
     found = mapping(find_personal_data(corpus(texts)), "doc_id", "spans")
@@ -100,7 +101,8 @@ def test_expectation_maximization_recovers_the_labelers_accuracies():
     accuracies = np.array([0.95, 0.9, 0.75, 0.6, 0.5])
     truth = np.where(draw.random((20_000, 1)) < 0.3, 1, -1)
     votes = np.where(draw.random((20_000, 5)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= draw.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert label_model.estimate_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.02)
 
 

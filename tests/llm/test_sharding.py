@@ -48,7 +48,8 @@ def test_one_more_shard_moves_few_rows(spark):
 
 
 def test_a_crowded_key_overflows_and_odd_rows_get_slots(corpus):
-    rows = [(n, "copy") for n in range(40)] + [(None, None), (1, ""), (1, ""), (2, prose(0, 50_000))]
+    rows = [(n, "copy") for n in range(40)]
+    rows += [(None, None), (1, ""), (1, ""), (2, prose(0, 50_000))]
     documents = with_clashing_columns(corpus(rows)).withColumn("shard", F.lit("old"))
     sharded = assign_shards(documents, Ring(8), key="text")
     assert loads(sharded) == [5] * 4 + [6] * 4

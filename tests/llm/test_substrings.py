@@ -53,7 +53,8 @@ def test_the_rest_keeps_its_white_space_and_odd_rows_lose_nothing(corpus):
 def test_doubling_goes_on_until_no_candidate_survives(corpus):
     documents = corpus([prose(1, 500), prose(1, 230), prose(1, 99), prose(1, 49), prose(2, 500)])
     assert [level.length for level in doubling_levels(documents)] == [13, 25, 50, 100, 200]
-    assert mapping(longest_repeats(documents, 50, 50), "doc_id", "length") == {0: 200, 1: 200, 2: 50}
+    longest = longest_repeats(documents, 50, 50)
+    assert mapping(longest, "doc_id", "length") == {0: 200, 1: 200, 2: 50}
 
 
 def test_tables_without_repeats_stay_as_they_are(corpus):

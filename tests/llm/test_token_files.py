@@ -65,7 +65,7 @@ def test_documents_come_back_in_order_of_id(spark, corpus, tmp_path):
     held = list(sequences)
     assert pa.total_allocated_bytes() <= allocated
     assert {(len(ids), len(mask), ids.flags.owndata) for ids, mask in held} == {(16, 16, False)}
-    assert [x for ids, mask in held for x, on in zip(ids.tolist(), mask.to_pylist()) if on] == stream
+    assert [one for ids, mask in held for one in ids[mask.to_pylist()].tolist()] == stream
 
 
 def test_documents_run_on_across_batches_with_any_tokenizer(spark, corpus, tmp_path):
