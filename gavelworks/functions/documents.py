@@ -8,22 +8,40 @@ from gavelworks.functions.binding import holds, let
 # JSON options under which timestamps survive to the microsecond.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_END = "end of document"
+# Spark's own JSON parser gives up on a string of over 20 million characters, unless told otherwise.
+_LONG_TEXT = 20_000_000
+_LONG_AND_STRICT = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# No variant holds more than 128 MiB, which a document of half that size can need.
+_UNSURE_BYTES = 64 * 1024 * 1024
 
 
 def parse_document(text: Column) -> Column:
     """JSON text as a variant; null unless the whole text is one valid value.
 
-    Spark stops reading after the first value. Parsing the text as the head of a two-element array
-    makes trailing junk an error too.
+    Spark stops reading after the first value. The text is therefore parsed as the head of an array
+    that ends with the text's own hash, a mark that trailing junk cannot imitate.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    parsed = F.when(
+        F.octet_length(text) < _LONG_TEXT, F.try_parse_json(wrapped).try_cast("array<variant>")
+    ).otherwise(F.from_json(wrapped, "array<variant>", _LONG_AND_STRICT))
 
     def head(values: Column) -> Column:
-        is_whole = (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == _END)
+        is_whole = (F.size(values) == 2) & (F.get(values, 1).try_cast("long") == mark)
         return F.when(is_whole, values[0])
 
-    return let(wrapped.try_cast("array<variant>"), head)
+    return let(parsed, head)
+
+
+def may_be_too_large(text: Column) -> Column:
+    """Whether a text that did not parse may be valid JSON all the same."""
+    return F.octet_length(text) > _UNSURE_BYTES
 
 
 def is_object(document: Column) -> Column:

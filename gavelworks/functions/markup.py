@@ -30,11 +30,18 @@ _MARKUP = "<(?:{})".format(
     )
 )
 
-# An anchor that is never closed ends with the item, cell or block that holds it.
-_BLOCK_EDGE = "/?(?:a|li|dt|dd|td|th|tr)|/(?:p|div|ul|ol|table|body)"
-_CLOSED_CONTENT = rf"(?:[^<]++|(?!</?a{_NAME_END})(?:{_MARKUP}|<))*+(?=</a{_NAME_END})"
-_UNCLOSED_CONTENT = rf"(?:[^<]++|(?!<(?:{_BLOCK_EDGE}){_NAME_END})(?:{_MARKUP}|<))*+"
-_ANCHOR = rf"<a{_NAME_END}{_TAG_REST}(?:{_CLOSED_CONTENT}|{_UNCLOSED_CONTENT})"
+# The elements that give a page its structure: the parts of tables, list items, and other blocks.
+_CELLS = "caption tbody td tfoot th thead tr".split()
+_ITEMS = "dd dt li".split()
+_LISTS = "dl ol ul".split()
+_BLOCKS = "article aside blockquote div footer h1 h2 h3 h4 h5 h6 header main nav p section".split()
+_STRUCTURE = rf"</?(?:{'|'.join([*_CELLS, *_ITEMS, *_LISTS, *_BLOCKS, 'table'])}){_NAME_END}"
+
+# An anchor reaches up to the next anchor tag. If it is the first in a paragraph, so does its match.
+_ANCHOR_TAG = rf"</?a{_NAME_END}"
+_PARAGRAPH = rf"<p{_NAME_END}{_TAG_REST}(?:[^<]++|(?!{_ANCHOR_TAG}|{_STRUCTURE})(?:{_MARKUP}|<))*+"
+_ANCHOR = rf"(?:{_PARAGRAPH})?<a{_NAME_END}{_TAG_REST}(?:[^<]++|(?!{_ANCHOR_TAG})(?:{_MARKUP}|<))*+"
+_TAG_OR_RUN = rf"{_STRUCTURE}{_TAG_REST}|(?:[^<]++|(?!{_STRUCTURE})(?:{_MARKUP}|<))++"
 
 _OTHER_ATTRIBUTE = rf"[\s/]*+(?!href[\s/=>])[^\s/=>]++\s*+(?:{_VALUE})?+"
 _HREF = (
@@ -57,18 +64,66 @@ _ENTITY_FORMS = [
 
 
 def links(page: Column) -> Column:
-    """The decoded `href` and trimmed `link_text` of every `a` element of a page, in order."""
+    """The decoded `href` and trimmed `link_text` of every `a` element of a page, in order.
+
+    As in a browser, an anchor that is still open at the end of its block goes on as a new link in
+    each following block that has text, but never beyond its table cell.
+    """
     found = F.regexp_extract_all(page, F.lit(f"(?is)(?=<)(?:({_ANCHOR})|{_MARKUP})"), 1)
 
-    def link(anchor: Column) -> Column:
-        href = F.regexp_extract(anchor, _HREF, 1)
-        text = F.regexp_replace(F.regexp_replace(anchor, f"(?is){_MARKUP}", ""), "\r\n?", "\n")
-        return let(
-            F.transform(F.array(_keep_parameters(href), text), _decode_entities),
-            lambda decoded: record(href=decoded[0], link_text=trim(decoded[1])),
+    def plain(part: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(part, f"(?is){_MARKUP}", ""), "\r\n?", "\n")
+
+    def records(decoded: Column) -> Column:
+        paired = F.transform(decoded, lambda text: record(href=decoded[0], link_text=trim(text)))
+        return F.filter(paired, lambda link, at: (at == 1) | (at > 1) & (link["link_text"] != ""))
+
+    def anchor_links(match: Column) -> Column:
+        anchor = F.regexp_replace(match, rf"(?is)\A{_PARAGRAPH}", "")
+        href = _keep_parameters(F.regexp_extract(anchor, _HREF, 1))
+        split = F.when(anchor.rlike(f"(?i){_STRUCTURE}"), _parts(anchor, match.rlike(r"\A<[pP]")))
+        texts = F.transform(split.otherwise(F.array(anchor)), plain)
+        return let(F.transform(F.concat(F.array(href), texts), _decode_entities), records)
+
+    return F.flatten(F.transform(F.array_remove(found, ""), anchor_links))
+
+
+def _parts(anchor: Column, in_paragraph: Column) -> Column:
+    """Cut an anchor's reach wherever a block around it ends, and end it with its table cell.
+
+    The fold keeps the names of the blocks opened inside the anchor, innermost first.
+    """
+
+    def advance(state: Column, token: Column) -> Column:
+        name, closes, inner = token["name"], token["closes"], state["inner"]
+        depth = F.array_position(inner, name).cast("int")
+        is_edge = name.isin(_CELLS) | closes & (name == "table")
+        ended = state["ended"] | is_edge & ~F.array_contains(inner, "table")
+        is_next_item = name.isin(_ITEMS) & ~F.arrays_overlap(inner, F.lit([*_LISTS, "table"]))
+        ends_block = F.when(closes, depth == 0).otherwise(is_next_item | state["in_paragraph"])
+        done, part = state["done"], state["part"]
+        cuts = (name != "") & (ends_block | (part == ""))
+        return record(
+            done=F.when(cuts, F.array_append(done, part)).otherwise(done),
+            part=F.when(cuts, "").when(ended, part).otherwise(F.concat(part, token["text"])),
+            inner=F.when(cuts, nothing)
+            .when(name == "", inner)
+            .when(closes, F.slice(inner, depth + 1, F.size(inner)))
+            .otherwise(F.concat(F.array(name), inner)),
+            in_paragraph=F.when(cuts, ~closes & (name == "p")).otherwise(state["in_paragraph"]),
+            ended=ended,
         )
 
-    return F.transform(F.array_remove(found, ""), link)
+    def read(token: Column) -> Column:
+        name = F.lower(F.regexp_extract(token, rf"(?i)\A(?={_STRUCTURE})</?(\w+)", 1))
+        return record(text=token, name=name, closes=token.startswith("</"))
+
+    nothing = F.array().cast("array<string>")
+    start = record(
+        done=nothing, part=F.lit(""), inner=nothing, in_paragraph=in_paragraph, ended=F.lit(False)
+    )
+    tokens = F.transform(F.regexp_extract_all(anchor, F.lit(f"(?is){_TAG_OR_RUN}"), 0), read)
+    return F.aggregate(tokens, start, advance, lambda end: F.array_append(end["done"], end["part"]))
 
 
 def _keep_parameters(href: Column) -> Column:

@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gavelworks.functions import dates, documents, errors, markup, naming, numbers, text
+from gavelworks.functions.binding import once
 from tests.support import tuples
 
 FEW_LARGE_BATCHES = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -209,6 +210,40 @@ def test_links_in_untidy_markup(evaluate):
     check(evaluate, links_of, cases)
 
 
+def test_unclosed_anchors_end_and_reopen_as_in_a_browser(evaluate):
+    cases = {
+        "<table><tr><td><a href=1>TBA</td><td>May 9</a></td></tr></table>": [["1", "TBA"]],
+        "<table><td><a href=1>TBA<td>x</table>after": [["1", "TBA"]],
+        "<a href=1><table><tr><td>in</td><td>side</td></tr></table>!</a>": [["1", "inside!"]],
+        "<div><a href=1><div>Budget</div> May 9</div>": [["1", "Budget May 9"]],
+        "<p><a href=1>Part 1</p><p>May 9</p>": [["1", "Part 1"], ["1", "May 9"]],
+        "<P>See <b>it</b> <a href=1>one<p>two<p>three</a>": [
+            ["1", "one"],
+            ["1", "two"],
+            ["1", "three"],
+        ],
+        "<ul><li><a href=1>one<li>two</li></ul>": [["1", "one"], ["1", "two"]],
+        "<ul><li><a href=1>a<ul><li>b<li>c</ul>d</li></ul>": [["1", "abcd"]],
+        "<div><a href=1>a<!-- </div> -->b</a></div>c": [["1", "ab"]],
+    }
+    check(evaluate, links_of, cases)
+
+
+def test_json_cannot_imitate_the_end_mark_and_may_hold_very_long_strings(spark):
+    def length_read(text):
+        found = documents.string_at(documents.parse_document(F.col("text")), "$.a")
+        return spark.range(1).select(once(text, "text")).select(F.length(found)).first()[0]
+
+    def document(length, junk=""):
+        return F.expr(f"""concat('{{"a":"', repeat('x', {length} + id), '"}}{junk}')""")
+
+    assert length_read(F.lit('{"a":"x"},"end of document"] junk')) is None
+    assert length_read(F.lit('{"a":"x"},0] junk')) is None
+    assert length_read(document(19_000_000)) == 19_000_000
+    assert length_read(document(21_000_000)) == 21_000_000
+    assert length_read(document(21_000_000, junk=" junk")) is None
+
+
 def test_every_named_entity_is_decoded(evaluate):
     content = "".join(f"[&{name}]" for name in html5)
     assert evaluate(links_of, [f"<a href=x>{content}</a>"]) == [[["x", html.unescape(content)]]]
