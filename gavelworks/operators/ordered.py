@@ -18,7 +18,6 @@ from gavelworks.session import task_count
 
 SLICE = "_slice"
 
-_MAX_SLICES = 8192
 _MAX_TIE_CUTS = 1024
 _VALUES_PER_SLICE_BITS = 12
 
@@ -30,7 +29,7 @@ def with_slices(rows: DataFrame, position: Column, tie_break: Column | None = No
     several slices, its rows are cut further at some of their own `tie_break` strings.
     """
     placed = rows.withColumn("_position", position.cast("double"))
-    count = min(4 * task_count(rows.sparkSession), _MAX_SLICES)
+    count = 4 * task_count(rows.sparkSession)
     cuts = placed.approxQuantile("_position", [n / count for n in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     cut = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket").transform(placed)
@@ -61,17 +60,8 @@ def with_running_max(
 
 def with_row_numbers(sliced: DataFrame, order: list[str], name: str) -> DataFrame:
     """Number all rows from 1, across groups. Only the sizes of the slices meet in one place."""
-
-    def rows_before(size: Column, place: Column) -> Column:
-        earlier = F.slice("sizes.count", 1, place)
-        total = F.aggregate(earlier, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-        return F.struct(size[SLICE].alias(SLICE), total.alias("_before"))
-
-    sizes = F.sort_array(F.collect_list(F.struct(SLICE, "count"))).alias("sizes")
-    counted = sliced.groupBy(SLICE).count().agg(sizes)
-    offsets = counted.select(F.inline(F.transform("sizes", rows_before)))
-    number = F.col("_before") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return sliced.join(offsets, SLICE).withColumn(name, number).drop(SLICE, "_before")
+    numbered = with_running_sums(sliced, [], order, **{name: F.lit(1)})
+    return numbered.drop(f"{name}_total")
 
 
 def with_value_ranks(histogram: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:

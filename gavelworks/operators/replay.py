@@ -58,7 +58,7 @@ def audit_commands(
         blocks, most_blocks = _gather(steps, F.lit(0), "video_id").join(starts, "video_id"), 1
 
     advance = partial(_advance, max_retries=max_retries)
-    states = _reachable_states(F.col("start"), max_retries)
+    states = _reachable_states(F.col("start"), max_retries, longest)
     traced = _trace(blocks, advance, states, most_blocks, block_size)
     before, step = F.col("before"), F.col("step")
     return traced.select(
@@ -121,10 +121,12 @@ def _state(status: Column, retry_count: Column) -> Column:
     return record(status=status, retry_count=retry_count)
 
 
-def _reachable_states(start: Column, max_retries: int) -> Column:
+def _reachable_states(start: Column, max_retries: int, most_steps: int) -> Column:
     """Every state that commands can lead to: counts only reset to 0 or climb to the limit."""
     first_count = start["retry_count"]
-    climb = F.sequence(F.least(first_count, F.lit(0)), F.lit(max_retries))
+    lowest = F.least(first_count, F.lit(0))
+    from_below = F.sequence(lowest, F.least(lowest + most_steps, F.lit(0)).cast("int"))
+    climb = F.array_union(from_below, F.sequence(F.lit(0), F.lit(max_retries)))
     counts = F.array_union(climb, F.array(first_count))
     statuses = F.array_union(F.lit(VIDEO_STATUSES), F.array(start["status"]))
     return F.flatten(F.transform(statuses, lambda s: F.transform(counts, lambda n: _state(s, n))))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 _REQUIRED = {
     # A JSON object that repeats a member is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A queue of any length is cut to size in each task, before its shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
     # Streams remember every outcome id, which would not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
