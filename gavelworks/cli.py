@@ -2,6 +2,7 @@
 
 import argparse
 import pkgutil
+import socket
 import sys
 from collections.abc import Callable
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavelworks import queries
 from gavelworks.domain import FAILED, LANE, Limits
 from gavelworks.operators import reports, search
-from gavelworks.plans import crawl, ingest, maintenance, setup, transcription
+from gavelworks.plans import crawl, ingest, setup, transcription
 from gavelworks.plans.processing import Clock, Worker, recorded_services, system_clock
 from gavelworks.session import build_session
 from gavelworks.sources.archive import Archive
@@ -27,6 +28,8 @@ from gavelworks.sources.tables import (
     VIDEOS,
 )
 
+_ALL_ROWS = 2**31 - 1
+
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 after a fatal error, but not after failed videos."""
@@ -36,7 +39,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         with scratch_scope(spark):
             result = options.run(spark, options)
             if result is not None:
-                result.show(options.rows, truncate=False)
+                _deliver(result, options)
     except (MissingTableError, ValueError, ingest.RunFailedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -49,7 +52,7 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     loaded = CORE_TABLES if options.data else ()
     data = {table: Archive(spark, options.data).read(table) for table in loaded}
     catalog.commit(setup.set_up, data, options.clock())
-    return setup.profile_columns(catalog.current())
+    return setup.profile_columns(catalog)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -62,7 +65,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> None:
     """Discover, store and transcribe the hearings of all lanes."""
     closed = ingest.ingest_cycle(*_job_inputs(spark, options))
-    reports.run_summary(closed).orderBy(LANE).show(options.rows, truncate=False)
+    _deliver(reports.run_summary(closed).orderBy(LANE), options)
     if n_failed := closed.where(closed.status == FAILED).count():
         raise ingest.RunFailedError(f"Lanes with a failed run: {n_failed}")
 
@@ -106,10 +109,11 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     print(export_documents(documents, options.output))
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite tables with their changes merged in."""
-    chosen = (table for table in CORE_TABLES if table.name in options.tables)
-    Catalog(spark, options.catalog).commit(maintenance.compact, *chosen)
+def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the Parquet folder that now holds each core table."""
+    tables = Catalog(spark, options.catalog).current()
+    for table in CORE_TABLES:
+        print(table.name, *tables.paths(table))
 
 
 def _list(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,10 +122,18 @@ def _list(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rehearse a ready-made query on a folder of tables, keeping only its result."""
-    result = queries.available()[options.name](spark, options.data)
-    return result.write.parquet(options.output) if options.output else result
+    return queries.available()[options.name](spark, options.data)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    """Write or print a result whole, unless fewer rows were asked for."""
+    wanted = result if options.rows is None else result.limit(options.rows)
+    if options.output:
+        wanted.write.parquet(options.output)
+    else:
+        wanted.show(_ALL_ROWS, truncate=False)
 
 
 def _job_inputs(
@@ -137,7 +149,7 @@ def _job_inputs(
     else:
         services, pages = recorded_services(archive), archive.read(LISTING_PAGES)
     limits = Limits(options.max_retries, options.stuck_hours, options.queue_limit)
-    return Worker(catalog, services, options.clock, limits), lanes, pages
+    return Worker(catalog, services, options.clock, limits, options.worker), lanes, pages
 
 
 def _fixed_clock(text: str) -> Clock:
@@ -151,7 +163,10 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, on_catalog: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        added.add_argument("--rows", type=int, default=1000, help="most rows to print")
+        added.add_argument("--rows", type=int, help="most rows to give; all by default")
+        added.add_argument(
+            "--output", required=run is _export, help="folder to write to, instead of printing"
+        )
         if on_catalog:
             added.add_argument("--catalog", required=True, help="root folder of the saved tables")
             added.add_argument("--as-of", dest="clock", type=_fixed_clock, help="take this as now")
@@ -167,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     all_lanes.add_argument("--days", type=int, default=1, help="lookback of live crawls")
     for job in (one_lane, all_lanes):
         job.add_argument("--data", required=True, help="folder of the lanes and recorded replies")
+        job.add_argument("--worker", default=socket.gethostname(), help="the name on the runs")
         job.add_argument("--max-retries", type=int, default=Limits.max_retries)
         job.add_argument("--stuck-hours", type=float, default=Limits.stuck_hours)
         job.add_argument("--queue-limit", type=int, default=Limits.queue_limit)
@@ -180,11 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_backlog)
     command(_index)
     command(_search).add_argument("searches", nargs="+")
-    command(_export).add_argument("--output", required=True, help="root folder of the editions")
-    command(_compact).add_argument("tables", nargs="+", choices=[t.name for t in CORE_TABLES])
+    command(_export)
+    command(_locate)
     command(_list, on_catalog=False)
     query = command(_query, on_catalog=False)
     query.add_argument("name", choices=queries.available(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of tables")
-    query.add_argument("--output", help="new folder for the result, instead of printing it")
     return parser

@@ -111,4 +111,5 @@ def discovery_results(events: DataFrame, within_hours: float = STUCK_HOURS) -> D
         F.when(in_time, F.col("nearest.kind")).otherwise("unanswered").alias("result"),
         F.when(in_time, F.bitwise_not("nearest.rank")).alias("result_id"),
         F.when(in_time, quotient(wait, SECOND)).alias("wait_seconds"),
+        "happened_at",
     )

@@ -201,12 +201,22 @@ def successes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"succeeded": F.lit(True), **no_error})
 
 
+def download_move() -> Column:
+    """The move for a download's result, by `succeeded`, `object_key` and its error."""
+    return _settling(move(DOWNLOADED, [DOWNLOADING], s3_key=F.col("object_key")), DOWNLOAD_CONTEXT)
+
+
+def transcription_move() -> Column:
+    """The move for a transcription's result, by `succeeded` and its error."""
+    return _settling(move(COMPLETED, [TRANSCRIBING]), TRANSCRIPTION_CONTEXT)
+
+
 def finish_downloads(
     videos: DataFrame, results: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:
     """Record the `object_key` of each result that `succeeded`, and the error of the others."""
-    stored = move(DOWNLOADED, [DOWNLOADING], s3_key=F.col("object_key"))
-    return transition(videos, _settling(results, stored, DOWNLOAD_CONTEXT), as_of, max_retries)
+    requests = results.select("video_id", download_move().alias("move"))
+    return transition(videos, requests, as_of, max_retries)
 
 
 def claim_transcriptions(
@@ -233,17 +243,11 @@ def claim_transcriptions(
     return checked.withColumn("applied", F.col("applied") | (F.col("route") == "claimed"))
 
 
-def claim_stored(videos: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES) -> DataFrame:
-    """Claim for transcription the videos that are ready for it at their own stored location."""
-    ready = videos.where(is_transcribable(max_retries))
-    return _overwrite(ready, status=TRANSCRIBING, last_error=None, updated_at=instant(as_of))
-
-
 def finish_transcriptions(
     videos: DataFrame, results: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:
     """Complete the video of each result that `succeeded`, and record the error of the others."""
-    requests = _settling(results, move(COMPLETED, [TRANSCRIBING]), TRANSCRIPTION_CONTEXT)
+    requests = results.select("video_id", transcription_move().alias("move"))
     return transition(videos, requests, as_of, max_retries)
 
 
@@ -275,6 +279,12 @@ def reset_stuck(videos: DataFrame, as_of: datetime, hours: float = STUCK_HOURS)
     return _overwrite(stuck, status=FAILED, last_error=STUCK_ERROR, updated_at=instant(as_of))
 
 
+def released(videos: DataFrame, stuck: Column, as_of: datetime) -> DataFrame:
+    """All videos, with those that meet a condition changed as by `reset_stuck`."""
+    reset = _update(videos, stuck, status=FAILED, last_error=STUCK_ERROR, updated_at=instant(as_of))
+    return reset.drop("applied")
+
+
 def reset_retries(
     videos: DataFrame, requests: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:
@@ -306,10 +316,9 @@ def _distinct_ids(requests: DataFrame) -> DataFrame:
     return requests.select("video_id").where(F.col("video_id").isNotNull()).distinct()
 
 
-def _settling(results: DataFrame, success: Column, context: str) -> DataFrame:
+def _settling(success: Column, context: str) -> Column:
     failure = failure_move(F.lit(context), F.col("status_code"), F.col("error_message"))
-    wanted = F.when(F.col("succeeded"), success).otherwise(failure)
-    return results.select("video_id", wanted.alias("move"))
+    return F.when(F.col("succeeded"), success).otherwise(failure)
 
 
 def _update(videos: DataFrame, condition: Column, **values: Column | str) -> DataFrame:

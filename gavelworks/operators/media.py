@@ -1,5 +1,7 @@
 """Reaching, copying and judging the media of videos. A failure is always just a row."""
 
+import json
+from collections.abc import Mapping
 from datetime import datetime
 from itertools import accumulate
 
@@ -17,6 +19,9 @@ from gavelworks.sources.http import Backoff, Transport, first_replies
 from gavelworks.sources.stores import MediaStore
 from gavelworks.sources.tables import VIDEOS
 
+_HEADERS = "map<string,string>"
+_PROBE_ERROR = ["status_code", "error_message"]
+
 
 def fetch_pages(
     requests: DataFrame, transport: Transport, backoff: Backoff = Backoff()
@@ -57,18 +62,46 @@ def media_of(videos: DataFrame) -> DataFrame:
     return with_object_key(videos).select("id", *LANE, media_url().alias("url"), "object_key")
 
 
+def with_headers(media: DataFrame, lanes: DataFrame, common: Mapping[str, str]) -> DataFrame:
+    """Add the `headers` of each row's requests, since hosts may check which site sends them.
+
+    To the common ones come `Origin` and `Referer` of the site in the lane's `page_prefix`, and then
+    the lane's own `headers`. Of two with the same name, in any case, the later counts.
+    """
+
+    def overlaid(first: Column, second: Column) -> Column:
+        names = F.transform(F.map_keys(second), lambda name: F.lower(name))
+        rest = F.map_filter(first, lambda name, _: ~F.array_contains(names, F.lower(name)))
+        return F.coalesce(F.map_concat(rest, second), first, second)
+
+    origin = F.regexp_extract("page_prefix", r"(?s)\A.*?://[^/?#]*", 0)
+    site = F.create_map(F.lit("Origin"), origin, F.lit("Referer"), F.concat(origin, F.lit("/")))
+    own = overlaid(F.when(origin != "", site), F.col("headers")).alias("headers")
+    shared = F.from_json(F.lit(json.dumps(dict(common))), _HEADERS)
+    paired = media.join(lanes.select(*LANE, own), LANE, "left")
+    return paired.select(*media.columns, overlaid(shared, F.col("headers")).alias("headers"))
+
+
 def probe_media(media: DataFrame, transport: Transport, backoff: Backoff = Backoff()) -> DataFrame:
-    """Add `reachable`, and how the check went. Each distinct `url` gets one HEAD request."""
-    requests = media.select("url", F.lit("HEAD").alias("http_method")).dropna().distinct()
+    """Add `reachable`, and how the check went.
+
+    Each distinct `url` gets one HEAD request, or one for each set of `headers` that it comes with.
+    """
+    sent = F.to_json("headers") if "headers" in media.columns else F.lit("{}")
+    keyed = media.withColumn("sent", sent)
+    requests = keyed.select("url", "sent").dropna().distinct()
+    requests = requests.withColumns(
+        {"http_method": F.lit("HEAD"), "headers": F.from_json("sent", _HEADERS)}
+    )
     reachable = (F.col("outcome") == "ok").alias("reachable")
     answers = fetch_pages(requests, transport, backoff).select(
-        "url", reachable, "attempts", "status_code", "error_message"
+        "url", "sent", reachable, "attempts", "status_code", "error_message"
     )
     return (
-        lookup(media, answers, ["url"], spread_by=["id"])
+        lookup(keyed, answers, ["url", "sent"], spread_by=["id"])
         .withColumn("error_message", F.nvl2("url", "error_message", F.lit(NO_ANSWER)))
         .fillna({"reachable": False, "attempts": 0})
-        .select(*media.columns, *answers.columns[1:])
+        .select(*media.columns, *answers.columns[2:])
     )
 
 
@@ -110,7 +143,7 @@ def copy_media(media: DataFrame, store: MediaStore) -> DataFrame:
 
 def store_media(probed: DataFrame, store: MediaStore) -> DataFrame:
     """Bring probed media into the store, with one `result` each and the error of any failure."""
-    reachable = probed.where("reachable").select("id", *LANE, "url", "object_key")
+    reachable = probed.where("reachable").drop("reachable", "attempts", *_PROBE_ERROR)
     manifest = copy_media(reachable, store).select("id", "transfer", "verdict")
     is_reachable, verdict, transfer = F.col("reachable"), F.col("verdict"), F.col("transfer")
     result = (

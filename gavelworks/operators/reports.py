@@ -1,6 +1,10 @@
 """Reports for the people who keep the archive running."""
 
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,15 @@ def lookback_filter(
     return rows.where(F.col(time) >= cutoff if inclusive else F.col(time) > cutoff)
 
 
+def is_in_lanes(lanes: Iterable[tuple[str, str]]) -> Column:
+    """Condition: the row is in one of these lanes. Parquet scans can skip row groups by it."""
+    states = defaultdict(list)
+    for state, source in lanes:
+        states[source].append(state)
+    tests = ((F.col("source") == one) & F.col("state").isin(states[one]) for one in states)
+    return reduce(or_, tests, F.lit(False))
+
+
 def in_lane(rows: DataFrame, state: str | None = None, source: str | None = None) -> DataFrame:
     """The rows of one state, one source or one lane; all rows if neither is given."""
     for name, value in zip(LANE, (state, source), strict=True):

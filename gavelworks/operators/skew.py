@@ -55,11 +55,20 @@ def lookup(
 def lookup_for_feed(
     feed: DataFrame, table: DataFrame, on: list[str], row_id: str, how: str = "left"
 ) -> DataFrame:
-    """A `lookup` for rows that come in copies, of which the result keeps one or more.
+    """A `lookup` for narrow rows that come in copies, of which the result keeps one.
 
-    No salt tells copies apart, so they are dropped first if the join needs a shuffle.
+    No salt tells copies apart, so they are dropped first.
     """
-    return lookup(feed if fits_broadcast(table) else feed.distinct(), table, on, [row_id], how)
+    return lookup(feed.distinct(), table, on, [row_id], how)
+
+
+def with_payloads(chosen: DataFrame, feed: DataFrame, row_id: str) -> DataFrame:
+    """Add a feed's other columns to rows with distinct `row_id`s, once however often delivered.
+
+    Choosing on narrow columns first means that a large payload is shuffled only once.
+    """
+    payloads = feed.drop(*(name for name in chosen.columns if name != row_id))
+    return payloads.join(chosen, row_id).dropDuplicates([row_id])
 
 
 def with_group_totals(

@@ -1,6 +1,6 @@
 """The catalog against the object store."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelworks.domain import LANE, MIN_MEDIA_BYTES, STORED
@@ -13,14 +13,18 @@ from gavelworks.operators.skew import lookup
 _REGULAR_KEY = r"\Avideos/([^/]+)/([^/]+)/(\d{4}/\d\d)/[^/]+\.mp4\z"
 
 
+def own_keys(videos: DataFrame) -> DataFrame:
+    """Each video with every `object_key` that may hold its media: the named and the derived one."""
+    keys = F.array_distinct(F.array_compact(F.array(_named_key(), "object_key")))
+    return with_object_key(videos).withColumn("object_key", F.explode(keys))
+
+
 def reconcile_storage(
     videos: DataFrame, objects: DataFrame, min_bytes: int = MIN_MEDIA_BYTES
 ) -> DataFrame:
     """One row per object that is named or stored: missing, unreferenced, undersized or ok."""
-    location = F.col("s3_key")
-    key = F.when(is_signed_url(location), key_in_signed_url(location)).otherwise(location)
     named = (
-        videos.select("id", key.alias("object_key"))
+        videos.select("id", _named_key().alias("object_key"))
         .where(F.col("object_key") != "")
         .groupBy("object_key")
         .agg(F.count("*").alias("n_videos"), F.min("id").alias("video_id"))
@@ -99,3 +103,8 @@ def usage_by_month(objects: DataFrame) -> DataFrame:
         )
         .withColumn("running_bytes", F.sum("total_bytes").over(months_so_far))
     )
+
+
+def _named_key() -> Column:
+    location = F.col("s3_key")
+    return F.when(is_signed_url(location), key_in_signed_url(location)).otherwise(location)

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from gavelworks.domain import COMPLETED, DOWNLOADED, LANE, MAX_RETRIES, TRANSCRIBING
 from gavelworks.functions.binding import holds, unpack
 from gavelworks.functions.dates import SECOND, instant, micros_between, utc_label
-from gavelworks.functions.documents import number_at, parse_document, string_at
+from gavelworks.functions.documents import may_be_too_large, number_at, parse_document, string_at
 from gavelworks.functions.errors import NO_ANSWER
 from gavelworks.functions.naming import media_url, stable_id
 from gavelworks.functions.numbers import quotient
 from gavelworks.functions.text import has_text, null_to_empty
 from gavelworks.operators.lifecycle import apply_move, has_retries, move
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
-from gavelworks.operators.skew import lookup_for_feed, spread, with_group_totals
+from gavelworks.operators.skew import lookup_for_feed, spread, with_group_totals, with_payloads
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.speech import SpeechOptions, SpeechProvider
 from gavelworks.sources.tables import TRANSCRIPTS
 
 DEFAULT_LANGUAGE = "en"
 INVALID_JSON = "invalid_json"
+TOO_LARGE = "too_large"
 
 # Only the first channel of a response counts, and only its first alternative.
 _CHANNEL = "$.results.channels[0]"
@@ -75,8 +76,9 @@ def transcribe(
         F.when(is_unanswered, "no_answer")
         .when(F.col("provider") != provider.name, "unsupported_provider")
         .when(~holds(F.col("status_code") == 200), "error")
-        .when(~F.col("is_good"), "bad_json")
-        .otherwise("ok")
+        .when(F.col("is_good"), "ok")
+        .when(may_be_too_large(F.col("raw_json")), TOO_LARGE)
+        .otherwise("bad_json")
     )
     return answered.withColumns(
         {
@@ -101,6 +103,7 @@ def transcription_results(claimed: DataFrame, responses: DataFrame) -> DataFrame
         F.when(is_error, F.col("error_message"))
         .when(result == "unsupported_provider", "The answer came from an unsupported provider")
         .when(result == "bad_json", "The answer is not valid JSON")
+        .when(result == TOO_LARGE, "The answer is too large to be read")
     )
     paired = claimed.select("video_id").join(responses, "video_id", "left")
     return paired.select(
@@ -152,47 +155,56 @@ def lookup_transcripts(requests: DataFrame, transcripts: DataFrame) -> DataFrame
     return found.fillna({"transcript_found": False})
 
 
-def unknown_videos(responses: DataFrame, videos: DataFrame) -> DataFrame:
-    """The distinct `video_id`s that responses name but the catalog lacks."""
-    named = responses.select("video_id").dropna().distinct()
-    return named.join(videos, F.col("video_id") == F.col("id"), "left_anti")
-
-
-def screen_responses(responses: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Add text and language to responses, and the `reason` for those that cannot be saved.
-
-    Joining the few `unknown` videos instead of the many known ones leaves the texts unshuffled.
-    """
-    flags = unknown.withColumn("is_unknown", F.lit(True))
-    flagged = lookup_for_feed(spread(responses), flags, ["video_id"], "response_id")
-    reason = (
+def unreadable_reason() -> Column:
+    """Why a response that is not good gave no text."""
+    return (
         F.when(~holds(F.col("status_code") == 200), "provider_error")
-        .when(~F.col("is_good"), INVALID_JSON)
-        .when(F.col("is_unknown") | F.col("video_id").isNull(), "unknown_video")
+        .when(may_be_too_large(F.col("raw_json")), TOO_LARGE)
+        .otherwise(INVALID_JSON)
     )
-    return extract_transcripts(flagged).withColumn("reason", reason).drop("is_good", "is_unknown")
 
 
-def latest_results(results: DataFrame) -> DataFrame:
-    """Each video's result with the highest `response_id`."""
-    result = F.struct("response_id", "provider", "raw_json", "text", "language")
-    latest = results.groupBy("video_id").agg(F.max_by(result, "response_id").alias("result"))
-    return latest.select("video_id", "result.*")
+def screen_responses(responses: DataFrame, videos: DataFrame) -> DataFrame:
+    """The ids of each distinct response, and the `reason` if it cannot be saved. No text moves."""
+    fault = F.when(~F.col("is_good"), unreadable_reason()).alias("fault")
+    judged = with_response_fields(spread(responses)).select("response_id", "video_id", fault)
+    known = videos.select(F.col("id").alias("video_id"), "id")
+    reason = F.coalesce("fault", F.when(F.isnull("id"), "unknown_video")).alias("reason")
+    found = lookup_for_feed(judged, known, ["video_id"], "response_id")
+    return found.select("response_id", "video_id", reason)
+
 
+def latest_usable(screened: DataFrame) -> DataFrame:
+    """Each video's highest `response_id` among the screened responses that can be saved."""
+    usable = screened.where(F.isnull("reason"))
+    return usable.groupBy("video_id").agg(F.max("response_id").alias("response_id"))
 
-def transcript_changes(transcripts: DataFrame, results: DataFrame, as_of: datetime) -> DataFrame:
-    """The transcript rows that one result per video inserts or replaces, with the `change` made.
+
+def with_transcript_ids(results: DataFrame, transcripts: DataFrame, as_of: datetime) -> DataFrame:
+    """Add to one result per video the `id` and `created_at` of its transcript, and the `change`.
 
     A replaced transcript keeps its id and nothing else, even if the new text is empty.
     """
     earlier = transcripts.select("video_id", "id").join(results, "video_id", "left_semi")
-    merged = {
-        "change": F.nvl2("id", F.lit("replaced"), F.lit("inserted")),
-        "id": F.coalesce("id", stable_id("transcript", F.col("video_id"))),
-        "created_at": instant(as_of),
-    }
-    paired = results.join(earlier, "video_id", "left")
-    return paired.withColumns(merged).select(*TRANSCRIPTS.columns, "change")
+    return results.join(earlier, "video_id", "left").withColumns(
+        {
+            "change": F.nvl2("id", F.lit("replaced"), F.lit("inserted")),
+            "id": F.coalesce("id", stable_id("transcript", F.col("video_id"))),
+            "created_at": instant(as_of),
+        }
+    )
+
+
+def transcript_changes(
+    transcripts: DataFrame, winners: DataFrame, responses: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The transcripts that one `response_id` per video inserts or replaces, with the `change`.
+
+    All is decided on ids first. A response's JSON is then moved once, and its text taken out last.
+    """
+    identified = with_transcript_ids(winners, transcripts, as_of)
+    fetched = extract_transcripts(with_payloads(identified, responses, "response_id"))
+    return fetched.select(*TRANSCRIPTS.columns, "change")
 
 
 def hearing_month() -> Column:

@@ -1,52 +1,79 @@
 """The scheduled job: one pass over any number of lanes, recorded as one run per lane."""
 
-from datetime import datetime
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import ERROR, FAILED, INFO, LANE, WARN
-from gavelworks.functions.binding import record
-from gavelworks.functions.dates import instant
-from gavelworks.functions.text import null_to_empty
-from gavelworks.operators import discovery, listings, logs
-from gavelworks.operators.reports import in_lane
-from gavelworks.operators.runs import COUNTERS, outcome_counters
-from gavelworks.plans import bookkeeping, maintenance, sync
-from gavelworks.plans.processing import Worker
+from gavelworks.domain import FAILED, LANE, NATURAL_KEY
+from gavelworks.operators import discovery, lifecycle, listings, merging
+from gavelworks.operators.discovery import LISTING_ORDER
+from gavelworks.operators.reports import in_lane, is_in_lanes
+from gavelworks.plans import sync
+from gavelworks.plans.processing import Batch, Worker
+from gavelworks.plans.progress import Progress
 from gavelworks.session import side_by_side
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.folders import materialize
-from gavelworks.sources.tables import CORE_TABLES
+from gavelworks.sources.tables import CORE_TABLES, VIDEOS
 
-_LINE_ORDER = ["run_hash", "line_no", "message"]
+# Is told of each checkpoint once it is saved, with its name and the runs as they then are.
+Watcher = Callable[[str, DataFrame], object]
 
 
 class RunFailedError(RuntimeError):
     """A lane's run hit a fatal error. Failed videos alone never raise this."""
 
 
+class LaneError(RuntimeError):
+    """Raised by a watcher to end the run of one lane, while the others go on."""
+
+    def __init__(self, state: str, source: str, message: str):
+        super().__init__(message)
+        self.lane = state, source
+
+
 def ingest_cycle(
-    worker: Worker, lanes: DataFrame, pages: DataFrame, executor: str = "spark"
+    worker: Worker, lanes: DataFrame, pages: DataFrame, watcher: Watcher = lambda name, runs: None
 ) -> DataFrame:
     """Release stuck videos, merge what the pages list, and work off each lane's queue.
 
-    Returns the closed runs with `stuck_reset`, the number of videos released. A lane whose latest
-    crawl is unusable gets the release only and a failed run, without holding up the others. If the
-    job itself breaks, all its runs are closed as failed and the error is raised again.
+    Counters and outcomes are saved at the checkpoints `opened`, `discovered`, `stored` and
+    `closed`. Returns the closed runs with `stuck_reset`, the number of videos released.
+
+    A lane whose latest crawl is unusable gets the release only and a failed run, without holding up
+    the others. If the job itself breaks, all its runs are closed as failed, with the counters they
+    had reached and the whole error, which is then raised again.
     """
-    catalog = worker.catalog
-    catalog.require(*CORE_TABLES)
-    runs = catalog.commit(bookkeeping.open_runs, lanes, executor, worker.clock())
-    progress = runs.select(F.col("id").alias("run_id"), F.lit(0).alias("items_discovered"))
+    worker.catalog.require(*CORE_TABLES)
+    worker = replace(worker, lanes=lanes)
+    progress = Progress(worker, lanes)
+
+    def checkpoint(name: str) -> Column:
+        """A condition for the lane that the watcher stopped, if it did."""
+        try:
+            watcher(name, progress.runs)
+        except LaneError as error:
+            progress.fail(is_in_lanes([error.lane]), str(error))
+            return is_in_lanes([error.lane])
+        return F.lit(False)
+
     try:
-        progress, queue = _prepare(worker, runs, lanes, pages)
-        outcomes = worker.process_queue(queue)
-        closed = catalog.commit(_close, runs, progress, outcomes, worker.clock())
+        queue = _discover(worker, progress, lanes.where(~checkpoint("opened")), pages)
+        queue = queue.stopping(checkpoint("discovered"))
+        with progress.stage():
+            queue = worker.download(queue, progress.record_videos, last=False)
+        queue = queue.stopping(checkpoint("stored"))
+        with progress.stage():
+            worker.transcribe(queue, progress.record_videos)
     except Exception as error:
-        catalog.commit(_abort, runs, progress, error, worker.clock())
+        progress.fail(F.lit(True), f"{type(error).__name__}: {str(error).strip()}")
+        progress.close()
         raise
-    return closed.join(progress.select(F.col("run_id").alias("id"), "stuck_reset"), "id")
+    closed = progress.close()
+    watcher("closed", progress.runs)
+    return closed
 
 
 def ingest_lane(
@@ -66,98 +93,43 @@ def ingest_lane(
     return closed
 
 
-def _prepare(
-    worker: Worker, runs: DataFrame, lanes: DataFrame, pages: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Everything before the slow stages. Returns each run's progress, and the queue."""
-    catalog, clock = worker.catalog, worker.clock
-    hours = worker.limits.stuck_hours
-    released = catalog.commit(maintenance.reset_stuck_videos, clock(), hours, lanes)
-
-    discovery_start = clock()
+def _discover(worker: Worker, progress: Progress, lanes: DataFrame, pages: DataFrame) -> Batch:
+    """Release and merge in one write of the videos, and return the healthy lanes' queue."""
+    catalog, began = worker.catalog, worker.clock()
+    # Lanes are configuration. As literal conditions they reach the scans, which a join would not.
     problems = lanes.join(listings.failed_lanes(pages, lanes), LANE, "left")
     judged, listed, _ = side_by_side(
         catalog.spark,
-        lambda: materialize(problems.select(*LANE, "error_message"), "lanes"),
+        problems.select(*LANE, "error_message").collect,
         lambda: materialize(discovery.discover(pages, lanes), "records"),
         lambda: catalog.commit(sync.report_pages, pages, lanes),
     )
-    healthy = judged.where(F.col("error_message").isNull())
-    records = listed.join(healthy, LANE, "left_semi")
-    catalog.commit(sync.merge_records, records, discovery.LISTING_ORDER, clock())
-    discovery_end = clock()
-
-    queue = worker.take_queue(lanes.join(healthy, LANE, "left_semi"))
-    progress = runs.selectExpr("id AS run_id", *LANE, "start_time").join(judged, LANE)
-    counted = {"stuck_reset": released, "items_discovered": records, "queued": queue}
-    for name, rows in counted.items():
-        counts = rows.groupBy(LANE).agg(F.count("*").alias(name))
-        progress = progress.join(counts, LANE, "left").fillna({name: 0})
-    progress = materialize(progress, "progress")
-    lines = _progress_lines(progress, discovery_start, discovery_end, clock())
-    catalog.commit(bookkeeping.append_logs, lines, _LINE_ORDER)
-    return progress, queue
-
-
-def _close(
-    tables: Tables, runs: DataFrame, progress: DataFrame, outcomes: DataFrame, as_of: datetime
-) -> DataFrame:
-    kinds = outcomes.select(*LANE, F.col("outcome").alias("kind"))
-    counted = kinds.groupBy(LANE).agg(*outcome_counters()).drop("items_discovered")
-    fatal = F.when(F.col("error_message").isNotNull(), F.struct("error_message"))
-    tallies = progress.join(counted, LANE, "left").select("run_id", *COUNTERS, fatal.alias("fatal"))
-
-    cause = F.concat(F.lit("["), "failed_stage", F.lit("] "), null_to_empty(F.col("error_message")))
-    failed = outcomes.where(F.col("outcome") == FAILED)
-    failures = failed.join(progress.select("run_id", *LANE), LANE)
-    line = _line(ERROR, F.format_string(logs.VIDEO_FAILED, "id", cause), instant(as_of))
-    bookkeeping.append_logs(tables, _lines(failures, line), _LINE_ORDER)
-    return bookkeeping.close_runs(tables, runs, tallies, as_of)
-
-
-def _abort(
-    tables: Tables, runs: DataFrame, progress: DataFrame, error: Exception, as_of: datetime
-) -> None:
-    summary = f"{type(error).__name__}: {error}".strip().partition("\n")[0]
-    crashed = progress.select("run_id", "items_discovered", F.lit(summary).alias("error_message"))
-    bookkeeping.append_logs(tables, _lines(crashed, _abort_line(as_of)), _LINE_ORDER)
-    tallies = crashed.withColumns(
-        {"items_processed": F.lit(0), "items_failed": F.lit(0), "fatal": F.struct("error_message")}
-    )
-    bookkeeping.close_runs(tables, runs, tallies, as_of)
-
-
-def _progress_lines(
-    progress: DataFrame, discovery_start: datetime, discovery_end: datetime, queued_at: datetime
-) -> DataFrame:
-    start, searching = F.col("start_time"), instant(discovery_start)
-    is_healthy = F.col("error_message").isNull()
-    released = _line(WARN, F.format_string("Released %d stalled videos", "stuck_reset"), searching)
-    found = F.format_string(logs.DISCOVERY_ENDED, "items_discovered")
-    queued = F.format_string(logs.QUEUE_TAKEN, "queued")
-    return _lines(
-        progress,
-        _line(INFO, F.format_string("Run opened for %s-%s", *LANE), start),
-        _line(INFO, "Looking for stalled videos", start),
-        F.when(F.col("stuck_reset") == 0, _line(INFO, "Nothing has stalled", searching)),
-        F.when(F.col("stuck_reset") > 0, released),
-        _line(INFO, logs.DISCOVERY_STARTED, searching),
-        F.when(is_healthy, _line(INFO, found, instant(discovery_end))),
-        F.when(is_healthy, _line(INFO, queued, instant(queued_at))),
-        F.when(~is_healthy, _abort_line(discovery_end)),
-    )
-
-
-def _abort_line(as_of: datetime) -> Column:
-    return _line(ERROR, F.concat(F.lit("Run aborted: "), "error_message"), instant(as_of))
-
-
-def _line(level: str, message: Column | str, time: Column) -> Column:
-    return record(level=F.lit(level), message=F.lit(message), created_at=time)
-
-
-def _lines(rows: DataFrame, *lines: Column) -> DataFrame:
-    """The non-null lines of each row, for the log of its `run_id`."""
-    written = F.posexplode(F.array_compact(F.array(*lines))).alias("line_no", "line")
-    run_hash = F.xxhash64("run_id").alias("run_hash")
-    return rows.select("run_id", written).select("run_id", run_hash, "line_no", "line.*")
+    errors = {(state, source): error for state, source, error in judged}
+    messages = (F.when(is_in_lanes([lane]), error) for lane, error in errors.items() if error)
+    progress.fail(F.lit(True), F.coalesce(*messages, F.lit(None)))
+    is_healthy = is_in_lanes(lane for lane, error in errors.items() if not error)
+    records = listed.where(is_healthy)
+    is_stuck = is_in_lanes(errors) & lifecycle.is_stuck(began, worker.limits.stuck_hours)
+
+    def merge(tables: Tables) -> None:
+        saved = tables.read(VIDEOS)
+        videos = lifecycle.released(saved, is_stuck, began)
+        accepted = sync.accept_records(tables, records, saved, LISTING_ORDER)
+        known = videos.where(is_healthy)
+        changes = merging.video_changes(known, accepted, LISTING_ORDER, worker.clock())
+        changed = materialize(changes.selectExpr(*VIDEOS.casts), "videos")
+        merged = changed.unionByName(videos.join(changed, "id", "left_anti"))
+        ids = changed.selectExpr(*NATURAL_KEY, "id AS video_id")
+        named = records.join(ids, NATURAL_KEY, "left")
+        side_by_side(
+            catalog.spark,
+            lambda: tables.replace(VIDEOS, merged),
+            lambda: progress.record_discovery(tables, named, saved.where(is_stuck)),
+        )
+
+    with progress.stage():
+        catalog.commit(merge)
+    ended = worker.clock()
+    queue = worker.take_queue(is_healthy)
+    catalog.commit(progress.log_start, queue.rows, began, ended)
+    return queue

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gavelworks.domain import DOWNLOADING, LANE, MAX_RETRIES, MIN_MEDIA_BYTES, STUCK_HOURS
 from gavelworks.operators import lifecycle, media, replay
 from gavelworks.sources.catalog import Tables
-from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Table
+from gavelworks.sources.folders import materialize
+from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS
 
 
 def update_videos(tables: Tables, operator: Callable[..., DataFrame], *args) -> DataFrame:
@@ -17,8 +18,8 @@ def update_videos(tables: Tables, operator: Callable[..., DataFrame], *args) ->
 
     Returns all of the operator's decisions, including those that changed nothing.
     """
-    decisions = operator(tables.read(VIDEOS), *args)
-    tables.upsert(VIDEOS, lifecycle.changes(decisions))
+    decisions = materialize(operator(tables.read(VIDEOS), *args), "decisions")
+    tables.merge(VIDEOS, lifecycle.changes(decisions))
     return decisions
 
 
@@ -62,9 +63,3 @@ def delete_videos(tables: Tables, requests: DataFrame) -> None:
     is_doomed = F.col("id") == F.col("video_id")
     tables.replace(VIDEOS, tables.read(VIDEOS).join(doomed, is_doomed, "left_anti"))
     tables.replace(TRANSCRIPTS, tables.read(TRANSCRIPTS).join(doomed, "video_id", "left_anti"))
-
-
-def compact(tables: Tables, *chosen: Table) -> None:
-    """Rewrite tables whole, so that reading them no longer has to merge in their changes."""
-    for table in chosen:
-        tables.replace(table, tables.read(table))

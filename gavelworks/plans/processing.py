@@ -1,16 +1,31 @@
 """Working off the queue: storing and transcribing videos."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Mapping
+from copy import deepcopy
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import COMPLETED, FAILED, LANE, SKIPPED, Limits
+from gavelworks.domain import (
+    CLAIMABLE,
+    COMPLETED,
+    DOWNLOADED,
+    DOWNLOADING,
+    FAILED,
+    FATAL,
+    LANE,
+    SKIPPED,
+    TRANSCRIBING,
+    Limits,
+)
+from gavelworks.functions.binding import holds, record
 from gavelworks.functions.dates import instant
 from gavelworks.operators import lifecycle, media, transcripts
 from gavelworks.plans.transcription import upsert_transcripts
+from gavelworks.session import side_by_side
 from gavelworks.sources.archive import Archive
 from gavelworks.sources.catalog import Catalog, Tables
 from gavelworks.sources.folders import materialize
@@ -18,6 +33,7 @@ from gavelworks.sources.http import Backoff, RecordedTransport, Transport
 from gavelworks.sources.speech import RecordedProvider, SpeechOptions, SpeechProvider
 from gavelworks.sources.stores import MediaStore, RecordedStore
 from gavelworks.sources.tables import (
+    LANES,
     MEDIA_OBJECTS,
     MEDIA_REPLIES,
     SPEECH_RESPONSES,
@@ -31,9 +47,13 @@ STAGE_RESULTS = Table(
     """video_id string, stage string, result string, succeeded boolean, status_code int,
     error_message string, finished_at timestamp""",
 )
+OVERTAKEN_ERROR = "The video was changed by someone else while it was being processed"
 
 Clock = Callable[[], datetime]
 
+# Is given the outcomes that a stage decided, to save them in the commit that saves the stage.
+Recorder = Callable[[Tables, DataFrame], object]
+
 
 def system_clock() -> datetime:
     """The present moment."""
@@ -49,6 +69,7 @@ class Services:
     provider: SpeechProvider
     backoff: Backoff = Backoff()
     speech_options: SpeechOptions = SpeechOptions()
+    common_headers: Mapping[str, str] = field(default_factory=dict)
 
 
 def recorded_services(archive: Archive) -> Services:
@@ -61,90 +82,185 @@ def recorded_services(archive: Archive) -> Services:
     )
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Whole rows of videos that a worker carries through its stages, each with its last `report`.
+
+    They are read from the catalog again only if someone else has written to the videos since
+    `as_saved`, and then only within `scope`.
+    """
+
+    rows: DataFrame
+    scope: Column
+    as_saved: dict
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @property
+    def claimed(self) -> DataFrame:
+        """Just after a claim, the videos that were won."""
+        return self.rows.where("applied").select(VIDEOS.columns)
+
+    @property
+    def reports(self) -> DataFrame:
+        """Each video's last stage with its `result`, and its `outcome` if that is decided."""
+        return self.rows.select(F.col("id").alias("video_id"), *LANE, "report.*")
+
+    def stopping(self, condition: Column) -> "Batch":
+        """The batch with some videos taken out of all further stages."""
+        stopped = F.when(condition, _report(outcome=F.lit(FATAL)))
+        return replace(self, rows=self.rows.withColumn("report", F.coalesce(stopped, "report")))
+
+    def current(self, tables: Tables) -> DataFrame:
+        """The rows as these tables have them."""
+        if tables.entry(VIDEOS.name) == self.as_saved:
+            return self.rows.select(*VIDEOS.columns, "report")
+        return tables.read(VIDEOS).where(self.scope).join(self.rows.select("id", "report"), "id")
+
+    def save(self, tables: Tables, rows: DataFrame) -> "Batch":
+        """The batch after a step has changed its rows."""
+        saved = tables.hold(VIDEOS, rows, self.name)
+        return replace(self, rows=saved, as_saved=deepcopy(tables.entry(VIDEOS.name)))
+
+
 @dataclass(frozen=True)
 class Worker:
-    """Takes whole sets of videos through their stages.
+    """Takes whole sets of videos through their stages. `lanes` gives requests their headers.
 
     Each stage saves its claims, then calls the services, then saves the results. Claims keep other
-    workers away, and if this one stops midway the reset of stuck videos releases them.
+    workers away, and if this one stops midway the reset of stuck videos releases them. Only the
+    batch's own rows are written, until the last stage merges them into the videos.
     """
 
     catalog: Catalog
     services: Services
     clock: Clock = system_clock
     limits: Limits = Limits()
+    name: str = "spark"
+    lanes: DataFrame | None = None
+
+    def take(self, condition: Column) -> Batch:
+        """All videos that meet a condition now."""
+        return self._batch(F.lit(True), lambda videos: videos.where(condition))
 
-    def take_queue(self, lanes: DataFrame | None = None) -> DataFrame:
-        """The next work of some or all lanes, as the catalog stands now."""
-        videos = self.catalog.read(VIDEOS)
-        in_scope = videos if lanes is None else videos.join(lanes, LANE, "left_semi")
-        queue = lifecycle.work_queue(in_scope, self.limits.queue_limit, self.limits.max_retries)
-        return materialize(queue.select("id", *LANE), "queue")
+    def take_queue(self, scope: Column | None = None) -> Batch:
+        """The next work of all lanes, or of those that a condition on the lane picks."""
 
-    def claim_downloads(self, wanted: DataFrame) -> DataFrame:
-        """Claim those of the wanted `id`s that can be downloaded, and return the videos won."""
-        requests = wanted.select(F.col("id").alias("video_id"))
-        return self.catalog.commit(self._save, lifecycle.claim_downloads, requests)
+        def queue(videos: DataFrame) -> DataFrame:
+            queued = lifecycle.work_queue(videos, self.limits.queue_limit, self.limits.max_retries)
+            return materialize(queued.select(VIDEOS.columns), "queue")
 
-    def claim_transcriptions(self, wanted: DataFrame) -> DataFrame:
-        """Claim those of the wanted `id`s that can be transcribed, and return the videos won."""
+        return self._batch(F.lit(True) if scope is None else scope, queue)
 
-        def claim(tables: Tables) -> DataFrame:
-            videos = tables.read(VIDEOS).join(wanted, "id", "left_semi")
-            claimed = lifecycle.claim_stored(videos, self.clock(), self.limits.max_retries)
-            return tables.upsert(VIDEOS, lifecycle.changes(claimed))
+    def claim_downloads(self, batch: Batch) -> Batch:
+        """Claim those videos of a batch that can be downloaded."""
+        return self._claim(batch, lifecycle.move(DOWNLOADING, CLAIMABLE))
 
-        return self.catalog.commit(claim)
+    def claim_transcriptions(self, batch: Batch) -> Batch:
+        """Claim those videos of a batch that can be transcribed."""
+        ready = lifecycle.is_transcribable(self.limits.max_retries)
+        return self._claim(batch, F.when(ready, lifecycle.move(TRANSCRIBING, [DOWNLOADED])))
 
-    def download(self, wanted: DataFrame) -> DataFrame:
-        """Claim, probe, copy and validate the wanted videos. Returns one result per claim."""
-        claimed = media.media_of(self.claim_downloads(wanted))
-        probed = media.probe_media(claimed, self.services.transport, self.services.backoff)
-        results = media.store_media(materialize(probed, "probes"), self.services.store)
-        return self.catalog.commit(self._settle, "download", lifecycle.finish_downloads, results)
+    def download(self, batch: Batch, recorder: Recorder | None = None, last: bool = True) -> Batch:
+        """Claim, probe, copy and validate. Videos that are then not ready for more are skipped."""
+        services, batch = self.services, self.claim_downloads(batch)
+        lanes = LANES.read(self.catalog.spark) if self.lanes is None else self.lanes
+        wanted = media.with_headers(media.media_of(batch.claimed), lanes, services.common_headers)
+        probed = media.probe_media(wanted, services.transport, services.backoff)
+        results = media.store_media(materialize(probed, "probes"), services.store)
+        outcome = F.when(~holds(lifecycle.is_transcribable(self.limits.max_retries)), SKIPPED)
 
-    def transcribe(self, wanted: DataFrame) -> DataFrame:
-        """Claim and transcribe the wanted videos, reusing saved text. One result per claim.
+        def finish(tables: Tables) -> Batch:
+            rows = batch.current(tables)
+            settled = self._settled(rows, results, "download", lifecycle.download_move(), outcome)
+            return _save_stage(tables, batch.save(tables, settled), "download", recorder, last)
+
+        return self.catalog.commit(finish)
+
+    def transcribe(self, batch: Batch, recorder: Recorder | None = None) -> Batch:
+        """Claim and transcribe, reusing saved text.
 
         Transcripts are saved in the same commit that completes their videos.
         """
-        claimed = transcripts.stored_media(self.claim_transcriptions(wanted))
+        stage, batch = "transcription", self.claim_transcriptions(batch)
+        claimed = transcripts.stored_media(batch.claimed)
         silent = transcripts.without_text(claimed, self.catalog.read(TRANSCRIPTS))
         asked = transcripts.transcribe(silent, self.services.provider, self.services.speech_options)
         responses = materialize(asked, "responses")
         results = transcripts.transcription_results(claimed, responses)
+        outcome = F.when(F.col("applied"), COMPLETED).otherwise(SKIPPED)
+
+        def settle(tables: Tables) -> Batch:
+            rows = batch.current(tables)
+            settled = self._settled(rows, results, stage, lifecycle.transcription_move(), outcome)
+            return _save_stage(tables, batch.save(tables, settled), stage, recorder, last=True)
 
-        def finish(tables: Tables) -> DataFrame:
-            upsert_transcripts(tables, responses.where("outcome = 'ok'"), self.clock())
-            return self._settle(tables, "transcription", lifecycle.finish_transcriptions, results)
+        def finish(tables: Tables) -> Batch:
+            return side_by_side(
+                self.catalog.spark,
+                lambda: settle(tables),
+                lambda: upsert_transcripts(tables, responses.where("outcome = 'ok'"), self.clock()),
+            )[0]
 
         return self.catalog.commit(finish)
 
-    def process_queue(self, queue: DataFrame) -> DataFrame:
-        """Store and then transcribe a queue. Returns one `outcome` per queued video.
+    def process_queue(self, queue: Batch) -> Batch:
+        """Store and then transcribe a queue, so that each of its videos has an `outcome`.
 
         A video that neither stage could claim is skipped, and no failure affects another video.
         """
-        downloads = self.download(queue).where("NOT succeeded")
-        last_results = downloads.unionByName(self.transcribe(queue))
+        return self.transcribe(self.download(queue, last=False))
+
+    def _batch(self, scope: Column, choose: Callable[[DataFrame], DataFrame]) -> Batch:
+        tables = self.catalog.current()
+        rows = choose(tables.read(VIDEOS).where(scope))
+        unreported = rows.withColumn("report", _report())
+        return Batch(unreported, scope, tables.entry(VIDEOS.name))
+
+    def _claim(self, batch: Batch, claim: Column) -> Batch:
+        def save(tables: Tables) -> Batch:
+            moved = self._moved(batch.current(tables), F.when(F.isnull("report.outcome"), claim))
+            return batch.save(tables, moved.drop("verdict"))
+
+        return self.catalog.commit(save)
+
+    def _settled(
+        self, videos: DataFrame, results: DataFrame, stage: str, move: Column, outcome: Column
+    ) -> DataFrame:
+        """The videos after their results. Good work whose move is rejected has failed too."""
         succeeded = F.col("succeeded")
-        outcome = F.when(succeeded, COMPLETED).when(~succeeded, FAILED).otherwise(SKIPPED)
-        return queue.join(last_results, F.col("id") == F.col("video_id"), "left").select(
-            "id",
-            *LANE,
-            outcome.alias("outcome"),
-            F.when(~succeeded, F.col("stage")).alias("failed_stage"),
-            "error_message",
+        paired = videos.join(results, F.col("id") == F.col("video_id"), "left")
+        moved = self._moved(paired, F.when(succeeded.isNotNull(), move))
+        overtaken = succeeded & ~F.col("applied")
+        report = _report(
+            stage=F.lit(stage),
+            result=F.col("result"),
+            succeeded=succeeded & ~overtaken,
+            status_code=F.col("status_code"),
+            error_message=F.when(overtaken, OVERTAKEN_ERROR).otherwise(F.col("error_message")),
+            finished_at=instant(self.clock()),
+            outcome=F.when(~succeeded | overtaken, FAILED).otherwise(outcome),
         )
+        latest = F.nvl2("report.outcome", "report", report).alias("report")
+        return moved.select(*VIDEOS.columns, latest)
 
-    def _save(self, tables: Tables, operator: Callable, requests: DataFrame) -> DataFrame:
-        moved = operator(tables.read(VIDEOS), requests, self.clock(), self.limits.max_retries)
-        return tables.upsert(VIDEOS, lifecycle.changes(moved))
+    def _moved(self, videos: DataFrame, move: Column) -> DataFrame:
+        return lifecycle.apply_move(videos, move, self.clock(), self.limits.max_retries)
 
-    def _settle(
-        self, tables: Tables, stage: str, finish: Callable, results: DataFrame
-    ) -> DataFrame:
-        stamped = results.withColumns({"stage": F.lit(stage), "finished_at": instant(self.clock())})
-        saved = tables.append(STAGE_RESULTS, stamped)
-        self._save(tables, finish, saved)
-        return saved.select(STAGE_RESULTS.columns)
+
+def _report(**given: Column) -> Column:
+    """A video's stage result and outcome as one struct, with null for what is not given."""
+    _, *fields = (STAGE_RESULTS.types | {"outcome": "string"}).items()
+    return record(**{name: F.lit(given.get(name)).cast(kind) for name, kind in fields})
+
+
+def _save_stage(
+    tables: Tables, batch: Batch, stage: str, recorder: Recorder | None, last: bool
+) -> Batch:
+    reports = batch.reports.where(F.col("stage") == stage)
+    writes = [lambda: tables.append(STAGE_RESULTS, reports.where("result IS NOT NULL"))]
+    if recorder:
+        writes.append(lambda: recorder(tables, reports.where("outcome IS NOT NULL")))
+    if last:
+        writes.append(lambda: tables.release(VIDEOS))
+    side_by_side(reports.sparkSession, *writes)
+    return batch

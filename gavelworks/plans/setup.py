@@ -7,46 +7,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import record
-from gavelworks.operators.quality import check_constraints, unique_violations
+from gavelworks.operators.quality import broken_rules, unique_violations
+from gavelworks.operators.skew import lookup
 from gavelworks.session import side_by_side
-from gavelworks.sources.catalog import Tables
-from gavelworks.sources.tables import CORE_TABLES, Table
+from gavelworks.sources.catalog import Catalog, Tables
+from gavelworks.sources.folders import materialize
+from gavelworks.sources.tables import CORE_TABLES, JOB_LOGS, JOB_RUNS, TRANSCRIPTS, VIDEOS, Table
+
+REFUSED_ROWS = Table(
+    "refused_rows", "table_name string, row_id string, rule_name string, bad_value string"
+)
+
+# The column by which each dependent table refers to the `id` of its parent.
+_PARENTS = {TRANSCRIPTS: ("video_id", VIDEOS), JOB_LOGS: ("run_id", JOB_RUNS)}
 
 
 class ConstraintError(ValueError):
-    """Rows break the rules of the table they were meant for."""
+    """Rows repeat a value that must be unique."""
 
 
 def set_up(tables: Tables, data: dict[Table, DataFrame], as_of: datetime) -> None:
     """Create the core tables, and load data as their whole content. Omitted columns get defaults.
 
-    One row that breaks a required, length, status or uniqueness rule refuses the entire load.
+    A row that breaks a required, length or status rule is refused, as are the rows that refer to
+    it; `REFUSED_ROWS` lists each with its rules. A repeated key refuses the entire load, since
+    nothing tells which of its rows is right.
     """
-    tables.create(*CORE_TABLES)
+    tables.create(*CORE_TABLES, REFUSED_ROWS)
     complete = {table: table.with_defaults(rows, as_of) for table, rows in data.items()}
     if not complete:
         return
-    broken = reduce(DataFrame.union, (_broken_rules(*pair) for pair in complete.items()))
-    counts = broken.groupBy("rule").count().collect()
+    repeats = reduce(DataFrame.union, (_repeated_keys(*pair) for pair in complete.items()))
+    judged = {table: _judged(table, complete) for table in complete}
+    refused = reduce(DataFrame.union, (_refused(*pair) for pair in judged.items()))
+    counts, *_ = side_by_side(
+        refused.sparkSession,
+        repeats.groupBy("rule").count().collect,
+        partial(tables.replace, REFUSED_ROWS, refused),
+        *(partial(tables.replace, t, rows.where("size(broken) = 0")) for t, rows in judged.items()),
+    )
     if counts:
         raise ConstraintError("; ".join(f"{rule} ({n} times)" for rule, n in sorted(counts)))
-    loads = (partial(tables.replace, table, rows) for table, rows in complete.items())
-    side_by_side(broken.sparkSession, *loads)
 
 
-def profile_columns(tables: Tables) -> DataFrame:
-    """Per column of the core tables: rows, nulls, characters and latest time, to verify a load."""
-    profiles = (
-        tables.read(table)
-        .agg(F.array(*(_column_profile(table, name) for name in table.columns)).alias("columns"))
-        .select(F.inline("columns"))
-        for table in CORE_TABLES
-    )
-    return reduce(DataFrame.union, profiles)
+def profile_columns(catalog: Catalog) -> DataFrame:
+    """Per column in the files of the core tables: type, rows, nulls, characters and latest time."""
+
+    def profile(table: Table) -> DataFrame:
+        paths = catalog.paths(table)
+        rows = catalog.spark.read.parquet(*paths) if paths else table.read(catalog.spark)
+        columns = F.array(*(_column_profile(table, name, kind) for name, kind in rows.dtypes))
+        return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
+    return reduce(DataFrame.union, map(profile, CORE_TABLES))
 
-def _column_profile(table: Table, name: str) -> Column:
-    kind, nothing = table.types[name], F.lit(None)
+
+def _column_profile(table: Table, name: str, kind: str) -> Column:
+    nothing = F.lit(None)
     return record(
         table_name=F.lit(table.name),
         column_name=F.lit(name),
@@ -58,10 +75,27 @@ def _column_profile(table: Table, name: str) -> Column:
     )
 
 
-def _broken_rules(table: Table, rows: DataFrame) -> DataFrame:
-    rule = F.concat(F.lit(f"{table.name}: "), "rule_name").alias("rule")
+def _judged(table: Table, data: dict[Table, DataFrame]) -> DataFrame:
+    """A table's rows with the array of rules that each has `broken`."""
+    rows = data[table].withColumn("broken", broken_rules(table, table.columns))
+    column, parent = _PARENTS.get(table, (None, None))
+    if parent not in data:
+        return rows
+    finding = record(rule_name=F.lit(f"{column}_refused"), bad_value=F.col("id"))
+    lost = _judged(parent, data).where("size(broken) > 0")
+    inherited = lost.select(F.col("id").alias(column), finding.alias("inherited"))
+    paired = lookup(rows, materialize(inherited, "refused"), [column], spread_by=["id"])
+    return paired.withColumn("broken", F.array_compact(F.concat("broken", F.array("inherited"))))
+
+
+def _refused(table: Table, judged: DataFrame) -> DataFrame:
+    row_id = F.col("id").cast("string").alias("row_id")
+    return judged.select(F.lit(table.name).alias("table_name"), row_id, F.inline("broken"))
+
+
+def _repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
     repeats = (
         unique_violations(rows, list(key)).select(F.lit(f"{table.name}: {'_'.join(key)}_repeated"))
         for key in (table.key, *table.also_unique)
     )
-    return reduce(DataFrame.union, repeats, check_constraints(rows, table).select(rule))
+    return reduce(DataFrame.union, repeats).toDF("rule")

@@ -29,7 +29,7 @@ def catalog_setup(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_
     archive = Archive(spark, data_dir)
     catalog = archive.working_catalog()
     catalog.commit(setup.set_up, {table: archive.read(table) for table in CORE_TABLES}, as_of)
-    return setup.profile_columns(catalog.current())
+    return setup.profile_columns(catalog)
 
 
 def video_slugs(spark: SparkSession, data_dir: str) -> DataFrame:

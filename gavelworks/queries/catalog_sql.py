@@ -4,6 +4,15 @@ from gavelworks.queries.discovery_sql import DISCOVER_VIDEOS
 from gavelworks.queries.shared_sql import NOW, OBJECT_KEY, SLUG, stable_id
 from gavelworks.sources.tables import CORE_TABLES
 
+_SOUND_RUN = "length(state) <= 15 AND length(source) <= 15 AND length(executor) <= 100"
+_LOADED = {
+    "videos": "length(state) <= 2",
+    "transcripts": "video_id NOT IN (SELECT id FROM videos WHERE length(state) > 2)",
+    "job_runs": _SOUND_RUN,
+    "job_logs": f"""length(level) <= 10 AND NOT EXISTS (
+        SELECT 1 FROM job_runs AS r WHERE r.id = run_id AND NOT ({_SOUND_RUN}))""",
+}
+
 CATALOG_SETUP = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type,
@@ -11,7 +20,7 @@ CATALOG_SETUP = " UNION ALL ".join(
         {f"coalesce(sum(length({name})), 0)" if kind == "string" else "NULL"}::BIGINT
             AS total_chars,
         {f"max({name})" if kind == "timestamp" else "NULL"}::TIMESTAMPTZ AS latest
-    FROM {table.name}"""
+    FROM {table.name} WHERE {_LOADED[table.name]}"""
     for table in CORE_TABLES
     for name, kind in table.types.items()
 )

@@ -3,12 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.domain import HOUSE, SENATE
+from gavelworks.domain import HOUSE, LANE, SENATE
 from gavelworks.operators import discovery, listings
 from gavelworks.operators.listings import PAGE
-from gavelworks.plans import sync
+from gavelworks.plans import crawl, sync
 from gavelworks.sources.archive import Archive
-from gavelworks.sources.tables import LANES, LISTING_PAGES, VIDEOS
+from gavelworks.sources.folders import scratch_path
+from gavelworks.sources.http import RecordedArchives, Transport
+from gavelworks.sources.tables import ARCHIVE_REPLIES, CRAWL_REQUESTS, LANES, LISTING_PAGES, VIDEOS
+
+
+def live_archive_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Make the requested crawls of every lane, page by page with retries, and land the replies.
+
+    Without a transport the recorded replies answer, try by try. A request for a lane that is not
+    configured has no address, and is left out.
+    """
+    archive, landing = Archive(spark, data_dir), landing_dir or scratch_path(spark, "landing")
+    crawls = archive.read(CRAWL_REQUESTS).join(archive.read(LANES), LANE)
+    transport = transport or RecordedArchives(archive.read(ARCHIVE_REPLIES))
+    crawl.land_pages(crawl.crawl_listings(crawls, transport), landing)
+    return LISTING_PAGES.read(spark, landing)
 
 
 def html_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The ingest job, whole and stage by stage."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.domain import DOWNLOADED, LANE, SKIPPED, Limits
+from gavelworks.domain import DOWNLOADED, FAILED, LANE, SKIPPED, Limits
 from gavelworks.operators.lifecycle import has_retries, is_claimable
 from gavelworks.operators.reports import in_lane
 from gavelworks.operators.runs import COUNTERS
@@ -14,6 +15,8 @@ from gavelworks.plans.processing import Worker, recorded_services
 from gavelworks.session import side_by_side
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
 from gavelworks.sources.catalog import Catalog
+from gavelworks.sources.folders import scratch_path
+from gavelworks.sources.stores import AuditedStore
 from gavelworks.sources.tables import CORE_TABLES, LANES, LISTING_PAGES, TRANSCRIPTS, VIDEOS
 
 _SAVED_STATE = ["status", "retry_count", "s3_key", "has_transcript"]
@@ -58,8 +61,8 @@ def ingest_restart_after_stop(
     """A recovery drill: a worker claims its queue and stops, and a later one finishes the work."""
     archive = Archive(spark, data_dir)
     stopped = _worker(archive, archive.working_catalog(VIDEOS, TRANSCRIPTS), as_of)
-    queue = stopped.take_queue()
-    claimed = stopped.claim_downloads(queue).union(stopped.claim_transcriptions(queue))
+    queue = stopped.claim_downloads(stopped.take_queue())
+    claimed = queue.claimed.union(stopped.claim_transcriptions(queue).claimed)
 
     reopened = Catalog(spark, stopped.catalog.root.path)
     successor = _worker(archive, reopened, as_of + downtime)
@@ -79,7 +82,8 @@ def concurrent_worker_claims(
     queues = {name: worker.take_queue() for name, worker in workers.items()}
 
     def claim(name: str) -> DataFrame:
-        return workers[name].claim_downloads(queues[name]).select("id", F.lit(name).alias("worker"))
+        claimed = workers[name].claim_downloads(queues[name]).claimed
+        return claimed.select("id", F.lit(name).alias("worker"))
 
     won = DataFrame.union(*side_by_side(spark, lambda: claim("a"), lambda: claim("b")))
     claims = won.groupBy("id").agg(
@@ -87,7 +91,7 @@ def concurrent_worker_claims(
     )
     return (
         queues["a"]
-        .select("id")
+        .rows.select("id")
         .join(claims, "id", "left")
         .fillna({"successful_claims": 0})
         .join(catalog.read(VIDEOS).select("id", "status", "retry_count"), "id")
@@ -100,7 +104,9 @@ def process_work_queue(
     """Take every queued video through storing and transcribing, with one outcome each."""
     archive = Archive(spark, data_dir)
     worker = _worker(archive, archive.working_catalog(VIDEOS, TRANSCRIPTS), as_of)
-    outcomes = worker.process_queue(worker.take_queue()).drop("error_message")
+    reports = worker.process_queue(worker.take_queue()).reports
+    failed_stage = F.when(F.col("outcome") == FAILED, F.col("stage")).alias("failed_stage")
+    outcomes = reports.select(F.col("video_id").alias("id"), *LANE, "outcome", failed_stage)
     return outcomes.join(_saved_videos(worker.catalog).select("id", *_SAVED_STATE), "id")
 
 
@@ -108,23 +114,39 @@ def download_stage(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE
     """Claim, probe, copy and validate every claimable video, and record how it went."""
     archive = Archive(spark, data_dir)
     catalog = archive.working_catalog(VIDEOS)
-    results = _worker(archive, catalog, as_of).download(archive.read(VIDEOS).where(is_claimable()))
+    worker = _worker(archive, catalog, as_of)
+    results = worker.download(worker.take(is_claimable())).reports
     saved = catalog.read(VIDEOS).select("id", "status", "retry_count", "s3_key", "last_error")
     return results.selectExpr("video_id AS id", "result").join(saved, "id")
 
 
+def transfer_with_lane_headers(
+    spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_TIME
+) -> DataFrame:
+    """Make the download stage's transfers, and show the site that each named in its headers."""
+    archive = Archive(spark, data_dir)
+    worker = _worker(archive, archive.working_catalog(VIDEOS), as_of)
+    store = AuditedStore(worker.services.store, scratch_path(spark, "transfers"))
+    services = replace(worker.services, store=store)
+    worker = replace(worker, services=services, lanes=archive.read(LANES))
+    results = worker.download(worker.take(is_claimable())).reports
+    sites = (F.col("headers")[name].alias(name.lower()) for name in ("Origin", "Referer"))
+    sent = store.requests().select("id", *LANE, "url", *sites)
+    return sent.join(results.selectExpr("video_id AS id", "result"), "id")
+
+
 def transcription_stage(
     spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_TIME
 ) -> DataFrame:
     """Claim and transcribe every downloaded video, reusing saved text, and record how it went."""
     archive = Archive(spark, data_dir)
     catalog = archive.working_catalog(VIDEOS, TRANSCRIPTS)
-    is_due = (F.col("status") == DOWNLOADED) & has_retries()
-    wanted = archive.read(VIDEOS).where(is_due).select("id")
-    results = _worker(archive, catalog, as_of).transcribe(wanted)
+    worker = _worker(archive, catalog, as_of)
+    due = worker.take((F.col("status") == DOWNLOADED) & has_retries())
+    results = worker.transcribe(due).reports
     texts = catalog.read(TRANSCRIPTS).selectExpr("video_id AS id", "text", "language")
     return (
-        wanted.join(results.selectExpr("video_id AS id", "result"), "id", "left")
+        results.selectExpr("video_id AS id", "result")
         .fillna({"result": SKIPPED})
         .join(catalog.read(VIDEOS).select("id", "status", "retry_count", "last_error"), "id")
         .join(texts, "id", "left")

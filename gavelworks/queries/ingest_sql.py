@@ -4,7 +4,14 @@ from gavelworks.queries.catalog_sql import LISTED_RECORDS, merged_videos
 from gavelworks.queries.discovery_sql import CRAWL_VERDICTS
 from gavelworks.queries.lifecycle_sql import WORK_QUEUE, videos_after_reset
 from gavelworks.queries.media_sql import NUMBERED_REPLIES, PROBE_MEDIA, SKIP_STORED_MEDIA
-from gavelworks.queries.shared_sql import NOW, RETRYABLE, TRANSFER_VERDICT, has_text, stable_id
+from gavelworks.queries.shared_sql import (
+    MEDIA_URL,
+    NOW,
+    RETRYABLE,
+    TRANSFER_VERDICT,
+    has_text,
+    stable_id,
+)
 from gavelworks.queries.transcripts_sql import TRANSCRIBE_MEDIA
 
 
@@ -47,6 +54,14 @@ SELECT id, result,
 FROM judged JOIN videos USING (id)
 """
 
+TRANSFER_WITH_LANE_HEADERS = f"""
+SELECT id, state, source, {MEDIA_URL} AS url,
+    nullif(regexp_extract(page_prefix, '(?s)^.*?://[^/?#]*'), '') AS origin,
+    origin || '/' AS referer, result
+FROM ({DOWNLOAD_STAGE}) JOIN videos USING (id) LEFT JOIN lanes USING (state, source)
+WHERE result NOT IN ('probe_failed', 'already_stored')
+"""
+
 TRANSCRIPTION_STAGE = f"""
 WITH judged AS (
     SELECT v.id, status, retry_count, last_error,
@@ -131,14 +146,18 @@ FROM finished
 
 _RUN_ID = stable_id("'run'", "state", "source", "'spark'", f"epoch_us({NOW})::VARCHAR", "'1'")
 
-INGEST_CYCLE = f"""
-WITH broken AS (
+# The tables of a pass over all lanes, for use after WITH.
+CYCLE_STAGES = f"""
+broken AS (
     SELECT state, source, 'Listing crawl ' || crawl_id || ' is unusable: ' || verdict AS problem
     FROM ({CRAWL_VERDICTS})
     QUALIFY verdict <> 'ok' AND 1 = row_number() OVER (
         PARTITION BY state, source ORDER BY crawled_at DESC, crawl_id DESC)),
 healthy AS (SELECT * FROM lanes ANTI JOIN broken USING (state, source)),
-own_pages AS (SELECT * FROM listing_pages), {_PASS},
+own_pages AS (SELECT * FROM listing_pages), {_PASS}"""
+
+INGEST_CYCLE = f"""
+WITH {CYCLE_STAGES},
 items AS (
     SELECT state, source, 'reset' AS kind FROM released WHERE was_reset
     UNION ALL SELECT state, source, 'discovered' FROM records

@@ -5,16 +5,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelworks.learning.acoustic import FrameModel
 from gavelworks.operators import search, transcripts
 from gavelworks.operators.lifecycle import is_transcribable
 from gavelworks.operators.merging import with_change
+from gavelworks.operators.skew import spread
 from gavelworks.plans import transcription
 from gavelworks.plans.maintenance import update_videos
 from gavelworks.sources import export
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
 from gavelworks.sources.folders import scratch_path
 from gavelworks.sources.speech import RecordedProvider, SpeechOptions, SpeechProvider
-from gavelworks.sources.tables import MEDIA_OBJECTS, SPEECH_RESPONSES, TRANSCRIPTS, VIDEOS
+from gavelworks.sources.tables import (
+    MEDIA_AUDIO,
+    MEDIA_OBJECTS,
+    SPEECH_MODEL,
+    SPEECH_RESPONSES,
+    TRANSCRIPTS,
+    VIDEOS,
+)
 
 STANDING_SEARCHES = ("water budget", "school library funding", "comisión votación")
 
@@ -46,15 +55,25 @@ def transcribe_media(
 
 
 def speech_to_text(
+    spark: SparkSession, data_dir: str, options: SpeechOptions = SpeechOptions()
+) -> DataFrame:
+    """Run the folder's speech model over the sound of every stored object."""
+    archive = Archive(spark, data_dir)
+    model = FrameModel.load(archive.read(SPEECH_MODEL))
+    media = archive.read(MEDIA_OBJECTS), spread(archive.read(MEDIA_AUDIO))
+    catalog = archive.working_catalog(VIDEOS)
+    return catalog.commit(transcription.recognize_store, *media, model, options)
+
+
+def transcribe_store(
     spark: SparkSession,
     data_dir: str,
     provider: SpeechProvider | None = None,
     options: SpeechOptions = SpeechOptions(),
 ) -> DataFrame:
-    """Transcribe all stored media, sending identical content once.
+    """Send all cataloged media in the store to a provider, identical content once.
 
-    No speech model ships with the library: pass one as a `LiveProvider`. Without a provider, the
-    recorded responses answer.
+    Without a provider, the recorded responses answer.
     """
     archive = Archive(spark, data_dir)
     responses = transcription.transcribe_store(

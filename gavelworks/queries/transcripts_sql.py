@@ -51,14 +51,17 @@ FROM videos LEFT JOIN (
 
 TRANSCRIBE_MEDIA = f"{_ANSWERS} WHERE status = 'downloaded' AND s3_key <> '' AND retry_count < 5"
 
-SPEECH_TO_TEXT = f"""
-WITH kept AS (
-    SELECT id, object_key, if(n_bytes < 5242880, NULL, min(id) OVER (
-        PARTITION BY coalesce(nullif(checksum, ''), object_key), n_bytes < 5242880))
-        AS transcribed_as
-    FROM videos JOIN media_objects ON object_key = {OBJECT_KEY})
-SELECT kept.*, answers.* EXCLUDE (id) REPLACE (coalesce(outcome, 'too_small') AS outcome)
-FROM kept LEFT JOIN ({_ANSWERS}) AS answers ON answers.id = transcribed_as
+TRANSCRIBE_STORE = f"""
+WITH own_keys AS (
+    SELECT id, {OBJECT_KEY} AS object_key FROM videos
+    UNION SELECT id, if(s3_key LIKE 'https://%',
+        regexp_extract(s3_key, '^https://[^/?]*/([^?]*)', 1), s3_key) FROM videos),
+kept AS (
+    SELECT id, object_key,
+        min(id) OVER (PARTITION BY coalesce(nullif(checksum, ''), object_key)) AS transcribed_as
+    FROM own_keys JOIN media_objects USING (object_key))
+SELECT kept.*, answers.* EXCLUDE (id)
+FROM kept JOIN ({_ANSWERS}) AS answers ON answers.id = transcribed_as
 """
 
 LATEST_USABLE_RESPONSES = f"""

@@ -1,26 +1,22 @@
-"""The saved tables, as Parquet folders that are only ever added to.
+"""The saved tables: plain Parquet folders, and a small manifest that says which are current.
 
-Parquet cannot be updated in place, and rewriting a catalog to change a few rows does not scale.
-A job therefore writes just the rows it changed, and a small numbered manifest lists the folders
-that make up each table. Nothing is visible until its manifest exists, so an interrupted job leaves
-the last complete tables readable, and only one of two racing jobs can take the next number.
+A job writes new folders and then switches the manifest over to them, so an interrupted job leaves
+the last complete tables readable, and of two racing jobs only one can make the switch. Changes are
+merged when they are written: any Parquet reader gets a whole table from `Catalog.paths`.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from copy import deepcopy
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.session import configure
-from gavelworks.sources.folders import Folder, Manifests, write_once
+from gavelworks.sources.folders import Folder, Manifests, materialize, write_once
 from gavelworks.sources.tables import Table
 
-_MAX_CHANGE_FOLDERS = 16
-_MAX_COMMIT_ATTEMPTS = 25
-
 _Result = TypeVar("_Result")
 
 
@@ -28,10 +24,6 @@ class MissingTableError(LookupError):
     """A job needs a table that does not exist."""
 
 
-class CommitConflictError(RuntimeError):
-    """Other writers kept changing the tables that a job tried to save."""
-
-
 def existing_path(spark: SparkSession, table: Table, path: str) -> str:
     """The path where a table is expected, or an error that names the missing table."""
     folder = Folder(spark, path)
@@ -40,17 +32,25 @@ def existing_path(spark: SparkSession, table: Table, path: str) -> str:
     return folder.path
 
 
-class Tables:
-    """One version of all tables. Writes are seen by this object only, until it is committed.
+def day_of(time: Column | str) -> Column:
+    """The UTC day of a time, counted from 1970."""
+    return F.floor(F.unix_seconds(time) / 86_400).alias("day")
+
+
+def days_in(rows: DataFrame, time: Column | str) -> set[int]:
+    """The distinct days of some rows."""
+    return {row.day for row in rows.select(day_of(time)).distinct().collect()}
 
-    Every write returns the rows as they read back, including any columns that the table lacks.
-    """
+
+class Tables:
+    """One version of all tables. Writes are seen by this object only, until it is committed."""
 
     def __init__(self, root: Folder, version: int, manifest: dict):
         self.version = version
         self._root = root
         self._manifest = manifest
         self._used: dict[str, dict] = {}
+        self._appended: dict[str, list[str]] = {}
 
     def __contains__(self, table: Table) -> bool:
         return bool(self.entry(table.name))
@@ -59,81 +59,125 @@ class Tables:
         """What the manifest says under a name. Changes to it are saved by the commit."""
         if name not in self._used:
             self._used[name] = deepcopy(self._manifest.get(name, {}))
+            self._move_in(name)
         return self._used[name]
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's current rows: its base, with changed rows in place of their older selves."""
+    def days(self, table: Table) -> set[int]:
+        """The days for which a table that is kept by day has a folder."""
+        return set(map(int, self.entry(table.name).get("days", ())))
+
+    def paths(self, table: Table, days: Collection[int] | None = None) -> list[str]:
+        """A table's folder, or the folders of all or some of its days."""
         if table not in self:
             raise MissingTableError(f"Table {table.name} is missing from {self._root.path}")
-        folders = self.entry(table.name)
-        base = table.read(self._root.spark, *folders["base"])
-        if not folders["changes"]:
-            return base
-        changed = table.read(self._root.spark, *folders["changes"])
-        kept = base.join(changed, list(table.key), "left_anti")
-        return self._latest_changes(table).unionByName(kept)
+        entry = self.entry(table.name)
+        if table.by_day:
+            return [path for day, path in entry["days"].items() if days is None or int(day) in days]
+        return [entry["folder"], *self._appended.get(table.name, ())] if entry["folder"] else []
+
+    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """A table's current rows, with those that running jobs `hold`."""
+        rows = table.read(self._root.spark, *self.paths(table, days))
+        held = self.entry(table.name).get("held")
+        return _replaced(table, rows, table.read(self._root.spark, held)) if held else rows
 
     def create(self, *tables: Table) -> "Tables":
         """Make sure that tables exist, empty if they are new."""
         for table in tables:
             if table not in self:
-                self._start_from(table)
+                self.entry(table.name).update({"days": {}} if table.by_day else {"folder": None})
         return self
 
     def attach(self, table: Table, path: str) -> None:
-        """Let a table start from existing Parquet, which is neither copied nor ever changed."""
-        self._start_from(table, existing_path(self._root.spark, table, path))
+        """Let a table start from existing Parquet, which is never changed."""
+        self._switch(table, folder=existing_path(self._root.spark, table, path), attached=True)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Save rows as the whole table."""
-        self._start_from(table)
-        return self.append(table, rows)
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows with new keys, sorted so that filters can skip row groups."""
-        ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-        return self.create(table)._write(table, ordered, "base")
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Save whole rows in place of all rows that have their keys."""
-        changes = self.create(table).entry(table.name)["changes"]
-        if len(changes) >= _MAX_CHANGE_FOLDERS:
-            earlier = self._latest_changes(table)
-            changes.clear()
-            self._write(table, earlier, "changes")
-        return self._write(table, rows, "changes")
-
-    def notes(self, table: Table) -> dict:
-        """Facts about a table that are costly to find again. Any write to the table clears them."""
-        return self.entry(table.name)["notes"]
-
-    def applied_to(self, manifest: dict) -> dict | None:
-        """The newest manifest with these writes; None if anything used here has changed since."""
-        if any(manifest.get(name) != self._manifest.get(name) for name in self._used):
-            return None
-        return manifest | {name: entry for name, entry in self._used.items() if entry}
-
-    def _start_from(self, table: Table, *paths: str) -> None:
-        self.entry(table.name).update(base=list(paths), changes=[], notes={})
-
-    def _write(self, table: Table, rows: DataFrame, layer: str) -> DataFrame:
-        self.notes(table).clear()
-        paths = self.entry(table.name)[layer]
-        folder = f"{self.version + 1:08d}-{len(paths):02d}-{uuid.uuid4().hex}"
-        paths.append(f"{self._root.path}/{table.name}/{folder}")
+        """Save rows as the whole table, and return them as they read back."""
+        path = self._new_path(table)
+        saved = write_once(_shaped(table, rows), path)
+        self._switch(table, folder=path)
+        return saved
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows with new keys. Their files join the table's folder once they are committed."""
+        entry = self.create(table).entry(table.name)
+        if entry.get("attached") or not entry["folder"]:
+            self.replace(table, self.read(table).union(rows.selectExpr(*table.casts)))
+            return
+        path = self._new_path(table)
+        _shaped(table, rows).write.parquet(path)
+        self._appended.setdefault(table.name, []).append(path)
+        entry.update(incoming=self._appended[table.name], last_id=None)
+
+    def upsert(self, table: Table, rows: DataFrame, days: Collection[int] = ()) -> DataFrame:
+        """Compute rows once, `merge` them, and return them with all their columns."""
+        saved = materialize(rows, table.name)
+        self.merge(table, saved, days)
+        return saved
+
+    def merge(self, table: Table, rows: DataFrame, days: Collection[int] = ()) -> None:
+        """Write the table anew, with these rows in place of all that have their keys.
+
+        Of a table kept by day, only the rows' own days and the given ones are read and written.
+        """
+        self.create(table)
+        if not table.by_day:
+            self.replace(table, _replaced(table, self.read(table), rows))
+            return
+        touched = {*days, *days_in(rows, table.by_day)}
+        merged = _replaced(table, self.read(table, touched), rows).select("*", day_of(table.by_day))
+        folder = Folder(self._root.spark, self._new_path(table))
+        merged.hint("rebalance", "day").write.parquet(folder.path, partitionBy="day")
+        kept = {d: p for d, p in self.entry(table.name)["days"].items() if int(d) not in touched}
+        written = {name.removeprefix("day="): f"{folder.path}/{name}" for name in folder.names()}
+        self._switch(table, days=kept | written)
+
+    def hold(self, table: Table, rows: DataFrame, holder: str) -> DataFrame:
+        """Save the few rows that a job is working on, such as its claims, beside their table.
+
+        Other jobs read them in place of the table's own until the next merge takes them in. A
+        holder passes all its rows each time, and gets them back with all their columns.
+        """
+        entry, path = self.create(table).entry(table.name), self._new_path(table)
         extras = [name for name in rows.columns if name not in table.types]
-        return write_once(rows.selectExpr(*table.casts, *extras), paths[-1])
+        own = write_once(rows.selectExpr(*table.casts, *extras), path)
+        if entry.get("held") and entry["holder"] != holder:
+            earlier, holder = table.read(self._root.spark, entry["held"]), None
+            earlier.join(own, list(table.key), "left_anti").write.parquet(path, mode="append")
+        entry.update(held=path, holder=holder)
+        return own
+
+    def release(self, table: Table) -> None:
+        """Merge the held rows into their table."""
+        if self.entry(table.name).get("held"):
+            self.replace(table, self.read(table))
+
+    def publish(self, manifests: Manifests) -> bool:
+        """Switch over to these writes; false if anything used here has changed since."""
+
+        def switched(newest: dict) -> dict | None:
+            if any(newest.get(name) != self._manifest.get(name) for name in self._used):
+                return None
+            return newest | {name: entry for name, entry in self._used.items() if entry}
+
+        published = manifests.advance(switched)
+        for name in self._appended if published else ():
+            self._move_in(name)
+        return published
+
+    def _move_in(self, name: str) -> None:
+        """Finish the last committed append, also for a job that stopped just after its switch."""
+        entry, spark = self._used[name], self._root.spark
+        for path in entry.get("incoming", ()):
+            Folder(spark, path).move_files_to(Folder(spark, entry["folder"]))
 
-    def _latest_changes(self, table: Table) -> DataFrame:
-        """Each changed key's rows from the last folder that has any. Folder names sort by age."""
-        paths = self.entry(table.name)["changes"]
-        rows = table.read(self._root.spark, *paths)
-        if len(paths) == 1:
-            return rows
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_folder"))
-        ranked = rows.withColumn("_folder", folder).withColumn("_rank", F.rank().over(newest_first))
-        return ranked.where("_rank = 1").select(table.columns)
+    def _switch(self, table: Table, **entry) -> None:
+        self._appended.pop(table.name, None)
+        self._used[table.name] = entry
+
+    def _new_path(self, table: Table) -> str:
+        return f"{self._root.path}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
 
 
 class Catalog:
@@ -152,6 +196,10 @@ class Catalog:
         """A table as it is now. Later commits do not change the DataFrame."""
         return self.current().read(table)
 
+    def paths(self, table: Table) -> list[str]:
+        """Where any Parquet reader finds a table as the last finished job left it."""
+        return self.current().paths(table)
+
     def require(self, *tables: Table) -> None:
         """Stop before any work is done if tables are missing."""
         current = self.current()
@@ -166,9 +214,19 @@ class Catalog:
         the newer tables, so its decisions never rest on outdated rows. It must therefore have no
         other side effects.
         """
-        for _ in range(_MAX_COMMIT_ATTEMPTS):
+        while True:
             tables = self.current()
             result = step(tables, *args, **kwargs)
-            if self._manifests.advance(tables.applied_to):
+            if tables.publish(self._manifests):
                 return result
-        raise CommitConflictError(f"Too many competing writers in {self.root.path}")
+
+
+def _shaped(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's own columns, sorted so that filters can skip row groups."""
+    typed = rows.selectExpr(*table.casts)
+    return typed.sortWithinPartitions(*table.sorted_by) if table.sorted_by else typed
+
+
+def _replaced(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
+    kept = rows.join(newer.select(*table.key), list(table.key), "left_anti")
+    return newer.selectExpr(*table.casts).unionByName(kept)

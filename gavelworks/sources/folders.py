@@ -5,9 +5,10 @@ import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _MANIFEST = "manifest.json"
@@ -39,6 +40,11 @@ class Folder:
         """Whether there is anything at this path."""
         return self._files.exists(self._location)
 
+    def names(self) -> list[str]:
+        """What lies in this folder, except the hidden files that Spark's readers skip too."""
+        found = (status.getPath().getName() for status in self._files.listStatus(self._location))
+        return [name for name in found if not name.startswith(("_", "."))]
+
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
         stream = self._files.open(self._location.suffix(f"/{name}"))
@@ -59,6 +65,15 @@ class Folder:
         """Rename this folder. If the target exists, this fails or lands inside it."""
         return self._files.rename(self._location, target._location)
 
+    def move_files_to(self, target: "Folder") -> None:
+        """Move this folder's files into another. Someone else may be doing just the same."""
+        for name in self.names() if self.exists() else ():
+            source, place = (folder._location.suffix(f"/{name}") for folder in (self, target))
+            with suppress(Py4JJavaError):
+                self._files.rename(source, place)
+            if not self._files.exists(place):
+                raise OSError(f"Could not move {name} from {self.path} to {target.path}")
+
 
 class Manifests:
     """Small numbered JSON documents, the newest of which says what a folder currently holds."""

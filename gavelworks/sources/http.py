@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.functions.errors import RETRYABLE_STATUSES
-from gavelworks.operators.skew import top_k
+from gavelworks.functions.errors import RETRYABLE_STATUSES, is_passing
+from gavelworks.operators.skew import matching, top_k, with_payloads
 from gavelworks.sources.calls import call_per_row, describe_error
 
 REQUEST = ["url", "http_method"]
@@ -62,7 +62,37 @@ class RecordedTransport:
 
     def send(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
         """Add the recorded `tries`; null for a request that was never answered."""
-        return requests.join(first_replies(self.replies, backoff.max_attempts), REQUEST, "left")
+        asked = matching(self.replies, requests, REQUEST)
+        return requests.join(first_replies(asked, backoff.max_attempts), REQUEST, "left")
+
+
+@dataclass(frozen=True)
+class RecordedArchives:
+    """Answers the requests of crawls: the nth try for a page receives its nth recorded reply."""
+
+    replies: DataFrame
+
+    def send(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
+        """Add the recorded `tries`. Only the try that a request ends on has its body fetched."""
+        page, fields = ["crawl_id", "page_no"], ["reply_id", "status_code", "error_message"]
+        asked = matching(self.replies.select(*page, *fields), requests, page).distinct()
+        decisive = F.min(F.when(~is_passing(F.col("status_code")), F.col("reply_id")))
+        answered = (
+            top_k(asked, page, [F.asc("reply_id")], backoff.max_attempts, "try_no")
+            .groupBy(page)
+            .agg(
+                F.sort_array(F.collect_list(F.struct(*fields))).alias("tries"),
+                F.coalesce(decisive, F.max("reply_id")).alias("reply_id"),
+            )
+        )
+
+        def with_body(reply: Column) -> Column:
+            is_last = reply["reply_id"] == F.col("reply_id")
+            return reply.withField("body", F.when(is_last, F.col("body")))
+
+        fetched = with_payloads(answered, self.replies.select("reply_id", "body"), "reply_id")
+        tries = fetched.select(*page, F.transform("tries", with_body).alias("tries"))
+        return requests.join(tries, page, "left")
 
 
 def first_replies(replies: DataFrame, count: int) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.operators.skew import lookup
+from gavelworks.operators.skew import lookup, matching, with_payloads
 from gavelworks.sources.calls import call_per_row, describe_error
 
 _ANSWER = """response_id bigint, provider string, status_code int, error_message string,
@@ -47,9 +47,10 @@ class RecordedProvider:
 
     def transcribe(self, media: DataFrame, options: SpeechOptions) -> DataFrame:
         """Add the recorded answer, which no option can change any more."""
-        answer = F.struct("response_id", "provider", "status_code", "error_message", "raw_json")
-        first = F.min_by(answer, "response_id").alias("first")
-        answers = self.responses.groupBy("media_url").agg(first).select("media_url", "first.*")
+        asked = matching(self.responses.select("media_url", "response_id"), media, ["media_url"])
+        first = asked.groupBy("media_url").agg(F.min("response_id").alias("response_id"))
+        fields = "response_id", "provider", "status_code", "error_message", "raw_json"
+        answers = with_payloads(first, self.responses.select(*fields), "response_id")
         return lookup(media, answers, ["media_url"], spread_by=["video_id"])
 
 
@@ -67,11 +68,20 @@ class LiveProvider:
     parallelism: int | None = None
 
     def transcribe(self, media: DataFrame, options: SpeechOptions) -> DataFrame:
-        """Add each recording's response, or the error that it raised."""
+        """Add each recording's response, or the error that it raised.
+
+        If `connect` fails, that is no recording's fault, and each gets an error worth a retry.
+        """
         name, connect = self.name, self.connect
-        return call_per_row(
-            media, lambda: partial(_answer, name, connect(options)), _ANSWER, self.parallelism
-        )
+
+        def start() -> Callable[[dict], dict]:
+            try:
+                return partial(_answer, name, connect(options))
+            except Exception as error:
+                message = f"Could not connect to {name}: {error!r}"
+                return lambda row: {"provider": name, "status_code": 503, "error_message": message}
+
+        return call_per_row(media, start, _ANSWER, self.parallelism)
 
 
 def _answer(provider: str, recognize: Callable[[str], dict], row: dict) -> dict:

@@ -1,12 +1,15 @@
 """Media stores: where recordings are copied to. Media bytes never enter a row."""
 
 import hashlib
+import os
 import posixpath
+import select
+import signal
 import subprocess
 import urllib.request
 import uuid
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from threading import Thread
@@ -17,15 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.domain import MIB, MIN_MEDIA_BYTES
-from gavelworks.operators.skew import lookup
+from gavelworks.operators.skew import lookup, matching
 from gavelworks.sources.calls import call_per_row, describe_error
-from gavelworks.sources.folders import Folder
+from gavelworks.sources.folders import Folder, write_once
 from gavelworks.sources.http import require_web_url
 
 _TRANSFER = """transfer struct<
     status_code: int, error_message: string, n_bytes: bigint, sha256: string>"""
 
-# A media source yields the chunks of the recording at a row's `url`, or raises.
+# A media source yields the chunks of the recording at a row's `url` and `headers`, or raises.
 MediaSource = Callable[[dict], Iterable[bytes]]
 
 
@@ -53,11 +56,37 @@ class RecordedStore:
     def copy(self, media: DataFrame) -> DataFrame:
         """Add the recorded `transfer`."""
         reply = F.struct("status_code", "error_message", "n_bytes")
-        gets = self.replies.where(F.col("http_method") == "GET")
+        gets = matching(self.replies.where(F.col("http_method") == "GET"), media, ["url"])
         first = gets.groupBy("url").agg(F.min_by(reply, "reply_id").alias("transfer"))
         return lookup(media, first, ["url"], spread_by=["object_key"])
 
 
+@dataclass(frozen=True)
+class AuditedStore:
+    """Passes transfers on to another store, and keeps their requests in a Parquet folder."""
+
+    store: MediaStore
+    folder: str
+
+    @property
+    def objects(self) -> DataFrame:
+        """The other store's objects."""
+        return self.store.objects
+
+    @property
+    def min_bytes(self) -> int:
+        """The other store's smallest recording."""
+        return self.store.min_bytes
+
+    def copy(self, media: DataFrame) -> DataFrame:
+        """Save the requests, and hand on exactly what was saved."""
+        return self.store.copy(write_once(media, f"{self.folder}/{uuid.uuid4().hex}"))
+
+    def requests(self) -> DataFrame:
+        """All requests so far, as the other store received them."""
+        return self.objects.sparkSession.read.parquet(self.folder, recursiveFileLookup=True)
+
+
 def http_source(row: dict, timeout_seconds: float = 30) -> Iterator[bytes]:
     """Stream a plain media file over HTTP."""
     headers = dict(row.get("headers") or ())
@@ -68,37 +97,55 @@ def http_source(row: dict, timeout_seconds: float = 30) -> Iterator[bytes]:
             raise ConnectionError(f"The host closed the stream {response.length} bytes early")
 
 
-def command_source(*command: str) -> MediaSource:
+def command_source(
+    *command: str, header_option: str = "--add-header", silence_seconds: float = 30
+) -> MediaSource:
     """Stream what a downloader writes to standard output, for playlists and player pages.
 
-    The URL is passed as the last argument. The downloader's last complaints become the error.
+    Each header is passed as `NAME:VALUE` after `header_option`, and the URL comes last. All that a
+    failed downloader complained of becomes the error. One that stays silent too long is stopped.
     """
 
     def stream(row: dict) -> Iterator[bytes]:
-        arguments = [*command, require_web_url(row["url"])]
-        complaints = deque(maxlen=20)
-        with subprocess.Popen(arguments, stdout=subprocess.PIPE, stderr=subprocess.PIPE) as child:
+        headers = dict(row.get("headers") or ())
+        options = (part for name in headers for part in (header_option, f"{name}:{headers[name]}"))
+        arguments = [*command, *options, require_web_url(row["url"])]
+        pipes, complaints = dict.fromkeys(("stdout", "stderr"), subprocess.PIPE), []
+        with subprocess.Popen(arguments, start_new_session=True, **pipes) as child:
             listener = Thread(target=complaints.extend, args=(child.stderr,))
             listener.start()
             try:
-                yield from iter(partial(child.stdout.read, MIB), b"")
-                child.wait()
+                yield from _output(child, silence_seconds)
+                failure = child.returncode and f"Downloader ended with code {child.returncode}"
+            except subprocess.TimeoutExpired:
+                failure = f"ETIMEDOUT: the downloader was silent for {silence_seconds:g} seconds"
             finally:
-                child.kill()
+                with suppress(ProcessLookupError):
+                    os.killpg(child.pid, signal.SIGKILL)
                 listener.join()
-        if child.returncode:
+        if failure:
             details = b"".join(complaints).decode(errors="replace").strip()
-            raise RuntimeError(f"Downloader ended with code {child.returncode}: {details}")
+            raise RuntimeError(f"{failure}: {details}")
 
     return stream
 
 
+def _output(child: subprocess.Popen, silence_seconds: float) -> Iterator[bytes]:
+    while select.select([child.stdout], [], [], silence_seconds)[0]:
+        if not (chunk := os.read(child.stdout.fileno(), MIB)):
+            child.wait(silence_seconds)
+            return
+        yield chunk
+    raise subprocess.TimeoutExpired(child.args, silence_seconds)
+
+
 @dataclass(frozen=True)
 class FolderStore:
     """Streams recordings a chunk at a time into a shared folder, or a bucket that Arrow reaches.
 
     Files grow in a folder of drafts and get their names only once they are complete and large
-    enough, so lost executors leave no damaged media. Files already there are not fetched again.
+    enough, so lost executors leave no damaged media. A file already there is not fetched again,
+    unless it is too small to be a recording; a complete one then takes its place.
     """
 
     objects: DataFrame
@@ -139,7 +186,7 @@ class _Copier:
         try:
             if ".." in row["object_key"].split("/"):
                 raise ValueError(f"Key leaves the media folder: {row['object_key']}")
-            if not files.get_file_info(target).is_file:
+            if (files.get_file_info(target).size or 0) < max(self.min_bytes, 1):
                 with files.open_output_stream(draft) as sink:
                     for chunk in self.source(row):
                         received += sink.write(chunk)

@@ -13,12 +13,16 @@ from gavelworks.functions.dates import instant
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's definition. Parquet enforces none of the rules; `operators.quality` does."""
+    """A table's definition. Parquet enforces none of the rules; `operators.quality` does.
+
+    `by_day` names a time that is never null, for a table that is saved in one folder per day.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    by_day: str | None = None
     required: tuple[str, ...] = ()
     also_unique: tuple[tuple[str, ...], ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
@@ -114,6 +118,19 @@ MEDIA_OBJECTS = Table(
     "object_key string, n_bytes bigint, checksum string, modified_at timestamp",
     key=("object_key",),
 )
+MEDIA_AUDIO = Table(
+    "media_audio", "audio_id bigint, object_key string, audio binary", key=("audio_id",)
+)
+SPEECH_MODEL = Table(
+    "speech_model",
+    "unit_id bigint, token string, language string, bias int, weights array<int>",
+    key=("unit_id",),
+)
+CRAWL_REQUESTS = Table(
+    "crawl_requests",
+    "crawl_id bigint, state string, source string, crawled_at timestamp, days_back int",
+    key=("crawl_id",),
+)
 
 # Feeds are delivered at least once: rows with the same key are copies of each other.
 LISTING_PAGES = Table(
@@ -122,6 +139,12 @@ LISTING_PAGES = Table(
     days_back int, status_code int, error_message string, body string""",
     key=("crawl_id", "page_no"),
 )
+ARCHIVE_REPLIES = Table(
+    "archive_replies",
+    """reply_id bigint, crawl_id bigint, page_no int, status_code int, error_message string,
+    body string, replied_at timestamp""",
+    key=("reply_id",),
+)
 VIDEO_FEED = Table(
     "video_feed",
     """seq bigint, state string, source string, external_id string, title string,

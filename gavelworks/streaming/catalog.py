@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gavelworks.domain import MAX_RETRIES
+from gavelworks.domain import MAX_RETRIES, NATURAL_KEY
 from gavelworks.functions.binding import holds
 from gavelworks.operators import discovery, merging, replay
 from gavelworks.operators.discovery import LISTING_ORDER
@@ -12,6 +12,7 @@ from gavelworks.operators.skew import lookup_for_feed, matching
 from gavelworks.plans import sync, transcription
 from gavelworks.plans.processing import Clock, system_clock
 from gavelworks.sources.catalog import Catalog, Tables
+from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Table
 from gavelworks.streaming.batches import save_each_batch
 
@@ -47,7 +48,8 @@ def ingest_listings(
         return discovery.discover(batch, lanes).join(merged, "crawl_id", "left_anti")
 
     def merge(tables: Tables, records: DataFrame) -> None:
-        retired, videos = tables.create(RETIRED_SLUGS).read(RETIRED_SLUGS), tables.read(VIDEOS)
+        retired = tables.create(RETIRED_SLUGS).read(RETIRED_SLUGS)
+        videos = materialize(_concerned(tables.read(VIDEOS), records), "videos")
         holders = videos.select(holding).union(retired)
         accepted = sync.accept_records(tables, records, holders, LISTING_ORDER)
         changes = merging.video_changes(videos, accepted, LISTING_ORDER, clock())
@@ -69,12 +71,12 @@ def upsert_transcripts(
         tables.create(TRANSCRIPT_ORIGINS)
         origins = matching(tables.read(TRANSCRIPT_ORIGINS), batch, ["video_id"])
         newer = (
-            transcription.usable_results(tables, batch)
+            transcription.choose_responses(tables, batch)
             .join(origins.withColumnRenamed("response_id", "saved_id"), "video_id", "left")
             .where(~holds(F.col("response_id") <= F.col("saved_id")))
         )
-        transcription.upsert_transcripts(tables, newer, clock())
-        tables.upsert(TRANSCRIPT_ORIGINS, newer.select(TRANSCRIPT_ORIGINS.columns))
+        winners = tables.upsert(TRANSCRIPT_ORIGINS, newer.select(TRANSCRIPT_ORIGINS.columns))
+        transcription.save_chosen(tables, winners, batch, clock())
 
     return save_each_batch(responses, catalog, "transcripts", merge)
 
@@ -98,8 +100,18 @@ def apply_commands(
         videos = tables.read(VIDEOS)
         marked = lookup_for_feed(batch, tables.read(LAST_COMMANDS), ["video_id"], "seq")
         fresh = marked.where(~holds(F.col("seq") <= F.col("last_seq")))
-        audit = tables.append(COMMAND_AUDIT, replay.audit_commands(videos, fresh, max_retries))
+        audit = materialize(replay.audit_commands(videos, fresh, max_retries), "audit")
+        tables.append(COMMAND_AUDIT, audit)
         moved = tables.upsert(VIDEOS, replay.replayed_videos(videos, audit, clock()))
-        tables.upsert(LAST_COMMANDS, moved.selectExpr("id AS video_id", "last_seq"))
+        tables.merge(LAST_COMMANDS, moved.selectExpr("id AS video_id", "last_seq"))
 
     return save_each_batch(commands, catalog, "commands", advance)
+
+
+def _concerned(videos: DataFrame, records: DataFrame) -> DataFrame:
+    """The videos that records name or whose slug they bear, found in one scan."""
+    by_key, by_slug = (
+        F.xxhash64(*names).isin(records.select(F.xxhash64(*names)))
+        for names in (NATURAL_KEY, ["slug"])
+    )
+    return videos.where(by_key | by_slug)

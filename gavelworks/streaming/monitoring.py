@@ -1,5 +1,7 @@
 """Streams that follow runs while they are under way."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +10,7 @@ from gavelworks.domain import STUCK_HOURS
 from gavelworks.operators import activity
 from gavelworks.operators.runs import outcome_counters, run_counters
 from gavelworks.operators.skew import lookup, matching
-from gavelworks.sources.catalog import Catalog, Tables
+from gavelworks.sources.catalog import Catalog, Tables, day_of, days_in
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import JOB_RUNS, Table
 from gavelworks.streaming.batches import save_each_batch
@@ -16,30 +18,36 @@ from gavelworks.streaming.batches import save_each_batch
 LIVE_COUNTERS = Table(
     "live_counters",
     """run_id string, items_discovered bigint, items_processed bigint, items_failed bigint,
-    last_outcome_at timestamp""",
+    last_outcome_at timestamp, first_seen_at timestamp""",
     key=("run_id",),
+    by_day="first_seen_at",
 )
 ERROR_WINDOWS = Table(
     "error_windows",
     """state string, source string, window_start timestamp, n_lines bigint, n_warnings bigint,
     n_errors bigint, error_share double""",
     key=("state", "source", "window_start"),
+    by_day="window_start",
 )
 RUN_SESSIONS = Table(
     "run_sessions",
     """run_id string, session_start timestamp, last_line_at timestamp, n_lines bigint,
     n_errors bigint""",
     key=("run_id",),
+    by_day="last_line_at",
 )
 VIDEO_EVENTS = Table(
     "video_events",
     "outcome_id bigint, run_id string, video_id string, kind string, happened_at timestamp",
+    key=("outcome_id",),
+    by_day="happened_at",
 )
 DISCOVERY_RESULTS = Table(
     "discovery_results",
     """outcome_id bigint, run_id string, video_id string, result string, result_id bigint,
-    wait_seconds bigint""",
+    wait_seconds bigint, happened_at timestamp""",
     key=("outcome_id",),
+    by_day="happened_at",
 )
 
 
@@ -51,12 +59,17 @@ def count_outcomes(outcomes: DataFrame, catalog: Catalog) -> DataStreamWriter:
     counters = (
         outcomes.where(F.col("run_id").isNotNull())
         .dropDuplicates(["outcome_id"])
+        .withColumn("seen_at", F.current_timestamp())
         .groupBy("run_id")
-        .agg(*outcome_counters(), F.max("happened_at").alias("last_outcome_at"))
+        .agg(
+            *outcome_counters(),
+            F.max("happened_at").alias("last_outcome_at"),
+            F.min("seen_at").alias("first_seen_at"),
+        )
     )
 
     def save(tables: Tables, changed: DataFrame) -> None:
-        tables.upsert(LIVE_COUNTERS, changed)
+        tables.merge(LIVE_COUNTERS, changed)
         if JOB_RUNS in tables:
             touched = tables.read(JOB_RUNS).join(changed, F.expr("id = run_id"), "left_semi")
             tables.upsert(JOB_RUNS, run_counters(touched, changed).select(JOB_RUNS.columns))
@@ -69,8 +82,8 @@ def watch_errors(lines: DataFrame, catalog: Catalog) -> DataStreamWriter:
     catalog.require(JOB_RUNS)
 
     def add(tables: Tables, counts: DataFrame) -> None:
-        tables.create(ERROR_WINDOWS)
-        touched = matching(tables.read(ERROR_WINDOWS), counts, list(ERROR_WINDOWS.key))
+        saved = tables.create(ERROR_WINDOWS).read(ERROR_WINDOWS, days_in(counts, "window_start"))
+        touched = matching(saved, counts, list(ERROR_WINDOWS.key))
         tables.upsert(ERROR_WINDOWS, activity.sum_windows(counts.unionByName(touched)))
 
     def count(batch: DataFrame) -> DataFrame:
@@ -83,9 +96,13 @@ def follow_activity(lines: DataFrame, catalog: Catalog, gap_minutes: int = 30) -
     """Keep each run's bursts of log lines, open ones included. A late line can join two of them."""
 
     def extend(tables: Tables, bursts: DataFrame) -> None:
-        tables.create(RUN_SESSIONS)
-        touched = matching(tables.read(RUN_SESSIONS), bursts, ["run_id"])
-        tables.upsert(RUN_SESSIONS, activity.merge_sessions(bursts.union(touched), gap_minutes))
+        # No session that ended more than a gap before the batch's earliest line can change.
+        reach = F.timestamp_seconds(F.unix_seconds("session_start") - 60 * gap_minutes)
+        first_day = min(days_in(bursts, reach), default=math.inf)
+        days = {day for day in tables.create(RUN_SESSIONS).days(RUN_SESSIONS) if day >= first_day}
+        touched = matching(tables.read(RUN_SESSIONS, days), bursts, ["run_id"])
+        sessions = activity.merge_sessions(bursts.union(touched), gap_minutes)
+        tables.upsert(RUN_SESSIONS, sessions, days)
 
     return save_each_batch(
         lines, catalog, "sessions", extend, lambda batch: activity.bursts(batch, gap_minutes)
@@ -97,14 +114,18 @@ def match_discoveries(
 ) -> DataStreamWriter:
     """Keep each discovery matched with its result, whichever of the two arrives first.
 
-    A batch has only the videos of runs that it mentions matched again.
+    A batch has only the videos of runs that it mentions matched again, and only around its own
+    days: a result bears on discoveries up to `within_hours` before it.
     """
+    reach = range(math.ceil(within_hours / 24) + 1)
 
     def rematch(tables: Tables, arrived: DataFrame) -> None:
-        tables.append(VIDEO_EVENTS, arrived)
+        tables.merge(VIDEO_EVENTS, arrived)
+        affected = {day - back for day in days_in(arrived, "happened_at") for back in reach}
+        nearby = tables.read(VIDEO_EVENTS, {day + ahead for day in affected for ahead in reach})
         pairs = arrived.select("run_id", "video_id").distinct()
-        touched = lookup(tables.read(VIDEO_EVENTS), pairs, pairs.columns, ["outcome_id"], "inner")
-        events = materialize(touched.distinct(), "events")
-        tables.upsert(DISCOVERY_RESULTS, activity.discovery_results(events, within_hours))
+        touched = lookup(nearby, pairs, pairs.columns, ["outcome_id"], "inner")
+        results = activity.discovery_results(materialize(touched, "events"), within_hours)
+        tables.upsert(DISCOVERY_RESULTS, results.where(day_of("happened_at").isin(*affected)))
 
     return save_each_batch(outcomes, catalog, "discoveries", rematch, activity.video_events)

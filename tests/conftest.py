@@ -56,3 +56,17 @@ def load(catalog, frame):
         catalog.commit(lambda tables: tables.replace(table, frame(table, rows)))
 
     return save
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Makes Spark treat the test's rows as too large to broadcast or to coalesce."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -1,12 +1,13 @@
 """The saved tables: loading, merging, atomic commits and competing writers."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gavelworks.operators import lifecycle, linking, merging
+from gavelworks.operators import graphs, lifecycle, linking, merging
 from gavelworks.plans import maintenance, setup, sync
 from gavelworks.sources.catalog import Catalog, MissingTableError
 from gavelworks.sources.folders import Folder, Manifests, materialize, scratch_scope
@@ -20,7 +21,7 @@ from gavelworks.sources.tables import (
     VIDEOS,
     Table,
 )
-from tests.support import NOW, ago, dicts, mapping, tuples, video
+from tests.support import NOW, ago, dicts, mapping, run, tuples, video
 
 COUNTS = Table("counts", "name string, n int", key=("name",))
 
@@ -58,29 +59,78 @@ def test_defaults_fill_omitted_columns_only(catalog, frame):
     assert dicts(catalog.read(TRANSCRIPTS)) == []
 
 
-def test_a_load_that_breaks_rules_is_refused_whole(catalog, frame):
-    rows = [video("a", state="XAB"), video("b", status="FAILED", slug=None), video("c", id="a")]
-    with pytest.raises(setup.ConstraintError) as refusal:
-        catalog.commit(setup.set_up, {VIDEOS: frame(VIDEOS, rows)}, NOW)
-    for rule in ("state_too_long", "status_unknown", "slug_null", "id_repeated"):
-        assert f"videos: {rule}" in str(refusal.value)
+def test_a_load_refuses_broken_rows_and_those_that_refer_to_them(catalog, frame):
+    videos = [video("a", state="XAB"), video("b", status="FAILED", slug=None), video("c")]
+    lines = [(1, "r", "INFO", "x"), (2, None, "ELEVENCHARS", "x"), (3, None, "TEN_CHARS_", "")]
+    rows = {
+        VIDEOS: videos,
+        TRANSCRIPTS: [("ta", "a"), ("tc", "c")],
+        JOB_RUNS: [run("r", executor="w" * 101)],
+        JOB_LOGS: lines,
+    }
+    catalog.commit(setup.set_up, {table: frame(table, rows[table]) for table in rows}, NOW)
+    loaded = [tuples(catalog.read(table), "id") for table in CORE_TABLES]
+    assert loaded == [[("c",)], [("tc",)], [], [(3,)]]
+    assert tuples(catalog.read(setup.REFUSED_ROWS), "row_id", "rule_name") == [
+        ("1", "run_id_refused"),
+        ("2", "level_too_long"),
+        ("a", "state_too_long"),
+        ("b", "slug_null"),
+        ("b", "status_unknown"),
+        ("r", "executor_too_long"),
+        ("ta", "video_id_refused"),
+    ]
+
+
+def test_a_load_that_repeats_a_key_is_refused_whole(catalog, frame):
+    with pytest.raises(setup.ConstraintError, match="videos: id_repeated"):
+        catalog.commit(setup.set_up, {VIDEOS: frame(VIDEOS, [video("a"), video("c", id="a")])}, NOW)
     assert catalog.current().version == 0
 
 
-def test_the_latest_change_wins_however_many_there_were(catalog, frame, load):
+def test_the_profile_shows_the_types_in_the_files(catalog, frame, tmp_path):
+    frame("id int", [(1,)]).write.parquet(str(tmp_path / "logs"))
+    catalog.commit(lambda tables: tables.create(*CORE_TABLES).attach(JOB_LOGS, f"{tmp_path}/logs"))
+    profile = setup.profile_columns(catalog).where("table_name = 'job_logs'")
+    assert tuples(profile, "column_name", "data_type") == [("id", "int")]
+
+
+def test_a_table_is_one_plain_folder_with_the_latest_changes(spark, catalog, frame, load):
     expected = {"untouched": -1, "k0": -1}
     load(COUNTS, expected.items())
     first = catalog.read(COUNTS)
-    for n in range(20):
-        changed = {f"k{n % 3}": n, f"once{n}": n}
-        catalog.commit(lambda tables: tables.upsert(COUNTS, frame(COUNTS, changed.items())))
-        expected |= changed
-    assert mapping(Catalog(catalog.spark, catalog.root.path).read(COUNTS), "name", "n") == expected
-    catalog.commit(maintenance.compact, COUNTS)
-    assert mapping(catalog.read(COUNTS), "name", "n") == expected
+    for n in range(4):
+        catalog.commit(lambda tables: tables.upsert(COUNTS, frame(COUNTS, [(f"k{n % 3}", n)])))
+        catalog.commit(lambda tables: tables.append(COUNTS, frame(COUNTS, [(f"once{n}", n)])))
+        expected |= {f"k{n % 3}": n, f"once{n}": n}
+    (folder,) = Catalog(spark, catalog.root.path).paths(COUNTS)
+    assert tuples(spark.read.parquet(folder)) == sorted(expected.items())
     assert mapping(first, "name", "n") == {"untouched": -1, "k0": -1}
 
 
+def test_held_rows_of_two_jobs_are_read_and_then_merged(spark, catalog, frame, load):
+    load(COUNTS, [("a", 0), ("b", 0), ("c", 0)])
+    for holder, row in [("one", ("a", 1)), ("two", ("b", 2)), ("one", ("a", 3))]:
+        catalog.commit(lambda tables: tables.hold(COUNTS, frame(COUNTS, [row]), holder))
+    expected = [("a", 3), ("b", 2), ("c", 0)]
+    assert tuples(catalog.read(COUNTS)) == expected
+    catalog.commit(lambda tables: tables.release(COUNTS))
+    assert tuples(spark.read.parquet(*catalog.paths(COUNTS))) == expected
+
+
+def test_an_append_counts_from_its_commit_even_if_the_job_then_stops(catalog, frame, load):
+    def append(tables, stop=False):
+        tables.append(COUNTS, frame(COUNTS, [("b", 1)]))
+        assert not stop
+
+    load(COUNTS, [("a", 0)])
+    with pytest.raises(AssertionError):
+        catalog.commit(append, stop=True)
+    with patch.object(Folder, "move_files_to", side_effect=OSError), pytest.raises(OSError):
+        catalog.commit(append)
+    assert tuples(catalog.read(COUNTS)) == [("a", 0), ("b", 1)]
+
+
 def test_an_interrupted_commit_leaves_the_last_tables_readable(catalog, frame, load):
     load(VIDEOS, [video("a")])
 
@@ -205,3 +255,10 @@ def test_recordings_are_linked_through_long_chains_and_crowded_values(frame):
         ("x", 1, False, 1),
         ("y", 1, False, 1),
     ]
+
+
+def test_a_graph_too_large_for_one_task_is_contracted_first(frame):
+    links = [(n, n + 1) for n in range(59)] + [(100, n) for n in range(101, 140)] + [(200, 201)]
+    labels = graphs.connected_components(frame("a long, b long", links), links_per_task=10)
+    groups = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert tuples(groups.drop("component")) == [(0, 59, 60), (100, 139, 40), (200, 201, 2)]

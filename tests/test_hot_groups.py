@@ -80,20 +80,6 @@ def test_exact_percentiles(frame):
     assert mapping(result, "key", "p60") == expected
 
 
-@pytest.fixture
-def large_tables(spark):
-    """Makes Spark treat the test's rows as too large to broadcast or to coalesce."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def largest_task_share(rows):
     sizes = Counter(task for task, _ in tuples(rows, F.spark_partition_id(), F.hash("*")))
     return max(sizes.values()) / sizes.total()
@@ -116,6 +102,13 @@ def test_lookup_in_a_large_table_splits_the_hot_key(frame, large_tables):
     assert largest_task_share(check_lookup(frame)) < 0.3
 
 
+@pytest.mark.parametrize("size", ["spark", "large_tables"])
+def test_a_feed_keeps_one_copy_of_each_row_whatever_the_tables_size(request, frame, size):
+    request.getfixturevalue(size)
+    feed, names = frame(SCHEMA, [("k", 1, 0)] * 3), frame("key string, name string", [("k", "K")])
+    assert tuples(skew.lookup_for_feed(feed, names, ["key"], "n")) == [("k", 1, 0, "K")]
+
+
 def test_totals_and_running_sums_split_the_hot_key(frame, large_tables):
     rows, one = frame(SCHEMA, skewed_rows(9)), F.lit(1)
     assert largest_task_share(skew.with_group_totals(rows, ["key"], ["n"], size=(F.sum, one))) < 0.3

@@ -1,5 +1,6 @@
 """The whole job against made-up hosts, media and speech, and the command line around it."""
 
+import json
 import sys
 from dataclasses import replace
 from types import SimpleNamespace
@@ -7,8 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from gavelworks import cli
-from gavelworks.operators import logs
-from gavelworks.plans import ingest, setup
+from gavelworks.operators import lifecycle, logs
+from gavelworks.operators.reports import is_in_lanes
+from gavelworks.operators.runs import COUNTERS, tally_outcomes
+from gavelworks.plans import ingest, setup, sync
+from gavelworks.plans.maintenance import update_videos
 from gavelworks.plans.processing import STAGE_RESULTS, Services, Worker
 from gavelworks.queries import ingest as ingest_queries
 from gavelworks.queries.lifecycle_sql import WORK_QUEUE
@@ -22,6 +26,7 @@ from gavelworks.sources.tables import (
     LANES,
     LISTING_PAGES,
     MEDIA_OBJECTS,
+    RUN_OUTCOMES,
     TRANSCRIPTS,
     VIDEOS,
 )
@@ -100,6 +105,7 @@ def test_a_cycle_and_the_one_after_it(worker, catalog, frame, lanes, pages, diar
         "taken": ("transcribing", 0),
         "cut-off": ("failed", 0),
     }
+    assert tuples(catalog.read(sync.PAGE_PROBLEMS), "crawl_id", "status_code") == [(2, 503)]
     failures = catalog.read(STAGE_RESULTS).where("NOT succeeded")
     assert tuples(failures, "stage", "status_code") == [("download", 404), ("download", 503)]
     checked = logs.reconcile_counters(catalog.read(JOB_RUNS), catalog.read(JOB_LOGS))
@@ -126,10 +132,109 @@ def test_a_crash_fails_the_runs_and_leaves_the_claims_saved(worker, catalog, fra
     with pytest.raises(OSError, match="network is down"):
         ingest.ingest_cycle(broken, lanes, pages)
     runs = tuples(catalog.read(JOB_RUNS), "items_discovered", "status", "error_summary")
-    assert runs == [(n, "failed", "OSError: the network is down") for n in (0, 0, 2)]
+    assert runs == [
+        (0, "failed", "Listing crawl 2 is unusable: fetch_failed"),
+        (0, "failed", "OSError: the network is down"),
+        (2, "failed", "OSError: the network is down"),
+    ]
     assert tuples(catalog.read(VIDEOS), "status") == [("downloading",)] * 2
 
 
+def test_a_crash_after_the_downloads_keeps_their_counters(worker, catalog, frame, lanes, pages):
+    class Breaking:
+        def transcribe(self, media, options):
+            raise RuntimeError("first line\nthe cause")
+
+    def note(checkpoint, runs):
+        saved = catalog.read(JOB_RUNS).where("state = 'XA'")
+        seen[checkpoint] = tuples(saved, "executor", "status", *COUNTERS)
+
+    seen, services = {}, replace(worker.services, provider=Breaking())
+    videos = [video("gone"), video("taken", status="transcribing")]
+    catalog.commit(setup.set_up, {VIDEOS: frame(VIDEOS, videos)}, NOW)
+    with pytest.raises(RuntimeError):
+        ingest.ingest_cycle(replace(worker, services=services, name="w"), lanes, pages, note)
+    assert seen == {
+        "opened": [("w", "running", 0, 0, 0)],
+        "discovered": [("w", "running", 2, 0, 0)],
+        "stored": [("w", "running", 2, 1, 1)],
+    }
+    closed = mapping(catalog.read(JOB_RUNS), "state", "status", *COUNTERS, "error_summary")
+    assert closed["XA"] == ("failed", 2, 1, 1, "RuntimeError: first line\nthe cause")
+    tallies = tuples(tally_outcomes(catalog.read(RUN_OUTCOMES)), *COUNTERS)
+    assert tallies == [(0, 0, 0), (0, 0, 0), (2, 1, 1)]
+
+
+def test_a_provider_that_is_down_fails_only_its_videos(worker, catalog, frame, lanes, pages):
+    def connect(options):
+        raise RuntimeError("no credentials")
+
+    catalog.commit(setup.set_up, {}, NOW)
+    services = replace(worker.services, provider=LiveProvider("local", connect, parallelism=2))
+    closed = ingest.ingest_cycle(replace(worker, services=services), lanes, pages)
+    statuses = {"XA": "completed_with_errors", "XB": "failed", "XC": "completed"}
+    assert mapping(closed, "state", "status") == statuses
+    saved = catalog.spark.read.parquet(*catalog.paths(VIDEOS))
+    key = "videos/XA/house/2026/03/xa-house-new-2026-03-01.mp4"
+    assert tuples(saved, "status", "retry_count", "s3_key") == [("failed", 1, key)]
+
+
+def test_a_video_given_up_in_mid_run_is_not_reported_completed(worker, catalog, frame, load):
+    class Interfering:
+        name = worker.services.provider.name
+
+        def transcribe(self, media, options):
+            reasons = frame("video_id string, seq long, reason string", [("a", 1, "private")])
+            catalog.commit(update_videos, lifecycle.mark_permanent_failure, reasons)
+            return worker.services.provider.transcribe(media, options)
+
+    load(VIDEOS, [video(name, status="downloaded", s3_key=name) for name in "ab"])
+    load(TRANSCRIPTS, [])
+    disturbed = replace(worker, services=replace(worker.services, provider=Interfering()))
+    reports = disturbed.transcribe(disturbed.take_queue()).reports
+    assert mapping(reports, "video_id", "outcome") == {"a": "failed", "b": "completed"}
+    statuses = mapping(catalog.read(VIDEOS), "id", "status")
+    assert statuses == {"a": "permanent_failure", "b": "completed"}
+
+
+def test_a_queue_is_read_again_only_after_a_write_and_only_in_its_lanes(worker, load, capsys):
+    def plan():
+        queue.current(worker.catalog.current()).explain("formatted")
+        return capsys.readouterr().out
+
+    load(VIDEOS, [video("a")])
+    queue = worker.take_queue(is_in_lanes([("XA", "house")]))
+    assert worker.catalog.root.path not in plan()
+    load(VIDEOS, [video("a")])
+    assert "EqualTo(source,house), EqualTo(state,XA)" in plan()
+
+
+def test_probes_and_transfers_carry_their_lanes_headers(worker, frame, load):
+    def host(request):
+        return Reply(200 if dict(request["headers"]).get("Agent") == "test" else 403)
+
+    def source(row):
+        raise RuntimeError(json.dumps(dict(row["headers"])))
+
+    load(VIDEOS, [video(x, state=x, original_video_url="https://m/shared") for x in "ABC"])
+    own = {"page_prefix": "http://B.example?x=/", "headers": {"referer": "own"}}
+    lanes = frame(LANES, [lane("A", "house"), lane("B", "house") | own])
+    services = replace(
+        worker.services,
+        transport=LiveTransport(host, parallelism=2),
+        store=replace(worker.services.store, source=source),
+        common_headers={"Agent": "test"},
+    )
+    sender = replace(worker, services=services, lanes=lanes)
+    sent = mapping(sender.download(sender.take_queue()).reports, "video_id", "error_message")
+    site = "https://pages.example"
+    assert {name: json.loads(headers) for name, headers in sent.items()} == {
+        "A": {"Agent": "test", "Origin": site, "Referer": f"{site}/"},
+        "B": {"Agent": "test", "Origin": "http://B.example", "referer": "own"},
+        "C": {"Agent": "test"},
+    }
+
+
 def test_a_lane_fails_on_a_lost_listing_and_touches_no_other(worker, catalog, frame, lanes, pages):
     other = video("other", status="downloading", updated_at=ago(days=1))
     catalog.commit(setup.set_up, {VIDEOS: frame(VIDEOS, [other])}, NOW)
@@ -177,7 +282,7 @@ def test_commands_on_a_catalog(command, data_dir, tmp_path):
     assert on_catalog("setup", "--data", data_dir)[0] == 0
     code, summary = on_catalog("ingest", "--data", data_dir, "--state=XA", "--source=senate")
     assert code == 0 and "completed_with_errors" in summary
-    assert on_catalog("compact", "videos")[0] == 0
+    assert f"videos {tmp_path}/videos/" in on_catalog("locate")[1]
     assert "|XA   |senate|2026-03-01|" in on_catalog("health", "30")[1]
     assert "|XB " not in on_catalog("abandoned", "--state", "XA")[1]
     assert "|all  |*" in on_catalog("backlog")[1]
@@ -211,3 +316,11 @@ def test_any_query_can_be_listed_and_run(command, spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
     assert command("query", "run_summary", "--data", data_dir, "--output", output)[0] == 0
     assert "duration_label" in spark.read.parquet(output).columns
+
+
+def test_a_result_is_cut_only_on_request(command, frame, tmp_path):
+    runs = frame(JOB_RUNS, [(f"run-{n}",) for n in range(1200)])
+    runs.write.parquet(str(tmp_path / "job_runs.parquet"))
+    summary = "query", "run_summary", "--data", str(tmp_path)
+    assert command(*summary)[1].count("|run-") == 1200
+    assert command(*summary, "--rows=7")[1].count("|run-") == 7

@@ -101,6 +101,33 @@ def test_a_downloader_command_as_the_source():
         list(refuse(row))
 
 
+@pytest.mark.parametrize("n_later_lines", [5, 25])
+def test_a_downloaders_whole_complaint_is_kept(n_later_lines):
+    script = f"import sys; sys.exit('ECONNRESET' + '\\nretrying' * {n_later_lines})"
+    with pytest.raises(RuntimeError, match="code 1: ECONNRESET"):
+        list(stores.command_source(sys.executable, "-c", script)({"url": "https://m/a"}))
+
+
+def test_a_downloader_gets_the_headers_and_is_stopped_when_silent():
+    row = {"url": "https://m/a", "headers": [("Origin", "https://site")]}
+    assert b"".join(stores.command_source("echo")(row)).split() == [
+        b"--add-header",
+        b"Origin:https://site",
+        b"https://m/a",
+    ]
+    stalled = stores.command_source("sh", "-c", "sleep 600; true", silence_seconds=0.2)
+    with pytest.raises(RuntimeError, match="ETIMEDOUT"):
+        list(stalled(row))
+
+
+def test_an_undersized_file_at_the_key_is_replaced(frame, tmp_path):
+    (tmp_path / "a.mp4").write_bytes(b"012")
+    store = stores.FolderStore(frame(MEDIA_OBJECTS, []), str(tmp_path), lambda _: [b"0123"], 4, 1)
+    copied = media.copy_media(frame("url string, object_key string", [("u", "a.mp4")]), store)
+    assert tuples(copied, "verdict") == [("valid",)]
+    assert (tmp_path / "a.mp4").read_bytes() == b"0123"
+
+
 def test_transfer_verdicts(frame):
     cases = [
         (0, 200, "reset", "no_data", 0.0),

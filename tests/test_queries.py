@@ -7,16 +7,17 @@ from importlib import import_module
 import pytest
 
 from gavelworks import queries
-from gavelworks.queries import estimates, lifecycle, reports
+from gavelworks.queries import estimates, ingest, ingest_sql, lifecycle, reports
 from tests.support import assert_matches_sql
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython"
+UNSTATED = ["concurrent_worker_claims", "speech_to_text"]
 
 
 def stated_queries():
-    """All queries but the estimates and the race, whose results are open and tested elsewhere."""
+    """All queries but the models and the race, whose results are open and tested elsewhere."""
     for name, query in queries.available().items():
-        if query.__module__ != estimates.__name__ and name != "concurrent_worker_claims":
+        if query.__module__ != estimates.__name__ and name not in UNSTATED:
             sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
             yield pytest.param(query, sql, id=name)
 
@@ -52,6 +53,11 @@ def test_query_matches_its_sql(started, duck, plan_of, query, sql):
     assert not re.search(UNSCALABLE, plan_of(rows))
 
 
+def test_the_whole_cycle_matches_its_sql_without_broadcasts(spark, data_dir, duck, large_tables):
+    closed = ingest.ingest_cycle(spark, data_dir)
+    assert_matches_sql(closed.toArrow(), duck, ingest_sql.INGEST_CYCLE)
+
+
 def test_the_lookback_and_the_columns_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(reports.daily_run_stats(spark, data_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(start_time", plan)

@@ -1,10 +1,12 @@
 """Streams across stops, replays, redeliveries and late rows."""
 
+import random
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from gavelworks.operators import activity
 from gavelworks.plans import sync
 from gavelworks.sources.tables import (
     JOB_LOGS,
@@ -104,7 +106,8 @@ def test_a_redelivered_outcome_counts_once(deliver, catalog, load):
     first = [outcome(1, "discovered", NOW), outcome(2, "skipped")]
     second = [*first, outcome(3, "failed", ago(days=30)), outcome(4, None)]
     deliver(RUN_OUTCOMES, lambda rows: monitoring.count_outcomes(rows, catalog), first, second)
-    assert tuples(catalog.read(monitoring.LIVE_COUNTERS)) == [("r", 1, 1, 1, NOW)]
+    counters = catalog.read(monitoring.LIVE_COUNTERS).drop("first_seen_at")
+    assert tuples(counters) == [("r", 1, 1, 1, NOW)]
     assert mapping(catalog.read(JOB_RUNS), "id", "items_failed") == {"r": 1, "quiet": 9}
 
 
@@ -117,13 +120,38 @@ def test_discoveries_and_results_may_arrive_in_either_order(deliver, catalog):
     ]
     second = [first[0], outcome(8, "skipped", NOW), outcome(5, "discovered", ago(days=3), "w")]
     deliver(RUN_OUTCOMES, lambda rows: monitoring.match_discoveries(rows, catalog), first, second)
-    assert tuples(catalog.read(monitoring.DISCOVERY_RESULTS).drop("run_id", "video_id")) == [
+    results = catalog.read(monitoring.DISCOVERY_RESULTS)
+    assert tuples(results.drop("run_id", "video_id", "happened_at")) == [
         (1, "skipped", 8, 36_000),
         (2, "unanswered", None, None),
         (5, "failed", 4, 0),
     ]
 
 
+def test_twenty_batches_equal_one_and_leave_old_days_unread(spark, frame, catalog, tmp_path):
+    def land(rows):
+        frame(RUN_OUTCOMES, rows).coalesce(1).write.mode("append").parquet(landing)
+
+    def run_stream():
+        arriving = read_landed(spark, RUN_OUTCOMES, landing, max_files=1)
+        catch_up(monitoring.match_discoveries(arriving, catalog))
+
+    landing, kinds = str(tmp_path / "landing"), ["completed", "discovered", "discovered"]
+    rows = [outcome(n, kinds[n % 3], ago(hours=7 * n)) for n in range(19)]
+    random.Random(1).shuffle(rows)
+    ancient = outcome(99, "discovered", ago(days=30))
+    land([ancient])
+    run_stream()
+
+    (old_file,) = Path(*catalog.paths(monitoring.VIDEO_EVENTS)).glob("*.parquet")
+    old_file.write_bytes(b"damaged on purpose, so that reading this day would fail")
+    for row in rows:
+        land([row])
+    run_stream()
+    at_once = activity.discovery_results(frame(RUN_OUTCOMES, [ancient, *rows]))
+    assert tuples(catalog.read(monitoring.DISCOVERY_RESULTS)) == tuples(at_once)
+
+
 def test_late_lines_join_their_own_hour(deliver, catalog, load):
     load(JOB_RUNS, [run("r")])
     deliver(

@@ -5,11 +5,13 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavelworks.domain import MIN_MEDIA_BYTES
 from gavelworks.operators import search, transcripts
 from gavelworks.plans import transcription
 from gavelworks.sources import export
+from gavelworks.sources.archive import Archive
 from gavelworks.sources.speech import LiveProvider, SpeechOptions
 from gavelworks.sources.tables import MEDIA_OBJECTS, SPEECH_RESPONSES, TRANSCRIPTS, VIDEOS
 from tests.support import NOW, ago, dicts, mapping, response, speech, tuples, video
@@ -55,6 +57,18 @@ def test_the_last_usable_response_wins_and_merging_again_changes_nothing(catalog
     assert reasons == {3: "invalid_json", 5: "unknown_video", 6: "provider_error"}
 
 
+def test_payloads_are_shuffled_once_and_texts_never(spark, data_dir, capsys, large_tables):
+    archive = Archive(spark, data_dir)
+    responses = archive.read(SPEECH_RESPONSES)
+    winners = responses.groupBy("video_id").agg(F.max("response_id").alias("response_id"))
+    transcripts.transcript_changes(archive.read(TRANSCRIPTS), winners, responses, NOW).explain(
+        "formatted"
+    )
+    steps = capsys.readouterr().out.split("\n\n")
+    (shuffle,) = (step for step in steps if ") Exchange\n" in step and "raw_json" in step)
+    assert "hashpartitioning(response_id" in shuffle and "text" not in shuffle
+
+
 def test_a_model_hears_each_content_once_with_the_chosen_options(frame, tmp_path):
     diary = tmp_path / "heard"
 
@@ -78,8 +92,8 @@ def test_a_model_hears_each_content_once_with_the_chosen_options(frame, tmp_path
         for name, checksum in contents.items()
     ]
     result = transcription.transcribe_store(
-        frame(VIDEOS, map(video, "abcdef")),
-        frame(MEDIA_OBJECTS, objects),
+        frame(VIDEOS, [*map(video, "abcdef"), video("g", s3_key="old-g.mp4")]),
+        frame(MEDIA_OBJECTS, [*objects, ("old-g.mp4", 1)]),
         LiveProvider("local", connect, parallelism=2),
         SpeechOptions(model="large", punctuate=False),
     )
@@ -88,9 +102,10 @@ def test_a_model_hears_each_content_once_with_the_chosen_options(frame, tmp_path
         "b": ("ok", 200, "a large False"),
         "c": ("ok", 200, "c large False"),
         "d": ("error", 429, None),
-        "e": ("too_small", None, None),
+        "e": ("ok", 200, "a large False"),
+        "g": ("ok", 200, "g large False"),
     }
-    assert sorted(diary.read_text().split()) == ["a", "c", "d"]
+    assert sorted(diary.read_text().split()) == ["a", "c", "d", "g"]
 
 
 def test_the_index_covers_whole_texts(frame):
