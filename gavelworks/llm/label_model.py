@@ -9,9 +9,6 @@ import numpy as np
 PRIOR_ACCURACY = 0.85
 _PRIOR_VOTES = 20
 
-# A candidate without votes is more likely harmless than personal.
-PRIOR_LOG_ODDS = -1.0
-
 _PENALTY = 4.0
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
@@ -21,7 +18,8 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximization.
 
     Labelers are taken to err independently (Dawid and Skene, 1979). The steps alternate between
-    each row's probability of being true and each labeler's expected share of right votes.
+    each row's probability of being true and each labeler's expected share of right votes. Both
+    classes start out equally likely, so a labeler that only ever votes alone keeps its prior.
     """
     accuracies = np.full(votes.shape[1], PRIOR_ACCURACY)
     for _ in range(_MAX_STEPS):
@@ -36,7 +34,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def posterior(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     """Each row's probability of being true, given its votes."""
-    return _sigmoid(PRIOR_LOG_ODDS + votes @ log_odds(accuracies))
+    return _sigmoid(votes @ log_odds(accuracies))
 
 
 def log_odds(probabilities: np.ndarray) -> np.ndarray:

@@ -61,14 +61,11 @@ def train_classifier(candidates: DataFrame) -> SpanClassifier:
     accuracies = label_model.estimate_accuracies(features[:, :n_votes], counts)
     soft_labels = label_model.posterior(features[:, :n_votes], accuracies)
     views = np.vstack([features * shown for shown in 1 - np.eye(n_votes, features.shape[1])])
-    prior = [*label_model.log_odds(accuracies), *[0.0] * len(traits), label_model.PRIOR_LOG_ODDS]
+    prior = np.pad(label_model.log_odds(accuracies), (0, len(traits) + 1))
     has_vote = views[:, :n_votes].any(axis=1)
-    *weights, bias = label_model.fit_logistic(
-        views,
-        np.tile(soft_labels, n_votes),
-        np.tile(counts / n_votes, n_votes) * has_vote,
-        np.array(prior),
-    ).tolist()
+    shares = np.tile(counts / n_votes, n_votes) * has_vote
+    fitted = label_model.fit_logistic(views, np.tile(soft_labels, n_votes), shares, prior)
+    *weights, bias = fitted.tolist()
     return SpanClassifier(dict(zip(labelers, accuracies.tolist())), dict(zip(names, weights)), bias)
 
 

@@ -144,7 +144,7 @@ def votes() -> dict[str, Column]:
             value.rlike(rf"(?i)\.{_any(FILE_EXTENSIONS)}$"), False
         ),
         "ip": F.when(value.rlike(rf"^{_any(IMPERSONAL_NETWORKS)}\."), False),
-        "card": value.rlike(f"^{_any(CARD_ISSUERS)}"),
+        "card": F.when(~value.rlike(f"^{_any(CARD_ISSUERS)}"), False),
         "phone": F.when(value.rlike(rf"^\+{_any(CALLING_CODES)}[ (-]"), True),
         "secret": F.when(value.rlike(f"^{_any(KEY_PREFIXES)}"), True),
     }

@@ -106,6 +106,11 @@ def test_expectation_maximization_recovers_the_labelers_accuracies():
     assert label_model.estimate_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.02)
 
 
+def test_a_labeler_that_always_votes_alone_is_still_believed():
+    accuracies = label_model.estimate_accuracies(np.eye(2), np.array([10**6, 5]))
+    assert accuracies == pytest.approx(label_model.PRIOR_ACCURACY)
+
+
 def test_the_classifier_is_right_on_held_out_sentences(corpus):
     classifier = train_classifier(labeled_candidates(corpus([x for x, _ in examples(1, 600)])))
     held_out = examples(2, 300)
