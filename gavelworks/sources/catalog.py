@@ -77,7 +77,8 @@ class Tables:
 
     def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """A table's current rows, with those that running jobs `hold`."""
-        rows = table.read(self._root.spark, *self.paths(table, days))
+        # Without the version, Spark would reuse one scan for a folder before and after an append.
+        rows = table.read(self._root.spark, *self.paths(table, days), version=self.version)
         held = self.entry(table.name).get("held")
         return _replaced(table, rows, table.read(self._root.spark, held)) if held else rows
 

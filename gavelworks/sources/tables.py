@@ -45,10 +45,10 @@ class Table:
         """SQL expressions that bring like-named columns to the declared types."""
         return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
 
-    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
+    def read(self, spark: SparkSession, *paths: str, **options) -> DataFrame:
         """Read Parquet with the declared schema. No paths give an empty table."""
         if paths:
-            return spark.read.schema(self.schema).parquet(*paths)
+            return spark.read.schema(self.schema).options(**options).parquet(*paths)
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         return spark.range(1).selectExpr(*nulls).where("false")
 

@@ -124,11 +124,14 @@ def test_an_append_counts_from_its_commit_even_if_the_job_then_stops(catalog, fr
         assert not stop
 
     load(COUNTS, [("a", 0)])
+    before = catalog.read(COUNTS)
     with pytest.raises(AssertionError):
         catalog.commit(append, stop=True)
     with patch.object(Folder, "move_files_to", side_effect=OSError), pytest.raises(OSError):
         catalog.commit(append)
-    assert tuples(catalog.read(COUNTS)) == [("a", 0), ("b", 1)]
+    after = catalog.read(COUNTS)
+    assert tuples(after) == [("a", 0), ("b", 1)]
+    assert tuples(before.groupBy().count().union(after.groupBy().count())) == [(1,), (2,)]
 
 
 def test_an_interrupted_commit_leaves_the_last_tables_readable(catalog, frame, load):
