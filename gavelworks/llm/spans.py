@@ -10,9 +10,9 @@ from gavelworks.llm.arrays import owners
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def collect_spans() -> Column:
+def collect_spans(condition: Column | bool = True) -> Column:
     """Aggregate: the `spans` of one text, of which there are at most as many as positions."""
-    return F.collect_list(F.struct("start", "end")).alias("spans")
+    return F.collect_list(F.when(F.lit(condition), F.struct("start", "end"))).alias("spans")
 
 
 class Spans:

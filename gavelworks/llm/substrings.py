@@ -1,17 +1,20 @@
 """Passages that repeat across documents, found by doubling the length of repeated word windows.
 
-A window can only be repeated if its halves are. So short windows are counted first, the text around
-those that two documents share is kept, and only there are windows of twice the length formed. For a
-window of 50 words the levels are 13, 25, 50, 100 and so on, until no candidate survives.
-
-Below the full length, each full window is represented by just one of its parts, that with the
-lowest hash. Equal windows choose the same part, so no repeat is lost, and only about one position
-in twenty is shuffled. From the full length on, all candidates are compared, by 128-bit hashes.
+A window can only be repeated if its parts are. So short windows are counted first, the text around
+those that two documents share is kept, and only there are windows of twice the length formed, until
+no candidate survives. For a full window of 50 words the levels are 13, 25 and 50.
+
+At each level, a full window is represented by just one of its parts, that with the lowest hash.
+Equal windows choose the same part, so no repeat is lost, and at first only one position in twenty
+is shuffled. The windows that chose a part cover a *span*. A span that an earlier document has whole
+is settled at once, so copies cost no further level. At the full length a span is a single window,
+and nothing is left open. Spans are told apart by two 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -19,51 +22,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.llm.arrays import Words, blocks, hash_values, window_hashes, winnow
+from gavelworks.functions.binding import holds
+from gavelworks.llm.arrays import Words, blocks, hash_values, scramble, window_hashes, winnow
 from gavelworks.llm.spans import SPANS, Spans, collect_spans
-from gavelworks.llm.staging import save
+from gavelworks.llm.staging import save, save_at
+from gavelworks.sources.folders import scratch_path, scratch_scope
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _STRETCH = [*_DOCUMENT, "offset"]
 _STRETCHES = "doc_id long, text_hash int, offset int, text binary"
-_WINDOWS = "doc_id long, text_hash int, offset int, start int, end int, hash long, check long"
+_WINDOWS = "doc_id long, text_hash int, offset int, start int, end int, hash long, span_hash long"
 _CLEANED = f"doc_id long, text string, n_words long, n_removed long, removed {SPANS}"
 
 
 @dataclass(frozen=True)
 class Level:
-    """The windows of one `length` that several documents share.
+    """What comparing windows of one `length` has shown.
 
-    A row of `survivors` covers the words from `start` to before `end` of its document, and
-    `is_later` if a document with a smaller id has the window too.
+    A row of `spans` belongs to a stretch of one document. It lists the spans of word numbers that
+    are `repeated` from a document with a smaller id, and the `candidates` for the next level.
     """
 
     length: int
-    survivors: DataFrame
+    spans: DataFrame
 
 
 def doubling_levels(documents: DataFrame, window: int = 50, shortest: int = 12) -> Iterator[Level]:
-    """Compute one level after another, for as long as the caller asks and candidates survive.
+    """Compute one level after another, for as long as candidates survive.
 
     The first length is `window`, halved as often as leaves at least `shortest` words.
     """
-    halvings = max(window // shortest, 1).bit_length() - 1
+    spark, halvings = documents.sparkSession, max(window // shortest, 1).bit_length() - 1
     stretches = _keyed(documents).where("doc_id IS NOT NULL").withColumn("offset", F.lit(0))
     for doublings in count():
-        length = -(-(window << doublings) >> halvings)
-        form = partial(_windows, length, max(length, window))
-        windows = save(stretches.mapInArrow(form, _WINDOWS), "windows")
-        holders = windows.groupBy("hash", "check").agg(
-            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-        )
-        shared = save(holders.where("first_id < last_id").drop("last_id"), "shared-windows")
-        if shared.isEmpty():
+        length = math.ceil(window * 2 ** (doublings - halvings))
+        path = scratch_path(spark, "spans")
+        with scratch_scope(spark):
+            spans = save_at(_judge_spans(stretches, length, window), path)
+        yield Level(length, spans)
+        survivors = spans.where("size(candidates) > 0").select(*_STRETCH, "candidates")
+        if survivors.isEmpty():
             return
-        is_later = (F.col("doc_id") > F.col("first_id")).alias("is_later")
-        survivors = windows.join(shared, ["hash", "check"])
-        yield Level(length, survivors.select(*_DOCUMENT, "start", "end", is_later))
-        spans = survivors.groupBy(*_STRETCH).agg(collect_spans())
-        narrowed = stretches.join(spans, _STRETCH).mapInArrow(_narrow, _STRETCHES)
+        narrowed = stretches.join(survivors, _STRETCH).mapInArrow(_narrow, _STRETCHES)
         stretches = save(narrowed, "stretches")
 
 
@@ -74,32 +74,33 @@ def remove_repeated_passages(
 
     Every row comes back as `doc_id`, the remaining `text`, the input's `n_words`, `n_removed` and
     the `removed` spans of word numbers. A removed passage takes the white space after it along.
-    A longer repeat is a union of such windows, so the doubling ends here at their length.
 
     Null, empty and short texts stay as they are. Rows that share a `doc_id` remove nothing from
     each other, and a row without one neither loses words nor takes any from others.
     """
-    levels = doubling_levels(documents, window, shortest)
-    full = next((level for level in levels if level.length == window), None)
-    if full is None:
-        marked = _keyed(documents).withColumn("spans", F.lit(None).cast(SPANS))
-    else:
-        spans = full.survivors.where("is_later").groupBy(*_DOCUMENT).agg(collect_spans())
-        marked = _keyed(documents).join(save(spans, "repeated-spans"), _DOCUMENT, "left")
-    return marked.mapInArrow(_remove, _CLEANED)
-
-
-def longest_repeats(documents: DataFrame, window: int = 50, shortest: int = 12) -> DataFrame:
-    """Double until no candidate survives: each `doc_id` that shares a `window`, with a `length`.
-
-    Its longest passage in common with another document has at least that many words, and fewer
-    than twice as many.
-    """
-    reached = _keyed(documents).select("doc_id", F.lit(0).alias("length")).limit(0)
-    for level in doubling_levels(documents, window, shortest):
-        if level.length >= window:
-            reached = reached.union(level.survivors.select("doc_id", F.lit(level.length)))
-    return reached.groupBy("doc_id").agg(F.max("length").alias("length"))
+    levels = [level.spans for level in doubling_levels(documents, window, shortest)]
+    repeated = reduce(DataFrame.union, levels).select(*_DOCUMENT, F.inline("repeated"))
+    spans = repeated.groupBy(*_DOCUMENT).agg(collect_spans())
+    return _keyed(documents).join(spans, _DOCUMENT, "left").mapInArrow(_remove, _CLEANED)
+
+
+def _judge_spans(stretches: DataFrame, length: int, window: int) -> DataFrame:
+    windows = save(stretches.mapInArrow(partial(_windows, length, window), _WINDOWS), "windows")
+    part, span = ["hash"], ["hash", "span_hash"]
+    holders = windows.groupingSets([part, span] if length < window else [span], *span).agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    )
+    shared = save(holders.where("first_id < last_id").drop("last_id"), "shared-windows")
+    if length < window:
+        windows = windows.join(shared.where("span_hash IS NULL"), part, "left_semi")
+    is_later = holds(F.col("doc_id") > F.col("first_id"))
+    is_open = ~is_later & F.lit(length < window)
+    return (
+        windows.join(shared, span, "left")
+        .where(is_later | is_open)
+        .groupBy(*_STRETCH)
+        .agg(collect_spans(is_later).alias("repeated"), collect_spans(is_open).alias("candidates"))
+    )
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
@@ -115,10 +116,9 @@ def _windows(
         numbers, distinct = words.numbered()
         hashes = window_hashes(hash_values(distinct)[numbers], length)
         row, chosen, starts, ends = winnow(hashes, words.offsets, window, window - length + 1)
-        if length == window:
-            checks = window_hashes(hash_values(distinct, seed=1)[numbers], length)[chosen]
-        else:
-            checks = np.zeros(len(chosen), np.uint64)
+        # A span's first and last window overlap, so with its size they say all that it holds.
+        whole = window_hashes(hash_values(distinct, seed=1)[numbers], window)
+        span_hashes = scramble(whole[starts] + scramble(ends - starts)) + whole[ends - window]
         shift = (block["offset"].to_numpy() - words.offsets[:-1])[row]
         yield pa.record_batch(
             {
@@ -126,7 +126,7 @@ def _windows(
                 "start": (starts + shift).astype(np.int32),
                 "end": (ends + shift).astype(np.int32),
                 "hash": hashes[chosen].view(np.int64),
-                "check": checks.view(np.int64),
+                "span_hash": span_hashes.view(np.int64),
             }
         )
 
@@ -134,7 +134,7 @@ def _windows(
 def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut stretches of text down to the parts that surviving windows cover."""
     for block in blocks(batches):
-        words, spans = Words(block["text"]), Spans(block["spans"])
+        words, spans = Words(block["text"]), Spans(block["candidates"])
         shift = (words.offsets[:-1] - block["offset"].to_numpy())[spans.rows]
         firsts, lasts = spans.starts + shift, spans.ends + shift - 1
         parts = words.texts.cut(words.starts[firsts], words.ends[lasts])

@@ -2,9 +2,9 @@
 
 import pytest
 
-from gavelworks.llm.substrings import doubling_levels, longest_repeats, remove_repeated_passages
+from gavelworks.llm.substrings import doubling_levels, remove_repeated_passages
 from tests.llm.samples import patchwork, prose, with_clashing_columns, words
-from tests.support import dicts, mapping, tuples
+from tests.support import dicts, tuples
 
 
 def brute_force(texts, window):
@@ -50,11 +50,11 @@ def test_the_rest_keeps_its_white_space_and_odd_rows_lose_nothing(corpus):
     ]
 
 
-def test_doubling_goes_on_until_no_candidate_survives(corpus):
-    documents = corpus([prose(1, 500), prose(1, 230), prose(1, 99), prose(1, 49), prose(2, 500)])
-    assert [level.length for level in doubling_levels(documents)] == [13, 25, 50, 100, 200]
-    longest = longest_repeats(documents, 50, 50)
-    assert mapping(longest, "doc_id", "length") == {0: 200, 1: 200, 2: 50}
+def test_doubling_ends_when_no_candidate_survives_and_copies_are_settled_first(corpus):
+    levels = list(doubling_levels(corpus([prose(1, 500), prose(1, 500), prose(2, 500)])))
+    assert [level.length for level in levels] == [13, 25]
+    first = levels[0].spans.selectExpr("doc_id", "size(repeated) > 0", "size(candidates) > 0")
+    assert tuples(first) == [(0, False, True), (1, True, False)]
 
 
 def test_tables_without_repeats_stay_as_they_are(corpus):
