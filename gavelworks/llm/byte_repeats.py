@@ -1,20 +1,25 @@
 """Remove every long byte string that occurs more than once, by way of a `SuffixIndex`.
 
 The index names the suffixes with a long match. What remains is to find, byte for byte, which of the
-strings that chose such a suffix are repeated. Those strings lie in the suffix's *context*. Equal
-contexts repeat whole. Different contexts of one prefix are sorted next to each other and compared
-in a task, by 128-bit hashes of their strings. A prefix that reaches the edge of a task's block may
-have any number of contexts, so its strings go on to an ordinary, pre-aggregated count.
+strings that chose such a suffix are repeated. Those strings lie in the suffix's *context*: a `head`
+before its position and a `tail` from there on. Equal contexts repeat whole. The others are sorted
+by their tails and compared block by block, by 128-bit hashes of their strings.
+
+A prefix may have more contexts than any block holds. But in sorted order, a string can have a twin
+in another block only if its part of the tail also begins the block's first or last tail. Just those
+strings are sorted again, by their heads read backwards, and the same rule leaves a few per block
+for an ordinary count. So the work stays linear however common a passage is.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gavelworks.llm.arrays import Texts, blocks, owners, runs, scramble, window_hashes
 from gavelworks.llm.spans import SPANS, Spans, collect_spans
@@ -24,7 +29,9 @@ from gavelworks.sources.folders import scratch_path, scratch_scope
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _CONTEXT = ["prefix_hash", "context_hash"]
-_STRINGS = "prefix_hash long, context_hash long, first int, last int, hash long, check long"
+_FOUND = dict.fromkeys(_CONTEXT, pa.int64()) | {"first": pa.int32(), "last": pa.int32()}
+_FORWARD = pa.schema(_FOUND | {"head": pa.binary(), "tail": pa.binary()})
+_BACKWARD = pa.schema(_FOUND | {"hash": pa.int64(), "check": pa.int64()})
 _CLEANED = f"doc_id long, kept binary, n_bytes long, n_removed long, removed {SPANS}"
 _BYTE_HASHES = scramble(np.arange(512)).reshape(2, 256)
 
@@ -78,23 +85,34 @@ def _remove_matched(documents: DataFrame, matches: DataFrame, min_length: int) -
 
 
 def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
-    start, end = F.col("start"), F.col("end")
-    places = F.collect_set(F.struct("prefix_hash", "start", "end")).alias("places")
+    position, start, end = F.col("position"), F.col("start"), F.col("end")
+    places = F.collect_set(F.struct("prefix_hash", position, start, end)).alias("places")
     contexts = save(
         texts.join(matches.groupBy(*_DOCUMENT).agg(places), _DOCUMENT)
         .select(*_DOCUMENT, "text", F.inline("places"))
-        .withColumn("text", F.substring("text", start + 1, end - start))
-        .withColumn("context_hash", F.xxhash64("text")),
+        .select(
+            *_DOCUMENT,
+            start,
+            "prefix_hash",
+            F.substring("text", start + 1, position - start).alias("head"),
+            F.substring("text", position + 1, end - position).alias("tail"),
+        )
+        .withColumn("context_hash", F.xxhash64("head", "tail")),
         "contexts",
     )
-    distinct = contexts.groupBy(*_CONTEXT, "text").agg((F.count("*") > 1).alias("is_shared"))
-    ordered = distinct.repartitionByRange(*_CONTEXT).sortWithinPartitions("prefix_hash")
-    strings = save(ordered.mapInArrow(partial(_compare, min_length), _STRINGS), "strings")
+    distinct = contexts.groupBy(*_CONTEXT, "head", "tail").agg(F.expr("count(*) > 1 AS is_shared"))
+    forward = _in_sorted_blocks(distinct, partial(_compare_forward, min_length), _FORWARD)
+    mirrored = forward.where("tail IS NOT NULL").withColumn("is_shared", F.lit(False))
+    backward = _in_sorted_blocks(mirrored, partial(_compare_backward, min_length), _BACKWARD)
 
-    unsettled = strings.where("hash IS NOT NULL")
+    unsettled = backward.where("hash IS NOT NULL")
     shared = save(unsettled.groupBy("hash", "check").count().where("count > 1"), "shared-strings")
-    settled = strings.where("hash IS NULL")
-    repeated = settled.unionByName(unsettled.join(shared, ["hash", "check"], "left_semi"))
+    found = (
+        forward.where("tail IS NULL"),
+        backward.where("hash IS NULL"),
+        unsettled.join(shared, ["hash", "check"], "left_semi"),
+    )
+    repeated = reduce(DataFrame.union, (rows.select(*_CONTEXT, "first", "last") for rows in found))
 
     # All strings of a context hold its prefix, so the repeated ones cover one unbroken span.
     bounds = F.min("first").alias("first"), F.max("last").alias("last")
@@ -107,37 +125,94 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> Da
     return spans.groupBy(*_DOCUMENT).agg(collect_spans())
 
 
-def _compare(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per context, the `first` and `last` string known to repeat; then those left to count."""
-    for block in blocks(batches):
-        contexts, prefix = Texts(block["text"]), block["prefix_hash"].to_numpy()
-        n_strings = np.diff(contexts.offsets) - min_length + 1
-        row, positions = owners(n_strings), runs(contexts.offsets[:-1], n_strings)
-        offset = (positions - contexts.offsets[row]).astype(np.int32)
-        hashes, checks = (
+def _in_sorted_blocks(contexts: DataFrame, compare: Callable, schema: pa.Schema) -> DataFrame:
+    order = ["prefix_hash", "tail"]
+    ordered = contexts.repartitionByRange(*order, "context_hash").sortWithinPartitions(*order)
+    text, head_size = F.concat("head", "tail").alias("text"), F.length("head").alias("head_size")
+    joined = ordered.select(*_CONTEXT, "is_shared", text, head_size)
+    return save(joined.mapInArrow(compare, from_arrow_schema(schema)), "compared")
+
+
+class _Comparison:
+    """All strings in a block of sorted contexts, each with its `row` and its `offset` there."""
+
+    def __init__(self, block: pa.RecordBatch, min_length: int):
+        self._block, contexts = block, Texts(block["text"])
+        self.counts = np.diff(contexts.offsets) - min_length + 1
+        self.row, positions = owners(self.counts), runs(contexts.offsets[:-1], self.counts)
+        self.offset = positions - contexts.offsets[self.row]
+        self.hashes, self.checks = (
             window_hashes(of_byte[contexts.data], min_length)[positions].view(np.int64)
             for of_byte in _BYTE_HASHES
         )
-        order = np.argsort(hashes)
-        equal = (np.diff(hashes[order]) == 0) & (np.diff(checks[order]) == 0)
-        repeated = block["is_shared"].to_numpy(zero_copy_only=False)[row]
-        repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
-
-        known = np.flatnonzero(repeated)
-        opens = np.diff(row[known], prepend=-1) > 0
-        firsts, lasts = known[opens], known[np.roll(opens, -1)]
-        nulls = pa.nulls(len(firsts), pa.int64())
-        yield _strings(block, row[firsts], offset[firsts], offset[lasts], nulls, nulls)
-
-        at_edge = ((prefix == prefix[0]) | (prefix == prefix[-1]))[row]
-        at_edge[order[1:][equal]] = False
-        places = offset[at_edge]
-        yield _strings(block, row[at_edge], places, places, hashes[at_edge], checks[at_edge])
-
-
-def _strings(block: pa.RecordBatch, rows: np.ndarray, *columns) -> pa.RecordBatch:
-    names = [*_CONTEXT, "first", "last", "hash", "check"]
-    return pa.record_batch([*block.select(_CONTEXT).take(rows).columns, *columns], names)
+        order = np.argsort(self.hashes)
+        equal = (np.diff(self.hashes[order]) == 0) & (np.diff(self.checks[order]) == 0)
+        self.copies = order[1:][equal]
+        self._repeated = block["is_shared"].to_numpy(zero_copy_only=False)[self.row]
+        self._repeated[order[:-1][equal]] = self._repeated[self.copies] = True
+
+    def known_repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last string that the block shows to repeat, for each row that has any."""
+        known = np.flatnonzero(self._repeated)
+        opens = np.diff(self.row[known], prepend=-1) > 0
+        return known[opens], known[np.roll(opens, -1)]
+
+    def open_sizes(self) -> np.ndarray:
+        """For each row, the bytes from its start beyond which no string has a twin elsewhere."""
+        prefixes, heads = (self._block[name].to_numpy() for name in ("prefix_hash", "head_size"))
+        texts, sizes = self._block["text"].to_numpy(zero_copy_only=False), np.zeros(len(heads), int)
+        for edge in (0, -1):
+            for row in np.flatnonzero(prefixes == prefixes[edge]):
+                shared = _common_length(texts[row][heads[row] :], texts[edge][heads[edge] :])
+                sizes[row] = max(sizes[row], heads[row] + shared)
+        return sizes
+
+    def batch(self, schema: pa.Schema, rows: np.ndarray, **columns) -> pa.RecordBatch:
+        """Results for some rows, with nulls in the columns that are not given."""
+        columns |= {name: self._block[name].take(rows) for name in _CONTEXT}
+        filled = {x.name: columns.get(x.name, pa.nulls(len(rows), x.type)) for x in schema}
+        return pa.record_batch(filled, schema=schema)
+
+
+def _compare_forward(
+    min_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The `first` and `last` string known to repeat; and the open part of a context, mirrored."""
+    for block in blocks(batches):
+        strings = _Comparison(block, min_length)
+        firsts, lasts = strings.known_repeats()
+        offset = strings.offset
+        yield strings.batch(_FORWARD, strings.row[firsts], first=offset[firsts], last=offset[lasts])
+
+        sizes, heads = strings.open_sizes(), block["head_size"].to_numpy()
+        rows, texts = np.flatnonzero(sizes >= min_length), block["text"].to_pylist()
+        yield strings.batch(
+            _FORWARD,
+            rows,
+            head=[texts[row][heads[row] : sizes[row]][::-1] for row in rows],
+            tail=[texts[row][: heads[row]][::-1] for row in rows],
+        )
+
+
+def _compare_backward(
+    min_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The same for mirrored contexts; each distinct string that is still open gives its hashes."""
+    for block in blocks(batches):
+        strings = _Comparison(block, min_length)
+        lasts, firsts = strings.known_repeats()
+        row, offset = strings.row, strings.counts[strings.row] - 1 - strings.offset
+        yield strings.batch(_BACKWARD, row[firsts], first=offset[firsts], last=offset[lasts])
+
+        is_open = strings.offset + min_length <= strings.open_sizes()[row]
+        is_open[strings.copies] = False
+        columns = {"first": offset, "last": offset, "hash": strings.hashes, "check": strings.checks}
+        yield strings.batch(_BACKWARD, row[is_open], **{x: columns[x][is_open] for x in columns})
+
+
+def _common_length(a: bytes, b: bytes) -> int:
+    size = min(len(a), len(b))
+    return size - ((int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])).bit_length() + 7) // 8
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,9 +31,9 @@ from gavelworks.sources.folders import Folder, Manifests, scratch_scope
 
 # Where a suffix lies. The strings that chose it cover the bytes from `start` to `end`. In periodic
 # text the same bytes follow over and over, and one row stands for them all, up to `run_end`.
-PLACE = ["doc_id", "text_hash", "start", "end", "run_end"]
+PLACE = ["doc_id", "text_hash", "position", "start", "end", "run_end"]
 
-_PLACES = "doc_id long, text_hash int, start int, end int, run_end int"
+_PLACES = "doc_id long, text_hash int, position int, start int, end int, run_end int"
 _SUFFIXES = f"prefix binary, {_PLACES}"
 _MATCHES = f"prefix_hash long, {_PLACES}"
 _GRAM_BYTES = 8
@@ -178,8 +178,8 @@ def _sample_suffixes(
         hashes = texts.grams() * GOLDEN
         row, chosen, starts, ends = winnow(hashes, texts.offsets, min_length, reach)
         first, run_ends = _periodic_runs(texts, hashes[chosen], starts, ends)
-        row, chosen = row[first], chosen[first]
-        bounds = {"start": starts[first], "end": ends[first], "run_end": run_ends}
+        row, chosen, starts, ends = row[first], chosen[first], starts[first], ends[first]
+        bounds = {"position": chosen, "start": starts, "end": ends, "run_end": run_ends}
         yield pa.record_batch(
             {
                 "prefix": pa.array(texts.cut(chosen, chosen + depth), pa.binary()),
