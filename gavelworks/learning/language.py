@@ -9,6 +9,8 @@ from gavelworks.functions.text import empty_to_null, has_text, terms
 from gavelworks.operators.skew import spread
 from gavelworks.operators.transcripts import DEFAULT_LANGUAGE, with_response_fields, with_text
 
+MAX_LANGUAGES = 500
+
 _WORD_BUCKETS = 1 << 16
 
 
@@ -18,7 +20,10 @@ def with_predicted_language(texts: DataFrame, transcripts: DataFrame) -> DataFra
     A word counts once per text, so a long transcript with a wrong label cannot outvote the rest.
     """
     labeled = with_text(spread(transcripts)).where(F.col("language") != "")
-    languages = sorted(labeled.agg(F.collect_set("language")).first()[0])
+    labels = labeled.select("language").distinct().take(MAX_LANGUAGES + 1)
+    languages = sorted(row.language for row in labels)
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"Over {MAX_LANGUAGES} distinct labels cannot all be languages")
     if len(languages) < 2:
         return texts.withColumn("predicted_language", F.lit([*languages, DEFAULT_LANGUAGE][0]))
     label = F.array_position(F.lit(languages), F.col("language")) - 1

@@ -15,6 +15,7 @@ from gavelworks.functions.naming import media_url, object_key, url_host
 from gavelworks.operators.lifecycle import DOWNLOAD_CONTEXT, failure_move, is_claimable
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
 from gavelworks.operators.skew import lookup
+from gavelworks.sources.folders import materialize
 from gavelworks.sources.http import Backoff, Transport, first_replies
 from gavelworks.sources.stores import MediaStore
 from gavelworks.sources.tables import VIDEOS
@@ -98,7 +99,7 @@ def probe_media(media: DataFrame, transport: Transport, backoff: Backoff = Backo
         "url", "sent", reachable, "attempts", "status_code", "error_message"
     )
     return (
-        lookup(keyed, answers, ["url", "sent"], spread_by=["id"])
+        lookup(keyed, materialize(answers, "probes"), ["url", "sent"], spread_by=["id"])
         .withColumn("error_message", F.nvl2("url", "error_message", F.lit(NO_ANSWER)))
         .fillna({"reachable": False, "attempts": 0})
         .select(*media.columns, *answers.columns[2:])

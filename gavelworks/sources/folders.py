@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and intermediate tables written to them."""
 
+import atexit
 import json
 import tempfile
 import uuid
@@ -65,6 +66,10 @@ class Folder:
         """Rename this folder. If the target exists, this fails or lands inside it."""
         return self._files.rename(self._location, target._location)
 
+    def remove(self) -> None:
+        """Delete this folder. Callers pass only what they have made themselves."""
+        self._files.delete(self._location, True)
+
     def move_files_to(self, target: "Folder") -> None:
         """Move this folder's files into another. Someone else may be doing just the same."""
         for name in self.names() if self.exists() else ():
@@ -134,8 +139,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in (Folder(spark, path) for path in made):
-            folder._files.delete(folder._location, True)
+        for path in made:
+            Folder(spark, path).remove()
 
 
 def write_once(rows: DataFrame, path: str, **options: str) -> DataFrame:
@@ -160,5 +165,7 @@ def _scratch_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gavelworks-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="gavelworks-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()

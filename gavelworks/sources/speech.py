@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.operators.skew import lookup, matching, with_payloads
 from gavelworks.sources.calls import call_per_row, describe_error
+from gavelworks.sources.folders import materialize
 
 _ANSWER = """response_id bigint, provider string, status_code int, error_message string,
     raw_json string"""
@@ -51,7 +52,7 @@ class RecordedProvider:
         first = asked.groupBy("media_url").agg(F.min("response_id").alias("response_id"))
         fields = "response_id", "provider", "status_code", "error_message", "raw_json"
         answers = with_payloads(first, self.responses.select(*fields), "response_id")
-        return lookup(media, answers, ["media_url"], spread_by=["video_id"])
+        return lookup(media, materialize(answers, "answers"), ["media_url"], ["video_id"])
 
 
 @dataclass(frozen=True)

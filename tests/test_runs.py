@@ -7,6 +7,8 @@ import pytest
 
 from gavelworks.operators import logs, reports, timeline
 from gavelworks.plans import bookkeeping
+from gavelworks.plans.processing import Worker
+from gavelworks.plans.progress import Progress
 from gavelworks.sources.tables import JOB_LOGS, JOB_RUNS, LANES, RUN_OUTCOMES, VIDEOS
 from tests.support import NOW, ago, lane, mapping, run, tuples, video
 
@@ -70,7 +72,7 @@ def test_the_abandoned_report_fits_one_line_per_video(frame):
 def test_runs_opened_at_the_same_instant_differ(catalog, frame):
     lanes = frame(LANES, [lane("XA", "house"), lane("XA", "senate")])
     for _ in range(2):
-        catalog.commit(bookkeeping.open_runs, lanes, "worker", NOW)
+        Progress(Worker(catalog, None, lambda: NOW, name="worker"), lanes)
     opened = mapping(catalog.read(JOB_RUNS), "id", "status", "items_failed", "end_time")
     assert list(opened.values()) == [("running", 0, None)] * 4
 
