@@ -17,10 +17,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gavelworks.functions.binding import let, record
 from gavelworks.llm.arrays import Texts, blocks, owners, runs, scramble, window_hashes
 from gavelworks.llm.spans import SPANS, Spans, collect_spans
 from gavelworks.llm.staging import save, save_at
@@ -85,21 +86,8 @@ def _remove_matched(documents: DataFrame, matches: DataFrame, min_length: int) -
 
 
 def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
-    position, start, end = F.col("position"), F.col("start"), F.col("end")
-    places = F.collect_set(F.struct("prefix_hash", position, start, end)).alias("places")
-    contexts = save(
-        texts.join(matches.groupBy(*_DOCUMENT).agg(places), _DOCUMENT)
-        .select(*_DOCUMENT, "text", F.inline("places"))
-        .select(
-            *_DOCUMENT,
-            start,
-            "prefix_hash",
-            F.substring("text", start + 1, position - start).alias("head"),
-            F.substring("text", position + 1, end - position).alias("tail"),
-        )
-        .withColumn("context_hash", F.xxhash64("head", "tail")),
-        "contexts",
-    )
+    start, end = F.col("start"), F.col("end")
+    contexts = save(_contexts(texts, matches), "contexts")
     distinct = contexts.groupBy(*_CONTEXT, "head", "tail").agg(F.expr("count(*) > 1 AS is_shared"))
     forward = _in_sorted_blocks(distinct, partial(_compare_forward, min_length), _FORWARD)
     mirrored = forward.where("tail IS NOT NULL").withColumn("is_shared", F.lit(False))
@@ -125,6 +113,25 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> Da
     return spans.groupBy(*_DOCUMENT).agg(collect_spans())
 
 
+def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each matched suffix's context. A text is joined and read once, however many it has."""
+
+    def context(text: Column, place: Column) -> Column:
+        start, position, end = place["start"], place["position"], place["end"]
+        return record(
+            prefix_hash=place["prefix_hash"],
+            start=start,
+            head=F.substring(text, start + 1, position - start),
+            tail=F.substring(text, position + 1, end - position),
+        )
+
+    places = F.collect_set(F.struct("prefix_hash", "position", "start", "end")).alias("places")
+    cut = let(F.col("text"), lambda text: F.transform("places", lambda one: context(text, one)))
+    matched = texts.join(matches.groupBy(*_DOCUMENT).agg(places), _DOCUMENT)
+    contexts = matched.select(*_DOCUMENT, F.inline(cut))
+    return contexts.withColumn("context_hash", F.xxhash64("head", "tail"))
+
+
 def _in_sorted_blocks(contexts: DataFrame, compare: Callable, schema: pa.Schema) -> DataFrame:
     order = ["prefix_hash", "tail"]
     ordered = contexts.repartitionByRange(*order, "context_hash").sortWithinPartitions(*order)

@@ -74,8 +74,8 @@ class Matcher:
         regions = self._regions(joined, offsets)
         found = {}
         for text, item, start, end in regions[self._share_enough_grams(joined, regions)].tolist():
-            distance = best_distance(self._items[item], joined[start:end])
-            if distance <= found.get((text, item), self._budgets[item]):
+            to_beat, region = found.get((text, item), self._budgets[item] + 1), joined[start:end]
+            if to_beat and (distance := best_distance(self._items[item], region)) < to_beat:
                 found[text, item] = distance
         return found
 

@@ -43,7 +43,8 @@ _LEVEL_RATIO = 1.5
 class SuffixIndex:
     """The index under a folder; one that exists is opened with the settings it was made with.
 
-    A batch becomes visible all at once, so an interrupted `add` can simply be repeated.
+    A batch becomes visible all at once, so an interrupted `add` can simply be repeated. Levels that
+    this object wrote are removed once they are merged; older ones are left to be expired.
     """
 
     def __init__(
@@ -54,6 +55,7 @@ class SuffixIndex:
         self._spark = spark
         self._root = Folder(spark, root)
         self._manifests = Manifests(self._root)
+        self._own_levels: set[str] = set()
         self._published = self._manifests.newest()[1]
         empty = {"buckets": buckets or task_count(spark), "levels": [], "matches": []}
         self._state = self._published or empty | {"min_length": min_length}
@@ -126,6 +128,7 @@ class SuffixIndex:
         with saving(self._spark), self._table_name() as table:
             writer = array.write.bucketBy(self._state["buckets"], "prefix").sortBy("prefix")
             writer.saveAsTable(table, "parquet", path=(self._root / name).path, compression="zstd")
+        self._own_levels.add(name)
         return name
 
     @contextmanager
@@ -152,6 +155,9 @@ class SuffixIndex:
         if not self._manifests.advance(lambda newest: state if newest == self._published else None):
             raise RuntimeError(f"Another writer has added to {self._root.path}; open it again")
         self._published = self._state = state
+        for merged_away in self._own_levels - {name for name, _ in levels}:
+            (self._root / merged_away).remove()
+            self._own_levels.remove(merged_away)
 
 
 def keyed_bytes(documents: DataFrame) -> DataFrame:
