@@ -11,7 +11,7 @@ it in blocks of bounded size, one scan each.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from itertools import chain, pairwise
 
 import ahocorasick
@@ -29,6 +29,9 @@ _GRAM = 4
 _SLOTS_PER_GRAM_BITS = 4
 _CHARS_PER_FILTER_STEP = 1 << 19
 
+# Repetitive text offers the same region for verification over and over.
+_REMEMBERED_REGIONS = 4096
+
 
 def normalize(text: str | None) -> str:
     """The form in which texts are compared."""
@@ -72,10 +75,10 @@ class Matcher:
         """The distance for each pair of a text's and an item's index that is within the budget."""
         joined, offsets = "".join(texts), offsets_of(np.array([len(text) for text in texts]))
         regions = self._regions(joined, offsets)
-        found = {}
+        found, verify = {}, lru_cache(_REMEMBERED_REGIONS)(best_distance)
         for text, item, start, end in regions[self._share_enough_grams(joined, regions)].tolist():
             to_beat, region = found.get((text, item), self._budgets[item] + 1), joined[start:end]
-            if to_beat and (distance := best_distance(self._items[item], region)) < to_beat:
+            if to_beat and (distance := verify(self._items[item], region)) < to_beat:
                 found[text, item] = distance
         return found
 
