@@ -24,9 +24,12 @@ KEYWORDS = [
     *"available distribut domain permission published released reserved software".split(),
 ]
 
-_OFFERED = "(?<!not )(?:licensed|released|distributed|published|available)"
+_UNDENIED = "(?<!not |never |no longer |not be |not been )"
+_OFFERED = f"{_UNDENIED}(?:licensed|released|distributed|published|available)"
 _UNDER = f"{_OFFERED} under (?:the terms of )?(?:the |an? )?"
+_GIVEN_TO = f"{_UNDENIED}(?:released into|placed in(?:to)?|dedicated to|is in)"
 _FREE_SOFTWARE = "you can redistribute it and or modify it under the terms of the "
+_FREE_DOCUMENT = "distribute and or modify this document under the terms of the "
 _GRANTED = f"(?:{_UNDER}|{_FREE_SOFTWARE}|spdx license identifier )"
 _PUBLISHER = "(?: as published by the free software foundation)?"
 _VERSION = f"(?: license)?{_PUBLISHER}(?: either)? ?(?:version |v ?)?"
@@ -41,15 +44,25 @@ _LGPL = f"{_GRANTED}(?:gnu )?(?:lgpl|(?:lesser|library) general public license)"
 SENTENCES = {
     "copyright": "copyright (?:c )?[12][0-9]{3}",
     "all_rights_reserved": "all rights reserved",
-    "public_domain": "(?:released into|placed in(?:to)?|dedicated to|is in) the public domain",
+    "public_domain": f"{_GIVEN_TO} the public domain",
     "anyone_is_free": "anyone is free to copy modify publish use compile sell or distribute",
     "cc0_notice": f"{_GRANTED}(?:cc0|creative commons zero)",
+    "unlicense_notice": f"{_GRANTED}unlicense",
+    "mit_0_notice": f"{_GRANTED}mit (?:0|no attribution)",
     "mit_notice": f"{_GRANTED}mit",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "the above copyright notice and this permission notice shall be included",
     "isc_notice": f"{_GRANTED}isc",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
+    "isc_condition": "provided that the above copyright notice and this permission notice appear",
+    "zlib_notice": f"{_GRANTED}zlib",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "boost_notice": rf"{_GRANTED}(?:boost software license|bsl 1\.0)",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization",
+    "boost_condition": "the copyright notices in the software and this entire statement",
     "as_is": "software is provided (?:by (?:[a-z]+ ){1,8})?as is",
+    "bsd_0_notice": f"{_GRANTED}(?:0bsd|bsd zero clause|zero clause bsd)",
     "bsd_2_notice": f"{_GRANTED}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_3_notice": f"{_GRANTED}(?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
@@ -59,6 +72,11 @@ SENTENCES = {
     "bsd_endorsement": "used to endorse or promote products derived from this software without",
     "apache_2_notice": f"{_GRANTED}apache{_VERSION}2",
     "mpl_2_notice": f"(?:{_GRANTED}|subject to the terms of the )(?:mpl|mozilla public){_VERSION}2",
+    "epl_1_notice": f"{_GRANTED}(?:epl|eclipse public){_VERSION}1",
+    "epl_2_notice": f"{_GRANTED}(?:epl|eclipse public){_VERSION}2",
+    "eupl_notice": f"{_GRANTED}(?:eupl|european union public license)",
+    "gfdl_notice": f"(?:{_GRANTED}|{_FREE_DOCUMENT})(?:gfdl|gnu free documentation license)",
+    "odbl_notice": f"{_GRANTED}(?:odbl|(?:open data commons )?open database license)",
     "agpl_3_notice": f"{_GRANTED}(?:gnu )?(?:agpl|affero general public license){_VERSION}3",
     "lgpl_2_1_notice": rf"{_LGPL}{_VERSION}2\.1",
     "lgpl_3_notice": f"{_LGPL}{_VERSION}3",
@@ -72,6 +90,14 @@ SENTENCES = {
     "cc_by_nd_notice": f"{_COMMONS} {_NO_DERIVATIVES}",
     "cc_by_sa_notice": f"{_COMMONS} {_SHARE_ALIKE}",
     "cc_by_notice": _COMMONS,
+    "apache_2_title": r"apache license version 2\.0 january 2004",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
+    "agpl_3_title": "gnu affero general public license version 3 19 november 2007",
+    "lgpl_2_1_title": r"gnu lesser general public license version 2\.1 february 1999",
+    "lgpl_3_title": "gnu lesser general public license version 3 29 june 2007",
+    "gpl_2_title": "gnu general public license version 2 june 1991",
+    "gpl_3_title": "gnu general public license version 3 29 june 2007",
+    "verbatim_copies": "everyone is permitted to copy and distribute verbatim copies",
 }
 
 
@@ -93,10 +119,28 @@ RULES = [
     Rule("MIT", PERMISSIVE, "mit_grant mit_condition"),
     Rule("MIT-0", PERMISSIVE, "mit_grant as_is"),
     Rule("MIT", PERMISSIVE, "mit_notice"),
-    Rule("ISC", PERMISSIVE, "isc_grant as_is"),
+    Rule("MIT-0", PERMISSIVE, "mit_0_notice"),
+    Rule("ISC", PERMISSIVE, "isc_grant isc_condition"),
     Rule("ISC", PERMISSIVE, "isc_notice"),
+    Rule("0BSD", PERMISSIVE, "isc_grant as_is"),
+    Rule("0BSD", PERMISSIVE, "bsd_0_notice"),
+    Rule("Zlib", PERMISSIVE, "as_is zlib_grant zlib_origin"),
+    Rule("Zlib", PERMISSIVE, "zlib_notice"),
+    Rule("BSL-1.0", PERMISSIVE, "boost_grant boost_condition"),
+    Rule("BSL-1.0", PERMISSIVE, "boost_notice"),
+    Rule("Apache-2.0", PERMISSIVE, "apache_2_title apache_terms"),
     Rule("Apache-2.0", PERMISSIVE, "apache_2_notice"),
     Rule("MPL-2.0", COPYLEFT, "mpl_2_notice"),
+    Rule("EPL-1.0", COPYLEFT, "epl_1_notice"),
+    Rule("EPL-2.0", COPYLEFT, "epl_2_notice"),
+    Rule("EUPL", COPYLEFT, "eupl_notice"),
+    Rule("GFDL", COPYLEFT, "gfdl_notice"),
+    Rule("ODbL", COPYLEFT, "odbl_notice"),
+    Rule("AGPL-3.0", COPYLEFT, "agpl_3_title copyright verbatim_copies"),
+    Rule("LGPL-2.1", COPYLEFT, "lgpl_2_1_title copyright verbatim_copies"),
+    Rule("LGPL-3.0", COPYLEFT, "lgpl_3_title copyright verbatim_copies"),
+    Rule("GPL-2.0", COPYLEFT, "gpl_2_title copyright verbatim_copies"),
+    Rule("GPL-3.0", COPYLEFT, "gpl_3_title copyright verbatim_copies"),
     Rule("AGPL-3.0-or-later", COPYLEFT, "agpl_3_notice or_later"),
     Rule("AGPL-3.0", COPYLEFT, "agpl_3_notice"),
     Rule("LGPL-2.1-or-later", COPYLEFT, "lgpl_2_1_notice or_later"),
@@ -116,9 +160,13 @@ RULES = [
     Rule("CC-BY", PERMISSIVE, "cc_by_notice"),
     Rule("CC0", PUBLIC_DOMAIN, "cc0_notice"),
     Rule("Unlicense", PUBLIC_DOMAIN, "public_domain anyone_is_free"),
+    Rule("Unlicense", PUBLIC_DOMAIN, "unlicense_notice"),
     Rule("Public-Domain", PUBLIC_DOMAIN, "public_domain"),
     Rule("All-Rights-Reserved", PROPRIETARY, "all_rights_reserved"),
 ]
 
 # Sentences that may head any rule. Rights reserved there are granted by the licence that follows.
 PREAMBLE = ["copyright", "all_rights_reserved"]
+
+# Sentences that, without any other, are no sign of a licence.
+INCIDENTAL = ["copyright", "or_later"]

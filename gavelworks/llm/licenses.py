@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gavelworks.functions.binding import let, once
 from gavelworks.llm.license_rules import (
     CATEGORIES,
+    INCIDENTAL,
     KEYWORDS,
     LEGAL_WORDS,
     PREAMBLE,
@@ -49,20 +50,21 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """Every row's `doc_id`, `licenses` in order of appearance, `category` and `sentence_ids`.
 
     The category is the least free among the licences. Without a licence it is `unknown` if the
-    text has an unrecognized sentence about licensing, and otherwise `none`, as for a null or empty
-    text. Each row is judged alone and whole, whatever its id.
+    text has sentences about licensing that are unrecognized or fit no rule, and otherwise `none`,
+    as for a null or empty text. Each row is judged alone and whole, whatever its id.
     """
     preamble = f"(?:(?:{'|'.join(PREAMBLE)}) ){{0,16}}"
     patterns = [(rule.license, preamble + rule.sentences) for rule in rules]
     licenses = F.array_distinct(_recognize(F.array_join("sentence_ids", " "), patterns))
     names = {kind: [rule.license for rule in rules if rule.category == kind] for kind in CATEGORIES}
+    is_about_licensing = F.size(F.array_except("sentence_ids", F.lit(INCIDENTAL))) > 0
     category = F.coalesce(
         *(
             F.when(F.arrays_overlap("licenses", F.lit(names[kind])), kind)
             for kind in reversed(CATEGORIES)
             if names[kind]
         ),
-        F.when(F.array_contains("sentence_ids", UNKNOWN), UNKNOWN).otherwise("none"),
+        F.when(is_about_licensing, UNKNOWN).otherwise("none"),
     )
     return (
         documents.select("doc_id", once(sentence_ids(F.col("text")), "sentence_ids"))

@@ -26,6 +26,30 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 GPL = """This program is free software: you can redistribute it and/or modify it under the terms of
 the GNU General Public License as published by the Free Software Foundation, either version 2 of
 the License, or (at your option) any later version."""
+GNU_OPENING = """
+ Copyright (C) 2007 Example Foundation, Inc. <https://foundation.example/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+GPL_FILE = f"  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n{GNU_OPENING}"
+LGPL_FILE = f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999\n{GNU_OPENING}"
+APACHE_FILE = """      Apache License
+   Version 2.0, January 2004
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
+or without fee is hereby granted"""
+ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear"
+AS_IS = '.\n\nTHE SOFTWARE IS PROVIDED "AS IS".'
+ZLIB = """Copyright 2020 Example Works. All rights reserved.
+This software is provided 'as-is', without any express or implied warranty.
+Permission is granted to anyone to use this software for any purpose, subject to these restrictions:
+1. The origin of this software must not be misrepresented."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a
+copy of the software covered by this license, all subject to the following:
+
+The copyright notices in the Software and this entire statement must be included in all copies."""
+GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
+the GNU Free Documentation License, Version 1.3."""
 
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
@@ -43,6 +67,25 @@ CASES = {
     BSD_GRANT + BSD_BINARY + BSD_SOURCE: (["All-Rights-Reserved"], "proprietary"),
     MIT: (["MIT"], "permissive"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),
+    GPL_FILE: (["GPL-3.0"], "copyleft"),
+    LGPL_FILE: (["LGPL-2.1"], "copyleft"),
+    APACHE_FILE: (["Apache-2.0"], "permissive"),
+    ISC_GRANT + ISC_CONDITION + AS_IS: (["ISC"], "permissive"),
+    ISC_GRANT + AS_IS: (["0BSD"], "permissive"),
+    ZLIB: (["Zlib"], "permissive"),
+    BOOST: (["BSL-1.0"], "permissive"),
+    GFDL: (["GFDL"], "copyleft"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "Made available under the terms of the Eclipse Public License v1.0": (["EPL-1.0"], "copyleft"),
+    "The data is available under the Open Database License.": (["ODbL"], "copyleft"),
+    "# SPDX-License-Identifier: MIT-0": (["MIT-0"], "permissive"),
+    "# SPDX-License-Identifier: Unlicense": (["Unlicense"], "public_domain"),
+    "An essay on the GNU General Public License, Version 2, June 1991.": ([], "unknown"),
+    ISC_GRANT: ([], "unknown"),
+    "Copyright 2020 Example Works. The software needs version 3 or later.": ([], "none"),
+    "It is no longer available under the MIT License.": ([], "unknown"),
+    "It may not be distributed under the MIT License.": ([], "unknown"),
+    "The film was never released into the public domain.": ([], "none"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "Licensed under the Mitigation Terms.": ([], "unknown"),
     "They studied software at MIT. Sie kam mit dem Zug.": ([], "none"),
