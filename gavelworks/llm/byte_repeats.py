@@ -62,19 +62,27 @@ def remove_indexed_repeats(documents: DataFrame, index: SuffixIndex) -> DataFram
     back as `doc_id`, the `kept` bytes, `n_bytes`, `n_removed` and the `removed` spans. A span may
     end inside a character, which is why the rest is binary.
 
-    Null, empty and short texts stay as they are. Repeated rows are copies of each other. A row
-    without a `doc_id` neither loses bytes nor takes any from others.
+    Null, empty and short texts stay as they are. Repeated rows are copies of each other, and a row
+    without a `doc_id` is a document like any other.
     """
     return _remove_matched(documents, index.long_matches(), index.min_length)
 
 
 def _id_ranges(documents: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Batches of about equal size, as filters that a scan can skip row groups by."""
+    """Batches of about equal size, as filters that a scan can skip row groups by. Nulls first."""
     doc_id = F.col("doc_id").cast("long")
     shares = [part / n_batches for part in range(n_batches)]
     lows = documents.select(F.percentile_approx(doc_id, shares)).first()[0] or []
     bounds = sorted({-(2**63), *lows[1:], 2**63})
-    return [documents.where(doc_id.between(low, high - 1)) for low, high in pairwise(bounds)]
+    first, *later = (doc_id.between(low, high - 1) for low, high in pairwise(bounds))
+    return [documents.where(in_batch) for in_batch in (doc_id.isNull() | first, *later)]
+
+
+def _beside_texts(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join one row of facts per document to its text, also where the id is null."""
+    theirs = {name: f"their_{name}" for name in _DOCUMENT}
+    same = [F.col(own).eqNullSafe(F.col(other)) for own, other in theirs.items()]
+    return texts.join(facts.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def _remove_matched(documents: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
@@ -82,7 +90,7 @@ def _remove_matched(documents: DataFrame, matches: DataFrame, min_length: int) -
     spans_path = scratch_path(spark, "repeated-spans")
     with scratch_scope(spark):
         spans = save_at(_repeated_spans(texts, matches, min_length), spans_path)
-    return texts.join(spans, _DOCUMENT, "left").mapInArrow(_remove, _CLEANED)
+    return _beside_texts(texts, spans, "left").mapInArrow(_remove, _CLEANED)
 
 
 def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
@@ -127,7 +135,7 @@ def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
 
     places = F.collect_set(F.struct("prefix_hash", "position", "start", "end")).alias("places")
     cut = let(F.col("text"), lambda text: F.transform("places", lambda one: context(text, one)))
-    matched = texts.join(matches.groupBy(*_DOCUMENT).agg(places), _DOCUMENT)
+    matched = _beside_texts(texts, matches.groupBy(*_DOCUMENT).agg(places), "inner")
     contexts = matched.select(*_DOCUMENT, F.inline(cut))
     return contexts.withColumn("context_hash", F.xxhash64("head", "tail"))
 

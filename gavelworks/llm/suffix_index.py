@@ -33,7 +33,7 @@ from gavelworks.sources.folders import Folder, Manifests, scratch_scope
 # text the same bytes follow over and over, and one row stands for them all, up to `run_end`.
 PLACE = ["doc_id", "text_hash", "position", "start", "end", "run_end"]
 
-_PLACES = "doc_id long, text_hash int, position int, start int, end int, run_end int"
+_PLACES = "doc_id long, text_hash long, position int, start int, end int, run_end int"
 _SUFFIXES = f"prefix binary, {_PLACES}"
 _MATCHES = f"prefix_hash long, {_PLACES}"
 _GRAM_BYTES = 8
@@ -76,8 +76,8 @@ class SuffixIndex:
         return [size for _, size in self._state["levels"]]
 
     def add(self, documents: DataFrame) -> None:
-        """Index a batch of documents. Rows without a `doc_id` are left out."""
-        texts = keyed_bytes(documents).where("doc_id IS NOT NULL")
+        """Index a batch of documents, also those whose `doc_id` is null or repeated."""
+        texts = keyed_bytes(documents)
         sample = partial(_sample_suffixes, self.min_length, self.depth)
         with scratch_scope(self._spark):
             suffixes = save(texts.mapInArrow(sample, _SUFFIXES), "suffixes")
@@ -101,7 +101,7 @@ class SuffixIndex:
         """Save the matches inside a new level, and between it and each existing one."""
         with ExitStack() as stack:
             new = stack.enter_context(self._opened(level))
-            runs = new.where("doc_id IS NULL").select(F.xxhash64("prefix").alias("prefix_hash"))
+            runs = new.where("position IS NULL").select(F.xxhash64("prefix").alias("prefix_hash"))
             hashed = suffixes.select(F.xxhash64("prefix").alias("prefix_hash"), *PLACE)
             found = [hashed.join(runs, "prefix_hash", "left_semi")]
             for name, _ in self._state["levels"]:
@@ -109,7 +109,7 @@ class SuffixIndex:
                 met = new.alias("new").join(old.alias("old").hint("merge"), "prefix")
                 both = (F.struct(*(f"{side}.{part}" for part in PLACE)) for side in ("new", "old"))
                 places = met.select(F.xxhash64("prefix"), F.inline(F.array(*both)))
-                found.append(places.where("doc_id IS NOT NULL"))
+                found.append(places.where("position IS NOT NULL"))
             name = f"matches-{uuid.uuid4().hex}"
             save_at(reduce(DataFrame.union, found), (self._root / name).path)
         return name
@@ -161,10 +161,10 @@ class SuffixIndex:
 
 
 def keyed_bytes(documents: DataFrame) -> DataFrame:
-    """Texts as UTF-8, with a hash that tells apart rows which share a `doc_id`."""
+    """Texts as UTF-8, with a hash that tells apart rows which share a `doc_id` or have none."""
     return documents.select(
         F.col("doc_id").cast("long"),
-        F.hash("text").alias("text_hash"),
+        F.xxhash64("text").alias("text_hash"),
         F.col("text").cast("binary"),
     )
 

@@ -73,11 +73,15 @@ def test_a_writer_that_missed_another_batch_is_refused(spark, corpus, tmp_path):
         second.add(corpus([prose(2, 100)]))
 
 
-def test_repeated_rows_are_copies_and_rows_without_id_take_no_part(corpus):
-    a, b, c = (prose(seed, 100) for seed in range(3))
-    documents = corpus([(1, a), (1, a), (1, b), (None, c), (2, c)])
-    cleaned = remove_repeated_bytes(documents, n_batches=1).selectExpr("doc_id", "string(kept)")
-    assert tuples(cleaned) == [(None, c), (1, ""), (1, ""), (1, b), (2, c)]
+def test_repeated_rows_are_copies_and_rows_without_id_take_part(corpus):
+    a, b, c, d, e = (prose(seed, 100) for seed in range(5))
+    without_id = [(None, c), (None, d), (None, e), (None, f"<{e}>")]
+    documents = corpus([(1, a), (1, a), (1, b), *without_id, (2, ""), (2, ""), (2, ""), (3, c)])
+    cleaned = remove_repeated_bytes(documents, n_batches=2).selectExpr("doc_id", "string(kept)")
+    assert tuples(cleaned) == [
+        *[(None, ""), (None, ""), (None, "<>"), (None, d)],
+        *[(1, ""), (1, ""), (1, b), (2, ""), (2, ""), (2, ""), (3, "")],
+    ]
 
 
 def test_an_empty_table_stays_empty(corpus):
