@@ -8,7 +8,9 @@ Votes and traits take two or three values each, so the number of their distinct
 bounded whatever the corpus. Only the counts of those combinations are collected for the fit.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from gavelworks.llm.pii_labelers import KINDS
 from gavelworks.llm.staging import identity, save
 
 _CONTEXT_CHARS = 40
+_CHUNK_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -99,22 +102,36 @@ def find_personal_data(
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with `<KIND>` in place of each span; overlapping spans go under the first one."""
-
-    def advance(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        tagged = F.concat(done["text"], gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        return record(
-            text=F.when(span["start"] >= done["end"], tagged).otherwise(done["text"]),
-            end=F.greatest(done["end"], span["end"]),
-        )
+    """The text with `<KIND>` in place of each span; overlapping spans go under the first one.
 
-    return F.aggregate(
-        F.array_sort(spans, lambda a, b: a["start"] - b["start"]),
-        record(text=F.lit(""), end=F.lit(0)),
-        advance,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+    Spark finds a code point by reading from the start of its string. The gaps are therefore cut
+    from short chunks, which keeps a long text with many spans from taking quadratic time.
+    """
+
+    def rewrite(chunks: Column, ordered: Column, covered: Column) -> Column:
+        def piece(span: Column, index: Column) -> Column:
+            done = F.coalesce(F.get(covered, index - 1), F.lit(0))
+            tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start"] >= done, F.concat(_cut(chunks, done, span["start"]), tag))
+
+        rest = F.substr(text, F.array_max(covered) + 1)
+        return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
+
+    def redacted(ordered: Column) -> Column:
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+        covered = _running(F.greatest, ordered["end"], F.size(ordered))
+        both = record(chunks=chunks, covered=covered)
+        return let(both, lambda bound: rewrite(bound["chunks"], ordered, bound["covered"]))
+
+    by_start = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
+    return F.when(F.size(spans) == 0, text).otherwise(let(by_start, redacted))
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The code points from `start` to before `end` of a text that was split into chunks."""
+    first, last = (F.floor(place / _CHUNK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.transform(F.sequence(first, last), lambda n: F.get(chunks, n)), "")
+    return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
@@ -132,7 +149,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
             )
 
         steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.transform(_running_totals(steps, F.size(values)), candidate)
+        return F.transform(_running(add, steps, F.size(values)), candidate)
 
     def placed(values: Column) -> Column:
         found = let(F.split(text, pattern), lambda gaps: place(values, gaps))
@@ -141,11 +158,13 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
-def _running_totals(numbers: Column, count: Column) -> Column:
-    """Prefix sums in a logarithmic number of passes, each adding from twice as far back."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column, count: Column) -> Column:
+    """Prefix sums or maxima in a logarithmic number of passes, each reaching twice as far back."""
 
-    def add_earlier(sums: Column, bit: Column) -> Column:
+    def with_earlier(done: Column, bit: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), bit)
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(
+            done, lambda own, i: combine(own, F.coalesce(F.get(done, i - reach), F.lit(0)))
+        )
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(count)) - 1), numbers, add_earlier)
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(count)) - 1), numbers, with_earlier)

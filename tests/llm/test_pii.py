@@ -129,5 +129,30 @@ def test_redaction_and_odd_rows(corpus):
     assert tuples(redacted) == [(None, clean), (1, "nothing"), (1, clean), (1, clean), (2, None)]
 
 
+def test_redaction_matches_a_plain_loop_on_nested_spans_and_long_texts(frame):
+    draw = random.Random(3)
+
+    def case(n_chars, n_spans, longest):
+        starts = draw.sample(range(n_chars), n_spans)
+        ends = (min(start + draw.randint(1, longest), n_chars) for start in starts)
+        spans = [(draw.choice(["ip", "card"]), *bounds) for bounds in zip(starts, ends)]
+        return "".join(draw.choices("ab é語😀\n\r", k=n_chars)), spans
+
+    def plainly(text, spans):
+        parts, done = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: span[1]):
+            if start >= done:
+                parts += [text[done:start], f"<{kind.upper()}>"]
+            done = max(done, end)
+        return "".join(parts) + text[done:]
+
+    cases = [case(draw.choice([256, 512, 3000]), n % 12, draw.choice([2, 400])) for n in range(90)]
+    cases += [case(0, 0, 1), case(512, 512, 1), case(1_000_000, 50_000, 8)]
+    shape = "n long, text string, spans array<struct<kind: string, start: int, end: int>>"
+    rows = frame(shape, [(n, *one) for n, one in enumerate(cases)])
+    redacted = rows.withColumn("text", redact(F.col("text"), F.col("spans")))
+    assert mapping(redacted, "n", "text") == {n: plainly(*one) for n, one in enumerate(cases)}
+
+
 def test_an_empty_table_stays_empty(corpus):
     assert tuples(find_personal_data(corpus([]))) == []
