@@ -120,12 +120,27 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, grids: Grids = Grids()
 ) -> DataFrame:
-    """Exactly one row of each group of `near_duplicates`: that with the smallest id, nulls last."""
-    _, points = _grouped(documents, shingle_words, grids)
+    """Exactly one row of each group of `near_duplicates`: that with the smallest id, nulls last.
+
+    All is decided on ids, and only the list of rows that lose is joined to the texts. These are
+    shuffled once at most, and not at all while Spark finds that list small enough to broadcast.
+    """
+    rows, points = _grouped(documents, shingle_words, grids)
     key = unused_name(documents, "row")
-    keepers = save(points.groupBy("component").agg(F.min("first_row").alias(key)), "keepers")
-    kept = documents.withColumn(key, identity("text")).join(keepers.select(key), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    keepers = points.groupBy("component").agg(F.min("first_row").alias("row"))
+    marked = rows.selectExpr("row", "false AS stays").union(keepers.selectExpr("row", "true"))
+    judged = marked.groupBy(F.col("row").alias(key)).agg(
+        F.bool_or("stays").alias("stays"), F.count_if(~F.col("stays")).alias("copies")
+    )
+    losers = save(judged.where("NOT stays OR copies > 1"), "losers")
+    keyed = documents.withColumn(key, identity("text"))
+    kept = keyed.join(losers.select(key), key, "left_anti")
+
+    # No id tells apart the copies of a repeated row, so one of them is picked and put back.
+    repeated = losers.where("stays").select(key)
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def close_links(fingerprints: DataFrame, grids: Grids = Grids()) -> DataFrame:

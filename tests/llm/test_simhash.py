@@ -100,5 +100,19 @@ def test_exactly_one_row_of_each_group_stays(corpus):
     assert tuples(kept, "doc_id", "text") == [(None, c), (2, a), (5, b), (7, "")]
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark, corpus, tmp_path, capsys):
+    corpus([prose(n % 20, 60) for n in range(25)]).write.parquet(str(tmp_path / "documents"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "documents")))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert tuples(kept, "doc_id") == [(n,) for n in range(20)]
+
+
+def test_one_of_many_repeated_rows_stays_without_broadcasts(corpus, large_tables):
+    a, b = prose(0, 60), prose(1, 60)
+    documents = corpus([(1, a)] * 300 + [(2, a)] * 300 + [(3, b)]).withColumn("stays", F.lit(0))
+    assert tuples(drop_near_duplicates(documents)) == [(1, a, 0), (3, b, 0)]
+
+
 def test_an_empty_table_has_no_groups(corpus):
     assert tuples(near_duplicates(corpus([]))) == []
