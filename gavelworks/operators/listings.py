@@ -4,6 +4,8 @@ Pages may be saved more than once. They are parsed first and made distinct after
 shuffles the few fields of interest instead of whole bodies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ VIDEO_LINK_MARKER = "/VideoArchivePlayer?video="
 
 PAGE = ["crawl_id", "page_no"]
 _PAGE_FACTS = [*PAGE, *LANE, "crawled_at", "days_back"]
+_REPLY = ["status_code", "error_message"]
+_INVALID_JSON = "invalid_json"
 
 
 def crawl_cutoff() -> Column:
@@ -53,8 +57,13 @@ def link_dates(scanned: DataFrame) -> DataFrame:
     return texts.withColumn("hearing_date", written_date(F.col("link_text")))
 
 
-def parse_json_pages(pages: DataFrame, with_items: bool = True) -> DataFrame:
-    """One row per senate page: `is_good` if it was fetched and is a JSON object, and its items."""
+def parse_json_pages(
+    pages: DataFrame, with_items: bool = True, carried: Sequence[Column | str] = ()
+) -> DataFrame:
+    """One row per senate page: `is_good` if it was fetched and is a JSON object, and its items.
+
+    `carried` are further columns to take from the page.
+    """
 
     def item(file: Column) -> Column:
         return record(
@@ -74,7 +83,15 @@ def parse_json_pages(pages: DataFrame, with_items: bool = True) -> DataFrame:
 
     fetched_body = F.when(is_success(F.col("status_code")), F.col("body"))
     senate = spread(pages).where(F.col("source") == SENATE)
-    return senate.select(*_PAGE_FACTS, unpack(parse_document(fetched_body), content)).distinct()
+    parsed = unpack(parse_document(fetched_body), content)
+    return senate.select(*_PAGE_FACTS, *carried, parsed).distinct()
+
+
+def diagnose_json_pages(pages: DataFrame) -> DataFrame:
+    """From a single parse, each senate page's items and the columns of `page_problems`."""
+    parsed = parse_json_pages(pages, carried=[_delivery_problem().alias("problem"), *_REPLY])
+    problem = F.coalesce("problem", F.when(~F.col("is_good"), _INVALID_JSON))
+    return parsed.withColumn("problem", problem)
 
 
 def explode_items(parsed_pages: DataFrame) -> DataFrame:
@@ -186,14 +203,15 @@ def failed_lanes(pages: DataFrame, lanes: DataFrame) -> DataFrame:
 
 def page_problems(pages: DataFrame, lanes: DataFrame | None = None) -> DataFrame:
     """One row per page that yields nothing, with the `problem`. Lanes are checked if given."""
-    body = F.col("body")
-    problem = (
-        F.when(~is_success(F.col("status_code")), "fetch_failed")
-        .when(~is_filled(body), "empty_page")
-        .when((F.col("source") == SENATE) & ~is_object(parse_document(body)), "invalid_json")
-    )
+    is_invalid = (F.col("source") == SENATE) & ~is_object(parse_document(F.col("body")))
+    problem = _delivery_problem().when(is_invalid, _INVALID_JSON)
     if lanes is not None:
         pages = pages.join(lanes.select("lane", *LANE), LANE, "left")
         problem = F.when(F.col("lane").isNull(), "unknown_lane").otherwise(problem)
-    judged = pages.select(*PAGE, *LANE, once(problem, "problem"), "status_code", "error_message")
+    judged = pages.select(*PAGE, *LANE, once(problem, "problem"), *_REPLY)
     return judged.where(F.col("problem").isNotNull()).distinct()
+
+
+def _delivery_problem() -> Column:
+    failed = F.when(~is_success(F.col("status_code")), "fetch_failed")
+    return failed.when(~is_filled(F.col("body")), "empty_page")

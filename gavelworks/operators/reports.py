@@ -15,6 +15,7 @@ from gavelworks.functions.numbers import percent, quotient
 from gavelworks.functions.text import shorten, trim
 from gavelworks.operators.lifecycle import is_abandoned, is_stuck, is_waiting
 from gavelworks.operators.ordered import SLICE, with_row_numbers, with_running_sums, with_slices
+from gavelworks.sources.folders import materialize
 
 _BEFORE_ALL_DATES = -(2**62)
 
@@ -76,7 +77,8 @@ def health_report(daily_stats: DataFrame) -> DataFrame:
         .when((done * 5 - to_do * 4) * F.signum(to_do) >= 0, "yellow")
         .otherwise("red")
     )
-    by_day = daily_stats.withColumn(SLICE, -F.unix_date("run_date"))
+    # Numbering reads its rows twice, which must not mean scanning the runs twice.
+    by_day = materialize(daily_stats, "daily-stats").withColumn(SLICE, -F.unix_date("run_date"))
     return with_row_numbers(by_day, LANE, "row_no").select(
         *LANE,
         "run_date",

@@ -41,6 +41,13 @@ def report_pages(tables: Tables, pages: DataFrame, lanes: DataFrame | None = Non
     return tables.upsert(PAGE_PROBLEMS, listings.page_problems(pages, lanes))
 
 
+def flatten_json_pages(tables: Tables, pages: DataFrame) -> DataFrame:
+    """Report the unusable senate pages and return the others' items, parsing each page once."""
+    parsed = materialize(listings.diagnose_json_pages(pages), "pages")
+    tables.merge(PAGE_PROBLEMS, parsed.where(F.isnotnull("problem")))
+    return listings.explode_items(parsed)
+
+
 def screen_records(records: DataFrame, holders: DataFrame, order: list[str]) -> DataFrame:
     """Add the `reason` why a record may not be merged: broken rules, or another video's slug."""
     broken = quality.broken_rules(VIDEOS, records.columns)["rule_name"]

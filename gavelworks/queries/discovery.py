@@ -46,9 +46,8 @@ def link_hearing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the saved JSON pages, in listing order. Unusable pages are reported."""
     archive = Archive(spark, data_dir)
-    pages = archive.read(LISTING_PAGES).where(F.col("source") == SENATE)
-    archive.working_catalog().commit(sync.report_pages, pages)
-    return listings.scan_json_listing(pages).select(
+    items = archive.working_catalog().commit(sync.flatten_json_pages, archive.read(LISTING_PAGES))
+    return items.select(
         *PAGE, "pos", "item_id", "date_text", "original_date_text", "filename", "duration_text"
     )
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from gavelworks.operators import discovery, listings
-from gavelworks.plans import crawl
+from gavelworks.plans import crawl, sync
 from gavelworks.sources.http import LiveTransport, Reply
 from gavelworks.sources.tables import LANES, LISTING_PAGES, VIDEOS
 from tests.support import NOW, ago, dicts, file, files, lane, link, mapping, page, tuples, video
@@ -49,6 +49,21 @@ def test_items_of_any_shape_keep_their_place(frame):
     assert items == {0: None, 1: None, 2: None, 3: " x "}
 
 
+def test_flattening_reports_the_pages_that_give_nothing(frame, catalog):
+    listed = files(file("a", NEW), file("b", OLD))
+    bodies = [listed, listed[:-2], "", "[]", "{}"]
+    pages = [page(1, n, "senate", body) for n, body in enumerate(bodies, 1)]
+    pages += [page(1, 6, "senate", listed, status_code=503), page(2, 1, "house", "")]
+    items = catalog.commit(sync.flatten_json_pages, frame(LISTING_PAGES, pages * 2))
+    assert tuples(items, "page_no", "pos", "item_id") == [(1, 0, "a"), (1, 1, "b")]
+    assert mapping(catalog.read(sync.PAGE_PROBLEMS), "page_no", "problem", "status_code") == {
+        2: ("invalid_json", 200),
+        3: ("empty_page", 200),
+        4: ("invalid_json", 200),
+        6: ("fetch_failed", 503),
+    }
+
+
 def test_both_kinds_of_listing_give_one_schema(frame, lanes):
     html = link("a.mp4.b.mp4&amp;t=1", "February 28, 2026") + link("old", "February 27, 2026")
     html += link("", "March 1, 2026") + link("undated", "To be announced") + link("blank", " ")
