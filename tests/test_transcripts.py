@@ -17,6 +17,14 @@ from gavelworks.sources.tables import MEDIA_OBJECTS, SPEECH_RESPONSES, TRANSCRIP
 from tests.support import NOW, ago, dicts, mapping, response, speech, tuples, video
 
 
+def test_a_response_beyond_any_variant_is_too_large_rather_than_invalid(spark):
+    body = """concat('{"a":"', repeat('x', 135000000 * id), if(id = 0, '', '"}')) AS raw_json"""
+    responses = spark.range(2).selectExpr("id", "200 AS status_code", body)
+    unread = transcripts.extract_transcripts(responses).where("NOT is_good")
+    reasons = unread.select("id", transcripts.unreadable_reason())
+    assert tuples(reasons) == [(0, "invalid_json"), (1, "too_large")]
+
+
 def test_text_and_language_have_defaults(frame):
     silent = {"results": {"channels": []}}
     documents = [speech(" Hola\n", "es"), speech(5, 7), speech("x", ""), silent]
