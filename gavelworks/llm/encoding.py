@@ -46,10 +46,11 @@ class WordEncoder(Encoder):
     """For tokenizers that split off runs of letters and drop white space: encodes each word once.
 
     The ids equal those of `Encoder`, at a fraction of the work; a tokenizer of another kind is
-    refused. A worker forgets its words and starts anew when it holds over `remembered_words`.
+    refused. A worker forgets its words and starts anew when it holds over `remembered_words`,
+    each of which takes about 160 bytes.
     """
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, remembered_words: int = 400_000):
         super().__init__(tokenizer_file)
         self._remembered_words = remembered_words
         self._forget()

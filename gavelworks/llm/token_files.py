@@ -32,7 +32,7 @@ from gavelworks.sources.folders import Folder
 _MANIFEST = "manifest"
 _FILES = "file_no int, file string, n_documents long, n_tokens long, n_sequences long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
-_TEXT_BYTES_PER_BATCH = 4 << 20
+_TEXT_BYTES_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
