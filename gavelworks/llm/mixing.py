@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.llm.staging import identity, running_sums, save, unused_name
+from gavelworks.session import task_count
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -41,10 +42,16 @@ class Mix:
         return rows.select("document.doc_id", "size", "source_size", "target", taken)
 
     def apply(self, documents: DataFrame, position: str | None = None) -> DataFrame:
-        """The mixed rows in their order, repeats included; `position` names a column for it."""
+        """The mixed rows in their order, repeats included; `position` names a column for it.
+
+        Positions have no gaps, so their ranges are known without a sampling pass over the texts.
+        """
         key, place = unused_name(documents, "document"), unused_name(documents, "position")
         schedule = self.schedule.select("document", "position").toDF(key, place)
-        mixed = documents.join(schedule, _document() == F.col(key)).orderBy(place).drop(key)
+        n_ranges = task_count(documents.sparkSession)
+        own_range = (F.col(place) * n_ranges / max(schedule.count(), 1)).cast("int")
+        taken = documents.join(schedule, _document() == F.col(key)).drop(key)
+        mixed = taken.repartitionById(n_ranges, own_range).sortWithinPartitions(place)
         return mixed.withColumnRenamed(place, position) if position else mixed.drop(place)
 
 
