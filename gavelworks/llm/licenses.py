@@ -3,7 +3,8 @@
 A text is split into sentences, and those with a legal keyword are normalized and mapped to the
 identifiers of known licence sentences. The sequence of identifiers is then matched against ordered
 rules (German, Manabe and Inoue, "A sentence-matching method for automatic license identification",
-2010). Line breaks, comment marks, case and punctuation inside a sentence do not matter.
+2010). Line breaks, comment marks, case and punctuation inside a sentence do not matter. Each licence
+of an SPDX expression counts as a sentence of its own.
 """
 
 from functools import reduce
@@ -29,6 +30,13 @@ UNKNOWN = "unknown"
 _SENTENCE_END = r"\.(?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 _NOT_A_WORD = r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))++"
 
+_SPDX_TAG = "spdx-license-identifier:"
+# A licence with its exception, if any, and the operator after it; it follows the tag or its like.
+_SPDX_OPERAND = (
+    rf"((?:{_SPDX_TAG}|\G(?!\A))[ \t(]*+[\w.+:-]++(?:[ \t]++with[ \t]++[\w.+:-]++)?+)"
+    r"[ \t)]++(?:or|and)(?=[ \t(])(?![ \t]++(?:any )?later\b)"
+)
+
 
 def sentence_ids(text: Column) -> Column:
     """The known sentences of a text in order, with `unknown` for other ones about licensing."""
@@ -39,7 +47,8 @@ def sentence_ids(text: Column) -> Column:
         return F.when(is_unknown, F.array(F.lit(UNKNOWN))).otherwise(ids)
 
     def scan(lowered: Column) -> Column:
-        legal = F.filter(F.split(lowered, _SENTENCE_END), lambda one: _mentions(one, KEYWORDS))
+        sentences = F.split(_tag_each_operand(lowered), _SENTENCE_END)
+        legal = F.filter(sentences, lambda one: _mentions(one, KEYWORDS))
         ids = F.flatten(F.transform(F.transform(legal, _normalize), identify))
         return F.when(_mentions(lowered, KEYWORDS), ids).otherwise(F.array())
 
@@ -49,9 +58,10 @@ def sentence_ids(text: Column) -> Column:
 def scan_licenses(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """Every row's `doc_id`, `licenses` in order of appearance, `category` and `sentence_ids`.
 
-    The category is the least free among the licences. Without a licence it is `unknown` if the
-    text has sentences about licensing that are unrecognized or fit no rule, and otherwise `none`,
-    as for a null or empty text. Each row is judged alone and whole, whatever its id.
+    The category is the least free among the licences, also where the text offers a choice. Without
+    a licence it is `unknown` if the text has sentences about licensing that are unrecognized or fit
+    no rule, and otherwise `none`, as for a null or empty text. Each row is judged alone and whole,
+    whatever its id.
     """
     preamble = f"(?:(?:{'|'.join(PREAMBLE)}) ){{0,16}}"
     patterns = [(rule.license, preamble + rule.sentences) for rule in rules]
@@ -77,8 +87,15 @@ def _mentions(text: Column, words: list[str]) -> Column:
     return reduce(lambda a, b: a | b, (text.contains(word) for word in words))
 
 
+def _tag_each_operand(text: Column) -> Column:
+    """Turn `tag: a or b` into the two sentences `tag: a. tag: b`."""
+    tagged = F.regexp_replace(text, _SPDX_OPERAND, f"$1. {_SPDX_TAG}")
+    return F.when(text.contains(_SPDX_TAG), tagged).otherwise(text)
+
+
 def _normalize(sentence: Column) -> Column:
-    words = F.trim(F.regexp_replace(sentence, _NOT_A_WORD, " "))
+    spelled_out = F.regexp_replace(sentence, r"\+(?<=[0-9]\+)", " or later")
+    words = F.trim(F.regexp_replace(spelled_out, _NOT_A_WORD, " "))
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
 

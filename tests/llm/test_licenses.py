@@ -50,6 +50,7 @@ copy of the software covered by this license, all subject to the following:
 The copyright notices in the Software and this entire statement must be included in all copies."""
 GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
 the GNU Free Documentation License, Version 1.3."""
+TAG = "// SPDX-License-Identifier:"
 
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
@@ -80,6 +81,13 @@ CASES = {
     "The data is available under the Open Database License.": (["ODbL"], "copyleft"),
     "# SPDX-License-Identifier: MIT-0": (["MIT-0"], "permissive"),
     "# SPDX-License-Identifier: Unlicense": (["Unlicense"], "public_domain"),
+    f"{TAG} MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
+    f"{TAG} (ISC OR Zlib) AND (MPL-2.0)": (["ISC", "Zlib", "MPL-2.0"], "copyleft"),
+    f"{TAG} GPL-2.0+ WITH Some-exception-1.0 OR MIT": (["GPL-2.0-or-later", "MIT"], "copyleft"),
+    f"{TAG} LicenseRef-Own OR GPL-3.0-or-later": (["GPL-3.0-or-later"], "copyleft"),
+    f"{TAG} GPL-2.0 or later": (["GPL-2.0-or-later"], "copyleft"),
+    f"Zlib or MIT?\n{TAG} ISC\nAsk Zlib or MIT": (["ISC"], "permissive"),
+    f"{TAG} {'MIT OR ' * 5_000}ISC": (["MIT", "ISC"], "permissive"),
     "An essay on the GNU General Public License, Version 2, June 1991.": ([], "unknown"),
     ISC_GRANT: ([], "unknown"),
     "Copyright 2020 Example Works. The software needs version 3 or later.": ([], "none"),
