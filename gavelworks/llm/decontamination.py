@@ -6,7 +6,8 @@ automaton, and the text around a hit is verified with Myers' bit-parallel edit d
 
 Both sides are compared case-folded, with each run of white space as one space. Null and blank texts
 match nothing, on either side. The corpus is only scanned, never shuffled: the benchmark travels to
-it in blocks of bounded size, one scan each.
+it in blocks of bounded size, one scan each. A long text is searched in overlapping sections, so the
+memory for hits and hashes does not grow with it.
 """
 
 from collections import defaultdict
@@ -28,6 +29,7 @@ from gavelworks.llm.staging import broadcast, identity, save, unused_name
 _GRAM = 4
 _SLOTS_PER_GRAM_BITS = 4
 _CHARS_PER_FILTER_STEP = 1 << 19
+_SECTION_CHARS = 1 << 17
 
 # Repetitive text offers the same region for verification over and over.
 _REMEMBERED_REGIONS = 4096
@@ -66,22 +68,32 @@ def best_distance(pattern: str, text: str) -> int:
 class Matcher:
     """Searches texts for a block of normalized, non-empty items."""
 
-    def __init__(self, items: list[str], error_rate: float):
+    def __init__(self, items: list[str], error_rate: float, section_chars: int = _SECTION_CHARS):
         self._items = items
         self._lengths = np.array([len(item) for item in items])
         self._budgets = (error_rate * self._lengths).astype(np.int64)
+        self._longest_match = int((self._lengths + self._budgets).max())
+        self._section_chars = max(section_chars, self._longest_match)
 
     def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
         """The distance for each pair of a text's and an item's index that is within the budget."""
         joined, offsets = "".join(texts), offsets_of(np.array([len(text) for text in texts]))
-        regions = self._regions(joined, offsets)
         found, verify = {}, lru_cache(_REMEMBERED_REGIONS)(best_distance)
-        for text, item, start, end in regions[self._share_enough_grams(joined, regions)].tolist():
-            to_beat, region = found.get((text, item), self._budgets[item] + 1), joined[start:end]
+        for text, item, region in self._candidates(joined, offsets):
+            to_beat = found.get((text, item), self._budgets[item] + 1)
             if to_beat and (distance := verify(self._items[item], region)) < to_beat:
                 found[text, item] = distance
         return found
 
+    def _candidates(self, joined: str, offsets: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """Text, item and region to verify. Sections overlap so that each match lies within one."""
+        for first in range(0, len(joined), self._section_chars):
+            section = joined[first : first + self._section_chars + self._longest_match]
+            regions = self._regions(section, np.clip(offsets - first, 0, len(section)))
+            promising = regions[self._share_enough_grams(section, regions)]
+            for text, item, start, end in promising.tolist():
+                yield text, item, section[start:end]
+
     @cached_property
     def _pieces(self) -> tuple[ahocorasick.Automaton, np.ndarray, np.ndarray]:
         """An automaton of numbered pieces, and for each the items and places where it ends."""
@@ -194,7 +206,7 @@ def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[
 
 def _search(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     item_ids, matcher = shared.value
-    for block in blocks(batches, 1 << 17):
+    for block in blocks(batches, _SECTION_CHARS):
         if found := matcher.search([normalize(text) for text in block["text"].to_pylist()]):
             text, item = np.array(list(found)).T
             yield pa.record_batch(

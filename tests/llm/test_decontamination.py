@@ -1,6 +1,7 @@
 """Benchmark matching against the full edit matrix. Items are corrupted on purpose."""
 
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -43,15 +44,16 @@ def test_the_bit_parallel_distance_is_that_of_the_edit_matrix(pattern, text):
     assert best_distance(pattern, text) == edit_matrix_distance(pattern, text)
 
 
+@pytest.mark.parametrize("section_chars", [1, 333, 10**6])
 @pytest.mark.parametrize("error_rate", [0, 0.1, 0.3])
-def test_pieces_and_filters_lose_no_match(error_rate):
+def test_pieces_and_filters_lose_no_match(error_rate, section_chars):
     draw = random.Random(error_rate)
     items = ["ab", "abababababababababab", *(prose(n, 2 + 2 * n) for n in range(6))]
     texts = [""] + [
         prose(n, n % 3) + corrupted(draw, item, draw.randint(0, len(item) // 5)) + prose(n, n % 2)
         for n, item in enumerate(items * 12)
     ]
-    assert Matcher(items, error_rate).search(texts) == {
+    assert Matcher(items, error_rate, section_chars).search(texts) == {
         (t, i): distance
         for t, text in enumerate(texts)
         for i, item in enumerate(items)
@@ -59,6 +61,26 @@ def test_pieces_and_filters_lose_no_match(error_rate):
     }
 
 
+def test_the_longest_match_is_found_wherever_a_section_ends():
+    stretched = "~".join(QUESTION[at : at + 10] for at in range(0, len(QUESTION), 10))
+    matcher = Matcher([QUESTION], 0.1, section_chars=100)
+    for padding in range(250):
+        assert matcher.search(["#" * padding + stretched + "#" * 100]) == {(0, 0): 6}
+
+
+def test_the_working_memory_does_not_grow_with_the_text():
+    def peak_bytes(n_chars):
+        text = "#" * n_chars + QUESTION
+        tracemalloc.start()
+        try:
+            assert Matcher([QUESTION], 0.1).search([text]) == {(0, 0): 0}
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 2 * peak_bytes(500_000) > peak_bytes(10_000_000)
+
+
 @pytest.mark.parametrize("block_chars", [60, 10**6])
 def test_the_report_names_items_and_distances(corpus, frame, block_chars):
     benchmark = frame(ITEMS, [(7, QUESTION), (8, QUESTION), (9, None), (10, " "), (None, "q" * 20)])
