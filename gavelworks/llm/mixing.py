@@ -15,8 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.llm.staging import identity, running_sums, save, unused_name
-from gavelworks.session import task_count
+from gavelworks.llm.staging import identity, range_count, running_sums, save, unused_name
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -41,14 +40,17 @@ class Mix:
         taken = (F.col("size") * F.zeroifnull("count")).alias("taken")
         return rows.select("document.doc_id", "size", "source_size", "target", taken)
 
-    def apply(self, documents: DataFrame, position: str | None = None) -> DataFrame:
+    def apply(
+        self, documents: DataFrame, position: str | None = None, words_per_range: int = 50_000_000
+    ) -> DataFrame:
         """The mixed rows in their order, repeats included; `position` names a column for it.
 
         Positions have no gaps, so their ranges are known without a sampling pass over the texts.
+        One task sorts about `words_per_range` words at most, however large the mix.
         """
         key, place = unused_name(documents, "document"), unused_name(documents, "position")
         schedule = self.schedule.select("document", "position").toDF(key, place)
-        n_ranges = task_count(documents.sparkSession)
+        n_ranges = range_count(self.targets, F.col("target"), words_per_range)
         own_range = (F.col(place) * n_ranges / max(schedule.count(), 1)).cast("int")
         taken = documents.join(schedule, _document() == F.col(key)).drop(key)
         mixed = taken.repartitionById(n_ranges, own_range).sortWithinPartitions(place)

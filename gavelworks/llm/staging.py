@@ -1,5 +1,6 @@
 """Intermediate tables, row identities and running sums that the corpus operators share."""
 
+import math
 import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import record
 from gavelworks.operators.ordered import SLICE, with_running_sums
+from gavelworks.session import task_count
 from gavelworks.sources.folders import scratch_path, write_once
 
 _WHILE_SAVING = {
@@ -67,6 +69,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def range_count(rows: DataFrame, size: Column, per_range: int) -> int:
+    """Enough ranges to occupy the cluster, and more if their mean `size` would top `per_range`."""
+    total = rows.select(F.sum(size)).first()[0] or 0
+    return max(task_count(rows.sparkSession), math.ceil(total / per_range))
+
+
 def running_sums(rows: DataFrame, keys: list[str], order: list[str], **values: Column) -> DataFrame:
     """Range-sort rows and add each value's sum up to and including the row, per group of `keys`.
 

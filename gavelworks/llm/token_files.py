@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.llm.arrays import blocks, offsets_of, owners
 from gavelworks.llm.encoding import Encoder
-from gavelworks.llm.staging import broadcast, save_at
+from gavelworks.llm.staging import broadcast, range_count, save_at
 from gavelworks.session import task_count
 from gavelworks.sources.folders import Folder
 
@@ -37,11 +37,16 @@ _TEXT_BYTES_PER_BATCH = 1 << 20
 
 @dataclass(frozen=True)
 class Layout:
-    """The length of a sequence, the id that closes every document, and the id that pads."""
+    """The length of a sequence, the id that closes every document, and the id that pads.
+
+    A file takes about `text_bytes_per_file` of text at most, which also bounds what a lost executor
+    leaves to be encoded again.
+    """
 
     end_id: int
     sequence_length: int = 2048
     pad_id: int = 0
+    text_bytes_per_file: int = 1 << 30
 
 
 def write_token_files(
@@ -49,16 +54,17 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts into a new folder, in ascending order of a column; returns the manifest.
 
-    There is a file for each shuffle partition that gets rows. A null or empty text is the end id
-    alone, and a long one runs on over many sequences. Every row is written, repeated ones too.
+    There is a file for each range of that order. A null or empty text is the end id alone, and a
+    long one runs on over many sequences of one file. Every row is written, repeated ones too.
     Nulls come first and ties go by the text's hash. An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
     folder = Folder(spark, path)
+    n_files = range_count(documents, F.octet_length("text"), layout.text_bytes_per_file)
     order = [F.col(order_by).alias("place"), F.xxhash64("text").alias("tie")]
     ordered = (
         documents.select(F.col("doc_id").cast("long"), "text", *order)
-        .repartitionByRange(task_count(spark), "place", "tie")
+        .repartitionByRange(n_files, "place", "tie")
         .sortWithinPartitions("place", "tie", "doc_id")
         .select("doc_id", "text")
     )

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavelworks.llm.mixing import plan_mix, rotating_weights
 from tests.llm.samples import with_clashing_columns
@@ -63,6 +64,12 @@ def test_the_order_is_that_of_virtual_finish_times(mix, documents, weights):
     assert ids[:100] != sorted(ids[:100]) == list(range(10, 110))
 
 
+def test_a_larger_mix_is_sorted_in_more_ranges_with_the_same_order(mix, documents):
+    mixed = mix.apply(documents, words_per_range=256)
+    assert mixed.select(F.spark_partition_id()).distinct().count() == 40
+    assert mixed.collect() == mix.apply(documents).collect()
+
+
 def test_the_mix_does_not_depend_on_partitions(spark, mix, documents, weights):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:

@@ -47,6 +47,15 @@ def test_a_tokenizer_that_keeps_white_space_cannot_go_word_by_word():
         WordEncoder(vocabulary("byte_bpe_50k.json"))
 
 
+def test_more_text_gives_more_files_with_the_same_ids(spark, corpus, tmp_path):
+    texts = [f"text {n:05d}" for n in range(120)]
+    layout = Layout(end_id=1, sequence_length=16, text_bytes_per_file=50)
+    manifest = write_token_files(corpus(texts), str(tmp_path), Encoder(vocabulary()), layout)
+    assert manifest.count() >= 24
+    found = tuples(read_token_files(spark, str(tmp_path)), "start", "ids")
+    assert [ids for _, ids in sorted(found)] == encoded(texts)
+
+
 def test_documents_come_back_in_order_of_id(spark, corpus, tmp_path):
     rows = [(None, "no id"), (-4, None), (0, ""), (1, '"a"b'), (2, "twice"), (2, "twice")]
     rows += [(3, "a " * 15), (4, prose(0, 40_000)), *((n, prose(n, n)) for n in range(5, 60))]
