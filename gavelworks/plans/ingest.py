@@ -105,8 +105,8 @@ def _discover(worker: Worker, progress: Progress, lanes: DataFrame, pages: DataF
         lambda: catalog.commit(sync.report_pages, pages, lanes),
     )
     errors = {(state, source): error for state, source, error in judged}
-    messages = (F.when(is_in_lanes([lane]), error) for lane, error in errors.items() if error)
-    progress.fail(F.lit(True), F.coalesce(*messages, F.lit(None)))
+    if messages := [F.when(is_in_lanes([lane]), error) for lane, error in errors.items() if error]:
+        progress.fail(F.lit(True), F.coalesce(*messages))
     is_healthy = is_in_lanes(lane for lane, error in errors.items() if not error)
     records = listed.where(is_healthy)
     is_stuck = is_in_lanes(errors) & lifecycle.is_stuck(began, worker.limits.stuck_hours)

@@ -43,6 +43,7 @@ class Progress:
             )
 
         self.runs = self._drafted = self._catalog.commit(open_runs)
+        self._has_failures = False
 
     @contextmanager
     def stage(self) -> Iterator[None]:
@@ -54,6 +55,7 @@ class Progress:
         """Note a fatal error for the lanes that meet a condition and have none yet."""
         error = F.coalesce("fatal_error", F.when(lanes, message))
         self.runs = self.runs.withColumn("fatal_error", error)
+        self._has_failures = True
 
     def record_discovery(self, tables: Tables, records: DataFrame, released: DataFrame) -> None:
         """A step: one outcome per discovered record, and the number of videos released."""
@@ -103,12 +105,13 @@ class Progress:
         ended = runs.closed(self.runs, F.isnotnull("fatal_error"), F.col("fatal_error"), now)
 
         def save(tables: Tables) -> DataFrame:
-            return side_by_side(
-                self._catalog.spark,
-                lambda: bookkeeping.save_closed_runs(tables, ended, self._holder),
-                lambda: tables.append(RUN_OUTCOMES, RUN_OUTCOMES.with_defaults(fatal, now)),
-                lambda: _log(tables, fatal, line),
-            )[0]
+            writes = [lambda: bookkeeping.save_closed_runs(tables, ended, self._holder)]
+            if self._has_failures:
+                writes += [
+                    lambda: tables.append(RUN_OUTCOMES, RUN_OUTCOMES.with_defaults(fatal, now)),
+                    lambda: _log(tables, fatal, line),
+                ]
+            return side_by_side(self._catalog.spark, *writes)[0]
 
         self.runs = self._catalog.commit(save)
         return self.runs.drop("fatal_error")

@@ -57,10 +57,10 @@ def screen_records(records: DataFrame, holders: DataFrame, order: list[str]) ->
     return valid.unionByName(checked.where("reason != ''"), allowMissingColumns=True)
 
 
-def quarantine(tables: Tables, refused: DataFrame, order: list[str]) -> DataFrame:
+def quarantine(tables: Tables, refused: DataFrame, order: list[str]) -> None:
     """Set screened records aside under their `origin`, so that a rerun adds none twice."""
     origin = F.to_json(F.struct(*order), EXACT_TIMES)
-    return tables.upsert(QUARANTINE, refused.withColumn("origin", origin))
+    tables.merge(QUARANTINE, refused.withColumn("origin", origin))
 
 
 def accept_records(
