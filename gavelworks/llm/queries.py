@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators over `documents.parquet` in a folder of tables."""
+"""Ready-made runs of the corpus operators over a folder of tables, one `NAME.parquet` each."""
 
 import os
 
@@ -16,8 +16,11 @@ from gavelworks.llm import (
     simhash,
     substrings,
     token_files,
+    url_filters,
+    whitening,
 )
 from gavelworks.llm.encoding import WordEncoder
+from gavelworks.llm.url_filters import ALLOW, BLOCK, Rule
 from gavelworks.operators.skew import spread
 from gavelworks.sources.folders import scratch_path
 
@@ -25,6 +28,21 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Decisions about known sites, which come before the patterns for all other URLs.
+SITE_RULES = [
+    Rule(BLOCK, "net", "/", priority=1),
+    Rule(ALLOW, "example.net", "/en/", priority=1),
+    Rule(BLOCK, "example.com", "/de/", priority=1),
+    Rule(ALLOW, "org", "/fr/", priority=1),
+]
+# Hosts named like gambling, adult, pill, tracking and spam sites, and paths that hold no prose.
+UNWANTED_HOSTS = "*casino* *-bets.* adult-* *porn* *-pills.* ads.* ads-* spam-*".split()
+UNWANTED_PATHS = "/*.css /*.exe /*.js /*.zip /wp-admin/* /login /*/login /cart /*/cart".split()
+URL_PATTERNS = [
+    *(Rule(BLOCK, host) for host in UNWANTED_HOSTS),
+    *(Rule(BLOCK, "*", path, whole_path=True) for path in UNWANTED_PATHS),
+]
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, in enough partitions to occupy all cores."""
@@ -142,3 +160,33 @@ def ring_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataF
     )
     sharded = sharding.assign_shards(described, sharding.Ring(n_shards))
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, with the site's `rule` or else the `pattern` that says so."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    judged = url_filters.judge_urls(pages, [*SITE_RULES, *URL_PATTERNS])
+    winner = F.col("rule")
+    is_site = winner.isin([rule.name for rule in SITE_RULES])
+    return judged.withColumns({"rule": F.when(is_site, winner), "pattern": F.when(~is_site, winner)})
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 16) -> DataFrame:
+    """Each embedding's whitened value on each leading component, with the facts of the fit."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    fitted = whitening.fit_whitening(embeddings, n_components)
+    values = F.posexplode("whitened").alias("place", "whitened")
+    shares = F.lit(fitted.explained).cast("array<double>")
+    return (
+        fitted.apply(embeddings)
+        .select("vec_id", "deviation", values)
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fitted.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(shares, F.col("place")).alias("explained"),
+            F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )

@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import accumulate, combinations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +20,8 @@ from tests.llm import (
     test_simhash,
     test_substrings,
     test_token_files,
+    test_url_filters,
+    test_whitening,
 )
 from tests.llm.samples import words
 from tests.support import dicts, mapping, tuples
@@ -133,3 +136,27 @@ def test_ring_shards(spark, folder, texts, native):
     assert [row[:3] for row in rows] == [(n, len(x) + 1, zlib.crc32(x)) for n, x in encoded]
     loads = Counter(row[4] for row in rows)
     assert sorted(loads) == list(range(16)) and max(loads.values()) - min(loads.values()) <= 1
+
+
+def test_url_verdicts(spark, folder):
+    pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
+    rules = [*queries.SITE_RULES, *queries.URL_PATTERNS]
+    verdicts = queries.url_verdicts(spark, folder)
+    winners = verdicts.selectExpr("*", "coalesce(rule, pattern) AS winner")
+    assert mapping(winners, "page_id", "host", "path", "winner", "verdict") == {
+        page["page_id"]: test_url_filters.brute_force(page["url"], rules) for page in pages
+    }
+    assert mapping(verdicts, "page_id", "rule") == {
+        x["page_id"]: test_url_filters.brute_force(x["url"], queries.SITE_RULES)[2] for x in pages
+    }
+
+
+def test_whitened_embeddings(spark, folder):
+    vectors = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")["embedding"]
+    n, deviations, whitened, explained = test_whitening.brute_force(vectors.to_pylist(), 16)
+    rows = queries.whitened_embeddings(spark, folder).orderBy("vec_id", "component").toArrow()
+    found = {name: rows[name].to_numpy().reshape(-1, 16) for name in rows.column_names}
+    assert (found["component"] == np.arange(1, 17)).all() and (found["n"] == n).all()
+    assert (found["deviation"].T == deviations).all() and (found["identity_error"] < 1e-12).all()
+    assert np.allclose(found["explained"], explained, rtol=1e-10, atol=0)
+    test_whitening.assert_equal_up_to_signs(found["whitened"], whitened)
