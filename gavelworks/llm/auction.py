@@ -14,8 +14,8 @@ from math import inf
 # with the state that it leads to and its cost.
 Layer = Sequence[Sequence[tuple]]
 
-# A raised price travels all the way back to the origin. Bidding for this many layers at a time, from
-# the last to the first, keeps the work linear.
+# A raised price travels all the way back to the origin. Bidding for this many layers at a time,
+# from the last to the first, keeps the work linear.
 _STRETCH = 16
 
 

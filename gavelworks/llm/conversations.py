@@ -128,7 +128,8 @@ def _collected(is_duplicate: Column) -> tuple[Column, Column]:
 
 def _whole(rows: DataFrame) -> DataFrame:
     """Each conversation as a single part, in one shuffle."""
-    together = _with_order(rows.select("key.conv_id", "turn", "role", "text").repartition("conv_id"))
+    plain = rows.select("key.conv_id", "turn", "role", "text")
+    together = _with_order(plain.repartition("conv_id"))
     copies = Window.partitionBy("conv_id", "role", "digest").orderBy("turn")
     row, in_order = _collected(F.row_number().over(copies) > 1)
     parts = together.withColumn("row", row).groupBy("conv_id").agg(in_order)

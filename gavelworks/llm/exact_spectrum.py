@@ -128,7 +128,7 @@ def _hessenberg(matrix: np.ndarray, p: np.ndarray) -> np.ndarray:
 
 def _times(matrices: np.ndarray, vectors: np.ndarray, p: np.ndarray) -> np.ndarray:
     terms = (slice(at, at + _TERMS_PER_SUM) for at in range(0, vectors.shape[1], _TERMS_PER_SUM))
-    return sum(np.einsum("pij,pj->pi", matrices[:, :, some], vectors[:, some]) % p for some in terms)
+    return sum(np.einsum("pij,pj->pi", matrices[..., x], vectors[:, x]) % p for x in terms)
 
 
 def _scaled(polynomial: list[int], point: Fraction) -> list[int]:

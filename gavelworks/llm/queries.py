@@ -168,7 +168,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = url_filters.judge_urls(pages, [*SITE_RULES, *URL_PATTERNS])
     winner = F.col("rule")
     is_site = winner.isin([rule.name for rule in SITE_RULES])
-    return judged.withColumns({"rule": F.when(is_site, winner), "pattern": F.when(~is_site, winner)})
+    names = {"rule": F.when(is_site, winner), "pattern": F.when(~is_site, winner)}
+    return judged.withColumns(names)
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str, n_components: int = 16) -> DataFrame:

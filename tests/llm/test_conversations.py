@@ -124,7 +124,8 @@ def test_each_kind_of_repair(frame):
 
 @pytest.mark.parametrize("costs", [Costs(), Costs(rerole=3, delete=4, insert=1, truncated=2)])
 def test_repairs_match_brute_force(frame, costs):
-    rows = [row for n in range(400) for row in chatter(n, n or None, 1 + n % 9 + 60 * (n % 50 == 7))]
+    lengths = (1 + n % 9 + 60 * (n % 50 == 7) for n in range(400))
+    rows = [row for n, length in enumerate(lengths) for row in chatter(n, n or None, length)]
     rows += [*rows[:20], (-1, 0, "user", "long " * 400_000 + "."), (-1, 1, "assistant", "Yes.")]
     clashing = dict.fromkeys(("key", "size", "rows", "part", "total", "digest"), F.lit(1))
     found = reports(repair_conversations(frame(SCHEMA, rows).withColumns(clashing), costs))

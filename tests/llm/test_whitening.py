@@ -44,11 +44,11 @@ def by_traces(matrix):
     return coefficients
 
 
-@pytest.mark.parametrize("n_rows, size, largest", [(30, 12, 10**17), (4, 9, 2), (3, 1, 5), (9, 2, 1)])
-def test_the_polynomial_is_exact(n_rows, size, largest):
+@pytest.mark.parametrize("shape, most", [((30, 12), 10**17), ((4, 9), 2), ((3, 1), 5), ((9, 2), 1)])
+def test_the_polynomial_is_exact(shape, most):
     for seed in range(5):
         draw = np.random.default_rng(seed)
-        rows = draw.integers(-largest, largest, (n_rows, size)) * draw.integers(0, 2, (n_rows, size))
+        rows = draw.integers(-most, most, shape) * draw.integers(0, 2, shape)
         scatter = rows.astype(object).T @ rows.astype(object)
         assert characteristic_polynomial(scatter) == by_traces(scatter)
 
