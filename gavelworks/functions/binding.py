@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_RUN_LENGTH = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """The result of `body` applied to `value`."""
@@ -25,6 +27,25 @@ def unpack(value: Column, fields: Callable[[Column], dict[str, Column]]) -> Colu
     return F.inline(F.transform(F.array(value), lambda bound: record(**fields(bound))))
 
 
+def states_before(
+    values: Column, start: Column, step: Callable[[Column, Column], Column]
+) -> Column:
+    """For each element of an array, the state that a fold has reached before it.
+
+    Appending to an array copies it, so the states are gathered a few hundred at a time.
+    """
+
+    def extend(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), value))
+
+    def extend_by_run(states: Column, first: Column) -> Column:
+        run = F.aggregate(F.slice(values, first, _RUN_LENGTH), F.slice(states, -1, 1), extend)
+        return F.concat(states, F.slice(run, 2, _RUN_LENGTH))
+
+    firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_RUN_LENGTH))
+    return F.aggregate(firsts, F.array(start), extend_by_run)
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given named fields."""
     return F.struct(*(column.alias(name) for name, column in fields.items()))

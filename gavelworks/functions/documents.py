@@ -8,16 +8,23 @@ from gavelworks.functions.binding import holds, let
 # JSON options under which timestamps survive to the microsecond.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# Spark's own JSON parser gives up on a string of over 20 million characters, unless told otherwise.
+# Spark's own JSON parser gives up on a string of over 20 million characters or a number of over a
+# thousand, unless told otherwise. A text that may have one is then read again.
 _LONG_TEXT = 20_000_000
+_LONG_NUMBER = r"(?<![\d.eE+-])[\d.eE+-]{1000}"
 _LONG_AND_STRICT = {
+    "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
 
-# No variant holds more than 128 MiB, which a document of half that size can need.
+# The limits that cannot be lifted. No variant holds more than 128 MiB, which a document of half
+# that size can need; nesting takes stack; and no option governs the length of a member's name.
 _UNSURE_BYTES = 64 * 1024 * 1024
+_MAX_DEPTH = 999
+_MAX_NAME_BYTES = 50_000
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+(?:"|\z)'
 
 
 def parse_document(text: Column) -> Column:
@@ -28,9 +35,12 @@ def parse_document(text: Column) -> Column:
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
-    parsed = F.when(
-        F.octet_length(text) < _LONG_TEXT, F.try_parse_json(wrapped).try_cast("array<variant>")
-    ).otherwise(F.from_json(wrapped, "array<variant>", _LONG_AND_STRICT))
+    is_long = F.octet_length(text) >= _LONG_TEXT
+    patient = F.from_json(wrapped, "array<variant>", _LONG_AND_STRICT)
+    parsed = F.coalesce(
+        F.when(~is_long, F.try_parse_json(wrapped).try_cast("array<variant>")),
+        F.when(is_long | text.rlike(_LONG_NUMBER), patient),
+    )
 
     def head(values: Column) -> Column:
         is_whole = (F.size(values) == 2) & (F.get(values, 1).try_cast("long") == mark)
@@ -40,8 +50,19 @@ def parse_document(text: Column) -> Column:
 
 
 def may_be_too_large(text: Column) -> Column:
-    """Whether a text that did not parse may be valid JSON all the same."""
-    return F.octet_length(text) > _UNSURE_BYTES
+    """Whether a text that did not parse may be valid JSON beyond one of the limits."""
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth > _MAX_DEPTH, depth).otherwise(depth + step)
+
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|[^"\[\]{{}}]++', ""), "")
+    names = F.regexp_extract_all(text, F.lit(rf"({_STRING})\s*+:|{_STRING}"), 1)
+    return (
+        (F.octet_length(text) > _UNSURE_BYTES)
+        | (F.aggregate(brackets, F.lit(0), deeper) > _MAX_DEPTH)
+        | F.exists(names, lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
+    )
 
 
 def is_object(document: Column) -> Column:

@@ -1,5 +1,7 @@
 """Which failures are worth another try."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ NETWORK_ERRORS = [
 # How downloaders report a refusal that no retry can mend.
 REFUSAL_PATTERN = "HTTP Error 40[0134]"
 
+# How a message quotes a status.
+_QUOTED_STATUS = r"status (\d+)"
+
 # The message of a request that got no answer at all.
 NO_ANSWER = "fetch failed"
 
@@ -50,7 +55,7 @@ def error_rule(status_code: Column, message: Column) -> Column:
 
     Without a status, a code that the message gives as 'status 503' is used.
     """
-    quoted = F.regexp_extract(message, r"(?i)status (\d+)", 1).try_cast("int")
+    quoted = F.regexp_extract(message, f"(?i){_QUOTED_STATUS}", 1).try_cast("int")
     code = F.coalesce(F.nullif(status_code, F.lit(0)), quoted)
     return (
         F.when(_is_retryable_status(code), PASSING_STATUS_RULE)
@@ -66,5 +71,17 @@ def is_retryable(status_code: Column, message: Column) -> Column:
     return error_rule(status_code, message).isin(RETRY_RULES)
 
 
+def deserves_retry(status_code: int | None, error_message: str | None) -> bool:
+    """`is_retryable` for a single error, to be decided in the middle of a transfer."""
+
+    def find(pattern: str) -> re.Match | None:
+        return re.search(pattern, error_message or "", re.ASCII | re.IGNORECASE)
+
+    code = status_code or float(quoted[1] if (quoted := find(_QUOTED_STATUS)) else 0)
+    if 400 <= code <= 599:
+        return code in RETRYABLE_STATUSES
+    return not find(REFUSAL_PATTERN) and bool(find("|".join(NETWORK_ERRORS)))
+
+
 def _is_retryable_status(code: Column) -> Column:
     return code.isin(PASSING_CLIENT_ERRORS) | code.between(500, 599)

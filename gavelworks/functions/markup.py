@@ -2,6 +2,10 @@
 
 One pass of a regular expression steps over comments, scripts and other tags, so that only real
 anchors are seen. Quantifiers are possessive: time is linear in the page and no stack builds up.
+
+Where an anchor runs into the tags of blocks, what it contains depends on which blocks are open.
+They are followed across the page as a string of names, innermost first, such as `li ul div `. No
+tree is built, other elements are not followed, and anchors never nest.
 """
 
 import json
@@ -10,7 +14,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gavelworks.functions.binding import let, record
+from gavelworks.functions.binding import let, record, states_before
 from gavelworks.functions.text import trim
 
 # Elements whose content is text, not markup.
@@ -30,18 +34,39 @@ _MARKUP = "<(?:{})".format(
     )
 )
 
-# The elements that give a page its structure: the parts of tables, list items, and other blocks.
-_CELLS = "caption tbody td tfoot th thead tr".split()
-_ITEMS = "dd dt li".split()
-_LISTS = "dl ol ul".split()
-_BLOCKS = "article aside blockquote div footer h1 h2 h3 h4 h5 h6 header main nav p section".split()
-_STRUCTURE = rf"</?(?:{'|'.join([*_CELLS, *_ITEMS, *_LISTS, *_BLOCKS, 'table'])}){_NAME_END}"
+# The elements that give a page its structure: the parts of tables, and other blocks.
+_CELL = "caption|td|th"
+_ROW = "tbody|tfoot|thead|tr"
+_BLOCKS = """address article aside blockquote center dd details div dl dt fieldset figcaption figure
+footer form h[1-6] header hr li main menu nav ol p pre section summary table ul""".split()
+_STRUCTURE = rf"</?(?:{_CELL}|{_ROW}|{'|'.join(_BLOCKS)}){_NAME_END}"
 
-# An anchor reaches up to the next anchor tag. If it is the first in a paragraph, so does its match.
+# An anchor reaches up to the next anchor tag.
 _ANCHOR_TAG = rf"</?a{_NAME_END}"
-_PARAGRAPH = rf"<p{_NAME_END}{_TAG_REST}(?:[^<]++|(?!{_ANCHOR_TAG}|{_STRUCTURE})(?:{_MARKUP}|<))*+"
-_ANCHOR = rf"(?:{_PARAGRAPH})?<a{_NAME_END}{_TAG_REST}(?:[^<]++|(?!{_ANCHOR_TAG})(?:{_MARKUP}|<))*+"
+_ANCHOR = rf"<a{_NAME_END}{_TAG_REST}(?:[^<]++|(?!{_ANCHOR_TAG})(?:{_MARKUP}|<))*+"
 _TAG_OR_RUN = rf"{_STRUCTURE}{_TAG_REST}|(?:[^<]++|(?!{_STRUCTURE})(?:{_MARKUP}|<))++"
+# A tag's name with the slash of an end tag. All headings are `h`, since any of them ends any other.
+_TAG_NAME = rf"(?={_STRUCTURE})<(/?[a-z]++)"
+
+# What a tag closes, as a match on the tag, a colon and the open blocks. The first that fits counts,
+# and a tag that fits none, such as a stray end tag, closes nothing.
+_CLOSED = r"\A(?:{})".format(
+    "|".join(
+        [
+            rf"(?:{_CELL}|/?(?:{_ROW})):(?:(?!table )\w++ )*+(?=table )",
+            rf"table:(?:(?!(?:table|{_CELL}) )\w++ )*+table ",
+            r"li:(?:(?:a|address|div|p) )*+li ",
+            r"d[dt]:(?:(?:a|address|div|p) )*+d[dt] ",
+            r"h:(?:(?:a )?p )?h ",
+            r"/li:(?:(?!(?:li|ol|table|ul) )\w++ )*+li ",
+            r"/(?!li:)(\w++):(?:(?!\1 |table )\w++ )*+\1 ",
+            rf"(?!(?:{_CELL}|{_ROW}):)\w++:(?:a )?p ",
+            r"[^:]*+:",
+        ]
+    )
+)
+# Whether a tag opens a block, given in the same way with the blocks that it has left open.
+_OPENS = rf"\A(?:(?:{_CELL}):table |(?!(?:{_CELL}|{_ROW}|hr):)\w++:)"
 
 _OTHER_ATTRIBUTE = rf"[\s/]*+(?!href[\s/=>])[^\s/=>]++\s*+(?:{_VALUE})?+"
 _HREF = (
@@ -69,61 +94,120 @@ def links(page: Column) -> Column:
     As in a browser, an anchor that is still open at the end of its block goes on as a new link in
     each following block that has text, but never beyond its table cell.
     """
-    found = F.regexp_extract_all(page, F.lit(f"(?is)(?=<)(?:({_ANCHOR})|{_MARKUP})"), 1)
+    anchor_or_tag = f"(?is)(?=<)(?:({_ANCHOR}|{_STRUCTURE}{_TAG_REST})|{_MARKUP})"
+
+    def is_anchor(piece: Column) -> Column:
+        return piece.rlike(rf"(?i)\A<a{_NAME_END}")
 
-    def plain(part: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(part, f"(?is){_MARKUP}", ""), "\r\n?", "\n")
+    def meets_blocks(piece: Column) -> Column:
+        return piece.rlike(rf"(?is)\A<a{_NAME_END}.*?{_STRUCTURE}")
 
     def records(decoded: Column) -> Column:
         paired = F.transform(decoded, lambda text: record(href=decoded[0], link_text=trim(text)))
         return F.filter(paired, lambda link, at: (at == 1) | (at > 1) & (link["link_text"] != ""))
 
-    def anchor_links(match: Column) -> Column:
-        anchor = F.regexp_replace(match, rf"(?is)\A{_PARAGRAPH}", "")
-        href = _keep_parameters(F.regexp_extract(anchor, _HREF, 1))
-        split = F.when(anchor.rlike(f"(?i){_STRUCTURE}"), _parts(anchor, match.rlike(r"\A<[pP]")))
-        texts = F.transform(split.otherwise(F.array(anchor)), plain)
-        return let(F.transform(F.concat(F.array(href), texts), _decode_entities), records)
+    def all_links(pieces: Column, blocks: Column) -> Column:
+        def anchor_links(anchor: Column, at: Column) -> Column:
+            href = _keep_parameters(F.regexp_extract(anchor, _HREF, 1))
+            ends_page = (at == F.size(pieces) - 1) & page.endswith(anchor)
+            split = F.when(meets_blocks(anchor), _parts(anchor, blocks[at], ends_page))
+            texts = split.otherwise(F.array(_plain(anchor)))
+            decoded = F.transform(F.concat(F.array(href), texts), _decode_entities)
+            return F.when(is_anchor(anchor), let(decoded, records))
+
+        return F.flatten(F.array_compact(F.transform(pieces, anchor_links)))
+
+    def read(pieces: Column) -> Column:
+        blocks = F.when(F.exists(pieces, meets_blocks), states_before(pieces, F.lit(""), _after))
+        return let(blocks, lambda known: all_links(pieces, known))
+
+    return let(F.array_remove(F.regexp_extract_all(page, F.lit(anchor_or_tag), 1), ""), read)
+
+
+def _plain(markup: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(markup, f"(?is){_MARKUP}", ""), "\r\n?", "\n")
+
+
+def _left_open(blocks: Column, tag: Column) -> Column:
+    return F.regexp_replace(F.concat_ws(":", tag, blocks), _CLOSED, "")
 
-    return F.flatten(F.transform(F.array_remove(found, ""), anchor_links))
 
+def _opened(blocks: Column, tag: Column) -> Column:
+    opens = F.concat_ws(":", tag, blocks).rlike(_OPENS)
+    return F.when(opens, F.concat_ws(" ", tag, blocks)).otherwise(blocks)
 
-def _parts(anchor: Column, in_paragraph: Column) -> Column:
-    """Cut an anchor's reach wherever a block around it ends, and end it with its table cell.
 
-    The fold keeps the names of the blocks opened inside the anchor, innermost first.
+def _after(blocks: Column, markup: Column) -> Column:
+    """The blocks that are open after some markup."""
+    found = F.regexp_extract_all(markup, F.lit(f"(?is){_TAG_NAME}{_TAG_REST}|{_MARKUP}"), 1)
+    tags = F.transform(F.array_remove(found, ""), lambda tag: F.lower(tag))
+
+    def advance(now_open: Column, tag: Column) -> Column:
+        return let(_left_open(now_open, tag), lambda left: _opened(left, tag))
+
+    return F.aggregate(tags, blocks, advance)
+
+
+def _parts(anchor: Column, blocks: Column, ends_page: Column) -> Column:
+    """The texts of the links that an anchor gives, if these blocks are open where it starts.
+
+    The anchor stands among the open blocks as `a`, and is closed with any block around it. Text
+    reopens it, as long as that is in the anchor's own table cell. `levels` has the text of the open
+    link itself and of each block open inside it: an anchor tag makes a link of each of them.
     """
 
-    def advance(state: Column, token: Column) -> Column:
-        name, closes, inner = token["name"], token["closes"], state["inner"]
-        depth = F.array_position(inner, name).cast("int")
-        is_edge = name.isin(_CELLS) | closes & (name == "table")
-        ended = state["ended"] | is_edge & ~F.array_contains(inner, "table")
-        is_next_item = name.isin(_ITEMS) & ~F.arrays_overlap(inner, F.lit([*_LISTS, "table"]))
-        ends_block = F.when(closes, depth == 0).otherwise(is_next_item | state["in_paragraph"])
-        done, part = state["done"], state["part"]
-        cuts = (name != "") & (ends_block | (part == ""))
+    def cell(open_blocks: Column) -> Column:
+        return F.length(F.regexp_extract(open_blocks, rf"\b(?:{_CELL}) .*", 0))
+
+    def joined(levels: Column) -> Column:
+        return F.array(F.array_join(levels, ""))
+
+    def after_tag(state: Column, tag: Column, left: Column) -> Column:
+        levels, now_open = state["levels"], _opened(left, tag)
+        n_levels = F.array_position(F.split(left, " "), "a").cast("int")
+        closed = joined(F.slice(levels, n_levels, F.size(levels)))
+        new_level = F.array_repeat(F.lit(""), (now_open != left).cast("int"))
+        inside = F.concat(F.slice(levels, 1, n_levels - 1), closed, new_level)
+        ends_link = (n_levels == 0) & (F.size(levels) > 0)
         return record(
-            done=F.when(cuts, F.array_append(done, part)).otherwise(done),
-            part=F.when(cuts, "").when(ended, part).otherwise(F.concat(part, token["text"])),
-            inner=F.when(cuts, nothing)
-            .when(name == "", inner)
-            .when(closes, F.slice(inner, depth + 1, F.size(inner)))
-            .otherwise(F.concat(F.array(name), inner)),
-            in_paragraph=F.when(cuts, ~closes & (name == "p")).otherwise(state["in_paragraph"]),
-            ended=ended,
+            open=now_open,
+            home=F.when(F.length(left) >= state["home"], state["home"]),
+            levels=F.when(n_levels > 0, inside).otherwise(nothing),
+            done=F.concat(state["done"], F.when(ends_link, joined(levels)).otherwise(nothing)),
+        )
+
+    def after_text(state: Column, text: Column) -> Column:
+        levels, now_open = state["levels"], state["open"]
+        last = F.concat(F.element_at(levels, -1), text)
+        outer = F.slice(levels, 1, F.size(levels) - 1)
+        extended = state.withField("levels", F.array_append(outer, last))
+        reopens = (text != "") & (cell(now_open) == state["home"]) & ~now_open.startswith("table ")
+        reopened = state.withField("open", F.concat(F.lit("a "), now_open))
+        return (
+            F.when(F.size(levels) > 0, extended)
+            .when(reopens, reopened.withField("levels", F.array(text)))
+            .otherwise(state)
         )
 
+    def advance(state: Column, token: Column) -> Column:
+        tag = token["tag"]
+        moved = let(_left_open(state["open"], tag), lambda left: after_tag(state, tag, left))
+        return F.when(tag == "", after_text(state, token["text"])).otherwise(moved)
+
+    def finish(state: Column) -> Column:
+        stays_whole = ends_page | state["open"].rlike(r"\btable .*\ba ")
+        last = F.when(stays_whole, joined(state["levels"])).otherwise(state["levels"])
+        return F.concat(state["done"], last)
+
     def read(token: Column) -> Column:
-        name = F.lower(F.regexp_extract(token, rf"(?i)\A(?={_STRUCTURE})</?(\w+)", 1))
-        return record(text=token, name=name, closes=token.startswith("</"))
+        tag = F.lower(F.regexp_extract(token, rf"(?i)\A{_TAG_NAME}", 1))
+        return record(tag=tag, text=_plain(token))
 
     nothing = F.array().cast("array<string>")
-    start = record(
-        done=nothing, part=F.lit(""), inner=nothing, in_paragraph=in_paragraph, ended=F.lit(False)
-    )
+    opened = F.concat(F.lit("a "), blocks)
+    start = record(open=opened, home=cell(blocks), levels=F.array(F.lit("")), done=nothing)
     tokens = F.transform(F.regexp_extract_all(anchor, F.lit(f"(?is){_TAG_OR_RUN}"), 0), read)
-    return F.aggregate(tokens, start, advance, lambda end: F.array_append(end["done"], end["part"]))
+    return F.aggregate(tokens, start, advance, finish)
 
 
 def _keep_parameters(href: Column) -> Column:

@@ -156,6 +156,8 @@ def test_error_rules(evaluate):
         (600, None): 5,
     }
     check(evaluate, errors.error_rule, cases, "a int, b string")
+    retryable = [error for error, rule in cases.items() if rule in errors.RETRY_RULES]
+    assert [error for error in cases if errors.deserves_retry(*error)] == retryable
 
 
 def test_only_whole_json_values_are_documents(evaluate):
@@ -229,6 +231,49 @@ def test_unclosed_anchors_end_and_reopen_as_in_a_browser(evaluate):
     check(evaluate, links_of, cases)
 
 
+def test_what_an_end_tag_closes_depends_on_the_blocks_open_before_the_anchor(evaluate):
+    texts = {
+        "<a>January 9,</td> 2026</a>": ["January 9, 2026"],
+        "<a>January</div> 9, 2026</a>": ["January 9, 2026"],
+        "<p><a>x</a> <a>Part 1<p>January 9, 2026</p>": ["x", "Part 1", "January 9, 2026"],
+        "<div></div><!-- <div> --><a>one</div>two": ["onetwo"],
+        "<div><a>x</a>" + "<p>text" * 600 + "<a>one</div>two": ["x", "one", "two"],
+        "<div><table><td><a>one</div>two</table>three": ["onetwo"],
+        "<H2><a>one</h3>two": ["one", "two"],
+        "<dl><dt><a>one<dd>two": ["one", "two"],
+        "<p><a>one</p><table> <td>two</table>three": ["one", "three"],
+        "<a>one<div>two</a>three</div>": ["one", "two"],
+        "<a>one<div>two": ["onetwo"],
+    }
+    check(evaluate, lambda page: markup.links(page)["link_text"], texts)
+
+
+def test_a_page_of_many_unclosed_anchors_deep_in_blocks_is_read_whole(evaluate):
+    page = "<div>" * 2000 + "<ul>" + "<li><a href=y>z</li>" * 1000
+    assert evaluate(links_of, [page]) == [[["y", "z"]] * 1000]
+
+
+def test_json_beyond_the_parsers_limits_is_read_or_told_from_invalid_json(evaluate):
+    def verdict(text):
+        read = documents.string_at(documents.parse_document(text), "$.a")
+        return F.coalesce(read, F.when(documents.may_be_too_large(text), "too large"))
+
+    def nested(depth):
+        return "[" * (depth - 1) + "]" * (depth - 1)
+
+    members = {
+        f'"b": {"7" * 1000}': "read",
+        f'"b": -{"7" * 700}.{"7" * 5000}': "read",
+        f'"b": {nested(999)}': "read",
+        f'"b": {nested(1000)}': "too large",
+        f'"{"b" * 50_000}": 1': "read",
+        f'"{"b" * 50_001}": 1': "too large",
+        f'"b": "{"[" * 60_000}", "c": [{"[], " * 2000}': None,
+        f'"b": {"7" * 2000}x': None,
+    }
+    assert evaluate(verdict, [f'{{"a": "read", {x}}}' for x in members]) == list(members.values())
+
+
 def test_json_cannot_imitate_the_end_mark_and_may_hold_very_long_strings(spark):
     def length_read(text):
         found = documents.string_at(documents.parse_document(F.col("text")), "$.a")
