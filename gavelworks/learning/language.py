@@ -6,28 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.functions.text import empty_to_null, has_text, terms
-from gavelworks.operators.skew import spread
+from gavelworks.operators.skew import lookup, spread
 from gavelworks.operators.transcripts import DEFAULT_LANGUAGE, with_response_fields, with_text
-
-MAX_LANGUAGES = 500
+from gavelworks.sources.folders import materialize
 
 _WORD_BUCKETS = 1 << 16
+_SMOOTHING = 0.1
 
 
-def with_predicted_language(texts: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Add `predicted_language` to rows with `text`, by naive Bayes learned from transcripts.
+def with_predicted_language(
+    texts: DataFrame, transcripts: DataFrame, labels_in_memory: int = 500
+) -> DataFrame:
+    """Add `predicted_language` to rows with `text`, by naive Bayes learned from all transcripts.
 
     A word counts once per text, so a long transcript with a wrong label cannot outvote the rest.
+    A label takes half a megabyte of the model. Beyond `labels_in_memory` of them, the counts stay
+    in a table instead, and the same scores come from joins.
     """
     labeled = with_text(spread(transcripts)).where(F.col("language") != "")
-    labels = labeled.select("language").distinct().take(MAX_LANGUAGES + 1)
+    labels = labeled.select("language").distinct().take(labels_in_memory + 1)
     languages = sorted(row.language for row in labels)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"Over {MAX_LANGUAGES} distinct labels cannot all be languages")
+    if len(languages) > labels_in_memory:
+        return _predicted_by_joins(texts, labeled)
     if len(languages) < 2:
         return texts.withColumn("predicted_language", F.lit([*languages, DEFAULT_LANGUAGE][0]))
     label = F.array_position(F.lit(languages), F.col("language")) - 1
-    model = NaiveBayes(smoothing=0.1).fit(_with_features(labeled).withColumn("label", label))
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(labeled).withColumn("label", label))
     predicted = F.get(F.lit(languages), F.col("prediction").cast("int"))
     scored = model.transform(_with_features(texts))
     return scored.select(*texts.columns, predicted.alias("predicted_language"))
@@ -49,3 +53,40 @@ def fill_missing_languages(responses: DataFrame, transcripts: DataFrame) -> Data
 def _with_features(texts: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
     return hashing.setBinary(True).transform(texts.withColumn("words", terms(F.col("text"))))
+
+
+def _predicted_by_joins(texts: DataFrame, labeled: DataFrame) -> DataFrame:
+    """A label's score is what it gives a text of unseen words, plus a gain for each that it knows.
+
+    Labels with the same numbers of texts and words score alike on unseen words. Only one of each
+    such kind is therefore tried on them, and only once for each number of words.
+    """
+    buckets, n_words = F.unwrap_udt("features")["indices"].alias("buckets"), F.size("buckets")
+    training = materialize(_with_features(labeled).select("language", buckets), "training")
+    totals = training.groupBy("language").agg(
+        F.log(F.count("*") + _SMOOTHING).alias("prior"),
+        F.log(_SMOOTHING / (F.sum(n_words) + _WORD_BUCKETS * _SMOOTHING)).alias("unseen"),
+    )
+    gain = F.log1p(F.count("*") / _SMOOTHING).alias("gain")
+    gains = training.select("language", F.explode("buckets")).groupBy("language", "col").agg(gain)
+    totals, gains = materialize(totals, "labels"), materialize(gains, "gains")
+
+    keyed = texts.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
+    asked = _with_features(keyed).select("_text", buckets).withColumn("n_words", n_words)
+    asked = materialize(asked.distinct(), "texts")
+    known = (
+        asked.select("_text", "n_words", F.explode("buckets"))
+        .join(gains, "col")
+        .groupBy("_text", "n_words", "language")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    loss = -(F.col("prior") + F.col("n_words") * F.col("unseen") + F.col("gain"))
+    best = F.min(F.struct(loss.alias("loss"), "language")).alias("best")
+    kinds = totals.groupBy("prior", "unseen").agg(F.min("language").alias("language"))
+    sizes = F.explode(asked.agg(F.collect_set("n_words")).scalar()).alias("n_words")
+    blind = kinds.select("*", sizes, F.lit(0.0).alias("gain")).groupBy("n_words").agg(best)
+    guesses = lookup(asked.drop("buckets"), materialize(blind, "guesses"), ["n_words"], ["_text"])
+    informed = lookup(materialize(known, "scores"), totals, ["language"], ["_text"])
+    both = informed.groupBy("_text").agg(best).union(guesses.select("_text", "best"))
+    answers = both.groupBy("_text").agg(F.min("best")["language"].alias("predicted_language"))
+    return keyed.join(materialize(answers, "answers"), "_text").drop("_text")
