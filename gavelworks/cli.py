@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelworks import queries
 from gavelworks.domain import FAILED, LANE, Limits
-from gavelworks.operators import reports, search
-from gavelworks.plans import crawl, ingest, setup, transcription
+from gavelworks.operators import reports, search, storage
+from gavelworks.plans import crawl, ingest, maintenance, setup, sync, transcription
 from gavelworks.plans.processing import Clock, Worker, recorded_services, system_clock
 from gavelworks.session import build_session
 from gavelworks.sources.archive import Archive
@@ -24,11 +24,26 @@ from gavelworks.sources.tables import (
     JOB_RUNS,
     LANES,
     LISTING_PAGES,
+    MEDIA_OBJECTS,
     TRANSCRIPTS,
     VIDEOS,
 )
+from gavelworks.streaming import catalog as catalog_streams
+from gavelworks.streaming import monitoring
 
 _ALL_ROWS = 2**31 - 1
+_BUCKETED_TABLES = (
+    VIDEOS,
+    TRANSCRIPTS,
+    sync.PAGE_PROBLEMS,
+    sync.QUARANTINE,
+    transcription.REJECTED_RESPONSES,
+    catalog_streams.LAST_COMMANDS,
+    catalog_streams.RETIRED_SLUGS,
+    catalog_streams.TRANSCRIPT_ORIGINS,
+    monitoring.LIVE_COUNTERS,
+    monitoring.SEEN_OUTCOMES,
+)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -40,7 +55,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             result = options.run(spark, options)
             if result is not None:
                 _deliver(result, options)
-    except (MissingTableError, ValueError, ingest.RunFailedError) as error:
+    except (MissingTableError, FileNotFoundError, ValueError, ingest.RunFailedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -109,8 +124,26 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     print(export_documents(documents, options.output))
 
 
+def _scan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the media store, finish the downloads that arrived, and show what is out of order."""
+    catalog = Catalog(spark, options.catalog)
+    catalog.require(VIDEOS)
+    catalog.commit(maintenance.refresh_objects, options.store)
+    objects = catalog.read(MEDIA_OBJECTS)
+    catalog.commit(maintenance.finish_arrived_downloads, objects, options.clock())
+    return storage.reconcile_storage(catalog.read(VIDEOS), objects).where("finding != 'ok'")
+
+
+def _resize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the lanes and tables that have grown more buckets."""
+    catalog = Catalog(spark, options.catalog)
+    for table in _BUCKETED_TABLES:
+        if table in catalog.current() and catalog.commit(setup.resize, table):
+            print(f"{table.name} now has {len(catalog.paths(table))} parts")
+
+
 def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the Parquet folder that now holds each core table."""
+    """Print the Parquet folders that now hold each core table."""
     tables = Catalog(spark, options.catalog).current()
     for table in CORE_TABLES:
         print(table.name, *tables.paths(table))
@@ -197,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_index)
     command(_search).add_argument("searches", nargs="+")
     command(_export)
+    command(_scan).add_argument("--store", required=True, help="folder or bucket of the media")
+    command(_resize)
     command(_locate)
     command(_list, on_catalog=False)
     query = command(_query, on_catalog=False)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 # A lane is one archive: a chamber of one state.
 LANE = ["state", "source"]
 NATURAL_KEY = [*LANE, "external_id"]
+Lane = tuple[str, str]
 
 # House archives are one HTML page; senate archives are paged JSON, newest first.
 HOUSE = "house"

@@ -44,6 +44,11 @@ def lower(text: Column) -> Column:
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
+def upper(text: Column) -> Column:
+    """Upper case by the same rules."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def shorten(text: Column, width: int) -> Column:
     """Cut text that is wider than `width` code points, ending it with three dots."""
     cut = F.concat(F.substring(text, 1, width - 3), F.lit("..."))

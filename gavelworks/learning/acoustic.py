@@ -1,104 +1,154 @@
-"""Speech recognition with a frame-wise linear model, run where the audio lies."""
+"""Speech recognition with a frame-wise linear model.
 
-import re
-from collections import Counter
+The model scores every unit on each frame of signed 8-bit samples, as `weights @ frame + bias`. A
+unit is a word, a phrase, a punctuation mark or, with an empty token, silence. Frames do not depend
+on each other, so a recording is cut into chunks of whole frames, which are scored apart and then
+stitched in order.
+"""
+
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gavelworks.functions.binding import let, once
+from gavelworks.functions.text import upper
 from gavelworks.operators.transcripts import DEFAULT_LANGUAGE
+from gavelworks.session import task_count
+from gavelworks.sources.folders import materialize
 from gavelworks.sources.speech import SpeechOptions
 
-MAX_UNITS = 100_000
-
 _PUNCTUATION = (".", ",")
 _SCORES_PER_STEP = 1 << 20
-_HEARD = pa.schema({"text": pa.string(), "language": pa.string(), "n_frames": pa.int64()})
-
-
-@dataclass(frozen=True)
-class FrameModel:
-    """Scores every unit on each frame of signed 8-bit samples, as `weights @ frame + bias`.
-
-    A unit is a word, a phrase, a punctuation mark or, with an empty token, silence.
-    """
-
-    tokens: list[str]
-    languages: list[str]
-    biases: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def load(cls, units: DataFrame) -> "FrameModel":
-        """The model in a table of units. It travels with every task, so its size is checked."""
-        rows = sorted(units.take(MAX_UNITS + 1), key=lambda unit: unit.unit_id)
-        if not 0 < len(rows) <= MAX_UNITS:
-            raise ValueError(f"A speech model needs from 1 to {MAX_UNITS} units")
-        return cls(
-            [unit.token for unit in rows],
-            [unit.language for unit in rows],
-            np.array([unit.bias for unit in rows], np.float64),
-            np.array([unit.weights for unit in rows], np.float64),
-        )
-
-    def hear(self, audio: bytes, options: SpeechOptions = SpeechOptions()) -> dict:
-        """The `text`, `language` and `n_frames` of a recording. A last, partial frame is not heard.
-
-        A sound held over several frames is said once. The language is the one that most sounds
-        point to alone, and it decides between units that sound alike.
-        """
-        width = self.weights.shape[1]
-        frames = np.frombuffer(audio, np.int8)[: len(audio) // width * width].reshape(-1, width)
-        sounds = [units for units, _ in groupby(self._best_units(frames))]
-        language = self._language(sounds) if options.detect_language else DEFAULT_LANGUAGE
-        chosen = (max(units, key=lambda unit: self.languages[unit] == language) for units in sounds)
-        text = _written([self.tokens[unit] for unit in chosen if self.tokens[unit]], options)
-        return {"text": text, "language": language, "n_frames": len(frames)}
-
-    def _best_units(self, frames: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """For each frame, the units with the highest score."""
-        step = max(_SCORES_PER_STEP // len(self.tokens), 1)
-        for first in range(0, len(frames), step):
-            scores = frames[first : first + step] @ self.weights.T + self.biases
-            winners = np.argwhere(scores == scores.max(axis=1, keepdims=True)).tolist()
-            for _, tied in groupby(winners, key=lambda winner: winner[0]):
-                yield tuple(unit for _, unit in tied)
-
-    def _language(self, sounds: list[tuple[int, ...]]) -> str:
-        candidates = ({self.languages[unit] for unit in units} for units in sounds)
-        votes = Counter(one for tied in candidates if len(tied) == 1 for one in tied if one)
-        return max(sorted(votes), key=votes.get, default=DEFAULT_LANGUAGE)
+# Of two such structs, the smaller is the better unit for a frame.
+_UNITS = "array<struct<loss: double, unit_id: bigint, token: string, language: string>>"
+_CHUNK = f"object_key string, chunk_no int, audio binary, n_frames bigint, units {_UNITS}"
 
 
 def recognize(
-    recordings: DataFrame, model: FrameModel, options: SpeechOptions = SpeechOptions()
+    recordings: DataFrame,
+    model: DataFrame,
+    options: SpeechOptions = SpeechOptions(),
+    chunk_frames: int = 1 << 13,
+    units_per_block: int = 100_000,
 ) -> DataFrame:
-    """What the model hears in each `object_key` that has `audio`. Audio is never shuffled."""
-    heard = "object_key string, text string, language string, n_frames bigint"
-    sounding = recordings.select("object_key", "audio").where("audio IS NOT NULL")
-    return sounding.mapInArrow(partial(_hear_all, model, options), heard)
+    """The `n_frames`, `text` and `language` of each `object_key` whose `audio` is not null.
 
+    A frame's unit is the one of highest score, or of lowest id among equals; a last, partial frame
+    is not heard. A unit held over several frames is said once. The language is that of most units.
 
-def _hear_all(
-    model: FrameModel, options: SpeechOptions, batches: Iterator[pa.RecordBatch]
+    A recording's first chunk is scored where it lies, and only further ones are dealt out. The
+    model is broadcast in blocks of about `units_per_block`, each of which costs a pass over the
+    audio. Neither size has any bearing on the result.
+    """
+    n_units, widths = model.agg(F.count("*"), F.collect_set(F.size("weights"))).first()
+    if len(widths) != 1:
+        raise ValueError("A speech model needs units, all with the same number of weights")
+    chunks, n_blocks = _chunks(recordings, widths[0], chunk_frames), -(-n_units // units_per_block)
+    if n_blocks == 1:
+        scored = _scored(chunks, model, is_whole_model=True)
+    else:
+        block_no = F.pmod(F.xxhash64("unit_id"), n_blocks)
+        blocks = (model.where(block_no == number) for number in range(n_blocks))
+        heard = (_scored(chunks, block, False) for block in blocks if not block.isEmpty())
+        scored = reduce(_better, (materialize(frames, "frames") for frames in heard))
+
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "units")))["units"])
+    whole = scored.groupBy("object_key").agg(F.sum("n_frames").alias("n"), in_order.alias("units"))
+
+    def is_said(unit: Column, at: Column) -> Column:
+        is_held = unit["unit_id"].eqNullSafe(F.get("units", at - 1)["unit_id"])
+        return (unit["token"] != "") & ~is_held
+
+    language = _language(F.col("said.language")) if options.detect_language else F.lit(None)
+    return whole.select("object_key", "n", once(F.filter("units", is_said), "said")).select(
+        "object_key",
+        F.col("n").alias("n_frames"),
+        _written(F.col("said"), options).alias("text"),
+        F.coalesce(language, F.lit(DEFAULT_LANGUAGE)).alias("language"),
+    )
+
+
+def _chunks(recordings: DataFrame, width: int, chunk_frames: int) -> DataFrame:
+    size = width * chunk_frames
+    starts = F.sequence(F.lit(1), F.greatest(F.length("audio"), F.lit(1)), F.lit(size))
+    pieces = let(F.col("audio"), lambda x: F.transform(starts, lambda at: F.substring(x, at, size)))
+    sounding = recordings.where("audio IS NOT NULL")
+    numbered = sounding.select("object_key", F.posexplode(pieces).alias("chunk_no", "audio"))
+    return numbered.selectExpr(
+        "*", f"length(audio) div {width} AS n_frames", f"CAST(NULL AS {_UNITS}) AS units"
+    )
+
+
+def _scored(chunks: DataFrame, units: DataFrame, is_whole_model: bool) -> DataFrame:
+    spark = chunks.sparkSession
+    block = spark.sparkContext.broadcast(units.toArrow().sort_by("unit_id").combine_chunks())
+    score = partial(_score, block, is_whole_model)
+    begun = chunks.mapInArrow(partial(score, 0), _CHUNK)
+    dealt = begun.repartition(task_count(spark), "object_key", "chunk_no")
+    return dealt.mapInArrow(partial(score, math.inf), _CHUNK).drop("audio")
+
+
+def _better(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Frame by frame, the better of what two blocks of the model heard."""
+    chunk = ["object_key", "chunk_no"]
+    paired = first.join(second.selectExpr(*chunk, "units AS others"), chunk)
+    best = F.zip_with("units", "others", lambda one, other: F.least(one, other))
+    return paired.withColumn("units", best).drop("others")
+
+
+def _score(
+    block: Broadcast, is_whole_model: bool, last_chunk: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Turn the `audio` of the chunks up to `last_chunk` into `units`, and pass the others on."""
+    model = block.value
+    weights = model["weights"].chunk(0).flatten().to_numpy().reshape(len(model), -1).astype(float)
+    biases, step = model["bias"].to_numpy(), max(_SCORES_PER_STEP // len(model), 1)
     for batch in batches:
-        heard = [model.hear(audio.as_py(), options) for audio in batch["audio"]]
-        yield pa.RecordBatch.from_pylist(heard, _HEARD).add_column(0, "object_key", batch[0])
+        is_due = np.asarray(batch["audio"].is_valid())
+        is_due = is_due & (batch["chunk_no"].to_numpy() <= last_chunk)
+        due = batch.filter(is_due)
+        yield batch.filter(~is_due)
+
+        counts, width = due["n_frames"].to_numpy(), weights.shape[1]
+        samples = b"".join(x[: n * width] for x, n in zip(due["audio"].to_pylist(), counts))
+        frames = np.frombuffer(samples, np.int8).reshape(-1, width)
+        best, losses = np.zeros(len(frames), np.int64), np.zeros(len(frames))
+        for some in (slice(first, first + step) for first in range(0, len(frames), step)):
+            scores = frames[some] @ weights.T + biases
+            best[some], losses[some] = scores.argmax(axis=1), -scores.max(axis=1)
+
+        # With the whole model, the further frames of a held unit can be left out at once.
+        starts = np.concatenate([[0], counts.cumsum()])
+        changes = np.flatnonzero((np.diff(best, prepend=-1) != 0) | (not is_whole_model))
+        kept = np.union1d(changes, starts[starts < len(frames)])
+        facts = model.select(["unit_id", "token", "language"]).take(best[kept])
+        heard = facts.add_column(0, "loss", [losses[kept]]).to_struct_array().combine_chunks()
+        units = pa.ListArray.from_arrays(np.searchsorted(kept, starts).astype(np.int32), heard)
+        columns = dict(zip(due.column_names, due)) | {"audio": pa.nulls(len(due)), "units": units}
+        yield pa.record_batch(columns).cast(batch.schema)
+
+
+def _language(languages: Column) -> Column:
+    def rank(name: Column) -> Column:
+        return F.struct(F.size(F.array_remove(languages, name)), name.alias("name"))
+
+    return F.array_min(F.transform(F.array_remove(F.array_distinct(languages), ""), rank))["name"]
+
+
+def _written(units: Column, options: SpeechOptions) -> Column:
+    """Marks follow a word directly, and formatting begins each sentence with a capital."""
 
+    def spelled(unit: Column, at: Column) -> Column:
+        token, opens = unit["token"], (at == 0) | (F.get(units, at - 1)["token"] == ".")
+        capitalized = F.concat(upper(F.left(token, F.lit(1))), F.substr(token, F.lit(2)))
+        word = F.when(opens & F.lit(options.smart_format), capitalized).otherwise(token)
+        mark = token if options.punctuate else F.lit("")
+        return F.when(token.isin(*_PUNCTUATION), mark).otherwise(F.concat(F.lit(" "), word))
 
-def _written(tokens: list[str], options: SpeechOptions) -> str:
-    """Marks follow a word directly, and formatting begins each sentence with a capital."""
-    parts = []
-    for before, token in zip([".", *tokens], tokens):
-        if token not in _PUNCTUATION:
-            parts.append(f" {token}")
-        elif options.punctuate and before not in _PUNCTUATION:
-            parts.append(token)
-    text = "".join(parts).strip()
-    return re.sub(r'(?:^|\. )"?\w', lambda x: x[0].upper(), text) if options.smart_format else text
+    return F.regexp_replace(F.array_join(F.transform(units, spelled), ""), r"\A ", "")

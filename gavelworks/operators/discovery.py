@@ -6,12 +6,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import LANE, NATURAL_KEY
+from gavelworks.domain import LANE, NATURAL_KEY, SENATE
 from gavelworks.functions.binding import holds, once
 from gavelworks.functions.dates import midnight, written_date
 from gavelworks.functions.naming import slug
 from gavelworks.functions.text import WHITESPACE, empty_to_null
-from gavelworks.operators.listings import crawl_cutoff, judge_json_items, scan_html_listing
+from gavelworks.operators.listings import (
+    crawl_cutoff,
+    explode_links,
+    judge_json_items,
+    judge_parsed_items,
+    scan_html_listing,
+)
 
 # Records are applied to the catalog in this order.
 LISTING_ORDER = ["crawled_at", "crawl_id", "page_no", "pos"]
@@ -100,6 +106,15 @@ def discover(
     return sightings(pages, lanes, extractors).where("in_lookback").drop("in_lookback")
 
 
+def discover_parsed(parsed_pages: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Like `discover`, for distinct pages that `parse_pages` has read already."""
+    extractors = (
+        lambda pages: normalize_house(explode_links(pages)),
+        lambda pages: normalize_senate(judge_parsed_items(pages.where(F.col("source") == SENATE))),
+    )
+    return discover(parsed_pages, lanes, extractors)
+
+
 def missed_by_lookback(pages: DataFrame, lanes: DataFrame, videos: DataFrame) -> DataFrame:
     """Hearings that were listed but never discovered or cataloged, such as late postings."""
     return (

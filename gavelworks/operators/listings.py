@@ -4,18 +4,20 @@ Pages may be saved more than once. They are parsed first and made distinct after
 shuffles the few fields of interest instead of whole bodies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavelworks.domain import HOUSE, LANE, MAX_PAGE_FAILURES, MAX_PAGES, SENATE
-from gavelworks.functions.binding import once, record, unpack
+from gavelworks.domain import HOUSE, LANE, MAX_PAGE_FAILURES, MAX_PAGES, SENATE, Lane
+from gavelworks.functions.binding import record, unpack
 from gavelworks.functions.dates import days_before, iso_instant, written_date
 from gavelworks.functions.documents import is_object, parse_document, string_at
 from gavelworks.functions.errors import is_success
 from gavelworks.functions.markup import links
 from gavelworks.functions.text import empty_to_null, is_filled
+from gavelworks.operators.reports import is_in_lanes
 from gavelworks.operators.skew import spread
 
 # The part of an href that marks a link to a recording.
@@ -39,16 +41,14 @@ def item_time(item: Column) -> Column:
 
 def scan_html_listing(pages: DataFrame, href_contains: str = VIDEO_LINK_MARKER) -> DataFrame:
     """One row per marked link with text on the fetched house pages, numbered from 0 in `pos`."""
-    wanted = F.filter(
-        links(F.col("body")), lambda a: a["href"].contains(href_contains) & (a["link_text"] != "")
-    )
-    return (
-        spread(pages)
-        .where((F.col("source") == HOUSE) & F.col("status_code").between(200, 299))
-        .select(*_PAGE_FACTS, F.posexplode(wanted).alias("pos", "link"))
-        .select(*_PAGE_FACTS, "pos", "link.*")
-        .distinct()
-    )
+    fetched = spread(pages).where(_is_fetched(HOUSE))
+    return explode_links(fetched.withColumn("links", _marked_links(href_contains))).distinct()
+
+
+def explode_links(parsed_pages: DataFrame) -> DataFrame:
+    """One row per link of parsed pages, numbered from 0 in `pos`."""
+    numbered = parsed_pages.select(*_PAGE_FACTS, F.posexplode_outer("links").alias("pos", "link"))
+    return numbered.where("pos IS NOT NULL").select(*_PAGE_FACTS, "pos", "link.*")
 
 
 def link_dates(scanned: DataFrame) -> DataFrame:
@@ -57,13 +57,8 @@ def link_dates(scanned: DataFrame) -> DataFrame:
     return texts.withColumn("hearing_date", written_date(F.col("link_text")))
 
 
-def parse_json_pages(
-    pages: DataFrame, with_items: bool = True, carried: Sequence[Column | str] = ()
-) -> DataFrame:
-    """One row per senate page: `is_good` if it was fetched and is a JSON object, and its items.
-
-    `carried` are further columns to take from the page.
-    """
+def json_content(with_items: bool = True) -> Column:
+    """For a `select` on pages: `is_good` for a fetched senate page of valid JSON, and `items`."""
 
     def item(file: Column) -> Column:
         return record(
@@ -81,10 +76,30 @@ def parse_json_pages(
             fields["items"] = F.transform(files, item)
         return fields
 
-    fetched_body = F.when(is_success(F.col("status_code")), F.col("body"))
+    return unpack(parse_document(F.when(_is_fetched(SENATE), F.col("body"))), content)
+
+
+def parse_json_pages(
+    pages: DataFrame, with_items: bool = True, carried: Sequence[Column | str] = ()
+) -> DataFrame:
+    """One row per senate page: `is_good` if it was fetched and is a JSON object, and its items.
+
+    `carried` are further columns to take from the page.
+    """
     senate = spread(pages).where(F.col("source") == SENATE)
-    parsed = unpack(parse_document(fetched_body), content)
-    return senate.select(*_PAGE_FACTS, *carried, parsed).distinct()
+    return senate.select(*_PAGE_FACTS, *carried, json_content(with_items)).distinct()
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Each page without its body but with all it gives: `links`, `is_good`, `items` and `problem`.
+
+    Saving this lets discovery, the page report and the lanes' verdicts share a single parse.
+    """
+    found = F.when(_is_fetched(HOUSE), _marked_links(VIDEO_LINK_MARKER)).alias("links")
+    is_invalid = (F.col("source") == SENATE) & ~F.col("is_good")
+    problem = _delivery_problem().when(is_invalid, _INVALID_JSON).alias("problem")
+    parsed = spread(pages).select("*", json_content())
+    return parsed.select(*_PAGE_FACTS, *_REPLY, problem, found, "is_good", "items")
 
 
 def diagnose_json_pages(pages: DataFrame) -> DataFrame:
@@ -155,7 +170,12 @@ def stop_at_cutoff(items: DataFrame) -> DataFrame:
 
 def judge_json_items(pages: DataFrame) -> DataFrame:
     """Every item of the senate pages, with the paging rules and the lookback applied."""
-    return stop_at_cutoff(explode_items(page_failure_breaker(parse_json_pages(pages))))
+    return judge_parsed_items(parse_json_pages(pages))
+
+
+def judge_parsed_items(parsed_pages: DataFrame) -> DataFrame:
+    """The same for distinct senate pages that have been parsed."""
+    return stop_at_cutoff(explode_items(page_failure_breaker(parsed_pages)))
 
 
 def crawl_verdicts(pages: DataFrame, lanes: DataFrame) -> DataFrame:
@@ -190,28 +210,34 @@ def crawl_verdicts(pages: DataFrame, lanes: DataFrame) -> DataFrame:
     )
 
 
-def failed_lanes(pages: DataFrame, lanes: DataFrame) -> DataFrame:
-    """The lanes whose latest crawl is unusable, with an `error_message` that says why."""
-    latest = (
-        crawl_verdicts(pages, lanes)
-        .groupBy(LANE)
-        .agg(F.max(F.struct("crawled_at", "crawl_id", "verdict")).alias("crawl"))
-    )
-    message = F.format_string("Listing crawl %d is unusable: %s", "crawl.crawl_id", "crawl.verdict")
-    return latest.where("crawl.verdict != 'ok'").select(*LANE, message.alias("error_message"))
-
-
-def page_problems(pages: DataFrame, lanes: DataFrame | None = None) -> DataFrame:
-    """One row per page that yields nothing, with the `problem`. Lanes are checked if given."""
-    is_invalid = (F.col("source") == SENATE) & ~is_object(parse_document(F.col("body")))
-    problem = _delivery_problem().when(is_invalid, _INVALID_JSON)
-    if lanes is not None:
-        pages = pages.join(lanes.select("lane", *LANE), LANE, "left")
-        problem = F.when(F.col("lane").isNull(), "unknown_lane").otherwise(problem)
-    judged = pages.select(*PAGE, *LANE, once(problem, "problem"), *_REPLY)
+def failed_lanes(parsed_pages: DataFrame, lanes: Iterable[Lane]) -> DataFrame:
+    """The lanes whose latest crawl is unusable by `crawl_verdicts`, with an `error_message`."""
+    problem = F.when(~is_in_lanes(lanes), "unknown_lane")
+    problem = problem.when(F.col("source") == HOUSE, F.col("problem"))
+    worst = F.struct("crawled_at", "crawl_id", problem == "fetch_failed", problem.alias("problem"))
+    latest = parsed_pages.groupBy(LANE).agg(F.max(worst).alias("crawl"))
+    message = F.format_string("Listing crawl %d is unusable: %s", "crawl.crawl_id", "crawl.problem")
+    return latest.where("crawl.problem IS NOT NULL").select(*LANE, message.alias("error_message"))
+
+
+def page_problems(parsed_pages: DataFrame, lanes: Iterable[Lane]) -> DataFrame:
+    """One row per page that yields nothing or belongs to none of the lanes, with the `problem`."""
+    problem = F.when(is_in_lanes(lanes), F.col("problem")).otherwise("unknown_lane")
+    judged = parsed_pages.select(*PAGE, *LANE, problem.alias("problem"), *_REPLY)
     return judged.where(F.col("problem").isNotNull()).distinct()
 
 
+def _is_fetched(source: str) -> Column:
+    return (F.col("source") == source) & F.col("status_code").between(200, 299)
+
+
+@cache
+def _marked_links(marker: str) -> Column:
+    """The expression is large, and a stream would otherwise build it anew for every batch."""
+    found = links(F.col("body"))
+    return F.filter(found, lambda a: a["href"].contains(marker) & (a["link_text"] != ""))
+
+
 def _delivery_problem() -> Column:
     failed = F.when(~is_success(F.col("status_code")), "fetch_failed")
     return failed.when(~is_filled(F.col("body")), "empty_page")

@@ -77,10 +77,11 @@ def with_headers(media: DataFrame, lanes: DataFrame, common: Mapping[str, str])
 
     origin = F.regexp_extract("page_prefix", r"(?s)\A.*?://[^/?#]*", 0)
     site = F.create_map(F.lit("Origin"), origin, F.lit("Referer"), F.concat(origin, F.lit("/")))
-    own = overlaid(F.when(origin != "", site), F.col("headers")).alias("headers")
-    shared = F.from_json(F.lit(json.dumps(dict(common))), _HEADERS)
-    paired = media.join(lanes.select(*LANE, own), LANE, "left")
-    return paired.select(*media.columns, overlaid(shared, F.col("headers")).alias("headers"))
+    own = overlaid(F.when(origin != "", site), F.col("headers"))
+    shared, lane = F.from_json(F.lit(json.dumps(dict(common))), _HEADERS), F.to_json(F.array(LANE))
+    settings = json.dumps(dict(lanes.select(lane, overlaid(shared, own)).collect()))
+    by_lane = F.from_json(F.lit(settings), f"map<string,{_HEADERS}>")
+    return media.withColumn("headers", F.coalesce(by_lane[lane], shared))
 
 
 def probe_media(media: DataFrame, transport: Transport, backoff: Backoff = Backoff()) -> DataFrame:
@@ -127,6 +128,17 @@ def transfer_verdict(transfer: Column, min_bytes: int = MIN_MEDIA_BYTES) -> Colu
     )
 
 
+def transfer_ending(transfer: Column, min_bytes: int = MIN_MEDIA_BYTES) -> Column:
+    """How all tries of a transfer ended: stored, too_small, fatal, or exhausted but worth more."""
+    message = transfer["error_message"]
+    return (
+        F.when(transfer.isNull() | is_retryable(transfer["status_code"], message), "exhausted")
+        .when(message.isNotNull(), "fatal")
+        .when(transfer["n_bytes"] < min_bytes, "too_small")
+        .otherwise("stored")
+    )
+
+
 def validate_media(transfers: DataFrame, min_bytes: int = MIN_MEDIA_BYTES) -> DataFrame:
     """Add each transfer's `verdict` and its `size_mib`, rounded half up to two places."""
     transfer = F.struct("n_bytes", "status_code", "error_message")
@@ -144,23 +156,28 @@ def copy_media(media: DataFrame, store: MediaStore) -> DataFrame:
 
 def store_media(probed: DataFrame, store: MediaStore) -> DataFrame:
     """Bring probed media into the store, with one `result` each and the error of any failure."""
-    reachable = probed.where("reachable").drop("reachable", "attempts", *_PROBE_ERROR)
-    manifest = copy_media(reachable, store).select("id", "transfer", "verdict")
-    is_reachable, verdict, transfer = F.col("reachable"), F.col("verdict"), F.col("transfer")
+    listed = store.objects.select("object_key", F.lit(True).alias("is_stored"))
+    known = materialize(probed.join(listed, "object_key", "left"), "probes")
+    is_reachable, transfer = F.col("reachable"), F.col("transfer")
+    is_wanted = is_reachable & F.isnull("is_stored")
+    copied = store.copy(known.where(is_wanted).drop("attempts", "is_stored", *_PROBE_ERROR))
+    verdict = transfer_verdict(transfer, store.min_bytes)
     result = (
         F.when(~is_reachable, "probe_failed")
-        .when(verdict.isNull(), "already_stored")
+        .when(F.col("is_stored"), "already_stored")
         .when(verdict == "valid", "copied")
         .otherwise(verdict)
     )
+    succeeded = F.col("result").isin("already_stored", "copied")
     status_code = F.when(is_reachable, transfer["status_code"]).otherwise(F.col("status_code"))
     probe_error = F.coalesce("error_message", F.lit("The host refused the probe"))
-    error = F.when(~is_reachable, probe_error).when(verdict != "valid", _transfer_error(transfer))
-    return probed.join(manifest, "id", "left").select(
+    error = F.when(~is_reachable, probe_error).when(~succeeded, _transfer_error(transfer))
+    judged = copied.unionByName(known.where(~is_wanted), allowMissingColumns=True)
+    return judged.withColumn("result", result).select(
         F.col("id").alias("video_id"),
         "object_key",
-        result.alias("result"),
-        result.isin("already_stored", "copied").alias("succeeded"),
+        "result",
+        succeeded.alias("succeeded"),
         status_code.alias("status_code"),
         error.alias("error_message"),
     )

@@ -11,7 +11,7 @@ from gavelworks.functions.naming import stable_id
 from gavelworks.operators.discovery import DETAILS
 from gavelworks.operators.ordered import fold_stretches, with_slices
 from gavelworks.operators.skew import matching, with_group_totals
-from gavelworks.sources.tables import VIDEOS
+from gavelworks.session import gathered
 
 # What a new sighting may change on a known video. Its date and its progress stay.
 _REFRESHED = ["slug", "title", "video_page_url", "original_video_url"]
@@ -33,7 +33,7 @@ def with_slug_owner(records: DataFrame, holders: DataFrame, order: list[str]) ->
         "owner_in_catalog": ~F.col("first.is_new"),
         "collides": F.array(NATURAL_KEY) != F.array(*owner.values()),
     }
-    claimed = with_group_totals(bearers, ["slug"], order, first=first).where("is_new")
+    claimed = with_group_totals(gathered(bearers), ["slug"], order, first=first).where("is_new")
     return claimed.withColumns(owner | verdict).drop("is_new", "first")
 
 
@@ -45,6 +45,14 @@ def video_changes(
     Records act in `order`: the first dates a new video, and the last gives its slug, title and
     URLs, nulls included.
     """
+    known = matching(videos, records, NATURAL_KEY)
+    return merged_videos(known, records, order, as_of, how="left")
+
+
+def merged_videos(
+    videos: DataFrame, records: DataFrame, order: list[str], as_of: datetime, how: str = "full"
+) -> DataFrame:
+    """Like `video_changes`, but videos that no record names come back too, without a `change`."""
     place = F.struct(*order)
     batch = records.groupBy(NATURAL_KEY).agg(
         F.min_by("hearing_date", place).alias("first_date"),
@@ -60,13 +68,12 @@ def video_changes(
     }
     merged = {
         **{name: F.when(is_new, value).otherwise(F.col(name)) for name, value in on_insert.items()},
-        **{name: F.col(f"latest.{name}") for name in _REFRESHED},
-        "updated_at": now,
-        "change": F.when(is_new, "inserted").otherwise("updated"),
+        **{name: F.nvl2("latest", f"latest.{name}", name) for name in _REFRESHED},
+        "updated_at": F.nvl2("latest", now, "updated_at"),
+        "change": F.when(is_new, "inserted").when(F.isnotnull("latest"), "updated"),
     }
-    known = matching(videos, records, NATURAL_KEY)
-    paired = batch.join(known, NATURAL_KEY, "left")
-    return paired.withColumns(merged).select(*VIDEOS.columns, "change")
+    paired = batch.join(videos, NATURAL_KEY, how)
+    return paired.withColumns(merged).select(*videos.columns, "change")
 
 
 def with_change(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

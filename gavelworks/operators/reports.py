@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import COMPLETED, LANE, MAX_RETRIES, PERMANENT_FAILURE, Limits
+from gavelworks.domain import COMPLETED, LANE, MAX_RETRIES, PERMANENT_FAILURE, Lane, Limits
 from gavelworks.functions.dates import SECOND, instant, micros_between, utc_date, utc_label
 from gavelworks.functions.numbers import percent, quotient
 from gavelworks.functions.text import shorten, trim
@@ -30,7 +30,12 @@ def lookback_filter(
     return rows.where(F.col(time) >= cutoff if inclusive else F.col(time) > cutoff)
 
 
-def is_in_lanes(lanes: Iterable[tuple[str, str]]) -> Column:
+def lane_list(lanes: DataFrame) -> list[Lane]:
+    """The configured lanes. As literals they reach scans and choose folders, which no join does."""
+    return [tuple(row) for row in lanes.select(LANE).collect()]
+
+
+def is_in_lanes(lanes: Iterable[Lane]) -> Column:
     """Condition: the row is in one of these lanes. Parquet scans can skip row groups by it."""
     states = defaultdict(list)
     for state, source in lanes:

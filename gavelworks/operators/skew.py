@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelworks.domain import MIB
-from gavelworks.session import estimated_bytes, fits_broadcast, task_count
+from gavelworks.session import estimated_bytes, fits_broadcast, gathered, task_count
 
 _SHORT_LIST = 16
 _SPREAD_BYTES_PER_CORE = 32 * MIB
@@ -33,7 +33,8 @@ def matching(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
     An outer join cannot broadcast its preserved side. Narrowing a large table this way first
     spares it the shuffle whenever `rows` is small.
     """
-    return table.join(rows.select(on).distinct(), on, "left_semi").select(table.columns)
+    keys = gathered(rows.select(on)).distinct()
+    return table.join(keys, on, "left_semi").select(table.columns)
 
 
 def lookup(

@@ -19,23 +19,46 @@ def own_keys(videos: DataFrame) -> DataFrame:
     return with_object_key(videos).withColumn("object_key", F.explode(keys))
 
 
-def reconcile_storage(
-    videos: DataFrame, objects: DataFrame, min_bytes: int = MIN_MEDIA_BYTES
-) -> DataFrame:
-    """One row per object that is named or stored: missing, unreferenced, undersized or ok."""
-    named = (
+def named_objects(videos: DataFrame) -> DataFrame:
+    """Each `object_key` that a stored location names, with `n_videos` and the first `video_id`."""
+    return (
         videos.select("id", _named_key().alias("object_key"))
         .where(F.col("object_key") != "")
         .groupBy("object_key")
         .agg(F.count("*").alias("n_videos"), F.min("id").alias("video_id"))
     )
+
+
+def listing_changes(earlier: DataFrame, listed: DataFrame) -> DataFrame:
+    """The objects of two listings as the later has them, with the `change`: added, kept or gone.
+
+    Listing a store gives no checksums. An object of unchanged size and time keeps its earlier one.
+    """
+    paired = listed.alias("new").join(earlier.alias("old"), "object_key", "full")
+    change = F.when(F.isnull("new.n_bytes"), "gone").when(F.isnull("old.n_bytes"), "added")
+    is_same = F.expr("new.n_bytes = old.n_bytes AND new.modified_at = old.modified_at")
+    checksum = F.coalesce("new.checksum", F.when(is_same, F.col("old.checksum"))).alias("checksum")
+    changed = change.otherwise("kept").alias("change")
+    return paired.select("object_key", "new.n_bytes", checksum, "new.modified_at", changed)
+
+
+def with_first_video(objects: DataFrame, videos: DataFrame) -> DataFrame:
+    """Add the lowest `video_id` among the videos whose media belongs at each `object_key`."""
+    owners = with_object_key(videos).groupBy("object_key").agg(F.min("id").alias("video_id"))
+    return objects.join(owners, "object_key", "left")
+
+
+def reconcile_storage(
+    videos: DataFrame, objects: DataFrame, min_bytes: int = MIN_MEDIA_BYTES
+) -> DataFrame:
+    """One row per object that is named or stored: missing, unreferenced, undersized or ok."""
     finding = (
         F.when(F.col("n_bytes").isNull(), "missing")
         .when(F.col("video_id").isNull(), "unreferenced")
         .when(F.col("n_bytes") < min_bytes, "undersized")
         .otherwise("ok")
     )
-    return named.join(objects, "object_key", "full").select(
+    return named_objects(videos).join(objects, "object_key", "full").select(
         "object_key",
         finding.alias("finding"),
         F.zeroifnull("n_videos").alias("n_videos"),

@@ -18,6 +18,7 @@ from gavelworks.functions.text import has_text, null_to_empty
 from gavelworks.operators.lifecycle import apply_move, has_retries, move
 from gavelworks.operators.ordered import exact_percentile, with_value_ranks
 from gavelworks.operators.skew import lookup_for_feed, spread, with_group_totals, with_payloads
+from gavelworks.session import is_tiny
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.speech import SpeechOptions, SpeechProvider
 from gavelworks.sources.tables import TRANSCRIPTS
@@ -91,8 +92,8 @@ def transcribe(
     ).drop("is_good")
 
 
-def transcription_results(claimed: DataFrame, responses: DataFrame) -> DataFrame:
-    """One `result` per claimed `video_id`; those that the provider was not asked about are reused.
+def transcription_results(reused: DataFrame, responses: DataFrame) -> DataFrame:
+    """One `result` for each `video_id` whose saved text is reused, and for each response.
 
     Only the provider's own errors are left to the retry rules. A response that cannot be used
     would be the same next time.
@@ -105,8 +106,7 @@ def transcription_results(claimed: DataFrame, responses: DataFrame) -> DataFrame
         .when(result == "bad_json", "The answer is not valid JSON")
         .when(result == TOO_LARGE, "The answer is too large to be read")
     )
-    paired = claimed.select("video_id").join(responses, "video_id", "left")
-    return paired.select(
+    return responses.unionByName(reused.select("video_id"), allowMissingColumns=True).select(
         "video_id",
         result.alias("result"),
         result.isin("ok", "reused").alias("succeeded"),
@@ -120,13 +120,16 @@ def with_text(transcripts: DataFrame) -> DataFrame:
     return transcripts.where(has_text(F.col("text")))
 
 
-def without_text(media: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """The rows whose `video_id` has no transcript that says something.
+def with_saved_text(media: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Add the `id` of each `video_id`'s transcript, if any, and whether that `has_text`.
 
     Normally none has a transcript at all. The ids alone show that, and spare reading every text.
     """
     own = transcripts.join(media, "video_id", "left_semi")
-    return media if own.isEmpty() else media.join(with_text(own), "video_id", "left_anti")
+    if not is_tiny(transcripts) and own.isEmpty():
+        own = own.limit(0)
+    known = own.select("video_id", "id", has_text(F.col("text")).alias("has_text"))
+    return media.join(known, "video_id", "left").fillna({"has_text": False})
 
 
 def skip_transcribed(
@@ -186,7 +189,12 @@ def with_transcript_ids(results: DataFrame, transcripts: DataFrame, as_of: datet
     A replaced transcript keeps its id and nothing else, even if the new text is empty.
     """
     earlier = transcripts.select("video_id", "id").join(results, "video_id", "left_semi")
-    return results.join(earlier, "video_id", "left").withColumns(
+    return as_transcripts(results.join(earlier, "video_id", "left"), as_of)
+
+
+def as_transcripts(results: DataFrame, as_of: datetime) -> DataFrame:
+    """The same for results that come with the `id` of the transcript they replace, or null."""
+    return results.withColumns(
         {
             "change": F.nvl2("id", F.lit("replaced"), F.lit("inserted")),
             "id": F.coalesce("id", stable_id("transcript", F.col("video_id"))),

@@ -1,23 +1,24 @@
 """Fetching the listings of remote archives."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import LANE, MAX_PAGES, SENATE
+from gavelworks.domain import HOUSE, LANE, MAX_PAGE_FAILURES, MAX_PAGES, SENATE
 from gavelworks.functions.binding import record
 from gavelworks.functions.dates import instant
 from gavelworks.operators import listings
 from gavelworks.operators.media import fetch_pages
-from gavelworks.sources.folders import materialize
+from gavelworks.plans.sync import PAGE_PROBLEMS
+from gavelworks.sources.catalog import Tables
+from gavelworks.sources.folders import materialize_with
 from gavelworks.sources.http import Backoff, Transport
-from gavelworks.sources.tables import LISTING_PAGES, Table
+from gavelworks.sources.tables import LISTING_PAGES
 
 ITEMS_PER_PAGE = 50
 
-_ENDS = Table("crawl_ends", "crawl_id bigint, last_page int")
-
 
 def new_crawls(lanes: DataFrame, as_of: datetime, days_back: int = 1) -> DataFrame:
     """One crawl per lane, starting now."""
@@ -28,51 +29,63 @@ def new_crawls(lanes: DataFrame, as_of: datetime, days_back: int = 1) -> DataFra
     )
 
 
+def admit_requests(tables: Tables, requests: DataFrame, lanes: DataFrame) -> DataFrame:
+    """The requested crawls with their lanes' settings. Those of unknown lanes are reported."""
+    unknown = requests.join(lanes, LANE, "left_anti").withColumn("problem", F.lit("unknown_lane"))
+    unasked = {"page_no": F.lit(1), "status_code": F.lit(None), "error_message": F.lit(None)}
+    tables.merge(PAGE_PROBLEMS, unknown.withColumns(unasked))
+    return requests.join(lanes, LANE)
+
+
 def crawl_listings(
     crawls: DataFrame, transport: Transport, backoff: Backoff = Backoff()
 ) -> DataFrame:
     """Fetch the pages of all crawls, failed ones included, in the schema that discovery reads.
 
-    A house listing is one GET. A senate listing is paged by POST until it reaches the lookback,
-    fails twice in a row or hits the page limit. All crawls advance together in waves that double
-    in length, so a short lookback costs one request and the longest crawl five waves. Pages that
-    a wave fetched beyond the end of their crawl are left out.
+    All crawls advance together, a page at a time, and none asks for a page after its last. That one
+    has an `ending`: `single_page` for a house listing, which is one GET; for a senate listing,
+    paged by POST, the `cutoff` of its lookback, two `failures` in a row or the `page_limit`. Each
+    page also has its `attempts` and the `backoff_ms` waited between them.
     """
-    pages, ends = LISTING_PAGES.read(crawls.sparkSession), _ENDS.read(crawls.sparkSession)
-    unfinished, first = crawls, 1
-    while first <= MAX_PAGES and not unfinished.isEmpty():
-        requests = _page_requests(unfinished, first, min(2 * first - 1, MAX_PAGES))
-        replies = fetch_pages(requests, transport, backoff)
-        pages = pages.union(materialize(replies.select(LISTING_PAGES.columns), "pages"))
-        undecided = pages.join(ends, "crawl_id", "left_anti")
-        ends = ends.union(materialize(_last_pages(undecided), "crawl-ends"))
-        unfinished = crawls.where(F.col("source") == SENATE).join(ends, "crawl_id", "left_anti")
-        first *= 2
-    is_needed = F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page"))
-    return pages.join(ends, "crawl_id", "left").where(is_needed).select(LISTING_PAGES.columns)
+    is_old = F.exists("items", lambda item: listings.item_time(item) < listings.crawl_cutoff())
+    ending = (
+        F.when(F.col("source") == HOUSE, "single_page")
+        .when(is_old, "cutoff")
+        .when(F.col("n_failures") == MAX_PAGE_FAILURES, "failures")
+        .when(F.col("page_no") == MAX_PAGES, "page_limit")
+    )
+    reply = ["page_no", "attempts", "backoff_ms", "status_code", "error_message", "body"]
+    n_failures = F.when(F.col("is_good"), 0).otherwise(F.col("n_failures") + 1)
+    content = listings.json_content()
+    unfinished, fetched = crawls.withColumn("n_failures", F.lit(0)), []
+    for page_no in range(1, MAX_PAGES + 1):
+        judged = (
+            fetch_pages(_page_requests(unfinished, page_no), transport, backoff)
+            .select("*", content)
+            .withColumn("n_failures", n_failures)
+            .select(*unfinished.columns, *reply, ending.alias("ending"))
+        )
+        pages, found = materialize_with(judged, "pages", n_open=F.count_if(F.isnull("ending")))
+        fetched.append(pages.select(*LISTING_PAGES.columns, "attempts", "backoff_ms", "ending"))
+        if not found["n_open"]:
+            break
+        unfinished = pages.where(F.isnull("ending")).select(unfinished.columns)
+    return reduce(DataFrame.union, fetched)
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
     """Add pages to a landing folder. A crawl lies in one file, so a stream receives it whole."""
-    pages.repartition("crawl_id").write.mode("append").parquet(folder)
+    pages.select(LISTING_PAGES.columns).repartition("crawl_id").write.mode("append").parquet(folder)
 
 
-def _page_requests(crawls: DataFrame, first: int, last: int) -> DataFrame:
+def _page_requests(crawls: DataFrame, page_no: int) -> DataFrame:
     is_paged = F.col("source") == SENATE
-    asked = record(_id=F.col("archive_id"), page=F.col("page_no"), results=F.lit(ITEMS_PER_PAGE))
-    numbered = crawls.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return numbered.withColumns(
+    asked = record(_id=F.col("archive_id"), page=F.lit(page_no), results=F.lit(ITEMS_PER_PAGE))
+    return crawls.withColumns(
         {
+            "page_no": F.lit(page_no),
             "url": F.col("listing_url"),
             "http_method": F.when(is_paged, "POST").otherwise("GET"),
             "payload": F.when(is_paged, F.to_json(asked)),
         }
     )
-
-
-def _last_pages(pages: DataFrame) -> DataFrame:
-    """The `last_page` of each paged crawl that the pages so far have brought to an end."""
-    judged = listings.page_failure_breaker(listings.parse_json_pages(pages))
-    is_old = F.exists("items", lambda item: listings.item_time(item) < listings.crawl_cutoff())
-    ending = judged.where(F.col("ends_crawl") | is_old)
-    return ending.groupBy("crawl_id").agg(F.min("page_no").alias("last_page"))

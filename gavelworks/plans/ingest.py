@@ -6,16 +6,20 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import FAILED, LANE, NATURAL_KEY
+from gavelworks.domain import FAILED, NATURAL_KEY
+from gavelworks.functions.binding import holds
+from gavelworks.functions.tallies import read_tally
 from gavelworks.operators import discovery, lifecycle, listings, merging
 from gavelworks.operators.discovery import LISTING_ORDER
-from gavelworks.operators.reports import in_lane, is_in_lanes
+from gavelworks.operators.reports import in_lane, is_in_lanes, lane_list
+from gavelworks.operators.skew import matching
 from gavelworks.plans import sync
 from gavelworks.plans.processing import Batch, Worker
 from gavelworks.plans.progress import Progress
-from gavelworks.session import side_by_side
+from gavelworks.session import gathered, side_by_side
 from gavelworks.sources.catalog import Tables
-from gavelworks.sources.folders import materialize
+from gavelworks.sources.folders import materialize_with
+from gavelworks.sources.parts import lane_scope
 from gavelworks.sources.tables import CORE_TABLES, VIDEOS
 
 # Is told of each checkpoint once it is saved, with its name and the runs as they then are.
@@ -45,35 +49,40 @@ def ingest_cycle(
     A lane whose latest crawl is unusable gets the release only and a failed run, without holding up
     the others. If the job itself breaks, all its runs are closed as failed, with the counters they
     had reached and the whole error, which is then raised again.
+
+    Only the videos of these lanes are read and written, so workers of other lanes can make their
+    passes over the same catalog at the same time.
     """
     worker.catalog.require(*CORE_TABLES)
+    # Lanes are configuration, and are read once for the whole pass.
+    lanes = lanes.sparkSession.createDataFrame(lanes.toArrow(), lanes.schema)
     worker = replace(worker, lanes=lanes)
-    progress = Progress(worker, lanes)
+    progress = Progress(worker, lane_list(lanes))
 
     def checkpoint(name: str) -> Column:
         """A condition for the lane that the watcher stopped, if it did."""
         try:
             watcher(name, progress.runs)
         except LaneError as error:
-            progress.fail(is_in_lanes([error.lane]), str(error))
+            progress.fail([error.lane], str(error))
             return is_in_lanes([error.lane])
         return F.lit(False)
 
     try:
-        queue = _discover(worker, progress, lanes.where(~checkpoint("opened")), pages)
-        queue = queue.stopping(checkpoint("discovered"))
+        checkpoint("opened")
+        queue = _discover(worker, progress, pages).stopping(checkpoint("discovered"))
         with progress.stage():
             queue = worker.download(queue, progress.record_videos, last=False)
         queue = queue.stopping(checkpoint("stored"))
         with progress.stage():
             worker.transcribe(queue, progress.record_videos)
     except Exception as error:
-        progress.fail(F.lit(True), f"{type(error).__name__}: {str(error).strip()}")
+        progress.fail(progress.healthy, f"{type(error).__name__}: {str(error).strip()}")
         progress.close()
         raise
     closed = progress.close()
-    watcher("closed", progress.runs)
-    return closed
+    watcher("closed", closed)
+    return closed.drop("fatal_error")
 
 
 def ingest_lane(
@@ -93,43 +102,46 @@ def ingest_lane(
     return closed
 
 
-def _discover(worker: Worker, progress: Progress, lanes: DataFrame, pages: DataFrame) -> Batch:
+def _discover(worker: Worker, progress: Progress, pages: DataFrame) -> Batch:
     """Release and merge in one write of the videos, and return the healthy lanes' queue."""
-    catalog, began = worker.catalog, worker.clock()
-    # Lanes are configuration. As literal conditions they reach the scans, which a join would not.
-    problems = lanes.join(listings.failed_lanes(pages, lanes), LANE, "left")
-    judged, listed, _ = side_by_side(
+    catalog, began, lanes = worker.catalog, worker.clock(), progress.healthy
+    parsed = sync.read_listings(pages)
+    sighted = discovery.discover_parsed(parsed, worker.lanes)
+    failed, (listed, seen), _ = side_by_side(
         catalog.spark,
-        problems.select(*LANE, "error_message").collect,
-        lambda: materialize(discovery.discover(pages, lanes), "records"),
-        lambda: catalog.commit(sync.report_pages, pages, lanes),
+        listings.failed_lanes(parsed, lanes).collect,
+        lambda: materialize_with(sighted, "records", stems=sync.slug_stems(sighted)),
+        lambda: catalog.commit(sync.report_pages, parsed, lanes),
     )
-    errors = {(state, source): error for state, source, error in judged}
-    if messages := [F.when(is_in_lanes([lane]), error) for lane, error in errors.items() if error]:
-        progress.fail(F.lit(True), F.coalesce(*messages))
-    is_healthy = is_in_lanes(lane for lane, error in errors.items() if not error)
-    records = listed.where(is_healthy)
-    is_stuck = is_in_lanes(errors) & lifecycle.is_stuck(began, worker.limits.stuck_hours)
+    for state, source, error in failed:
+        progress.fail([(state, source)], error)
+    records = listed.where(is_in_lanes(progress.healthy))
+    is_stuck = is_in_lanes(lanes) & lifecycle.is_stuck(began, worker.limits.stuck_hours)
 
     def merge(tables: Tables) -> None:
-        saved = tables.read(VIDEOS)
-        videos = lifecycle.released(saved, is_stuck, began)
-        accepted = sync.accept_records(tables, records, saved, LISTING_ORDER)
-        known = videos.where(is_healthy)
-        changes = merging.video_changes(known, accepted, LISTING_ORDER, worker.clock())
-        changed = materialize(changes.selectExpr(*VIDEOS.casts), "videos")
-        merged = changed.unionByName(videos.join(changed, "id", "left_anti"))
-        ids = changed.selectExpr(*NATURAL_KEY, "id AS video_id")
+        holders = sync.slug_holders(tables, records, seen["stems"])
+        accepted, _ = sync.accept_records(tables, records, holders, LISTING_ORDER)
+        saved = tables.read(VIDEOS, lane_scope(catalog.spark, lanes))
+        others = matching(saved.where(~holds(is_stuck)), accepted, NATURAL_KEY)
+        concerned = gathered(saved.where(is_stuck).union(others)).withColumn("was_stuck", is_stuck)
+        videos = lifecycle.released(concerned, F.col("was_stuck"), began)
+        changed, found = materialize_with(
+            merging.merged_videos(videos, accepted, LISTING_ORDER, worker.clock()),
+            "videos",
+            parts=F.collect_set(tables.label(VIDEOS)),
+            released=progress.per_lane(F.col("was_stuck")),
+        )
+        ids = changed.where("change IS NOT NULL").selectExpr(*NATURAL_KEY, "id AS video_id")
         named = records.join(ids, NATURAL_KEY, "left")
         side_by_side(
             catalog.spark,
-            lambda: tables.replace(VIDEOS, merged),
-            lambda: progress.record_discovery(tables, named, saved.where(is_stuck)),
+            lambda: tables.merge(VIDEOS, changed, found["parts"]),
+            lambda: progress.record_discovery(tables, named, read_tally(found["released"])),
         )
 
     with progress.stage():
         catalog.commit(merge)
     ended = worker.clock()
-    queue = worker.take_queue(is_healthy)
-    catalog.commit(progress.log_start, queue.rows, began, ended)
+    queue = worker.take_queue(progress.healthy)
+    catalog.commit(progress.log_start, queue.sizes, began, ended)
     return queue

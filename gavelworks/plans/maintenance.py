@@ -6,11 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import DOWNLOADING, LANE, MAX_RETRIES, MIN_MEDIA_BYTES, STUCK_HOURS
-from gavelworks.operators import lifecycle, media, replay
+from gavelworks.domain import (
+    DOWNLOADING,
+    LANE,
+    MAX_RETRIES,
+    MIN_MEDIA_BYTES,
+    NATURAL_KEY,
+    STUCK_HOURS,
+)
+from gavelworks.operators import lifecycle, media, replay, storage
+from gavelworks.operators.skew import matching
 from gavelworks.sources.catalog import Tables
-from gavelworks.sources.folders import materialize
-from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS
+from gavelworks.sources.folders import materialize, materialize_with
+from gavelworks.sources.inventory import list_store
+from gavelworks.sources.tables import MEDIA_OBJECTS, TRANSCRIPTS, VIDEOS
 
 
 def update_videos(tables: Tables, operator: Callable[..., DataFrame], *args) -> DataFrame:
@@ -18,8 +27,10 @@ def update_videos(tables: Tables, operator: Callable[..., DataFrame], *args) ->
 
     Returns all of the operator's decisions, including those that changed nothing.
     """
-    decisions = materialize(operator(tables.read(VIDEOS), *args), "decisions")
-    tables.merge(VIDEOS, lifecycle.changes(decisions))
+    decided = operator(tables.read(VIDEOS), *args)
+    parts = F.collect_set(F.when(F.col("applied"), tables.label(VIDEOS)))
+    decisions, found = materialize_with(decided, "decisions", parts=parts)
+    tables.merge(VIDEOS, lifecycle.changes(decisions), found["parts"])
     return decisions
 
 
@@ -41,6 +52,19 @@ def replay_commands(
     return tables.upsert(VIDEOS, replay.replayed_videos(videos, audit, as_of))
 
 
+def refresh_objects(tables: Tables, store_root: str) -> DataFrame:
+    """Save what a store really holds as the media objects, and return the `listing_changes`.
+
+    Later jobs then see the files that were copied or lost since. If the store cannot be listed,
+    this fails and the earlier listing stays.
+    """
+    earlier = tables.create(MEDIA_OBJECTS).read(MEDIA_OBJECTS)
+    listed = list_store(tables.spark, store_root)
+    changes = materialize(storage.listing_changes(earlier, listed), "objects")
+    tables.replace(MEDIA_OBJECTS, changes.where(F.col("change") != "gone"))
+    return changes
+
+
 def finish_arrived_downloads(tables: Tables, objects: DataFrame, as_of: datetime) -> DataFrame:
     """Finish the downloads whose worker stored a valid file but never said so, and return them."""
     in_flight = media.media_of(tables.read(VIDEOS).where(F.col("status") == DOWNLOADING))
@@ -59,7 +83,8 @@ def settle_downloads(
 
 def delete_videos(tables: Tables, requests: DataFrame) -> None:
     """Remove the requested `video_id`s and their transcripts. Logs that mention them stay."""
-    doomed = requests.select("video_id").distinct()
-    is_doomed = F.col("id") == F.col("video_id")
-    tables.replace(VIDEOS, tables.read(VIDEOS).join(doomed, is_doomed, "left_anti"))
-    tables.replace(TRANSCRIPTS, tables.read(TRANSCRIPTS).join(doomed, "video_id", "left_anti"))
+    named = requests.selectExpr("video_id AS id")
+    videos = tables.read(VIDEOS).select("id", *NATURAL_KEY)
+    doomed = materialize(matching(videos, named, ["id"]), "videos")
+    tables.delete(VIDEOS, doomed)
+    tables.delete(TRANSCRIPTS, doomed.selectExpr("id AS video_id"))

@@ -1,10 +1,11 @@
 """Working off the queue: storing and transcribing videos."""
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping
-from copy import deepcopy
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +20,20 @@ from gavelworks.domain import (
     LANE,
     SKIPPED,
     TRANSCRIBING,
+    Lane,
     Limits,
 )
 from gavelworks.functions.binding import holds, record
 from gavelworks.functions.dates import instant
+from gavelworks.functions.tallies import read_tally, tally
 from gavelworks.operators import lifecycle, media, transcripts
-from gavelworks.plans.transcription import upsert_transcripts
-from gavelworks.session import side_by_side
+from gavelworks.operators.reports import is_in_lanes
+from gavelworks.session import gathered, side_by_side
 from gavelworks.sources.archive import Archive
 from gavelworks.sources.catalog import Catalog, Tables
-from gavelworks.sources.folders import materialize
+from gavelworks.sources.folders import materialize, materialize_with
 from gavelworks.sources.http import Backoff, RecordedTransport, Transport
+from gavelworks.sources.parts import Scope, lane_scope
 from gavelworks.sources.speech import RecordedProvider, SpeechOptions, SpeechProvider
 from gavelworks.sources.stores import MediaStore, RecordedStore
 from gavelworks.sources.tables import (
@@ -86,13 +90,14 @@ def recorded_services(archive: Archive) -> Services:
 class Batch:
     """Whole rows of videos that a worker carries through its stages, each with its last `report`.
 
-    They are read from the catalog again only if someone else has written to the videos since
-    `as_saved`, and then only within `scope`.
+    They are read from the catalog again only if someone else has written to the lanes in `scope`
+    since `as_saved`, and then only there. The queue of given lanes knows their `sizes`.
     """
 
     rows: DataFrame
-    scope: Column
-    as_saved: dict
+    scope: Scope
+    as_saved: tuple
+    sizes: Counter = field(default_factory=Counter)
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
@@ -112,14 +117,14 @@ class Batch:
 
     def current(self, tables: Tables) -> DataFrame:
         """The rows as these tables have them."""
-        if tables.entry(VIDEOS.name) == self.as_saved:
+        if tables.depend_on(VIDEOS, self.scope) == self.as_saved:
             return self.rows.select(*VIDEOS.columns, "report")
-        return tables.read(VIDEOS).where(self.scope).join(self.rows.select("id", "report"), "id")
+        return tables.read(VIDEOS, self.scope).join(self.rows.select("id", "report"), "id")
 
     def save(self, tables: Tables, rows: DataFrame) -> "Batch":
         """The batch after a step has changed its rows."""
-        saved = tables.hold(VIDEOS, rows, self.name)
-        return replace(self, rows=saved, as_saved=deepcopy(tables.entry(VIDEOS.name)))
+        saved = gathered(tables.hold(VIDEOS, rows, self.name))
+        return replace(self, rows=saved, as_saved=tables.depend_on(VIDEOS, self.scope))
 
 
 @dataclass(frozen=True)
@@ -128,7 +133,7 @@ class Worker:
 
     Each stage saves its claims, then calls the services, then saves the results. Claims keep other
     workers away, and if this one stops midway the reset of stuck videos releases them. Only the
-    batch's own rows are written, until the last stage merges them into the videos.
+    batch's own rows are written, until the last stage merges them into their parts.
     """
 
     catalog: Catalog
@@ -140,16 +145,20 @@ class Worker:
 
     def take(self, condition: Column) -> Batch:
         """All videos that meet a condition now."""
-        return self._batch(F.lit(True), lambda videos: videos.where(condition))
-
-    def take_queue(self, scope: Column | None = None) -> Batch:
-        """The next work of all lanes, or of those that a condition on the lane picks."""
-
-        def queue(videos: DataFrame) -> DataFrame:
-            queued = lifecycle.work_queue(videos, self.limits.queue_limit, self.limits.max_retries)
-            return materialize(queued.select(VIDEOS.columns), "queue")
-
-        return self._batch(F.lit(True) if scope is None else scope, queue)
+        tables = self.catalog.current()
+        rows = tables.read(VIDEOS).where(condition).withColumn("report", _report())
+        return Batch(rows, None, tables.depend_on(VIDEOS))
+
+    def take_queue(self, lanes: list[Lane] | None = None) -> Batch:
+        """The next work of all lanes, or of some, whose folders alone are then read."""
+        tables, limits = self.catalog.current(), self.limits
+        scope = None if lanes is None else lane_scope(tables.spark, lanes)
+        videos = tables.read(VIDEOS, scope).where("true" if lanes is None else is_in_lanes(lanes))
+        queued = lifecycle.work_queue(gathered(videos), limits.queue_limit, limits.max_retries)
+        sizes = tally(LANE, len(lanes or ()), lanes is not None)
+        rows, found = materialize_with(queued.select(VIDEOS.columns), "queue", sizes=sizes)
+        as_saved, unreported = tables.depend_on(VIDEOS, scope), rows.withColumn("report", _report())
+        return Batch(unreported, scope, as_saved, read_tally(found["sizes"]))
 
     def claim_downloads(self, batch: Batch) -> Batch:
         """Claim those videos of a batch that can be downloaded."""
@@ -166,7 +175,7 @@ class Worker:
         lanes = LANES.read(self.catalog.spark) if self.lanes is None else self.lanes
         wanted = media.with_headers(media.media_of(batch.claimed), lanes, services.common_headers)
         probed = media.probe_media(wanted, services.transport, services.backoff)
-        results = media.store_media(materialize(probed, "probes"), services.store)
+        results = media.store_media(probed, services.store)
         outcome = F.when(~holds(lifecycle.is_transcribable(self.limits.max_retries)), SKIPPED)
 
         def finish(tables: Tables) -> Batch:
@@ -183,10 +192,14 @@ class Worker:
         """
         stage, batch = "transcription", self.claim_transcriptions(batch)
         claimed = transcripts.stored_media(batch.claimed)
-        silent = transcripts.without_text(claimed, self.catalog.read(TRANSCRIPTS))
+        # The claims keep other workers off these videos, whatever else they write to the buckets.
+        current = self.catalog.current()
+        earlier = current.peek(TRANSCRIPTS, current.parts_of(TRANSCRIPTS, claimed))
+        known = materialize(transcripts.with_saved_text(claimed, earlier), "media")
+        silent = known.where("NOT has_text")
         asked = transcripts.transcribe(silent, self.services.provider, self.services.speech_options)
         responses = materialize(asked, "responses")
-        results = transcripts.transcription_results(claimed, responses)
+        results = transcripts.transcription_results(known.where("has_text"), responses)
         outcome = F.when(F.col("applied"), COMPLETED).otherwise(SKIPPED)
 
         def settle(tables: Tables) -> Batch:
@@ -195,11 +208,9 @@ class Worker:
             return _save_stage(tables, batch.save(tables, settled), stage, recorder, last=True)
 
         def finish(tables: Tables) -> Batch:
-            return side_by_side(
-                self.catalog.spark,
-                lambda: settle(tables),
-                lambda: upsert_transcripts(tables, responses.where("outcome = 'ok'"), self.clock()),
-            )[0]
+            texts = transcripts.as_transcripts(responses.where("outcome = 'ok'"), self.clock())
+            save_texts = partial(tables.merge, TRANSCRIPTS, texts)
+            return side_by_side(self.catalog.spark, partial(settle, tables), save_texts)[0]
 
         return self.catalog.commit(finish)
 
@@ -210,12 +221,6 @@ class Worker:
         """
         return self.transcribe(self.download(queue, last=False))
 
-    def _batch(self, scope: Column, choose: Callable[[DataFrame], DataFrame]) -> Batch:
-        tables = self.catalog.current()
-        rows = choose(tables.read(VIDEOS).where(scope))
-        unreported = rows.withColumn("report", _report())
-        return Batch(unreported, scope, tables.entry(VIDEOS.name))
-
     def _claim(self, batch: Batch, claim: Column) -> Batch:
         def save(tables: Tables) -> Batch:
             moved = self._moved(batch.current(tables), F.when(F.isnull("report.outcome"), claim))
@@ -261,6 +266,6 @@ def _save_stage(
     if recorder:
         writes.append(lambda: recorder(tables, reports.where("outcome IS NOT NULL")))
     if last:
-        writes.append(lambda: tables.release(VIDEOS))
+        writes.append(lambda: tables.release(VIDEOS, batch.name))
     side_by_side(reports.sparkSession, *writes)
     return batch

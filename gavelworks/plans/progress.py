@@ -1,67 +1,77 @@
 """The runs of one pass over some lanes, kept current while the pass is under way."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.domain import DISCOVERED, ERROR, FAILED, FATAL, INFO, LANE, WARN
+from gavelworks.domain import DISCOVERED, ERROR, FAILED, FATAL, INFO, LANE, WARN, Lane
 from gavelworks.functions.binding import record
 from gavelworks.functions.dates import instant
+from gavelworks.functions.tallies import read_tally, tally
 from gavelworks.functions.text import null_to_empty
 from gavelworks.operators import logs, runs
 from gavelworks.operators.discovery import LISTING_ORDER
-from gavelworks.operators.runs import COUNTERS
+from gavelworks.operators.runs import COUNTED_KINDS
 from gavelworks.plans import bookkeeping
 from gavelworks.plans.processing import Worker
-from gavelworks.session import side_by_side
+from gavelworks.session import local_rows, side_by_side
 from gavelworks.sources.catalog import Tables
+from gavelworks.sources.folders import observed
 from gavelworks.sources.tables import JOB_RUNS, RUN_OUTCOMES
 
 _RELEASED = "released"
+_QUEUED = "queued"
+_TOTALS = COUNTED_KINDS | {"stuck_reset": [_RELEASED], "n_queued": [_QUEUED]}
+_N_KINDS = sum(map(len, COUNTED_KINDS.values()))
 
 
 class Progress:
     """One open run per lane. Each step saves outcomes together with the counters they add up to.
 
-    `runs` are the rows as last committed, with `stuck_reset` and the lane's `fatal_error`, if any.
+    Outcomes are counted while they are written. The driver keeps only each lane's totals.
     """
 
-    def __init__(self, worker: Worker, lanes: DataFrame):
-        self._catalog, self._clock = worker.catalog, worker.clock
-        start = worker.clock()
+    def __init__(self, worker: Worker, lanes: list[Lane]):
+        self.errors: dict[Lane, str] = {}
+        self._catalog, self._clock, self._lanes = worker.catalog, worker.clock, lanes
+        self._counts = self._drafted = Counter()
+        number = worker.catalog.current().reserve(JOB_RUNS, 1) + 1
+        self._opening, self._holder = (worker.name, worker.clock(), number), f"pass {number}"
+        self._catalog.commit(lambda tables: self._hold(tables.create(RUN_OUTCOMES)))
 
-        def open_runs(tables: Tables) -> DataFrame:
-            self._holder = f"runs of version {tables.version}"
-            self._run_id = runs.run_id(worker.name, start, attempt=tables.version)
-            opened = runs.open_runs(lanes, worker.name, start, attempt=tables.version)
-            extras = {"stuck_reset": F.lit(0), "fatal_error": F.lit(None).cast("string")}
-            return tables.create(RUN_OUTCOMES).hold(
-                JOB_RUNS, opened.withColumns(extras), self._holder
-            )
+    @property
+    def runs(self) -> DataFrame:
+        """The rows as last committed, with `stuck_reset` and the lane's `fatal_error`, if any."""
+        return self._runs(self._counts).drop("n_queued")
 
-        self.runs = self._drafted = self._catalog.commit(open_runs)
-        self._has_failures = False
+    @property
+    def healthy(self) -> list[Lane]:
+        """The lanes that have not failed."""
+        return [lane for lane in self._lanes if lane not in self.errors]
 
     @contextmanager
     def stage(self) -> Iterator[None]:
         """Encloses a commit with one of the steps below, which counts only if it succeeds."""
         yield
-        self.runs = self._drafted
+        self._counts = self._drafted
 
-    def fail(self, lanes: Column, message: Column | str) -> None:
-        """Note a fatal error for the lanes that meet a condition and have none yet."""
-        error = F.coalesce("fatal_error", F.when(lanes, message))
-        self.runs = self.runs.withColumn("fatal_error", error)
-        self._has_failures = True
+    def fail(self, lanes: Iterable[Lane], message: str) -> None:
+        """Note a fatal error for those of some lanes that have none yet."""
+        self.errors |= dict.fromkeys({*lanes} & {*self.healthy}, message)
 
-    def record_discovery(self, tables: Tables, records: DataFrame, released: DataFrame) -> None:
-        """A step: one outcome per discovered record, and the number of videos released."""
+    def per_lane(self, condition: Column | bool = True) -> Column:
+        """Aggregate: how many rows of each lane meet a condition, for `read_tally`."""
+        return tally(LANE, len(self._lanes), condition)
+
+    def record_discovery(self, tables: Tables, records: DataFrame, released: Counter) -> None:
+        """A step: one outcome per discovered record, and each lane's number of videos released."""
         found = self._outcomes(records, F.lit(DISCOVERED), *LISTING_ORDER)
-        counted = found.select(*LANE, "kind").union(released.select(*LANE, F.lit(_RELEASED)))
-        self._save(tables, found, counted)
+        self._drafted = self._counts + self._append(tables, found) + _of_kind(_RELEASED, released)
+        self._hold(tables)
 
     def record_videos(self, tables: Tables, reports: DataFrame) -> None:
         """A step: the outcomes that a stage decided, and a log line for each failure."""
@@ -70,80 +80,93 @@ class Progress:
         cause = F.concat(F.lit("["), "context", F.lit("] "), null_to_empty(F.col("error_message")))
         message = F.format_string(logs.VIDEO_FAILED, "video_id", cause)
         line = F.when(F.col("kind") == FAILED, _line(ERROR, message, F.col("happened_at")))
+        added = self._append(tables, outcomes)
+        self._drafted = self._counts + added
+        n_failed = sum(added[*lane, FAILED] for lane in self._lanes)
         side_by_side(
-            self._catalog.spark,
-            lambda: self._save(tables, outcomes, outcomes),
-            lambda: _log(tables, outcomes, line),
+            tables.spark, lambda: self._hold(tables), lambda: _log(tables, outcomes, n_failed, line)
         )
 
-    def log_start(self, tables: Tables, queue: DataFrame, began: datetime, ended: datetime) -> None:
+    def log_start(self, tables: Tables, queued: Counter, began: datetime, ended: datetime) -> None:
         """A step: each run's lines up to the taking of its queue, given the discovery's times."""
         start, searching = F.col("start_time"), instant(began)
         is_healthy = F.isnull("fatal_error")
         released = F.format_string("Released %d stalled videos", "stuck_reset")
         found = F.format_string(logs.DISCOVERY_ENDED, "items_discovered")
-        queued = F.format_string(logs.QUEUE_TAKEN, F.zeroifnull("count"))
-        sized = self.runs.join(queue.groupBy(LANE).count(), LANE, "left")
+        taken = F.format_string(logs.QUEUE_TAKEN, "n_queued")
         _log(
             tables,
-            sized.withColumnRenamed("id", "run_id"),
+            self._runs(self._counts + _of_kind(_QUEUED, queued)).withColumnRenamed("id", "run_id"),
+            len(self._lanes),
             _line(INFO, F.format_string("Run opened for %s-%s", *LANE), start),
             _line(INFO, "Looking for stalled videos", start),
             F.when(F.col("stuck_reset") == 0, _line(INFO, "Nothing has stalled", searching)),
             F.when(F.col("stuck_reset") > 0, _line(WARN, released, searching)),
             _line(INFO, logs.DISCOVERY_STARTED, searching),
             F.when(is_healthy, _line(INFO, found, instant(ended))),
-            F.when(is_healthy, _line(INFO, queued, instant(self._clock()))),
+            F.when(is_healthy, _line(INFO, taken, instant(self._clock()))),
         )
 
     def close(self) -> DataFrame:
-        """Close all runs with the counters they have, and return them with `stuck_reset`."""
-        now = self._clock()
-        errors = self.runs.select(*LANE, F.col("fatal_error").alias("error_message")).dropna()
-        fatal = self._outcomes(errors, F.lit(FATAL))
+        """Close all runs with the counters they have, and return them like `runs`."""
+        now, opened = self._clock(), self.runs
+        errors = opened.select(*LANE, F.col("fatal_error").alias("error_message")).dropna()
+        fatal = self._outcomes(errors.coalesce(1), F.lit(FATAL))
         line = _line(ERROR, F.concat(F.lit("Run aborted: "), "error_message"), instant(now))
-        ended = runs.closed(self.runs, F.isnotnull("fatal_error"), F.col("fatal_error"), now)
+        ended = runs.closed(opened, F.isnotnull("fatal_error"), F.col("fatal_error"), now)
 
-        def save(tables: Tables) -> DataFrame:
-            writes = [lambda: bookkeeping.save_closed_runs(tables, ended, self._holder)]
-            if self._has_failures:
+        def save(tables: Tables) -> None:
+            day = tables.held_parts(JOB_RUNS, self._holder) or None
+            writes = [lambda: tables.merge(JOB_RUNS, ended, day)]
+            if self.errors:
                 writes += [
-                    lambda: tables.append(RUN_OUTCOMES, RUN_OUTCOMES.with_defaults(fatal, now)),
-                    lambda: _log(tables, fatal, line),
+                    lambda: self._append(tables, fatal),
+                    lambda: _log(tables, fatal, len(self.errors), line),
                 ]
-            return side_by_side(self._catalog.spark, *writes)[0]
+            side_by_side(tables.spark, *writes)
+
+        self._catalog.commit(save)
+        return ended
 
-        self.runs = self._catalog.commit(save)
-        return self.runs.drop("fatal_error")
+    def _runs(self, counts: Counter) -> DataFrame:
+        def row(lane: Lane) -> tuple:
+            totals = (sum(counts[*lane, kind] for kind in kinds) for kinds in _TOTALS.values())
+            return *lane, *totals, self.errors.get(lane)
+
+        totals = "".join(f"{name} bigint, " for name in _TOTALS)
+        schema = f"state string, source string, {totals}fatal_error string"
+        lanes = local_rows(self._catalog.spark, schema, map(row, self._lanes))
+        return runs.open_runs(lanes, *self._opening)
 
     def _outcomes(self, rows: DataFrame, kind: Column, *identity: str) -> DataFrame:
         """Ids follow from the run and the row, so a repeated step gives the same outcomes."""
-        stamped = rows.withColumns(
-            {"run_id": self._run_id, "kind": kind, "happened_at": instant(self._clock())}
-        )
+        run_id, now = runs.run_id(*self._opening), instant(self._clock())
+        stamped = rows.withColumns({"run_id": run_id, "kind": kind, "happened_at": now})
         outcome_id = F.shiftrightunsigned(F.xxhash64("run_id", "kind", *identity), 1)
         return stamped.withColumn("outcome_id", outcome_id)
 
-    def _save(self, tables: Tables, outcomes: DataFrame, counted: DataFrame) -> None:
-        released = F.count_if(F.col("kind") == _RELEASED).alias("stuck_reset")
-        added = F.struct(*runs.outcome_counters(), released).alias("added")
-        totals = {x: F.col(x) + F.zeroifnull(f"added.{x}") for x in (*COUNTERS, "stuck_reset")}
-        current = self.runs.join(counted.groupBy(LANE).agg(added), LANE, "left")
-        current = current.withColumns(totals).drop("added")
-        shaped = RUN_OUTCOMES.with_defaults(outcomes, self._clock())
-        self._drafted, _ = side_by_side(
-            self._catalog.spark,
-            lambda: tables.hold(JOB_RUNS, current, self._holder),
-            lambda: tables.append(RUN_OUTCOMES, shaped),
-        )
+    def _append(self, tables: Tables, outcomes: DataFrame) -> Counter:
+        """Save outcomes, and return their numbers by lane and kind."""
+        counted, seen = observed(outcomes, n=tally([*LANE, "kind"], _N_KINDS * len(self._lanes)))
+        tables.append(RUN_OUTCOMES, RUN_OUTCOMES.with_defaults(counted, self._clock()))
+        return read_tally(seen()["n"])
+
+    def _hold(self, tables: Tables) -> None:
+        current = self._runs(self._drafted).select(JOB_RUNS.columns)
+        tables.hold(JOB_RUNS, current.coalesce(1), self._holder)
+
+
+def _of_kind(kind: str, per_lane: Counter) -> Counter:
+    return Counter({(*lane, kind): count for lane, count in per_lane.items()})
 
 
 def _line(level: str, message: Column | str, time: Column) -> Column:
     return record(level=F.lit(level), message=F.lit(message), created_at=time)
 
 
-def _log(tables: Tables, rows: DataFrame, *lines: Column) -> None:
-    """Append the non-null lines of each row to the log of its `run_id`."""
+def _log(tables: Tables, rows: DataFrame, n_rows: int, *lines: Column) -> None:
+    """Append the non-null lines, which `n_rows` rows have, to the log of each one's `run_id`."""
     written = F.posexplode(F.array_compact(F.array(*lines))).alias("line_no", "line")
     unpacked = rows.select("run_id", written).select("run_id", "line_no", "line.*")
-    bookkeeping.append_few_logs(tables, unpacked, ["run_id", "line_no", "message"])
+    order = ["run_id", "line_no", "message"]
+    bookkeeping.append_few_logs(tables, unpacked, order, at_most=n_rows * len(lines))

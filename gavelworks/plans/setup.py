@@ -12,6 +12,7 @@ from gavelworks.operators.skew import lookup
 from gavelworks.session import side_by_side
 from gavelworks.sources.catalog import Catalog, Tables
 from gavelworks.sources.folders import materialize
+from gavelworks.sources.parts import group_of
 from gavelworks.sources.tables import CORE_TABLES, JOB_LOGS, JOB_RUNS, TRANSCRIPTS, VIDEOS, Table
 
 REFUSED_ROWS = Table(
@@ -40,16 +41,32 @@ def set_up(tables: Tables, data: dict[Table, DataFrame], as_of: datetime) -> Non
     repeats = reduce(DataFrame.union, (_repeated_keys(*pair) for pair in complete.items()))
     judged = {table: _judged(table, complete) for table in complete}
     refused = reduce(DataFrame.union, (_refused(*pair) for pair in judged.items()))
+
+    def load(table: Table, rows: DataFrame) -> None:
+        tables.replace(table, rows.where("size(broken) = 0"), _buckets(table, complete[table]))
+
     counts, *_ = side_by_side(
         refused.sparkSession,
         repeats.groupBy("rule").count().collect,
         partial(tables.replace, REFUSED_ROWS, refused),
-        *(partial(tables.replace, t, rows.where("size(broken) = 0")) for t, rows in judged.items()),
+        *(partial(load, table, rows) for table, rows in judged.items()),
     )
     if counts:
         raise ConstraintError("; ".join(f"{rule} ({n} times)" for rule, n in sorted(counts)))
 
 
+def resize(tables: Tables, table: Table, rows_per_bucket: int | None = None) -> bool:
+    """Give a table that has grown the buckets it now needs; returns whether it was rewritten.
+
+    What a change costs follows the size of a bucket. Their numbers double, so this is rarely due.
+    """
+    rows = tables.read(table)
+    wanted = _buckets(table, rows, rows_per_bucket)
+    if is_due := wanted != tables.buckets(table):
+        tables.replace(table, rows, wanted)
+    return is_due
+
+
 def profile_columns(catalog: Catalog) -> DataFrame:
     """Per column in the files of the core tables: type, rows, nulls, characters and latest time."""
 
@@ -62,6 +79,16 @@ def profile_columns(catalog: Catalog) -> DataFrame:
     return reduce(DataFrame.union, map(profile, CORE_TABLES))
 
 
+def _buckets(table: Table, rows: DataFrame, rows_per_bucket: int | None = None) -> dict[str, int]:
+    """The groups, such as busy lanes, that need more buckets than a new table has."""
+    if not table.split.bucket_by:
+        return {}
+    size = rows_per_bucket or table.split.rows_per_bucket
+    groups = rows.groupBy(group_of(table)).count()
+    crowded = groups.where(F.col("count") > size * table.split.buckets).collect()
+    return {group: 1 << ((count - 1) // size).bit_length() for group, count in crowded}
+
+
 def _column_profile(table: Table, name: str, kind: str) -> Column:
     nothing = F.lit(None)
     return record(

@@ -2,15 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavelworks.domain import NATURAL_KEY, Lane
 from gavelworks.functions.documents import EXACT_TIMES
 from gavelworks.operators import discovery, listings, merging, quality
 from gavelworks.operators.discovery import LISTING_ORDER
+from gavelworks.operators.reports import lane_list
+from gavelworks.session import gathered, is_tiny
 from gavelworks.sources.catalog import Tables
-from gavelworks.sources.folders import materialize
-from gavelworks.sources.tables import VIDEOS, Table
+from gavelworks.sources.folders import materialize, materialize_with
+from gavelworks.sources.tables import VIDEOS, Split, Table, stem
 
 QUARANTINE = Table(
     "quarantined_records",
@@ -18,12 +21,14 @@ QUARANTINE = Table(
     title string, hearing_date timestamp, video_page_url string, original_video_url string,
     owner_state string, owner_source string, owner_external_id string, owner_in_catalog boolean""",
     key=("origin",),
+    split=Split(bucket_by="origin"),
 )
 PAGE_PROBLEMS = Table(
     "page_problems",
     """crawl_id bigint, page_no int, state string, source string, problem string, status_code int,
     error_message string""",
     key=("crawl_id", "page_no"),
+    split=Split(bucket_by="crawl_id"),
 )
 VIDEO_HISTORY = Table(
     "video_history",
@@ -35,10 +40,20 @@ VIDEO_HISTORY = Table(
 
 SLUG_TAKEN = "slug_taken"
 
+# Up to this many slugs are handed to the Parquet reader, which tests them on its Bloom filters.
+_PUSHED_SLUGS = 1000
 
-def report_pages(tables: Tables, pages: DataFrame, lanes: DataFrame | None = None) -> DataFrame:
-    """Save which pages failed, were empty or invalid, or belong to no lane."""
-    return tables.upsert(PAGE_PROBLEMS, listings.page_problems(pages, lanes))
+
+def read_listings(pages: DataFrame) -> DataFrame:
+    """Parse every page once, and keep what the distinct ones give."""
+    return gathered(materialize(listings.parse_pages(pages), "pages")).distinct()
+
+
+def report_pages(tables: Tables, parsed_pages: DataFrame, lanes: list[Lane]) -> DataFrame:
+    """Save which pages failed, were empty or invalid, or belong to no lane, and return them."""
+    problems = listings.page_problems(parsed_pages, lanes)
+    tables.merge(PAGE_PROBLEMS, problems)
+    return problems
 
 
 def flatten_json_pages(tables: Tables, pages: DataFrame) -> DataFrame:
@@ -57,28 +72,62 @@ def screen_records(records: DataFrame, holders: DataFrame, order: list[str]) ->
     return valid.unionByName(checked.where("reason != ''"), allowMissingColumns=True)
 
 
-def quarantine(tables: Tables, refused: DataFrame, order: list[str]) -> DataFrame:
-    """Set screened records aside under their `origin`, so that a rerun adds none twice."""
-    origin = F.to_json(F.struct(*order), EXACT_TIMES)
-    return tables.upsert(QUARANTINE, refused.withColumn("origin", origin))
+def quarantine(tables: Tables, refused: DataFrame, order: list[str]) -> None:
+    """Set saved, screened records aside under their `origin`, so that a rerun adds none twice."""
+    tables.merge(QUARANTINE, refused.withColumn("origin", F.to_json(F.struct(*order), EXACT_TIMES)))
+
+
+def slug_stems(records: DataFrame) -> Column:
+    """Aggregate: the stems of the valid records' slugs, about one for each of their lanes."""
+    is_valid = F.size(quality.broken_rules(VIDEOS, records.columns)) == 0
+    return F.collect_set(F.when(is_valid, F.expr(stem("slug"))))
+
+
+def slug_holders(tables: Tables, records: DataFrame, stems: list[str] | None = None) -> DataFrame:
+    """The slug and natural key of all videos that could hold the slug of a valid record.
+
+    Only the lanes that such slugs name are read, and the parts with slugs that name no lane of
+    theirs. For a batch of few slugs, the reader skips all files there that have none of them.
+    """
+    stems = gathered(records).agg(slug_stems(records)).first()[0] if stems is None else stems
+    tables.depend_on(VIDEOS, stems)
+    videos = tables.peek(VIDEOS, {*stems, *tables.flagged_parts(VIDEOS)})
+    if is_tiny(records) and not is_tiny(videos):
+        borne = records.coalesce(1).select(F.hex("slug")).dropna().distinct()
+        slugs = borne.take(_PUSHED_SLUGS + 1)
+        if 0 < len(slugs) <= _PUSHED_SLUGS:
+            literals = ", ".join(f"string(X'{digits}')" for (digits,) in slugs)
+            videos = videos.where(f"slug IN ({literals})")
+    return videos.select("slug", *NATURAL_KEY)
 
 
 def accept_records(
     tables: Tables, records: DataFrame, holders: DataFrame, order: list[str]
-) -> DataFrame:
-    """The records that may be merged. The others are quarantined instead of failing the batch."""
-    screened = materialize(screen_records(records, holders, order), "screened")
-    quarantine(tables, screened.where(F.col("reason").isNotNull()), order)
-    return screened.where(F.col("reason").isNull())
+) -> tuple[DataFrame, set[str]]:
+    """The records that may be merged, and the parts of the videos that they belong to.
+
+    The others are quarantined instead of failing the batch.
+    """
+    is_accepted = F.col("reason").isNull()
+    screened, found = materialize_with(
+        screen_records(gathered(records), holders, order),
+        "screened",
+        n_refused=F.count("reason"),
+        parts=F.collect_set(F.when(is_accepted, tables.label(VIDEOS))),
+    )
+    tables.create(QUARANTINE)
+    if found["n_refused"]:
+        quarantine(tables, screened.where(~is_accepted), order)
+    return gathered(screened.where(is_accepted)), set(found["parts"])
 
 
 def merge_records(
     tables: Tables, records: DataFrame, order: list[str], as_of: datetime
 ) -> DataFrame:
     """Upsert distinct records with slugs into the videos, and return the changed videos."""
-    videos = tables.read(VIDEOS)
-    accepted = accept_records(tables, records, videos, order)
-    return tables.upsert(VIDEOS, merging.video_changes(videos, accepted, order, as_of))
+    accepted, parts = accept_records(tables, records, slug_holders(tables, records), order)
+    changes = merging.video_changes(tables.read(VIDEOS, parts), accepted, order, as_of)
+    return tables.upsert(VIDEOS, changes)
 
 
 def feed_records(feed: DataFrame) -> DataFrame:
@@ -95,8 +144,9 @@ def merge_listings(
     tables: Tables, pages: DataFrame, lanes: DataFrame, as_of: datetime
 ) -> DataFrame:
     """Merge what listing pages show, report the unusable ones, and return the changed videos."""
-    report_pages(tables, pages, lanes)
-    records = materialize(discovery.discover(pages, lanes), "records")
+    parsed = read_listings(pages)
+    report_pages(tables, parsed, lane_list(lanes))
+    records = materialize(discovery.discover_parsed(parsed, lanes), "records")
     return merge_records(tables, records, LISTING_ORDER, as_of)
 
 

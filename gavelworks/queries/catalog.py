@@ -12,6 +12,7 @@ from gavelworks.operators.merging import with_change
 from gavelworks.plans import setup, sync
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
 from gavelworks.sources.catalog import Catalog
+from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import (
     CORE_TABLES,
     LANES,
@@ -42,10 +43,10 @@ def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     records = sync.feed_records(archive.read(VIDEO_FEED))
     screened = sync.screen_records(records, archive.read(VIDEOS), ["seq"])
-    colliding = screened.where(F.col("reason") == sync.SLUG_TAKEN)
-    saved = archive.working_catalog().commit(sync.quarantine, colliding, ["seq"])
+    colliding = materialize(screened.where(F.col("reason") == sync.SLUG_TAKEN), "collisions")
+    archive.working_catalog().commit(sync.quarantine, colliding, ["seq"])
     owner = [f"owner_{name}" for name in NATURAL_KEY]
-    return saved.select("seq", "slug", *NATURAL_KEY, *owner, "owner_in_catalog")
+    return colliding.select("seq", "slug", *NATURAL_KEY, *owner, "owner_in_catalog")
 
 
 def upsert_videos(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_TIME) -> DataFrame:

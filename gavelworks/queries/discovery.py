@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gavelworks.domain import HOUSE, LANE, SENATE
 from gavelworks.operators import discovery, listings
 from gavelworks.operators.listings import PAGE
+from gavelworks.operators.reports import lane_list
 from gavelworks.plans import crawl, sync
 from gavelworks.sources.archive import Archive
 from gavelworks.sources.folders import scratch_path
@@ -22,13 +23,16 @@ def live_archive_crawl(
     """Make the requested crawls of every lane, page by page with retries, and land the replies.
 
     Without a transport the recorded replies answer, try by try. A request for a lane that is not
-    configured has no address, and is left out.
+    configured has no address, and is reported as a page problem.
     """
-    archive, landing = Archive(spark, data_dir), landing_dir or scratch_path(spark, "landing")
-    crawls = archive.read(CRAWL_REQUESTS).join(archive.read(LANES), LANE)
+    archive = Archive(spark, data_dir)
+    requests, lanes = archive.read(CRAWL_REQUESTS), archive.read(LANES)
+    crawls = archive.working_catalog().commit(crawl.admit_requests, requests, lanes)
     transport = transport or RecordedArchives(archive.read(ARCHIVE_REPLIES))
-    crawl.land_pages(crawl.crawl_listings(crawls, transport), landing)
-    return LISTING_PAGES.read(spark, landing)
+    pages = crawl.crawl_listings(crawls, transport)
+    crawl.land_pages(pages, landing_dir or scratch_path(spark, "landing"))
+    reply = ["attempts", "backoff_ms", "status_code", "error_message", "body"]
+    return pages.select(*PAGE, *LANE, "crawled_at", "days_back", *reply, "ending")
 
 
 def html_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +78,12 @@ def crawl_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_house_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the HTML archives show within their lookback."""
-    return _discover(Archive(spark, data_dir), HOUSE, discovery.extract_house)
+    return _discover(Archive(spark, data_dir), HOUSE)
 
 
 def discover_senate_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the paged JSON archives show within their lookback."""
-    return _discover(Archive(spark, data_dir), SENATE, discovery.extract_senate)
+    return _discover(Archive(spark, data_dir), SENATE)
 
 
 def discover_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,8 @@ def discover_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_page_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved pages that yield nothing: failed, empty, invalid or of an unknown lane."""
     archive = Archive(spark, data_dir)
-    return listings.page_problems(archive.read(LISTING_PAGES), archive.read(LANES))
+    parsed = listings.parse_pages(archive.read(LISTING_PAGES))
+    return listings.page_problems(parsed, lane_list(archive.read(LANES)))
 
 
 def missed_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +105,8 @@ def missed_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.missed_by_lookback(*map(archive.read, (LISTING_PAGES, LANES, VIDEOS)))
 
 
-def _discover(archive: Archive, source: str, extractor: discovery.Extractor) -> DataFrame:
-    pages, lanes = archive.read(LISTING_PAGES).where(F.col("source") == source), archive.read(LANES)
-    archive.working_catalog().commit(sync.report_pages, pages, lanes)
-    return discovery.discover(pages, lanes, [extractor]).drop("crawled_at")
+def _discover(archive: Archive, source: str) -> DataFrame:
+    parsed = sync.read_listings(archive.read(LISTING_PAGES).where(F.col("source") == source))
+    lanes = archive.read(LANES)
+    archive.working_catalog().commit(sync.report_pages, parsed, lane_list(lanes))
+    return discovery.discover_parsed(parsed, lanes).drop("crawled_at")

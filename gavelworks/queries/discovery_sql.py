@@ -169,24 +169,29 @@ GROUP BY state, source, external_id
 LIVE_ARCHIVE_CRAWL = f"""
 WITH tries AS (
     SELECT *, coalesce(status_code IN (408, 425, 429, 499) OR status_code BETWEEN 500 AND 599, true)
-        AS may_pass
-    FROM (SELECT DISTINCT * FROM archive_replies)
-    QUALIFY row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY reply_id) <= 5),
+        AS may_pass, row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY reply_id) AS try_no
+    FROM (SELECT DISTINCT * FROM archive_replies) QUALIFY try_no <= 5),
 last_tries AS (
     SELECT * FROM tries QUALIFY 1 = row_number() OVER (
         PARTITION BY crawl_id, page_no ORDER BY may_pass, if(may_pass, -reply_id, reply_id))),
 possible AS MATERIALIZED (
-    SELECT crawl_id, page_no, state, source, crawled_at, days_back, status_code,
-        if(reply_id IS NULL, 'fetch failed', error_message) AS error_message, body
+    SELECT crawl_id, page_no, state, source, crawled_at, days_back,
+        coalesce(try_no, 0)::INT AS attempts,
+        [0, 0, 500, 1500, 3500, 7500][attempts + 1] AS backoff_ms,
+        status_code, if(reply_id IS NULL, 'fetch failed', error_message) AS error_message, body
     FROM (
         SELECT *, unnest(range(1, if(source = 'senate', 21, 2)))::INT AS page_no
         FROM crawl_requests SEMI JOIN lanes USING (state, source))
     LEFT JOIN last_tries USING (crawl_id, page_no))
 SELECT * FROM (
-    WITH listing_pages AS (SELECT * FROM possible)
-    SELECT p.* FROM listing_pages AS p
-        LEFT JOIN ({PAGE_FAILURE_BREAKER}) AS b USING (crawl_id, page_no)
-    WHERE b.verdict IS DISTINCT FROM 'unread' AND NOT EXISTS (
-        SELECT 1 FROM ({LISTING_CUTOFF}) AS i
-        WHERE i.verdict = 'stop' AND i.crawl_id = p.crawl_id AND i.page_no < p.page_no))
+    WITH listing_pages AS (SELECT * FROM possible),
+    stops AS (SELECT crawl_id, page_no AS stop FROM ({LISTING_CUTOFF}) WHERE verdict = 'stop')
+    SELECT p.*, CASE WHEN source = 'house' THEN 'single_page' WHEN page_no = stop THEN 'cutoff'
+        WHEN verdict = 'failed' AND lag(verdict) OVER crawl = 'failed' THEN 'failures'
+        WHEN page_no = 20 THEN 'page_limit' END AS ending
+    FROM listing_pages AS p
+        LEFT JOIN ({PAGE_FAILURE_BREAKER}) USING (crawl_id, page_no)
+        LEFT JOIN stops USING (crawl_id)
+    WHERE verdict IS DISTINCT FROM 'unread' AND page_no <= coalesce(stop, 20)
+    WINDOW crawl AS (PARTITION BY crawl_id ORDER BY page_no))
 """

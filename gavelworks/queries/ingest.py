@@ -1,12 +1,15 @@
 """The ingest job, whole and stage by stage."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
+from threading import Barrier, BrokenBarrierError
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.domain import DOWNLOADED, FAILED, LANE, SKIPPED, Limits
+from gavelworks.domain import COMPLETED, DOWNLOADED, FAILED, HOUSE, LANE, SENATE, SKIPPED, Limits
 from gavelworks.operators.lifecycle import has_retries, is_claimable
 from gavelworks.operators.reports import in_lane
 from gavelworks.operators.runs import COUNTERS
@@ -17,7 +20,14 @@ from gavelworks.sources.archive import ARCHIVE_TIME, Archive
 from gavelworks.sources.catalog import Catalog
 from gavelworks.sources.folders import scratch_path
 from gavelworks.sources.stores import AuditedStore
-from gavelworks.sources.tables import CORE_TABLES, LANES, LISTING_PAGES, TRANSCRIPTS, VIDEOS
+from gavelworks.sources.tables import (
+    CORE_TABLES,
+    JOB_RUNS,
+    LANES,
+    LISTING_PAGES,
+    TRANSCRIPTS,
+    VIDEOS,
+)
 
 _SAVED_STATE = ["status", "retry_count", "s3_key", "has_transcript"]
 
@@ -52,6 +62,46 @@ def ingest_one_lane(
     return after.select("external_id", is_new, "slug", "title", "hearing_date", *_SAVED_STATE)
 
 
+def ingest_lanes_side_by_side(
+    spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_TIME
+) -> DataFrame:
+    """Let one worker take all house lanes and another all senate lanes, at once on one catalog.
+
+    Returns each lane's new run and what it has in the catalog after both have ended.
+    """
+    archive = Archive(spark, data_dir)
+    catalog, both_opened = archive.partitioned_catalog(*CORE_TABLES), Barrier(2)
+
+    def start_together(checkpoint: str, runs: DataFrame) -> None:
+        if checkpoint == "opened":
+            with suppress(BrokenBarrierError):
+                both_opened.wait()
+
+    def make_pass(source: str) -> DataFrame:
+        try:
+            own = Catalog(spark, catalog.root.path)
+            worker = replace(_worker(archive, own, as_of), name=source)
+            lanes, pages = (in_lane(archive.read(x), source=source) for x in (LANES, LISTING_PAGES))
+            return ingest.ingest_cycle(worker, lanes, pages, start_together).select("id")
+        finally:
+            both_opened.abort()
+
+    passes = side_by_side(spark, partial(make_pass, HOUSE), partial(make_pass, SENATE))
+    holdings = _saved_videos(catalog).groupBy(LANE)
+    totals = {
+        "n_videos": F.count("*"),
+        "n_completed": F.count_if(F.col("status") == COMPLETED),
+        "n_transcripts": F.count_if("has_transcript"),
+    }
+    return (
+        catalog.read(JOB_RUNS)
+        .join(DataFrame.union(*passes), "id", "left_semi")
+        .select(*LANE, "executor", "status", *(F.col(name).cast("long") for name in COUNTERS))
+        .join(holdings.agg(*(total.alias(name) for name, total in totals.items())), LANE, "left")
+        .fillna(0, list(totals))
+    )
+
+
 def ingest_restart_after_stop(
     spark: SparkSession,
     data_dir: str,

@@ -173,3 +173,16 @@ SELECT state, source, {_RUN_ID} AS run_id,
 FROM lanes LEFT JOIN broken USING (state, source) LEFT JOIN items USING (state, source)
 GROUP BY state, source, problem
 """
+
+INGEST_LANES_SIDE_BY_SIDE = f"""
+WITH {CYCLE_STAGES},
+saved AS (
+    SELECT state, source, status, has_transcript FROM finished
+    UNION ALL SELECT state, source, status, id IN (SELECT video_id FROM transcripts)
+    FROM videos ANTI JOIN healthy USING (state, source))
+SELECT state, source, source AS executor, r.status, items_discovered, items_processed, items_failed,
+    count(v.status) AS n_videos, count(*) FILTER (v.status = 'completed') AS n_completed,
+    count(*) FILTER (has_transcript) AS n_transcripts
+FROM ({INGEST_CYCLE}) AS r LEFT JOIN saved AS v USING (state, source)
+GROUP BY ALL
+"""

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.learning.acoustic import FrameModel
 from gavelworks.operators import search, transcripts
 from gavelworks.operators.lifecycle import is_transcribable
 from gavelworks.operators.merging import with_change
@@ -59,7 +58,7 @@ def speech_to_text(
 ) -> DataFrame:
     """Run the folder's speech model over the sound of every stored object."""
     archive = Archive(spark, data_dir)
-    model = FrameModel.load(archive.read(SPEECH_MODEL))
+    model = archive.read(SPEECH_MODEL)
     media = archive.read(MEDIA_OBJECTS), spread(archive.read(MEDIA_AUDIO))
     catalog = archive.working_catalog(VIDEOS)
     return catalog.commit(transcription.recognize_store, *media, model, options)

@@ -1,5 +1,6 @@
 """The transcript queries in SQL for DuckDB."""
 
+from gavelworks.queries.media_sql import STORAGE_RECONCILIATION
 from gavelworks.queries.shared_sql import (
     MEDIA_URL,
     NOW,
@@ -155,3 +156,38 @@ SELECT video_id, state, source, {_HEARING_MONTH}, slug, title, hearing_date, vid
 FROM videos JOIN transcripts ON video_id = videos.id
 WHERE status = 'completed' AND {has_text("text")}
 """
+
+SPEECH_TO_TEXT = f"""
+WITH frames AS (
+    SELECT object_key, generate_subscripts(pieces, 1) AS frame_no, unnest(pieces) AS digits
+    FROM (SELECT object_key, regexp_extract_all(hex(audio), '.{{64}}') AS pieces FROM media_audio)),
+sounds AS MATERIALIZED (
+    SELECT digits, [(('0x' || digits[n:n + 1])::INT + 128) % 256 - 128 FOR n IN range(1, 64, 2)]
+        ::DOUBLE[] AS samples
+    FROM (SELECT DISTINCT digits FROM frames)),
+best AS (
+    SELECT digits,
+        min({{loss: -bias - list_dot_product(samples, weights), unit: unit_id}}).unit AS unit_id
+    FROM sounds, (SELECT unit_id, bias, weights::DOUBLE[] AS weights FROM speech_model)
+    GROUP BY digits),
+said AS (
+    SELECT *, coalesce(lag(token) OVER (PARTITION BY object_key ORDER BY frame_no), '.') AS before
+    FROM (
+        SELECT * FROM frames JOIN best USING (digits)
+        QUALIFY unit_id IS DISTINCT FROM
+            lag(unit_id) OVER (PARTITION BY object_key ORDER BY frame_no))
+    JOIN speech_model USING (unit_id) WHERE token <> ''),
+texts AS (
+    SELECT object_key, ltrim(string_agg(if(token IN ('.', ','), '', ' ')
+        || if(before = '.', upper(token[1]) || token[2:], token), '' ORDER BY frame_no)) AS heard
+    FROM said GROUP BY object_key),
+languages AS (
+    SELECT object_key, language AS commonest FROM said WHERE language <> ''
+    GROUP BY object_key, language
+    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY count(*) DESC, language) = 1)
+SELECT object_key, video_id, if(audio IS NULL, 'no_audio', 'ok') AS outcome,
+    octet_length(audio) // 32 AS n_frames, if(audio IS NULL, NULL, coalesce(heard, '')) AS text,
+    if(audio IS NULL, NULL, coalesce(commonest, 'en')) AS language
+FROM media_objects LEFT JOIN media_audio USING (object_key) LEFT JOIN texts USING (object_key)
+    LEFT JOIN languages USING (object_key) JOIN ({STORAGE_RECONCILIATION}) USING (object_key)
+"""

@@ -1,22 +1,25 @@
 """Session settings that the jobs rely on, and ways to keep a cluster busy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# One task is through with this much before a shuffle would have been set up.
+_TINY_BYTES = 4 << 20
 
 _REQUIRED = {
     # A JSON object that repeats a member is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A queue of any length is cut to size in each task, before its shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
-    # Streams remember every outcome id, which would not fit the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The driver lists the folders of a table's parts faster than it could start a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 _RECOMMENDED = {
@@ -59,9 +62,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether rows are known to take a few megabytes at most."""
+    return estimated_bytes(rows) < _TINY_BYTES
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Tiny rows as one partition, to be grouped and sorted without a shuffle; others as given."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
+def local_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows of the driver as a table whose size Spark knows, read without Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
     """The results of independent Spark jobs, run at the same time in the caller's context."""
     with ThreadPoolExecutor(len(jobs)) as pool:
-        inheriting = map(inheritable_thread_target(spark), jobs)
+        inheriting = (inheritable_thread_target(spark)(job) for job in jobs)
         started = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in started]

@@ -2,10 +2,11 @@
 
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelworks.session import configure
+from gavelworks.session import configure, side_by_side
 from gavelworks.sources.catalog import Catalog, Tables, existing_path
 from gavelworks.sources.folders import scratch_path
 from gavelworks.sources.tables import Table
@@ -43,3 +44,13 @@ class Archive:
         if attached:
             catalog.commit(attach)
         return catalog
+
+    def partitioned_catalog(self, *loaded: Table) -> Catalog:
+        """A new catalog with copies of some tables, already cut into parts as after a setup."""
+        catalog = self.working_catalog()
+
+        def load(tables: Tables) -> None:
+            side_by_side(self.spark, *(partial(tables.replace, x, self.read(x)) for x in loaded))
+
+        catalog.commit(load)
+        return catalog

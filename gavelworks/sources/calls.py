@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from gavelworks.functions.errors import NO_ANSWER
 from gavelworks.session import task_count
 from gavelworks.sources.folders import materialize
+from gavelworks.sources.pacing import PACING_COLUMNS, HostLimits, deal_by_host
 
 # Answers can be whole pages or transcripts, so only a few are held at a time.
 _ROWS_PER_BATCH = 64
@@ -21,11 +22,12 @@ def call_per_row(
     connect: Callable[[], Callable[[dict], dict]],
     answer_schema: str,
     parallelism: int | None = None,
+    limits: HostLimits | None = None,
 ) -> DataFrame:
     """Add the columns that a call returns for each row. `connect` runs once per task.
 
-    Rows are dealt out evenly, whatever lane or host they belong to. The answers are saved at once,
-    so using the result never repeats a call; only a task that is lost midway repeats its own.
+    Rows are dealt out evenly, or by host for a call that keeps to `limits`. The answers are saved
+    at once, so using the result never repeats a call; only a task that is lost repeats its own.
     """
     added = StructType.fromDDL(answer_schema)
     added_arrow = to_arrow_schema(added)
@@ -40,9 +42,10 @@ def call_per_row(
                 names = asked.schema.names + answers.schema.names
                 yield pa.RecordBatch.from_arrays(asked.columns + answers.columns, names=names)
 
-    dealt = rows.repartition(parallelism or task_count(rows.sparkSession))
-    answered = dealt.mapInArrow(call_all, StructType(rows.schema.fields + added.fields))
-    return materialize(answered, "answers")
+    n_tasks = parallelism or task_count(rows.sparkSession)
+    dealt = deal_by_host(rows, n_tasks, limits) if limits else rows.repartition(n_tasks)
+    answered = dealt.mapInArrow(call_all, StructType(dealt.schema.fields + added.fields))
+    return materialize(answered.drop(*PACING_COLUMNS), "answers")
 
 
 def describe_error(error: Exception) -> dict:

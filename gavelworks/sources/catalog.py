@@ -1,29 +1,41 @@
-"""The saved tables: plain Parquet folders, and a small manifest that says which are current.
+"""The saved tables: plain partitioned Parquet, and a small manifest that says what is current.
 
-A job writes new folders and then switches the manifest over to them, so an interrupted job leaves
-the last complete tables readable, and of two racing jobs only one can make the switch. Changes are
-merged when they are written: any Parquet reader gets a whole table from `Catalog.paths`.
+A job writes new folders for the parts that it changes and then switches the manifest over to them,
+so an interrupted job leaves the last complete tables readable. Changes are merged when they are
+written: any Parquet reader gets a whole table from `Catalog.paths`. Jobs that read different parts,
+such as the workers of different lanes, do not get in each other's way.
 """
 
+import random
+import time
 import uuid
 from collections.abc import Callable, Collection
 from copy import deepcopy
+from dataclasses import asdict, dataclass
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.session import configure
-from gavelworks.sources.folders import Folder, Manifests, materialize, write_once
+from gavelworks.session import configure, gathered
+from gavelworks.sources.folders import Folder, Manifests, materialize_with, observed, write_once
+from gavelworks.sources.parts import Layout, Scope, Written, rewrite_in_place, write_parts
 from gavelworks.sources.tables import Table
 
+MAX_COMMIT_ATTEMPTS = 20
+
 _Result = TypeVar("_Result")
+_Switch = Callable[[Layout], object]
 
 
 class MissingTableError(LookupError):
     """A job needs a table that does not exist."""
 
 
+class ConflictError(RuntimeError):
+    """Other writers kept changing what a step had read."""
+
+
 def existing_path(spark: SparkSession, table: Table, path: str) -> str:
     """The path where a table is expected, or an error that names the missing table."""
     folder = Folder(spark, path)
@@ -39,143 +51,255 @@ def day_of(time: Column | str) -> Column:
 
 def days_in(rows: DataFrame, time: Column | str) -> set[int]:
     """The distinct days of some rows."""
-    return {row.day for row in rows.select(day_of(time)).distinct().collect()}
+    return distinct_values(rows, day_of(time))
+
+
+def distinct_values(rows: DataFrame, value: Column) -> set:
+    """The non-null values of something that has few, such as the labels of parts."""
+    return set(gathered(rows.select(value.alias("value"))).agg(F.collect_set("value")).first()[0])
+
+
+@dataclass
+class _Write:
+    """`produce` writes files for a layout, and is called again only if their `basis` changes."""
+
+    table: Table
+    basis: Callable[[Layout], object]
+    produce: Callable[[Layout], _Switch]
+    _made: tuple[object, _Switch] | None = None
+
+    def apply(self, layout: Layout) -> None:
+        basis = self.basis(layout)
+        if self._made is None or self._made[0] != basis:
+            self._made = basis, self.produce(layout)
+        self._made[1](layout)
 
 
 class Tables:
     """One version of all tables. Writes are seen by this object only, until it is committed."""
 
     def __init__(self, root: Folder, version: int, manifest: dict):
+        self.spark = root.spark
         self.version = version
         self._root = root
         self._manifest = manifest
-        self._used: dict[str, dict] = {}
-        self._appended: dict[str, list[str]] = {}
+        self._layouts: dict[str, Layout] = {}
+        self._notes: dict[str, dict] = {}
+        self._dependencies: list[tuple[str, Scope]] = []
+        self._writes: list[_Write] = []
 
     def __contains__(self, table: Table) -> bool:
-        return bool(self.entry(table.name))
+        return table.name in self._manifest or table.name in self._layouts
+
+    def note(self, name: str) -> dict:
+        """A few values that a job keeps in the manifest. Changes are saved by the commit."""
+        return self._notes.setdefault(name, deepcopy(self._manifest.get(name, {})))
+
+    def label(self, table: Table) -> Column:
+        """The label of the part of a table that a row belongs to."""
+        self.depend_on(table, ())
+        return self._layout(table).label(table)
 
-    def entry(self, name: str) -> dict:
-        """What the manifest says under a name. Changes to it are saved by the commit."""
-        if name not in self._used:
-            self._used[name] = deepcopy(self._manifest.get(name, {}))
-            self._move_in(name)
-        return self._used[name]
+    def buckets(self, table: Table) -> dict[str, int]:
+        """The groups that have been given their own numbers of buckets."""
+        return self._layout(table).buckets
+
+    def parts_of(self, table: Table, rows: DataFrame) -> Scope:
+        """The parts in which a table has, or would have, some rows; all if it is not yet cut up."""
+        layout = self._layout(table)
+        is_uncut = layout.base or layout.is_whole(table)
+        return None if is_uncut else distinct_values(rows, self.label(table))
+
+    def flagged_parts(self, table: Table) -> set[str]:
+        """The parts that have rows which meet the `flag` of the table's split."""
+        return {label for label, (*_, flagged) in self._layout(table).parts.items() if flagged}
 
     def days(self, table: Table) -> set[int]:
         """The days for which a table that is kept by day has a folder."""
-        return set(map(int, self.entry(table.name).get("days", ())))
+        return {int(label.partition(".")[0]) for label in self._layout(table).parts}
 
-    def paths(self, table: Table, days: Collection[int] | None = None) -> list[str]:
-        """A table's folder, or the folders of all or some of its days."""
-        if table not in self:
-            raise MissingTableError(f"Table {table.name} is missing from {self._root.path}")
-        entry = self.entry(table.name)
-        if table.by_day:
-            return [path for day, path in entry["days"].items() if days is None or int(day) in days]
-        return [entry["folder"], *self._appended.get(table.name, ())] if entry["folder"] else []
-
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """A table's current rows, with those that running jobs `hold`."""
-        # Without the version, Spark would reuse one scan for a folder before and after an append.
-        rows = table.read(self._root.spark, *self.paths(table, days), version=self.version)
-        held = self.entry(table.name).get("held")
-        return _replaced(table, rows, table.read(self._root.spark, held)) if held else rows
+    def paths(self, table: Table, scope: Scope = None) -> list[str]:
+        """The folders of all or some parts."""
+        return self._layout(table).folders(scope)
+
+    def depend_on(self, table: Table, scope: Scope = None) -> tuple:
+        """Have the step repeated if these parts change before its commit. Returns their state."""
+        self._dependencies.append((table.name, scope))
+        return self._layout(table).within(scope)
+
+    def peek(self, table: Table, scope: Scope = None) -> DataFrame:
+        """Like `read`, for rows that others may change without making the step's results wrong."""
+        return self._layout(table).read(self.spark, table, scope)
+
+    def read(self, table: Table, scope: Scope = None) -> DataFrame:
+        """At least the current rows of a scope, with those that running jobs `hold`."""
+        self.depend_on(table, scope)
+        return self.peek(table, scope)
+
+    def read_for(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The parts of a table in which the keys of some rows are to be looked up."""
+        return self.read(table, self.parts_of(table, rows))
 
     def create(self, *tables: Table) -> "Tables":
         """Make sure that tables exist, empty if they are new."""
         for table in tables:
             if table not in self:
-                self.entry(table.name).update({"days": {}} if table.by_day else {"folder": None})
+                self._write(table, lambda layout: None, lambda layout: lambda layout: None)
         return self
 
     def attach(self, table: Table, path: str) -> None:
         """Let a table start from existing Parquet, which is never changed."""
-        self._switch(table, folder=existing_path(self._root.spark, table, path), attached=True)
+        self._set(table, Layout(uuid.uuid4().hex, base=existing_path(self.spark, table, path)))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Save rows as the whole table, and return them as they read back."""
-        path = self._new_path(table)
-        saved = write_once(_shaped(table, rows), path)
-        self._switch(table, folder=path)
-        return saved
+    def replace(
+        self, table: Table, rows: DataFrame, buckets: dict[str, int] | None = None
+    ) -> DataFrame:
+        """Save rows as the whole table, and return them as they read back.
+
+        `buckets` gives groups other numbers of buckets than they have had so far.
+        """
+        buckets = self.create(table).buckets(table) if buckets is None else buckets
+        layout = Layout(uuid.uuid4().hex, buckets)
+        layout.add(write_parts(table, layout, [rows], self._new_path(table)))
+        self._set(table, layout)
+        return self.peek(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows with new keys. Their files join the table's folder once they are committed."""
-        entry = self.create(table).entry(table.name)
-        if entry.get("attached") or not entry["folder"]:
-            self.replace(table, self.read(table).union(rows.selectExpr(*table.casts)))
-            return
-        path = self._new_path(table)
-        _shaped(table, rows).write.parquet(path)
-        self._appended.setdefault(table.name, []).append(path)
-        entry.update(incoming=self._appended[table.name], last_id=None)
-
-    def upsert(self, table: Table, rows: DataFrame, days: Collection[int] = ()) -> DataFrame:
-        """Compute rows once, `merge` them, and return them with all their columns."""
-        saved = materialize(rows, table.name)
-        self.merge(table, saved, days)
+        """Add rows with new keys. Their files join the parts' folders once they are committed."""
+
+        def produce(layout: Layout) -> _Switch:
+            written = write_parts(table, layout, [rows], self._new_path(table))
+            return lambda layout: layout.add(written)
+
+        self._write(table, lambda layout: layout.generation, produce)
+
+    def upsert(self, table: Table, rows: DataFrame, also: Collection = ()) -> DataFrame:
+        """Compute rows once, `merge` them, and return them with all their columns.
+
+        Rows that move to another part are replaced only if their old part is named in `also`.
+        """
+        labels = F.collect_set(self.create(table).label(table))
+        saved, found = materialize_with(rows, table.name, labels=labels)
+        self.merge(table, saved, {*found["labels"], *also})
         return saved
 
-    def merge(self, table: Table, rows: DataFrame, days: Collection[int] = ()) -> None:
-        """Write the table anew, with these rows in place of all that have their keys.
+    def merge(self, table: Table, rows: DataFrame, scope: Scope = None) -> None:
+        """Put rows in place of those with their keys. Only the rows' own parts are rewritten.
 
-        Of a table kept by day, only the rows' own days and the given ones are read and written.
+        A caller who knows those parts passes them as `scope`, which saves a pass over the rows.
         """
-        self.create(table)
-        if not table.by_day:
-            self.replace(table, _replaced(table, self.read(table), rows))
-            return
-        touched = {*days, *days_in(rows, table.by_day)}
-        merged = _replaced(table, self.read(table, touched), rows).select("*", day_of(table.by_day))
-        folder = Folder(self._root.spark, self._new_path(table))
-        merged.hint("rebalance", "day").write.parquet(folder.path, partitionBy="day")
-        kept = {d: p for d, p in self.entry(table.name)["days"].items() if int(d) not in touched}
-        written = {name.removeprefix("day="): f"{folder.path}/{name}" for name in folder.names()}
-        self._switch(table, days=kept | written)
+        self._rewrite(table, rows, scope, inserts=True)
+
+    def delete(self, table: Table, rows: DataFrame) -> None:
+        """Remove the rows that have the keys of these, rewriting only their parts."""
+        self._rewrite(table, rows, None, inserts=False)
 
     def hold(self, table: Table, rows: DataFrame, holder: str) -> DataFrame:
         """Save the few rows that a job is working on, such as its claims, beside their table.
 
-        Other jobs read them in place of the table's own until the next merge takes them in. A
-        holder passes all its rows each time, and gets them back with all their columns.
+        Other jobs read them in place of the table's own until the next merge of their parts takes
+        them in. A holder passes all its rows each time, and gets them back with all their columns.
+        """
+        path, extras = self._new_path(table), [x for x in rows.columns if x not in table.types]
+        labels = F.array_sort(F.collect_set(self.create(table).label(table)))
+        typed, found = observed(rows.selectExpr(*table.casts, *extras), labels=labels)
+        saved = write_once(typed, path)
+        own = [[holder, path, found()["labels"]]] if found()["labels"] else []
+
+        def switch(layout: Layout) -> None:
+            layout.held = [*(held for held in layout.held if held[0] != holder), *own]
+
+        self._write(table, lambda layout: None, lambda layout: switch)
+        return saved
+
+    def held_parts(self, table: Table, holder: str | None = None) -> set[str]:
+        """The parts in which one holder, or any, has rows."""
+        held = self._layout(table).held
+        return {label for who, _, labels in held if holder in (None, who) for label in labels}
+
+    def release(self, table: Table, holder: str | None = None) -> None:
+        """Merge the rows of one holder, or of all, into their parts."""
+        self.merge(table, table.read(self.spark), self.held_parts(table, holder))
+
+    def reserve(self, table: Table, count: int, highest: Callable[[], int] = int) -> int:
+        """Take `count` numbers from a table's sequence, and return the one before the first.
+
+        As in a database, they are given out at once and never again, so writers do not compete for
+        them. After the table has been replaced, the sequence goes on from its `highest` number.
         """
-        entry, path = self.create(table).entry(table.name), self._new_path(table)
-        extras = [name for name in rows.columns if name not in table.types]
-        own = write_once(rows.selectExpr(*table.casts, *extras), path)
-        if entry.get("held") and entry["holder"] != holder:
-            earlier, holder = table.read(self._root.spark, entry["held"]), None
-            earlier.join(own, list(table.key), "left_anti").write.parquet(path, mode="append")
-        entry.update(held=path, holder=holder)
-        return own
-
-    def release(self, table: Table) -> None:
-        """Merge the held rows into their table."""
-        if self.entry(table.name).get("held"):
-            self.replace(table, self.read(table))
+        self.depend_on(table, ())
+        name = table.name + self._layout(table).generation
+        sequence, taken = Manifests(self._root / f"_sequences/{name}"), []
+
+        def take(content: dict) -> dict:
+            taken.append(content["last"] if content else highest())
+            return {"last": taken[-1] + count}
+
+        sequence.advance(take)
+        return taken[-1]
 
     def publish(self, manifests: Manifests) -> bool:
-        """Switch over to these writes; false if anything used here has changed since."""
+        """Switch over to these writes; false if anything that they depend on has changed since."""
 
         def switched(newest: dict) -> dict | None:
-            if any(newest.get(name) != self._manifest.get(name) for name in self._used):
+            if self._relied_on(newest) != self._relied_on(self._manifest):
                 return None
-            return newest | {name: entry for name, entry in self._used.items() if entry}
+            newer = Tables(self._root, self.version, newest)
+            for write in self._writes:
+                write.apply(newer._loaded(write.table))
+            self._layouts = newer._layouts
+            return newest | self._notes | {name: asdict(x) for name, x in self._layouts.items()}
 
         published = manifests.advance(switched)
-        for name in self._appended if published else ():
-            self._move_in(name)
+        for layout in self._layouts.values() if published else ():
+            layout.move_in(self.spark)
         return published
 
-    def _move_in(self, name: str) -> None:
-        """Finish the last committed append, also for a job that stopped just after its switch."""
-        entry, spark = self._used[name], self._root.spark
-        for path in entry.get("incoming", ()):
-            Folder(spark, path).move_files_to(Folder(spark, entry["folder"]))
+    def _relied_on(self, manifest: dict) -> list:
+        tables = (Layout(**manifest.get(name, {})).within(x) for name, x in self._dependencies)
+        return [*tables, *map(manifest.get, self._notes)]
+
+    def _rewrite(self, table: Table, rows: DataFrame, scope: Scope, inserts: bool) -> None:
+        scope = self.create(table).parts_of(table, rows) if scope is None else scope
+
+        def reach(layout: Layout) -> Scope:
+            return None if layout.base else scope
+
+        def produce(layout: Layout) -> _Switch:
+            touched, new_path = reach(layout), lambda: self._new_path(table)
+            if table.split.bulky and layout.folders(touched) and not (layout.base or layout.held):
+                added = write_parts(table, layout, [rows], new_path()) if inserts else Written()
+                touched, written = rewrite_in_place(table, layout, touched, rows, added, new_path)
+            elif inserts:
+                layers = [*layout.layers(self.spark, table, touched), rows]
+                written = write_parts(table, layout, layers, new_path())
+            else:
+                kept = layout.read(self.spark, table, touched).join(rows, [*table.key], "left_anti")
+                written = write_parts(table, layout, [kept], new_path())
+            return lambda layout: layout.switch(touched, written)
+
+        if scope is None or scope:
+            self._write(table, lambda layout: layout.within(reach(layout)), produce)
+
+    def _set(self, table: Table, new: Layout) -> None:
+        self._write(table, lambda layout: None, lambda _: lambda old: vars(old).update(asdict(new)))
+
+    def _write(self, table: Table, basis: Callable, produce: Callable) -> None:
+        write = _Write(table, basis, produce)
+        write.apply(self._loaded(table))
+        self._writes.append(write)
+
+    def _layout(self, table: Table) -> Layout:
+        if table not in self:
+            raise MissingTableError(f"Table {table.name} is missing from {self._root.path}")
+        return self._loaded(table)
 
-    def _switch(self, table: Table, **entry) -> None:
-        self._appended.pop(table.name, None)
-        self._used[table.name] = entry
+    def _loaded(self, table: Table) -> Layout:
+        if table.name not in self._layouts:
+            layout = Layout(**deepcopy(self._manifest.get(table.name, {})))
+            layout.move_in(self.spark)
+            self._layouts.setdefault(table.name, layout)
+        return self._layouts[table.name]
 
     def _new_path(self, table: Table) -> str:
         return f"{self._root.path}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
@@ -193,9 +317,9 @@ class Catalog:
         """The newest complete version of the tables."""
         return Tables(self.root, *self._manifests.newest())
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as it is now. Later commits do not change the DataFrame."""
-        return self.current().read(table)
+    def read(self, table: Table, scope: Scope = None) -> DataFrame:
+        """A table, or some of its parts, as it is now. Later commits do not change the result."""
+        return self.current().read(table, scope)
 
     def paths(self, table: Table) -> list[str]:
         """Where any Parquet reader finds a table as the last finished job left it."""
@@ -211,23 +335,14 @@ class Catalog:
     def commit(self, step: Callable[..., _Result], *args, **kwargs) -> _Result:
         """Run `step(tables, ...)` and save all of its writes at once; returns its result.
 
-        If another writer has meanwhile changed a table that the step used, the step runs again on
-        the newer tables, so its decisions never rest on outdated rows. It must therefore have no
-        other side effects.
+        If another writer has meanwhile changed a part that the step read, the step runs again after
+        a short pause, so its decisions never rest on outdated rows. It must therefore have no other
+        side effects. If the two only wrote to the same part, just that part is merged again.
         """
-        while True:
+        for attempt in range(MAX_COMMIT_ATTEMPTS):
             tables = self.current()
             result = step(tables, *args, **kwargs)
             if tables.publish(self._manifests):
                 return result
-
-
-def _shaped(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's own columns, sorted so that filters can skip row groups."""
-    typed = rows.selectExpr(*table.casts)
-    return typed.sortWithinPartitions(*table.sorted_by) if table.sorted_by else typed
-
-
-def _replaced(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
-    kept = rows.join(newer.select(*table.key), list(table.key), "left_anti")
-    return newer.selectExpr(*table.casts).unionByName(kept)
+            time.sleep(random.uniform(0, min(0.1 * 2**attempt, 10)))
+        raise ConflictError(f"Overtaken {MAX_COMMIT_ATTEMPTS} times in {self.root.path}")

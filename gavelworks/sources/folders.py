@@ -8,9 +8,13 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from gavelworks.functions.binding import record
 
 _MANIFEST = "manifest.json"
 
@@ -158,6 +162,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_once(rows, scratch_path(rows.sparkSession, label))
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """Rows that take aggregates of themselves while being written, and a call that then gives them.
+
+    With no shuffle between here and the write, a task that is repeated still counts once.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, F.to_json(record(**aggregates)).alias("values"))
+    return watched, cache(lambda: json.loads(observation.get["values"]))
+
+
+def materialize_with(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize` rows, and get aggregates of them without another job."""
+    watched, values = observed(rows, **aggregates)
+    return materialize(watched, label), values()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

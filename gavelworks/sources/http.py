@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.errors import RETRYABLE_STATUSES, is_passing
 from gavelworks.operators.skew import matching, top_k, with_payloads
+from gavelworks.session import gathered
 from gavelworks.sources.calls import call_per_row, describe_error
+from gavelworks.sources.pacing import HostLimits, paced
 
 REQUEST = ["url", "http_method"]
 
@@ -75,7 +77,7 @@ class RecordedArchives:
     def send(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
         """Add the recorded `tries`. Only the try that a request ends on has its body fetched."""
         page, fields = ["crawl_id", "page_no"], ["reply_id", "status_code", "error_message"]
-        asked = matching(self.replies.select(*page, *fields), requests, page).distinct()
+        asked = matching(gathered(self.replies.select(*page, *fields)), requests, page).distinct()
         decisive = F.min(F.when(~is_passing(F.col("status_code")), F.col("reply_id")))
         answered = (
             top_k(asked, page, [F.asc("reply_id")], backoff.max_attempts, "try_no")
@@ -98,7 +100,7 @@ class RecordedArchives:
 def first_replies(replies: DataFrame, count: int) -> DataFrame:
     """Per request of a feed of replies, its first `count` distinct replies in order, as `tries`."""
     fields = ["reply_id", "status_code", "error_message", "n_bytes"]
-    distinct = replies.select(*REQUEST, *fields).distinct()
+    distinct = gathered(replies.select(*REQUEST, *fields)).distinct()
     earliest = top_k(distinct, REQUEST, [F.asc("reply_id")], count, "try_no")
     in_order = F.sort_array(F.collect_list(F.struct(*fields)))
     return earliest.groupBy(REQUEST).agg(in_order.alias("tries"))
@@ -131,16 +133,24 @@ def require_web_url(url: str) -> str:
 
 @dataclass(frozen=True)
 class LiveTransport:
-    """Sends requests from the executors, waiting between tries. `parallelism` caps the load."""
+    """Sends requests from `parallelism` tasks, waiting between tries.
+
+    Every try counts toward its host's `limits`, unless there are none.
+    """
 
     request_once: Callable[[dict], Reply] = urllib_request
     sleep: Callable[[float], None] = time.sleep
     parallelism: int | None = None
+    limits: HostLimits | None = HostLimits()
 
     def send(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
         """Add the `tries` that were made. An exception is a try without a status."""
-        send_one = partial(_try_until_decided, self.request_once, self.sleep, backoff)
-        return call_per_row(requests, lambda: send_one, _TRIES, self.parallelism)
+        request_once, sleep, limits = self.request_once, self.sleep, self.limits
+
+        def connect() -> Callable[[dict], dict]:
+            return partial(_try_until_decided, paced(request_once, limits), sleep, backoff)
+
+        return call_per_row(requests, connect, _TRIES, self.parallelism, limits)
 
 
 def _try_until_decided(

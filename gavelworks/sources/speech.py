@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.operators.skew import lookup, matching, with_payloads
+from gavelworks.session import gathered
 from gavelworks.sources.calls import call_per_row, describe_error
 from gavelworks.sources.folders import materialize
 
@@ -49,9 +50,9 @@ class RecordedProvider:
     def transcribe(self, media: DataFrame, options: SpeechOptions) -> DataFrame:
         """Add the recorded answer, which no option can change any more."""
         asked = matching(self.responses.select("media_url", "response_id"), media, ["media_url"])
-        first = asked.groupBy("media_url").agg(F.min("response_id").alias("response_id"))
+        first = gathered(asked).groupBy("media_url").agg(F.min("response_id").alias("response_id"))
         fields = "response_id", "provider", "status_code", "error_message", "raw_json"
-        answers = with_payloads(first, self.responses.select(*fields), "response_id")
+        answers = with_payloads(first, gathered(self.responses.select(*fields)), "response_id")
         return lookup(media, materialize(answers, "answers"), ["media_url"], ["video_id"])
 
 

@@ -3,35 +3,79 @@
 import hashlib
 import os
 import posixpath
+import re
 import select
 import signal
 import subprocess
+import time
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from threading import Thread
 from typing import Protocol
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelworks.domain import MIB, MIN_MEDIA_BYTES
+from gavelworks.functions.errors import NO_ANSWER, deserves_retry
 from gavelworks.operators.skew import lookup, matching
+from gavelworks.session import gathered
 from gavelworks.sources.calls import call_per_row, describe_error
-from gavelworks.sources.folders import Folder, write_once
+from gavelworks.sources.folders import write_once
 from gavelworks.sources.http import require_web_url
+from gavelworks.sources.inventory import DRAFTS_PREFIX, list_store, store_uri
+from gavelworks.sources.pacing import HostLimits, paced
 
 _TRANSFER = """transfer struct<
-    status_code: int, error_message: string, n_bytes: bigint, sha256: string>"""
+    status_code: int, error_message: string, n_bytes: bigint, sha256: string, attempts: int>"""
 
 # A media source yields the chunks of the recording at a row's `url` and `headers`, or raises.
 MediaSource = Callable[[dict], Iterable[bytes]]
 
 
+class TransferError(RuntimeError):
+    """A try that failed. Unless it is `resumable`, no further try can carry the transfer on."""
+
+    def __init__(self, message: str, status_code: int | None = None, resumable: bool = True):
+        super().__init__(message)
+        self.status_code, self.resumable = status_code, resumable
+
+
+@dataclass(frozen=True)
+class Resuming:
+    """A media source that carries a broken transfer on where it stopped.
+
+    `read_from(row, offset)` yields what follows the bytes already held, so none is sent twice, and
+    finds the number of its try in the row's `attempt`. Only errors worth a retry are tried again.
+    The last one ends the transfer, and only then does the video lose one of its own retries.
+    """
+
+    read_from: Callable[[dict, int], Iterable[bytes]]
+    max_attempts: int = 11
+    wait_seconds: float = 5
+    sleep: Callable[[float], None] = time.sleep
+
+    def __call__(self, row: dict) -> Iterator[bytes]:
+        offset = 0
+        for attempt in range(1, self.max_attempts + 1):
+            row["attempt"] = attempt
+            try:
+                for chunk in self.read_from(row, offset):
+                    offset += len(chunk)
+                    yield chunk
+                return
+            except Exception as error:
+                may_go_on = attempt < self.max_attempts and getattr(error, "resumable", True)
+                if not (may_go_on and deserves_retry(**describe_error(error))):
+                    raise
+            self.sleep(self.wait_seconds)
+
+
 class MediaStore(Protocol):
     """Anything that knows its `objects` and can take in more."""
 
@@ -57,7 +101,7 @@ class RecordedStore:
         """Add the recorded `transfer`."""
         reply = F.struct("status_code", "error_message", "n_bytes")
         gets = matching(self.replies.where(F.col("http_method") == "GET"), media, ["url"])
-        first = gets.groupBy("url").agg(F.min_by(reply, "reply_id").alias("transfer"))
+        first = gathered(gets).groupBy("url").agg(F.min_by(reply, "reply_id").alias("transfer"))
         return lookup(media, first, ["url"], spread_by=["object_key"])
 
 
@@ -87,14 +131,29 @@ class AuditedStore:
         return self.objects.sparkSession.read.parquet(self.folder, recursiveFileLookup=True)
 
 
-def http_source(row: dict, timeout_seconds: float = 30) -> Iterator[bytes]:
-    """Stream a plain media file over HTTP."""
-    headers = dict(row.get("headers") or ())
+def http_source(row: dict, offset: int = 0, timeout_seconds: float = 30) -> Iterator[bytes]:
+    """Stream a plain media file over HTTP, from an offset on.
+
+    The row remembers the file's version, so that pieces of two versions are never joined. If a
+    host knows no byte ranges and starts over, the bytes before the offset are passed over.
+    """
+    headers = dict(row.get("headers") or ()) | ({"Range": f"bytes={offset}-"} if offset else {})
     request = urllib.request.Request(require_web_url(row["url"]), headers=headers)
     with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
-        yield from iter(partial(response.read, MIB), b"")
-        if response.length:
-            raise ConnectionError(f"The host closed the stream {response.length} bytes early")
+        part = re.match(r"bytes (\d+)-\d+/(\d+)?", response.headers.get("Content-Range", ""))
+        position = int(part[1]) if part else 0
+        size = part[2] if part else response.headers["Content-Length"]
+        version = [size, response.headers["ETag"], response.headers["Last-Modified"]]
+        earlier = row.get("version", version) if offset else version
+        has_changed = any(old and new and old != new for old, new in zip(earlier, version))
+        if has_changed or position > offset:
+            raise TransferError(f"{NO_ANSWER}: the file changed in mid-transfer", resumable=False)
+        row["version"] = earlier
+        for chunk in iter(partial(response.read1, MIB), b""):
+            yield chunk[max(offset - position, 0) :]
+            position += len(chunk)
+        if missing := response.length or max(int(size or 0), offset, position) - position:
+            raise ConnectionError(f"The host closed the stream {missing} bytes early")
 
 
 def command_source(
@@ -145,29 +204,44 @@ class FolderStore:
 
     Files grow in a folder of drafts and get their names only once they are complete and large
     enough, so lost executors leave no damaged media. A file already there is not fetched again,
-    unless it is too small to be a recording; a complete one then takes its place.
+    unless it is too small to be a recording; a complete one then takes its place. With `limits`,
+    every try of a transfer counts toward the rate of its host.
     """
 
     objects: DataFrame
     root: str
-    source: MediaSource = http_source
+    source: MediaSource = Resuming(http_source)
     min_bytes: int = MIN_MEDIA_BYTES
     parallelism: int | None = None
+    limits: HostLimits | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, **settings) -> "FolderStore":
+        """The store in an existing folder, with the objects that listing it shows."""
+        return cls(list_store(spark, root), root, **settings)
 
     def copy(self, media: DataFrame) -> DataFrame:
-        """Add the `transfer`, with the `sha256` of the file as read back if one was kept."""
-        source, min_bytes = self.source, self.min_bytes
-        uri = self.root if "://" in self.root else Folder(media.sparkSession, self.root).uri
+        """Add the `transfer`: its `attempts`, and the `sha256` as read back if a file was kept."""
+        source, min_bytes, limits = self.source, self.min_bytes, self.limits
+        uri = store_uri(media.sparkSession, self.root)
         files, root = fs.FileSystem.from_uri(uri)
-        drafts = f"{root}/_incoming-{uuid.uuid4().hex}"
+        drafts = f"{root}/{DRAFTS_PREFIX}{uuid.uuid4().hex}"
 
         def connect() -> Callable[[dict], dict]:
-            copier = _Copier(fs.FileSystem.from_uri(uri)[0], root, drafts, source, min_bytes)
-            return lambda row: {"transfer": copier.copy(row) if row["url"] else None}
+            if isinstance(source, Resuming):
+                polite = replace(source, read_from=paced(source.read_from, limits))
+            else:
+                polite = paced(source, limits)
+            copier = _Copier(fs.FileSystem.from_uri(uri)[0], root, drafts, polite, min_bytes)
+
+            def copy_one(row: dict) -> dict:
+                return copier.copy(row) | {"attempts": row.get("attempt", 0)}
+
+            return lambda row: {"transfer": copy_one(row) if row["url"] else None}
 
         files.create_dir(drafts)
         try:
-            return call_per_row(media, connect, _TRANSFER, self.parallelism)
+            return call_per_row(media, connect, _TRANSFER, self.parallelism, limits)
         finally:
             files.delete_dir(drafts)
 
@@ -187,6 +261,7 @@ class _Copier:
             if ".." in row["object_key"].split("/"):
                 raise ValueError(f"Key leaves the media folder: {row['object_key']}")
             if (files.get_file_info(target).size or 0) < max(self.min_bytes, 1):
+                row["attempt"] = 1
                 with files.open_output_stream(draft) as sink:
                     for chunk in self.source(row):
                         received += sink.write(chunk)

@@ -11,18 +11,58 @@ from gavelworks.domain import LANE, PENDING, RUN_STATUSES, RUNNING, VIDEO_STATUS
 from gavelworks.functions.dates import instant
 
 
+@dataclass(frozen=True)
+class Split:
+    """How a saved table is cut into parts, so that a job reads and rewrites only those it needs.
+
+    `group` is SQL for a name that is safe in a path. Each group has hash buckets on the column
+    `bucket_by`: `buckets` at first, and after a resize one for every `rows_per_bucket` rows. The
+    parts with rows that meet the SQL condition `flag` are noted. The rows of a `bulky` table are
+    too large to be shuffled just because a neighbor changes.
+    """
+
+    group: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 1
+    rows_per_bucket: int = 1_000_000
+    flag: str | None = None
+    bulky: bool = False
+
+
+def stem(slug: str) -> str:
+    """SQL for the first two pieces of a slug, which name its lane, in letters safe for a path."""
+    return f"lower(regexp_replace(left(substring_index({slug}, '-', 2), 32), '[^A-Za-z0-9-]', '_'))"
+
+
+def by_day(time: str) -> Split:
+    """One part for each UTC day of a time column, counted from 1970; nulls go with that first."""
+    return Split(f"string(nvl(floor(unix_seconds({time}) / 86400), 0))")
+
+
+# A lane's label starts like the slugs made for it, and a checksum tells apart lanes that start
+# alike. So a slug is in the lanes of its stem, or in a part flagged for slugs made in another way.
+_LANE_STEM = stem("concat_ws('-', state, source)")
+BY_LANE = Split(
+    f"concat({_LANE_STEM}, '.', lower(hex(crc32(concat_ws('/', state, source)))))",
+    bucket_by="external_id",
+    rows_per_bucket=100_000,
+    flag=f"{stem('slug')} != {_LANE_STEM}",
+)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's definition. Parquet enforces none of the rules; `operators.quality` does.
 
-    `by_day` names a time that is never null, for a table that is saved in one folder per day.
+    Saved files have Bloom filters on the columns that rows are `looked_up_by`.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
-    by_day: str | None = None
+    split: Split = Split()
+    looked_up_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     also_unique: tuple[tuple[str, ...], ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
@@ -52,11 +92,11 @@ class Table:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         return spark.range(1).selectExpr(*nulls).where("false")
 
-    def with_defaults(self, rows: DataFrame, as_of: datetime) -> DataFrame:
-        """Exactly this table's columns, with omitted ones filled. A given null stays null."""
+    def with_defaults(self, rows: DataFrame, as_of: datetime, *extras: str) -> DataFrame:
+        """This table's columns, with omitted ones filled, and extras. A given null stays null."""
         fillers = self.defaults | dict.fromkeys(self.stamped, instant(as_of))
         omitted = {name: F.lit(fillers.get(name)) for name in self.types.keys() - rows.columns}
-        return rows.withColumns(omitted).selectExpr(*self.casts)
+        return rows.withColumns(omitted).selectExpr(*self.casts, *extras)
 
 
 VIDEOS = Table(
@@ -66,7 +106,9 @@ VIDEOS = Table(
     status string, retry_count int, last_error string, created_at timestamp,
     updated_at timestamp""",
     key=("id",),
-    sorted_by=(*LANE, "status"),
+    sorted_by=("status",),
+    split=BY_LANE,
+    looked_up_by=("slug",),
     required=("id", "state", "source", "external_id", "slug", "status"),
     also_unique=((*LANE, "external_id"), ("slug",)),
     max_lengths={"state": 2},
@@ -79,6 +121,7 @@ TRANSCRIPTS = Table(
     """id string, video_id string, text string, raw_json string, provider string, language string,
     created_at timestamp""",
     key=("video_id",),
+    split=Split(bucket_by="video_id", buckets=16, rows_per_bucket=10_000, bulky=True),
     required=("id", "video_id"),
     also_unique=(("id",),),
     stamped=("created_at",),
@@ -89,7 +132,8 @@ JOB_RUNS = Table(
     end_time timestamp, status string, items_discovered int, items_processed int,
     items_failed int, error_summary string""",
     key=("id",),
-    sorted_by=("start_time",),
+    sorted_by=("status",),
+    split=by_day("start_time"),
     required=("id", "state", "source", "executor", "start_time"),
     max_lengths={"state": 15, "source": 15, "executor": 100},
     domains={"status": RUN_STATUSES},

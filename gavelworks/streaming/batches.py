@@ -30,7 +30,7 @@ def save_each_batch(
     """
 
     def save_unless_done(tables: Tables, rows: DataFrame, batch_id: int) -> None:
-        progress = tables.entry(f"stream {name}")
+        progress = tables.note(f"stream {name}")
         if batch_id > progress.get("last_batch", -1):
             step(tables, rows)
             progress["last_batch"] = batch_id

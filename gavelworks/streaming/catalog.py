@@ -1,34 +1,49 @@
 """Streams that change the videos and their transcripts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gavelworks.domain import MAX_RETRIES, NATURAL_KEY
+from gavelworks.domain import MAX_RETRIES
 from gavelworks.functions.binding import holds
 from gavelworks.operators import discovery, merging, replay
 from gavelworks.operators.discovery import LISTING_ORDER
 from gavelworks.operators.skew import lookup_for_feed, matching
 from gavelworks.plans import sync, transcription
 from gavelworks.plans.processing import Clock, system_clock
+from gavelworks.session import gathered, side_by_side
 from gavelworks.sources.catalog import Catalog, Tables
 from gavelworks.sources.folders import materialize
-from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Table
+from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Split, Table, by_day, stem
 from gavelworks.streaming.batches import save_each_batch
 
-MERGED_CRAWLS = Table("merged_crawls", "crawl_id bigint")
+MERGED_CRAWLS = Table(
+    "merged_crawls", "crawl_id bigint, crawled_at timestamp", split=by_day("crawled_at")
+)
 RETIRED_SLUGS = Table(
-    "retired_slugs", "slug string, state string, source string, external_id string"
+    "retired_slugs",
+    "slug string, state string, source string, external_id string",
+    split=Split(stem("slug"), bucket_by="slug"),
 )
 TRANSCRIPT_ORIGINS = Table(
-    "transcript_origins", "video_id string, response_id bigint", key=("video_id",)
+    "transcript_origins",
+    "video_id string, response_id bigint",
+    key=("video_id",),
+    split=Split(bucket_by="video_id", buckets=4),
 )
 COMMAND_AUDIT = Table(
     "command_audit",
     """seq bigint, video_id string, applied boolean, status_before string, status_after string,
     retry_count_after int""",
 )
-LAST_COMMANDS = Table("last_commands", "video_id string, last_seq bigint", key=("video_id",))
+LAST_COMMANDS = Table(
+    "last_commands",
+    "video_id string, last_seq bigint",
+    key=("video_id",),
+    split=Split(bucket_by="video_id", buckets=4),
+)
 
 
 def ingest_listings(
@@ -39,26 +54,33 @@ def ingest_listings(
     A crawl that lands again is ignored, since it would undo what later crawls changed. A slug
     stays with its first owner even after that video is renamed; otherwise the result would depend
     on whether the rename and a rival's claim fell into one batch.
+
+    A batch reads and rewrites only the buckets that its records' keys fall into, and looks for
+    rival slugs only in the files of its lanes that may have them.
     """
     catalog.require(VIDEOS)
     holding = RETIRED_SLUGS.columns
 
-    def discover_new(batch: DataFrame) -> DataFrame:
-        merged = catalog.current().create(MERGED_CRAWLS).read(MERGED_CRAWLS)
-        return discovery.discover(batch, lanes).join(merged, "crawl_id", "left_anti")
-
-    def merge(tables: Tables, records: DataFrame) -> None:
-        retired = tables.create(RETIRED_SLUGS).read(RETIRED_SLUGS)
-        videos = materialize(_concerned(tables.read(VIDEOS), records), "videos")
-        holders = videos.select(holding).union(retired)
-        accepted = sync.accept_records(tables, records, holders, LISTING_ORDER)
+    def merge(tables: Tables, listed: DataFrame) -> None:
+        tables.create(MERGED_CRAWLS, RETIRED_SLUGS)
+        merged = tables.read_for(MERGED_CRAWLS, listed)
+        records = gathered(listed).join(merged, "crawl_id", "left_anti")
+        holders = sync.slug_holders(tables, listed).union(tables.read_for(RETIRED_SLUGS, listed))
+        accepted, parts = sync.accept_records(tables, records, holders, LISTING_ORDER)
+        videos = tables.read(VIDEOS, parts).withColumn("old_slug", F.col("slug"))
         changes = merging.video_changes(videos, accepted, LISTING_ORDER, clock())
-        changed = tables.upsert(VIDEOS, changes)
-        borne = accepted.select(holding).union(matching(videos, changed, ["id"]).select(holding))
-        tables.append(RETIRED_SLUGS, borne.join(changed, "slug", "left_anti").distinct())
-        tables.append(MERGED_CRAWLS, records.select("crawl_id").distinct())
+        changed = materialize(changes, "videos")
+        earlier = changed.withColumn("slug", F.col("old_slug")).dropna(subset="slug")
+        borne = gathered(accepted.select(holding).union(earlier.select(holding))).distinct()
+        side_by_side(
+            tables.spark,
+            partial(tables.merge, VIDEOS, changed, parts),
+            partial(tables.append, RETIRED_SLUGS, borne.join(changed, "slug", "left_anti")),
+            partial(tables.append, MERGED_CRAWLS, records.select(MERGED_CRAWLS.columns).distinct()),
+        )
 
-    return save_each_batch(pages, catalog, "listings", merge, discover_new)
+    discover = partial(discovery.discover, lanes=lanes)
+    return save_each_batch(pages, catalog, "listings", merge, discover)
 
 
 def upsert_transcripts(
@@ -69,7 +91,7 @@ def upsert_transcripts(
 
     def merge(tables: Tables, batch: DataFrame) -> None:
         tables.create(TRANSCRIPT_ORIGINS)
-        origins = matching(tables.read(TRANSCRIPT_ORIGINS), batch, ["video_id"])
+        origins = matching(tables.read_for(TRANSCRIPT_ORIGINS, batch), batch, ["video_id"])
         newer = (
             transcription.choose_responses(tables, batch)
             .join(origins.withColumnRenamed("response_id", "saved_id"), "video_id", "left")
@@ -98,7 +120,7 @@ def apply_commands(
     def advance(tables: Tables, batch: DataFrame) -> None:
         tables.create(LAST_COMMANDS)
         videos = tables.read(VIDEOS)
-        marked = lookup_for_feed(batch, tables.read(LAST_COMMANDS), ["video_id"], "seq")
+        marked = lookup_for_feed(batch, tables.read_for(LAST_COMMANDS, batch), ["video_id"], "seq")
         fresh = marked.where(~holds(F.col("seq") <= F.col("last_seq")))
         audit = materialize(replay.audit_commands(videos, fresh, max_retries), "audit")
         tables.append(COMMAND_AUDIT, audit)
@@ -106,12 +128,3 @@ def apply_commands(
         tables.merge(LAST_COMMANDS, moved.selectExpr("id AS video_id", "last_seq"))
 
     return save_each_batch(commands, catalog, "commands", advance)
-
-
-def _concerned(videos: DataFrame, records: DataFrame) -> DataFrame:
-    """The videos that records name or whose slug they bear, found in one scan."""
-    by_key, by_slug = (
-        F.xxhash64(*names).isin(records.select(F.xxhash64(*names)))
-        for names in (NATURAL_KEY, ["slug"])
-    )
-    return videos.where(by_key | by_slug)

@@ -7,74 +7,92 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gavelworks.domain import STUCK_HOURS
-from gavelworks.operators import activity
-from gavelworks.operators.runs import outcome_counters, run_counters
+from gavelworks.operators import activity, bitmaps
+from gavelworks.operators.runs import COUNTERS, outcome_counters, run_counters
 from gavelworks.operators.skew import lookup, matching
+from gavelworks.session import gathered, side_by_side
 from gavelworks.sources.catalog import Catalog, Tables, day_of, days_in
 from gavelworks.sources.folders import materialize
-from gavelworks.sources.tables import JOB_RUNS, Table
+from gavelworks.sources.tables import JOB_RUNS, Split, Table, by_day
 from gavelworks.streaming.batches import save_each_batch
 
 LIVE_COUNTERS = Table(
     "live_counters",
     """run_id string, items_discovered bigint, items_processed bigint, items_failed bigint,
-    last_outcome_at timestamp, first_seen_at timestamp""",
+    last_outcome_at timestamp""",
     key=("run_id",),
-    by_day="first_seen_at",
+    split=Split(bucket_by="run_id"),
+)
+SEEN_OUTCOMES = Table(
+    "seen_outcomes",
+    "block bigint, bitmap binary",
+    key=("block",),
+    split=Split(bucket_by="block", rows_per_bucket=10_000),
 )
 ERROR_WINDOWS = Table(
     "error_windows",
     """state string, source string, window_start timestamp, n_lines bigint, n_warnings bigint,
     n_errors bigint, error_share double""",
     key=("state", "source", "window_start"),
-    by_day="window_start",
+    split=by_day("window_start"),
 )
 RUN_SESSIONS = Table(
     "run_sessions",
     """run_id string, session_start timestamp, last_line_at timestamp, n_lines bigint,
     n_errors bigint""",
     key=("run_id",),
-    by_day="last_line_at",
+    split=by_day("last_line_at"),
 )
 VIDEO_EVENTS = Table(
     "video_events",
     "outcome_id bigint, run_id string, video_id string, kind string, happened_at timestamp",
     key=("outcome_id",),
-    by_day="happened_at",
+    split=by_day("happened_at"),
 )
 DISCOVERY_RESULTS = Table(
     "discovery_results",
     """outcome_id bigint, run_id string, video_id string, result string, result_id bigint,
     wait_seconds bigint, happened_at timestamp""",
     key=("outcome_id",),
-    by_day="happened_at",
+    split=by_day("happened_at"),
 )
 
 
 def count_outcomes(outcomes: DataFrame, catalog: Catalog) -> DataStreamWriter:
     """Keep absolute counters per run. An outcome counts once, however late it is redelivered.
 
-    If the catalog has runs, the open ones get their counters too, so that reports show progress.
+    The ids seen so far are kept as exact bitmaps, one row for 32,768 of them, and are committed
+    together with the counters. Each task drops its own copies of an outcome before any shuffle. If
+    the catalog has runs, the open ones get their counters too, so that reports show progress.
     """
-    counters = (
-        outcomes.where(F.col("run_id").isNotNull())
-        .dropDuplicates(["outcome_id"])
-        .withColumn("seen_at", F.current_timestamp())
-        .groupBy("run_id")
-        .agg(
-            *outcome_counters(),
-            F.max("happened_at").alias("last_outcome_at"),
-            F.min("seen_at").alias("first_seen_at"),
-        )
-    )
 
-    def save(tables: Tables, changed: DataFrame) -> None:
-        tables.merge(LIVE_COUNTERS, changed)
+    def distinct(batch: DataFrame) -> DataFrame:
+        named = batch.where(F.col("run_id").isNotNull())
+        return named.select("outcome_id", "run_id", "kind", "happened_at").distinct()
+
+    def count(tables: Tables, arrived: DataFrame, fresh: DataFrame) -> None:
+        latest = F.max("happened_at").alias("last_outcome_at")
+        added = fresh.groupBy("run_id").agg(*outcome_counters(), latest)
+        before = matching(tables.read_for(LIVE_COUNTERS, arrived), arrived, ["run_id"])
+        sums = (F.sum(name).alias(name) for name in COUNTERS)
+        both = added.unionByName(gathered(before)).groupBy("run_id")
+        changed = tables.upsert(
+            LIVE_COUNTERS, both.agg(*sums, F.max("last_outcome_at").alias("last_outcome_at"))
+        )
         if JOB_RUNS in tables:
             touched = tables.read(JOB_RUNS).join(changed, F.expr("id = run_id"), "left_semi")
             tables.upsert(JOB_RUNS, run_counters(touched, changed).select(JOB_RUNS.columns))
 
-    return save_each_batch(counters, catalog, "counters", save).outputMode("update")
+    def save(tables: Tables, batch: DataFrame) -> None:
+        arrived = bitmaps.with_block(gathered(batch), "outcome_id")
+        seen = tables.create(LIVE_COUNTERS, SEEN_OUTCOMES).read_for(SEEN_OUTCOMES, arrived)
+        side_by_side(
+            tables.spark,
+            lambda: count(tables, arrived, bitmaps.unseen(arrived, seen)),
+            lambda: tables.upsert(SEEN_OUTCOMES, bitmaps.marked(seen, arrived)),
+        )
+
+    return save_each_batch(outcomes, catalog, "counters", save, distinct)
 
 
 def watch_errors(lines: DataFrame, catalog: Catalog) -> DataStreamWriter:

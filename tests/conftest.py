@@ -1,7 +1,10 @@
 """One small local session for all tests, and the folder of sample tables."""
 
+import json
 import os
+from contextlib import contextmanager
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
@@ -70,3 +73,36 @@ def large_tables(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def event_log(spark, tmp_path_factory):
+    """Has Spark log the events of a block, and then gives its `jobs`, `plans` and `tasks`."""
+
+    @contextmanager
+    def record():
+        context, jvm, folder = spark._jsc.sc(), spark._jvm, tmp_path_factory.mktemp("events")
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(folder.as_uri()),
+            settings.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        context.listenerBus().waitUntilEmpty()
+        listener.start()
+        context.addSparkListener(listener)
+        try:
+            yield (seen := SimpleNamespace())
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = [json.loads(line) for line in (folder / "log").read_bytes().splitlines()]
+        seen.jobs = [x for x in events if x["Event"] == "SparkListenerJobStart"]
+        started = (x for x in events if x["Event"].endswith("SQLExecutionStart"))
+        seen.plans = [x["physicalPlanDescription"] for x in started]
+        seen.tasks = [x["Task Metrics"] for x in events if "Task Metrics" in x]
+
+    return record

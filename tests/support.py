@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +64,14 @@ def assert_matches_sql(table, connection, sql):
     assert (list(actual - expected)[:3], list(expected - actual)[:3]) == ([], [])
 
 
+def damage(folder):
+    """Spoil a folder's Parquet files on purpose, so that any job which opens one fails."""
+    files = list(Path(folder).glob("*.parquet"))
+    assert files
+    for path in files:
+        path.write_bytes(b"damaged")
+
+
 def video(name, **values):
     return {
         "id": name,

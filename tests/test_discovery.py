@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 import pytest
 
 from gavelworks.operators import discovery, listings
-from gavelworks.plans import crawl, sync
+from gavelworks.operators.reports import lane_list
+from gavelworks.plans import crawl, sync, sync
 from gavelworks.sources.http import LiveTransport, Reply
-from gavelworks.sources.tables import LANES, LISTING_PAGES, VIDEOS
+from gavelworks.sources.tables import CRAWL_REQUESTS, LANES, LISTING_PAGES, VIDEOS
 from tests.support import NOW, ago, dicts, file, files, lane, link, mapping, page, tuples, video
 
 NEW, AT_CUTOFF, OLD = "2026-02-28T12:00:00Z", "2026-02-28", "2026-02-01T00:00:00Z"
@@ -105,7 +106,7 @@ def test_only_a_lost_house_page_or_an_unknown_lane_is_fatal(frame, lanes):
     )
     verdicts = mapping(listings.crawl_verdicts(pages, lanes), "crawl_id", "verdict")
     assert list(verdicts.values()) == ["ok", "fetch_failed", "empty_page", "ok", "unknown_lane"]
-    assert tuples(listings.failed_lanes(pages, lanes)) == [
+    assert tuples(listings.failed_lanes(listings.parse_pages(pages), lane_list(lanes))) == [
         ("XA", "house", "Listing crawl 3 is unusable: empty_page"),
         ("xa", "house", "Listing crawl 5 is unusable: unknown_lane"),
     ]
@@ -127,6 +128,7 @@ def test_a_crawl_pages_until_one_of_its_three_ends(frame, tmp_path):
             return Reply(200, body="<html>")
         asked = json.loads(request["payload"])
         number = asked.pop("page")
+        (tmp_path / f"_asked-{request['state']}-{number}").touch()
         assert (asked, request["headers"]) == ({"_id": "a1", "results": 50}, [("Referer", "r")])
         if request["state"] == "XB" and number in (2, 4, 5):
             return Reply(503, "busy")
@@ -137,10 +139,20 @@ def test_a_crawl_pages_until_one_of_its_three_ends(frame, tmp_path):
     paged = (lane(state, "senate") | settings for state in ("XA", "XB", "XC"))
     lanes = frame(LANES, [lane("XD", "house"), *paged])
     transport = LiveTransport(archive, sleep=lambda seconds: None, parallelism=2)
-    crawl.land_pages(crawl.crawl_listings(crawl.new_crawls(lanes, NOW), transport), str(tmp_path))
+    pages = crawl.crawl_listings(crawl.new_crawls(lanes, NOW), transport)
+    crawl.land_pages(pages, str(tmp_path))
+    endings = mapping(pages.where("ending IS NOT NULL"), "state", "ending")
+    assert endings == {"XA": "cutoff", "XB": "failures", "XC": "page_limit", "XD": "single_page"}
+    assert len(list(tmp_path.glob("_asked-*"))) == 2 + 5 + 20
 
     landed = LISTING_PAGES.read(lanes.sparkSession, str(tmp_path))
     last_pages = {"XA": 2, "XB": 5, "XC": 20, "XD": 1}
     expected = [(state, n + 1) for state, last in last_pages.items() for n in range(last)]
     assert tuples(landed, "state", "page_no") == expected
     assert len(dicts(discovery.discover(landed, lanes))) == 1 + 2 + 20
+
+
+def test_a_crawl_of_an_unknown_lane_is_reported_instead_of_made(catalog, frame, lanes):
+    requests = frame(CRAWL_REQUESTS, [(1, "XA", "house", NOW, 1), (2, "xa", "house", NOW, 1)])
+    assert tuples(catalog.commit(crawl.admit_requests, requests, lanes), "crawl_id") == [(1,)]
+    assert tuples(catalog.read(sync.PAGE_PROBLEMS), "crawl_id", "problem") == [(2, "unknown_lane")]

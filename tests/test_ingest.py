@@ -2,21 +2,23 @@
 
 import json
 import sys
+from collections import Counter
 from dataclasses import replace
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from gavelworks import cli
 from gavelworks.operators import lifecycle, logs
-from gavelworks.operators.reports import is_in_lanes
 from gavelworks.operators.runs import COUNTERS, tally_outcomes
 from gavelworks.plans import ingest, setup, sync
 from gavelworks.plans.maintenance import update_videos
 from gavelworks.plans.processing import STAGE_RESULTS, Services, Worker
 from gavelworks.queries import ingest as ingest_queries
 from gavelworks.queries.lifecycle_sql import WORK_QUEUE
-from gavelworks.sources.catalog import MissingTableError
+from gavelworks.session import side_by_side
+from gavelworks.sources.catalog import Catalog, MissingTableError
 from gavelworks.sources.http import LiveTransport, Reply
 from gavelworks.sources.speech import LiveProvider
 from gavelworks.sources.stores import FolderStore
@@ -30,7 +32,18 @@ from gavelworks.sources.tables import (
     TRANSCRIPTS,
     VIDEOS,
 )
-from tests.support import NOW, ago, assert_matches_sql, lane, link, mapping, page, tuples, video
+from tests.support import (
+    NOW,
+    ago,
+    assert_matches_sql,
+    damage,
+    lane,
+    link,
+    mapping,
+    page,
+    tuples,
+    video,
+)
 
 
 @pytest.fixture
@@ -197,16 +210,81 @@ def test_a_video_given_up_in_mid_run_is_not_reported_completed(worker, catalog,
     assert statuses == {"a": "permanent_failure", "b": "completed"}
 
 
-def test_a_queue_is_read_again_only_after_a_write_and_only_in_its_lanes(worker, load, capsys):
-    def plan():
-        queue.current(worker.catalog.current()).explain("formatted")
-        return capsys.readouterr().out
+def test_a_queue_is_read_again_only_after_a_write_to_its_lanes(worker, catalog, frame, load):
+    def files_read_after(change):
+        catalog.commit(lambda tables: tables.upsert(VIDEOS, frame(VIDEOS, [change])))
+        files = queue.current(catalog.current()).inputFiles()
+        return [name for name in files if catalog.root.path in name]
+
+    own, other = video("a"), video("b", state="XB")
+    load(VIDEOS, [own, other])
+    queue = worker.take_queue([("XA", "house")])
+    assert files_read_after(other) == []
+    assert ["/part=xa-house." in name for name in files_read_after(own)] == [True]
+
+
+def lane_video(state, name, **values):
+    return video(name, state=state, slug=f"{state.lower()}-house-{name}", **values)
+
+
+def test_a_pass_over_one_lane_opens_no_file_of_another(worker, catalog, frame, lanes, pages):
+    videos = [lane_video("XA", "a"), lane_video("XB", "b")]
+    catalog.commit(setup.set_up, {VIDEOS: frame(VIDEOS, videos)}, NOW)
+    (other,) = (path for path in catalog.paths(VIDEOS) if "xb-house" in path)
+    damage(other)
+    closed = ingest.ingest_lane(worker, lanes, pages, "XA", "house")
+    assert tuples(closed, "status", "items_processed") == [("completed", 2)]
+    assert other in catalog.paths(VIDEOS)
+
+
+def test_workers_of_two_lanes_repeat_no_step_even_if_all_their_commits_race(
+    worker, catalog, frame, diary
+):
+    class Lockstep(Catalog):
+        """No step is committed before the other worker's has been worked out on the same tables."""
+
+        def commit(self, step, *args):
+            def counted(tables):
+                n_runs[self] += 1
+                result = step(tables, *args)
+                both_decided.wait()
+                return result
+
+            n_commits[self] += 1
+            return super().commit(counted)
+
+    def make_pass(state):
+        own = replace(worker, catalog=Lockstep(catalog.spark, catalog.root.path), name=state)
+        listing = link(f"{state}-new.mp4", "March 1, 2026")
+        pages = frame(LISTING_PAGES, [page(ord(state[1]), 1, "house", listing, state=state)])
+        ingest.ingest_cycle(own, frame(LANES, [lane(state, "house")]), pages)
+
+    n_runs, n_commits, both_decided = Counter(), Counter(), Barrier(2, timeout=60)
+    gone = {"original_video_url": "https://media.example/gone"}
+    videos = [lane_video(state, state) for state in ("XA", "XB")]
+    videos += [lane_video(state, f"{state}-gone", **gone) for state in ("XA", "XB")]
+    blank = frame(TRANSCRIPTS, [("ta", "XA", " "), ("tb", "XB", "")])
+    catalog.commit(setup.set_up, {VIDEOS: frame(VIDEOS, videos)}, NOW)
+    catalog.commit(lambda tables: tables.replace(TRANSCRIPTS, blank, buckets={"all": 1}))
+    side_by_side(catalog.spark, lambda: make_pass("XA"), lambda: make_pass("XB"))
+
+    assert n_runs == n_commits
+    assert list(Counter(diary.read_text().split()).values()) == [1] * 8
+    statuses = Counter(mapping(catalog.read(VIDEOS), "id", "status").values())
+    assert statuses == {"completed": 4, "permanent_failure": 2}
+    texts = mapping(catalog.read(TRANSCRIPTS), "id", "text")
+    assert list(texts.values()) == ["Order, order."] * 4 and {"ta", "tb"} < texts.keys()
+    runs = mapping(catalog.read(JOB_RUNS), "executor", "status", *COUNTERS)
+    assert runs == dict.fromkeys(("XA", "XB"), ("completed_with_errors", 1, 2, 1))
+    lines = Counter(mapping(catalog.read(JOB_LOGS), "id", "run_id").values())
+    assert list(lines.values()) == [7, 7]
+
 
-    load(VIDEOS, [video("a")])
-    queue = worker.take_queue(is_in_lanes([("XA", "house")]))
-    assert worker.catalog.root.path not in plan()
-    load(VIDEOS, [video("a")])
-    assert "EqualTo(source,house), EqualTo(state,XA)" in plan()
+def test_a_cycle_takes_few_jobs_and_parses_each_page_once(spark, data_dir, event_log):
+    with event_log() as events:
+        ingest_queries.ingest_cycle(spark, data_dir)
+    assert len(events.jobs) <= 61
+    assert sum("body#" in plan for plan in events.plans) == 1
 
 
 def test_probes_and_transfers_carry_their_lanes_headers(worker, frame, load):
@@ -286,6 +364,11 @@ def test_commands_on_a_catalog(command, data_dir, tmp_path):
     assert "|XA   |senate|2026-03-01|" in on_catalog("health", "30")[1]
     assert "|XB " not in on_catalog("abandoned", "--state", "XA")[1]
     assert "|all  |*" in on_catalog("backlog")[1]
+    assert on_catalog("resize") == (0, "")
+    assert on_catalog("scan", "--store", str(tmp_path / "store"))[0] == 1
+    (tmp_path / "store").mkdir()
+    (tmp_path / "store/stray.mp4").touch()
+    assert on_catalog("scan", "--store", str(tmp_path / "store"))[1].count("|unreferenced|") == 1
     assert on_catalog("index")[0] == 0
     assert on_catalog("search", "water budget")[1].count("|water budget|") == 10
     assert "edition-" in on_catalog("export", "--output", str(tmp_path / "published"))[1]

@@ -11,7 +11,7 @@ from gavelworks.queries import estimates, ingest, ingest_sql, lifecycle, reports
 from tests.support import assert_matches_sql
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ArrowEvalPython"
-UNSTATED = ["concurrent_worker_claims", "speech_to_text"]
+UNSTATED = ["concurrent_worker_claims"]
 
 
 def stated_queries():

@@ -9,8 +9,8 @@ from gavelworks.operators import logs, reports, timeline
 from gavelworks.plans import bookkeeping
 from gavelworks.plans.processing import Worker
 from gavelworks.plans.progress import Progress
-from gavelworks.sources.tables import JOB_LOGS, JOB_RUNS, LANES, RUN_OUTCOMES, VIDEOS
-from tests.support import NOW, ago, lane, mapping, run, tuples, video
+from gavelworks.sources.tables import JOB_LOGS, JOB_RUNS, RUN_OUTCOMES, VIDEOS
+from tests.support import NOW, ago, mapping, run, tuples, video
 
 
 def outcome(outcome_id, run_id, kind, message=None):
@@ -69,8 +69,9 @@ def test_the_abandoned_report_fits_one_line_per_video(frame):
     ]
 
 
-def test_runs_opened_at_the_same_instant_differ(catalog, frame):
-    lanes = frame(LANES, [lane("XA", "house"), lane("XA", "senate")])
+def test_runs_opened_at_the_same_instant_differ(catalog, load):
+    lanes = [("XA", "house"), ("XA", "senate")]
+    load(JOB_RUNS, [])
     for _ in range(2):
         Progress(Worker(catalog, None, lambda: NOW, name="worker"), lanes)
     opened = mapping(catalog.read(JOB_RUNS), "id", "status", "items_failed", "end_time")

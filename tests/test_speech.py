@@ -3,12 +3,11 @@
 import numpy as np
 import pytest
 
-from gavelworks.learning.acoustic import FrameModel
+from gavelworks.learning.acoustic import recognize
 from gavelworks.plans import transcription
-from gavelworks.queries.transcripts import speech_to_text
 from gavelworks.sources.speech import SpeechOptions
 from gavelworks.sources.tables import MEDIA_AUDIO, MEDIA_OBJECTS, SPEECH_MODEL, VIDEOS
-from tests.support import assert_matches_sql, mapping, video
+from tests.support import mapping, tuples, video
 
 # Each unit listens to one sample of a frame. "we" and "oui" sound alike.
 UNITS = [("", "", 0), (".", "", 1), (",", "", 2), ("we", "en", 3), ("oui", "fr", 3)]
@@ -23,20 +22,49 @@ def spoken(*tokens):
 @pytest.fixture(scope="module")
 def model(frame):
     rows = [(n, *unit[:2], 0, SOUNDS[unit[0]].tolist()) for n, unit in enumerate(UNITS)]
-    return FrameModel.load(frame(SPEECH_MODEL, rows[::-1]))
+    return frame(SPEECH_MODEL, rows[::-1])
 
 
-def test_held_sounds_are_said_once_and_the_options_shape_the_text(model):
-    audio = spoken(",", "oui", ",", "été", "", "été", ".", "quorum", ".") + b"\x7f"
-    assert model.hear(audio) == {"text": "Oui, été été. Quorum.", "language": "fr", "n_frames": 27}
-    assert model.hear(audio, SpeechOptions(smart_format=False))["text"] == "oui, été été. quorum."
+@pytest.fixture
+def hear(frame, model):
+    def run(*recordings, **settings):
+        audio = frame(MEDIA_AUDIO, [(n, f"{n:03}", sound) for n, sound in enumerate(recordings)])
+        return [row[1:] for row in tuples(recognize(audio, model, **settings))]
+
+    return run
+
+
+def test_held_sounds_are_said_once_and_the_options_shape_the_text(hear):
+    audio = spoken("oui", ",", "été", "", "été", ".", "quorum", ".") + b"\x7f"
+    assert hear(audio) == [(24, "We, été été. Quorum.", "fr")]
+    assert hear(audio, options=SpeechOptions(smart_format=False))[0][1] == "we, été été. quorum."
     plain = SpeechOptions(punctuate=False, detect_language=False)
-    assert model.hear(audio, plain)["text"] == "We été été quorum"
+    assert hear(audio, options=plain) == [(24, "We été été Quorum", "en")]
+
+
+def test_marks_in_a_row_tied_languages_and_no_whole_frame(hear):
+    assert hear(spoken(",", "été", ".", ",", "roll call"), b"", b"short") == [
+        (15, ", été., roll call", "en"),
+        (0, "", "en"),
+        (0, "", "en"),
+    ]
 
 
-def test_a_long_recording_is_heard_whole(model):
-    heard = model.hear(spoken("we", "roll call") * 30_000, SpeechOptions(smart_format=False))
-    assert heard["text"] == " ".join(["we roll call"] * 30_000)
+def test_chunks_and_blocks_of_the_model_do_not_change_what_is_heard(hear):
+    draw = np.random.default_rng(1)
+    noise = [draw.integers(-1, 2, 37 * n, np.int8).tobytes() for n in range(30)]
+    recordings = [*noise, spoken(*draw.choice(list(SOUNDS), 200))]
+    whole = hear(*recordings)
+    assert hear(*recordings, chunk_frames=2) == whole
+    assert hear(*recordings, chunk_frames=7, units_per_block=2) == whole
+
+
+def test_a_long_recording_is_heard_whole_by_several_tasks(hear, event_log):
+    audio = spoken("we", "roll call") * 30_000
+    with event_log() as events:
+        heard = hear(audio, options=SpeechOptions(smart_format=False))
+    assert heard == [(180_000, " ".join(["we roll call"] * 30_000), "en")]
+    assert sum(task["Shuffle Read Metrics"]["Total Records Read"] > 0 for task in events.tasks) > 5
 
 
 def test_every_object_gets_a_row_whatever_its_size_or_owner(model, catalog, frame, load):
@@ -46,17 +74,10 @@ def test_every_object_gets_a_row_whatever_its_size_or_owner(model, catalog, fram
     sounds = [(1, derived, spoken("quorum")), (2, "old", spoken("")), (3, "stray", spoken("été"))]
     audio = frame(MEDIA_AUDIO, [*sounds, (4, "null", None)])
     heard = catalog.commit(transcription.recognize_store, objects, audio, model)
-    assert mapping(heard, "object_key", "video_id", "n_videos", "outcome", "text") == {
-        derived: ("a", 1, "ok", "Quorum"),
-        "old": ("b", 2, "silent", ""),
-        "stray": (None, 0, "ok", "Été"),
-        "null": (None, 0, "no_audio", None),
-        "mute": (None, 0, "no_audio", None),
+    assert mapping(heard, "object_key", "video_id", "outcome", "n_frames", "text") == {
+        derived: (None, "ok", 3, "Quorum"),
+        "old": ("b", "ok", 3, ""),
+        "stray": (None, "ok", 3, "Été"),
+        "null": (None, "no_audio", None, None),
+        "mute": (None, "no_audio", None, None),
     }
-
-
-def test_all_frames_of_the_sample_store_are_heard(spark, data_dir, duck):
-    frames = """SELECT object_key, coalesce(octet_length(audio) // 32, 0) AS n_frames
-        FROM media_objects LEFT JOIN media_audio USING (object_key)"""
-    heard = speech_to_text(spark, data_dir).select("object_key", "n_frames")
-    assert_matches_sql(heard.toArrow(), duck, frames)

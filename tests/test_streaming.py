@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from gavelworks.operators import activity
-from gavelworks.plans import sync
+from gavelworks.operators import activity, bitmaps
+from gavelworks.plans import setup, sync
 from gavelworks.sources.tables import (
     JOB_LOGS,
     JOB_RUNS,
@@ -22,7 +22,20 @@ from gavelworks.sources.tables import (
 from gavelworks.streaming import catalog as streams
 from gavelworks.streaming import monitoring
 from gavelworks.streaming.batches import catch_up, read_landed
-from tests.support import NOW, ago, file, files, lane, mapping, page, response, run, tuples, video
+from tests.support import (
+    NOW,
+    ago,
+    damage,
+    file,
+    files,
+    lane,
+    mapping,
+    page,
+    response,
+    run,
+    tuples,
+    video,
+)
 
 
 @pytest.fixture
@@ -63,6 +76,38 @@ def test_a_slug_stays_with_its_first_owner_across_batches(deliver, catalog, fram
     assert owners == {"r": "k", "s": "n"}
 
 
+def test_what_twenty_batches_read_and_write_follows_them_and_not_the_catalog(
+    spark, frame, catalog, tmp_path, event_log
+):
+    def crawl(n):
+        titles = {f"new{n}": f"New {n}", f"v{2 * n}": f"Renamed {n}", f"rival{n}": f"{n + 1}000"}
+        listed = (file(name, "2026-03-01T01:00:00Z", title) for name, title in titles.items())
+        return page(n, 1, "senate", files(*listed))
+
+    n_videos, landing = 400_000, str(tmp_path / "landing")
+    videos = spark.range(n_videos).selectExpr(
+        "md5(string(id)) AS id",
+        "if(id % 2 = 0, 'XA', 'XB') AS state",
+        "'senate' AS source",
+        "concat('v', id) AS external_id",
+        "concat(lower(state), '-senate-', id, '-2026-03-01') AS slug",
+    )
+    catalog.commit(lambda tables: tables.replace(VIDEOS, VIDEOS.with_defaults(videos, NOW)))
+    assert catalog.commit(setup.resize, VIDEOS, rows_per_bucket=2000)
+    for n in range(20):
+        frame(LISTING_PAGES, [crawl(n)]).write.mode("append").parquet(landing)
+    arriving = read_landed(spark, LISTING_PAGES, landing, max_files=1)
+    with event_log() as events:
+        catch_up(streams.ingest_listings(arriving, frame(LANES, [lane("XA", "senate")]), catalog))
+
+    read = sum(task["Input Metrics"]["Records Read"] for task in events.tasks)
+    written = sum(task["Output Metrics"]["Records Written"] for task in events.tasks)
+    assert read / 20 < 0.03 * n_videos and written / 20 < 0.01 * n_videos
+    counts = catalog.read(VIDEOS).selectExpr("count(*)", "count(title)")
+    assert tuples(counts) == [(n_videos + 20, 40)]
+    assert catalog.read(sync.QUARANTINE).count() == 20
+
+
 def test_a_late_older_response_does_not_replace_a_newer_one(deliver, catalog, load):
     load(VIDEOS, map(video, "abc"))
     load(TRANSCRIPTS, [("ta", "a", "old"), ("tc", "c", "kept")])
@@ -106,11 +151,41 @@ def test_a_redelivered_outcome_counts_once(deliver, catalog, load):
     first = [outcome(1, "discovered", NOW), outcome(2, "skipped")]
     second = [*first, outcome(3, "failed", ago(days=30)), outcome(4, None)]
     deliver(RUN_OUTCOMES, lambda rows: monitoring.count_outcomes(rows, catalog), first, second)
-    counters = catalog.read(monitoring.LIVE_COUNTERS).drop("first_seen_at")
+    counters = catalog.read(monitoring.LIVE_COUNTERS)
     assert tuples(counters) == [("r", 1, 1, 1, NOW)]
     assert mapping(catalog.read(JOB_RUNS), "id", "items_failed") == {"r": 1, "quiet": 9}
 
 
+def test_counting_keeps_a_row_per_block_and_shuffles_no_flood(spark, catalog, tmp_path, event_log):
+    landing = str(tmp_path / "landing")
+    flooded = spark.range(300_000, numPartitions=6).selectExpr(
+        "if(id < 100000, id + 1, 7) AS outcome_id",
+        "string(outcome_id % 2) AS run_id",
+        "'failed' AS kind",
+    )
+    with event_log() as events:
+        for _ in range(2):
+            flooded.write.mode("append").parquet(landing)
+            catch_up(monitoring.count_outcomes(read_landed(spark, RUN_OUTCOMES, landing), catalog))
+    counters = mapping(catalog.read(monitoring.LIVE_COUNTERS), "run_id", "items_failed")
+    assert counters == {"0": 50_000, "1": 50_000}
+    assert catalog.read(monitoring.SEEN_OUTCOMES).count() == 4
+    assert max(x["Shuffle Read Metrics"]["Total Records Read"] for x in events.tasks) < 100_010
+
+
+def test_a_set_of_bitmaps_is_exact_for_any_id(frame):
+    def rows(ids):
+        return bitmaps.with_block(frame("id long", [(n,) for n in ids]), "id")
+
+    edges = [0, 2**15, -(2**15), 2**16, 2**40, 2**63 - 10, 9 - 2**63]
+    ids = [edge + step for edge in edges for step in range(-9, 10)]
+    random.Random(1).shuffle(ids)
+    seen = frame(monitoring.SEEN_OUTCOMES, [])
+    for some in (ids[:30], ids[20:60]):
+        seen = bitmaps.marked(seen, rows(some))
+    assert tuples(bitmaps.unseen(rows(ids), seen), "id") == [(n,) for n in sorted(ids[60:])]
+
+
 def test_discoveries_and_results_may_arrive_in_either_order(deliver, catalog):
     first = [
         outcome(1, "discovered", ago(hours=10)),
@@ -143,8 +218,7 @@ def test_twenty_batches_equal_one_and_leave_old_days_unread(spark, frame, catalo
     land([ancient])
     run_stream()
 
-    (old_file,) = Path(*catalog.paths(monitoring.VIDEO_EVENTS)).glob("*.parquet")
-    old_file.write_bytes(b"damaged on purpose, so that reading this day would fail")
+    damage(*catalog.paths(monitoring.VIDEO_EVENTS))
     for row in rows:
         land([row])
     run_stream()
