@@ -111,7 +111,7 @@ class Progress:
         """Close all runs with the counters they have, and return them like `runs`."""
         now, opened = self._clock(), self.runs
         errors = opened.select(*LANE, F.col("fatal_error").alias("error_message")).dropna()
-        fatal = self._outcomes(errors.coalesce(1), F.lit(FATAL))
+        fatal = self._outcomes(errors, F.lit(FATAL))
         line = _line(ERROR, F.concat(F.lit("Run aborted: "), "error_message"), instant(now))
         ended = runs.closed(opened, F.isnotnull("fatal_error"), F.col("fatal_error"), now)
 
@@ -136,7 +136,8 @@ class Progress:
         totals = "".join(f"{name} bigint, " for name in _TOTALS)
         schema = f"state string, source string, {totals}fatal_error string"
         lanes = local_rows(self._catalog.spark, schema, map(row, self._lanes))
-        return runs.open_runs(lanes, *self._opening)
+        # In a task, since threads that work out the ids on the driver would share a JSON writer.
+        return runs.open_runs(lanes.coalesce(1), *self._opening)
 
     def _outcomes(self, rows: DataFrame, kind: Column, *identity: str) -> DataFrame:
         """Ids follow from the run and the row, so a repeated step gives the same outcomes."""
@@ -152,8 +153,7 @@ class Progress:
         return read_tally(seen()["n"])
 
     def _hold(self, tables: Tables) -> None:
-        current = self._runs(self._drafted).select(JOB_RUNS.columns)
-        tables.hold(JOB_RUNS, current.coalesce(1), self._holder)
+        tables.hold(JOB_RUNS, self._runs(self._drafted).select(JOB_RUNS.columns), self._holder)
 
 
 def _of_kind(kind: str, per_lane: Counter) -> Counter:

@@ -53,7 +53,7 @@ def ingest_one_lane(
 ) -> DataFrame:
     """A pass over one lane, by default the busiest with a week's lookback. Returns its catalog."""
     archive = Archive(spark, data_dir)
-    catalog = archive.working_catalog(*CORE_TABLES)
+    catalog = archive.partitioned_catalog(*CORE_TABLES)
     lanes, pages = archive.read(LANES), archive.read(LISTING_PAGES)
     ingest.ingest_lane(_worker(archive, catalog, as_of), lanes, pages, state, source, days)
     before = in_lane(archive.read(VIDEOS), state, source)

@@ -17,13 +17,16 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelworks.session import configure, gathered
+from gavelworks.session import configure, gathered, is_tiny
 from gavelworks.sources.folders import Folder, Manifests, materialize_with, observed, write_once
 from gavelworks.sources.parts import Layout, Scope, Written, rewrite_in_place, write_parts
 from gavelworks.sources.tables import Table
 
 MAX_COMMIT_ATTEMPTS = 20
 
+# A tiny attached table gains nothing by being cut up for a merge that changes this many parts.
+_MANY_PARTS = 16
+
 _Result = TypeVar("_Result")
 _Switch = Callable[[Layout], object]
 
@@ -272,7 +275,9 @@ class Tables:
                 touched, written = rewrite_in_place(table, layout, touched, rows, added, new_path)
             elif inserts:
                 layers = [*layout.layers(self.spark, table, touched), rows]
-                written = write_parts(table, layout, layers, new_path())
+                is_changed_all_over = layout.base and len(scope or ()) > _MANY_PARTS
+                stays_uncut = is_changed_all_over and all(map(is_tiny, layers))
+                written = write_parts(table, layout, layers, new_path(), cut=not stays_uncut)
             else:
                 kept = layout.read(self.spark, table, touched).join(rows, [*table.key], "left_anti")
                 written = write_parts(table, layout, [kept], new_path())

@@ -31,17 +31,18 @@ _BROADCAST_KEYS = 1_000_000
 
 @dataclass
 class Written:
-    """Fresh folders by the label of their part, and the labels of those with flagged rows."""
+    """Fresh folders by their part's label, and which have flagged rows; or one uncut `base`."""
 
     folders: dict[str, str] = field(default_factory=dict)
     flagged: Collection[str] = ()
+    base: str | None = None
 
 
 @dataclass
 class Layout:
     """Where the rows of one table lie, as the manifest says.
 
-    `base` is existing Parquet that the table started from, which its first merge splits into parts.
+    `base` is Parquet that no merge has cut into parts yet, such as what the table started from.
     `parts` gives each label's folder, how often files were added to it, and whether it has flagged
     rows. `held` lists a holder, a folder and its labels for each running job, the latest last.
     `incoming` lists the labels and folders of appended files that have yet to join their parts.
@@ -96,7 +97,7 @@ class Layout:
     def switch(self, scope: Scope, written: Written) -> None:
         """Let new folders take the place of all that is in a scope."""
         gone = set(_inside([*self.parts, *chain(*(held[2] for held in self.held))], scope))
-        self.base = None if scope is None else self.base
+        self.base = written.base if scope is None else self.base
         self.parts = {label: part for label, part in self.parts.items() if label not in gone}
         self.incoming = [added for added in self.incoming if added[0] not in gone]
         rests = ([who, folder, sorted({*labels} - gone)] for who, folder, labels in self.held)
@@ -133,18 +134,20 @@ def lane_scope(spark: SparkSession, lanes: Iterable[Lane]) -> set[str]:
     return {label for (label,) in named.select(group_of(VIDEOS)).collect()}
 
 
-def write_parts(table: Table, layout: Layout, layers: list[DataFrame], path: str) -> Written:
+def write_parts(
+    table: Table, layout: Layout, layers: list[DataFrame], path: str, cut: bool = True
+) -> Written:
     """Write rows, of which those of a later layer replace all with their key in earlier ones.
 
     Little data is merged within the one shuffle that gives each part a single file. Of much, a
     large part, such as a busy lane, is split over many tasks and files.
     """
-    if layout.is_whole(table):
+    if layout.is_whole(table) or not cut:
         rows = _topmost(table, layers)
         rows = gathered(rows) if len(layers) > 1 else rows
         rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
         rows.write.parquet(path)
-        return Written({f"{_WHOLE}.0": path})
+        return Written({f"{_WHOLE}.0": path}) if cut else Written(base=path)
     numbered = (rows.selectExpr(*table.casts, f"{n} AS layer") for n, rows in enumerate(layers))
     stacked, label = reduce(DataFrame.union, numbered), layout.label(table)
     if estimated_bytes(stacked) > _FILE_BYTES:

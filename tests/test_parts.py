@@ -73,6 +73,19 @@ def test_an_attached_table_is_left_alone_by_an_append_and_cut_up_by_a_merge(
     assert saved == {"old": "completed", "a": "failed", "b": "completed"}
 
 
+def test_a_tiny_attached_table_stays_uncut_while_it_is_changed_all_over(
+    catalog, frame, upsert, tmp_path
+):
+    videos = [video(str(n), state=str(n)) for n in range(20)]
+    frame(VIDEOS, videos).write.parquet(str(tmp_path / "videos"))
+    catalog.commit(lambda tables: tables.attach(VIDEOS, str(tmp_path / "videos")))
+    upsert(VIDEOS, *(one | {"title": "all"} for one in videos))
+    assert len(catalog.paths(VIDEOS)) == 1
+    upsert(VIDEOS, videos[0])
+    assert len(catalog.paths(VIDEOS)) == 20
+    assert tuples(catalog.read(VIDEOS), "title") == [("0",), *[("all",)] * 19]
+
+
 def test_large_parts_are_merged_by_joins_to_the_same_rows(catalog, frame, load, upsert):
     with patch.object(parts, "_FILE_BYTES", 1):
         load(VIDEOS, [video("a"), video("b"), video("c"), video("d", state="XB")])
