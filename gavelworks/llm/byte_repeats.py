@@ -34,6 +34,7 @@ _FOUND = dict.fromkeys(_CONTEXT, pa.int64()) | {"first": pa.int32(), "last": pa.
 _FORWARD = pa.schema(_FOUND | {"head": pa.binary(), "tail": pa.binary()})
 _BACKWARD = pa.schema(_FOUND | {"hash": pa.int64(), "check": pa.int64()})
 _CLEANED = f"doc_id long, kept binary, n_bytes long, n_removed long, removed {SPANS}"
+_CROWDED_CONTEXTS = 10_000
 _BYTE_HASHES = scramble(np.arange(512)).reshape(2, 256)
 
 
@@ -96,9 +97,8 @@ def _remove_matched(documents: DataFrame, matches: DataFrame, min_length: int) -
 def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     contexts = save(_contexts(texts, matches), "contexts")
-    distinct = contexts.groupBy(*_CONTEXT, "head", "tail").agg(F.expr("count(*) > 1 AS is_shared"))
-    forward = _in_sorted_blocks(distinct, partial(_compare_forward, min_length), _FORWARD)
-    mirrored = forward.where("tail IS NOT NULL").withColumn("is_shared", F.lit(False))
+    forward = _in_sorted_blocks(contexts, partial(_compare_forward, min_length), _FORWARD)
+    mirrored = forward.where("tail IS NOT NULL")
     backward = _in_sorted_blocks(mirrored, partial(_compare_backward, min_length), _BACKWARD)
 
     unsettled = backward.where("hash IS NOT NULL")
@@ -141,8 +141,18 @@ def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _in_sorted_blocks(contexts: DataFrame, compare: Callable, schema: pa.Schema) -> DataFrame:
-    order = ["prefix_hash", "tail"]
-    ordered = contexts.repartitionByRange(*order, "context_hash").sortWithinPartitions(*order)
+    """Compare the distinct contexts. Only a crowded prefix is cut into ranges of its tails."""
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_CONTEXT, "head", "tail").agg(F.expr("count(*) > 1 AS is_shared"))
+
+    order, counts = ["prefix_hash", "tail"], contexts.groupBy("prefix_hash").count()
+    crowded = save(counts.where(F.col("count") > _CROWDED_CONTEXTS), "crowded-prefixes")
+    dealt = distinct(contexts.join(crowded, "prefix_hash", "left_anti").repartition("prefix_hash"))
+    if not crowded.isEmpty():
+        others = distinct(contexts.join(crowded, "prefix_hash", "left_semi"))
+        dealt = dealt.union(others.repartitionByRange(*order, "context_hash"))
+    ordered = dealt.sortWithinPartitions(*order)
     text, head_size = F.concat("head", "tail").alias("text"), F.length("head").alias("head_size")
     joined = ordered.select(*_CONTEXT, "is_shared", text, head_size)
     return save(joined.mapInArrow(compare, from_arrow_schema(schema)), "compared")
