@@ -33,13 +33,14 @@ _CONTEXT = ["prefix_hash", "context_hash"]
 _FOUND = dict.fromkeys(_CONTEXT, pa.int64()) | {"first": pa.int32(), "last": pa.int32()}
 _FORWARD = pa.schema(_FOUND | {"head": pa.binary(), "tail": pa.binary()})
 _BACKWARD = pa.schema(_FOUND | {"hash": pa.int64(), "check": pa.int64()})
-_CLEANED = f"doc_id long, kept binary, n_bytes long, n_removed long, removed {SPANS}"
+_CLEANED = f"""doc_id long, kept binary, n_bytes long, n_removed long, removed {SPANS},
+    n_borrowed long"""
 _CROWDED_CONTEXTS = 10_000
 _BYTE_HASHES = scramble(np.arange(512)).reshape(2, 256)
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, min_length: int = 400, n_batches: int = 4
+    documents: DataFrame, min_length: int = 400, n_batches: int = 4, min_shared: int | None = None
 ) -> DataFrame:
     """Index a corpus in `n_batches` ranges of ids, then `remove_indexed_repeats`.
 
@@ -48,11 +49,12 @@ def remove_repeated_bytes(
     spark = documents.sparkSession
     matches_path = scratch_path(spark, "long-matches")
     with scratch_scope(spark):
-        index = SuffixIndex(spark, scratch_path(spark, "suffix-index"), min_length)
+        root = scratch_path(spark, "suffix-index")
+        index = SuffixIndex(spark, root, min_length, min_shared=min_shared)
         for batch in _id_ranges(documents, n_batches):
             index.add(batch)
         matches = save_at(index.long_matches(), matches_path)
-    return _remove_matched(documents, matches, min_length)
+    return _remove_matched(documents, matches, index)
 
 
 def remove_indexed_repeats(documents: DataFrame, index: SuffixIndex) -> DataFrame:
@@ -63,10 +65,15 @@ def remove_indexed_repeats(documents: DataFrame, index: SuffixIndex) -> DataFram
     back as `doc_id`, the `kept` bytes, `n_bytes`, `n_removed` and the `removed` spans. A span may
     end inside a character, which is why the rest is binary.
 
-    Null, empty and short texts stay as they are. Repeated rows are copies of each other, and a row
-    without a `doc_id` is a document like any other.
+    `n_borrowed` shows passages that are too short to be removed. It counts the bytes of the index's
+    long matches with a document of lower id. That is above zero if the two share `min_shared` bytes
+    in a row, and zero unless they share at least the index's `depth`.
+
+    Null, empty and short texts stay as they are, and so does an empty table. A long text is taken
+    whole, in about 25 times its size of memory. Repeated rows are copies of each other. A row
+    without a `doc_id` loses bytes like any other, but neither borrows nor lends.
     """
-    return _remove_matched(documents, index.long_matches(), index.min_length)
+    return _remove_matched(documents, index.long_matches(), index)
 
 
 def _id_ranges(documents: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -86,14 +93,24 @@ def _beside_texts(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return texts.join(facts.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def _remove_matched(documents: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
+def _remove_matched(documents: DataFrame, matches: DataFrame, index: SuffixIndex) -> DataFrame:
     spark, texts = documents.sparkSession, keyed_bytes(documents)
-    spans_path = scratch_path(spark, "repeated-spans")
+    spans_path, is_removed = scratch_path(spark, "repeated-spans"), F.col("is_removed")
     with scratch_scope(spark):
-        spans = save_at(_repeated_spans(texts, matches, min_length), spans_path)
+        repeated = _repeated_spans(texts, matches.where("start < end"), index.min_length)
+        borrowed = _borrowed_spans(matches, index.depth).withColumn("is_removed", F.lit(False))
+        both = repeated.withColumn("is_removed", F.lit(True)).union(borrowed).groupBy(*_DOCUMENT)
+        listed = both.agg(collect_spans(is_removed), collect_spans(~is_removed).alias("borrowed"))
+        spans = save_at(listed, spans_path)
     return _beside_texts(texts, spans, "left").mapInArrow(_remove, _CLEANED)
 
 
+def _borrowed_spans(matches: DataFrame, depth: int) -> DataFrame:
+    lenders = save(matches.groupBy("prefix_hash").agg(F.min("doc_id").alias("lender")), "lenders")
+    later = matches.join(lenders, "prefix_hash").where("doc_id > lender")
+    return later.selectExpr(*_DOCUMENT, "position AS start", f"position + {depth} AS end")
+
+
 def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     contexts = save(_contexts(texts, matches), "contexts")
@@ -117,8 +134,7 @@ def _repeated_spans(texts: DataFrame, matches: DataFrame, min_length: int) -> Da
         {"start": start + F.col("first"), "end": start + F.col("last") + min_length}
     )
     periodic = matches.where("run_end > end").withColumn("end", F.col("run_end"))
-    spans = placed.select(*_DOCUMENT, start, end).union(periodic.select(*_DOCUMENT, start, end))
-    return spans.groupBy(*_DOCUMENT).agg(collect_spans())
+    return placed.select(*_DOCUMENT, start, end).union(periodic.select(*_DOCUMENT, start, end))
 
 
 def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
@@ -251,5 +267,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_bytes": np.diff(texts.offsets),
                 "n_removed": spans.total_lengths(),
                 "removed": spans.to_arrow(),
+                "n_borrowed": Spans(block["borrowed"]).total_lengths(),
             }
         )

@@ -118,14 +118,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 400-byte strings that occur twice, and a digest of its rest."""
-    cleaned = byte_repeats.remove_repeated_bytes(read_documents(spark, data_dir))
+    """What each document loses to 400-byte strings that occur twice, and a digest of its rest.
+
+    `n_borrowed` also marks every document with 256 bytes, some forty words, of an earlier one.
+    """
+    cleaned = byte_repeats.remove_repeated_bytes(read_documents(spark, data_dir), min_shared=256)
     return cleaned.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"),
+        "n_borrowed",
     )
 
 

@@ -5,8 +5,8 @@ long matches and then becomes the newest level. Levels of about equal size are m
 logarithmically many and a suffix is rewritten logarithmically often (Bentley and Saxe,
 "Decomposable searching problems", 1980).
 
-The arrays are sparse. Every string of `min_length` bytes chooses one of its suffixes by content, so
-equal strings choose alike, and about one position in 150 is indexed (Grabowski and Raniszewski,
+The arrays are sparse. Every string of `min_shared` bytes chooses one of its suffixes by content, so
+equal strings choose alike, and about one position in 80 is indexed (Grabowski and Raniszewski,
 "Sampling the suffix array with minimizers", 2015). Suffixes are sorted by their first `depth`
 bytes, and those that agree that far are a long match. An array keeps one row for each such run and
 hands its members to the table of matches, so a passage in a third of the corpus crowds no task.
@@ -29,8 +29,9 @@ from gavelworks.llm.staging import save, save_at, saving
 from gavelworks.session import task_count
 from gavelworks.sources.folders import Folder, Manifests, scratch_scope
 
-# Where a suffix lies. The strings that chose it cover the bytes from `start` to `end`. In periodic
-# text the same bytes follow over and over, and one row stands for them all, up to `run_end`.
+# Where a suffix lies. The strings of `min_length` that chose it cover the bytes from `start` to
+# `end`, which are equal if only shorter ones did. In periodic text the same bytes follow over and
+# over, and one row stands for them all, up to `run_end`.
 PLACE = ["doc_id", "text_hash", "position", "start", "end", "run_end"]
 
 _PLACES = "doc_id long, text_hash long, position int, start int, end int, run_end int"
@@ -48,8 +49,16 @@ class SuffixIndex:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, min_length: int = 400, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        min_length: int = 400,
+        buckets: int | None = None,
+        min_shared: int | None = None,
     ):
+        min_shared = min_shared or min_length
+        if not min_length // 2 <= min_shared <= min_length:
+            raise ValueError("Shorter matches must be from half the length to all of it")
         if min_length < 4 * _GRAM_BYTES:
             raise ValueError(f"Matches must be at least {4 * _GRAM_BYTES} bytes long")
         self._spark = spark
@@ -58,13 +67,19 @@ class SuffixIndex:
         self._own_levels: set[str] = set()
         self._published = self._manifests.newest()[1]
         empty = {"buckets": buckets or task_count(spark), "levels": [], "matches": []}
-        self._state = self._published or empty | {"min_length": min_length}
+        lengths = {"min_length": min_length, "min_shared": min_shared}
+        self._state = self._published or empty | lengths
 
     @property
     def min_length(self) -> int:
-        """The length in bytes from which no match is missed."""
+        """The length in bytes from which every repeated string can be made out exactly."""
         return self._state["min_length"]
 
+    @property
+    def min_shared(self) -> int:
+        """The length in bytes from which a repeated string is sure to hold a long match."""
+        return self._state.get("min_shared", self.min_length)
+
     @property
     def depth(self) -> int:
         """How many bytes of a suffix decide its place in an array."""
@@ -78,7 +93,7 @@ class SuffixIndex:
     def add(self, documents: DataFrame) -> None:
         """Index a batch of documents, also those whose `doc_id` is null or repeated."""
         texts = keyed_bytes(documents)
-        sample = partial(_sample_suffixes, self.min_length, self.depth)
+        sample = partial(_sample_suffixes, self.min_length, self.min_shared, self.depth)
         with scratch_scope(self._spark):
             suffixes = save(texts.mapInArrow(sample, _SUFFIXES), "suffixes")
             if not (size := suffixes.count()):
@@ -176,7 +191,7 @@ def _suffix_array(suffixes: DataFrame) -> DataFrame:
 
 
 def _sample_suffixes(
-    min_length: int, depth: int, batches: Iterator[pa.RecordBatch]
+    min_length: int, min_shared: int, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     reach = min_length - depth + 1
     for block in blocks(batches, 1 << 17):
@@ -186,6 +201,11 @@ def _sample_suffixes(
         first, run_ends = _periodic_runs(texts, hashes[chosen], starts, ends)
         row, chosen, starts, ends = row[first], chosen[first], starts[first], ends[first]
         bounds = {"position": chosen, "start": starts, "end": ends, "run_end": run_ends}
+
+        more_rows, more, *spans = winnow(hashes, texts.offsets, min_shared, min_shared - depth + 1)
+        is_new = _periodic_runs(texts, hashes[more], *spans)[0] & ~np.isin(more, chosen)
+        bounds = {name: np.append(at, more[is_new]) for name, at in bounds.items()}
+        row, chosen = np.append(row, more_rows[is_new]), bounds["position"]
         yield pa.record_batch(
             {
                 "prefix": pa.array(texts.cut(chosen, chosen + depth), pa.binary()),

@@ -1,6 +1,7 @@
 """The suffix index and the removal of repeated bytes against counting all strings."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -25,6 +26,20 @@ def brute_force(texts, length):
     return results
 
 
+def assert_borrowed_within_bounds(cleaned, texts):
+    def shared_with_earlier(length):
+        seen = set()
+        for data in ((text or "").encode() for text in texts):
+            strings = [data[at : at + length] for at in range(len(data) - length + 1)]
+            starts = [at for at, string in enumerate(strings) if string in seen]
+            yield sum(min(b - a, length) for a, b in pairwise([*starts, len(data)]))
+            seen.update(strings)
+
+    found = mapping(cleaned, "doc_id", "n_borrowed").values()
+    for n_borrowed, sure, possible in zip(found, *map(shared_with_earlier, (256, 100))):
+        assert min(sure, 100) <= n_borrowed <= possible
+
+
 def summary(cleaned):
     columns = ["coalesce(kept, X'') AS kept", "n_bytes", "n_removed", "size(removed) AS n_spans"]
     rows = cleaned.selectExpr("doc_id", *columns)
@@ -36,12 +51,15 @@ def test_removal_matches_brute_force(corpus):
     odd = [None, "", "x" * 400, "y" * 401, "z" * 300_000, "ab" * 900 + "c" + "ab" * 150]
     borderline = [f"<{exact}>", f"[{exact}]", f"({exact[1:]})", exact[:200], exact[200:]]
     within = [f"{prose(1, 90)} | {prose(1, 90)}", prose(2, 40) * 5, prose(3, 30_000)]
-    texts = [*odd, *borderline, *within, *patchwork(4, 30, 400)]
-    cleaned = remove_repeated_bytes(with_clashing_columns(corpus(texts)))
+    passages = [f"{prose(-n, n % 3 * 50)}{exact[n : n + 256]}{prose(-n, n % 2)}" for n in range(20)]
+    texts = [*odd, *borderline, *within, *patchwork(4, 30, 400), *passages, "ba" * 128, "z" * 256]
+    cleaned = remove_repeated_bytes(with_clashing_columns(corpus(texts)), min_shared=256)
     assert summary(cleaned) == brute_force(texts, 400)
+    assert_borrowed_within_bounds(cleaned, texts)
 
 
-def test_a_prefix_with_more_contexts_than_a_block_holds(spark, corpus):
+def test_a_prefix_with_more_contexts_than_a_block_holds(spark, corpus, monkeypatch):
+    monkeypatch.setattr("gavelworks.llm.byte_repeats._CROWDED_CONTEXTS", 100)
     passage = prose(0, 8)
     texts = [f"{prose(n, 9)} {passage} {prose(-n - 0.5, 9)}" for n in range(1, 300)]
     texts += patchwork(1, 20, 200, "ab")

@@ -94,7 +94,9 @@ def test_repeated_passages(spark, folder, texts):
 
 
 def test_repeated_bytes(spark, folder, texts):
-    assert tuples(queries.repeated_bytes(spark, folder)) == [
+    cleaned = queries.repeated_bytes(spark, folder)
+    test_byte_repeats.assert_borrowed_within_bounds(cleaned, texts)
+    assert tuples(cleaned.drop("n_borrowed")) == [
         (n, *figures, sha256(kept).hexdigest())
         for n, (kept, *figures) in test_byte_repeats.brute_force(texts, 400).items()
     ]
