@@ -11,9 +11,10 @@ PERMISSIVE = "permissive"
 COPYLEFT = "copyleft"
 RESTRICTED = "restricted"
 PROPRIETARY = "proprietary"
+UNKNOWN = "unknown"
 
-# From the most to the least free.
-CATEGORIES = [PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY]
+# From the most to the least free. Terms that are not known cannot be taken for permissive ones.
+CATEGORIES = [PUBLIC_DOMAIN, PERMISSIVE, UNKNOWN, COPYLEFT, RESTRICTED, PROPRIETARY]
 
 # A sentence with one of these is about licensing even if it is not a known one.
 LEGAL_WORDS = ["licen", "copyright"]
@@ -24,13 +25,30 @@ KEYWORDS = [
     *"available distribut domain permission published released reserved software".split(),
 ]
 
-_UNDENIED = "(?<!not |never |no longer |not be |not been )"
-_OFFERED = f"{_UNDENIED}(?:licensed|released|distributed|published|available)"
-_UNDER = f"{_OFFERED} under (?:the terms of )?(?:the |an? )?"
-_GIVEN_TO = f"{_UNDENIED}(?:released into|placed in(?:to)?|dedicated to|is in)"
+# Stands for "License:" in normalized text.
+LABEL = "license label"
+
+_OFFERED = "(?:licensed|released|distributed|published|available) under"
+_ARTICLE = "(?:either (?:of )?)?(?:the terms of )?(?:the |an? )?"
+_GIVEN_TO = "(?:released into|placed in(?:to)?|dedicated to|is in)"
 _FREE_SOFTWARE = "you can redistribute it and or modify it under the terms of the "
 _FREE_DOCUMENT = "distribute and or modify this document under the terms of the "
-_GRANTED = f"(?:{_UNDER}|{_FREE_SOFTWARE}|spdx license identifier )"
+_TAG = "spdx license identifier "
+# A further licence of a list, straight after the last sentence found. Commas are gone by now, so
+# without a conjunction one must soon follow, except where the match is looked at on its own.
+_NEXT_IN_LIST = (
+    r"\G(?<![0-9]{4}|reserved)(?:\.0| [0-9]\.[0-9])?(?: license)?"
+    r"(?: and or| and| or|\A|(?=(?: [^ ]+){1,4} (?:and|or) )) (?:under )?(?:the |an? )?"
+)
+_GRANTED = (
+    f"(?:(?:{_OFFERED}|governed by|but under) {_ARTICLE}"
+    f"|{_FREE_SOFTWARE}|{_TAG}|{LABEL} (?:the )?|{_NEXT_IN_LIST})"
+)
+_SUBJECT_TO = f"(?:{_GRANTED}|subject to {_ARTICLE})"
+_ANY_GRANT = f"(?:{_OFFERED}|governed by|subject to|{_GIVEN_TO} the public)"
+_FILLER = "(?:any|anymore|at|be|been|being|ever|longer|made|more|now|present|to|yet|[a-z]+ly)"
+_NOT = f"(?:not|cannot|never|neither|nor|no longer|[a-z]+n t) (?:{_FILLER} )*+"
+_NOTHING = f"(?:no part|none|nothing) (?:(?!{_ANY_GRANT}|(?:no part|none|nothing) )[^ ]++ )*+"
 _PUBLISHER = "(?: as published by the free software foundation)?"
 _VERSION = f"(?: license)?{_PUBLISHER}(?: either)? ?(?:version |v ?)?"
 _COMMONS = f"{_GRANTED}(?:cc by|creative commons attribution)"
@@ -42,6 +60,7 @@ _LGPL = f"{_GRANTED}(?:gnu )?(?:lgpl|(?:lesser|library) general public license)"
 
 # Where several fit at one place, the first counts.
 SENTENCES = {
+    "denial": f"(?:{_NOT}|{_NOTHING}){_ANY_GRANT} ",
     "copyright": "copyright (?:c )?[12][0-9]{3}",
     "all_rights_reserved": "all rights reserved",
     "public_domain": f"{_GIVEN_TO} the public domain",
@@ -61,17 +80,20 @@ SENTENCES = {
     "boost_notice": rf"{_GRANTED}(?:boost software license|bsl 1\.0)",
     "boost_grant": "permission is hereby granted free of charge to any person or organization",
     "boost_condition": "the copyright notices in the software and this entire statement",
-    "as_is": "software is provided (?:by (?:[a-z]+ ){1,8})?as is",
+    "as_is": "software is provided (?:by (?:(?!as is|is provided)[^ ]++ )*+)?as is",
     "bsd_0_notice": f"{_GRANTED}(?:0bsd|bsd zero clause|zero clause bsd)",
     "bsd_2_notice": f"{_GRANTED}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_3_notice": f"{_GRANTED}(?:bsd 3 clause|3 clause bsd|new bsd)",
+    "bsd_notice": f"{_GRANTED}bsd",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "used to endorse or promote products derived from this software without",
     "apache_2_notice": f"{_GRANTED}apache{_VERSION}2",
-    "mpl_2_notice": f"(?:{_GRANTED}|subject to the terms of the )(?:mpl|mozilla public){_VERSION}2",
+    "artistic_notice": f"{_GRANTED}artistic",
+    "mpl_1_1_notice": rf"{_SUBJECT_TO}(?:mpl|mozilla public){_VERSION}1\.1",
+    "mpl_2_notice": f"{_SUBJECT_TO}(?:mpl|mozilla public){_VERSION}2",
     "epl_1_notice": f"{_GRANTED}(?:epl|eclipse public){_VERSION}1",
     "epl_2_notice": f"{_GRANTED}(?:epl|eclipse public){_VERSION}2",
     "eupl_notice": f"{_GRANTED}(?:eupl|european union public license)",
@@ -79,7 +101,9 @@ SENTENCES = {
     "odbl_notice": f"{_GRANTED}(?:odbl|(?:open data commons )?open database license)",
     "agpl_3_notice": f"{_GRANTED}(?:gnu )?(?:agpl|affero general public license){_VERSION}3",
     "lgpl_2_1_notice": rf"{_LGPL}{_VERSION}2\.1",
+    "lgpl_2_notice": f"{_LGPL}{_VERSION}2",
     "lgpl_3_notice": f"{_LGPL}{_VERSION}3",
+    "lgpl_notice": _LGPL,
     "gpl_2_notice": f"{_GPL}{_VERSION}2",
     "gpl_3_notice": f"{_GPL}{_VERSION}3",
     "gpl_notice": _GPL,
@@ -90,11 +114,20 @@ SENTENCES = {
     "cc_by_nd_notice": f"{_COMMONS} {_NO_DERIVATIVES}",
     "cc_by_sa_notice": f"{_COMMONS} {_SHARE_ALIKE}",
     "cc_by_notice": _COMMONS,
+    "busl_notice": f"{_GRANTED}(?:busl|business source license)",
+    "elastic_notice": f"{_GRANTED}elastic",
+    "sspl_notice": f"{_GRANTED}(?:sspl|server side public license)",
+    "commons_clause": "commons clause",
+    "proprietary_notice": f"{_GRANTED}(?:licenseref )?(?:commercial|proprietary)",
+    "other_notice": f"(?:{_TAG}|licensed under (?>{_ARTICLE})(?!following|license|this))[^ ]+",
     "apache_2_title": r"apache license version 2\.0 january 2004",
     "apache_terms": "terms and conditions for use reproduction and distribution",
     "agpl_3_title": "gnu affero general public license version 3 19 november 2007",
     "lgpl_2_1_title": r"gnu lesser general public license version 2\.1 february 1999",
+    "lgpl_2_title": "gnu library general public license version 2 june 1991",
     "lgpl_3_title": "gnu lesser general public license version 3 29 june 2007",
+    "gfdl_title": r"gnu free documentation license version 1\.[0-9] (?:3 )?november 200[28]",
+    "gpl_1_title": "gnu general public license version 1 february 1989",
     "gpl_2_title": "gnu general public license version 2 june 1991",
     "gpl_3_title": "gnu general public license version 3 29 june 2007",
     "verbatim_copies": "everyone is permitted to copy and distribute verbatim copies",
@@ -116,6 +149,7 @@ RULES = [
     Rule("BSD-2-Clause", PERMISSIVE, "bsd_grant bsd_source bsd_binary"),
     Rule("BSD-3-Clause", PERMISSIVE, "bsd_3_notice"),
     Rule("BSD-2-Clause", PERMISSIVE, "bsd_2_notice"),
+    Rule("BSD", PERMISSIVE, "bsd_notice"),
     Rule("MIT", PERMISSIVE, "mit_grant mit_condition"),
     Rule("MIT-0", PERMISSIVE, "mit_grant as_is"),
     Rule("MIT", PERMISSIVE, "mit_notice"),
@@ -130,6 +164,10 @@ RULES = [
     Rule("BSL-1.0", PERMISSIVE, "boost_notice"),
     Rule("Apache-2.0", PERMISSIVE, "apache_2_title apache_terms"),
     Rule("Apache-2.0", PERMISSIVE, "apache_2_notice"),
+    Rule("Artistic", COPYLEFT, "artistic_notice"),
+    # This notice goes on to name the first developer, with all rights reserved.
+    Rule("MPL-1.1", COPYLEFT, "mpl_1_1_notice(?: unknown)*+(?: copyright)? all_rights_reserved"),
+    Rule("MPL-1.1", COPYLEFT, "mpl_1_1_notice"),
     Rule("MPL-2.0", COPYLEFT, "mpl_2_notice"),
     Rule("EPL-1.0", COPYLEFT, "epl_1_notice"),
     Rule("EPL-2.0", COPYLEFT, "epl_2_notice"),
@@ -138,15 +176,21 @@ RULES = [
     Rule("ODbL", COPYLEFT, "odbl_notice"),
     Rule("AGPL-3.0", COPYLEFT, "agpl_3_title copyright verbatim_copies"),
     Rule("LGPL-2.1", COPYLEFT, "lgpl_2_1_title copyright verbatim_copies"),
+    Rule("LGPL-2.0", COPYLEFT, "lgpl_2_title copyright verbatim_copies"),
     Rule("LGPL-3.0", COPYLEFT, "lgpl_3_title copyright verbatim_copies"),
+    Rule("GFDL", COPYLEFT, "gfdl_title copyright verbatim_copies"),
+    Rule("GPL-1.0", COPYLEFT, "gpl_1_title copyright verbatim_copies"),
     Rule("GPL-2.0", COPYLEFT, "gpl_2_title copyright verbatim_copies"),
     Rule("GPL-3.0", COPYLEFT, "gpl_3_title copyright verbatim_copies"),
     Rule("AGPL-3.0-or-later", COPYLEFT, "agpl_3_notice or_later"),
     Rule("AGPL-3.0", COPYLEFT, "agpl_3_notice"),
     Rule("LGPL-2.1-or-later", COPYLEFT, "lgpl_2_1_notice or_later"),
     Rule("LGPL-2.1", COPYLEFT, "lgpl_2_1_notice"),
+    Rule("LGPL-2.0-or-later", COPYLEFT, "lgpl_2_notice or_later"),
+    Rule("LGPL-2.0", COPYLEFT, "lgpl_2_notice"),
     Rule("LGPL-3.0-or-later", COPYLEFT, "lgpl_3_notice or_later"),
     Rule("LGPL-3.0", COPYLEFT, "lgpl_3_notice"),
+    Rule("LGPL", COPYLEFT, "lgpl_notice"),
     Rule("GPL-2.0-or-later", COPYLEFT, "gpl_2_notice or_later"),
     Rule("GPL-2.0", COPYLEFT, "gpl_2_notice"),
     Rule("GPL-3.0-or-later", COPYLEFT, "gpl_3_notice or_later"),
@@ -162,11 +206,19 @@ RULES = [
     Rule("Unlicense", PUBLIC_DOMAIN, "public_domain anyone_is_free"),
     Rule("Unlicense", PUBLIC_DOMAIN, "unlicense_notice"),
     Rule("Public-Domain", PUBLIC_DOMAIN, "public_domain"),
+    Rule("BUSL", RESTRICTED, "busl_notice"),
+    Rule("Elastic", RESTRICTED, "elastic_notice"),
+    Rule("SSPL", RESTRICTED, "sspl_notice"),
+    Rule("Commons-Clause", RESTRICTED, "commons_clause"),
+    Rule("Proprietary", PROPRIETARY, "proprietary_notice"),
     Rule("All-Rights-Reserved", PROPRIETARY, "all_rights_reserved"),
 ]
 
 # Sentences that may head any rule. Rights reserved there are granted by the licence that follows.
 PREAMBLE = ["copyright", "all_rights_reserved"]
 
+# The sentence that offers a text under terms for which there is no rule.
+OTHER_TERMS = "other_notice"
+
 # Sentences that, without any other, are no sign of a licence.
-INCIDENTAL = ["copyright", "or_later"]
+INCIDENTAL = ["copyright", "denial", "or_later"]

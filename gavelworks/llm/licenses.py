@@ -3,8 +3,8 @@
 A text is split into sentences, and those with a legal keyword are normalized and mapped to the
 identifiers of known licence sentences. The sequence of identifiers is then matched against ordered
 rules (German, Manabe and Inoue, "A sentence-matching method for automatic license identification",
-2010). Line breaks, comment marks, case and punctuation inside a sentence do not matter. Each licence
-of an SPDX expression counts as a sentence of its own.
+2010). Line breaks, comment marks, case and punctuation inside a sentence do not matter. Each
+licence of a list or an SPDX expression counts as a sentence of its own, and so does a denial.
 """
 
 from functools import reduce
@@ -17,15 +17,16 @@ from gavelworks.llm.license_rules import (
     CATEGORIES,
     INCIDENTAL,
     KEYWORDS,
+    LABEL,
     LEGAL_WORDS,
+    OTHER_TERMS,
     PREAMBLE,
     RULES,
     SENTENCES,
+    UNKNOWN,
     Rule,
 )
 
-UNKNOWN = "unknown"
-
 # A full stop before white space, unless it shortens "version"; or a line without any word.
 _SENTENCE_END = r"\.(?<!\bv\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 _NOT_A_WORD = r"(?:[^\p{L}\p{N}.]|(?<![0-9])\.|\.(?![0-9]))++"
@@ -42,9 +43,12 @@ def sentence_ids(text: Column) -> Column:
     """The known sentences of a text in order, with `unknown` for other ones about licensing."""
 
     def identify(sentence: Column) -> Column:
-        ids = _recognize(sentence, list(SENTENCES.items()))
-        is_unknown = (F.size(ids) == 0) & _mentions(sentence, LEGAL_WORDS)
-        return F.when(is_unknown, F.array(F.lit(UNKNOWN))).otherwise(ids)
+        def or_unknown(ids: Column) -> Column:
+            says_nothing = F.size(F.array_remove(ids, "denial")) == 0
+            is_unknown = says_nothing & _mentions(sentence, LEGAL_WORDS)
+            return F.when(is_unknown, F.array_append(ids, UNKNOWN)).otherwise(ids)
+
+        return let(_recognize(sentence, list(SENTENCES.items())), or_unknown)
 
     def scan(lowered: Column) -> Column:
         sentences = F.split(_tag_each_operand(lowered), _SENTENCE_END)
@@ -58,22 +62,23 @@ def sentence_ids(text: Column) -> Column:
 def scan_licenses(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """Every row's `doc_id`, `licenses` in order of appearance, `category` and `sentence_ids`.
 
-    The category is the least free among the licences, also where the text offers a choice. Without
-    a licence it is `unknown` if the text has sentences about licensing that are unrecognized or fit
-    no rule, and otherwise `none`, as for a null or empty text. Each row is judged alone and whole,
-    whatever its id.
+    The category is the least free among the licences, also where the text offers a choice. Terms
+    that no rule knows make it `unknown` at best. Without a licence it is `unknown` if the text has
+    other sentences about licensing, and otherwise `none`, as for a null or empty text. Each row is
+    judged alone and whole, whatever its id and length, and an empty table stays empty.
     """
-    preamble = f"(?:(?:{'|'.join(PREAMBLE)}) ){{0,16}}"
+
+    def applies(kind: str) -> Column:
+        names = F.lit([rule.license for rule in rules if rule.category == kind])
+        has_other_terms = F.array_contains("sentence_ids", OTHER_TERMS) & F.lit(kind == UNKNOWN)
+        return F.arrays_overlap("licenses", names.cast("array<string>")) | has_other_terms
+
+    preamble = "".join(f"(?:{name} )?" for name in PREAMBLE)
     patterns = [(rule.license, preamble + rule.sentences) for rule in rules]
-    licenses = F.array_distinct(_recognize(F.array_join("sentence_ids", " "), patterns))
-    names = {kind: [rule.license for rule in rules if rule.category == kind] for kind in CATEGORIES}
+    licenses = F.array_distinct(_recognize(_folded(F.array_join("sentence_ids", " ")), patterns))
     is_about_licensing = F.size(F.array_except("sentence_ids", F.lit(INCIDENTAL))) > 0
     category = F.coalesce(
-        *(
-            F.when(F.arrays_overlap("licenses", F.lit(names[kind])), kind)
-            for kind in reversed(CATEGORIES)
-            if names[kind]
-        ),
+        *(F.when(applies(kind), kind) for kind in reversed(CATEGORIES)),
         F.when(is_about_licensing, UNKNOWN).otherwise("none"),
     )
     return (
@@ -83,6 +88,13 @@ def scan_licenses(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     )
 
 
+def _folded(ids: Column) -> Column:
+    """Any number of copyright holders in a row as one, with the rights that any has reserved."""
+    holder, reserved = PREAMBLE
+    rest = F.regexp_replace(ids, rf"\b{reserved}(?: (?:{holder}|{reserved})\b)++", reserved)
+    return F.regexp_replace(rest, rf"\b{holder}(?: {holder}\b)++", holder)
+
+
 def _mentions(text: Column, words: list[str]) -> Column:
     return reduce(lambda a, b: a | b, (text.contains(word) for word in words))
 
@@ -95,7 +107,8 @@ def _tag_each_operand(text: Column) -> Column:
 
 def _normalize(sentence: Column) -> Column:
     spelled_out = F.regexp_replace(sentence, r"\+(?<=[0-9]\+)", " or later")
-    words = F.trim(F.regexp_replace(spelled_out, _NOT_A_WORD, " "))
+    labeled = F.regexp_replace(spelled_out, r"\blicen[cs]e[\"']?\s*+[:=]", f"{LABEL} ")
+    words = F.trim(F.regexp_replace(labeled, _NOT_A_WORD, " "))
     return F.replace(words, F.lit("licenc"), F.lit("licens"))
 
 

@@ -1,5 +1,8 @@
 """Licence notices and headers with hand-written answers. The copyright holders are made up."""
 
+import random
+
+from gavelworks.llm.license_rules import PREAMBLE, RULES
 from gavelworks.llm.licenses import scan_licenses
 from tests.llm.samples import prose, with_clashing_columns
 from tests.support import mapping, tuples
@@ -51,6 +54,10 @@ The copyright notices in the Software and this entire statement must be included
 GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
 the GNU Free Documentation License, Version 1.3."""
 TAG = "// SPDX-License-Identifier:"
+HOLDER = "Copyright 2020 Example Works. All rights reserved.\n"
+MPL_1_1 = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+"License"). See the License for the specific language. The Initial Developer is Example Works.
+Portions created by it are Copyright (C) ______. All Rights Reserved."""
 
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
@@ -98,6 +105,34 @@ CASES = {
     "Licensed under the Mitigation Terms.": ([], "unknown"),
     "They studied software at MIT. Sie kam mit dem Zug.": ([], "none"),
     f"{prose(0, 100_000)}{'-' * 100_000} Released under the ISC license": (["ISC"], "permissive"),
+    **{HOLDER * count + MIT: (["MIT"], "permissive") for count in (8, 9, 5000)},
+    HOLDER * 5000: (["All-Rights-Reserved"], "proprietary"),
+    f'{ISC_GRANT}. The software is provided by {"them and " * 30}us "as is".': (
+        ["0BSD"],
+        "permissive",
+    ),
+    f"{TAG} MIT AND LicenseRef-Proprietary": (["MIT", "Proprietary"], "proprietary"),
+    f"{TAG} MIT AND SSPL-1.0": (["MIT", "SSPL"], "restricted"),
+    f"{TAG} MIT AND Unheard-Of-1.0": (["MIT"], "unknown"),
+    "Released under MIT. The data is licensed under our Site Terms.": (["MIT"], "unknown"),
+    "Licensed under MIT with the Commons Clause.": (["MIT", "Commons-Clause"], "restricted"),
+    "It isn't licensed under the MIT License.": ([], "unknown"),
+    "It is not currently licensed under the MIT and GPL licenses.": ([], "unknown"),
+    "No part of this work is released under the MIT License.": ([], "unknown"),
+    "It is not licensed under MIT but under the GPL.": (["GPL"], "copyleft"),
+    "It is not a toy, and is licensed under the MIT License.": (["MIT"], "permissive"),
+    "Dual licensed under the MIT and GPL licenses.": (["MIT", "GPL"], "copyleft"),
+    "Released under the MIT, BSD, and GPL Licenses.": (["MIT", "BSD", "GPL"], "copyleft"),
+    "Licensed under either Apache 2.0 or the MIT license": (["Apache-2.0", "MIT"], "permissive"),
+    "Copyright 2020 MIT and others.": ([], "none"),
+    f"{HOLDER}Use of this source code is governed by a BSD-style license.": (["BSD"], "permissive"),
+    MPL_1_1: (["MPL-1.1"], "copyleft"),
+    "License: CC BY-NC 4.0": (["CC-BY-NC"], "restricted"),
+    f"It is licensed under the following license:\n{MIT}": (["MIT"], "permissive"),
+    f"GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991\n{GNU_OPENING}": (
+        ["LGPL-2.0"],
+        "copyleft",
+    ),
     "": ([], "none"),
     None: ([], "none"),
 }
@@ -108,6 +143,43 @@ def test_notices_and_headers_are_recognized(corpus):
     assert found == dict(enumerate(CASES.values()))
 
 
+def walk_rules(ids):
+    """The licences that a walk over sentence ids finds, trying each rule at each place."""
+    at, rules = 0, [(rule.license, rule.sentences.split()) for rule in RULES]
+    while at < len(ids):
+        body = next((n for n in range(at, len(ids)) if ids[n] not in PREAMBLE), at)
+        tries = ((name, own, start) for start in (body, at) for name, own in rules)
+        fits = ((name, n + len(own)) for name, own, n in tries if ids[n : n + len(own)] == own)
+        name, at = next(fits, (None, at + 1))
+        yield from filter(None, [name])
+
+
+def test_generated_texts_give_their_sentences_and_the_licences_of_a_plain_walk(corpus):
+    passages = {
+        HOLDER: PREAMBLE,
+        "Copyright (c) 1999 Someone": ["copyright"],
+        BSD_GRANT + BSD_SOURCE: [*PREAMBLE, "bsd_grant", "bsd_source"],
+        BSD_BINARY: ["bsd_binary"],
+        BSD_BINARY + BSD_ENDORSEMENT: ["bsd_binary", "bsd_endorsement"],
+        MIT: ["mit_grant", "mit_condition"],
+        GPL: ["gpl_2_notice", "or_later"],
+        GPL_FILE: ["gpl_3_title", "copyright", "verbatim_copies"],
+        ISC_GRANT: ["isc_grant"],
+        AS_IS: ["as_is"],
+        f"{TAG} Zlib OR Other-1.0": ["zlib_notice", "other_notice"],
+        "It was never released under the MIT licence": ["denial", "unknown"],
+        "See LICENSE": ["unknown"],
+        prose(1, 30): [],
+    }
+    draw = random.Random(1)
+    texts = [draw.choices(list(passages), k=draw.randint(1, 9)) for _ in range(400)]
+    ids = [[name for passage in text for name in passages[passage]] for text in texts]
+    found = scan_licenses(corpus(["\n\n".join(text) for text in texts]))
+    assert mapping(found, "doc_id", "sentence_ids", "licenses") == {
+        n: (own, list(dict.fromkeys(walk_rules(own)))) for n, own in enumerate(ids)
+    }
+
+
 def test_the_sentences_are_reported_in_order(corpus):
     found = tuples(scan_licenses(corpus([BSD_GRANT + BSD_SOURCE + "See LICENSE."])), "sentence_ids")
     assert found == [(["copyright", "all_rights_reserved", "bsd_grant", "bsd_source", "unknown"],)]
