@@ -5,31 +5,40 @@ match contains one of them unchanged. All pieces are searched at once with an Ah
 automaton, and the text around a hit is verified with Myers' bit-parallel edit distance.
 
 Both sides are compared case-folded, with each run of white space as one space. Null and blank texts
-match nothing, on either side. The corpus is only scanned, never shuffled: the benchmark travels to
-it in blocks of bounded size, one scan each. A long text is searched in overlapping sections, so the
-memory for hits and hashes does not grow with it.
+match nothing, on either side. The corpus is scanned once and never shuffled. The benchmark lies in
+the shared folder in blocks of bounded size, of which a task holds one at a time. A long text is
+searched in overlapping sections, and hits are expanded in steps, so neither a text's length nor the
+number of items that share a wording adds to the memory.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property, lru_cache, partial
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gavelworks.llm.arrays import blocks, offsets_of, owners, runs, scramble, window_hashes
-from gavelworks.llm.staging import broadcast, identity, save, unused_name
+from gavelworks.llm.staging import identity, save, unused_name
+from gavelworks.sources.folders import Folder, scratch_path
 
 _GRAM = 4
 _SLOTS_PER_GRAM_BITS = 4
 _CHARS_PER_FILTER_STEP = 1 << 19
 _SECTION_CHARS = 1 << 17
+_PAIRS_PER_STEP = 1 << 15
+_BUFFER_BYTES = 1 << 26
+
+# A piece of so many items is avoided, if each of them can do with pieces of at least this length.
+_CROWDED_USES = 16
+_MIN_PIECE_CHARS = 5
 
 # Repetitive text offers the same region for verification over and over.
 _REMEMBERED_REGIONS = 4096
@@ -66,10 +75,19 @@ def best_distance(pattern: str, text: str) -> int:
 
 
 class Matcher:
-    """Searches texts for a block of normalized, non-empty items."""
+    """Searches texts for a block of normalized, non-empty items.
+
+    An item of fewer than `min_chars` is found only in a text that is no longer than a match can be.
+    """
 
-    def __init__(self, items: list[str], error_rate: float, section_chars: int = _SECTION_CHARS):
-        self._items = items
+    def __init__(
+        self,
+        items: list[str],
+        error_rate: float,
+        section_chars: int = _SECTION_CHARS,
+        min_chars: int = 0,
+    ):
+        self._items, self._min_chars = items, min_chars
         self._lengths = np.array([len(item) for item in items])
         self._budgets = (error_rate * self._lengths).astype(np.int64)
         self._longest_match = int((self._lengths + self._budgets).max())
@@ -89,18 +107,24 @@ class Matcher:
         """Text, item and region to verify. Sections overlap so that each match lies within one."""
         for first in range(0, len(joined), self._section_chars):
             section = joined[first : first + self._section_chars + self._longest_match]
-            regions = self._regions(section, np.clip(offsets - first, 0, len(section)))
-            promising = regions[self._share_enough_grams(section, regions)]
-            for text, item, start, end in promising.tolist():
-                yield text, item, section[start:end]
+            grams = _gram_hashes(section)
+            for regions in self._regions(section, offsets - first):
+                promising = regions[self._share_enough_grams(grams, regions)]
+                for text, item, start, end in promising.tolist():
+                    yield text, item, section[start:end]
 
     @cached_property
     def _pieces(self) -> tuple[ahocorasick.Automaton, np.ndarray, np.ndarray]:
         """An automaton of numbered pieces, and for each the items and places where it ends."""
+
+        def even_cuts() -> Iterator[tuple[str, list[tuple[int, int]]]]:
+            for item, count in zip(self._items, (self._budgets + 1).tolist()):
+                yield item, list(pairwise(len(item) * piece // count for piece in range(count + 1)))
+
         uses = defaultdict(list)
-        for number, (item, budget) in enumerate(zip(self._items, self._budgets.tolist())):
-            cuts = (len(item) * piece // (budget + 1) for piece in range(budget + 2))
-            for start, end in pairwise(cuts):
+        n_uses = Counter(item[start:end] for item, cuts in even_cuts() for start, end in cuts)
+        for number, (item, cuts) in enumerate(even_cuts()):
+            for start, end in _rare_cuts(cuts, [n_uses[item[a:b]] for a, b in cuts]):
                 uses[item[start:end]].append((number, end))
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, piece in enumerate(uses):
@@ -109,19 +133,24 @@ class Matcher:
         offsets = offsets_of(np.array([len(places) for places in uses.values()]))
         return automaton, offsets, np.array(list(chain.from_iterable(uses.values())))
 
-    def _regions(self, joined: str, offsets: np.ndarray) -> np.ndarray:
+    def _regions(self, section: str, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of text, item, start and end: where a match around a piece's hit would lie."""
         automaton, first_use, uses = self._pieces
-        hits = np.fromiter(chain.from_iterable(automaton.iter(joined)), np.int64)
+        hits = np.fromiter(chain.from_iterable(automaton.iter(section)), np.int64)
         last_char, piece = hits.reshape(-1, 2).T
-        n_uses = np.diff(first_use)[piece]
-        item, piece_end = uses[runs(first_use[piece], n_uses)].T
-        last_char = np.repeat(last_char, n_uses)
-        text = np.searchsorted(offsets, last_char, side="right") - 1
-        aligned, budget = last_char + 1 - piece_end, self._budgets[item]
-        start = np.maximum(aligned - budget, offsets[text])
-        end = np.minimum(aligned + self._lengths[item] + budget, offsets[text + 1])
-        return np.unique(np.column_stack([text, item, start, end]), axis=0)
+        first_pair = offsets_of(first_use[piece + 1] - first_use[piece])
+        bounds, text_lengths = np.clip(offsets, 0, len(section)), np.diff(offsets)
+        for first in range(0, first_pair[-1], _PAIRS_PER_STEP):
+            pair = np.arange(first, min(first + _PAIRS_PER_STEP, first_pair[-1]))
+            hit = np.searchsorted(first_pair, pair, side="right") - 1
+            item, piece_end = uses[first_use[piece[hit]] + pair - first_pair[hit]].T
+            text = np.searchsorted(offsets, last_char[hit], side="right") - 1
+            aligned, budget = last_char[hit] + 1 - piece_end, self._budgets[item]
+            length = self._lengths[item]
+            start = np.maximum(aligned - budget, bounds[text])
+            end = np.minimum(aligned + length + budget, bounds[text + 1])
+            counts = (length >= self._min_chars) | (text_lengths[text] <= length + budget)
+            yield np.unique(np.column_stack([text, item, start, end])[counts], axis=0)
 
     @cached_property
     def _gram_table(self) -> np.ndarray:
@@ -131,10 +160,10 @@ class Matcher:
         table[_slots(table, _gram_hashes("".join(self._items)) + salts)] = True
         return table
 
-    def _share_enough_grams(self, joined: str, regions: np.ndarray) -> np.ndarray:
+    def _share_enough_grams(self, grams: np.ndarray, regions: np.ndarray) -> np.ndarray:
         """Spares chance hits the verification: one edit spoils at most `_GRAM` grams."""
         _, item, start, end = regions.T
-        grams, table, shared = _gram_hashes(joined), self._gram_table, np.zeros(len(item), np.int64)
+        table, shared = self._gram_table, np.zeros(len(item), np.int64)
         step = offsets_of(end - start)[:-1] // _CHARS_PER_FILTER_STEP
         for some in (step == number for number in np.unique(step)):
             sizes = (end - start)[some]
@@ -147,25 +176,24 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.1,
-    block_chars: int = 1_000_000,
+    min_chars: int = 20,
+    block_chars: int = 4_000_000,
 ) -> DataFrame:
     """Each `document` (its `identity`) and `item_id` that match, with their edit `distance`.
 
-    An item may differ by `error_rate` edits per character, rounded down. `benchmark` has `item_id`
-    and `text`; about `block_chars` characters of it are broadcast at a time.
+    `benchmark` has `item_id` and `text`. An item may differ by `error_rate` edits per character,
+    rounded down. One of fewer than `min_chars`, such as "no", would be in most texts by chance, so
+    it matches only a document that consists of it. Either table may be empty.
+
+    A block of `block_chars` takes about a hundred times that much memory. Reading and normalizing
+    the corpus is done once; searching it, once for each block.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1")
-    spark = documents.sparkSession
     texts = documents.select(identity("text").alias("document"), "text")
     shape = StructType([texts.schema["document"]]).add("item_id", "long").add("distance", "long")
-    leaks = texts.select("document", *(F.lit(0).cast("long").alias(x) for x in shape.names[1:]))
-    leaks = leaks.limit(0)
-    for item_ids, items in _benchmark_blocks(benchmark, block_chars):
-        shared = broadcast(spark, (item_ids, Matcher(items, error_rate)))
-        leaks = leaks.union(save(texts.mapInArrow(partial(_search, shared), shape), "leaks"))
-        shared.unpersist()
-    return leaks
+    search = partial(_search, _benchmark_blocks(benchmark, block_chars), error_rate, min_chars)
+    return save(texts.mapInArrow(search, shape), "leaks")
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -193,29 +221,63 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return documents.join(leaking, identity("text") == F.col(key), "left_anti")
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[pa.Array, list]]:
-    """Ids and normalized texts, fetched one block at a time."""
+def _benchmark_blocks(benchmark: DataFrame, block_chars: int) -> list[str]:
+    """Write the distinct items in blocks, and return where the executors find each."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    n_blocks = -(-(items.select(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
-    for block in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).collect()
-        if usable := {(row.item_id, text) for row in rows if (text := normalize(row.text))}:
-            item_ids, texts = zip(*usable)
-            yield pa.array(item_ids, pa.int64()), list(texts)
-
-
-def _search(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids, matcher = shared.value
+    n_blocks = (items.select(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    folder = Folder(spark, scratch_path(spark, "benchmark"))
+    placed = items.distinct().withColumn("block", block).repartition("block")
+    placed.write.parquet(folder.path, partitionBy="block")
+    return [(folder / name).uri for name in folder.names()]
+
+
+def _search(
+    uris: list[str], error_rate: float, min_chars: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """With several blocks, texts are buffered so that loading each is worth its while."""
+
+    @lru_cache(1)
+    def load(uri: str) -> tuple[pa.Array, Matcher | None]:
+        files, path = FileSystem.from_uri(uri)
+        rows = zip(*pq.read_table(path, filesystem=files, partitioning=None).to_pydict().values())
+        usable = list({(item_id, item) for item_id, text in rows if (item := normalize(text))})
+        items = [item for _, item in usable]
+        matcher = Matcher(items, error_rate, min_chars=min_chars) if items else None
+        return pa.array([item_id for item_id, _ in usable], pa.int64()), matcher
+
+    for buffer in _normalized(batches, _BUFFER_BYTES if len(uris) > 1 else 0):
+        for item_ids, matcher in map(load, uris):
+            for documents, texts in buffer if matcher else ():
+                if found := matcher.search(texts):
+                    text, item = np.array(list(found)).T
+                    columns = documents.take(text), item_ids.take(item), list(found.values())
+                    yield pa.record_batch(list(columns), ["document", "item_id", "distance"])
+
+
+def _normalized(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[list[tuple]]:
+    """Blocks of documents with their normalized texts, as many at a time as exceed `n_bytes`."""
+    buffer, size = [], 0
     for block in blocks(batches, _SECTION_CHARS):
-        if found := matcher.search([normalize(text) for text in block["text"].to_pylist()]):
-            text, item = np.array(list(found)).T
-            yield pa.record_batch(
-                {
-                    "document": block["document"].take(text),
-                    "item_id": item_ids.take(item),
-                    "distance": list(found.values()),
-                }
-            )
+        buffer.append((block["document"], [*map(normalize, block["text"].to_pylist())]))
+        if (size := size + block.nbytes) > n_bytes:
+            yield buffer
+            buffer, size = [], 0
+    yield from filter(None, [buffer])
+
+
+def _rare_cuts(cuts: list[tuple[int, int]], n_uses: list[int]) -> list[tuple[int, int]]:
+    """As many pieces, kept out of wording that many items share. Any disjoint ones will do."""
+    if max(n_uses) < _CROWDED_USES:
+        return cuts
+    stretches = groupby(zip(cuts, n_uses), lambda piece: piece[1] < _CROWDED_USES)
+    rare = [[cut for cut, _ in pieces] for is_rare, pieces in stretches if is_rare]
+    for size in range(cuts[0][1], _MIN_PIECE_CHARS - 1, -1):
+        starts = [at for own in rare for at in range(own[0][0], own[-1][1] - size + 1, size)]
+        if len(starts) >= len(cuts):
+            return [(start, start + size) for start in starts[: len(cuts)]]
+    return cuts
 
 
 def _gram_hashes(text: str) -> np.ndarray:

@@ -113,6 +113,41 @@ def test_the_report_names_items_and_distances(corpus, frame, block_chars):
     assert tuples(clean, "doc_id", "text") == [(4, QUESTION[:-7]), (5, None), (6, "")]
 
 
+@pytest.mark.parametrize("n_own_words", [3, 25])
+def test_items_that_share_their_opening_take_little_memory_and_lose_no_match(n_own_words):
+    opening = "read the passage below and answer the question that follows it. "
+    items = [opening + prose(n, n_own_words) for n in range(1000)]
+    leak = corrupted(random.Random(1), items[7], 5)
+    matcher = Matcher(items, 0.1)
+    assert matcher.search([leak]) == {
+        (0, n): distance
+        for n, item in enumerate(items)
+        if (distance := best_distance(item, leak)) <= len(item) // 10
+    }
+    tracemalloc.start()
+    try:
+        assert matcher.search([(opening[:40] + "#" * 60) * 100]) == {}
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_tiny_item_matches_only_a_document_that_consists_of_it(corpus, frame):
+    documents, benchmark = corpus([" NO\n", "No, not at all."]), frame(ITEMS, [(1, "no")])
+    assert tuples(find_leaks(documents, benchmark), "document.doc_id") == [(0,)]
+    assert find_leaks(documents, benchmark, min_chars=0).count() == 2
+
+
+def test_one_scan_of_the_corpus_serves_many_blocks(spark, corpus, frame, tmp_path, event_log):
+    items = [(n, prose(n, 20)) for n in range(30)]
+    corpus([f"<{text}>" for _, text in items]).write.parquet(str(tmp_path / "corpus"))
+    documents = spark.read.parquet(str(tmp_path / "corpus"))
+    with event_log() as events:
+        leaks = find_leaks(documents, frame(ITEMS, items), block_chars=300)
+    assert sum(task["Input Metrics"]["Records Read"] for task in events.tasks) == 30
+    assert tuples(leaks, "document.doc_id", "item_id") == [(n, n) for n in range(30)]
+
+
 def test_an_item_is_not_pieced_together_from_neighboring_texts():
     item = QUESTION.lower()
     assert Matcher([item], 0.1).search([item[:30], item[30:]]) == {}
