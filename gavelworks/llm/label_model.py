@@ -19,13 +19,15 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
     Labelers are taken to err independently (Dawid and Skene, 1979). The steps alternate between
     each row's probability of being true and each labeler's expected share of right votes. Both
-    classes start out equally likely, so a labeler that only ever votes alone keeps its prior.
+    classes start out equally likely, so a labeler that only ever votes alone keeps its prior. None
+    is taken to be worse than chance, or a labeler that only ever objects could be turned around.
     """
     accuracies = np.full(votes.shape[1], PRIOR_ACCURACY)
     for _ in range(_MAX_STEPS):
         truth = posterior(votes, accuracies)[:, None]
         right = counts @ ((votes > 0) * truth + (votes < 0) * (1 - truth))
         updated = (right + _PRIOR_VOTES * PRIOR_ACCURACY) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        updated = np.maximum(updated, 0.5)
         accuracies, change = updated, np.abs(updated - accuracies).max()
         if change < _TOLERANCE:
             break

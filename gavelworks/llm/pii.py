@@ -21,9 +21,12 @@ from gavelworks.llm import label_model, pii_labelers
 from gavelworks.llm.pii_labelers import KINDS
 from gavelworks.llm.staging import identity, save
 
-_CONTEXT_CHARS = 40
+_THREE_WORDS = r"\A(?:\P{L}*+\p{L}++){0,3}+\P{L}*+"
 _CHUNK_CHARS = 256
 
+# How likely a candidate is taken to be personal data if it gets no vote at all.
+_UNVOTED_LABEL = 0.1
+
 
 @dataclass(frozen=True)
 class SpanClassifier:
@@ -31,11 +34,10 @@ class SpanClassifier:
 
     accuracies: dict[str, float]
     weights: dict[str, float]
-    bias: float
 
     def probability(self) -> Column:
         """How likely a row of `labeled_candidates` is personal data."""
-        score = sum((weight * F.col(name) for name, weight in self.weights.items()), self.bias)
+        score = sum(weight * F.col(name) for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-score))
 
 
@@ -51,25 +53,24 @@ def labeled_candidates(documents: DataFrame) -> DataFrame:
 def train_classifier(candidates: DataFrame) -> SpanClassifier:
     """Fit the label model, then the classifier, on all of the `labeled_candidates`.
 
-    The classifier also sees each example with one vote hidden at a time. That teaches it what the
-    traits and the other votes say where a labeler misses, instead of just repeating the votes.
+    The classifier sees each example with its votes, and again with all of them hidden. That teaches
+    it what the traits say where every labeler misses, instead of just repeating the votes. There is
+    no common intercept, so a kind that is nearly always personal vouches for no other.
     """
     labelers, traits = list(pii_labelers.votes()), list(pii_labelers.traits())
     names, n_votes = labelers + traits, len(labelers)
     table = np.array(sorted(candidates.groupBy(*names).count().collect()), float)
     table = table.reshape(-1, len(names) + 1)
-    table = table[table[:, :n_votes].any(axis=1)]
-    features, counts = np.column_stack([table[:, :-1], np.ones(len(table))]), table[:, -1]
+    features, counts = table[:, :-1], table[:, -1]
 
     accuracies = label_model.estimate_accuracies(features[:, :n_votes], counts)
-    soft_labels = label_model.posterior(features[:, :n_votes], accuracies)
-    views = np.vstack([features * shown for shown in 1 - np.eye(n_votes, features.shape[1])])
-    prior = np.pad(label_model.log_odds(accuracies), (0, len(traits) + 1))
-    has_vote = views[:, :n_votes].any(axis=1)
-    shares = np.tile(counts / n_votes, n_votes) * has_vote
-    fitted = label_model.fit_logistic(views, np.tile(soft_labels, n_votes), shares, prior)
-    *weights, bias = fitted.tolist()
-    return SpanClassifier(dict(zip(labelers, accuracies.tolist())), dict(zip(names, weights)), bias)
+    posterior = label_model.posterior(features[:, :n_votes], accuracies)
+    soft_labels = np.where(features[:, :n_votes].any(axis=1), posterior, _UNVOTED_LABEL)
+    views = np.vstack([features, features * (np.arange(features.shape[1]) >= n_votes)])
+    prior = np.pad(label_model.log_odds(accuracies), (0, len(traits)))
+    fitted = label_model.fit_logistic(views, np.tile(soft_labels, 2), np.tile(counts / 2, 2), prior)
+    weights = dict(zip(names, fitted.tolist()))
+    return SpanClassifier(dict(zip(labelers, accuracies.tolist())), weights)
 
 
 def find_personal_data(
@@ -78,20 +79,20 @@ def find_personal_data(
     """Every row's `doc_id`, `text` and `spans`, by kind in the order of `KINDS` and then by start.
 
     A span has its `kind`, its `start` and exclusive `end` in code points, its `probability`, and
-    whether it `is_certain` by its form. Those that are certain always count; the others if some
-    labeler speaks for them and their probability is above the threshold. Spans of different kinds
-    may overlap. Without a classifier, one is trained on these documents.
+    whether it `is_certain` by its form. Those that are certain always count, and the others if
+    their probability is above the threshold, with or without a vote. Spans of different kinds may
+    overlap. Without a classifier, one is trained on these documents.
 
-    Null and empty texts have no spans. Each row is judged by its own text, whatever its id.
+    Null and empty texts have no spans, and a long one is read whole in linear time. Each row is
+    judged by its own text, whatever its id. An empty table stays empty.
     """
     candidates = save(labeled_candidates(documents), "candidates")
     probability = (classifier or train_classifier(candidates)).probability().alias("probability")
-    supported = F.greatest(*pii_labelers.votes()) > 0
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     ranked = F.collect_set(F.struct(rank, "kind", "start", "end", probability, "is_certain"))
     spans = F.transform(F.sort_array(ranked), lambda span: span.dropFields("rank"))
     found = (
-        candidates.where(F.col("is_certain") | supported & (probability > threshold))
+        candidates.where(F.col("is_certain") | (probability > threshold))
         .groupBy("document")
         .agg(spans.alias("spans"))
     )
@@ -144,8 +145,8 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
                 start=end - F.length(values[index]),
                 end=end,
                 value=values[index],
-                before=F.lower(F.right(gaps[index], F.lit(_CONTEXT_CHARS))),
-                after=F.lower(F.left(gaps[index + 1], F.lit(_CONTEXT_CHARS))),
+                before=F.lower(F.reverse(_three_words(F.reverse(gaps[index])))),
+                after=F.lower(_three_words(gaps[index + 1])),
             )
 
         steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
@@ -158,6 +159,10 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
+def _three_words(text: Column) -> Column:
+    return F.regexp_extract(text, _THREE_WORDS, 0)
+
+
 def _running(combine: Callable[[Column, Column], Column], numbers: Column, count: Column) -> Column:
     """Prefix sums or maxima in a logarithmic number of passes, each reaching twice as far back."""
 

@@ -1,7 +1,8 @@
 """What may be personal data, and the labelers that vote on each candidate.
 
-A candidate is a row with its `kind`, its `value`, and the lower-cased text `before` and `after` it.
-A labeler votes 1 for personal data, -1 against it, or 0 to abstain.
+A candidate is a row with its `kind`, its `value`, and the three lower-cased words `before` and
+`after` it. A labeler votes 1 for personal data, -1 against it, or 0 to abstain. Several look at
+each kind in different ways, since only their agreement shows how reliable they are.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,19 @@ GIVEN_NAMES = """
     patricia paul pedro peter petra philippe pierre richard robert sabine sarah sophie stefan susan
     thomas ursula william wolfgang
 """.split()
+# Some of the world's most common family names, and the endings of many others.
+FAMILY_NAMES = """
+    ali chen garcia garcía khan kim kumar lee li liu müller nguyen patel sato schmidt silva singh
+    smith suzuki wang zhang
+""".split()
+FAMILY_NAME_ENDINGS = "berg enko escu ez mann ova poulos sen ski son stein vich".split()
+# Words that make a capitalized phrase the name of a place or an institution.
+PLACE_WORDS = """
+    airport avenue bank bay bridge city college company county east fort hospital institute island
+    lake las los mount museum new north park port river road saint san santa school south square
+    states station street university valley west
+""".split()
+IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE".split()
 TOP_LEVEL_DOMAINS = "at au be ca ch co com de edu es eu fr gov io it mx net nl org uk us".split()
 FILE_EXTENSIONS = "css gif jpeg jpg js png svg webp".split()
 # The first digits of the large card networks' numbers, and some countries' calling codes.
@@ -32,11 +46,14 @@ IMPERSONAL_NETWORKS = "0 10 127 192.168 255".split()
 KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 # Words that announce a number or name as something else.
 COUNTER_CUES = "build checksum commit doi hash invoice isbn md5 order serial sha1 sha256 version"
+# Words that follow the name of a person, and words that come directly before that of a place.
+PERSON_ACTIONS = "asked dijo dit replied sagte said says told who whose writes wrote".split()
+PLACE_CUES = "across around at in inside near the".split()
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _NAME_PART = r"\p{Lu}\p{Ll}++"
-_TITLES = "dr frau herr mme mr mrs ms prof sr sra"
+_TITLES = "dear dr frau herr mme mr mrs ms prof sr sra"
 
 
 class Kind(NamedTuple):
@@ -67,6 +84,22 @@ def _is_card_number(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(16, 19), checksum % 10 == 0).otherwise(False)
 
 
+def _is_iban(value: Column) -> Column:
+    """Read as a number, with its first four characters last and A as 10, it leaves 1 modulo 97."""
+
+    def extend(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(....)(.*)", "$2$1")
+    return F.aggregate(F.split(rotated, ""), F.lit(0), extend) == 1
+
+
+def _is_ipv6(value: Column) -> Column:
+    """Eight groups, or fewer around a double colon, and not of letters alone."""
+    groups = r"\w++(?::\w++)*+"
+    return value.rlike(rf"^(?=.*\d)(?:\w++(?::\w++){{7}}|{groups}::(?:{groups})?)$")
+
+
 # Repeats are possessive and start only where a run starts, so that matching takes linear time and
 # no stack on any text.
 KINDS = {
@@ -105,6 +138,17 @@ KINDS = {
         lambda value: value.rlike("^(?!000|666|9)...-(?!00)..-(?!0000)"),
         "security ssn taxpayer",
     ),
+    "iban": Kind(
+        "[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
+        "(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9][A-Z0-9]{0,2})?+(?![A-Za-z0-9])",
+        _is_iban,
+        "account compte cuenta iban konto transfer",
+    ),
+    "ipv6": Kind(
+        r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])",
+        _is_ipv6,
+        "address client host ip login server",
+    ),
     "secret": Kind(
         "(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+",
         lambda value: F.when(value.rlike("^(?:[0-9a-fA-F]++-){4}|[a-z]{3}-[a-z]{3}"), False),
@@ -114,7 +158,7 @@ KINDS = {
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?i:{'|'.join(_TITLES.split())}))"
         rf"(?: {_NAME_PART})++",
         lambda value: F.lit(None).cast("boolean"),
-        f"{_TITLES} name named signed",
+        f"{_TITLES} author name named regards signed sincerely",
     ),
 }
 
@@ -137,8 +181,18 @@ def is_plausible() -> Column:
 
 def votes() -> dict[str, Column]:
     """Each labeler's vote on a candidate."""
-    value, before = F.col("value"), F.col("before")
-    named = F.arrays_overlap(F.split(F.lower(value), " "), F.lit(GIVEN_NAMES))
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    words = F.split(F.lower(value), " ")
+    is_given = F.arrays_overlap(F.slice(words, 1, F.size(words) - 1), F.lit(GIVEN_NAMES))
+    family_name = f"(?: {_any(FAMILY_NAMES)}|{_any(FAMILY_NAME_ENDINGS)})$"
+    is_place = F.arrays_overlap(words, F.lit(PLACE_WORDS))
+    on_names = {
+        "gazetteer_given_names": F.when(is_given & ~is_place, True),
+        "gazetteer_family_names": F.when(F.lower(value).rlike(family_name) & ~is_place, True),
+        "gazetteer_places": F.when(is_place, False),
+        "context_action": F.when(after.rlike(rf"\A,?\s++{_any(PERSON_ACTIONS)}\b"), True),
+        "context_place": F.when(before.rlike(rf"\b{_any(PLACE_CUES)}\s++\z"), False),
+    }
     listed = {
         "email": F.when(value.rlike(rf"(?i)\.{_any(TOP_LEVEL_DOMAINS)}$"), True).when(
             value.rlike(rf"(?i)\.{_any(FILE_EXTENSIONS)}$"), False
@@ -146,15 +200,17 @@ def votes() -> dict[str, Column]:
         "ip": F.when(value.rlike(rf"^{_any(IMPERSONAL_NETWORKS)}\."), False),
         "card": F.when(~value.rlike(f"^{_any(CARD_ISSUERS)}"), False),
         "phone": F.when(value.rlike(rf"^\+{_any(CALLING_CODES)}[ (-]"), True),
+        "iban": F.when(value.rlike(f"^{_any(IBAN_COUNTRIES)}"), True),
+        "ipv6": value.rlike(r"^[23]\p{XDigit}{3}:"),
         "secret": F.when(value.rlike(f"^{_any(KEY_PREFIXES)}"), True),
     }
     announced = _by_kind({name: _announces(before, kind.cues) for name, kind in KINDS.items()})
-    inside_a_token = before.rlike(r"[\p{L}/_#]\z") | F.col("after").rlike(r"^[\p{L}/_]")
+    inside_a_token = before.rlike(r"[\p{L}/_#]\z") | after.rlike(r"^[\p{L}/_]")
     opinions = {
         "regex_format": is_well_formed(),
         "regex_placeholder": F.when(value.rlike(r"(?i)0{8}|1234567|x{4}|^no-?reply@"), False),
         "gazetteer_codes": _by_kind(listed),
-        "gazetteer_names": _by_kind({"person": F.when(named, True)}),
+        **{name: _by_kind({"person": vote}) for name, vote in on_names.items()},
         "context_cue": F.when(announced, True),
         "context_counter_cue": F.when(_announces(before, COUNTER_CUES), False),
         "context_inside_token": F.when(inside_a_token, False),
@@ -164,14 +220,24 @@ def votes() -> dict[str, Column]:
 
 def traits() -> dict[str, Column]:
     """Plain facts about a candidate, whose bearing the classifier learns from the votes."""
-    value, before = F.col("value"), F.col("before")
-    facts = {
-        **{f"is_{name}": F.col("kind") == name for name in KINDS},
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    shared = {
         "is_quoted": before.rlike("[\"']\\z"),
-        "follows_a_label": before.rlike("[:=][ \"']*\\z"),
+        "follows_a_label": before.rlike("[:=][ \"']*+\\z"),
         "opens_a_sentence": before.rlike(r"(?:^|[.!?] |\n)\z"),
-        "is_grouped": value.rlike("[0-9][ ().-]+[0-9]"),
-        "is_long": F.length(value) >= 32,
+    }
+    of_codes = {"is_grouped": value.rlike("[0-9][ ().-]+[0-9]"), "is_long": F.length(value) >= 32}
+    of_names = {
+        "has_two_words": F.regexp_count(value, F.lit(" ")) == 1,
+        "follows_by_or_with": before.rlike(r"\b(?:by|with)\s++\z"),
+        "follows_a_direction": before.rlike(r"\b(?:from|of|on|over|through|to|toward)\s++\z"),
+        "has_a_past_verb": after.rlike(r"\A\s++\p{L}++(?<=ed)"),
+    }
+    is_name = F.col("kind") == "person"
+    facts = {
+        **{f"is_{name}": F.col("kind") == name for name in KINDS},
+        **{f"code_{name}": ~is_name & fact for name, fact in (shared | of_codes).items()},
+        **{f"name_{name}": is_name & fact for name, fact in (shared | of_names).items()},
     }
     return {name: fact.cast("int") for name, fact in facts.items()}
 

@@ -120,6 +120,63 @@ def test_the_classifier_is_right_on_held_out_sentences(corpus):
     assert right >= 0.97 * len(held_out)
 
 
+TRAINING_TEMPLATES = """
+    {person} said so|as {person} wrote|Dr {person} agreed|a talk with {person}, who smiled
+    signed by {person}|{person} resigned|then {person} replied|dinner with {person}|Dear {person},
+    we live in {place}|the road to {place}|a map of {place}|it lies near {place}|far from {place}
+    token = "{secret}"|api_key: {secret}|see commit {hash}|sha256 {hash}|the blob {hash} is gone
+    IBAN {iban}|pay to {iban}|login from {ipv6}|seen at {time}"""
+HELD_OUT_TEMPLATES = """
+    yesterday {person} objected|a novel by {person}|{person} told us|we worked with {person} too
+    kind regards, {person}|a flight over {place}|snow fell across {place}|trains through {place}
+    credential="{secret}"|Bearer {secret}|checksum {hash}|cached as {hash} here
+    wire it ({iban}) today|peer [{ipv6}] left|it ended {time} sharp"""
+IBANS = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NL91ABNA0417164300"]
+
+
+def filled(templates, given_names, family_names, places, count):
+    """Sentences, each with the kind and the value of the personal data in it."""
+    draw, sentences = random.Random(count), []
+    for template in draw.choices(re.split(r"\||\n +", templates.strip()), k=count):
+        key = f"a1{draw.getrandbits(150):038x}"
+        values = {
+            "person": f"{draw.choice(given_names.split())} {draw.choice(family_names.split())}",
+            "secret": key,
+            "iban": draw.choice(IBANS),
+            "ipv6": f"2001:db8:{draw.getrandbits(16):x}::{draw.getrandbits(12):x}",
+        }
+        harmless = {"place": draw.choice(places.split(",")), "hash": key, "time": "12:30:45"}
+        spans = {(kind, value) for kind, value in values.items() if f"{{{kind}}}" in template}
+        sentences.append((template.format(**values, **harmless), spans))
+    return sentences
+
+
+def test_the_classifier_carries_over_to_unseen_wordings_and_names(corpus):
+    known = "Maria Klaus Peter Zabrin", "Smith Olsen Novaski Quellwort"
+    places = "Charles River,New Harbor,Upper Vessing,Lake Olsen,Maria Alm"
+    training = filled(TRAINING_TEMPLATES, *known, places, 1500)
+    classifier = train_classifier(labeled_candidates(corpus([text for text, _ in training])))
+    unknown = "Priya Wei Oluwa Tamsin", "Raman Okoro Lindqvist Haddad"
+    held_out = filled(HELD_OUT_TEMPLATES, *unknown, "San Francisco,Lake Charles,Buenos Aires", 500)
+    found = mapping(
+        find_personal_data(corpus([text for text, _ in held_out]), classifier), "doc_id", "spans"
+    )
+    truth = {(n, *span) for n, (_, spans) in enumerate(held_out) for span in spans}
+    claimed = {
+        (n, span["kind"], held_out[n][0][span["start"] : span["end"]])
+        for n, spans in found.items()
+        for span in spans
+    }
+    assert len(truth & claimed) >= 0.9 * max(len(truth), len(claimed))
+    agreeing = ["gazetteer_given_names", "gazetteer_family_names", "context_action", "context_cue"]
+    assert min(map(classifier.accuracies.get, agreeing)) > label_model.PRIOR_ACCURACY + 0.1
+
+
+def test_a_cue_counts_however_much_space_follows_it(corpus):
+    texts = [f"token{' ' * width}= a1b2c3d4e5f6a7b8c9d0e1f2" for width in (30, 40, 100_000)]
+    assert tuples(find_personal_data(corpus(texts)), "spans.kind") == [(["secret"],)] * 3
+
+
 def test_redaction_and_odd_rows(corpus):
     text = "é a@b.co, 1.2.3.4@c.de or +1 555 010 9999."
     rows = [(None, text), (1, text), (1, text), (1, "nothing"), (2, None)]
