@@ -1,5 +1,6 @@
 """Texts as flat arrays, for the steps that work on bytes and words inside a task."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise, repeat
@@ -16,6 +17,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_REST_OF_WORD = re.compile(rb"\S*")
 
 
 class Texts:
@@ -85,6 +87,32 @@ def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def word_sections(
+    texts: pa.Array, overlap: int = 0, size: int = BLOCK_BYTES
+) -> Iterator[tuple[slice, pa.Array]]:
+    """Like `block_slices` with their texts, but a long text comes in sections of whole words.
+
+    Each section repeats the `overlap` words before it. Every run of one word more than that thus
+    lies in exactly one section, and a text without such a run comes as a single one.
+    """
+    for rows in block_slices(texts, size):
+        block = texts[rows].cast(pa.large_binary())
+        data = memoryview(len(block) and block[-1].as_buffer() or b"")
+        if len(data) <= size:
+            yield rows, block
+            continue
+        yield slice(rows.start, rows.stop - 1), block[:-1]
+        start, carried, is_whole = 0, [], True
+        while start < len(data):
+            end = _REST_OF_WORD.match(data, start + size).end()
+            section = b" ".join([*carried, data[start:end]])
+            words = section.rsplit(None, overlap)
+            if len(words) > overlap or is_whole and end == len(data):
+                yield slice(rows.stop - 1, rows.stop), pa.array([section], pa.large_binary())
+                words, is_whole = words[1:], False
+            start, carried = end, words
+
+
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of some batches in blocks with about `size` bytes of `text`."""
     return (batch[rows] for batch in batches for rows in block_slices(batch["text"], size))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from gavelworks.llm.arrays import Words, offsets_of, runs
+from gavelworks.llm.arrays import Words, offsets_of, runs, word_sections
 
 _PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SAMPLE_TEXT = "The café's  STRASSE, Straße.\nÉté and 12 unbelievably\tlong words (so-so)..."
@@ -47,7 +47,7 @@ class WordEncoder(Encoder):
 
     The ids equal those of `Encoder`, at a fraction of the work; a tokenizer of another kind is
     refused. A worker forgets its words and starts anew when it holds over `remembered_words`,
-    each of which takes about 160 bytes.
+    each of which takes about 160 bytes. A long text is encoded in sections.
     """
 
     def __init__(self, tokenizer_file: str, remembered_words: int = 400_000):
@@ -60,6 +60,14 @@ class WordEncoder(Encoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. No special token is added."""
+        ids, counts = [], np.zeros(len(texts), np.int64)
+        for rows, block in word_sections(texts):
+            block_ids, block_counts = self._encode_block(block)
+            ids.append(block_ids)
+            counts[rows] += block_counts
+        return np.concatenate(ids), counts
+
+    def _encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if max(len(self._entries), len(self._ids) // 8) > self._remembered_words:
             self._forget()
         words = Words(texts, _stops_after_letters)

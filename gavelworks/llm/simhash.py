@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelworks.llm.arrays import Words, block_slices, hash_values, owners, runs
+from gavelworks.llm.arrays import Words, hash_values, owners, runs, word_sections
 from gavelworks.llm.staging import identity, save, unused_name
 from gavelworks.operators.graphs import connected_components, smallest_linked
 
@@ -96,8 +96,11 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        words = (Words(pc.ascii_lower(texts[rows])) for rows in block_slices(texts))
-        return pa.array(np.concatenate([_fingerprints(block, shingle_words) for block in words]))
+        margins = np.zeros((len(texts), BITS))
+        for rows, block in word_sections(texts, overlap=shingle_words - 1):
+            lowered = pc.ascii_lower(block.view(pa.large_string()))
+            margins[rows] += _margins(Words(lowered), shingle_words)
+        return pa.array(np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel())
 
     return simhash(text)
 
@@ -108,7 +111,8 @@ def near_duplicates(
     """Every row's `doc_id`, `fingerprint` and `component_id`.
 
     That is the smallest id which a chain of close fingerprints leads to, the row's own included,
-    and null only if none of those rows has an id.
+    and null only if none of those rows has an id. A long text counts whole, but is hashed in
+    sections. An empty table stays empty.
     """
     rows, points = _grouped(documents, shingle_words, grids)
     firsts = points.groupBy("component").agg(F.min("first_row.doc_id").alias("component_id"))
@@ -184,7 +188,8 @@ def _grouped(documents: DataFrame, shingle_words: int, grids: Grids) -> tuple[Da
     return rows, labeled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
+def _margins(words: Words, shingle_words: int) -> np.ndarray:
+    """For each text and bit, the shingles whose hash has it less those whose hash does not."""
     n_shingles = np.maximum(words.counts - shingle_words + 1, np.minimum(words.counts, 1))
     text, starts = owners(n_shingles), runs(words.offsets[:-1], n_shingles)
     text_end = words.offsets[text + 1]
@@ -200,8 +205,7 @@ def _fingerprints(words: Words, shingle_words: int) -> np.ndarray:
         @ _BITS_OF_BYTE
         for byte in hash_bytes.T
     ]
-    majority = 2 * np.hstack(votes) > n_shingles[:, None]
-    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+    return 2 * np.hstack(votes) - n_shingles[:, None]
 
 
 def _link_tiles(grids: Grids, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

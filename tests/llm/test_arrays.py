@@ -5,7 +5,15 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gavelworks.llm.arrays import Texts, Words, block_slices, scramble, window_hashes, winnow
+from gavelworks.llm.arrays import (
+    Texts,
+    Words,
+    block_slices,
+    scramble,
+    window_hashes,
+    winnow,
+    word_sections,
+)
 from gavelworks.llm.spans import Spans
 from tests.llm.samples import words
 
@@ -27,6 +35,21 @@ def test_blocks_hold_every_text_once(texts):
     assert [text for rows in block_slices(array, 7) for text in texts[rows]] == texts
 
 
+@settings(deadline=None, max_examples=500)
+@given(TEXTS, st.integers(0, 2), st.integers(1, 9))
+def test_sections_hold_every_run_of_words_once(texts, overlap, size):
+    def runs_of(text):
+        found = words(text)
+        starts = range(max(len(found) - overlap, bool(found)))
+        return [found[at : at + overlap + 1] for at in starts]
+
+    seen = [[] for _ in texts]
+    for rows, block in word_sections(pa.array(texts, pa.string()), overlap, size):
+        for own, section in zip(seen[rows], block.to_pylist(), strict=True):
+            own += runs_of(section and section.decode())
+    assert seen == list(map(runs_of, texts))
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 1), max_size=40), st.integers(1, 9))
 def test_window_hashes_are_equal_exactly_for_equal_windows(items, length):

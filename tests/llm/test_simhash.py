@@ -38,7 +38,7 @@ def smallest_reachable(nodes, links):
 
 def test_groups_match_comparing_all_pairs(corpus):
     draw = random.Random(1)
-    texts = [None, "", " \n", "One", "one", "a B", "A\tb", "É x y", "é x y", prose(0, 30_000)]
+    texts = [None, "", " \n", "One", "one", "a B", "A\tb", "É x y", "é x y", prose(0, 200_000)]
     for family in range(6):
         tokens = words(prose(family, 400))
         for _ in range(8):

@@ -2,6 +2,7 @@
 
 import os
 import struct
+import tracemalloc
 import zlib
 
 import pyarrow as pa
@@ -42,6 +43,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(forgetful, texts):
     assert [part.tolist() for part in by_word] == [part.tolist() for part in whole]
 
 
+def test_a_long_text_is_encoded_in_little_more_memory_than_its_ids_take():
+    passage, encoder = prose(0, 1000) + ".\n", WordEncoder(vocabulary())
+    texts = pa.array(["short", passage * 1500])
+    tracemalloc.start()
+    try:
+        ids, counts = encoder.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * ids.nbytes
+    finally:
+        tracemalloc.stop()
+    assert ids[counts[0] :].tolist() == encoded([passage])[0][:-1] * 1500
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_go_word_by_word():
     with pytest.raises(ValueError, match="independently"):
         WordEncoder(vocabulary("byte_bpe_50k.json"))
