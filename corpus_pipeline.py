@@ -1,40 +1,57 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
-the last return documents with their columns unchanged.
+the last return documents with their columns unchanged, whatever further columns they have. Texts of
+any length are read whole, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelworks.llm import decontamination, queries, repetition, simhash
-from gavelworks.llm.staging import save_at
+from gavelworks.llm.staging import save_at, written_order
 from gavelworks.operators.skew import spread
 from gavelworks.sources.folders import scratch_path, scratch_scope
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves."""
+    """Drop the documents that are too short, as null and empty texts are, or repeat themselves.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return repetition.drop_repetitive(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group whose three-word SimHash fingerprints link at three bits."""
+    """Keep the first of each group whose three-word SimHash fingerprints link at three bits.
+
+    Of repeated rows one stays. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, grids=simhash.Grids(max_distance=3))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    """
     return decontamination.drop_contaminated(docs, queries.benchmark_leaks(docs, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes as often as the mix takes it."""
+    """Bring the sources to their weights. A document comes as often as the mix takes it.
+
+    Null is a source like any other. Texts without words go, and repeated rows are taken together.
+    """
     return queries.weighted_mix(docs).apply(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats too, to token files in order of id, and list what they hold."""
-    return queries.tokenize(docs)
+    """Write every row, repeats too, to token files, and list what they hold.
+
+    The files keep the order of the mix, so that any prefix of them follows the weights. A null or
+    empty text is the end id alone.
+    """
+    return queries.tokenize(docs, order_by=written_order(docs))
 
 
 STAGES = [

@@ -76,7 +76,8 @@ def plan_mix(
 
     `weights` has a `weight` per `source`; sources without a positive one are not taken. A target
     stops at `max_repeats` times its source's size, and the excess goes to the others by weight.
-    Each source ends within one of its own documents of its target. Reruns give the same mix.
+    Each source ends within one of its own documents of its target. Equal finish times go by
+    `doc_id`, nulls last, so reruns give the same mix. An empty table gives an empty one.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
     sizes = save(documents.select(_document().alias("document"), _queue(), size), "sizes")

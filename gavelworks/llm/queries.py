@@ -50,14 +50,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize(
-    documents: DataFrame, output: str | None = None, tokenizer_dir: str | None = None
+    documents: DataFrame,
+    output: str | None = None,
+    tokenizer_dir: str | None = None,
+    order_by: Column | str = "doc_id",
 ) -> DataFrame:
     """Write token files, by default to the shared scratch folder, and list what they hold."""
     spark = documents.sparkSession
     output = output or scratch_path(spark, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     layout = token_files.Layout(end_id=END_ID)
-    token_files.write_token_files(documents, output, WordEncoder(tokenizer_file), layout)
+    token_files.write_token_files(documents, output, WordEncoder(tokenizer_file), layout, order_by)
     return token_files.read_token_files(spark, output, with_ids=False)
 
 
@@ -100,6 +103,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

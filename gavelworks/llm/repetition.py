@@ -69,7 +69,10 @@ def repetition(text: Column, rules: Rules = Rules()) -> Column:
 
 
 def measure_documents(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Every row's `doc_id` with the fields of `repetition`."""
+    """Every row's `doc_id` with the fields of `repetition`.
+
+    A long text is measured whole, in about 30 times its size of memory. An empty table stays empty.
+    """
     measures = repetition(F.col("text"), rules).alias("measures")
     return documents.select("doc_id", measures).select("doc_id", "measures.*")
 

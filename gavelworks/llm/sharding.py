@@ -93,7 +93,10 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
 
 
 def write_shards(rows: DataFrame, path: str, ring: Ring, key: str = "doc_id") -> None:
-    """Write a new Parquet folder with a subfolder per shard, whose files are in slot order."""
+    """Write a new Parquet folder with a subfolder per shard, whose files are in slot order.
+
+    An empty table gives a folder without any.
+    """
     ordered = assign_shards(rows, ring, key).orderBy("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from gavelworks.operators.ordered import SLICE, with_running_sums
 from gavelworks.session import task_count
 from gavelworks.sources.folders import scratch_path, write_once
 
+_PART_FILE = r"\Apart-(\d+)-.*[.-]c(\d+)\."
+
 _WHILE_SAVING = {
     # A saved table outlives every executor, so the shuffle files behind it can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -61,6 +64,20 @@ def identity(*content: str) -> Column:
     return record(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), **hashes)
 
 
+def written_order(rows: DataFrame) -> Column:
+    """A key that restores the order in which Spark wrote the Parquet files that rows are read from.
+
+    A scan takes files by size, but their names have the numbers of the partition and of the file
+    within it. Rows from any other source keep the order that they come in.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    numbers = (F.regexp_extract(origin["file_name"], _PART_FILE, group) for group in (1, 2))
+    return F.struct(*(number.try_cast("long") for number in numbers), origin["row_index"])
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -75,8 +75,9 @@ def remove_repeated_passages(
     Every row comes back as `doc_id`, the remaining `text`, the input's `n_words`, `n_removed` and
     the `removed` spans of word numbers. A removed passage takes the white space after it along.
 
-    Null, empty and short texts stay as they are. Rows that share a `doc_id` remove nothing from
-    each other, and a row without one neither loses words nor takes any from others.
+    Null, empty and short texts stay as they are, and so does an empty table. A long text is taken
+    whole, in about 12 times its size of memory. Rows that share a `doc_id` remove nothing from each
+    other, and a row without one neither loses words nor takes any from others.
     """
     levels = [level.spans for level in doubling_levels(documents, window, shortest)]
     repeated = reduce(DataFrame.union, levels).select(*_DOCUMENT, F.inline("repeated"))

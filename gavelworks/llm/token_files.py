@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.llm.arrays import blocks, offsets_of, owners
@@ -50,7 +50,11 @@ class Layout:
 
 
 def write_token_files(
-    documents: DataFrame, path: str, encoder: Encoder, layout: Layout, order_by: str = "doc_id"
+    documents: DataFrame,
+    path: str,
+    encoder: Encoder,
+    layout: Layout,
+    order_by: Column | str = "doc_id",
 ) -> DataFrame:
     """Encode all texts into a new folder, in ascending order of a column; returns the manifest.
 
@@ -61,9 +65,9 @@ def write_token_files(
     spark = documents.sparkSession
     folder = Folder(spark, path)
     n_files = range_count(documents, F.octet_length("text"), layout.text_bytes_per_file)
-    order = [F.col(order_by).alias("place"), F.xxhash64("text").alias("tie")]
     ordered = (
-        documents.select(F.col("doc_id").cast("long"), "text", *order)
+        documents.select(F.col("doc_id").cast("long"), "text", order_by, F.xxhash64("text"))
+        .toDF("doc_id", "text", "place", "tie")
         .repartitionByRange(n_files, "place", "tie")
         .sortWithinPartitions("place", "tie", "doc_id")
         .select("doc_id", "text")

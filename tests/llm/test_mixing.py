@@ -1,5 +1,6 @@
 """Targets worked out by hand, and the laws of a fair queue."""
 
+import heapq
 from collections import Counter
 
 import pytest
@@ -64,6 +65,30 @@ def test_the_order_is_that_of_virtual_finish_times(mix, documents, weights):
     assert ids[:100] != sorted(ids[:100]) == list(range(10, 110))
 
 
+def test_the_mix_is_that_of_a_fair_queue_on_a_heap_even_with_many_ties(frame):
+    def enqueue(source):
+        if waiting[source] and delivered[source] < targets[source]:
+            doc_id, size = waiting[source].pop(0)
+            delivered[source] += size
+            heapq.heappush(heap, (delivered[source] / weight[source], doc_id, size, source))
+
+    weight, targets = {"a": 1.0, "b": 1.0, "c": 2.0}, {"a": 75, "b": 75, "c": 150}
+    documents = frame(DOCUMENTS, [(n, "w " * (2 + n % 2 * 2), "abc"[n % 3]) for n in range(90)])
+    mix = plan_mix(documents, frame(WEIGHTS, weight.items()), budget=300)
+    shuffled = mix.sizes.orderBy(F.xxhash64(F.lit(0), "document"))
+    drawn = shuffled.select("queue.source", "document.doc_id", "size").collect()
+    waiting = {source: [row[1:] for row in drawn if row.source == source] * 3 for source in weight}
+    heap, delivered, served, spent = [], Counter(), [], 0
+    for source in weight:
+        enqueue(source)
+    while heap and (spent := spent + heap[0][2]) <= 300:
+        time, doc_id, _, source = heapq.heappop(heap)
+        served.append((len(served), time, doc_id))
+        enqueue(source)
+    assert tuples(mix.schedule, "position", "finish_time", "document.doc_id") == served
+    assert len({time for _, time, _ in served}) < 0.8 * len(served)
+
+
 def test_a_larger_mix_is_sorted_in_more_ranges_with_the_same_order(mix, documents):
     mixed = mix.apply(documents, words_per_range=256)
     assert mixed.select(F.spark_partition_id()).distinct().count() == 40

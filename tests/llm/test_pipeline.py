@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -42,6 +43,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted, tmp_path):
     assert clean == Counter(range(21))
     assert (mixed.total(), mixed[20], len(mixed)) == (21, 3, 19)
     assert encoded == mixed
+    files = sorted((tmp_path / "source_mixing").glob("*.parquet"))
+    served = [n for path in files for n in pq.read_table(path)["doc_id"].to_pylist()]
+    assert [n for _, n in tuples(docs, "start", "doc_id")] == served
+    assert all(abs(served[:n].count(20) - n * 2 / 7) < 1 for n in range(12))
     assert tuples(corpus_pipeline.run(spark, planted)) == tuples(docs)
 
 

@@ -1,6 +1,7 @@
 """The ready-made runs on the smallest sample corpus, against the same brute-force versions."""
 
 import os
+import random
 import struct
 import zlib
 from collections import Counter
@@ -13,10 +14,12 @@ import pytest
 
 from gavelworks.llm import queries
 from gavelworks.llm.decontamination import normalize
+from gavelworks.llm.sharding import Ring
 from tests.llm import (
     test_byte_repeats,
     test_pii,
     test_repetition,
+    test_sharding,
     test_simhash,
     test_substrings,
     test_token_files,
@@ -24,6 +27,7 @@ from tests.llm import (
     test_whitening,
 )
 from tests.llm.samples import words
+from tests.llm.test_decontamination import corrupted
 from tests.support import dicts, mapping, tuples
 
 
@@ -51,11 +55,32 @@ def native(capsys):
     return check
 
 
-def test_benchmark_contamination(spark, folder, texts):
-    items = [normalize(x) for x in pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()]
-    exact = [(n,) for n, text in enumerate(map(normalize, texts)) if any(x in text for x in items)]
-    report = queries.benchmark_contamination(spark, folder)
-    assert exact and tuples(report.where("contaminated AND distance = 0"), "doc_id") == exact
+def test_benchmark_contamination(spark, frame, folder, texts, tmp_path):
+    def least_edits(item, text):
+        """The last row of the edit matrix, with a running minimum for the moves to the right."""
+        chars, places = np.array([*map(ord, text)]), np.arange(len(text) + 1)
+        row = np.zeros_like(places)
+        for wanted in map(ord, item):
+            row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (chars != wanted)))
+            row = np.minimum.accumulate(row - places) + places
+        return row.min()
+
+    given = [normalize(x) for x in pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()]
+    corpus, draw = normalize(" ".join(texts)), random.Random(1)
+    items = [item for item in given if item in corpus]
+    texts = texts + [corrupted(draw, item, edits) for item in items for edits in range(0, 45, 3)]
+    for name, key, rows in (("documents", "doc_id", texts), ("benchmark", "item_id", items)):
+        table = frame(f"{key} long, text string", enumerate(rows))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def expected(text):
+        edits = ((n, least_edits(item, text)) for n, item in enumerate(items))
+        near = {n: count for n, count in edits if count <= int(0.1 * len(items[n]))}
+        return bool(near), ",".join(map(str, near)), min(near.values(), default=None)
+
+    report = tuples(queries.benchmark_contamination(spark, str(tmp_path)))
+    assert report == [(n, *expected(normalize(text))) for n, text in enumerate(texts)]
+    assert len({distance for *_, distance in report}) > 5
 
 
 def test_token_sequences(spark, folder, texts):
@@ -68,12 +93,12 @@ def test_token_sequences(spark, folder, texts):
 
 def test_personal_data(spark, folder, texts, native):
     rows = tuples(native(queries.personal_data(spark, folder)))
-    for (_, *counts, digest, all_spans), text in zip(rows, texts, strict=True):
+    for (_, *counts, digest, all_spans, n_spans), text in zip(rows, texts, strict=True):
         spans = test_pii.plain_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert counts == [sum(span[0] == kind for span in spans) for kind in test_pii.PLAIN_RULES]
         assert digest == sha256(listed.encode()).hexdigest()
-        assert all_spans.startswith(listed)
+        assert all_spans.startswith(listed) and all_spans.count(":") == 2 * n_spans
         assert ("secret" in all_spans) == ('token = "' in text.lower())
 
 
@@ -136,6 +161,8 @@ def test_ring_shards(spark, folder, texts, native):
     rows = tuples(native(queries.ring_shards(spark, folder)))
     encoded = enumerate(text.encode() for text in texts)
     assert [row[:3] for row in rows] == [(n, len(x) + 1, zlib.crc32(x)) for n, x in encoded]
+    places = mapping(spark.range(len(texts)).selectExpr("id", "xxhash64(id) AS at"), "id", "at")
+    assert {row[0]: row[4] for row in rows} == test_sharding.walk(Ring(16), places)
     loads = Counter(row[4] for row in rows)
     assert sorted(loads) == list(range(16)) and max(loads.values()) - min(loads.values()) <= 1
 

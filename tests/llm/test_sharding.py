@@ -62,5 +62,7 @@ def test_shards_are_written_as_folders(spark, corpus, tmp_path):
     assert loads(spark.read.parquet(str(tmp_path / "out"))) == [2, 3]
 
 
-def test_an_empty_table_stays_empty(corpus):
+def test_an_empty_table_stays_empty(corpus, tmp_path):
+    write_shards(corpus([]), str(tmp_path / "out"), Ring(16))
+    assert (tmp_path / "out").is_dir() and not list(tmp_path.glob("out/shard=*"))
     assert tuples(assign_shards(corpus([]), Ring(16))) == []
