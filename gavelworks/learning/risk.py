@@ -1,11 +1,10 @@
 """Scoring new videos by their risk of never being completed."""
 
+import json
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +50,14 @@ def score_failure_risk(
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_STRENGTH / n_settled, standardization=False, tol=1e-3
     )
-    scored = Pipeline(stages=[hasher, regression]).fit(history).transform(recent)
-    return scored.select("id", "label", vector_to_array("probability")[1].alias("risk"))
+    model = regression.fit(hasher.transform(history))
+
+    # The model refers to the session, which cannot be sent to tasks once it has observed rows.
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    features = F.unwrap_udt("features")
+    terms = F.zip_with(features["indices"], features["values"], lambda at, x: weights[at] * x)
+    score = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return hasher.transform(recent).select("id", "label", (1 / (1 + F.exp(-score))).alias("risk"))
 
 
 def _traits() -> dict[str, Column]:

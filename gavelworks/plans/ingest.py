@@ -109,7 +109,7 @@ def _discover(worker: Worker, progress: Progress, pages: DataFrame) -> Batch:
     sighted = discovery.discover_parsed(parsed, worker.lanes)
     failed, (listed, seen), _ = side_by_side(
         catalog.spark,
-        listings.failed_lanes(parsed, lanes).collect,
+        listings.failed_lanes(parsed.where(is_in_lanes(lanes)), lanes).collect,
         lambda: materialize_with(sighted, "records", stems=sync.slug_stems(sighted)),
         lambda: catalog.commit(sync.report_pages, parsed, lanes),
     )

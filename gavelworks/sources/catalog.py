@@ -179,7 +179,7 @@ class Tables:
     def upsert(self, table: Table, rows: DataFrame, also: Collection = ()) -> DataFrame:
         """Compute rows once, `merge` them, and return them with all their columns.
 
-        Rows that move to another part are replaced only if their old part is named in `also`.
+        Where keys move between parts, `also` names those that the rows may have been in.
         """
         labels = F.collect_set(self.create(table).label(table))
         saved, found = materialize_with(rows, table.name, labels=labels)

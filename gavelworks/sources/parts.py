@@ -72,7 +72,8 @@ class Layout:
     def within(self, scope: Scope) -> tuple:
         """Something that stays equal for as long as the rows in a scope do."""
         parts = {label: tuple(self.parts[label]) for label in _inside(self.parts, scope)}
-        return self.generation, self.base, parts, self._held(scope)
+        base = self.base if scope is None or scope else None
+        return self.generation, base, parts, self._held(scope)
 
     def folders(self, scope: Scope = None) -> list[str]:
         """The folders with a scope's rows, which a base is always among."""
@@ -144,17 +145,18 @@ def write_parts(
     """
     if layout.is_whole(table) or not cut:
         rows = _topmost(table, layers)
-        rows = gathered(rows) if len(layers) > 1 else rows
+        rows = gathered(rows) if cut and len(layers) > 1 else rows
         rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
         rows.write.parquet(path)
         return Written({f"{_WHOLE}.0": path}) if cut else Written(base=path)
+    layers = [_topmost(table, layers)] if table.split.keys_move else layers
     numbered = (rows.selectExpr(*table.casts, f"{n} AS layer") for n, rows in enumerate(layers))
     stacked, label = reduce(DataFrame.union, numbered), layout.label(table)
     if estimated_bytes(stacked) > _FILE_BYTES:
         labeled = _topmost(table, layers).withColumn(_PART, label)
         return _write(table, labeled.hint("rebalance", _PART), path)
-    n_cores = stacked.sparkSession.sparkContext.defaultParallelism
-    rows = stacked.withColumn(_PART, label).repartition(n_cores, _PART)
+    n_tasks = min(stacked.sparkSession.sparkContext.defaultParallelism, _PARTS_PER_JOB)
+    rows = stacked.withColumn(_PART, label).repartition(n_tasks, _PART)
     if len(layers) > 1:
         top = F.max("layer").over(Window.partitionBy(_PART, *table.key))
         rows = rows.withColumn("top", top).where("layer = top")

@@ -18,7 +18,8 @@ class Split:
     `group` is SQL for a name that is safe in a path. Each group has hash buckets on the column
     `bucket_by`: `buckets` at first, and after a resize one for every `rows_per_bucket` rows. The
     parts with rows that meet the SQL condition `flag` are noted. The rows of a `bulky` table are
-    too large to be shuffled just because a neighbor changes.
+    too large to be shuffled just because a neighbor changes. If `keys_move`, a new row may replace
+    rows in other parts than its own.
     """
 
     group: str | None = None
@@ -27,6 +28,7 @@ class Split:
     rows_per_bucket: int = 1_000_000
     flag: str | None = None
     bulky: bool = False
+    keys_move: bool = False
 
 
 def stem(slug: str) -> str:
@@ -34,9 +36,9 @@ def stem(slug: str) -> str:
     return f"lower(regexp_replace(left(substring_index({slug}, '-', 2), 32), '[^A-Za-z0-9-]', '_'))"
 
 
-def by_day(time: str) -> Split:
+def by_day(time: str, keys_move: bool = False) -> Split:
     """One part for each UTC day of a time column, counted from 1970; nulls go with that first."""
-    return Split(f"string(nvl(floor(unix_seconds({time}) / 86400), 0))")
+    return Split(f"string(nvl(floor(unix_seconds({time}) / 86400), 0))", keys_move=keys_move)
 
 
 # A lane's label starts like the slugs made for it, and a checksum tells apart lanes that start

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep saved tables current as feeds land.
 
-Feeds can be days late and nothing may be dropped, so no job uses a watermark. Tables that follow
-time are kept by day, and a batch reads and writes only the days it touches. Every job gives the
+Feeds can be days late and nothing may be dropped, so no job uses a watermark. State lies in saved
+tables, by day, lane or bucket, and a batch rewrites only the parts it touches. Every job gives the
 same tables however the feed is cut into batches.
 """

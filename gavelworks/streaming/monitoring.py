@@ -41,7 +41,7 @@ RUN_SESSIONS = Table(
     """run_id string, session_start timestamp, last_line_at timestamp, n_lines bigint,
     n_errors bigint""",
     key=("run_id",),
-    split=by_day("last_line_at"),
+    split=by_day("last_line_at", keys_move=True),
 )
 VIDEO_EVENTS = Table(
     "video_events",
@@ -138,8 +138,10 @@ def match_discoveries(
     reach = range(math.ceil(within_hours / 24) + 1)
 
     def rematch(tables: Tables, arrived: DataFrame) -> None:
-        tables.merge(VIDEO_EVENTS, arrived)
-        affected = {day - back for day in days_in(arrived, "happened_at") for back in reach}
+        days = days_in(arrived, "happened_at")
+        known = tables.create(VIDEO_EVENTS).read(VIDEO_EVENTS, days)
+        tables.append(VIDEO_EVENTS, arrived.join(known, "outcome_id", "left_anti"))
+        affected = {day - back for day in days for back in reach}
         nearby = tables.read(VIDEO_EVENTS, {day + ahead for day in affected for ahead in reach})
         pairs = arrived.select("run_id", "video_id").distinct()
         touched = lookup(nearby, pairs, pairs.columns, ["outcome_id"], "inner")

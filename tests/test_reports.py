@@ -265,4 +265,8 @@ def test_a_crawl_recovers_within_its_tries_and_stops_at_its_lookback(answer):
         crawl_requests=[(1, "XA", "senate", NOW, 1), (2, "XA", "house", NOW, 1), (3, "xa", "x")],
         archive_replies=[(n, *reply[:3], None, reply[3]) for n, reply in enumerate(replies)] * 2,
     )
-    assert [(*row[:2], row[-1]) for row in pages] == [(1, 1, fresh), (1, 2, old), (2, 1, "down")]
+    assert [(*row[:2], *row[-2:]) for row in pages] == [
+        (1, 1, fresh, None),
+        (1, 2, old, "cutoff"),
+        (2, 1, "down", "single_page"),
+    ]

@@ -250,3 +250,10 @@ def test_a_late_line_joins_two_sessions(deliver, catalog):
         ("r", ago(minutes=90.001), ago(minutes=90.001), 1, 0),
         ("r", ago(minutes=60), NOW, 4, 1),
     ]
+
+
+def test_a_session_that_runs_past_midnight_leaves_its_old_day(deliver, catalog):
+    first, second = ([(n, "r", "INFO", "x", ago(minutes=n))] for n in (5, -5))
+    deliver(JOB_LOGS, lambda lines: monitoring.follow_activity(lines, catalog), first, second)
+    sessions = tuples(catalog.read(monitoring.RUN_SESSIONS))
+    assert sessions == [("r", ago(minutes=5), ago(minutes=-5), 2, 0)]
