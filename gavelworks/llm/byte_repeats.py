@@ -35,7 +35,8 @@ _FORWARD = pa.schema(_FOUND | {"head": pa.binary(), "tail": pa.binary()})
 _BACKWARD = pa.schema(_FOUND | {"hash": pa.int64(), "check": pa.int64()})
 _CLEANED = f"""doc_id long, kept binary, n_bytes long, n_removed long, removed {SPANS},
     n_borrowed long"""
-_CROWDED_CONTEXTS = 10_000
+_CROWDED_CONTEXTS = 500
+_CONTEXTS_PER_RANGE = 20_000
 _BYTE_HASHES = scramble(np.arange(512)).reshape(2, 256)
 
 
@@ -165,9 +166,10 @@ def _in_sorted_blocks(contexts: DataFrame, compare: Callable, schema: pa.Schema)
     order, counts = ["prefix_hash", "tail"], contexts.groupBy("prefix_hash").count()
     crowded = save(counts.where(F.col("count") > _CROWDED_CONTEXTS), "crowded-prefixes")
     dealt = distinct(contexts.join(crowded, "prefix_hash", "left_anti").repartition("prefix_hash"))
-    if not crowded.isEmpty():
+    if n_crowded := crowded.select(F.sum("count")).first()[0]:
         others = distinct(contexts.join(crowded, "prefix_hash", "left_semi"))
-        dealt = dealt.union(others.repartitionByRange(*order, "context_hash"))
+        n_ranges = n_crowded // _CONTEXTS_PER_RANGE + 1
+        dealt = dealt.union(others.repartitionByRange(n_ranges, *order, "context_hash"))
     ordered = dealt.sortWithinPartitions(*order)
     text, head_size = F.concat("head", "tail").alias("text"), F.length("head").alias("head_size")
     joined = ordered.select(*_CONTEXT, "is_shared", text, head_size)
@@ -208,26 +210,38 @@ class _Comparison:
                 sizes[row] = max(sizes[row], heads[row] + shared)
         return sizes
 
-    def batch(self, schema: pa.Schema, rows: np.ndarray, **columns) -> pa.RecordBatch:
-        """Results for some rows, with nulls in the columns that are not given."""
-        columns |= {name: self._block[name].take(rows) for name in _CONTEXT}
-        filled = {x.name: columns.get(x.name, pa.nulls(len(rows), x.type)) for x in schema}
-        return pa.record_batch(filled, schema=schema)
+
+def _batch(block: pa.RecordBatch, schema: pa.Schema, rows: np.ndarray, **columns) -> pa.RecordBatch:
+    """Results for some rows of a block, with nulls in the columns that are not given."""
+    columns |= {name: block[name].take(rows) for name in _CONTEXT}
+    filled = {x.name: columns.get(x.name, pa.nulls(len(rows), x.type)) for x in schema}
+    return pa.record_batch(filled, schema=schema)
 
 
 def _compare_forward(
     min_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The `first` and `last` string known to repeat; and the open part of a context, mirrored."""
-    for block in blocks(batches):
+    """The `first` and `last` string known to repeat; and the open part of a context, mirrored.
+
+    The only context of a prefix, as in plain copies, has nothing to be compared with.
+    """
+    for whole in blocks(batches):
+        prefixes = whole["prefix_hash"].to_numpy()
+        differs = np.diff(prefixes, prepend=prefixes[0], append=prefixes[-1]) != 0
+        is_settled = differs[:-1] & differs[1:] & whole["is_shared"].to_numpy(zero_copy_only=False)
+        last = np.diff(Texts(whole["text"]).offsets)[is_settled] - min_length
+        yield _batch(whole, _FORWARD, np.flatnonzero(is_settled), first=0 * last, last=last)
+
+        block = whole.filter(~is_settled)
         strings = _Comparison(block, min_length)
         firsts, lasts = strings.known_repeats()
         offset = strings.offset
-        yield strings.batch(_FORWARD, strings.row[firsts], first=offset[firsts], last=offset[lasts])
+        yield _batch(block, _FORWARD, strings.row[firsts], first=offset[firsts], last=offset[lasts])
 
         sizes, heads = strings.open_sizes(), block["head_size"].to_numpy()
         rows, texts = np.flatnonzero(sizes >= min_length), block["text"].to_pylist()
-        yield strings.batch(
+        yield _batch(
+            block,
             _FORWARD,
             rows,
             head=[texts[row][heads[row] : sizes[row]][::-1] for row in rows],
@@ -243,12 +257,12 @@ def _compare_backward(
         strings = _Comparison(block, min_length)
         lasts, firsts = strings.known_repeats()
         row, offset = strings.row, strings.counts[strings.row] - 1 - strings.offset
-        yield strings.batch(_BACKWARD, row[firsts], first=offset[firsts], last=offset[lasts])
+        yield _batch(block, _BACKWARD, row[firsts], first=offset[firsts], last=offset[lasts])
 
         is_open = strings.offset + min_length <= strings.open_sizes()[row]
         is_open[strings.copies] = False
         columns = {"first": offset, "last": offset, "hash": strings.hashes, "check": strings.checks}
-        yield strings.batch(_BACKWARD, row[is_open], **{x: columns[x][is_open] for x in columns})
+        yield _batch(block, _BACKWARD, row[is_open], **{x: columns[x][is_open] for x in columns})
 
 
 def _common_length(a: bytes, b: bytes) -> int:

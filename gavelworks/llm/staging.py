@@ -22,6 +22,8 @@ _WHILE_SAVING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a join's hot key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Trust the order of a bucket's file, so that a merge of two sorted tables sorts neither again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 
@@ -38,19 +40,19 @@ def saving(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def save_at(rows: DataFrame, path: str) -> DataFrame:
+def save_at(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Compute rows now, write them to a new path and return them as read from there."""
     with saving(rows.sparkSession):
-        return write_once(rows, path, compression="zstd")
+        return write_once(rows, path, compression="zstd", **options)
 
 
-def save(rows: DataFrame, label: str) -> DataFrame:
+def save(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Keep rows under `spark.checkpoint.dir`, where no lost executor can take them along.
 
     Aggregates are saved before they are joined back to their rows. Spark then knows their size,
     broadcasts them only if that is small, and otherwise splits the join's hot keys.
     """
-    return save_at(rows, scratch_path(rows.sparkSession, label))
+    return save_at(rows, scratch_path(rows.sparkSession, label), **options)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:

@@ -40,6 +40,9 @@ _MATCHES = f"prefix_hash long, {_PLACES}"
 _GRAM_BYTES = 8
 _LEVEL_RATIO = 1.5
 
+# Nearly all prefixes differ, so a dictionary would only be built to be thrown away.
+_PLAIN_PAGES = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+
 
 class SuffixIndex:
     """The index under a folder; one that exists is opened with the settings it was made with.
@@ -95,7 +98,7 @@ class SuffixIndex:
         texts = keyed_bytes(documents)
         sample = partial(_sample_suffixes, self.min_length, self.min_shared, self.depth)
         with scratch_scope(self._spark):
-            suffixes = save(texts.mapInArrow(sample, _SUFFIXES), "suffixes")
+            suffixes = save(texts.mapInArrow(sample, _SUFFIXES), "suffixes", **_PLAIN_PAGES)
             if not (size := suffixes.count()):
                 return
             array = _suffix_array(suffixes).repartition(self._state["buckets"], "prefix")
@@ -141,7 +144,8 @@ class SuffixIndex:
     def _write_level(self, array: DataFrame) -> str:
         name = f"level-{uuid.uuid4().hex}"
         with saving(self._spark), self._table_name() as table:
-            writer = array.write.bucketBy(self._state["buckets"], "prefix").sortBy("prefix")
+            writer = array.write.options(**_PLAIN_PAGES)
+            writer = writer.bucketBy(self._state["buckets"], "prefix").sortBy("prefix")
             writer.saveAsTable(table, "parquet", path=(self._root / name).path, compression="zstd")
         self._own_levels.add(name)
         return name
