@@ -15,10 +15,12 @@ from gavelworks.domain import (
     STUCK_HOURS,
 )
 from gavelworks.operators import lifecycle, media, replay, storage
+from gavelworks.operators.reports import lane_list
 from gavelworks.operators.skew import matching
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.folders import materialize, materialize_with
 from gavelworks.sources.inventory import list_store
+from gavelworks.sources.parts import lane_scope
 from gavelworks.sources.tables import MEDIA_OBJECTS, TRANSCRIPTS, VIDEOS
 
 
@@ -38,7 +40,8 @@ def reset_stuck_videos(
     tables: Tables, as_of: datetime, hours: float = STUCK_HOURS, lanes: DataFrame | None = None
 ) -> DataFrame:
     """Release the stuck videos of some or all lanes, and return them."""
-    videos = tables.read(VIDEOS)
+    scope = None if lanes is None else lane_scope(tables.spark, lane_list(lanes))
+    videos = tables.read(VIDEOS, scope)
     in_scope = videos if lanes is None else videos.join(lanes, LANE, "left_semi")
     return tables.upsert(VIDEOS, lifecycle.reset_stuck(in_scope, as_of, hours))
 

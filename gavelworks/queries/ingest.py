@@ -19,6 +19,7 @@ from gavelworks.session import side_by_side
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
 from gavelworks.sources.catalog import Catalog
 from gavelworks.sources.folders import scratch_path
+from gavelworks.sources.parts import Scope, lane_scope
 from gavelworks.sources.stores import AuditedStore
 from gavelworks.sources.tables import (
     CORE_TABLES,
@@ -57,7 +58,8 @@ def ingest_one_lane(
     lanes, pages = archive.read(LANES), archive.read(LISTING_PAGES)
     ingest.ingest_lane(_worker(archive, catalog, as_of), lanes, pages, state, source, days)
     before = in_lane(archive.read(VIDEOS), state, source)
-    after = _flag(in_lane(_saved_videos(catalog), state, source), was_known=before)
+    saved = _saved_videos(catalog, lane_scope(spark, [(state, source)]))
+    after = _flag(in_lane(saved, state, source), was_known=before)
     is_new = (~F.col("was_known")).alias("is_new")
     return after.select("external_id", is_new, "slug", "title", "hearing_date", *_SAVED_STATE)
 
@@ -209,9 +211,9 @@ def _worker(
     return Worker(catalog, recorded_services(archive), lambda: as_of, limits)
 
 
-def _saved_videos(catalog: Catalog) -> DataFrame:
+def _saved_videos(catalog: Catalog, scope: Scope = None) -> DataFrame:
     transcribed = catalog.read(TRANSCRIPTS).select(F.col("video_id").alias("id"))
-    return _flag(catalog.read(VIDEOS), has_transcript=transcribed)
+    return _flag(catalog.read(VIDEOS, scope), has_transcript=transcribed)
 
 
 def _flag(videos: DataFrame, **members: DataFrame) -> DataFrame:

@@ -96,6 +96,15 @@ def test_large_parts_are_merged_by_joins_to_the_same_rows(catalog, frame, load,
     assert titles == {"a": "new", "b": "held", "c": "c", "d": "d"}
 
 
+def test_resetting_some_lanes_opens_no_other(catalog, frame, load):
+    stuck = {"status": "downloading", "updated_at": ago(days=1)}
+    load(VIDEOS, [video(state, state=state, **stuck) for state in ("XA", "XB")])
+    damage(*catalog.current().paths(VIDEOS, ["xb-house"]))
+    lanes = frame("state string, source string", [("XA", "house")])
+    released = catalog.commit(maintenance.reset_stuck_videos, NOW, lanes=lanes)
+    assert tuples(released, "id", "status") == [("XA", "failed")]
+
+
 def test_a_slug_is_found_in_whatever_lane_holds_it(catalog, frame, load):
     holders = {"xa": "xa-house-one-2026-03-01", "XB": "xa-house-two-2026-03-01", "XC": "xc-house-x"}
     load(VIDEOS, [video(state, state=state, slug=slug) for state, slug in holders.items()])
