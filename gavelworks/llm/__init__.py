@@ -2,5 +2,6 @@
 
 A document is a row with an integer `doc_id` and a `text`. Operators read only the columns they
 name, so other columns may have any name; those that filter documents return all columns as given.
+Those for pages, embeddings and conversations name their own columns.
 A *word* is a run of characters other than the space and U+0009 to U+000D.
 """

@@ -97,9 +97,8 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
         margins = np.zeros((len(texts), BITS))
-        for rows, block in word_sections(texts, overlap=shingle_words - 1):
-            lowered = pc.ascii_lower(block.view(pa.large_string()))
-            margins[rows] += _margins(Words(lowered), shingle_words)
+        for rows, block in word_sections(pc.ascii_lower(texts), overlap=shingle_words - 1):
+            margins[rows] += _margins(Words(block), shingle_words)
         return pa.array(np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel())
 
     return simhash(text)

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gavelworks.llm.simhash import Grids, close_links, drop_near_duplicates, near_duplicates
+from gavelworks.llm.simhash import (
+    Grids,
+    close_links,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicates,
+)
 from tests.llm.samples import prose, with_clashing_columns, words
 from tests.support import mapping, tuples
 
@@ -36,6 +42,12 @@ def smallest_reachable(nodes, links):
     return label
 
 
+def test_a_batch_of_many_blocks_gets_the_fingerprint_of_each_text(corpus):
+    passages = [f"{prose(n, 3000 + 97 * n)} THE END" for n in range(7)]
+    numbered = corpus(passages * 60, partitions=1).withColumn("bits", fingerprint(F.col("text")))
+    assert list(mapping(numbered, "doc_id", "bits").values()) == [*map(simhash, passages)] * 60
+
+
 def test_groups_match_comparing_all_pairs(corpus):
     draw = random.Random(1)
     texts = [None, "", " \n", "One", "one", "a B", "A\tb", "É x y", "é x y", prose(0, 200_000)]
