@@ -35,6 +35,16 @@ class Texts:
         """The eight bytes from each position on, as one number."""
         return np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=1)
 
+    def sections(self, size: int, margin: int) -> Iterator[tuple[int, "Texts", range]]:
+        """Views of `size` bytes each, with a `margin` on both sides. All texts keep their numbers.
+
+        A view comes with its place in the data, and with its positions that lie in no margin.
+        """
+        for start in range(0, len(self.data), size):
+            low, high = max(start - margin, 0), start + size + margin
+            view = _binary(self.offsets.clip(low, high) - low, self.data[low:high])
+            yield low, Texts(view), range(start - low, start - low + size)
+
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The bytes between each start and its end."""
         data = self.data.tobytes()
@@ -64,11 +74,16 @@ class Words:
         edge[self.texts.offsets] = True
         if breaks:
             edge[breaks(data)] = True
+        self._edge = edge
         self.starts = np.flatnonzero(edge[:-1] & self._inside)
-        self.ends = np.flatnonzero(edge[1:] & self._inside) + 1
         self.offsets = np.searchsorted(self.starts, self.texts.offsets)
         self.counts = np.diff(self.offsets)
 
+    @cached_property
+    def ends(self) -> np.ndarray:
+        """The position after each word's last byte."""
+        return np.flatnonzero(self._edge[1:] & self._inside) + 1
+
     @cached_property
     def values(self) -> pa.Array:
         """Every word's bytes."""
@@ -80,6 +95,26 @@ class Words:
         return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def locate_words(
+    texts: Texts, rows: np.ndarray, numbers: np.ndarray, size: int = 2 * BLOCK_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where some words start, each given by its text and its number there; and each text's count.
+
+    A number beyond its text's last word stands for that text's end. Only the words of `size` bytes
+    are held at a time.
+    """
+    places, counts = texts.offsets[rows + 1], np.zeros(len(texts.values), np.int64)
+    for shift, view, own in texts.sections(size, margin=1):
+        starts = Words(view.values).starts
+        starts = starts[slice(*np.searchsorted(starts, [own.start, own.stop]))]
+        firsts = np.searchsorted(starts, view.offsets)
+        wanted = firsts[rows] + numbers - counts[rows]
+        is_here = (firsts[rows] <= wanted) & (wanted < firsts[rows + 1])
+        places[is_here] = starts[wanted[is_here]] + shift
+        counts += np.diff(firsts)
+    return places, counts
+
+
 def block_slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `size` bytes, which bound the working memory of a task."""
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

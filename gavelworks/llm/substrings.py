@@ -23,7 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import holds
-from gavelworks.llm.arrays import Words, blocks, hash_values, scramble, window_hashes, winnow
+from gavelworks.llm.arrays import (
+    Texts,
+    Words,
+    blocks,
+    hash_values,
+    locate_words,
+    scramble,
+    window_hashes,
+    winnow,
+    word_sections,
+)
 from gavelworks.llm.spans import SPANS, Spans, collect_spans
 from gavelworks.llm.staging import save, save_at
 from gavelworks.sources.folders import scratch_path, scratch_scope
@@ -75,9 +85,9 @@ def remove_repeated_passages(
     Every row comes back as `doc_id`, the remaining `text`, the input's `n_words`, `n_removed` and
     the `removed` spans of word numbers. A removed passage takes the white space after it along.
 
-    Null, empty and short texts stay as they are, and so does an empty table. A long text is taken
-    whole, in about 12 times its size of memory. Rows that share a `doc_id` remove nothing from each
-    other, and a row without one neither loses words nor takes any from others.
+    Null, empty and short texts stay as they are, and so does an empty table. A long text is hashed
+    in overlapping sections, which lose no window. Rows that share a `doc_id` remove nothing from
+    each other, and a row without one neither loses words nor takes any from others.
     """
     levels = [level.spans for level in doubling_levels(documents, window, shortest)]
     repeated = reduce(DataFrame.union, levels).select(*_DOCUMENT, F.inline("repeated"))
@@ -108,19 +118,33 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("text_hash"), "text")
 
 
+def _sections(
+    batches: Iterator[pa.RecordBatch], window: int
+) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """Stretches with a bounded amount of their words, and the number of the first of each.
+
+    Every full window lies in exactly one section.
+    """
+    for batch in batches:
+        first_words = batch["offset"].to_numpy().astype(np.int64)
+        for rows, texts in word_sections(batch["text"], overlap=window - 1):
+            words = Words(texts)
+            yield batch[rows], words, first_words[rows]
+            first_words[rows] += words.counts - (window - 1)
+
+
 def _windows(
     length: int, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The parts of `length` words that stand for the full windows of each stretch of text."""
-    for block in blocks(batches):
-        words = Words(block["text"])
+    for block, words, first_words in _sections(batches, window):
         numbers, distinct = words.numbered()
         hashes = window_hashes(hash_values(distinct)[numbers], length)
         row, chosen, starts, ends = winnow(hashes, words.offsets, window, window - length + 1)
         # A span's first and last window overlap, so with its size they say all that it holds.
         whole = window_hashes(hash_values(distinct, seed=1)[numbers], window)
         span_hashes = scramble(whole[starts] + scramble(ends - starts)) + whole[ends - window]
-        shift = (block["offset"].to_numpy() - words.offsets[:-1])[row]
+        shift = (first_words - words.offsets[:-1])[row]
         yield pa.record_batch(
             {
                 **{name: block[name].take(row) for name in _STRETCH},
@@ -132,33 +156,38 @@ def _windows(
         )
 
 
+def _in_bytes(
+    texts: Texts, spans: Spans, skipped: np.ndarray | int = 0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where spans of words start, where the white space after them ends, and the texts' words."""
+    numbers = np.concatenate([spans.starts - skipped, spans.ends - skipped])
+    places, n_words = locate_words(texts, np.tile(spans.rows, 2), numbers)
+    return *np.split(places, 2), n_words
+
+
 def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut stretches of text down to the parts that surviving windows cover."""
     for block in blocks(batches):
-        words, spans = Words(block["text"]), Spans(block["candidates"])
-        shift = (words.offsets[:-1] - block["offset"].to_numpy())[spans.rows]
-        firsts, lasts = spans.starts + shift, spans.ends + shift - 1
-        parts = words.texts.cut(words.starts[firsts], words.ends[lasts])
+        texts, spans = Texts(block["text"]), Spans(block["candidates"])
+        starts, ends, _ = _in_bytes(texts, spans, block["offset"].to_numpy()[spans.rows])
         yield pa.record_batch(
             {
                 **{name: block[name].take(spans.rows) for name in _DOCUMENT},
                 "offset": spans.starts.astype(np.int32),
-                "text": pa.array(parts, pa.binary()),
+                "text": pa.array(texts.cut(starts, ends), pa.binary()),
             }
         )
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        words, spans = Words(block["text"]), Spans(block["spans"])
-        texts, shift = words.texts, words.offsets[spans.rows]
-        next_word = np.append(words.starts, len(texts.data))[spans.ends + shift]
-        ends = np.minimum(next_word, texts.offsets[spans.rows + 1])
+        texts, spans = Texts(block["text"]), Spans(block["spans"])
+        starts, ends, n_words = _in_bytes(texts, spans)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "text": texts.without(words.starts[spans.starts + shift], ends).view(pa.string()),
-                "n_words": words.counts,
+                "text": texts.without(starts, ends).view(pa.string()),
+                "n_words": n_words,
                 "n_removed": spans.total_lengths(),
                 "removed": spans.to_arrow(),
             }

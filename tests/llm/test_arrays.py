@@ -1,5 +1,7 @@
 """The array helpers against plain loops."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from gavelworks.llm.arrays import (
     Texts,
     Words,
     block_slices,
+    locate_words,
     scramble,
     window_hashes,
     winnow,
@@ -82,3 +85,17 @@ def test_cutting_spans_out_leaves_nulls_null():
     texts = Texts(pa.array(["abcd", None, "ef", ""]))
     left = texts.without(np.array([0, 3, 4]), np.array([1, 4, 6]))
     assert left.to_pylist() == [b"bc", None, b"", b""]
+
+
+@settings(deadline=None, max_examples=300)
+@given(TEXTS, st.integers(1, 9))
+def test_words_are_located_alike_however_the_bytes_are_cut(texts, size):
+    expected, before = {}, 0
+    for row, data in enumerate((text or "").encode() for text in texts):
+        starts = [*(word.start() for word in re.finditer(rb"\S+", data)), len(data), len(data)]
+        expected |= {(row, number): before + start for number, start in enumerate(starts)}
+        before += len(data)
+    rows, numbers = np.array(list(expected), np.int64).reshape(-1, 2).T
+    places, counts = locate_words(Texts(pa.array(texts, pa.string())), rows, numbers, size)
+    assert places.tolist() == list(expected.values())
+    assert counts.tolist() == [len(words(text)) for text in texts]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from gavelworks.llm.arrays import BLOCK_BYTES
 from gavelworks.llm.substrings import doubling_levels, remove_repeated_passages
 from tests.llm.samples import patchwork, prose, with_clashing_columns, words
 from tests.support import dicts, tuples
@@ -36,6 +37,16 @@ def test_removal_matches_brute_force(corpus, texts, window, shortest):
     assert any(0 < row["n_removed"] < row["n_words"] for row in rows)
 
 
+def test_passages_are_found_across_the_sections_of_long_texts(corpus):
+    first = words(prose(1, 170_000))
+    edited = [f"edit{n}" if n % 51 == 0 else word for n, word in enumerate(first)]
+    texts = [" ".join(first), "\n".join(edited[777:]), " ".join(first[30:]), prose(2, 60)]
+    rows = sorted(dicts(remove_repeated_passages(corpus(texts))), key=lambda row: row["doc_id"])
+    assert len(texts[0].encode()) > 2 * BLOCK_BYTES
+    assert [words(row["text"]) for row in rows] == brute_force(texts, 50)
+    assert [row["n_words"] for row in rows] == [len(words(text)) for text in texts]
+
+
 def test_the_rest_keeps_its_white_space_and_odd_rows_lose_nothing(corpus):
     shared = prose(1, 50)
     rows = [(None, shared), (1, shared), (1, shared), (2, f" a\n{shared}\t\tb \n"), (2, "other")]
