@@ -70,8 +70,8 @@ def remove_indexed_repeats(documents: DataFrame, index: SuffixIndex) -> DataFram
     long matches with a document of lower id. That is above zero if the two share `min_shared` bytes
     in a row, and zero unless they share at least the index's `depth`.
 
-    Null, empty and short texts stay as they are, and so does an empty table. A long text is taken
-    whole, in about 25 times its size of memory. Repeated rows are copies of each other. A row
+    Null, empty and short texts stay as they are, and so does an empty table. A long text is indexed
+    in overlapping sections, which lose no string. Repeated rows are copies of each other. A row
     without a `doc_id` loses bytes like any other, but neither borrows nor lends.
     """
     return _remove_matched(documents, index.long_matches(), index)

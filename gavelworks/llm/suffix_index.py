@@ -39,6 +39,7 @@ _SUFFIXES = f"prefix binary, {_PLACES}"
 _MATCHES = f"prefix_hash long, {_PLACES}"
 _GRAM_BYTES = 8
 _LEVEL_RATIO = 1.5
+_SECTION_BYTES = 1 << 18
 
 # Nearly all prefixes differ, so a dictionary would only be built to be thrown away.
 _PLAIN_PAGES = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
@@ -197,27 +198,41 @@ def _suffix_array(suffixes: DataFrame) -> DataFrame:
 def _sample_suffixes(
     min_length: int, min_shared: int, depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    reach = min_length - depth + 1
-    for block in blocks(batches, 1 << 17):
-        texts = Texts(block["text"])
-        hashes = texts.grams() * GOLDEN
-        row, chosen, starts, ends = winnow(hashes, texts.offsets, min_length, reach)
+    """The suffixes to index. A section and its margins hold all strings that can choose its own."""
+    for block in blocks(batches, _SECTION_BYTES // 2):
+        whole = Texts(block["text"])
+        for shift, texts, own in whole.sections(_SECTION_BYTES, margin=min_length):
+            row, bounds = _choose_suffixes(texts, own, min_length, min_shared, depth)
+            chosen, origin = bounds["position"], whole.offsets[row] - shift
+            yield pa.record_batch(
+                {
+                    "prefix": pa.array(texts.cut(chosen, chosen + depth), pa.binary()),
+                    "doc_id": block["doc_id"].take(row),
+                    "text_hash": block["text_hash"].take(row),
+                    **{name: (at - origin).astype(np.int32) for name, at in bounds.items()},
+                }
+            )
+
+
+def _choose_suffixes(
+    texts: Texts, own: range, min_length: int, min_shared: int, depth: int
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The text and the bounds of each suffix among `own` that strings of either length choose."""
+    hashes = texts.grams() * GOLDEN
+
+    def choose(length: int) -> list[np.ndarray]:
+        found = winnow(hashes, texts.offsets, length, length - depth + 1)
+        is_own = (own.start <= found[1]) & (found[1] < own.stop)
+        row, chosen, starts, ends = (values[is_own] for values in found)
         first, run_ends = _periodic_runs(texts, hashes[chosen], starts, ends)
-        row, chosen, starts, ends = row[first], chosen[first], starts[first], ends[first]
-        bounds = {"position": chosen, "start": starts, "end": ends, "run_end": run_ends}
-
-        more_rows, more, *spans = winnow(hashes, texts.offsets, min_shared, min_shared - depth + 1)
-        is_new = _periodic_runs(texts, hashes[more], *spans)[0] & ~np.isin(more, chosen)
-        bounds = {name: np.append(at, more[is_new]) for name, at in bounds.items()}
-        row, chosen = np.append(row, more_rows[is_new]), bounds["position"]
-        yield pa.record_batch(
-            {
-                "prefix": pa.array(texts.cut(chosen, chosen + depth), pa.binary()),
-                "doc_id": block["doc_id"].take(row),
-                "text_hash": block["text_hash"].take(row),
-                **{name: (at - texts.offsets[row]).astype(np.int32) for name, at in bounds.items()},
-            }
-        )
+        return [row[first], chosen[first], starts[first], ends[first], run_ends]
+
+    row, chosen, starts, ends, run_ends = choose(min_length)
+    more_rows, more, *_ = choose(min_shared)
+    is_new = ~np.isin(more, chosen)
+    bounds = {"position": chosen, "start": starts, "end": ends, "run_end": run_ends}
+    bounds = {name: np.append(at, more[is_new]) for name, at in bounds.items()}
+    return np.append(row, more_rows[is_new]), bounds
 
 
 def _periodic_runs(

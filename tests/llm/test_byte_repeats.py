@@ -2,9 +2,12 @@
 
 from collections import Counter
 from itertools import pairwise
+from random import Random
 
+import pyarrow as pa
 import pytest
 
+from gavelworks.llm import suffix_index
 from gavelworks.llm.byte_repeats import remove_indexed_repeats, remove_repeated_bytes
 from gavelworks.llm.suffix_index import SuffixIndex
 from tests.llm.samples import patchwork, prose, with_clashing_columns
@@ -58,6 +61,31 @@ def test_removal_matches_brute_force(corpus):
     assert_borrowed_within_bounds(cleaned, texts)
 
 
+@pytest.mark.parametrize("section_bytes", [50, 333, 4096])
+def test_sections_choose_the_suffixes_of_the_whole_text(monkeypatch, section_bytes):
+    def suffixes():
+        found = suffix_index._sample_suffixes(400, 256, 100, [batch])
+        return sorted(tuple(row.values()) for rows in found for row in rows.to_pylist())
+
+    texts = [prose(1, 3000), None, "", prose(2, 45), prose(3, 900)]
+    batch = pa.record_batch({"doc_id": range(5), "text_hash": range(5), "text": texts})
+    whole = suffixes()
+    monkeypatch.setattr(suffix_index, "_SECTION_BYTES", section_bytes)
+    assert len(whole) > 300 and suffixes() == whole
+
+
+def test_repeats_are_found_across_the_sections_of_a_long_text(corpus):
+    def straddling(seed, passage, bytes_before):
+        size = suffix_index._SECTION_BYTES - bytes_before
+        return f"{Random(seed).randbytes(size).hex()[:size]}{passage}{prose(seed, 80)}"
+
+    exact = [Random(-seed).randbytes(200).hex() for seed in (11, 12, 13)]
+    texts = [straddling(n, exact[n], before) for n, before in enumerate([1, 200, 399])]
+    texts += [straddling(3, "xyz" * 140, 10), straddling(4, "w" * 401, 1), *exact]
+    cleaned = remove_repeated_bytes(corpus(texts, partitions=16), n_batches=1, min_shared=256)
+    assert summary(cleaned) == brute_force(texts, 400)
+
+
 def test_a_prefix_with_more_contexts_than_a_block_holds(spark, corpus, monkeypatch):
     monkeypatch.setattr("gavelworks.llm.byte_repeats._CROWDED_CONTEXTS", 100)
     passage = prose(0, 8)
