@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import holds, let
 
+INVALID_JSON, TOO_LARGE = "invalid_json", "too_large"
+
 # JSON options under which timestamps survive to the microsecond.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -65,6 +67,11 @@ def may_be_too_large(text: Column) -> Column:
     )
 
 
+def why_unread(text: Column) -> Column:
+    """Why a text gave no document: `TOO_LARGE` if it may still be valid, else `INVALID_JSON`."""
+    return F.when(may_be_too_large(text), TOO_LARGE).otherwise(INVALID_JSON)
+
+
 def is_object(document: Column) -> Column:
     """Whether a parsed document is a JSON object; false for null."""
     return holds(document.try_cast("struct<any: variant>").isNotNull())

@@ -4,7 +4,7 @@ Pages may be saved more than once. They are parsed first and made distinct after
 shuffles the few fields of interest instead of whole bodies.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gavelworks.domain import HOUSE, LANE, MAX_PAGE_FAILURES, MAX_PAGES, SENATE, Lane
 from gavelworks.functions.binding import record, unpack
 from gavelworks.functions.dates import days_before, iso_instant, written_date
-from gavelworks.functions.documents import is_object, parse_document, string_at
+from gavelworks.functions.documents import is_object, parse_document, string_at, why_unread
 from gavelworks.functions.errors import is_success
 from gavelworks.functions.markup import links
 from gavelworks.functions.text import empty_to_null, is_filled
@@ -26,7 +26,6 @@ VIDEO_LINK_MARKER = "/VideoArchivePlayer?video="
 PAGE = ["crawl_id", "page_no"]
 _PAGE_FACTS = [*PAGE, *LANE, "crawled_at", "days_back"]
 _REPLY = ["status_code", "error_message"]
-_INVALID_JSON = "invalid_json"
 
 
 def crawl_cutoff() -> Column:
@@ -79,15 +78,10 @@ def json_content(with_items: bool = True) -> Column:
     return unpack(parse_document(F.when(_is_fetched(SENATE), F.col("body"))), content)
 
 
-def parse_json_pages(
-    pages: DataFrame, with_items: bool = True, carried: Sequence[Column | str] = ()
-) -> DataFrame:
-    """One row per senate page: `is_good` if it was fetched and is a JSON object, and its items.
-
-    `carried` are further columns to take from the page.
-    """
+def parse_json_pages(pages: DataFrame, with_items: bool = True) -> DataFrame:
+    """One row per senate page: `is_good` if it was fetched and is a JSON object, and its items."""
     senate = spread(pages).where(F.col("source") == SENATE)
-    return senate.select(*_PAGE_FACTS, *carried, json_content(with_items)).distinct()
+    return senate.select(*_PAGE_FACTS, json_content(with_items)).distinct()
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -96,17 +90,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Saving this lets discovery, the page report and the lanes' verdicts share a single parse.
     """
     found = F.when(_is_fetched(HOUSE), _marked_links(VIDEO_LINK_MARKER)).alias("links")
-    is_invalid = (F.col("source") == SENATE) & ~F.col("is_good")
-    problem = _delivery_problem().when(is_invalid, _INVALID_JSON).alias("problem")
     parsed = spread(pages).select("*", json_content())
-    return parsed.select(*_PAGE_FACTS, *_REPLY, problem, found, "is_good", "items")
+    return parsed.select(*_PAGE_FACTS, *_REPLY, _problem(), found, "is_good", "items")
 
 
 def diagnose_json_pages(pages: DataFrame) -> DataFrame:
     """From a single parse, each senate page's items and the columns of `page_problems`."""
-    parsed = parse_json_pages(pages, carried=[_delivery_problem().alias("problem"), *_REPLY])
-    problem = F.coalesce("problem", F.when(~F.col("is_good"), _INVALID_JSON))
-    return parsed.withColumn("problem", problem)
+    parsed = spread(pages).where(F.col("source") == SENATE).select("*", json_content())
+    return parsed.select(*_PAGE_FACTS, _problem(), *_REPLY, "is_good", "items").distinct()
 
 
 def explode_items(parsed_pages: DataFrame) -> DataFrame:
@@ -238,6 +229,11 @@ def _marked_links(marker: str) -> Column:
     return F.filter(found, lambda a: a["href"].contains(marker) & (a["link_text"] != ""))
 
 
+def _problem() -> Column:
+    is_unread = (F.col("source") == SENATE) & ~F.col("is_good")
+    return _delivery_problem().when(is_unread, why_unread(F.col("body"))).alias("problem")
+
+
 def _delivery_problem() -> Column:
     failed = F.when(~is_success(F.col("status_code")), "fetch_failed")
     return failed.when(~is_filled(F.col("body")), "empty_page")

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from gavelworks.domain import COMPLETED, DOWNLOADED, LANE, MAX_RETRIES, TRANSCRIBING
 from gavelworks.functions.binding import holds, unpack
 from gavelworks.functions.dates import SECOND, instant, micros_between, utc_label
-from gavelworks.functions.documents import may_be_too_large, number_at, parse_document, string_at
+from gavelworks.functions.documents import (
+    INVALID_JSON,
+    TOO_LARGE,
+    may_be_too_large,
+    number_at,
+    parse_document,
+    string_at,
+    why_unread,
+)
 from gavelworks.functions.errors import NO_ANSWER
 from gavelworks.functions.naming import media_url, stable_id
 from gavelworks.functions.numbers import quotient
@@ -24,8 +32,6 @@ from gavelworks.sources.speech import SpeechOptions, SpeechProvider
 from gavelworks.sources.tables import TRANSCRIPTS
 
 DEFAULT_LANGUAGE = "en"
-INVALID_JSON = "invalid_json"
-TOO_LARGE = "too_large"
 
 # Only the first channel of a response counts, and only its first alternative.
 _CHANNEL = "$.results.channels[0]"
@@ -160,11 +166,8 @@ def lookup_transcripts(requests: DataFrame, transcripts: DataFrame) -> DataFrame
 
 def unreadable_reason() -> Column:
     """Why a response that is not good gave no text."""
-    return (
-        F.when(~holds(F.col("status_code") == 200), "provider_error")
-        .when(may_be_too_large(F.col("raw_json")), TOO_LARGE)
-        .otherwise(INVALID_JSON)
-    )
+    refused = F.when(~holds(F.col("status_code") == 200), "provider_error")
+    return refused.otherwise(why_unread(F.col("raw_json")))
 
 
 def screen_responses(responses: DataFrame, videos: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from gavelworks.operators import discovery, listings
 from gavelworks.operators.reports import lane_list
-from gavelworks.plans import crawl, sync, sync
+from gavelworks.plans import crawl, sync
 from gavelworks.sources.http import LiveTransport, Reply
 from gavelworks.sources.tables import CRAWL_REQUESTS, LANES, LISTING_PAGES, VIDEOS
 from tests.support import NOW, ago, dicts, file, files, lane, link, mapping, page, tuples, video
@@ -156,3 +156,15 @@ def test_a_crawl_of_an_unknown_lane_is_reported_instead_of_made(catalog, frame,
     requests = frame(CRAWL_REQUESTS, [(1, "XA", "house", NOW, 1), (2, "xa", "house", NOW, 1)])
     assert tuples(catalog.commit(crawl.admit_requests, requests, lanes), "crawl_id") == [(1,)]
     assert tuples(catalog.read(sync.PAGE_PROBLEMS), "crawl_id", "problem") == [(2, "unknown_lane")]
+
+
+@pytest.mark.parametrize("parse", [listings.parse_pages, listings.diagnose_json_pages])
+def test_a_page_beyond_the_parsers_limits_is_too_large_rather_than_invalid(frame, parse):
+    def nested(depth):
+        return f'{{"a": {"[" * (depth - 1)}{"]" * (depth - 1)}}}'
+
+    names = [json.dumps({"n" * length: 1}) for length in (50_000, 50_001)]
+    bodies = [nested(999), nested(1000), *names, '{"allFiles": [', "[]"]
+    pages = frame(LISTING_PAGES, [page(1, n, "senate", body) for n, body in enumerate(bodies)])
+    problems = list(mapping(parse(pages), "page_no", "problem").values())
+    assert problems == [None, "too_large", None, "too_large", "invalid_json", "invalid_json"]
