@@ -29,11 +29,15 @@ def update_videos(tables: Tables, operator: Callable[..., DataFrame], *args) ->
 
     Returns all of the operator's decisions, including those that changed nothing.
     """
-    decided = operator(tables.read(VIDEOS), *args)
-    parts = F.collect_set(F.when(F.col("applied"), tables.label(VIDEOS)))
-    decisions, found = materialize_with(decided, "decisions", parts=parts)
-    tables.merge(VIDEOS, lifecycle.changes(decisions), found["parts"])
-    return decisions
+    return _save_applied(tables, operator(tables.read(VIDEOS), *args))
+
+
+def apply_requests(
+    tables: Tables, operator: Callable[..., DataFrame], requests: DataFrame, *args
+) -> DataFrame:
+    """The same for `operator(videos, requests, *args)`, reading only the requested `video_id`s."""
+    videos = tables.find(VIDEOS, requests, "video_id")
+    return _save_applied(tables, operator(videos, requests, *args))
 
 
 def reset_stuck_videos(
@@ -50,7 +54,7 @@ def replay_commands(
     tables: Tables, commands: DataFrame, as_of: datetime, max_retries: int = MAX_RETRIES
 ) -> DataFrame:
     """Apply a backlog of commands in order, and return the videos that had any."""
-    videos = tables.read(VIDEOS)
+    videos = tables.find(VIDEOS, commands, "video_id")
     audit = replay.audit_commands(videos, commands, max_retries)
     return tables.upsert(VIDEOS, replay.replayed_videos(videos, audit, as_of))
 
@@ -87,7 +91,14 @@ def settle_downloads(
 def delete_videos(tables: Tables, requests: DataFrame) -> None:
     """Remove the requested `video_id`s and their transcripts. Logs that mention them stay."""
     named = requests.selectExpr("video_id AS id")
-    videos = tables.read(VIDEOS).select("id", *NATURAL_KEY)
+    videos = tables.find(VIDEOS, requests, "video_id").select("id", *NATURAL_KEY)
     doomed = materialize(matching(videos, named, ["id"]), "videos")
     tables.delete(VIDEOS, doomed)
     tables.delete(TRANSCRIPTS, doomed.selectExpr("id AS video_id"))
+
+
+def _save_applied(tables: Tables, decided: DataFrame) -> DataFrame:
+    parts = F.collect_set(F.when(F.col("applied"), tables.label(VIDEOS)))
+    decisions, found = materialize_with(decided, "decisions", parts=parts)
+    tables.merge(VIDEOS, lifecycle.changes(decisions), found["parts"])
+    return decisions

@@ -10,9 +10,10 @@ from gavelworks.functions.documents import EXACT_TIMES
 from gavelworks.operators import discovery, listings, merging, quality
 from gavelworks.operators.discovery import LISTING_ORDER
 from gavelworks.operators.reports import lane_list
-from gavelworks.session import gathered, is_tiny
+from gavelworks.session import gathered
 from gavelworks.sources.catalog import Tables
 from gavelworks.sources.folders import materialize, materialize_with
+from gavelworks.sources.parts import narrowed
 from gavelworks.sources.tables import VIDEOS, Split, Table, stem
 
 QUARANTINE = Table(
@@ -40,9 +41,6 @@ VIDEO_HISTORY = Table(
 
 SLUG_TAKEN = "slug_taken"
 
-# Up to this many slugs are handed to the Parquet reader, which tests them on its Bloom filters.
-_PUSHED_SLUGS = 1000
-
 
 def read_listings(pages: DataFrame) -> DataFrame:
     """Parse every page once, and keep what the distinct ones give."""
@@ -92,13 +90,7 @@ def slug_holders(tables: Tables, records: DataFrame, stems: list[str] | None = N
     stems = gathered(records).agg(slug_stems(records)).first()[0] if stems is None else stems
     tables.depend_on(VIDEOS, stems)
     videos = tables.peek(VIDEOS, {*stems, *tables.flagged_parts(VIDEOS)})
-    if is_tiny(records) and not is_tiny(videos):
-        borne = records.coalesce(1).select(F.hex("slug")).dropna().distinct()
-        slugs = borne.take(_PUSHED_SLUGS + 1)
-        if 0 < len(slugs) <= _PUSHED_SLUGS:
-            literals = ", ".join(f"string(X'{digits}')" for (digits,) in slugs)
-            videos = videos.where(f"slug IN ({literals})")
-    return videos.select("slug", *NATURAL_KEY)
+    return narrowed(videos, records, "slug").select("slug", *NATURAL_KEY)
 
 
 def accept_records(

@@ -10,7 +10,7 @@ from gavelworks.operators import lifecycle
 from gavelworks.operators.replay import DELETE, GIVE_UP, RESET_RETRIES, TRANSITION
 from gavelworks.operators.skew import lookup
 from gavelworks.plans import maintenance
-from gavelworks.plans.maintenance import update_videos
+from gavelworks.plans.maintenance import apply_requests
 from gavelworks.sources.archive import ARCHIVE_TIME, Archive
 from gavelworks.sources.tables import RUN_OUTCOMES, STATUS_COMMANDS, TRANSCRIPTS, VIDEOS
 
@@ -95,7 +95,7 @@ def reset_retries(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_
     """The catalog after giving repaired videos their retries back."""
     archive = Archive(spark, data_dir)
     catalog, requests = archive.working_catalog(VIDEOS), _commands(archive, RESET_RETRIES)
-    reset = catalog.commit(update_videos, lifecycle.reset_retries, requests, as_of)
+    reset = catalog.commit(apply_requests, lifecycle.reset_retries, requests, as_of)
     return (
         catalog.read(VIDEOS)
         .join(reset.selectExpr("id", "applied AS was_reset", "revived"), "id", "left")
@@ -133,7 +133,7 @@ def replay_status_commands(
 
 
 def _update(archive: Archive, operator, *args) -> DataFrame:
-    return archive.working_catalog(VIDEOS).commit(update_videos, operator, *args)
+    return archive.working_catalog(VIDEOS).commit(apply_requests, operator, *args)
 
 
 def _commands(archive: Archive, command: str) -> DataFrame:

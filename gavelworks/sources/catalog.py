@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.session import configure, gathered, is_tiny
 from gavelworks.sources.folders import Folder, Manifests, materialize_with, observed, write_once
-from gavelworks.sources.parts import Layout, Scope, Written, rewrite_in_place, write_parts
+from gavelworks.sources.parts import Layout, Scope, Written, narrowed, rewrite_in_place, write_parts
 from gavelworks.sources.tables import Table
 
 MAX_COMMIT_ATTEMPTS = 20
@@ -143,6 +143,21 @@ class Tables:
         """The parts of a table in which the keys of some rows are to be looked up."""
         return self.read(table, self.parts_of(table, rows))
 
+    def find(self, table: Table, rows: DataFrame, reference: str) -> DataFrame:
+        """At least the rows whose `id` is among the values of a `reference` column.
+
+        An id does not tell its part, so the files' Bloom filters are asked. The step then depends
+        only on the parts that had an answer, and writers of other lanes or days never make it
+        repeat. An id that is unknown counts as such even if it is inserted before the commit.
+        """
+        if self._layout(table).base:
+            return self.read(table)
+        ids = rows.select(F.col(reference).alias("id"))
+        named = narrowed(self.peek(table), ids, "id").join(gathered(ids).distinct(), "id", "semi")
+        saved, found = materialize_with(named, table.name, labels=F.collect_set(self.label(table)))
+        self.depend_on(table, found["labels"])
+        return saved
+
     def create(self, *tables: Table) -> "Tables":
         """Make sure that tables exist, empty if they are new."""
         for table in tables:

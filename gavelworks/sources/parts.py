@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelworks.domain import MIB, Lane
-from gavelworks.session import estimated_bytes, gathered, local_rows, side_by_side
+from gavelworks.session import estimated_bytes, gathered, is_tiny, local_rows, side_by_side
 from gavelworks.sources.folders import Folder, materialize_with, observed
 from gavelworks.sources.tables import VIDEOS, Table
 
@@ -28,6 +28,9 @@ _PARTS_PER_JOB = 64
 _JOBS_AT_ONCE = 16
 _BROADCAST_KEYS = 1_000_000
 
+# Up to this many values are handed to the Parquet reader, which tests them on its Bloom filters.
+_PUSHED_VALUES = 1000
+
 
 @dataclass
 class Written:
@@ -135,6 +138,21 @@ def lane_scope(spark: SparkSession, lanes: Iterable[Lane]) -> set[str]:
     return {label for (label,) in named.select(group_of(VIDEOS)).collect()}
 
 
+def narrowed(saved: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """At least those saved rows that share their string in a column with one of some other rows.
+
+    For few strings, and a column that the table is `looked_up_by`, the reader skips all row groups
+    that have none of them. For more, or for a tiny table, all rows come back.
+    """
+    if is_tiny(saved) or not is_tiny(rows):
+        return saved
+    values = rows.coalesce(1).select(F.hex(column)).dropna().distinct().take(_PUSHED_VALUES + 1)
+    if len(values) > _PUSHED_VALUES:
+        return saved
+    literals = ", ".join(f"string(X'{digits}')" for (digits,) in values)
+    return saved.where(f"{column} IN ({literals})" if values else "false")
+
+
 def write_parts(
     table: Table, layout: Layout, layers: list[DataFrame], path: str, cut: bool = True
 ) -> Written:

@@ -110,7 +110,7 @@ VIDEOS = Table(
     key=("id",),
     sorted_by=("status",),
     split=BY_LANE,
-    looked_up_by=("slug",),
+    looked_up_by=("id", "slug"),
     required=("id", "state", "source", "external_id", "slug", "status"),
     also_unique=((*LANE, "external_id"), ("slug",)),
     max_lengths={"state": 2},
@@ -136,6 +136,7 @@ JOB_RUNS = Table(
     key=("id",),
     sorted_by=("status",),
     split=by_day("start_time"),
+    looked_up_by=("id",),
     required=("id", "state", "source", "executor", "start_time"),
     max_lengths={"state": 15, "source": 15, "executor": 100},
     domains={"status": RUN_STATUSES},

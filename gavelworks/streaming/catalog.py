@@ -113,13 +113,14 @@ def apply_commands(
 
     A video's commands must first arrive in `seq` order across batches; any at or below its last
     are redeliveries. The saved videos are the state, so other jobs see it, and a flood of commands
-    for one video is still spread over many tasks.
+    for one video is still spread over many tasks. A batch for up to a thousand videos reads only
+    the files that hold them, and no batch is held up by the workers of other lanes.
     """
     catalog.require(VIDEOS)
 
     def advance(tables: Tables, batch: DataFrame) -> None:
         tables.create(LAST_COMMANDS)
-        videos = tables.read(VIDEOS)
+        videos = tables.find(VIDEOS, batch, "video_id")
         marked = lookup_for_feed(batch, tables.read_for(LAST_COMMANDS, batch), ["video_id"], "seq")
         fresh = marked.where(~holds(F.col("seq") <= F.col("last_seq")))
         audit = materialize(replay.audit_commands(videos, fresh, max_retries), "audit")

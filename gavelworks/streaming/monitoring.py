@@ -80,7 +80,8 @@ def count_outcomes(outcomes: DataFrame, catalog: Catalog) -> DataStreamWriter:
             LIVE_COUNTERS, both.agg(*sums, F.max("last_outcome_at").alias("last_outcome_at"))
         )
         if JOB_RUNS in tables:
-            touched = tables.read(JOB_RUNS).join(changed, F.expr("id = run_id"), "left_semi")
+            runs = tables.find(JOB_RUNS, changed, "run_id")
+            touched = runs.join(changed, F.expr("id = run_id"), "left_semi")
             tables.upsert(JOB_RUNS, run_counters(touched, changed).select(JOB_RUNS.columns))
 
     def save(tables: Tables, batch: DataFrame) -> None:
