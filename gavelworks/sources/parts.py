@@ -202,18 +202,26 @@ def rewrite_in_place(
         present.select(*key, label), "keys", labels=F.collect_set(_PART), count=F.count("*")
     )
 
-    def copy(label: str, lost: DataFrame) -> DataFrame:
+    def stacked(label: str, least_tasks: int) -> DataFrame:
         old = layout.read(spark, table, [label])
         new = table.read(spark, *filter(None, [added.folders.get(label)]))
         n_files = math.ceil((estimated_bytes(old) + estimated_bytes(new)) / _FILE_BYTES)
-        rows = new.unionByName(old.join(lost, key, "left_anti"))
-        return rows.coalesce(n_files).withColumn(_PART, F.lit(label))
+        rows = new.selectExpr("*", "false AS _old").unionByName(old.selectExpr("*", "true AS _old"))
+        return rows.coalesce(max(n_files, least_tasks)).withColumn(_PART, F.lit(label))
 
     def copy_all(labels: tuple[str, ...]) -> Written:
-        lost = doomed.where(F.col(_PART).isin(*labels)).select(key)
-        if found["count"] <= _BROADCAST_KEYS or lost.count() <= _BROADCAST_KEYS:
-            lost = F.broadcast(lost)
-        return _write(table, reduce(DataFrame.union, (copy(x, lost) for x in labels)), new_path())
+        lost = doomed.where(F.col(_PART).isin(*labels)).select(F.struct(*key).alias("_lost"))
+        are_few = found["count"] <= _BROADCAST_KEYS or lost.count() <= _BROADCAST_KEYS
+        is_lost = F.col("_old") & (F.struct(*key) == F.col("_lost"))
+        # Spark runs a union of single partitions as one task, which would then copy every part.
+        rows = reduce(DataFrame.union, (stacked(x, min(len(labels), 2)) for x in labels))
+        # An anti join would be pushed below the union, and be set up again for every file.
+        kept = (
+            rows.join(F.broadcast(lost) if are_few else lost, is_lost, "left")
+            .where(F.isnull("_lost"))
+            .select(*table.columns, _PART)
+        )
+        return _write(table, kept if are_few else kept.hint("rebalance", _PART), new_path())
 
     jobs = [partial(copy_all, labels) for labels in batched(found["labels"], _PARTS_PER_JOB)]
     done = [one for some in batched(jobs, _JOBS_AT_ONCE) for one in side_by_side(spark, *some)]
