@@ -4,7 +4,9 @@ from unittest.mock import patch
 
 import pytest
 
+from gavelworks.plans.processing import Services, Worker
 from gavelworks.sources import parts
+from gavelworks.sources.speech import RecordedProvider
 from gavelworks.sources.tables import SPEECH_RESPONSES, TRANSCRIPTS, VIDEOS
 from gavelworks.streaming import catalog as streams
 from gavelworks.streaming.batches import catch_up, read_landed
@@ -45,3 +47,15 @@ def test_a_batch_that_touches_every_bucket_copies_them_in_separate_tasks(
         catch_up(streams.upsert_transcripts(read_landed(spark, SPEECH_RESPONSES, landing), catalog))
     assert_only_replaced(catalog, answered)
     assert most_rows_written(events) < N_TRANSCRIPTS / (8 if most_broadcast else 2)
+
+
+def test_a_worker_that_fills_blank_transcripts_copies_their_buckets_in_separate_tasks(
+    catalog, frame, answered, event_log
+):
+    responses = [response(n, name, "new") for n, name in enumerate(answered)]
+    provider = RecordedProvider(frame(SPEECH_RESPONSES, responses))
+    worker = Worker(catalog, Services(None, None, provider))
+    with event_log() as events:
+        worker.transcribe(worker.take_queue([("XA", "house")]))
+    assert_only_replaced(catalog, answered)
+    assert most_rows_written(events) < N_TRANSCRIPTS / 8
