@@ -16,6 +16,7 @@ from gavelworks.functions.errors import RETRYABLE_STATUSES, is_passing
 from gavelworks.operators.skew import matching, top_k, with_payloads
 from gavelworks.session import gathered
 from gavelworks.sources.calls import call_per_row, describe_error
+from gavelworks.sources.catalog import distinct_values
 from gavelworks.sources.pacing import HostLimits, paced
 
 REQUEST = ["url", "http_method"]
@@ -75,9 +76,15 @@ class RecordedArchives:
     replies: DataFrame
 
     def send(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
-        """Add the recorded `tries`. Only the try that a request ends on has its body fetched."""
+        """Add the recorded `tries`. Only the try that a request ends on has its body fetched.
+
+        Replies to other page numbers are dropped as they are read, so crawls that advance a page at
+        a time do not shuffle all recorded bodies again for every page.
+        """
+        numbers = distinct_values(requests, F.col("page_no"))
+        replies = self.replies.where(F.col("page_no").isin(numbers))
         page, fields = ["crawl_id", "page_no"], ["reply_id", "status_code", "error_message"]
-        asked = matching(gathered(self.replies.select(*page, *fields)), requests, page).distinct()
+        asked = matching(gathered(replies.select(*page, *fields)), requests, page).distinct()
         decisive = F.min(F.when(~is_passing(F.col("status_code")), F.col("reply_id")))
         answered = (
             top_k(asked, page, [F.asc("reply_id")], backoff.max_attempts, "try_no")
@@ -92,7 +99,7 @@ class RecordedArchives:
             is_last = reply["reply_id"] == F.col("reply_id")
             return reply.withField("body", F.when(is_last, F.col("body")))
 
-        fetched = with_payloads(answered, self.replies.select("reply_id", "body"), "reply_id")
+        fetched = with_payloads(answered, replies.select("reply_id", "body"), "reply_id")
         tries = fetched.select(*page, F.transform("tries", with_body).alias("tries"))
         return requests.join(tries, page, "left")
 

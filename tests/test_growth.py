@@ -1,16 +1,20 @@
 """What a task holds, a job shuffles or the driver receives stays in proportion as tables grow."""
 
+from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from gavelworks.plans import crawl
 from gavelworks.plans.processing import Services, Worker
 from gavelworks.sources import parts
+from gavelworks.sources.http import RecordedArchives
 from gavelworks.sources.speech import RecordedProvider
-from gavelworks.sources.tables import SPEECH_RESPONSES, TRANSCRIPTS, VIDEOS
+from gavelworks.sources.tables import ARCHIVE_REPLIES, LANES, SPEECH_RESPONSES, TRANSCRIPTS, VIDEOS
 from gavelworks.streaming import catalog as streams
 from gavelworks.streaming.batches import catch_up, read_landed
-from tests.support import mapping, response, video
+from tests.support import NOW, file, files, lane, mapping, response, video
 
 N_TRANSCRIPTS = 3200
 
@@ -59,3 +63,18 @@ def test_a_worker_that_fills_blank_transcripts_copies_their_buckets_in_separate_
         worker.transcribe(worker.take_queue([("XA", "house")]))
     assert_only_replaced(catalog, answered)
     assert most_rows_written(events) < N_TRANSCRIPTS / 8
+
+
+def test_a_long_crawl_does_not_shuffle_all_recorded_bodies_for_every_page(
+    frame, event_log, large_tables
+):
+    # The listings are made up for the test, with ids that do not compress.
+    bodies = {n: files(file(Random(n).randbytes(100_000).hex(), "2026-03-01")) for n in range(1, 5)}
+    replies = frame(ARCHIVE_REPLIES, [(n, 7, n, 200, None, body) for n, body in bodies.items()])
+    crawls = crawl.new_crawls(frame(LANES, [lane("XA", "senate")]), NOW)
+    with event_log() as events:
+        asked = crawls.withColumn("crawl_id", F.lit(7).cast("long"))
+        pages = crawl.crawl_listings(asked, RecordedArchives(replies))
+    assert mapping(pages, "page_no", "body") == bodies | {5: None, 6: None}
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in events.tasks)
+    assert shuffled < 2.5 * sum(map(len, bodies.values()))
