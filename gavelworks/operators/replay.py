@@ -21,6 +21,7 @@ from gavelworks.functions.numbers import quotient
 from gavelworks.operators.lifecycle import MOVE_FIELDS, give_up_error, move_verdict
 from gavelworks.operators.ordered import with_running_sums, with_slices
 from gavelworks.operators.skew import lookup
+from gavelworks.session import broadcast_pays
 from gavelworks.sources.folders import materialize
 
 TRANSITION, RESET_RETRIES, GIVE_UP, DELETE = "transition", "reset_retries", "give_up", "delete"
@@ -51,10 +52,12 @@ def audit_commands(
     )
     longest = steps.groupBy("video_id").count().agg(F.max("count")).first()[0] or 0
     starts = videos.selectExpr("id AS video_id", "struct(status, retry_count) AS start")
-    most_blocks = ceil(longest / block_size)
+    most_blocks, may_broadcast = ceil(longest / block_size), broadcast_pays(videos, commands)
     if most_blocks > _BLOCKS_WORTH_SPLITTING:
-        blocks = lookup(_split(steps, block_size), starts, ["video_id"], ["block_no"], "inner")
+        split = _split(steps, block_size, may_broadcast)
+        blocks = lookup(split, starts, ["video_id"], ["block_no"], "inner", may_broadcast)
     else:
+        starts = starts if may_broadcast else starts.hint("merge")
         blocks, most_blocks = _gather(steps, F.lit(0), "video_id").join(starts, "video_id"), 1
 
     advance = partial(_advance, max_retries=max_retries)
@@ -97,6 +100,7 @@ def replayed_videos(videos: DataFrame, audit: DataFrame, as_of: datetime) -> Dat
         "updated_at": F.when(F.col("is_touched"), instant(as_of)).otherwise(F.col("updated_at")),
         "last_seq": F.col("end.seq"),
     }
+    effects = effects if broadcast_pays(videos, audit) else effects.hint("merge")
     updated = videos.join(effects, "id").withColumns(final)
     return updated.drop("end", "location", "error", "is_touched")
 
@@ -132,9 +136,10 @@ def _reachable_states(start: Column, max_retries: int, most_steps: int) -> Colum
     return F.flatten(F.transform(statuses, lambda s: F.transform(counts, lambda n: _state(s, n))))
 
 
-def _split(steps: DataFrame, block_size: int) -> DataFrame:
+def _split(steps: DataFrame, block_size: int, may_broadcast: bool) -> DataFrame:
     """Cut each video's steps into blocks. `span` says how many blocks the video has."""
     sliced = with_slices(steps, F.col("place"))
+    sliced = sliced if may_broadcast else sliced.hint("merge")
     counted = with_running_sums(sliced, ["video_id"], ["place"], number=F.lit(1))
     sized = counted.withColumn("span", F.ceil(F.col("number_total") / block_size))
     blocks = _gather(sized, quotient(F.col("number") - 1, block_size), "video_id", "span")

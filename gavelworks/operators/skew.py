@@ -38,29 +38,40 @@ def matching(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: list[str], spread_by: list[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    spread_by: list[str],
+    how: str = "left",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Left or inner join for `rows` that may share a key in any number.
 
     A table under the session's broadcast threshold is joined as it is. Otherwise rows are salted
     by the `spread_by` columns, and a row of the table is copied only to the salts that ask for it,
-    so rare keys are not copied at all.
+    so rare keys are not copied at all. Unless it `may_broadcast`, nothing passes the driver.
     """
-    if fits_broadcast(table):
+    if may_broadcast and fits_broadcast(table):
         return rows.join(table, on, how)
     salted = rows.withColumn("_salt", _salt(rows, spread_by))
+    salted = salted if may_broadcast else salted.hint("merge")
     answers = salted.select(*on, "_salt").distinct().join(table, on)
     return salted.join(answers, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_for_feed(
-    feed: DataFrame, table: DataFrame, on: list[str], row_id: str, how: str = "left"
+    feed: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    row_id: str,
+    how: str = "left",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """A `lookup` for narrow rows that come in copies, of which the result keeps one.
 
     No salt tells copies apart, so they are dropped first.
     """
-    return lookup(feed.distinct(), table, on, [row_id], how)
+    return lookup(feed.distinct(), table, on, [row_id], how, may_broadcast)
 
 
 def with_payloads(chosen: DataFrame, feed: DataFrame, row_id: str) -> DataFrame:

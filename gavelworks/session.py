@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 # One task is through with this much before a shuffle would have been set up.
 _TINY_BYTES = 4 << 20
+_FAR_LARGER = 16
 
 _REQUIRED = {
     # A JSON object that repeats a member is valid, and its last value counts.
@@ -57,11 +58,28 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that rows are made from, without those whose size is unknown."""
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows in a join, going by its size threshold."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_pays(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether one side of a join comes from tables that are tiny, or far smaller than the other's.
+
+    Otherwise a broadcast would pass much data through the driver to spare little of the shuffle.
+    """
+    smaller, larger = sorted(map(source_bytes, (rows, others)))
+    return smaller < max(_TINY_BYTES, larger / _FAR_LARGER)
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether rows are known to take a few megabytes at most."""
     return estimated_bytes(rows) < _TINY_BYTES

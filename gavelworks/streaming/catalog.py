@@ -13,7 +13,7 @@ from gavelworks.operators.discovery import LISTING_ORDER
 from gavelworks.operators.skew import lookup_for_feed, matching
 from gavelworks.plans import sync, transcription
 from gavelworks.plans.processing import Clock, system_clock
-from gavelworks.session import gathered, side_by_side
+from gavelworks.session import broadcast_pays, gathered, side_by_side
 from gavelworks.sources.catalog import Catalog, Tables
 from gavelworks.sources.folders import materialize
 from gavelworks.sources.tables import TRANSCRIPTS, VIDEOS, Split, Table, by_day, stem
@@ -121,8 +121,11 @@ def apply_commands(
     def advance(tables: Tables, batch: DataFrame) -> None:
         tables.create(LAST_COMMANDS)
         videos = tables.find(VIDEOS, batch, "video_id")
-        marked = lookup_for_feed(batch, tables.read_for(LAST_COMMANDS, batch), ["video_id"], "seq")
-        fresh = marked.where(~holds(F.col("seq") <= F.col("last_seq")))
+        last = tables.read_for(LAST_COMMANDS, batch)
+        marked = lookup_for_feed(
+            batch, last, ["video_id"], "seq", may_broadcast=broadcast_pays(batch, last)
+        )
+        fresh = materialize(marked.where(~holds(F.col("seq") <= F.col("last_seq"))), "commands")
         audit = materialize(replay.audit_commands(videos, fresh, max_retries), "audit")
         tables.append(COMMAND_AUDIT, audit)
         moved = tables.upsert(VIDEOS, replay.replayed_videos(videos, audit, clock()))

@@ -6,12 +6,20 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from gavelworks import session
 from gavelworks.plans import crawl
 from gavelworks.plans.processing import Services, Worker
 from gavelworks.sources import parts
 from gavelworks.sources.http import RecordedArchives
 from gavelworks.sources.speech import RecordedProvider
-from gavelworks.sources.tables import ARCHIVE_REPLIES, LANES, SPEECH_RESPONSES, TRANSCRIPTS, VIDEOS
+from gavelworks.sources.tables import (
+    ARCHIVE_REPLIES,
+    LANES,
+    SPEECH_RESPONSES,
+    STATUS_COMMANDS,
+    TRANSCRIPTS,
+    VIDEOS,
+)
 from gavelworks.streaming import catalog as streams
 from gavelworks.streaming.batches import catch_up, read_landed
 from tests.support import NOW, file, files, lane, mapping, response, video
@@ -78,3 +86,30 @@ def test_a_long_crawl_does_not_shuffle_all_recorded_bodies_for_every_page(
     assert mapping(pages, "page_no", "body") == bodies | {5: None, 6: None}
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in events.tasks)
     assert shuffled < 2.5 * sum(map(len, bodies.values()))
+
+
+@pytest.mark.parametrize("n_flooding", [0, 1500])
+def test_a_large_batch_of_commands_sends_the_driver_little_more_than_its_video_ids(
+    spark, catalog, event_log, tmp_path, n_flooding
+):
+    n_videos, landing = 20_000, str(tmp_path / "landing")
+    names = spark.range(n_videos).selectExpr("md5(string(id)) AS id")
+    earlier = names.selectExpr("id AS video_id", "-1 AS last_seq")
+    catalog.commit(lambda tables: tables.replace(VIDEOS, VIDEOS.with_defaults(names, NOW)))
+    catalog.commit(lambda tables: tables.replace(streams.LAST_COMMANDS, earlier))
+    commands = spark.range(n_videos + n_flooding).selectExpr(
+        "id AS seq",
+        f"md5(string(if(id < {n_videos}, id, 0))) AS video_id",
+        "'give_up' AS command",
+        "sha2(string(id), 256) AS reason",
+    )
+    STATUS_COMMANDS.with_defaults(commands, NOW).write.parquet(landing)
+    with patch.object(session, "_TINY_BYTES", 1000), event_log() as events:
+        catch_up(streams.apply_commands(read_landed(spark, STATUS_COMMANDS, landing), catalog))
+    audit = catalog.read(streams.COMMAND_AUDIT)
+    assert audit.count() == n_videos + n_flooding
+    assert audit.where("status_before = 'pending'").count() == n_videos
+    assert catalog.read(VIDEOS).where("status = 'permanent_failure'").count() == n_videos
+    # Every task also reports its metrics, in some kilobytes.
+    received = sum(max(task["Result Size"] - 20_000, 0) for task in events.tasks)
+    assert received < 64 * n_videos
