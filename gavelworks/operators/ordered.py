@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gavelworks.operators.skew import in_shares
 from gavelworks.session import task_count
 
 SLICE = "_slice"
@@ -97,7 +98,8 @@ def fold_stretches(
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
     starts = ~value.eqNullSafe(F.lag(value).over(inside))
     pieces = (
-        sliced.withColumns({"_starts": starts, "next": F.lead(mark).over(inside)})
+        in_shares(sliced, *keys, SLICE)
+        .withColumns({"_starts": starts, "next": F.lead(mark).over(inside)})
         .withColumn("_piece", F.count_if("_starts").over(_up_to(inside, 0)))
         .groupBy(*keys, SLICE, "_piece", *same)
         .agg(
@@ -116,7 +118,7 @@ def fold_stretches(
     following = F.when(F.col("_is_tail"), F.lead("first").over(across)).otherwise(F.col("next"))
     begun = F.when(piece > 1, piece - 1).when(continues, 0).otherwise(1)
     edges = (
-        pieces.where(at_edge)
+        in_shares(pieces.where(at_edge), *keys)
         .withColumns({"_begun": begun, "next": following})
         .withColumn("stretch_no", F.sum("_begun").over(_up_to(across, 0)))
     )

@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelworks.domain import MIB
-from gavelworks.session import estimated_bytes, fits_broadcast, gathered, task_count
+from gavelworks.session import estimated_bytes, fits_broadcast, gathered, source_bytes, task_count
 
 _SHORT_LIST = 16
 _SPREAD_BYTES_PER_CORE = 32 * MIB
 
+# Sorting and then grouping rows takes some fifty times the size that they have in Parquet.
+_SHARE_BYTES = 4 * MIB
+_MOST_SHARES_PER_TASK = 64
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a few small files before costly work on their text, so that all cores share it.
@@ -27,6 +31,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small and 0 < len(rows.inputFiles()) < cores / 2 else rows
 
 
+def in_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle many rows by their keys into tasks that get more numerous as the rows do, not larger.
+
+    Adaptive execution sizes tasks by their compressed bytes and never adds any, which is too coarse
+    for a step that holds all its rows in memory. Few rows are left to it.
+    """
+    spark = rows.sparkSession
+    count = min(source_bytes(rows) // _SHARE_BYTES, _MOST_SHARES_PER_TASK * task_count(spark))
+    return rows.repartition(count, *keys) if count > spark.sparkContext.defaultParallelism else rows
+
+
 def matching(table: DataFrame, rows: DataFrame, on: list[str]) -> DataFrame:
     """The rows of `table` whose key occurs in `rows`, however often.
 

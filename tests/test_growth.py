@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelworks import session
+from gavelworks.operators import logs, skew
 from gavelworks.plans import crawl
 from gavelworks.plans.processing import Services, Worker
 from gavelworks.sources import parts
+from gavelworks.sources.folders import write_once
 from gavelworks.sources.http import RecordedArchives
 from gavelworks.sources.speech import RecordedProvider
 from gavelworks.sources.tables import (
     ARCHIVE_REPLIES,
+    JOB_LOGS,
     LANES,
     SPEECH_RESPONSES,
     STATUS_COMMANDS,
@@ -22,7 +25,7 @@ from gavelworks.sources.tables import (
 )
 from gavelworks.streaming import catalog as streams
 from gavelworks.streaming.batches import catch_up, read_landed
-from tests.support import NOW, file, files, lane, mapping, response, video
+from tests.support import NOW, file, files, lane, mapping, response, tuples, video
 
 N_TRANSCRIPTS = 3200
 
@@ -113,3 +116,18 @@ def test_a_large_batch_of_commands_sends_the_driver_little_more_than_its_video_i
     # Every task also reports its metrics, in some kilobytes.
     received = sum(max(task["Result Size"] - 20_000, 0) for task in events.tasks)
     assert received < 64 * n_videos
+
+
+def test_a_longer_log_is_folded_by_more_tasks_instead_of_larger_ones(spark, event_log, tmp_path):
+    def most_lines_in_a_task(n_lines):
+        lines = spark.range(n_lines, numPartitions=1).selectExpr(
+            "id", "string(id div 4) AS run_id", "'INFO' AS level", "md5(hex(id div 2)) AS message"
+        )
+        saved = write_once(JOB_LOGS.with_defaults(lines, NOW), str(tmp_path / str(n_lines)))
+        with patch.object(skew, "_SHARE_BYTES", 32_000), event_log() as events:
+            blocks = tuples(logs.collapse_repeats(saved), "first_id", "last_id", "n_lines")
+        assert blocks == [(n, n + 1, 2) for n in range(0, n_lines, 2)]
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in events.tasks)
+
+    n_lines = 2000 * spark.sparkContext.defaultParallelism
+    assert most_lines_in_a_task(4 * n_lines) < 2 * most_lines_in_a_task(n_lines)
