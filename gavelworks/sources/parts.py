@@ -28,6 +28,9 @@ _PARTS_PER_JOB = 64
 _JOBS_AT_ONCE = 16
 _BROADCAST_KEYS = 1_000_000
 
+# A merge sorts its rows twice, so a file's worth of them is shared among this many tasks.
+_SLICES_PER_FILE = 4
+
 # Up to this many values are handed to the Parquet reader, which tests them on its Bloom filters.
 _PUSHED_VALUES = 1000
 
@@ -158,8 +161,9 @@ def write_parts(
 ) -> Written:
     """Write rows, of which those of a later layer replace all with their key in earlier ones.
 
-    Little data is merged within the one shuffle that gives each part a single file. Of much, a
-    large part, such as a busy lane, is split over many tasks and files.
+    Little data is merged within the one shuffle that gives each part a single file. With more,
+    that shuffle cuts each part into a few slices by key, so that no task merges a busy lane whole.
+    Of much, a large part is split over many tasks and files.
     """
     if layout.is_whole(table) or not cut:
         rows = _topmost(table, layers)
@@ -170,14 +174,23 @@ def write_parts(
     layers = [_topmost(table, layers)] if table.split.keys_move else layers
     numbered = (rows.selectExpr(*table.casts, f"{n} AS layer") for n, rows in enumerate(layers))
     stacked, label = reduce(DataFrame.union, numbered), layout.label(table)
-    if estimated_bytes(stacked) > _FILE_BYTES:
+    size = estimated_bytes(stacked)
+    if size > _FILE_BYTES:
         labeled = _topmost(table, layers).withColumn(_PART, label)
         return _write(table, labeled.hint("rebalance", _PART), path)
     n_tasks = min(stacked.sparkSession.sparkContext.defaultParallelism, _PARTS_PER_JOB)
-    rows = stacked.withColumn(_PART, label).repartition(n_tasks, _PART)
+    rows = stacked.withColumn(_PART, label)
     if len(layers) > 1:
-        top = F.max("layer").over(Window.partitionBy(_PART, *table.key))
-        rows = rows.withColumn("top", top).where("layer = top")
+        n_slices = max(math.ceil(_SLICES_PER_FILE * size / _FILE_BYTES), 1)
+        top = F.max("layer").over(Window.partitionBy(_PART, "slice", *table.key))
+        rows = (
+            rows.withColumn("slice", F.pmod(F.xxhash64(_PART, *table.key), F.lit(n_slices)))
+            .repartition(n_tasks * n_slices, _PART, "slice")
+            .withColumn("top", top)
+            .where("layer = top")
+        )
+    else:
+        rows = rows.repartition(n_tasks, _PART)
     return _write(table, rows.select(*table.columns, _PART), path)
 
 

@@ -76,6 +76,35 @@ def test_a_worker_that_fills_blank_transcripts_copies_their_buckets_in_separate_
     assert most_rows_written(events) < N_TRANSCRIPTS / 8
 
 
+def test_a_busier_lane_is_merged_by_more_tasks_instead_of_larger_ones(
+    spark, catalog, event_log, tmp_path
+):
+    def videos(numbers, title):
+        rows = numbers.selectExpr(
+            "md5(string(id)) AS id",
+            "'XA' AS state",
+            "'senate' AS source",
+            "string(id) AS external_id",
+            f"'{title}' AS title",
+        )
+        return VIDEOS.with_defaults(rows, NOW)
+
+    def most_videos_in_a_task(n_saved):
+        n_in_all = n_saved + n_saved // 2
+        old = videos(spark.range(n_saved), "old")
+        listed = videos(spark.range(n_saved // 2, n_in_all, numPartitions=1), "new")
+        changes = write_once(listed, str(tmp_path / str(n_saved)))
+        catalog.commit(lambda tables: tables.replace(VIDEOS, old))
+        with patch.object(parts, "_FILE_BYTES", 2_000_000), event_log() as events:
+            catalog.commit(lambda tables: tables.merge(VIDEOS, changes))
+        merged = catalog.read(VIDEOS).selectExpr("int(external_id) AS number", "title")
+        expected = [(n, "old" if n < n_saved // 2 else "new") for n in range(n_in_all)]
+        assert tuples(merged, "number", "title") == expected
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in events.tasks)
+
+    assert most_videos_in_a_task(24_000) < 2.5 * most_videos_in_a_task(6000)
+
+
 def test_a_long_crawl_does_not_shuffle_all_recorded_bodies_for_every_page(
     frame, event_log, large_tables
 ):
