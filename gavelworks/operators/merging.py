@@ -9,7 +9,7 @@ from gavelworks.domain import NATURAL_KEY, PENDING
 from gavelworks.functions.dates import instant
 from gavelworks.functions.naming import stable_id
 from gavelworks.operators.discovery import DETAILS
-from gavelworks.operators.ordered import fold_stretches, with_slices
+from gavelworks.operators.ordered import fold_feed_stretches
 from gavelworks.operators.skew import matching, with_group_totals
 from gavelworks.session import gathered
 
@@ -88,8 +88,7 @@ def metadata_history(feed: DataFrame) -> DataFrame:
     Returning to earlier values starts a new version.
     """
     seen = feed.dropna(subset=NATURAL_KEY).select("seq", *NATURAL_KEY, *DETAILS, "seen_at")
-    sliced = with_slices(seen, F.col("seq")).distinct()
-    versions = fold_stretches(sliced, NATURAL_KEY, ["seq"], DETAILS, F.struct("seq", "seen_at"))
+    versions = fold_feed_stretches(seen, NATURAL_KEY, "seq", DETAILS, F.struct("seq", "seen_at"))
     return versions.select(
         *NATURAL_KEY,
         F.col("stretch_no").cast("int").alias("version_no"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gavelworks.domain import NATURAL_KEY
 from gavelworks.operators import graphs, lifecycle, linking, merging
 from gavelworks.plans import maintenance, setup, sync
 from gavelworks.sources.catalog import Catalog, MissingTableError
@@ -232,6 +233,16 @@ def test_history_starts_a_version_on_every_change(frame):
     ]
 
 
+def test_history_skips_rows_without_a_key_and_counts_only_equal_rows_once(frame):
+    keyless = [sighting(n, "v", "X", **{name: None}) for n, name in enumerate(NATURAL_KEY)]
+    twins = [sighting(5, "v", "A", seen_at=ago(days=days)) for days in (1, 2, 1)]
+    history = merging.metadata_history(frame(VIDEO_FEED, keyless + twins))
+    assert tuples(history, "version_no", "title", "n_sightings", "valid_from", "valid_to") == [
+        (1, "A", 2, ago(days=2), None)
+    ]
+    assert dicts(merging.metadata_history(frame(VIDEO_FEED, keyless))) == []
+
+
 def test_deleting_a_video_deletes_its_transcript(catalog, frame, load):
     load(VIDEOS, map(video, "ab"))
     load(TRANSCRIPTS, [("ta", "a"), ("tb", "b")])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelworks import session
-from gavelworks.operators import logs, skew
+from gavelworks.operators import logs, merging, skew
 from gavelworks.plans import crawl
 from gavelworks.plans.processing import Services, Worker
 from gavelworks.sources import parts
@@ -21,6 +21,7 @@ from gavelworks.sources.tables import (
     SPEECH_RESPONSES,
     STATUS_COMMANDS,
     TRANSCRIPTS,
+    VIDEO_FEED,
     VIDEOS,
 )
 from gavelworks.streaming import catalog as streams
@@ -160,3 +161,34 @@ def test_a_longer_log_is_folded_by_more_tasks_instead_of_larger_ones(spark, even
 
     n_lines = 2000 * spark.sparkContext.defaultParallelism
     assert most_lines_in_a_task(4 * n_lines) < 2 * most_lines_in_a_task(n_lines)
+
+
+def sightings(spark, count, video_no):
+    rows = spark.range(count, numPartitions=1).selectExpr(
+        "id AS seq",
+        "'XA' AS state",
+        "'house' AS source",
+        f"string({video_no}) AS external_id",
+        "md5(string(id)) AS title",
+    )
+    return VIDEO_FEED.with_defaults(rows, NOW)
+
+
+def test_short_histories_are_shuffled_once(spark, event_log):
+    with event_log() as events:
+        assert len(tuples(merging.metadata_history(sightings(spark, 6000, "id % 500")))) == 6000
+    shuffled = sum(x["Shuffle Write Metrics"]["Shuffle Records Written"] for x in events.tasks)
+    assert shuffled < 1.2 * 6000
+
+
+def test_a_long_history_is_still_shared_among_tasks(spark, event_log):
+    feed = sightings(spark, 12_000, "if(id % 2 = 0, -1, id % 500)")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        with event_log() as events:
+            versions = tuples(merging.metadata_history(feed).where("is_current"), "version_no")
+    finally:
+        spark.conf.unset(name)
+    assert versions == [(24,)] * 250 + [(6000,)]
+    assert max(x["Shuffle Read Metrics"]["Total Records Read"] for x in events.tasks) < 3000

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,33 @@ def test_stretches_across_slices(frame, seed):
     assert mapping(result, "first", "stretch_no", "n_rows", "last", "next") == expected
 
 
+@pytest.mark.parametrize("uncut_rows", [0, 100, 10_000])
+def test_a_feed_has_the_stretches_of_its_distinct_rows_whichever_groups_are_cut(frame, uncut_rows):
+    rows, fold = skewed_rows(2), (["value"], F.col("n"))
+    sliced = ordered.with_slices(frame(SCHEMA, rows), F.col("n"))
+    expected = tuples(ordered.fold_stretches(sliced, ["key"], ["n"], *fold))
+    feed = frame(SCHEMA, rows + rows[::3] + rows[-1:] * 5)
+    with patch.object(ordered, "_UNCUT_GROUP_ROWS", uncut_rows):
+        assert tuples(ordered.fold_feed_stretches(feed, ["key"], "n", *fold)) == expected
+
+
+def crowded_keys(frame, most_rows):
+    rows = frame(SCHEMA, [(key, 0, 0) for key in ["hot", None] * 3 + ["two", "two", "one"]])
+    judged = skew.with_crowding(rows, ["key"], most_rows)
+    assert judged.count() == 9
+    return {key for (key,) in tuples(judged.where("is_crowded"), "key")}
+
+
+def test_crowded_groups_include_the_null_group(frame):
+    assert crowded_keys(frame, 2) == {"hot", None}
+    assert crowded_keys(frame, 3) == set()
+
+
+def test_all_rows_count_as_crowded_if_the_groups_cannot_be_broadcast(frame, large_tables):
+    assert crowded_keys(frame, 2) == {"hot", None, "two", "one"}
+    assert crowded_keys(frame, 3) == set()
+
+
 def test_rows_tied_in_position_are_still_cut_and_stay_in_order(frame):
     chance = random.Random(4)
     rows = [(f"video-{chance.getrandbits(64)}", chance.choice([500, n]), 0) for n in range(1000)]
