@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gavelworks.functions.binding import let, once
 from gavelworks.functions.text import upper
+from gavelworks.operators.skew import with_crowding
 from gavelworks.operators.transcripts import DEFAULT_LANGUAGE
 from gavelworks.session import task_count
 from gavelworks.sources.folders import materialize
@@ -27,7 +28,8 @@ _PUNCTUATION = (".", ",")
 _SCORES_PER_STEP = 1 << 20
 # Of two such structs, the smaller is the better unit for a frame.
 _UNITS = "array<struct<loss: double, unit_id: bigint, token: string, language: string>>"
-_CHUNK = f"object_key string, chunk_no int, audio binary, n_frames bigint, units {_UNITS}"
+_CHUNK = f"""object_key string, is_only_chunk boolean, chunk_no int, audio binary, n_frames bigint,
+    units {_UNITS}, text string, language string"""
 
 
 def recognize(
@@ -42,7 +44,8 @@ def recognize(
     A frame's unit is the one of highest score, or of lowest id among equals; a last, partial frame
     is not heard. A unit held over several frames is said once. The language is that of most units.
 
-    A recording's first chunk is scored where it lies, and only further ones are dealt out. The
+    A recording's first chunk is scored where it lies, and only further ones are dealt out. If there
+    is nothing to stitch it to, its text is written there too, being far smaller than its units. The
     model is broadcast in blocks of about `units_per_block`, each of which costs a pass over the
     audio. Neither size has any bearing on the result.
     """
@@ -51,45 +54,69 @@ def recognize(
         raise ValueError("A speech model needs units, all with the same number of weights")
     chunks, n_blocks = _chunks(recordings, widths[0], chunk_frames), -(-n_units // units_per_block)
     if n_blocks == 1:
-        scored = _scored(chunks, model, is_whole_model=True)
+        scored = _scored(chunks, model, options, is_whole_model=True)
     else:
         block_no = F.pmod(F.xxhash64("unit_id"), n_blocks)
         blocks = (model.where(block_no == number) for number in range(n_blocks))
-        heard = (_scored(chunks, block, False) for block in blocks if not block.isEmpty())
+        heard = (_scored(chunks, block, options, False) for block in blocks if not block.isEmpty())
         scored = reduce(_better, (materialize(frames, "frames") for frames in heard))
 
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "units")))["units"])
-    whole = scored.groupBy("object_key").agg(F.sum("n_frames").alias("n"), in_order.alias("units"))
+    whole = scored.groupBy("object_key").agg(
+        F.sum("n_frames").alias("n_frames"),
+        in_order.alias("units"),
+        F.max("text").alias("text"),
+        F.max("language").alias("language"),
+    )
+    return _transcribed(whole, F.isnull("text"), options).drop("units")
+
+
+def _transcribed(rows: DataFrame, is_due: Column, options: SpeechOptions) -> DataFrame:
+    """In the rows that are due, the `units` give way to their `text` and `language`."""
 
     def is_said(unit: Column, at: Column) -> Column:
         is_held = unit["unit_id"].eqNullSafe(F.get("units", at - 1)["unit_id"])
         return (unit["token"] != "") & ~is_held
 
     language = _language(F.col("said.language")) if options.detect_language else F.lit(None)
-    return whole.select("object_key", "n", once(F.filter("units", is_said), "said")).select(
-        "object_key",
-        F.col("n").alias("n_frames"),
-        _written(F.col("said"), options).alias("text"),
-        F.coalesce(language, F.lit(DEFAULT_LANGUAGE)).alias("language"),
-    )
+    finished = {
+        "units": F.lit(None),
+        "text": _written(F.col("said"), options),
+        "language": F.coalesce(language, F.lit(DEFAULT_LANGUAGE)),
+    }
+    values = {name: F.when(is_due, new).otherwise(F.col(name)) for name, new in finished.items()}
+    said = once(F.when(is_due, F.filter("units", is_said)), "said")
+    return rows.select("*", said).withColumns(values).drop("said")
 
 
 def _chunks(recordings: DataFrame, width: int, chunk_frames: int) -> DataFrame:
     size = width * chunk_frames
     starts = F.sequence(F.lit(1), F.greatest(F.length("audio"), F.lit(1)), F.lit(size))
     pieces = let(F.col("audio"), lambda x: F.transform(starts, lambda at: F.substring(x, at, size)))
-    sounding = recordings.where("audio IS NOT NULL")
-    numbered = sounding.select("object_key", F.posexplode(pieces).alias("chunk_no", "audio"))
+    # Recordings that share a key are stitched together like the chunks of one.
+    sounding = with_crowding(recordings, ["object_key"], most_rows=1).where("audio IS NOT NULL")
+    is_only_chunk = ~F.col("is_crowded") & (F.length("audio") <= size)
+    numbered = sounding.withColumn("is_only_chunk", is_only_chunk).select(
+        "object_key", "is_only_chunk", F.posexplode(pieces).alias("chunk_no", "audio")
+    )
     return numbered.selectExpr(
-        "*", f"length(audio) div {width} AS n_frames", f"CAST(NULL AS {_UNITS}) AS units"
+        "*",
+        f"length(audio) div {width} AS n_frames",
+        f"CAST(NULL AS {_UNITS}) AS units",
+        "CAST(NULL AS string) AS text",
+        "CAST(NULL AS string) AS language",
     )
 
 
-def _scored(chunks: DataFrame, units: DataFrame, is_whole_model: bool) -> DataFrame:
+def _scored(
+    chunks: DataFrame, units: DataFrame, options: SpeechOptions, is_whole_model: bool
+) -> DataFrame:
     spark = chunks.sparkSession
     block = spark.sparkContext.broadcast(units.toArrow().sort_by("unit_id").combine_chunks())
     score = partial(_score, block, is_whole_model)
     begun = chunks.mapInArrow(partial(score, 0), _CHUNK)
+    if is_whole_model:
+        begun = _transcribed(begun, F.col("is_only_chunk"), options)
     dealt = begun.repartition(task_count(spark), "object_key", "chunk_no")
     return dealt.mapInArrow(partial(score, math.inf), _CHUNK).drop("audio")
 

@@ -215,6 +215,27 @@ def test_racing_log_writers_get_ids_of_their_own(catalog, frame, load):
     assert tuples(catalog.read(JOB_LOGS), "id") == [(90,), (91,)]
 
 
+def test_a_loaded_log_is_not_read_again_for_its_highest_id(catalog, frame, load, event_log):
+    load(JOB_LOGS, [(n, None, "INFO", "old") for n in (7, 40, None, 40)])
+    lines = frame(JOB_LOGS, [(None, None, "INFO", "new")])
+    with event_log() as events:
+        catalog.commit(bookkeeping.append_few_logs, lines, ["message"])
+    assert sum(task["Input Metrics"]["Records Read"] for task in events.tasks) == 0
+    assert tuples(catalog.read(JOB_LOGS), "id") == [(None,), (7,), (40,), (40,), (41,)]
+
+
+@pytest.mark.parametrize(
+    "loaded, merged, next_id", [([], [], 1), ([None], [], 1), ([40], [90], 91)]
+)
+def test_log_ids_follow_an_empty_or_changed_load(catalog, frame, load, loaded, merged, next_id):
+    load(JOB_LOGS, [(n, None, "INFO", "old") for n in loaded])
+    for n in merged:
+        catalog.commit(lambda tables: tables.merge(JOB_LOGS, frame(JOB_LOGS, [(n,)])))
+    lines = frame(JOB_LOGS, [(None, None, "INFO", "new")])
+    catalog.commit(bookkeeping.append_few_logs, lines, ["message"])
+    assert tuples(catalog.read(JOB_LOGS).where("message = 'new'"), "id") == [(next_id,)]
+
+
 def test_a_step_that_is_always_overtaken_pauses_and_gives_up(catalog):
     def count_up(tables):
         tables.note("counter")["n"] = tables.note("counter").get("n", 0) + 1

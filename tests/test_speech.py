@@ -67,6 +67,36 @@ def test_a_long_recording_is_heard_whole_by_several_tasks(hear, event_log):
     assert sum(task["Shuffle Read Metrics"]["Total Records Read"] > 0 for task in events.tasks) > 5
 
 
+def test_short_recordings_are_shuffled_as_text(frame, model, event_log):
+    def heard_and_shuffled(rows):
+        with event_log() as events:
+            heard = tuples(recognize(frame(MEDIA_AUDIO, rows), model))
+        return heard, sum(x["Shuffle Write Metrics"]["Shuffle Bytes Written"] for x in events.tasks)
+
+    draw = np.random.default_rng(2)
+    noise = [(n, f"{n}", draw.integers(-99, 99, 32 * 1000, np.int8).tobytes()) for n in range(20)]
+    heard, as_text = heard_and_shuffled(noise)
+    # A second row for each key, though mute, has all units travel to be stitched.
+    stitched, as_units = heard_and_shuffled([*noise, *((n + 20, key) for n, key, _ in noise)])
+    assert heard == stitched
+    assert as_text < as_units / 2
+
+
+def test_recordings_with_the_same_key_or_none_are_heard_as_one(frame, model):
+    twice = [("twice", spoken("we", "quorum", "we"))] * 2
+    differing = [("two", spoken("été")), ("two", spoken("we")), ("two", None)]
+    keyless = [(None, spoken("quorum")), (None, spoken("quorum", "."))]
+    sounds = [*twice, *differing, *keyless, ("one", spoken("été")), ("mute", None)]
+    audio = frame(MEDIA_AUDIO, [(n, *sound) for n, sound in enumerate(sounds)])
+    assert tuples(recognize(audio, model)) == [
+        (None, 9, "Quorum.", "en"),
+        ("one", 3, "Été", "fr"),
+        ("twice", 18, "We quorum we quorum we", "en"),
+        ("two", 6, "We été", "en"),
+    ]
+    assert tuples(recognize(audio.limit(0), model)) == []
+
+
 def test_every_object_gets_a_row_whatever_its_size_or_owner(model, catalog, frame, load):
     derived = "videos/XA/house/2026/02/slug-a.mp4"
     load(VIDEOS, [video("a"), video("b", s3_key="old"), video("c", s3_key="https://h/old?sig")])
